@@ -1,0 +1,68 @@
+"""Tables that follow the live feed through revisions and late bars, one day at a time."""
+
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.functions.days import to_day
+from quotemill.sources.tables import Table
+from quotemill.streaming import intraday
+from quotemill.streaming.sinks import DatedFolder, StreamRun, days_in, on_days
+
+
+def maintain_by_day(
+    feed: DataFrame,
+    table: Table,
+    run: StreamRun,
+    derive: Callable[[DataFrame], DataFrame],
+    reach_back: timedelta = timedelta(0),
+) -> None:
+    """Keep ``table``, partitioned by ``date``, equal to ``derive`` of all that the feed has sent.
+
+    Each micro-batch is added to a log of bar versions, and the days that it touches are derived
+    again from the log. Its cost therefore follows the size of a day, not of the history. A bar may
+    affect results up to ``reach_back``, less than a day, before its own time.
+    """
+    versions = DatedFolder(table.spark, f"{table.location}_versions", intraday.DATED_FEED)
+
+    def refresh(rows: DataFrame, micro_batch: int) -> None:
+        versions.add(rows, micro_batch)
+        earliest_day = to_day(F.col("bar_time") - F.lit(reach_back))
+        touched = days_in(rows, F.explode(F.array("date", earliest_day)))
+        needed = touched | {day + timedelta(1) for day in touched if reach_back}
+        derived = derive(versions.read().where(on_days(needed)))
+        table.replace_partitions(derived.where(on_days(touched)), ["date"])
+
+    run.process(intraday.dated_feed(feed).where(F.col("bar_time").isNotNull()), refresh)
+
+
+def maintain_daily_bars(feed: DataFrame, table: Table, run: StreamRun) -> None:
+    """Keep a table of daily bars per ticker and source."""
+    maintain_by_day(feed, table, run, intraday.daily_bars)
+
+
+def maintain_sliding_volume(feed: DataFrame, table: Table, run: StreamRun) -> None:
+    """Keep a table of sliding hours, each filed under the day on which it starts."""
+    maintain_by_day(feed, table, run, intraday.sliding_volume, intraday.VOLUME_WINDOW)
+
+
+def maintain_sessions(feed: DataFrame, table: Table, run: StreamRun) -> None:
+    """Keep a table of each day's feed sessions, to be read with :func:`read_sessions`."""
+    maintain_by_day(feed, table, run, intraday.daily_sessions)
+
+
+def read_sessions(table: Table) -> DataFrame:
+    """The sessions, joined across midnight."""
+    return intraday.whole_sessions(table.read())
+
+
+def maintain_source_comparison(feed: DataFrame, table: Table, run: StreamRun) -> None:
+    """Keep a table of matched bars. Agreeing ones stay in it, so that they replace old findings."""
+    maintain_by_day(feed, table, run, intraday.compared_sources)
+
+
+def read_divergences(table: Table) -> DataFrame:
+    """The bars on which the two sources disagree or one is silent."""
+    return table.read().where(F.col("status") != intraday.AGREED).drop("date")

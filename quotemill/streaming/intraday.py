@@ -1,0 +1,122 @@
+"""What can be derived from short bars. These are batch transformations; streams apply them by day."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quotemill.analytics.performance import candle
+from quotemill.functions.days import floor_minutes, to_day
+from quotemill.functions.values import number, positive
+from quotemill.operators.ranking import first_per_group
+from quotemill.schemas import INTRADAY_BARS, VALUE_COLUMNS
+
+DATED_FEED = f"{INTRADAY_BARS}, date date"
+
+VOLUME_WINDOW = timedelta(hours=1)
+VOLUME_SLIDE = timedelta(minutes=15)
+SESSION_GAP_MINUTES = 30
+DIVERGENCE_TOLERANCE = 0.01
+AGREED = "agreed"
+
+
+def dated_feed(feed: DataFrame) -> DataFrame:
+    """The feed with NaN as null and with ``date``, the UTC day of each bar."""
+    return feed.withColumns({name: number(name) for name in VALUE_COLUMNS} | {"date": to_day("bar_time")})
+
+
+def newest_version_first() -> list[Column]:
+    """The order in which the revisions of a bar count."""
+    return [F.desc("received_at"), F.desc("bar_id")]
+
+
+def current_bars(feed: DataFrame) -> DataFrame:
+    """The newest version with a close of each ticker's, source's and time's bar."""
+    usable = feed.dropna(subset=["bar_time", "close"])
+    return first_per_group(usable, ["ticker", "source", "bar_time"], newest_version_first())
+
+
+def daily_bars(feed: DataFrame) -> DataFrame:
+    """Open, high, low, close and volume per ticker, source and day."""
+    return current_bars(feed).groupBy("ticker", "source", "date").agg(*candle("bar_time"))
+
+
+def sliding_volume(feed: DataFrame) -> DataFrame:
+    """Volume and volume-weighted price per ticker over an hour that slides by quarter hours."""
+    length, slide = (f"{span.total_seconds():.0f} seconds" for span in (VOLUME_WINDOW, VOLUME_SLIDE))
+    volume = positive("volume")
+    return (
+        current_bars(feed)
+        .groupBy("ticker", F.window("bar_time", length, slide).start.alias("window_start"))
+        .agg(
+            F.count("*").alias("bars"),
+            F.ifnull(F.sum(volume), F.lit(0.0)).alias("volume"),
+            (F.sum(F.col("close") * volume) / F.sum(volume)).alias("vwap"),
+        )
+        .withColumn("date", to_day("window_start"))
+    )
+
+
+def _joined_spans(spans: DataFrame, *within: str) -> DataFrame:
+    """Join spans of bar times that do not overlap wherever the pause between them is short."""
+    keys = ["ticker", "source", *within]
+    in_order = Window.partitionBy(*keys).orderBy("first_bar_time")
+    pause = F.col("pause")
+    starts_session = pause.isNull() | (pause > F.lit(timedelta(minutes=SESSION_GAP_MINUTES)))
+    return (
+        spans.withColumn("pause", F.col("first_bar_time") - F.lag("last_bar_time").over(in_order))
+        .withColumn("session", F.count_if(starts_session).over(in_order))
+        .groupBy(*keys, "session")
+        .agg(
+            F.min("first_bar_time").alias("first_bar_time"),
+            F.max("last_bar_time").alias("last_bar_time"),
+            F.sum("bars").alias("bars"),
+            F.min_by(pause.cast("bigint"), "first_bar_time").alias("pause_seconds"),
+        )
+        .drop("session")
+    )
+
+
+def daily_sessions(feed: DataFrame) -> DataFrame:
+    """Unbroken stretches of each feed, cut at midnight.
+
+    No pause fits into a slot as long as the gap, so bars are summed up per slot before any window.
+    """
+    slots = (
+        feed.where(F.col("bar_time").isNotNull())
+        .groupBy("ticker", "source", "date", floor_minutes("bar_time", SESSION_GAP_MINUTES))
+        .agg(
+            F.min("bar_time").alias("first_bar_time"),
+            F.max("bar_time").alias("last_bar_time"),
+            F.count_distinct("bar_time").alias("bars"),
+        )
+    )
+    return _joined_spans(slots, "date").drop("pause_seconds")
+
+
+def whole_sessions(daily: DataFrame) -> DataFrame:
+    """Join the sessions of successive days, and add the pause before each."""
+    return _joined_spans(daily)
+
+
+def compared_sources(feed: DataFrame, first: str = "feed_a", second: str = "feed_b") -> DataFrame:
+    """Two sources bar by bar: ``only_a``, ``only_b``, ``diverged`` or ``agreed``."""
+    a, b = F.col("close_a"), F.col("close_b")
+    status = (
+        F.when(b.isNull(), "only_a")
+        .when(a.isNull(), "only_b")
+        .when(F.abs(a - b) > DIVERGENCE_TOLERANCE * F.abs(a), "diverged")
+        .otherwise(AGREED)
+    )
+
+    def current_close(source: str) -> Column:
+        version = F.struct("received_at", "bar_id", "close")
+        return F.max(F.when(F.col("source") == source, version)).close
+
+    return (
+        feed.dropna(subset=["bar_time", "close"])
+        .where(F.col("source").isin(first, second))
+        .groupBy("ticker", "bar_time", "date")
+        .agg(current_close(first).alias("close_a"), current_close(second).alias("close_b"))
+        .select("ticker", "bar_time", status.alias("status"), a, b, "date")
+    )
