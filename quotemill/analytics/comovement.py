@@ -12,6 +12,7 @@ from quotemill.analytics.vectors import (
     MIN_RETURNS,
     Period,
     has_enough_returns,
+    moving_vectors,
     profile_matrix,
     return_matrix,
     return_vectors,
@@ -20,22 +21,28 @@ from quotemill.analytics.vectors import (
 from quotemill.operators.bars import turnover
 from quotemill.operators.dimension import with_sector
 from quotemill.operators.graph import connected_components
-from quotemill.operators.tiles import BLOCK_SIZE, compare_in_tiles
+from quotemill.operators.joins import lookup_table
+from quotemill.operators.tiles import BLOCK_SIZE, compare_in_tiles, meets_itself
 from quotemill.session import checkpointed
 
 # A variance this far below the sum of squares that it came from is what rounding leaves of zero.
 _CONSTANT = 1e-12
 
 
-def pairwise_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _centred(vectors: pa.Table, days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Returns minus their median with 0 where missing, and a matrix of 1 where not missing."""
+    returns = return_matrix(vectors, days)
+    centred = returns - np.nanmedian(returns, axis=1, keepdims=True)
+    return np.nan_to_num(centred), np.isfinite(returns).astype(float)
+
+
+def _correlations(days: int, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each left and right row: the days both have, and Pearson's correlation over just those.
 
     The correlation is NaN where either side is constant on these days. Rows are centred on their
     median first, which keeps the sums small and makes a frozen stretch exactly zero.
     """
-    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float)
-    x = np.nan_to_num(left - np.nanmedian(left, axis=1, keepdims=True))
-    y = np.nan_to_num(right - np.nanmedian(right, axis=1, keepdims=True))
+    (x, has_x), (y, has_y) = _centred(left, days), _centred(right, days)
     shared = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
     squares_x, squares_y = shared * (x**2 @ has_y.T), shared * (has_x @ (y**2).T)
@@ -46,10 +53,10 @@ def pairwise_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarr
 
 
 def _correlation_rows(days: int, left: pa.Table, right: pa.Table) -> pa.Table:
-    shared, correlations = pairwise_correlations(return_matrix(left, days), return_matrix(right, days))
+    shared, correlations = _correlations(days, left, right)
     rows, columns = np.nonzero(shared >= MIN_RETURNS)
     a, b = tickers_of(left)[rows], tickers_of(right)[columns]
-    once = a < b if left["ticker"][0] in right["ticker"] else a != b
+    once = a < b if meets_itself(left) else np.full(len(a), True)
     return pa.table(
         {
             "ticker_a": pa.array(np.minimum(a, b)[once], pa.string()),
@@ -60,7 +67,9 @@ def _correlation_rows(days: int, left: pa.Table, right: pa.Table) -> pa.Table:
     )
 
 
-def leader_correlations(bars: DataFrame, period: Period, leaders: int = 200) -> DataFrame:
+def leader_correlations(
+    bars: DataFrame, period: Period, leaders: int = 200, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The correlation of every two of the most traded tickers that share enough days."""
     most_traded = (
         return_vectors(bars, period, F.sum(turnover()).alias("turnover"))
@@ -72,27 +81,26 @@ def leader_correlations(bars: DataFrame, period: Period, leaders: int = 200) ->
     )
     schema = "ticker_a string, ticker_b string, shared_days int, correlation double"
     kernel = partial(_correlation_rows, period.days)
-    return compare_in_tiles(checkpointed(most_traded), None, "board", kernel, schema)
+    return compare_in_tiles(checkpointed(most_traded), None, "board", kernel, schema, block_size)
 
 
-def _least_linked(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spread the least label over a tile's links until both sides' labels settle."""
+def _least_linked(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Spread the least label over a tile's links until they settle; gives left, then right."""
     unlinked = np.iinfo(left.dtype).max
     while True:
         right = np.minimum(right, np.where(linked, left[:, None], unlinked).min(axis=0))
         reached = np.minimum(left, np.where(linked, right, unlinked).min(axis=1))
         if (reached == left).all():
-            return left, right
+            return np.append(left, right)
         left = reached
 
 
 def _spanning_links(days: int, threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
     """One link per ticker at most, to the least ticker that it reaches within the tile."""
-    shared, correlations = pairwise_correlations(return_matrix(left, days), return_matrix(right, days))
+    shared, correlations = _correlations(days, left, right)
     linked = (shared >= MIN_RETURNS) & (correlations >= threshold)
     tickers, own = np.unique(np.append(tickers_of(left), tickers_of(right)), return_inverse=True)
-    labels = np.split(own.astype("int32"), [left.num_rows])
-    least = np.concatenate(_least_linked(linked, *labels))
+    least = _least_linked(linked, *np.split(own.astype("int32"), [left.num_rows]))
     moved = least != own
     return pa.table(
         {
@@ -121,7 +129,7 @@ def correlation_clusters(
     links = compare_in_tiles(vectors, None, "sector", kernel, "a string, b string", block_size)
     members = connected_components(vectors.select(F.col("ticker").alias("node"), "sector"), links)
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "component").select(
+    return members.join(lookup_table(sizes), "component").select(
         F.col("node").alias("ticker"),
         "sector",
         F.col("component").alias("cluster_ticker"),
@@ -152,7 +160,7 @@ def market_factor_loadings(bars: DataFrame, period: Period) -> DataFrame:
     depends on the period alone, not on the number of tickers.
     """
     days = period.days
-    vectors = checkpointed(return_vectors(bars, period).where(has_enough_returns() & F.col("moves")))
+    vectors = checkpointed(moving_vectors(bars, period))
     totals = (
         vectors.mapInArrow(partial(_partial_moments, days), "cell bigint, total double")
         .groupBy("cell")
@@ -166,6 +174,5 @@ def market_factor_loadings(bars: DataFrame, period: Period) -> DataFrame:
     factor = directions[:, -1] * (-1 if directions[:, -1] @ profile_sum < 0 else 1)
     # Every profile has length 1, so the trace is the number of tickers.
     explained_share = float(strengths[-1] / max(np.trace(products), 1))
-    return vectors.mapInArrow(partial(_loadings, factor), "ticker string, loading double").withColumn(
-        "explained_share", F.lit(explained_share)
-    )
+    loadings = vectors.mapInArrow(partial(_loadings, factor), "ticker string, loading double")
+    return loadings.withColumn("explained_share", F.lit(explained_share))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.analytics.technical import clearly_above
 from quotemill.functions.days import weekday_name
 from quotemill.functions.series import previous, so_far
-from quotemill.functions.values import positive
+from quotemill.functions.values import or_zero, positive
 from quotemill.operators.bars import turnover, with_returns
 from quotemill.operators.dimension import labelled
 from quotemill.operators.indicators import LONG_FRAME, moving_average
@@ -21,10 +21,6 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 PERCENTILE_ACCURACY = 10_000
 
 
-def _total(values: Column) -> Column:
-    return F.ifnull(F.sum(values), F.lit(0.0))
-
-
 def _month() -> Column:
     return F.trunc("date", "month").alias("month")
 
@@ -34,7 +30,7 @@ def _returns_by_sub_class(bars: DataFrame, dimension: DataFrame, asset_class: st
     return labelled(of_class(with_returns(bars), asset_class), dimension, "sub_asset_class")
 
 
-def dashboard_daily(bars: DataFrame, dimension: DataFrame, asset_class: str = "crypto") -> DataFrame:
+def dashboard_daily(bars: DataFrame, dimension: DataFrame, asset_class: str) -> DataFrame:
     """Per day and sub-class: assets traded, their volume, their turnover and the median return."""
     groups = ["date", "sub_asset_class"]
     returns = _returns_by_sub_class(bars, dimension, asset_class).select(
@@ -45,14 +41,14 @@ def dashboard_daily(bars: DataFrame, dimension: DataFrame, asset_class: str = "c
         .groupBy(*groups)
         .agg(
             F.count("*").alias("tickers"),
-            _total(positive("volume")).alias("total_volume"),
-            _total(turnover()).alias("turnover"),
+            or_zero(F.sum(positive("volume"))).alias("total_volume"),
+            or_zero(F.sum(turnover())).alias("turnover"),
             F.avg("middle").alias("median_return"),
         )
     )
 
 
-def weekday_profile(bars: DataFrame, dimension: DataFrame, asset_class: str = "crypto") -> DataFrame:
+def weekday_profile(bars: DataFrame, dimension: DataFrame, asset_class: str) -> DataFrame:
     """Mean return, share of rises and mean volume per sub-class and weekday."""
     change, volume = F.col("daily_return"), F.col("volume")
     return (
@@ -112,7 +108,7 @@ def turnover_rollup(bars: DataFrame, dimension: DataFrame) -> DataFrame:
         .agg(
             F.sum("bars").alias("bars"),
             F.count_distinct("ticker").alias("tickers"),
-            _total(F.col("turnover")).alias("turnover"),
+            or_zero(F.sum("turnover")).alias("turnover"),
         )
     )
 

@@ -16,13 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.analytics.vectors import (
-    Period,
-    has_enough_returns,
-    profile_matrix,
-    return_vectors,
-    tickers_of,
-)
+from quotemill.analytics.vectors import Period, moving_vectors, profile_matrix, tickers_of
 from quotemill.operators.ranking import top_per_group
 from quotemill.operators.tiles import compare_in_tiles
 from quotemill.session import checkpointed
@@ -68,8 +62,9 @@ def _best_matches(days: int, peers: int, seekers: pa.Table, members: pa.Table) -
     kept = min(peers + 1, len(others))
     columns = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
     rows = np.repeat(np.arange(len(own)), kept)
-    matches = {"ticker": own[rows], "peer": others[columns], "similarity": similarity[rows, columns]}
-    return pa.table(matches).filter(own[rows] != others[columns])
+    tickers, matches = own[rows], others[columns]
+    pairs = pa.table({"ticker": tickers, "peer": matches, "similarity": similarity[rows, columns]})
+    return pairs.filter(tickers != matches)
 
 
 def _ranked(matches: DataFrame, peers: int) -> DataFrame:
@@ -79,7 +74,7 @@ def _ranked(matches: DataFrame, peers: int) -> DataFrame:
 def _calibrated(
     index: _Index, vectors: DataFrame, seekers: pa.Table, peers: int, recall: float
 ) -> _Index:
-    """Set the number of probes at which the ``seekers`` would find ``recall`` of their true peers."""
+    """Set the number of probes at which ``seekers`` would find ``recall`` of their true peers."""
     days = index.centres.shape[1]
     probe_of_list = np.argsort(index.nearest_first(profile_matrix(seekers, days)), axis=1) + 1
     seeker_row = {ticker: row for row, ticker in enumerate(tickers_of(seekers))}
@@ -98,8 +93,10 @@ def _calibrated(
     return replace(index, probes=int(np.quantile(needed, recall, method="higher")))
 
 
-def _with_lists(index: _Index, peers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the lists to search, the ticker's own first, and always enough to hold ``peers`` others."""
+def _with_lists(
+    index: _Index, peers: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add the lists to search, the ticker's own first, and enough to hold ``peers`` others."""
     for batch in batches:
         order = index.nearest_first(profile_matrix(batch, index.centres.shape[1]))
         too_few = np.cumsum(index.least_sizes[order], axis=1) <= peers
@@ -116,9 +113,7 @@ def similar_assets(
     About ``recall`` of the peers are the true ones, and every similarity is exact. Up to
     ``list_size`` tickers there is one list and the search is exact.
     """
-    vectors = checkpointed(
-        return_vectors(bars, period).where(has_enough_returns() & F.col("moves")).drop("moves")
-    )
+    vectors = checkpointed(moving_vectors(bars, period))
     lists = min(math.ceil(vectors.count() / list_size), MAX_LISTS)
     if lists <= 1:
         filed = vectors.withColumn("lists", F.array(F.lit(0)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.series import (
     by_date,
+    candle,
     ends_period,
     previous,
     relative_change,
@@ -17,23 +18,16 @@ from quotemill.functions.series import (
 from quotemill.functions.values import positive
 from quotemill.operators.bars import with_returns
 from quotemill.operators.dimension import attributes
-from quotemill.operators.ranking import in_the_middle, with_descending_rank, with_middle_values, with_position
+from quotemill.operators.ranking import (
+    in_the_middle,
+    with_descending_rank,
+    with_middle_values,
+    with_position,
+)
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
-def candle(time: str) -> list[Column]:
-    """Aggregates that roll bars up into one, each ignoring the nulls of its own column."""
-    return [
-        F.min_by("open", F.when(F.col("open").isNotNull(), F.col(time))).alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", time).alias("close"),
-        F.sum(F.col("volume").cast("double")).alias("volume"),
-        F.count("*").cast("int").alias("bars"),
-    ]
-
-
 def resample(bars: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:
     """Roll daily bars up into calendar periods; weeks start on Monday."""
     periods = [
@@ -164,10 +158,12 @@ def momentum_deciles(bars: DataFrame, months: int = 6) -> DataFrame:
     )
     position, size, tenth = F.col("position"), F.col("group_size"), F.col("decile") - 1
     start, end = F.ceil(tenth * size / 10), F.ceil((tenth + 1) * size / 10)
+    # A decile is a stretch of the month's order, so its middle momentum needs no second sort.
+    is_middle = in_the_middle(position - start, end - start)
     deciles = (
         with_position(contenders, ["month"], ["momentum", "ticker"])
         .withColumn("decile", F.floor(10 * position / size).cast("int") + 1)
-        .withColumn("momentum", F.when(in_the_middle(position - start, end - start), F.col("momentum")))
+        .withColumn("momentum", F.when(is_middle, F.col("momentum")))
         .select(*contenders.columns, "decile")
     )
     return (
@@ -198,7 +194,7 @@ def event_returns(
     nearby = [F.lead("daily_return", offset).over(by_date()) for offset in range(-reach, reach + 1)]
     returns = (
         with_returns(bars.join(events, "ticker", "left_semi"))
-        .select("ticker", "date", previous("date").alias("previous_date"), F.array(*nearby).alias("nearby"))
+        .withColumns({"previous_date": previous("date"), "nearby": F.array(*nearby)})
         .join(events, ["ticker", "date"])
         .where(F.col("previous_date").isNull() | (F.col("previous_date") < F.col("ex_date")))
         .select("ticker", "action_type", F.posexplode("nearby").alias("index", "daily_return"))

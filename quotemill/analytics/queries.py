@@ -90,7 +90,9 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.latest_snapshot(bars, _dimension(spark, data_dir))
 
 
-def trailing_returns(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def trailing_returns(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """All assets ranked by their return over the past week, month, quarter and year."""
     return performance.trailing_returns(_priced(spark, data_dir), report_date)
 
@@ -151,13 +153,13 @@ def risk_level_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def crypto_dashboard_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily series per crypto sub-class: assets traded, volume, turnover and typical return."""
     bars = _priced(spark, data_dir, "volume", "asset_class")
-    return market.dashboard_daily(bars, _dimension(spark, data_dir))
+    return market.dashboard_daily(bars, _dimension(spark, data_dir), "crypto")
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns and volume by weekday for each crypto sub-class."""
     bars = _priced(spark, data_dir, "volume", "asset_class")
-    return market.weekday_profile(bars, _dimension(spark, data_dir))
+    return market.weekday_profile(bars, _dimension(spark, data_dir), "crypto")
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +210,16 @@ def sector_risk_parity(spark: SparkSession, data_dir: str, period: Period = PAST
     return sectors.risk_parity(_sector_returns(spark, data_dir), period.start, period.end)
 
 
-def leader_correlations(spark: SparkSession, data_dir: str, period: Period = PAST_YEAR) -> DataFrame:
+def leader_correlations(
+    spark: SparkSession, data_dir: str, period: Period = PAST_YEAR
+) -> DataFrame:
     """The correlation matrix of the 200 most traded assets."""
     return comovement.leader_correlations(_priced(spark, data_dir, "volume"), period)
 
 
-def correlation_clusters(spark: SparkSession, data_dir: str, period: Period = PAST_YEAR) -> DataFrame:
+def correlation_clusters(
+    spark: SparkSession, data_dir: str, period: Period = PAST_YEAR
+) -> DataFrame:
     """Groups of assets within a sector that move almost as one, a hidden concentration."""
     bars = _priced(spark, data_dir)
     return comovement.correlation_clusters(bars, _dimension(spark, data_dir), period)

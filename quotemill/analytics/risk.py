@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import (
-    bar_number,
     correlation,
-    last_bars,
     log_change,
     previous,
     so_far,
     varies,
     whole_series,
 )
-from quotemill.functions.values import clipped
 from quotemill.operators.bars import BAR_KEY, log_returns, with_returns
 from quotemill.operators.dimension import labelled
 from quotemill.operators.ranking import with_middle_values
@@ -69,20 +66,24 @@ def yearly_risk_and_return(bars: DataFrame, min_returns: int = 20) -> DataFrame:
     )
 
 
+def _frames(values: np.ndarray, length: int) -> np.ndarray:
+    """Every run of ``length`` successive values, as the rows of a view."""
+    return sliding_window_view(values, length) if len(values) >= length else np.empty((0, length))
+
+
 def value_at_risk(bars: DataFrame, frame: int = 250) -> DataFrame:
-    """Historical 95% value at risk and expected shortfall from the ``frame`` returns before a bar."""
+    """Historical 95% value at risk and expected shortfall, from the returns before each bar."""
     tail_size = math.ceil(frame / 20)
 
     def estimates(close: np.ndarray) -> dict[str, np.ndarray]:
         returns = np.diff(close) / close[:-1]
         own = returns[frame:]
-        past = sliding_window_view(returns[:-1], frame) if len(own) else np.empty((0, frame))
-        tail = np.partition(past, tail_size - 1, axis=1)[:, :tail_size]
+        tail = np.partition(_frames(returns[:-1], frame), tail_size - 1, axis=1)[:, :tail_size]
         cutoff = tail[:, -1]
         return {
             "daily_return": own,
-            "var_95": 0 - cutoff,
-            "expected_shortfall": 0 - np.minimum(tail.mean(axis=1), cutoff),
+            "var_95": 0.0 - cutoff,
+            "expected_shortfall": 0.0 - np.minimum(tail.mean(axis=1), cutoff),
             "breach": own < cutoff,
         }
 
@@ -126,19 +127,17 @@ def benchmark_beta(bars: DataFrame, benchmark: str, min_pairs: int = 30) -> Data
 
 def rolling_correlation(bars: DataFrame, benchmark: str, frame: int = 60) -> DataFrame:
     """Each ticker's correlation with the benchmark over its last ``frame`` shared returns."""
-    window = last_bars(frame)
-    spread = F.stddev_pop("own").over(window) * F.stddev_pop("market").over(window)
-    return (
-        _paired_returns(bars, benchmark)
-        .withColumns(
-            {
-                "ratio": F.try_divide(F.covar_pop("own", "market").over(window), spread),
-                "number": bar_number(),
-            }
-        )
-        .where(F.col("number") >= frame)
-        .select(*BAR_KEY, clipped("ratio", 1.0).alias(f"correlation_{frame}"))
-    )
+    name = f"correlation_{frame}"
+
+    def correlations(own: np.ndarray, market: np.ndarray) -> dict[str, np.ndarray]:
+        # Measured from its first value, a frame of equal returns is exactly zero.
+        x, y = (frames - frames[:, :1] for frames in (_frames(own, frame), _frames(market, frame)))
+        x, y = x - x.mean(axis=1, keepdims=True), y - y.mean(axis=1, keepdims=True)
+        spread = np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+        return {name: np.clip(np.vecdot(x, y) / np.where(spread > 0, spread, np.nan), -1, 1)}
+
+    pairs = _paired_returns(bars, benchmark)
+    return along_series(pairs, correlations, ["own", "market"], f"{name} double")
 
 
 def risk_level_check(bars: DataFrame, dimension: DataFrame, min_returns: int = 30) -> DataFrame:

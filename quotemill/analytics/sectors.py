@@ -3,16 +3,15 @@
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import correlation, so_far
 from quotemill.operators.bars import log_returns
 from quotemill.operators.dimension import with_sector
+from quotemill.session import local_table
 
 _MAX_NEWTON_STEPS = 200
-_WEIGHTS_SCHEMA = pa.schema({"sector": pa.string(), "volatility": pa.float64(), "weight": pa.float64()})
 
 
 def sector_returns(bars: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def sector_returns(bars: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def sector_index(returns: DataFrame) -> DataFrame:
-    """Chain the mean returns into an index from 100, which members join and leave without a jump."""
+    """Chain the mean returns into an index from 100. Members join and leave without a jump."""
     level = 100 * F.exp(F.sum("mean_log_return").over(so_far("sector")))
     return returns.withColumn("index_level", level)
 
@@ -72,11 +71,15 @@ def equal_risk_weights(covariance: np.ndarray) -> np.ndarray:
 
 
 def risk_parity(returns: DataFrame, start: date, end: date) -> DataFrame:
-    """The sector weights at which each adds the same risk; a day without a return counts as 0."""
+    """The sector weights at which each adds the same risk; a day without a return counts as 0.
+
+    Only the table of sectors by days is brought together; it does not grow with the tickers.
+    """
     period = returns.where(F.col("date").between(start, end))
     table = period.select("sector", "date", "mean_log_return").toArrow().to_pandas()
     series = table.pivot(index="date", columns="sector", values="mean_log_return").fillna(0.0)
     series = series.loc[:, series.nunique() > 1]
     weights = equal_risk_weights(series.cov().to_numpy()) if series.shape[1] else []
-    result = {"sector": list(series.columns), "volatility": list(series.std()), "weight": weights}
-    return returns.sparkSession.createDataFrame(pa.table(result, schema=_WEIGHTS_SCHEMA))
+    rows = zip(series.columns, series.std(), weights)
+    schema = "sector string, volatility double, weight double"
+    return local_table(returns.sparkSession, rows, schema)

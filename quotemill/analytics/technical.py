@@ -14,7 +14,7 @@ from quotemill.functions.series import (
     previous,
     so_far,
 )
-from quotemill.functions.values import positive
+from quotemill.functions.values import or_zero, positive
 from quotemill.operators.bars import BAR_KEY, with_returns
 from quotemill.operators.indicators import LONG_FRAME, SHORT_FRAME, moving_average
 from quotemill.operators.recursions import along_series, exponential_average
@@ -153,14 +153,13 @@ def rsi_and_atr(bars: DataFrame) -> DataFrame:
 def volume_indicators(bars: DataFrame) -> DataFrame:
     """Volume-weighted price, relative volume and on-balance volume. Unusable volumes count as 0."""
     volume, frame = F.col("traded"), last_bars(LONG_FRAME)
-    direction = F.ifnull(F.signum(F.col("close") - F.col("previous_close")), F.lit(0.0))
+    direction = or_zero(F.signum(F.col("close") - F.col("previous_close")))
+    vwap = F.try_divide(F.sum(F.col("close") * volume).over(frame), F.sum(volume).over(frame))
     return bars.withColumns(
-        {"traded": F.ifnull(positive("volume"), F.lit(0.0)), "previous_close": previous("close")}
+        {"traded": or_zero(positive("volume")), "previous_close": previous("close")}
     ).select(
         *BAR_KEY,
-        F.try_divide(F.sum(F.col("close") * volume).over(frame), F.sum(volume).over(frame)).alias(
-            "vwap_30"
-        ),
+        vwap.alias("vwap_30"),
         F.try_divide(volume, F.avg(volume).over(bars_before(LONG_FRAME))).alias("relative_volume"),
         F.sum(direction * volume).over(so_far()).alias("on_balance_volume"),
     )
@@ -187,7 +186,8 @@ def new_records(bars: DataFrame, span_days: int = 365) -> DataFrame:
 
     def records(date: np.ndarray, close: np.ndarray) -> dict[str, np.ndarray]:
         days = (date - date[0]).astype(int)
-        high, low = _record_holders(days, close, span_days), _record_holders(days, -close, span_days)
+        high = _record_holders(days, close, span_days)
+        low = _record_holders(days, -close, span_days)
         is_high, is_low = (high >= 0) & (close > close[high]), (low >= 0) & (close < close[low])
         holder = np.where(is_high, high, low)
         results = {

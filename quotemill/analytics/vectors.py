@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.series import varies
 from quotemill.operators.bars import with_log_returns
 
 MIN_RETURNS = 60
@@ -36,7 +35,6 @@ def return_vectors(bars: DataFrame, period: Period, *aggregates: Column) -> Data
     """A row per ticker with a bar in the period, and any further ``aggregates`` of those bars.
 
     ``returns`` holds the log returns and ``offsets`` their days, counted from the period's start.
-    ``moves`` is false if the returns are all equal.
     """
     offset = F.when(F.col("log_return").isNotNull(), F.datediff("date", F.lit(period.start)))
     return (
@@ -46,7 +44,6 @@ def return_vectors(bars: DataFrame, period: Period, *aggregates: Column) -> Data
         .agg(
             F.collect_list(offset).alias("offsets"),
             F.collect_list("log_return").alias("returns"),
-            varies("log_return").alias("moves"),
             *aggregates,
         )
     )
@@ -57,6 +54,12 @@ def has_enough_returns() -> Column:
     return F.size("returns") >= MIN_RETURNS
 
 
+def moving_vectors(bars: DataFrame, period: Period) -> DataFrame:
+    """The vectors that have a profile: long enough, and with returns that are not all equal."""
+    moves = F.array_min("returns") < F.array_max("returns")
+    return return_vectors(bars, period).where(has_enough_returns() & moves)
+
+
 def return_matrix(vectors: pa.Table | pa.RecordBatch, days: int) -> np.ndarray:
     """A row per vector and a column per day, NaN where a ticker has no return."""
     lengths = np.asarray(pc.list_value_length(vectors["returns"]))

@@ -79,3 +79,15 @@ def correlation(x: Column | str, y: Column | str) -> Column:
     """Aggregate: Pearson's correlation, null if a side is constant, where ``F.corr`` can fail."""
     spread = F.stddev_pop(x) * F.stddev_pop(y)
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
+
+
+def candle(time: str) -> list[Column]:
+    """Aggregates: bars rolled up into one, each value ignoring the nulls of its own column."""
+    return [
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col(time))).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", time).alias("close"),
+        F.sum(F.col("volume").cast("double")).alias("volume"),
+        F.count("*").cast("int").alias("bars"),
+    ]

@@ -34,6 +34,11 @@ def positive(column: Column | str) -> Column:
     return F.when(value > 0, value.cast("double"))
 
 
+def or_zero(column: Column | str) -> Column:
+    """The value, or 0 if it is null."""
+    return F.coalesce(column, F.lit(0))
+
+
 def clipped(column: Column | str, limit: float) -> Column:
     """The value held between ``-limit`` and ``limit``; null stays null."""
     value = as_column(column)

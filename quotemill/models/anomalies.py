@@ -4,50 +4,52 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.series import bars_before, by_date, whole_series
-from quotemill.functions.values import clipped, positive
-from quotemill.models.forecasts import robust_volatility, root_size
-from quotemill.models.linear import product_matrix, product_sums
+from quotemill.functions.series import bars_before, by_date, log_change, whole_series
+from quotemill.functions.values import clipped, or_zero, positive
+from quotemill.models.features import robust_volatility, root_size
+from quotemill.models.linear import predict, product_matrix, product_sums
 from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.dimension import labelled
-from quotemill.session import checkpointed
+from quotemill.operators.joins import lookup_table
+from quotemill.session import checkpointed, local_table
 
-SIGNALS = ("return_signal", "range_signal", "volume_signal", "peer_signal")
+CAUSES = ("return", "range", "volume", "peer")
+SIGNALS = tuple(f"{cause}_signal" for cause in CAUSES)
 REVIEW_SCORE = 8.0
 
 # Signals are held to this size while learning, so that the faults do not pass for normal.
 _NORMAL_LIMIT = 4.0
 
+# Added to each signal's variance, so that one which never moved cannot give an infinite score.
+_LEAST_VARIANCE = 0.05
+
 # A close at or below zero counts as a fall to this share of the last good one.
 _WORST_RATIO = 1e-3
 
-
-def _or_zero(signal: Column) -> Column:
-    return F.ifnull(signal, F.lit(0.0))
+_VOLUME_BARS = 20
+_MODELS = "asset_class string, whitening array<array<double>>, standardising array<array<double>>"
 
 
 def _own_signals(bars: DataFrame) -> DataFrame:
     """Return, range and volume, each against what is usual for the ticker. Missing ones are 0."""
     earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    ratio = F.col("close") / F.last(positive("close"), ignorenulls=True).over(earlier)
-    usual = F.col("usual_volatility")
-    span = F.log(F.try_divide(positive("high"), positive("low"))) / usual
+    last_good_close = F.last(positive("close"), ignorenulls=True).over(earlier)
+    ratio = F.when(F.col("close") > 0, F.col("close") / last_good_close).otherwise(_WORST_RATIO)
+    usual_volatility = robust_volatility(F.avg(root_size("change")).over(whole_series()))
+    usual_span = F.avg(clipped("span", 2 * _NORMAL_LIMIT)).over(whole_series())
+    usual_size = F.avg("size").over(bars_before(_VOLUME_BARS))
     return (
-        bars.withColumn("ratio", ratio)
-        .withColumns(
-            {
-                "change": F.log(F.when(F.col("close") <= 0, _WORST_RATIO).otherwise(F.col("ratio"))),
-                "size": F.log1p(F.when(F.col("volume") < 0, 0).otherwise(F.col("volume"))),
-            }
-        )
-        .withColumn("usual_volatility", robust_volatility(F.avg(root_size("change")).over(whole_series())))
+        bars.withColumn("change", F.log(ratio))
+        .withColumn("size", F.log1p(F.when(F.col("volume") < 0, 0).otherwise(F.col("volume"))))
+        .withColumn("volatility", usual_volatility)
+        .withColumn("span", log_change(positive("high"), positive("low")) / F.col("volatility"))
         .select(
             *BAR_KEY,
             "asset_class",
             "close",
-            _or_zero(F.col("change") / usual).alias("return_signal"),
-            _or_zero(span - F.avg(clipped(span, 2 * _NORMAL_LIMIT)).over(whole_series())).alias("range_signal"),
-            _or_zero(F.col("size") - F.avg("size").over(bars_before(20))).alias("volume_signal"),
+            or_zero(F.col("change") / F.col("volatility")).alias("return_signal"),
+            or_zero(F.col("span") - usual_span).alias("range_signal"),
+            or_zero(F.col("size") - usual_size).alias("volume_signal"),
         )
     )
 
@@ -55,44 +57,60 @@ def _own_signals(bars: DataFrame) -> DataFrame:
 def _with_peer_signal(signals: DataFrame) -> DataFrame:
     """Add how far the return signal is from the mean of the sector's other tickers that day."""
     own = clipped("return_signal", _NORMAL_LIMIT)
-    sectors = signals.groupBy("sector", "date").agg(F.sum(own).alias("total"), F.count("*").alias("members"))
+    sectors = signals.groupBy("sector", "date").agg(
+        F.sum(own).alias("total"), F.count("*").alias("members")
+    )
     peers = F.try_divide(F.col("total") - own, F.col("members") - 1)
-    return signals.join(sectors, ["sector", "date"]).withColumn(
-        "peer_signal", F.col("return_signal") - _or_zero(peers)
+    return signals.join(lookup_table(sectors), ["sector", "date"]).withColumn(
+        "peer_signal", F.col("return_signal") - or_zero(peers)
     )
 
 
-def _normal_bars(signals: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The mean and covariance of the signals in each asset class."""
+def _centred(scaling: np.ndarray, mean: np.ndarray) -> list[list[float]]:
+    """The rows of ``scaling @ (signals - mean)``, each as an intercept and slopes."""
+    return np.column_stack([-scaling @ mean, scaling]).tolist()
+
+
+def _normal_bars(signals: DataFrame) -> DataFrame:
+    """Per asset class, two linear maps learned from the mean and covariance of its signals.
+
+    Both give the signals mean 0 and variance 1; ``whitening`` also removes their correlation.
+    """
     tamed = signals.withColumns({name: clipped(name, _NORMAL_LIMIT) for name in SIGNALS})
-    shapes = {}
+    models = []
     for asset_class, sums in tamed.groupBy("asset_class").agg(product_sums(SIGNALS)).collect():
         moments = product_matrix(sums) / sums[0]
         mean = moments[0, 1:]
-        shapes[asset_class] = mean, moments[1:, 1:] - np.outer(mean, mean) + 0.05 * np.eye(len(mean))
-    return shapes
-
-
-def _verdict(mean: np.ndarray, covariance: np.ndarray) -> Column:
-    """The Mahalanobis distance, and the signal that is furthest out when taken alone."""
-    deviations = [F.col(name) - centre for name, centre in zip(SIGNALS, mean.tolist())]
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
-    independent = [sum(value * weight for value, weight in zip(deviations, row)) for row in whitening]
-    sizes = [F.abs(value) / spread for value, spread in zip(deviations, np.sqrt(np.diag(covariance)).tolist())]
-    cause = F.coalesce(
-        *(F.when(size == F.greatest(*sizes), name.removesuffix("_signal")) for name, size in zip(SIGNALS, sizes))
-    )
-    return F.struct(F.sqrt(sum(part * part for part in independent)).alias("score"), cause.alias("main_cause"))
+        covariance = moments[1:, 1:] - np.outer(mean, mean) + _LEAST_VARIANCE * np.eye(len(mean))
+        whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+        standardising = np.diag(np.diag(covariance) ** -0.5)
+        models.append((asset_class, _centred(whitening, mean), _centred(standardising, mean)))
+    return local_table(signals.sparkSession, models, _MODELS)
+
+
+def _mapped(name: str) -> list[Column]:
+    return [predict(SIGNALS, F.col(name)[row]) for row in range(len(SIGNALS))]
 
 
 def anomaly_scores(bars: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Score every bar by its distance from the normal bars of its class, and mark those to review."""
+    """Score every bar by its Mahalanobis distance from the normal bars of its class.
+
+    ``main_cause`` is the signal that is furthest out when taken alone.
+    """
     signals = _with_peer_signal(checkpointed(labelled(_own_signals(bars), dimension, "sector")))
-    verdict = F.lit(None).cast("struct<score double, main_cause string>")
-    for asset_class, shape in _normal_bars(signals).items():
-        verdict = F.when(F.col("asset_class") == asset_class, _verdict(*shape)).otherwise(verdict)
+    score = F.sqrt(sum(part * part for part in _mapped("whitening")))
+    sizes = F.array(*(F.abs(part) for part in _mapped("standardising")))
+    furthest = F.array_position("sizes", F.array_max("sizes")).cast("int")
     return (
-        signals.withColumn("verdict", verdict)
-        .select(*BAR_KEY, "asset_class", "close", *SIGNALS, "verdict.*")
-        .withColumn("needs_review", F.col("score") > REVIEW_SCORE)
+        signals.join(F.broadcast(_normal_bars(signals)), "asset_class")
+        .withColumns({"score": score, "sizes": sizes})
+        .select(
+            *BAR_KEY,
+            "asset_class",
+            "close",
+            *SIGNALS,
+            "score",
+            F.element_at(F.lit(list(CAUSES)), furthest).alias("main_cause"),
+            (F.col("score") > REVIEW_SCORE).alias("needs_review"),
+        )
     )

@@ -1,33 +1,31 @@
 """The chance that a ticker's next close is higher, refitted every month on all that came before."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import bar_number, following, relative_change
-from quotemill.functions.values import clipped
+from quotemill.functions.values import clipped, or_zero
 from quotemill.models import linear
 from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.indicators import LONG_FRAME, with_indicators
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, local_table
 
 FEATURES = ("last_move", "short_trend", "long_trend", "is_frozen")
 MIN_TRAINING_BARS = 1_000
+_MAX_MOVE = 4.0
 
 # The slope of the logistic curve at even odds is a quarter.
 _LOG_ODDS_PER_CHANCE = 4
 
-_MODELS_SCHEMA = pa.schema(
-    {"month": pa.date32(), "coefficients": pa.list_(pa.float64()), "base_rate": pa.float64()}
-)
+_MODELS = "month date, coefficients array<double>, base_rate double"
 
 
 def _examples(bars: DataFrame) -> DataFrame:
     """Each bar's indicators in units of its volatility, and what the next bar did."""
 
     def scaled(change: Column) -> Column:
-        return F.ifnull(clipped(F.try_divide(change, "volatility_30d"), 4.0), F.lit(0.0))
+        return or_zero(clipped(F.try_divide(change, "volatility_30d"), _MAX_MOVE))
 
     return (
         with_indicators(bars)
@@ -70,8 +68,8 @@ def _monthly_models(examples: DataFrame) -> DataFrame:
         products = linear.product_matrix(np.sum(known, axis=0)) if known else np.zeros((1, 1))
         if products[0, 0] >= MIN_TRAINING_BARS:
             base_rate = 0.5 + products[0, -1] / products[0, 0]
-            models.append({"month": start, "coefficients": linear.solve(products), "base_rate": base_rate})
-    return examples.sparkSession.createDataFrame(pa.Table.from_pylist(models, _MODELS_SCHEMA))
+            models.append((start, linear.solve(products), base_rate))
+    return local_table(examples.sparkSession, models, _MODELS)
 
 
 def next_bar_direction(bars: DataFrame) -> DataFrame:
@@ -84,22 +82,22 @@ def next_bar_direction(bars: DataFrame) -> DataFrame:
     return (
         examples.withColumn("month", F.trunc("date", "month"))
         .join(F.broadcast(_monthly_models(examples)), "month")
-        .select(
-            *BAR_KEY, "month", (1 / (1 + F.exp(-log_odds))).alias("up_probability"), "base_rate", "went_up"
-        )
+        .withColumn("up_probability", 1 / (1 + F.exp(-log_odds)))
+        .select(*BAR_KEY, "month", "up_probability", "base_rate", "went_up")
     )
 
 
 def monthly_scorecard(predictions: DataFrame) -> DataFrame:
     """Per month: the hit rate, and the Brier score of the model and of the base rate alone."""
     outcome = F.col("went_up").cast("double")
+    is_hit = (F.col("up_probability") > 0.5) == F.col("went_up")
     return (
         predictions.where(outcome.isNotNull())
         .groupBy("month")
         .agg(
             F.count("*").alias("bars"),
             F.avg(outcome).alias("up_share"),
-            F.avg(((F.col("up_probability") > 0.5) == F.col("went_up")).cast("double")).alias("hit_rate"),
+            F.avg(is_hit.cast("double")).alias("hit_rate"),
             F.avg((F.col("up_probability") - outcome) ** 2).alias("brier_score"),
             F.avg((F.col("base_rate") - outcome) ** 2).alias("base_rate_brier_score"),
         )

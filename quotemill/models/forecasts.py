@@ -4,6 +4,7 @@ Features and target are distances from the ticker's own recent level. So assets
 the model, and with nothing to learn from it forecasts that level.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,110 +12,109 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.days import is_weekend
 from quotemill.functions.series import by_date, ends_period, last_bars, log_change, previous
-from quotemill.functions.values import clipped
+from quotemill.functions.values import clipped, or_zero
 from quotemill.models import linear
-from quotemill.models.linear import Evaluation, running_mean, with_running_sum
+from quotemill.models.evaluation import Evaluation, evaluate
+from quotemill.models.features import robust_volatility, root_size, running_mean, with_running_sum
 from quotemill.operators.bars import BAR_KEY, log_returns
 from quotemill.session import checkpointed
 
-HORIZON = 30
+HORIZON_BARS = 30
 
-# Bad ticks and frozen feeds lie further from a ticker's level than this, on the log scale.
+# The stretches of bars that give a ticker's level, and those that are compared with it.
+_VOLATILITY_LEVEL = 60
+_VOLATILITY_SPANS = {"last_10": 10, "last_30": 30, "last_250": 250}
+_VOLUME_LEVEL = 30
+_VOLUME_SPANS = {"last_1": 1, "last_2": 2, "last_7": 7, "last_250": 250}
+
+# Bad ticks and frozen feeds lie further from a ticker's level than this.
 _MAX_DISTANCE = 2.0
 
-# For normal returns, the mean root of their size is this times the root of their volatility.
-_MEAN_ROOT_OF_NORMAL = 0.822
-_MAX_RETURN = 0.5
-_MIN_VOLATILITY = 1e-6
 
+def _from_level(log_value: Column) -> Column:
+    return or_zero(clipped(log_value - F.col("level"), _MAX_DISTANCE))
 
-def root_size(log_return: Column | str) -> Column:
-    """The root of a return's size, whose mean a single bad tick hardly moves."""
-    return F.sqrt(F.abs(clipped(log_return, _MAX_RETURN)))
 
+def _forecast(training: DataFrame, features: Sequence[str]) -> Column:
+    coefficients = linear.fit(training, features, "target")
+    return F.exp(F.col("level") + linear.predict(features, coefficients)).alias("forecast")
 
-def robust_volatility(mean_root_size: Column) -> Column:
-    """The volatility that goes with a mean of :func:`root_size`; always positive."""
-    return F.greatest((mean_root_size / _MEAN_ROOT_OF_NORMAL) ** 2, F.lit(_MIN_VOLATILITY))
 
+def _month_end_examples(bars: DataFrame) -> DataFrame:
+    def log_volatility(span: int) -> Column:
+        return F.log(robust_volatility(running_mean(span)))
 
-def _distance(value: Column, level: Column) -> Column:
-    return F.ifnull(clipped(value - level, _MAX_DISTANCE), F.lit(0.0))
+    past = F.stddev_samp("log_return").over(last_bars(HORIZON_BARS))
+    return (
+        with_running_sum(log_returns(bars), root_size("log_return"))
+        .withColumn("past_volatility", past)
+        .select(
+            *BAR_KEY,
+            "past_volatility",
+            F.lead("past_volatility", HORIZON_BARS).over(by_date()).alias("actual_volatility"),
+            F.lead("date", HORIZON_BARS).over(by_date()).alias("known_on"),
+            (ends_period("month") & (F.col("number") >= _VOLATILITY_LEVEL)).alias("is_example"),
+            log_volatility(_VOLATILITY_LEVEL).alias("level"),
+            *(log_volatility(span).alias(name) for name, span in _VOLATILITY_SPANS.items()),
+        )
+        .where("is_example")
+        .withColumns({name: _from_level(F.col(name)) for name in _VOLATILITY_SPANS})
+        .withColumn("target", _from_level(F.log("actual_volatility")))
+    )
 
 
-def forecast_volatility(bars: DataFrame, start: date, min_returns: int = 60) -> Evaluation:
+def forecast_volatility(bars: DataFrame, start: date) -> Evaluation:
     """At each month's last bar from ``start`` on, forecast the volatility of the next 30 bars.
 
     The model mixes the volatility of short and long stretches of the past. It learns from the
     month ends whose next 30 bars all lie before ``start``.
     """
-    spans = {"last_10": 10, "last_30": 30, "last_250": 250}
-    returns = with_running_sum(log_returns(bars).withColumn("size", root_size("log_return")), "size")
-    level, past, actual = F.col("level"), F.col("past_volatility"), F.col("actual_volatility")
-    month_ends = checkpointed(
-        returns.withColumn("past_volatility", F.stddev_samp("log_return").over(last_bars(HORIZON)))
+    past, actual = F.col("past_volatility"), F.col("actual_volatility")
+    examples = checkpointed(_month_end_examples(bars))
+    training = examples.where((F.col("known_on") < start) & (actual > 0))
+    rows = examples.where(F.col("date") >= start).select(
+        *BAR_KEY, past, actual, _forecast(training, list(_VOLATILITY_SPANS))
+    )
+    return evaluate(
+        "Volatility forecast, mean squared log ratio",
+        rows,
+        is_tested=(past > 0) & (actual > 0),
+        model_error=F.avg(log_change("forecast", actual) ** 2),
+        naive_error=F.avg(log_change(past, actual) ** 2),
+    )
+
+
+def _volume_examples(bars: DataFrame) -> DataFrame:
+    return (
+        with_running_sum(bars.where(F.col("volume") > 0), F.log("volume"))
         .select(
             *BAR_KEY,
+            "volume",
             "number",
-            past,
-            F.lead(past, HORIZON).over(by_date()).alias("actual_volatility"),
-            F.lead("date", HORIZON).over(by_date()).alias("known_on"),
-            ends_period("month").alias("ends_month"),
-            running_mean("size", min_returns).alias("level"),
-            *(running_mean("size", bars).alias(name) for name, bars in spans.items()),
+            previous("volume").alias("previous_volume"),
+            is_weekend("date").cast("double").alias("weekend"),
+            is_weekend(previous("date")).cast("double").alias("after_weekend"),
+            running_mean(_VOLUME_LEVEL, skip=1).alias("level"),
+            *(running_mean(span, skip=1).alias(name) for name, span in _VOLUME_SPANS.items()),
         )
-        .where(F.col("ends_month") & (F.col("number") >= min_returns))
-        .withColumn("level", F.log(robust_volatility(level)))
-        .withColumns({name: _distance(F.log(robust_volatility(F.col(name))), level) for name in spans})
-        .withColumn("target", _distance(F.log(actual), level))
-    )
-    training = month_ends.where((F.col("known_on") < start) & (actual > 0))
-    forecast = F.exp(level + linear.predict(list(spans), linear.fit(training, list(spans), "target")))
-    rows = month_ends.where(F.col("date") >= start).select(
-        *BAR_KEY, past, actual, forecast.alias("forecast")
-    )
-    return linear.evaluate(
-        "Volatility forecast, mean squared log ratio",
-        rows,
-        rows.where((past > 0) & (actual > 0)),
-        F.avg(log_change("forecast", actual) ** 2),
-        F.avg(log_change(past, actual) ** 2),
+        .where(F.col("number") > _VOLUME_LEVEL)
+        .withColumns({name: _from_level(F.col(name)) for name in _VOLUME_SPANS})
+        .withColumn("target", _from_level(F.log("volume")))
     )
 
 
-def forecast_volume(bars: DataFrame, start: date, min_bars: int = 30) -> Evaluation:
+def forecast_volume(bars: DataFrame, start: date) -> Evaluation:
     """Forecast each bar's volume from ``start`` on, from the calendar and the bars before it."""
-    level = F.col("level")
-    recent = {"last_1": 1, "last_2": 2, "last_7": 7, "last_250": 250}
-    traded = bars.where(F.col("volume") > 0).withColumn("size", F.log("volume"))
-    history = with_running_sum(traded, "size").select(
-        *BAR_KEY,
-        "volume",
-        "size",
-        "number",
-        previous("volume").alias("previous_volume"),
-        previous("date").alias("previous_date"),
-        running_mean("size", min_bars, skip=1).alias("level"),
-        *(running_mean("size", bars, skip=1).alias(name) for name, bars in recent.items()),
-    )
-    features = {name: _distance(F.col(name), level) for name in recent} | {
-        "weekend": is_weekend("date").cast("double"),
-        "after_weekend": is_weekend("previous_date").cast("double"),
-    }
-    examples = checkpointed(
-        history.where(F.col("number") > min_bars)
-        .withColumns(features | {"target": _distance(F.col("size"), level)})
-        .drop("size", "number", "previous_date")
-    )
-    coefficients = linear.fit(examples.where(F.col("date") < start), list(features), "target")
-    forecast = F.exp(level + linear.predict(list(features), coefficients))
+    examples = checkpointed(_volume_examples(bars))
+    training = examples.where(F.col("date") < start)
+    forecast = _forecast(training, [*_VOLUME_SPANS, "weekend", "after_weekend"])
     rows = examples.where(F.col("date") >= start).select(
-        *BAR_KEY, "volume", "previous_volume", forecast.alias("forecast")
+        *BAR_KEY, "volume", "previous_volume", forecast
     )
-    return linear.evaluate(
+    return evaluate(
         "Volume forecast, mean absolute log ratio",
         rows,
-        rows,
-        F.avg(F.abs(log_change("forecast", "volume"))),
-        F.avg(F.abs(log_change("previous_volume", "volume"))),
+        is_tested=F.lit(True),
+        model_error=F.avg(F.abs(log_change("forecast", "volume"))),
+        naive_error=F.avg(F.abs(log_change("previous_volume", "volume"))),
     )

@@ -52,9 +52,15 @@ def _fit_series(close: np.ndarray) -> dict[str, np.ndarray]:
     level = squares.mean()
     squares = squares / level if level else np.ones_like(squares)
     alpha, beta = _most_likely(squares)
-    volatility = np.sqrt(level * _relative_variances(squares, np.array([alpha]), np.array([beta]))[0, 0])
-    parameters = (np.full(len(returns), value) for value in (level * (1 - alpha - beta), alpha, beta))
-    return dict(zip(_OUTPUTS, (returns, volatility[:-1], volatility[1:], *parameters)))
+    variances = level * _relative_variances(squares, np.array([alpha]), np.array([beta]))[0, 0]
+    return {
+        "log_return": returns,
+        "conditional_volatility": np.sqrt(variances[:-1]),
+        "next_volatility": np.sqrt(variances[1:]),
+        "omega": np.full_like(returns, level * (1 - alpha - beta)),
+        "alpha": np.full_like(returns, alpha),
+        "beta": np.full_like(returns, beta),
+    }
 
 
 def garch_volatility(bars: DataFrame) -> DataFrame:
@@ -63,6 +69,7 @@ def garch_volatility(bars: DataFrame) -> DataFrame:
     The variance of the next bar is ``omega + alpha * return**2 + beta * variance``. The parameters
     are fitted on the ticker's whole history and repeated on all its rows.
     """
-    fitted = along_series(bars, _fit_series, ["close"], ", ".join(f"{name} double" for name in _OUTPUTS))
+    outputs = ", ".join(f"{name} double" for name in _OUTPUTS)
+    fitted = along_series(bars, _fit_series, ["close"], outputs)
     long_run_variance = F.col("omega") / (1 - F.col("alpha") - F.col("beta"))
     return fitted.withColumn("long_run_volatility", F.sqrt(long_run_variance))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.days import days_between
 from quotemill.functions.series import bar_number, following, log_change, previous, whole_series
-from quotemill.functions.values import clipped
-from quotemill.models.linear import Evaluation, evaluate
-from quotemill.operators.bars import BAR_KEY
+from quotemill.functions.values import clipped, or_zero
+from quotemill.models.evaluation import Evaluation, evaluate
+from quotemill.operators.bars import BAR_KEY, priced_bars
 from quotemill.session import checkpointed
 
 HOLD_OUT_EVERY = 20
@@ -19,10 +19,11 @@ _MAX_BETA = 2.0
 _DAMPING_TICKERS = 3
 
 
-def always_of_class(raw: DataFrame, asset_class: str) -> DataFrame:
-    """The landed rows of tickers that never landed under another class."""
-    others = raw.where(F.col("asset_class") != asset_class).select("ticker").distinct()
-    return raw.where(F.col("asset_class") == asset_class).join(others, "ticker", "left_anti")
+def bars_always_of_class(raw: DataFrame, asset_class: str) -> DataFrame:
+    """The bars with a positive close of the tickers that never landed under another class."""
+    of_class = F.col("asset_class") == asset_class
+    others = raw.where(~of_class).select("ticker").distinct()
+    return priced_bars(raw.where(of_class)).join(others, "ticker", "left_anti")
 
 
 def _visible_steps(bars: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _visible_steps(bars: DataFrame) -> DataFrame:
 
 
 def _market(steps: DataFrame) -> DataFrame:
-    """The common log return and its running sum, one row per day."""
+    """The running sum of the common log return. It has one row per day, so the window is small."""
     mean_return = F.sum(clipped("step", _MAX_RETURN)) / (F.count("*") + _DAMPING_TICKERS)
     return (
         steps.where(F.datediff("date", "start_date") == 1)
@@ -65,7 +66,7 @@ def impute_closes(bars: DataFrame) -> Evaluation:
     beta = F.regr_slope(clipped("step", _MAX_RETURN), "market_step").over(whole_series())
     share = F.datediff("day", "start_date") / F.datediff("date", "start_date")
     bend = F.col("day_level") - F.col("start_level") - share * F.col("market_step")
-    growth = share * F.col("step") + F.ifnull(clipped("beta", _MAX_BETA) * bend, F.lit(0.0))
+    growth = share * F.col("step") + or_zero(clipped("beta", _MAX_BETA) * bend)
     actual = F.when(F.col("hidden.date") == F.col("day"), F.col("hidden.close"))
     rows = checkpointed(
         steps.join(market, "date", "left")
@@ -86,7 +87,7 @@ def impute_closes(bars: DataFrame) -> Evaluation:
     return evaluate(
         "Imputed closes, median absolute log ratio",
         rows,
-        rows.where(F.col("kind") == "hidden"),
-        F.percentile_approx(F.abs(log_change("estimate", "actual_close")), 0.5),
-        F.percentile_approx(F.abs(log_change("carried_close", "actual_close")), 0.5),
+        is_tested=F.col("kind") == "hidden",
+        model_error=F.percentile_approx(F.abs(log_change("estimate", "actual_close")), 0.5),
+        naive_error=F.percentile_approx(F.abs(log_change("carried_close", "actual_close")), 0.5),
     )

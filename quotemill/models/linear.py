@@ -1,16 +1,12 @@
 """Least squares from sums of products, which one aggregation gives for any number of rows."""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.series import by_date, so_far
-
-log = logging.getLogger(__name__)
+from quotemill.functions.values import or_zero
 
 # Pulls coefficients toward 0, as if this many rows had shown no effect.
 RIDGE = 1.0
@@ -27,7 +23,7 @@ def product_sums(names: Sequence[str]) -> Column:
     """Aggregate: the sums of all products among a constant 1 and the columns, as an array."""
     terms = _terms(names)
     pairs = zip(*np.triu_indices(len(terms)))
-    return F.array(*(F.ifnull(F.sum(terms[a] * terms[b]), F.lit(0.0)) for a, b in pairs))
+    return F.array(*(or_zero(F.sum(terms[a] * terms[b])) for a, b in pairs))
 
 
 def product_matrix(sums: Sequence[float]) -> np.ndarray:
@@ -52,43 +48,3 @@ def fit(rows: DataFrame, features: Sequence[str], target: str) -> list[float]:
 def predict(features: Sequence[str], coefficients: Sequence[float] | Column) -> Column:
     """The fitted value, from a list of coefficients or from an array column of them."""
     return sum(term * coefficients[index] for index, term in enumerate(_terms(features)))
-
-
-def running_mean(column: str, bars: int, skip: int = 0) -> Column:
-    """The mean of a column over ``bars`` bars that end ``skip`` bars ago, or over fewer.
-
-    It is a difference of running sums, so unlike a sliding frame it costs the same at any length.
-    ``with_running_sum`` must have been applied to the column.
-    """
-
-    def ago(name: str, offset: int) -> Column:
-        return F.lag(name, offset, 0).over(by_date())
-
-    total = ago(f"{column}_sum", skip) - ago(f"{column}_sum", skip + bars)
-    return F.try_divide(total, ago("number", skip) - ago("number", skip + bars))
-
-
-def with_running_sum(rows: DataFrame, column: str) -> DataFrame:
-    """Add the running sum of a column without nulls, and each bar's ``number``."""
-    return rows.withColumns(
-        {f"{column}_sum": F.sum(column).over(so_far()), "number": F.count("*").over(so_far())}
-    )
-
-
-@dataclass(frozen=True)
-class Evaluation:
-    """A model's rows, with its error and that of the naive guess on rows it has not learned from."""
-
-    rows: DataFrame
-    tested: int
-    model_error: float | None
-    naive_error: float | None
-
-
-def evaluate(name: str, rows: DataFrame, tested: DataFrame, model: Column, naive: Column) -> Evaluation:
-    """Compute and log two aggregate errors over the ``tested`` rows."""
-    result = Evaluation(rows, *tested.agg(F.count("*"), model, naive).first())
-    log.info(
-        "%s on %d rows: error %s, naive %s", name, result.tested, result.model_error, result.naive_error
-    )
-    return result

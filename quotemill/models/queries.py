@@ -31,15 +31,17 @@ def volatility_forecast(
     return forecasts.forecast_volatility(priced_bars(_raw(spark, data_dir)), start).rows
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, start: date = date(2026, 5, 1)) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2026, 5, 1)
+) -> DataFrame:
     """Each bar's volume as forecast the day before, a baseline for spotting unusual trading."""
     return forecasts.forecast_volume(daily_bars(_raw(spark, data_dir), "volume"), start).rows
 
 
 def impute_missing_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the days missing from crypto series, and for bars held out to test them."""
-    crypto = imputation.always_of_class(_raw(spark, data_dir), "crypto")
-    return imputation.impute_closes(priced_bars(crypto)).rows
+    crypto = imputation.bars_always_of_class(_raw(spark, data_dir), "crypto")
+    return imputation.impute_closes(crypto).rows
 
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import whole_series
-from quotemill.models.forecasts import robust_volatility, root_size
+from quotemill.models.features import robust_volatility, root_size
 from quotemill.operators.bars import log_returns
 from quotemill.operators.recursions import along_series
 
@@ -16,6 +16,9 @@ _ASSET_NOISE = 0.57
 
 _MAX_MOVE = 5.0
 _MAX_PASSES = 50
+_OUTPUTS = (
+    "assets bigint, activity double, turbulence double, regime string, regime_activity double"
+)
 
 
 def _smoothed(likelihood: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,5 +73,4 @@ def market_regimes(bars: DataFrame) -> DataFrame:
         .groupBy("asset_class", "date")
         .agg(F.avg("move").alias("activity"), F.count("*").alias("assets"))
     )
-    outputs = "assets bigint, activity double, turbulence double, regime string, regime_activity double"
-    return along_series(daily, _fit_regimes, ["activity", "assets"], outputs, key="asset_class")
+    return along_series(daily, _fit_regimes, ["activity", "assets"], _OUTPUTS, key="asset_class")

@@ -1,5 +1,7 @@
 """Groups of assets: found by their behaviour, or learned from the dimension's risk levels."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -9,12 +11,14 @@ from pyspark.sql import functions as F
 from quotemill.functions.days import is_weekend
 from quotemill.functions.series import varies
 from quotemill.functions.values import clipped
-from quotemill.models.forecasts import robust_volatility, root_size
-from quotemill.models.linear import Evaluation, evaluate
+from quotemill.models.evaluation import Evaluation, evaluate
+from quotemill.models.features import MIN_VOLATILITY, robust_volatility, root_size
 from quotemill.operators.bars import log_returns, turnover, with_log_returns
 from quotemill.operators.ranking import with_position
 from quotemill.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 RISK_LEVELS = ("low", "medium", "high")
 TEST_EVERY = 5
 MIN_RETURNS = 30
@@ -54,12 +58,11 @@ def _best_centres(rows: DataFrame, features: list[Column], count: int) -> np.nda
 
     A single run often ends in a poor optimum. On the grid, dozens cost less than one more pass.
     """
-    cell = [F.floor(clipped(feature, _GRID_REACH) / _CELL_WIDTH) for feature in features]
-    means = F.array(*(F.avg(feature) for feature in features))
-    cells = rows.groupBy(F.array(*cell).alias("cell")).agg(means.alias("mean"), F.count("*").alias("size"))
-    cells = sorted(cells.collect())
-    points = np.array([cell.mean for cell in cells])
-    weights = np.array([cell.size for cell in cells], dtype=float)
+    place = F.array(*(F.floor(clipped(value, _GRID_REACH) / _CELL_WIDTH) for value in features))
+    mean = F.array(*(F.avg(value) for value in features))
+    cells = sorted(rows.groupBy(place).agg(mean, F.count("*")).collect())
+    points = np.array([point for _, point, _ in cells])
+    weights = np.array([size for _, _, size in cells], dtype=float)
     random = np.random.default_rng(0)
     runs = (_k_means(points, weights, min(count, len(cells)), random) for _ in range(_RESTARTS))
     centres = min(runs, key=lambda run: run[0])[1]
@@ -125,14 +128,14 @@ def predict_risk_level(bars: DataFrame, dimension: DataFrame) -> Evaluation:
     model gets wrong, and that the middle level would.
     """
     features = {
-        "calm_volatility": F.log(F.greatest(F.median(F.abs("log_return")), F.lit(1e-6))),
+        "calm_volatility": F.log(F.greatest(F.median(F.abs("log_return")), F.lit(MIN_VOLATILITY))),
         "volatility": F.log(robust_volatility(F.avg(root_size("log_return")))),
         "weekend_share": F.avg(is_weekend("date").cast("double")),
     }
     behaviour = (
         log_returns(bars)
         .groupBy("ticker")
-        .agg(F.count("*").alias("returns"), *(value.alias(name) for name, value in features.items()))
+        .agg(F.count("*").alias("returns"), *(features[name].alias(name) for name in features))
         .where(F.col("returns") >= MIN_RETURNS)
         .join(_known_levels(dimension), "ticker", "left")
         .withColumn("is_known", F.col("known_level").isNotNull())
@@ -142,15 +145,19 @@ def predict_risk_level(bars: DataFrame, dimension: DataFrame) -> Evaluation:
         .when((F.col("position") + 1) % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    assets = checkpointed(with_position(behaviour, ["is_known"], ["ticker"]).withColumn("subset", subset))
+    numbered = with_position(behaviour, ["is_known"], ["ticker"])
+    assets = checkpointed(numbered.withColumn("subset", subset))
     rows = _with_predicted_level(assets, list(features)).select(
         "ticker", "known_level", "subset", "predicted_level"
     )
     known = F.col("known_level")
-    return evaluate(
+    result = evaluate(
         "Risk levels, share predicted wrong",
         rows,
-        rows.where(F.col("subset") == "test"),
-        F.avg((known != F.col("predicted_level")).cast("double")),
-        F.avg((known != "medium").cast("double")),
+        is_tested=F.col("subset") == "test",
+        model_error=F.avg((known != F.col("predicted_level")).cast("double")),
+        naive_error=F.avg((known != "medium").cast("double")),
     )
+    if result.tested:
+        log.info("Risk levels: accuracy %.3f on the test rows", 1 - result.model_error)
+    return result

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.values import or_zero
 from quotemill.session import checkpointed
 
 
@@ -13,9 +14,8 @@ def follow_links(links: DataFrame) -> DataFrame:
     pass joins the walks to each other and so doubles their length. A pass that ends no walk shows
     that all remaining ones run in circles.
     """
-    walks = checkpointed(
-        links.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
-    )
+    first_step = {"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
+    walks = checkpointed(links.select("node", "target").withColumns(first_step))
     still_open = None
     while True:
         onward = walks.select(F.col("node").alias("target"), F.struct("*").alias("onward"))
@@ -23,7 +23,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             walks.join(onward, "target", "left").select(
                 "node",
                 F.coalesce("onward.target", "target").alias("target"),
-                (F.col("hops") + F.ifnull("onward.hops", F.lit(0))).alias("hops"),
+                (F.col("hops") + or_zero("onward.hops")).alias("hops"),
                 F.ifnull("onward.ended", F.lit(True)).alias("ended"),
             )
         )

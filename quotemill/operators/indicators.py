@@ -52,6 +52,7 @@ def changed_facts(old: DataFrame, current: DataFrame) -> DataFrame:
     """
     old_first = Window.partitionBy("ticker").orderBy("date", "is_current")
     before = F.lag(F.struct("date", "close")).over(old_first)
+    is_same_bar = F.col("before.date").eqNullSafe(F.col("date"))
     compared = (
         current.withColumn("is_current", F.lit(True))
         .unionByName(
@@ -60,9 +61,7 @@ def changed_facts(old: DataFrame, current: DataFrame) -> DataFrame:
         )
         .withColumn("before", before)
         .where("is_current")
-        .withColumn(
-            "old_close", F.when(F.col("before.date").eqNullSafe(F.col("date")), F.col("before.close"))
-        )
+        .withColumn("old_close", F.when(is_same_bar, F.col("before.close")))
     )
     changed = ~F.col("close").eqNullSafe(F.col("old_close"))
     change_type = (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.days import lookback_start, to_day
-from quotemill.functions.values import number
+from quotemill.functions.values import number, or_zero
 from quotemill.schemas import ASSET_CLASSES, RAW_COLUMNS, VALUE_COLUMNS
 
 _DAY_COLUMNS = ("date", "ingestion_date")
@@ -90,7 +90,7 @@ def screen_tickers(bars: DataFrame, universe: DataFrame, per: Sequence[str] = ()
     """Decide for every listed or delivered ticker whether it lands.
 
     ``reason`` is null for a ticker that does, else ``absent``, ``empty`` or ``unclassified``.
-    ``per`` names columns, such as a file or a load, within which a ticker is judged on its own.
+    ``per`` names columns, such as a file or a load, within which a ticker is screened on its own.
     """
     delivered = bars.groupBy(*per, "ticker").agg(
         F.count("*").alias("provider_rows"), F.bool_or(has_value()).alias("has_value")
@@ -105,7 +105,7 @@ def screen_tickers(bars: DataFrame, universe: DataFrame, per: Sequence[str] = ()
         "ticker",
         reason.alias("reason"),
         "asset_class",
-        F.ifnull("provider_rows", F.lit(0)).alias("provider_rows"),
+        or_zero("provider_rows").alias("provider_rows"),
     )
 
 

@@ -67,14 +67,16 @@ def with_descending_rank(
 
     ``row_key`` is unique within a group and lets a large tie spread over several slices.
     """
-    placed = with_position(rows, groups, [F.desc(value), row_key])
-    tie = [*groups, value]
+    placed = with_position(rows, groups, [F.desc(value), row_key]).withColumn(
+        "tie", F.struct(*groups, value)
+    )
     ranks = (
-        placed.groupBy(*tie, "slice")
+        placed.where(F.col(value).isNotNull())
+        .groupBy("tie", "slice")
         .agg(F.min("position").alias("first"))
-        .select(*tie, "slice", (F.min("first").over(Window.partitionBy(*tie)) + 1).alias("rank"))
+        .withColumn("rank", F.min("first").over(Window.partitionBy("tie")) + 1)
     )
-    return placed.join(ranks, [*tie, "slice"], "left").select(*rows.columns, "rank")
+    return placed.join(ranks, ["tie", "slice"], "left").select(*rows.columns, "rank")
 
 
 def in_the_middle(position: Column, size: Column) -> Column:

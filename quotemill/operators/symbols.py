@@ -9,6 +9,7 @@ from quotemill.functions.series import previous, relative_change
 from quotemill.functions.values import number
 from quotemill.operators.bars import with_date_and_close
 from quotemill.operators.graph import follow_links
+from quotemill.operators.joins import lookup_table
 from quotemill.operators.ranking import first_per_group
 
 
@@ -36,7 +37,7 @@ def stitched_history(raw: DataFrame, chains: DataFrame) -> DataFrame:
     """
     copies = (
         with_date_and_close(raw)
-        .join(chains, "ticker", "left")
+        .join(lookup_table(chains), "ticker", "left")
         .withColumn("current_ticker", F.coalesce("current_ticker", "ticker"))
     )
     order = [F.asc_nulls_first("hops"), "ticker", F.desc("ingestion_date"), F.desc("close")]

@@ -25,6 +25,11 @@ def _spread(rows: DataFrame, counts: DataFrame, key: str, own: str, other: str)
     )
 
 
+def meets_itself(block: pa.Table) -> bool:
+    """For a kernel that compares rows with themselves: whether both its sides are this block."""
+    return block["left_block"][0] == block["right_block"][0]
+
+
 def compare_in_tiles(
     left: DataFrame,
     right: DataFrame | None,
@@ -46,7 +51,10 @@ def compare_in_tiles(
         _block_counts(right, key, "right", block_size), key
     )
     tile = [key, "left_block", "right_block"]
-    sides = [_spread(left, counts, key, "left", "right"), _spread(right, counts, key, "right", "left")]
+    sides = [
+        _spread(left, counts, key, "left", "right"),
+        _spread(right, counts, key, "right", "left"),
+    ]
     if mirrored:
         sides = [side.where(F.col("left_block") <= F.col("right_block")) for side in sides]
     # Tiles are small in bytes and large in work, so adaptive execution must not merge them.
@@ -54,6 +62,7 @@ def compare_in_tiles(
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
+    # Renaming gives each side columns of its own, which a cogroup of the same rows needs.
     left_tiles, right_tiles = (
         side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in sides
     )

@@ -8,7 +8,7 @@ from quotemill.sources.tables import Table
 
 
 def seed_dimension(csv_path: str, dimension: Table) -> None:
-    """Replace the dimension table from CSV. A malformed record fails the job and changes nothing."""
+    """Replace the dimension table from CSV. A malformed record fails and changes nothing."""
     dimension.replace(read_dimension_csv(dimension.spark, csv_path))
 
 

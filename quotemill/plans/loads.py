@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS
 from quotemill.operators import ingest
+from quotemill.operators.joins import broadcast_if_few
 from quotemill.schemas import ASSET_UNIVERSE, PANEL_FILES
 from quotemill.session import checkpointed
 from quotemill.sources.datasets import read_files
@@ -20,7 +21,6 @@ from quotemill.sources.provider import Provider
 
 log = logging.getLogger(__name__)
 
-BROADCAST_TICKER_LIMIT = 1_000_000
 LOGGED_TICKER_LIMIT = 20
 
 
@@ -80,12 +80,12 @@ def _land(
     kept_count = tickers_by_reason.pop(None, 0)
 
     if kept_count:
-        kept = ingest.kept(screened)
-        if kept_count <= BROADCAST_TICKER_LIMIT:
-            kept = F.broadcast(kept)
+        kept = broadcast_if_few(ingest.kept(screened), kept_count)
         rows = ingest.landing_rows(bars, kept, load_kind, per)
-        # A daily batch is a thin slice of its input and would land as many tiny files.
-        landing.write(rows.hint("rebalance", "ingestion_date") if load_kind == INCREMENTAL else rows)
+        if load_kind == INCREMENTAL:
+            # A daily batch is a thin slice of its input and would land as many tiny files.
+            rows = rows.hint("rebalance", "ingestion_date")
+        landing.write(rows)
 
     batches = [Batch(day, load_kind) for day in sorted(days)]
     report = LoadReport(
@@ -100,15 +100,16 @@ def _land(
 
 def _require_rows(report: LoadReport) -> LoadReport:
     if not report.rows:
-        raise EmptyBatchError(f"No ticker has data; nothing was written. {report.skipped_by_reason}")
+        raise EmptyBatchError(f"No ticker has data. Skipped: {report.skipped_by_reason}")
     return report
 
 
 def _load_range(
     provider: Provider, landing: Landing, start: date, run_date: date, load_kind: str
 ) -> LoadReport:
-    bars = ingest.tag_ingestion_date(ingest.adjusted_bars(provider.bars(), start, run_date), run_date)
-    return _require_rows(_land(bars, provider.universe(), landing, load_kind))
+    bars = ingest.adjusted_bars(provider.bars(), start, run_date)
+    batch = ingest.tag_ingestion_date(bars, run_date)
+    return _require_rows(_land(batch, provider.universe(), landing, load_kind))
 
 
 def backfill(
@@ -122,7 +123,8 @@ def daily_load(
     provider: Provider, landing: Landing, run_date: date, lookback_days: int = LOOKBACK_DAYS
 ) -> LoadReport:
     """Land the days just before the run date. Loads overlap so that late bars still arrive."""
-    return _load_range(provider, landing, run_date - timedelta(lookback_days), run_date, INCREMENTAL)
+    start_date = run_date - timedelta(lookback_days)
+    return _load_range(provider, landing, start_date, run_date, INCREMENTAL)
 
 
 def load_panels(panels_path: str, universe_path: str, landing: Landing) -> LoadReport:

@@ -3,21 +3,25 @@
 import logging
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.values import or_zero
 from quotemill.operators.bars import BAR_KEY, PRECEDENCE, landed_bars
 from quotemill.operators.indicators import INDICATOR_REACH, with_indicators, within_reach_of
+from quotemill.operators.joins import broadcast_if_few
 from quotemill.operators.ranking import first_per_group
 from quotemill.plans.facts import landed_by
 from quotemill.schemas import BAR_COLUMNS, FACT_COLUMNS
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, local_table
 from quotemill.sources.landing import Landing
 from quotemill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# For each ingestion date, the time at which its newest file landed.
+LoadTimes = dict[date, int]
+
 _STORED_COLUMNS = (*FACT_COLUMNS, "ingestion_date", "period")
 
 # The ledger's ``landed_at`` for a load whose merge has begun but not ended.
@@ -26,11 +30,10 @@ _UNFINISHED = -1
 
 def _period() -> Column:
     """The partition of a bar: its year and quarter, such as 20262. Undated bars sort first."""
-    return F.ifnull(F.year("date") * 10 + F.quarter("date"), F.lit(0))
+    return or_zero(F.year("date") * 10 + F.quarter("date"))
 
 
-def _load_times(stamped: DataFrame) -> dict[date, int]:
-    """The time of the newest file for each ingestion date among the rows."""
+def _load_times(stamped: DataFrame) -> LoadTimes:
     return dict(stamped.groupBy("ingestion_date").agg(F.max("landed_at")).collect())
 
 
@@ -67,6 +70,14 @@ def changed_by(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def _with_changes(stored: DataFrame, changed: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """All rows of the periods with changes. While these are few, the others are not shuffled."""
+    keys = broadcast_if_few(changed.select(*BAR_KEY), sum(counts.values()))
+    same_bar = [stored[name].eqNullSafe(keys[name]) for name in BAR_KEY]
+    unchanged = stored.where(F.col("period").isin(list(counts))).join(keys, same_bar, "left_anti")
+    return unchanged.unionByName(changed.hint("rebalance", "period"))
+
+
 class MergedFacts:
     """A fact table, partitioned by quarter, with a ledger of the loads that it holds.
 
@@ -85,7 +96,7 @@ class MergedFacts:
         """The facts."""
         return self.table.read().select(*FACT_COLUMNS)
 
-    def recorded_loads(self) -> dict[date, int]:
+    def recorded_loads(self) -> LoadTimes:
         """The ledger: each merged ingestion date with the time at which its last file landed."""
         return dict(self.ledger.read().collect()) if self.ledger.exists() else {}
 
@@ -113,38 +124,35 @@ class MergedFacts:
         elif arrived:
             self._merge(stamped, recorded, arrived)
 
-    def _needs_rebuild(self, recorded: dict[date, int], arrived: dict[date, int]) -> bool:
+    def _needs_rebuild(self, recorded: LoadTimes, arrived: LoadTimes) -> bool:
+        is_mergeable = self.table.exists() and "period" in self.table.read().columns
         return (
-            not (recorded and self.table.exists())
+            not (recorded and is_mergeable)
             or _UNFINISHED in recorded.values()
             or not recorded.keys().isdisjoint(arrived)
         )
 
-    def _rebuild(self, loads: dict[date, int]) -> None:
+    def _rebuild(self, loads: LoadTimes) -> None:
         log.info("Building %s from %d loads", self.table.name, len(loads))
         raw = self.landing.read_stamped().where(F.col("ingestion_date").isin(list(loads)))
         times = _load_times(raw) if _UNFINISHED in loads.values() else loads
         facts = with_indicators(landed_bars(raw)).withColumn("period", _period())
-        self.table.replace(facts.select(*_STORED_COLUMNS).hint("rebalance", "period"), ["period"])
+        self.table.replace(facts.select(*_STORED_COLUMNS), ["period"])
         self._record(times)
 
-    def _merge(
-        self, raw: DataFrame, recorded: dict[date, int], arrived: dict[date, int]
-    ) -> dict[date, int]:
+    def _merge(self, raw: DataFrame, recorded: LoadTimes, arrived: LoadTimes) -> LoadTimes:
         stored = self.table.read()
-        incoming = landed_bars(raw).withColumn("period", _period())
+        incoming = checkpointed(landed_bars(raw).withColumn("period", _period()))
         changed = checkpointed(changed_by(stored, incoming))
-        periods = [period for (period,) in changed.select("period").distinct().collect()]
-        log.info("Merging %d loads into %d quarters of %s", len(arrived), len(periods), self.table.name)
-        if periods:
-            same_bar = [stored[name].eqNullSafe(changed[name]) for name in BAR_KEY]
-            unchanged = stored.where(F.col("period").isin(periods)).join(changed, same_bar, "left_anti")
+        changes_per_period = dict(changed.groupBy("period").count().collect())
+        log.info("Changed facts per quarter of %s: %s", self.table.name, changes_per_period)
+        if changes_per_period:
             self._record(recorded | dict.fromkeys(arrived, _UNFINISHED))
-            rewritten = unchanged.unionByName(changed).hint("rebalance", "period")
+            rewritten = _with_changes(stored, changed, changes_per_period)
             self.table.replace_partitions(rewritten, ["period"])
         self._record(recorded | arrived)
         return recorded | arrived
 
-    def _record(self, loads: dict[date, int]) -> None:
-        ledger = pa.table({"ingestion_date": list(loads), "landed_at": list(loads.values())})
-        self.ledger.replace(self.table.spark.createDataFrame(ledger).coalesce(1))
+    def _record(self, loads: LoadTimes) -> None:
+        rows = local_table(self.table.spark, loads.items(), "ingestion_date date, landed_at bigint")
+        self.ledger.replace(rows.coalesce(1))

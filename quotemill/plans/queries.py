@@ -17,7 +17,6 @@ from quotemill.plans import daily, dimension, facts, feeds, loads, marts, upkeep
 from quotemill.plans.merge import MergedFacts
 from quotemill.plans.quarantine import QUARANTINED, read_outcome
 from quotemill.schemas import FACT_COLUMNS, INDICATOR_COLUMNS, VALUE_COLUMNS
-from quotemill.session import scratch_folder
 from quotemill.sources.datasets import read_table, table_path
 from quotemill.sources.landing import Landing
 from quotemill.sources.provider import Provider
@@ -28,9 +27,8 @@ def _landed(spark: SparkSession, data_dir: str) -> Landing:
     return Landing(spark, table_path(data_dir, "raw_prices"))
 
 
-def scratch_landing(spark: SparkSession, data_dir: str) -> Landing:
-    """A writable landing folder that already holds the data folder's ``raw_prices``."""
-    return Landing(spark, scratch_folder(spark), archive=table_path(data_dir, "raw_prices"))
+def _writable_landing(spark: SparkSession, data_dir: str) -> Landing:
+    return Landing.scratch(spark, archive=table_path(data_dir, "raw_prices"))
 
 
 def _facts_and_dimension(warehouse: Warehouse, data_dir: str) -> daily.MarketTables:
@@ -42,21 +40,21 @@ def _facts_and_dimension(warehouse: Warehouse, data_dir: str) -> daily.MarketTab
 
 def load_historical(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Backfill the adjusted bars of all listed symbols and return the landed batch."""
-    landing = Landing(spark, scratch_folder(spark))
+    landing = Landing.scratch(spark)
     report = loads.backfill(Provider.of_data_folder(spark, data_dir), landing, run_date)
     return landing.read_batches(report.batches)
 
 
 def load_incremental(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the daily load and return the landed batch."""
-    landing = Landing(spark, scratch_folder(spark))
+    landing = Landing.scratch(spark)
     report = loads.daily_load(Provider.of_data_folder(spark, data_dir), landing, run_date)
     return landing.read_batches(report.batches)
 
 
 def load_wide_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the wide downloads as long bars and return the landed batches."""
-    landing = Landing(spark, scratch_folder(spark))
+    landing = Landing.scratch(spark)
     panels, universe = table_path(data_dir, "panel_files"), table_path(data_dir, "asset_universe")
     return landing.read_batches(loads.load_panels(panels, universe, landing).batches)
 
@@ -65,7 +63,7 @@ def catch_up_missed_loads(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Land the daily loads that never ran before the run date and return the new batches."""
-    landing = scratch_landing(spark, data_dir)
+    landing = _writable_landing(spark, data_dir)
     provider = Provider.of_data_folder(spark, data_dir)
     batches = loads.catch_up(provider, landing, FIRST_DAILY_LOAD, run_date - timedelta(1))
     return landing.read_batches(batches)
@@ -107,7 +105,7 @@ def backfill_and_rebuild(
     """Land a backfill beside the existing loads and return the rebuilt closes and indicators."""
     table = Warehouse.scratch(spark).table("asset_prices")
     provider = Provider.of_data_folder(spark, data_dir)
-    daily.run_backfill(provider, scratch_landing(spark, data_dir), table, run_date)
+    daily.run_backfill(provider, _writable_landing(spark, data_dir), table, run_date)
     return table.read().select(*BAR_KEY, "close", *INDICATOR_COLUMNS)
 
 
@@ -168,8 +166,8 @@ def ref_assets_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the last day's loads onto the facts of the day before and return what they change."""
     raw = _landed(spark, data_dir).read()
-    last_day = raw.agg(F.max("ingestion_date")).first()[0]
-    landing = scratch_landing(spark, data_dir)
+    last_day = raw.agg(F.max("ingestion_date")).first()[0] or RUN_DATE
+    landing = _writable_landing(spark, data_dir)
     table = Warehouse.scratch(spark).table("asset_prices")
     facts.rebuild_facts(landing, table, as_of=last_day - timedelta(1))
     landing.write(raw.where(F.col("ingestion_date") == last_day))

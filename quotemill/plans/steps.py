@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS, RUN_DATE
 from quotemill.functions import days, tickers, values
 from quotemill.operators import bars, indicators, ingest, marts
-from quotemill.session import scratch_folder
+from quotemill.operators.joins import lookup_table
 from quotemill.sources.datasets import read_table, table_path
 from quotemill.sources.landing import INCREMENTAL, Landing
 from quotemill.sources.provider import Provider
@@ -25,14 +25,17 @@ def listed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.listed_classes(Provider.of_data_folder(spark, data_dir).universe())
 
 
-def bars_in_backfill_range(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def bars_in_backfill_range(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The delivered bars that a backfill on the run date considers."""
     return ingest.in_date_range(delivered_bars(spark, data_dir), HISTORY_START, run_date)
 
 
 def typed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered bars with the types of the landing folder."""
-    return ingest.coerce_landing_types(ingest.normalize_column_names(delivered_bars(spark, data_dir)))
+    renamed = ingest.normalize_column_names(delivered_bars(spark, data_dir))
+    return ingest.coerce_landing_types(renamed)
 
 
 def adjusted_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,21 +50,23 @@ def stamped_delivery(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def classified_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted bars of listed symbols, with their class."""
-    return ingest.with_listed_class(adjusted_delivery(spark, data_dir), listed_symbols(spark, data_dir))
+    classes = lookup_table(listed_symbols(spark, data_dir))
+    return ingest.with_listed_class(adjusted_delivery(spark, data_dir), classes)
 
 
 def delivery_of_tickers_with_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All adjusted bars, empty ones too, of the tickers that have any value."""
     adjusted = adjusted_delivery(spark, data_dir)
     screened = ingest.screen_tickers(adjusted, listed_symbols(spark, data_dir))
-    return adjusted.join(screened.where(~F.col("reason").eqNullSafe("empty")), "ticker", "left_semi")
+    empty = lookup_table(screened.where(F.col("reason") == "empty"))
+    return adjusted.join(empty, "ticker", "left_anti")
 
 
 def daily_batch(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The rows that the daily load would land, without landing them."""
     start = run_date - timedelta(LOOKBACK_DAYS)
     recent = ingest.adjusted_bars(delivered_bars(spark, data_dir), start, run_date)
-    kept = ingest.kept(ingest.screen_tickers(recent, listed_symbols(spark, data_dir)))
+    kept = lookup_table(ingest.kept(ingest.screen_tickers(recent, listed_symbols(spark, data_dir))))
     return ingest.landing_rows(ingest.tag_ingestion_date(recent, run_date), kept, INCREMENTAL)
 
 
@@ -72,7 +77,7 @@ def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_landed_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows, written to a new landing folder batch by batch and read back."""
-    landing = Landing(spark, scratch_folder(spark))
+    landing = Landing.scratch(spark)
     landing.write(landed_rows(spark, data_dir))
     return landing.read()
 
@@ -162,7 +167,8 @@ def crypto_mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day that each delivered timestamp is cut to."""
-    return delivered_bars(spark, data_dir).select("ticker", "date", days.to_day("date").alias("day"))
+    day = days.to_day("date").alias("day")
+    return delivered_bars(spark, data_dir).select("ticker", "date", day)
 
 
 def load_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,6 @@ def reconcile(bars: DataFrame, served: DataFrame) -> DataFrame:
         .when(F.abs(stored - current) > DRIFT_TOLERANCE * F.abs(current), "differs")
     )
     return (
-        paired.where(current.isNotNull() | status.isNotNull())
-        .select(*BAR_KEY, F.when(in_span, status).alias("status"), stored, current)
+        paired.select(*BAR_KEY, F.when(in_span, status).alias("status"), stored, current)
         .where(F.col("status").isNotNull())
     )

@@ -19,7 +19,8 @@ def skipped_tickers(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     """The symbols that the daily load leaves out, and why."""
     delivered = read_table(spark, data_dir, "provider_bars")
     bars = ingest.adjusted_bars(delivered, run_date - timedelta(LOOKBACK_DAYS), run_date)
-    return ingest.skipped(ingest.screen_tickers(bars, read_table(spark, data_dir, "asset_universe")))
+    universe = read_table(spark, data_dir, "asset_universe")
+    return ingest.skipped(ingest.screen_tickers(bars, universe))
 
 
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long bars have taken to land since daily loads began, to judge the lookback by."""
+    """How long bars have taken to land, which tells whether the lookback is long enough."""
     return loads.arrival_delays(_raw(spark, data_dir), FIRST_DAILY_LOAD)
 
 
@@ -45,7 +46,8 @@ def ticker_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def reconcile_provider(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Stored closes that are missing, no longer served or different from the provider's."""
-    served = ingest.adjusted_bars(read_table(spark, data_dir, "provider_bars"), HISTORY_START, run_date)
+    delivered = read_table(spark, data_dir, "provider_bars")
+    served = ingest.adjusted_bars(delivered, HISTORY_START, run_date)
     return loads.reconcile(daily_bars(_raw(spark, data_dir)), served)
 
 

@@ -1,6 +1,6 @@
 """Faults that show only along a ticker's bars: gaps, frozen prices and wild returns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.days import days_between, is_weekend
@@ -38,8 +38,8 @@ def fill_calendar(bars: DataFrame) -> DataFrame:
     """A row for every day from a ticker's first bar to its last, carrying the close forward."""
     valid_through = F.coalesce(F.date_sub(following("date"), 1), "date")
     return (
-        bars.select("ticker", F.col("date").alias("price_date"), "close", valid_through.alias("end"))
-        .select("ticker", F.explode(F.sequence("price_date", "end")).alias("date"), "close", "price_date")
+        bars.withColumns({"price_date": F.col("date"), "days": F.sequence("date", valid_through)})
+        .select("ticker", F.explode("days").alias("date"), "close", "price_date")
         .withColumn("is_filled", F.col("price_date") < F.col("date"))
     )
 
@@ -55,13 +55,12 @@ def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
         }
     )
 
-    def at_run_start(name: str):
+    def at_run_start(name: str) -> Column:
         return F.max(F.when(F.col("starts_run"), F.col(name))).over(so_far())
 
+    run_length = F.col("number") - at_run_start("number") + 1
     return (
-        marked.withColumns(
-            {"start_date": at_run_start("date"), "bars": F.col("number") - at_run_start("number") + 1}
-        )
+        marked.withColumns({"start_date": at_run_start("date"), "bars": run_length})
         .where(~close.eqNullSafe(F.col("next_close")) & (F.col("bars") >= min_bars))
         .select(
             "ticker",
@@ -77,6 +76,7 @@ def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
 def price_outliers(bars: DataFrame, limit: float = 10, min_returns: int = 30) -> DataFrame:
     """Log returns more than ``limit`` median absolute deviations from their ticker's median."""
     deviation = F.col("log_return") - F.col("median")
+    spread = F.median(F.abs(deviation)).over(whole_series())
     return (
         log_returns(bars)
         .withColumns(
@@ -86,7 +86,7 @@ def price_outliers(bars: DataFrame, limit: float = 10, min_returns: int = 30) ->
             }
         )
         .where(F.col("returns") >= min_returns)
-        .withColumn("score", F.try_divide(deviation, F.median(F.abs(deviation)).over(whole_series())))
+        .withColumn("score", F.try_divide(deviation, spread))
         .where(F.abs("score") > limit)
         .select(*BAR_KEY, "close", "previous_close", "log_return", "score")
     )

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,12 +55,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a SQL setting for the length of a ``with`` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Sent through Arrow, they need no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), fields)

@@ -8,7 +8,9 @@ from quotemill import schemas
 _NO_FILE_IS_TOO_OLD = "36500d"
 
 
-def read_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+) -> DataFrame:
     """Read Parquet, JSON lines, or CSV with a header line."""
     reader = spark.read.schema(schema).format(file_format)
     if file_format == "csv":

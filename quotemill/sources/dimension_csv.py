@@ -1,7 +1,6 @@
 """The asset dimension as the CSV file that people edit."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.functions.values import non_empty
 from quotemill.schemas import DIMENSION_COLUMNS, REF_ASSETS
@@ -24,7 +23,7 @@ def read_dimension_csv(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(REF_ASSETS).csv(
         path, mode="FAILFAST", multiLine=True, enforceSchema=False, **_DIALECT
     )
-    return rows.select(*(non_empty(F.col(name)).alias(name) for name in DIMENSION_COLUMNS))
+    return rows.select(*(non_empty(name).alias(name) for name in DIMENSION_COLUMNS))
 
 
 def write_dimension_csv(dimension: DataFrame, folder: str) -> None:

@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path.getFileSystem(settings), hadoop_path
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -24,7 +24,7 @@ def _utc_day(ticks: Column, ticks_per_day: int) -> Column:
 
 
 def read_dated_parquet(spark: SparkSession, path: str, encoding: str, columns: str) -> DataFrame:
-    """Read ``date`` as its UTC day, with no shift between calendars, and the declared ``columns``."""
+    """Read ``date`` as its UTC day, with no shift between calendars, and some more ``columns``."""
     reader = spark.read.schema(f"date {DATE_ENCODINGS[encoding]}, {columns}")
     rows = reader.options(**NO_CALENDAR_REBASE).parquet(path)
     if encoding == "int96":

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import BATCH_COLUMNS, RAW_COLUMNS, RAW_PRICES
+from quotemill.session import scratch_folder
 from quotemill.sources import files
 from quotemill.sources.datasets import stream_files
 
@@ -55,6 +56,11 @@ class Landing:
     folder: str
     archive: str | None = None
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, archive: str | None = None) -> "Landing":
+        """A new, empty landing folder in the shared folder."""
+        return cls(spark, scratch_folder(spark), archive)
+
     def location(self, batch: Batch) -> str:
         """The folder of one batch."""
         return f"{self.folder}/ingestion_date={batch.ingestion_date}/load_kind={batch.load_kind}"

@@ -1,6 +1,8 @@
 """Wide provider downloads, with a line per day and a group of columns per ticker."""
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.days import parse_iso_day
@@ -20,7 +22,9 @@ def _layouts(panels: DataFrame) -> DataFrame:
     """Per file and ticker, the position of each known field; of repeated columns the first."""
     header = F.split(F.get("lines", 0), ",")
     cells = _lines(panels).select("file_id", F.posexplode(header).alias("position", "cell"))
-    field = F.translate(F.lower(F.regexp_extract("cell", _HEADER_CELL, 2)), " ", "_")
+    field = F.translate(
+        F.regexp_extract("cell", _HEADER_CELL, 2), f"{ascii_uppercase} ", f"{ascii_lowercase}_"
+    )
     return (
         cells.withColumns({"ticker": F.regexp_extract("cell", _HEADER_CELL, 1), "field": field})
         .where((F.col("position") > 0) & F.col("field").isin(*PANEL_FIELDS))
@@ -39,12 +43,14 @@ def unpivot_panels(panels: DataFrame) -> DataFrame:
 
     ``panels`` has ``file_id``, ``delivered_on`` and the ``content`` of each file. Headers are data
     rather than a schema, so the plan is the same for any number of tickers and any column order.
+    The lines of a large file are spread over tasks before they are cut into cells.
     ``has_adj_close`` tells a missing column from an empty cell.
     """
     data_lines = (
         _lines(panels)
         .select("file_id", "delivered_on", F.posexplode("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
+        .repartition("file_id", "line_no")
         .withColumn("cells", F.split("line", ","))
         .withColumn("date", parse_iso_day(F.get("cells", 0)))
     )
@@ -73,7 +79,7 @@ def unpivot_columns(panel: DataFrame) -> DataFrame:
             groups.setdefault(ticker, {}).setdefault(field, name)
     fields = [field for field in PANEL_FIELDS if any(field in group for group in groups.values())]
 
-    def value(name: str | None):
+    def value(name: str | None) -> Column:
         return (panel[f"`{name}`"] if name else F.lit(None)).try_cast("double")
 
     bars = [

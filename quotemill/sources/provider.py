@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import ASSET_UNIVERSE, PROVIDER_BARS
+from quotemill.session import local_table
 from quotemill.sources.datasets import read_files, table_path
 
 
@@ -37,8 +38,10 @@ class Provider:
         if self.tickers is None:
             return listed
         requested = [(ticker, None) for ticker in self.tickers]
-        return listed.union(self.spark.createDataFrame(requested, ASSET_UNIVERSE))
+        return listed.union(local_table(self.spark, requested, ASSET_UNIVERSE))
 
     def _read(self, path: str, schema: str) -> DataFrame:
         rows = read_files(self.spark, path, schema, self.file_format)
-        return rows if self.tickers is None else rows.where(F.col("ticker").isin(list(self.tickers)))
+        if self.tickers is None:
+            return rows
+        return rows.where(F.col("ticker").isin(*self.tickers))

@@ -41,6 +41,8 @@ class Table:
     def read(self) -> DataFrame:
         """The current edition, by name. The result stays valid through one more replacement."""
         edition = self._edition()
+        if edition == 0:
+            raise FileNotFoundError(f"Table {self.name} has no complete edition in {self.location}")
         if edition != self._registered_edition:
             self._register(edition, self.spark.read.parquet(self._folder(edition)).schema)
         return self.spark.table(self.name)

@@ -45,7 +45,8 @@ def maintain_daily_bars(feed: DataFrame, table: Table, run: StreamRun) -> None:
 
 def maintain_sliding_volume(feed: DataFrame, table: Table, run: StreamRun) -> None:
     """Keep a table of sliding hours, each filed under the day on which it starts."""
-    maintain_by_day(feed, table, run, intraday.sliding_volume, intraday.VOLUME_WINDOW)
+    reach_back = timedelta(minutes=intraday.WINDOW_MINUTES)
+    maintain_by_day(feed, table, run, intraday.sliding_volume, reach_back)
 
 
 def maintain_sessions(feed: DataFrame, table: Table, run: StreamRun) -> None:
@@ -58,7 +59,7 @@ def read_sessions(table: Table) -> DataFrame:
     return intraday.whole_sessions(table.read())
 
 
-def maintain_source_comparison(feed: DataFrame, table: Table, run: StreamRun) -> None:
+def maintain_comparison(feed: DataFrame, table: Table, run: StreamRun) -> None:
     """Keep a table of matched bars. Agreeing ones stay in it, so that they replace old findings."""
     maintain_by_day(feed, table, run, intraday.compared_sources)
 

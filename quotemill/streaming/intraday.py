@@ -1,20 +1,20 @@
-"""What can be derived from short bars. These are batch transformations; streams apply them by day."""
+"""What can be derived from short bars, as batch transformations that streams apply by day."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.analytics.performance import candle
 from quotemill.functions.days import floor_minutes, to_day
-from quotemill.functions.values import number, positive
+from quotemill.functions.series import candle
+from quotemill.functions.values import number, or_zero, positive
 from quotemill.operators.ranking import first_per_group
 from quotemill.schemas import INTRADAY_BARS, VALUE_COLUMNS
 
 DATED_FEED = f"{INTRADAY_BARS}, date date"
 
-VOLUME_WINDOW = timedelta(hours=1)
-VOLUME_SLIDE = timedelta(minutes=15)
+WINDOW_MINUTES = 60
+SLIDE_MINUTES = 15
 SESSION_GAP_MINUTES = 30
 DIVERGENCE_TOLERANCE = 0.01
 AGREED = "agreed"
@@ -22,7 +22,8 @@ AGREED = "agreed"
 
 def dated_feed(feed: DataFrame) -> DataFrame:
     """The feed with NaN as null and with ``date``, the UTC day of each bar."""
-    return feed.withColumns({name: number(name) for name in VALUE_COLUMNS} | {"date": to_day("bar_time")})
+    numbers = {name: number(name) for name in VALUE_COLUMNS}
+    return feed.withColumns(numbers).withColumn("date", to_day("bar_time"))
 
 
 def newest_version_first() -> list[Column]:
@@ -43,14 +44,14 @@ def daily_bars(feed: DataFrame) -> DataFrame:
 
 def sliding_volume(feed: DataFrame) -> DataFrame:
     """Volume and volume-weighted price per ticker over an hour that slides by quarter hours."""
-    length, slide = (f"{span.total_seconds():.0f} seconds" for span in (VOLUME_WINDOW, VOLUME_SLIDE))
+    window = F.window("bar_time", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
     volume = positive("volume")
     return (
         current_bars(feed)
-        .groupBy("ticker", F.window("bar_time", length, slide).start.alias("window_start"))
+        .groupBy("ticker", window.start.alias("window_start"))
         .agg(
             F.count("*").alias("bars"),
-            F.ifnull(F.sum(volume), F.lit(0.0)).alias("volume"),
+            or_zero(F.sum(volume)).alias("volume"),
             (F.sum(F.col("close") * volume) / F.sum(volume)).alias("vwap"),
         )
         .withColumn("date", to_day("window_start"))

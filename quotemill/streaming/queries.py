@@ -43,7 +43,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = records.alert_folder(spark, scratch_folder(spark))
     records.raise_price_alerts(
         stream_table(spark, data_dir, "intraday_bars"),
-        priced_bars(read_table(spark, data_dir, "raw_prices")),
+        lambda: priced_bars(read_table(spark, data_dir, "raw_prices")),
         Warehouse.scratch(spark).table("alert_baselines"),
         alerts,
         StreamRun(scratch_folder(spark)),
@@ -69,7 +69,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars on which the two live providers disagree or one is silent."""
-    return by_day.read_divergences(_maintained(spark, data_dir, by_day.maintain_source_comparison))
+    return by_day.read_divergences(_maintained(spark, data_dir, by_day.maintain_comparison))
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams that write each bar of the live feed once at most: its landing, and price alerts."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from quotemill.streaming.sinks import DatedFolder, StreamRun, days_in, on_days
 LATE_AFTER = timedelta(hours=1)
 ALERT_MOVE = 0.05
 
-ALERT_COLUMNS = ("bar_id", "ticker", "bar_time", "close", "reference_date", "reference_close", "move")
+_ALERTED_BAR = ("bar_id", "ticker", "bar_time", "close")
+ALERT_COLUMNS = (*_ALERTED_BAR, "reference_date", "reference_close", "move")
 _ALERTS = (
     "bar_id bigint, ticker string, bar_time timestamp_ntz, close double, reference_date date, "
     "reference_close double, move double, date date"
@@ -48,7 +49,9 @@ def alert_folder(spark: SparkSession, path: str) -> DatedFolder:
 def closes_before(bars: DataFrame, days: Collection[date]) -> DataFrame:
     """For each of the ``days``, as ``date``, every ticker's last daily bar before it."""
     in_force_through = F.ifnull("next_date", F.lit(date.max))
-    served = F.filter(F.lit(sorted(days)), lambda day: (day > F.col("date")) & (day <= in_force_through))
+    served = F.filter(
+        F.lit(sorted(days)), lambda day: (day > F.col("date")) & (day <= in_force_through)
+    )
     return (
         bars.where(F.col("date") < max(days))
         .withColumn("next_date", following("date"))
@@ -64,12 +67,16 @@ def closes_before(bars: DataFrame, days: Collection[date]) -> DataFrame:
 
 
 def raise_price_alerts(
-    feed: DataFrame, bars: DataFrame, baselines: Table, alerts: DatedFolder, run: StreamRun
+    feed: DataFrame,
+    read_bars: Callable[[], DataFrame],
+    baselines: Table,
+    alerts: DatedFolder,
+    run: StreamRun,
 ) -> None:
     """Write an alert for each version of a live bar that is 5% or more from the last daily close.
 
-    The daily ``bars`` are read once per trading day, when its first live bar arrives. That day's
-    closes are kept in ``baselines``, so later micro-batches and replays judge by the same ones.
+    The daily bars are read afresh for each day, when its first live bar arrives. That day's closes
+    are kept in ``baselines``, so later micro-batches and replays use the same ones.
     """
 
     def alert(rows: DataFrame, micro_batch: int) -> None:
@@ -78,7 +85,7 @@ def raise_price_alerts(
             return
         known = days_in(baselines.read().where(on_days(days))) if baselines.exists() else set()
         if days - known:
-            baselines.replace_partitions(closes_before(bars, days - known), ["date"])
+            baselines.replace_partitions(closes_before(read_bars(), days - known), ["date"])
         moved = (
             rows.join(baselines.read().where(on_days(days)), ["ticker", "date"])
             .withColumn("move", relative_change("close", "reference_close"))
@@ -87,4 +94,4 @@ def raise_price_alerts(
         alerts.add_unseen(moved.select(*ALERT_COLUMNS, "date"), micro_batch)
 
     usable = dated_feed(feed).where(F.col("bar_time").isNotNull() & (F.col("close") > 0))
-    run.process(usable.select("bar_id", "ticker", "bar_time", "close", "date"), alert)
+    run.process(usable.select(*_ALERTED_BAR, "date"), alert)

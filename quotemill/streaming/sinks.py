@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.session import local_table
 from quotemill.sources import files
 
 
@@ -68,12 +69,12 @@ class DatedFolder:
     def add_unseen(self, rows: DataFrame, micro_batch: int) -> None:
         """Store each ``bar_id`` once. Copies share their date, so only those days are searched."""
         if files.exists(self.spark, self.path):
-            earlier = self._scan().where(on_days(days_in(rows)) & (F.col("micro_batch") < micro_batch))
-            rows = rows.join(earlier, "bar_id", "left_anti")
+            earlier = self._scan().where(F.col("micro_batch") < micro_batch)
+            rows = rows.join(earlier.where(on_days(days_in(rows))), "bar_id", "left_anti")
         self.add(rows.dropDuplicates(["bar_id"]), micro_batch)
 
     def _scan(self) -> DataFrame:
         schema = f"{self.schema}, micro_batch bigint"
         if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
+            return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path)
