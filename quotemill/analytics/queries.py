@@ -13,6 +13,7 @@ from quotemill.analytics import (
     risk,
     sectors,
     technical,
+    trading,
 )
 from quotemill.analytics.vectors import Period
 from quotemill.defaults import BENCHMARK, REPORT_DATE
@@ -133,6 +134,29 @@ def rolling_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.value_at_risk(_priced(spark, data_dir))
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each asset's value at risk was breached about as often as it should have been."""
+    return risk.value_at_risk_backtest(rolling_value_at_risk(spark, data_dir))
+
+
+def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volatility from each bar's high and low, beside that from the closes."""
+    return trading.range_volatility(_priced(spark, data_dir, "open", "high", "low"))
+
+
+def liquidity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's monthly turnover, price impact and share of days without trading."""
+    return trading.liquidity(_priced(spark, data_dir, "volume"))
+
+
+def dividend_yields(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The past year's dividends over the latest close, both adjusted for splits."""
+    actions = read_table(spark, data_dir, "corporate_actions")
+    return trading.dividend_yields(_priced(spark, data_dir, "ingestion_date"), actions, report_date)
+
+
 def benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """How strongly each asset follows the benchmark."""
     return risk.benchmark_beta(_priced(spark, data_dir), benchmark)

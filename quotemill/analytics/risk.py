@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import (
@@ -15,12 +15,18 @@ from quotemill.functions.series import (
     varies,
     whole_series,
 )
+from quotemill.functions.values import or_zero
 from quotemill.operators.bars import BAR_KEY, log_returns, with_returns
 from quotemill.operators.dimension import labelled
 from quotemill.operators.ranking import with_middle_values
 from quotemill.operators.recursions import along_series
 from quotemill.session import checkpointed
 
+BREACH_SHARE = 0.05
+
+# The 95th percentile of the chi-squared distribution with one degree of freedom.
+_CHI_SQUARED_95 = 3.841
+
 
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each ticker's worst fall from a peak, with the dates of peak, trough and recovery."""
@@ -91,6 +97,30 @@ def value_at_risk(bars: DataFrame, frame: int = 250) -> DataFrame:
     return along_series(bars, estimates, ["close"], outputs)
 
 
+def value_at_risk_backtest(estimates: DataFrame, min_days: int = 100) -> DataFrame:
+    """Kupiec's test (1995) of whether a ticker's 95% value at risk is breached on 5% of its days.
+
+    ``verdict`` is ``too_low`` or ``too_high`` where the likelihood ratio is significant at 5%.
+    """
+    days, breaches = F.col("days"), F.col("breaches")
+
+    def evidence(count: Column, expected_share: float) -> Column:
+        return or_zero(count * F.log(count / (days * expected_share)))
+
+    ratio = 2 * (evidence(breaches, BREACH_SHARE) + evidence(days - breaches, 1 - BREACH_SHARE))
+    verdict = (
+        F.when(ratio <= _CHI_SQUARED_95, "fits")
+        .when(breaches / days > BREACH_SHARE, "too_low")
+        .otherwise("too_high")
+    )
+    return (
+        estimates.groupBy("ticker")
+        .agg(F.count("*").alias("days"), F.count_if("breach").alias("breaches"))
+        .where(days >= min_days)
+        .withColumns({"likelihood_ratio": ratio, "verdict": verdict})
+    )
+
+
 def _paired_returns(bars: DataFrame, benchmark: str) -> DataFrame:
     """Log returns of each ticker and of the benchmark between the dates on which both have a bar.
 

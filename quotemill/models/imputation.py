@@ -8,6 +8,7 @@ from quotemill.functions.series import bar_number, following, log_change, previo
 from quotemill.functions.values import clipped, or_zero
 from quotemill.models.evaluation import Evaluation, evaluate
 from quotemill.operators.bars import BAR_KEY, priced_bars
+from quotemill.operators.joins import lookup_table
 from quotemill.session import checkpointed
 
 HOLD_OUT_EVERY = 20
@@ -23,7 +24,7 @@ def bars_always_of_class(raw: DataFrame, asset_class: str) -> DataFrame:
     """The bars with a positive close of the tickers that never landed under another class."""
     of_class = F.col("asset_class") == asset_class
     others = raw.where(~of_class).select("ticker").distinct()
-    return priced_bars(raw.where(of_class)).join(others, "ticker", "left_anti")
+    return priced_bars(raw.where(of_class)).join(lookup_table(others), "ticker", "left_anti")
 
 
 def _visible_steps(bars: DataFrame) -> DataFrame:

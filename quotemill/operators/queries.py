@@ -25,8 +25,8 @@ def prices_with_dated_dimension(spark: SparkSession, data_dir: str) -> DataFrame
 def repair_split_scale(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Closes rescaled for later splits, which the short lookback leaves as a false jump."""
     bars = daily_bars(read_table(spark, data_dir, "raw_prices"), "ingestion_date")
-    splits = symbols.valid_splits(read_table(spark, data_dir, "corporate_actions"), run_date)
-    return symbols.rescaled_closes(bars, splits)
+    actions = read_table(spark, data_dir, "corporate_actions")
+    return symbols.rescaled_closes(bars, symbols.valid_notices(actions, "split", run_date))
 
 
 def resolve_symbol_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import lookup_table
 from quotemill.session import checkpointed
 
 
@@ -55,7 +56,7 @@ def with_position(
         )
     )
     position = (F.col("serial") + F.col("shift")).alias("position")
-    return ordered.join(slices, ["group_key", "slice"]).select(
+    return ordered.join(lookup_table(slices), ["group_key", "slice"]).select(
         *rows.columns, position, "group_size", "slice"
     )
 

@@ -1,9 +1,5 @@
 WITH splits AS (
-    SELECT *
-    FROM corporate_actions
-    WHERE action_type = 'split' AND ex_date < '2026-06-03'
-    QUALIFY action_id = max(action_id) OVER (PARTITION BY ticker, ex_date)
-        AND amount > 0 AND NOT isnan(amount)
+    SELECT * FROM notices WHERE action_type = 'split' AND ex_date < '2026-06-03'
 ), repaired AS (
     SELECT bars.ticker, date, close, coalesce(product(amount), 1) AS split_factor,
            close / split_factor AS repaired_close

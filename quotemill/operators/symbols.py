@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import previous, relative_change
@@ -50,28 +50,36 @@ def stitched_history(raw: DataFrame, chains: DataFrame) -> DataFrame:
     )
 
 
-def valid_splits(actions: DataFrame, before: date) -> DataFrame:
-    """The splits in force before a day, each by its latest notice if that has a usable amount."""
-    notices = actions.where((F.col("action_type") == "split") & (F.col("ex_date") < before))
+def valid_notices(actions: DataFrame, action_type: str, before: date) -> DataFrame:
+    """The splits or dividends before a day, each by its latest notice if its amount is usable."""
+    notices = actions.where((F.col("action_type") == action_type) & (F.col("ex_date") < before))
     latest = first_per_group(notices, ["ticker", "ex_date"], [F.desc("action_id")])
     return latest.where(number("amount") > 0).select("ticker", "ex_date", "amount")
 
 
-def rescaled_closes(bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """Divide each close by the splits that came after it landed and that its load did not know."""
+def unknown_to_load() -> Column:
+    """The first ex-date that is after a bar and that its load has not adjusted it for."""
+    return F.greatest(F.date_add("date", 1), "ingestion_date")
+
+
+def with_split_factor(rows: DataFrame, splits: DataFrame, since: Column) -> DataFrame:
+    """Add ``split_factor``: the shares that one share became by the splits from ``since`` on."""
     per_ticker = splits.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("ex_date", "amount"))).alias("splits")
     )
-    unseen = F.filter(
-        "splits",
-        lambda split: (split.ex_date > F.col("date")) & (split.ex_date >= F.col("ingestion_date")),
+    later = F.filter("splits", lambda split: split.ex_date >= since)
+    factor = F.aggregate(later, F.lit(1.0), lambda product, split: product * split.amount)
+    return rows.join(per_ticker, "ticker", "left").select(
+        *rows.columns, F.ifnull(factor, F.lit(1.0)).alias("split_factor")
     )
-    factor = F.aggregate(unseen, F.lit(1.0), lambda product, split: product * split.amount)
+
+
+def rescaled_closes(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Divide each close by the splits that came after it landed."""
+    repaired = F.col("repaired_close")
     return (
-        bars.join(per_ticker, "ticker", "left")
-        .select("ticker", "date", "close", F.ifnull(factor, F.lit(1.0)).alias("split_factor"))
+        with_split_factor(bars, splits, unknown_to_load())
+        .drop("ingestion_date")
         .withColumn("repaired_close", F.try_divide("close", "split_factor"))
-        .withColumn(
-            "repaired_return", relative_change("repaired_close", previous("repaired_close"))
-        )
+        .withColumn("repaired_return", relative_change(repaired, previous(repaired)))
     )

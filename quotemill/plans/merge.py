@@ -37,19 +37,33 @@ def _load_times(stamped: DataFrame) -> LoadTimes:
     return dict(stamped.groupBy("ingestion_date").agg(F.max("landed_at")).collect())
 
 
+def _periods_of(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("period").count().collect())
+
+
+def _filtered(stored: DataFrame, keys: DataFrame, periods: dict[int, int], how: str) -> DataFrame:
+    """A semi or anti join within some periods, which shuffles nothing while the keys are few."""
+    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    in_periods = stored.where(F.col("period").isin(list(periods))).alias("stored")
+    keys = broadcast_if_few(keys.alias("keys"), sum(periods.values()))
+    return in_periods.join(keys, same_key, how)
+
+
 def _context(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored bars that the incoming ones can affect, and enough before them to fill a frame.
 
-    Rows are picked in whole periods by their counts, so older history is neither sorted nor moved.
+    They are picked in whole periods by row counts, so of older history only the tickers are read.
     """
     first_periods = incoming.groupBy("ticker").agg(F.min("period").alias("first_period"))
     sizes = stored.groupBy("ticker", "period").count().join(first_periods, "ticker")
     earlier = F.when(F.col("period") < F.col("first_period"), F.col("count")).otherwise(0)
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("period"))
-    needed = sizes.withColumn("gathered", F.sum(earlier).over(newest_first) - earlier).where(
-        F.col("gathered") < INDICATOR_REACH
+    needed = checkpointed(
+        sizes.withColumn("gathered", F.sum(earlier).over(newest_first) - earlier)
+        .where(F.col("gathered") < INDICATOR_REACH)
+        .select("ticker", "period")
     )
-    return stored.join(needed, ["ticker", "period"], "left_semi")
+    return _filtered(stored, needed, _periods_of(needed), "left_semi")
 
 
 def changed_by(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -70,14 +84,6 @@ def changed_by(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _with_changes(stored: DataFrame, changed: DataFrame, counts: dict[int, int]) -> DataFrame:
-    """All rows of the periods with changes. While these are few, the others are not shuffled."""
-    keys = broadcast_if_few(changed.select(*BAR_KEY), sum(counts.values()))
-    same_bar = [stored[name].eqNullSafe(keys[name]) for name in BAR_KEY]
-    unchanged = stored.where(F.col("period").isin(list(counts))).join(keys, same_bar, "left_anti")
-    return unchanged.unionByName(changed.hint("rebalance", "period"))
-
-
 class MergedFacts:
     """A fact table, partitioned by quarter, with a ledger of the loads that it holds.
 
@@ -108,7 +114,7 @@ class MergedFacts:
         raw = landed_by(self.landing.read_stamped(), through)
         recorded = self.recorded_loads()
         pending = {day: at for day, at in _load_times(raw).items() if recorded.get(day) != at}
-        if pending and self._needs_rebuild(recorded, pending):
+        if self._needs_rebuild(recorded, pending):
             self._rebuild(recorded | pending)
         else:
             for day in sorted(pending):
@@ -119,7 +125,7 @@ class MergedFacts:
     def merge_rows(self, stamped: DataFrame) -> None:
         """Merge, at once, rows that have just arrived in the landing folder."""
         recorded, arrived = self.recorded_loads(), _load_times(stamped)
-        if arrived and self._needs_rebuild(recorded, arrived):
+        if self._needs_rebuild(recorded, arrived):
             self._rebuild(recorded | arrived)
         elif arrived:
             self._merge(stamped, recorded, arrived)
@@ -144,11 +150,12 @@ class MergedFacts:
         stored = self.table.read()
         incoming = checkpointed(landed_bars(raw).withColumn("period", _period()))
         changed = checkpointed(changed_by(stored, incoming))
-        changes_per_period = dict(changed.groupBy("period").count().collect())
-        log.info("Changed facts per quarter of %s: %s", self.table.name, changes_per_period)
-        if changes_per_period:
+        periods = _periods_of(changed)
+        log.info("Changed facts per quarter of %s: %s", self.table.name, periods)
+        if periods:
             self._record(recorded | dict.fromkeys(arrived, _UNFINISHED))
-            rewritten = _with_changes(stored, changed, changes_per_period)
+            unchanged = _filtered(stored, changed.select(*BAR_KEY), periods, "left_anti")
+            rewritten = unchanged.unionByName(changed.hint("rebalance", "period"))
             self.table.replace_partitions(rewritten, ["period"])
         self._record(recorded | arrived)
         return recorded | arrived

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.defaults import FIRST_DAILY_LOAD, HISTORY_START, LOOKBACK_DAYS, RUN_DATE
 from quotemill.operators import ingest
 from quotemill.operators.bars import daily_bars, priced_bars
-from quotemill.quality import loads, series, symbols
+from quotemill.operators.intraday import dated_feed
+from quotemill.operators.symbols import valid_notices
+from quotemill.quality import live, loads, series, symbols
 from quotemill.sources.datasets import read_table
 
 
@@ -72,6 +74,23 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.price_outliers(priced_bars(_raw(spark, data_dir)))
 
 
+def price_scale_breaks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Lasting jumps of a price's scale, and whether a known split explains them."""
+    splits = valid_notices(read_table(spark, data_dir, "corporate_actions"), "split", run_date)
+    return series.scale_breaks(priced_bars(_raw(spark, data_dir), "ingestion_date"), splits)
+
+
+def live_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely, how soon and how finally each live source delivers, day by day."""
+    return live.feed_health(dated_feed(read_table(spark, data_dir, "intraday_bars")))
+
+
+def live_close_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live source's last price of a day against the daily close that landed later."""
+    feed = dated_feed(read_table(spark, data_dir, "intraday_bars"))
+    return live.live_against_landed(feed, priced_bars(_raw(spark, data_dir)))
+
+
 def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, repeated and conflicting tickers across the lists, the dimension and the prices."""
     return symbols.dimension_coverage(

@@ -1,12 +1,27 @@
-"""Faults that show only along a ticker's bars: gaps, frozen prices and wild returns."""
+"""Faults that show only along a ticker's bars: gaps, frozen prices, wild returns and breaks."""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.days import days_between, is_weekend
-from quotemill.functions.series import bar_number, following, previous, so_far, whole_series
+from quotemill.functions.series import (
+    bar_number,
+    bars_before,
+    by_date,
+    following,
+    log_change,
+    previous,
+    so_far,
+    whole_series,
+)
 from quotemill.functions.tickers import home_market
 from quotemill.operators.bars import BAR_KEY, log_returns
+from quotemill.operators.symbols import unknown_to_load, with_split_factor
+
+# Just under the smallest common split, of two for one.
+BREAK_RATIO = 1.8
 
 
 def calendar_gaps(bars: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -90,3 +105,33 @@ def price_outliers(bars: DataFrame, limit: float = 10, min_returns: int = 30) ->
         .where(F.abs("score") > limit)
         .select(*BAR_KEY, "close", "previous_close", "log_return", "score")
     )
+
+
+def scale_breaks(bars: DataFrame, splits: DataFrame, frame: int = 3) -> DataFrame:
+    """Lasting changes of a ticker's price scale, each with the known split that explains it.
+
+    A break is a jump after which ``frame`` closes all stay at least :data:`BREAK_RATIO` times above
+    or below the ``frame`` before, which a bad tick does not. A split that came after the earlier
+    bars landed leaves a break at the oldest bar that was loaded again. ``explained`` is true if
+    such splits account for the jump to within a quarter.
+    """
+    before, after = bars_before(frame), by_date().rowsBetween(0, frame - 1)
+    is_break = (F.min("close").over(before) >= BREAK_RATIO * F.max("close").over(after)) | (
+        F.min("close").over(after) >= BREAK_RATIO * F.max("close").over(before)
+    )
+    is_surrounded = (bar_number() > frame) & (F.count("*").over(after) == frame)
+    scaled = with_split_factor(bars, splits, unknown_to_load())
+    unexplained = log_change("jump", "split_ratio")
+    return (
+        scaled.withColumns(
+            {
+                "is_break": is_break & is_surrounded,
+                "previous_close": previous("close"),
+                "split_ratio": previous("split_factor") / F.col("split_factor"),
+            }
+        )
+        .where("is_break")
+        .withColumn("jump", F.col("previous_close") / F.col("close"))
+        .withColumn("explained", F.abs(unexplained) < math.log(1.25))
+        .select(*BAR_KEY, "previous_close", "close", "jump", "split_ratio", "explained")
+    )

@@ -119,6 +119,11 @@ WITH landed AS (
     WHERE bar_time IS NOT NULL AND close IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY ticker, source, bar_time ORDER BY received_at DESC, bar_id DESC) = 1
+), notices AS (
+    SELECT ticker, action_type, ex_date, amount
+    FROM corporate_actions
+    QUALIFY action_id = max(action_id) OVER (PARTITION BY ticker, action_type, ex_date)
+        AND amount > 0 AND NOT isnan(amount)
 ), successors AS (
     SELECT ticker, arg_max(new_ticker, (ex_date, action_id)) AS successor
     FROM corporate_actions

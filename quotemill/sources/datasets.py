@@ -11,10 +11,10 @@ _NO_FILE_IS_TOO_OLD = "36500d"
 def read_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read Parquet, JSON lines, or CSV with a header line."""
+    """Read Parquet, JSON lines, or CSV whose header must match the schema."""
     reader = spark.read.schema(schema).format(file_format)
     if file_format == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(header=True, enforceSchema=False)
     return reader.load(path)
 
 

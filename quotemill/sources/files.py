@@ -15,12 +15,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.exists(hadoop_path)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, as the catalog needs it."""
     file_system, hadoop_path = _resolve(spark, path)

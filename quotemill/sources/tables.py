@@ -13,22 +13,24 @@ _MARKER = "_edition-"
 
 
 class Table:
-    """An external Parquet table that alternates between two folders under ``location``.
+    """An external table that alternates between two folders under ``location``.
 
     A new edition is written to the idle folder and marked as complete, and only then does the
     catalog point to it. So an edition may be computed from the one before, a failed write changes
     nothing, and a session with an empty catalog finds the table again by its markers.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str, file_format: str = "parquet"):
         self.spark = spark
         self.name = name
+        self.file_format = file_format
         self.location = files.qualified(spark, location)
         self._registered_edition = 0
 
     def sibling(self, suffix: str) -> "Table":
         """A table next to this one, for a job's own records."""
-        return Table(self.spark, f"{self.name}_{suffix}", f"{self.location}_{suffix}")
+        name, location = f"{self.name}_{suffix}", f"{self.location}_{suffix}"
+        return Table(self.spark, name, location, self.file_format)
 
     def exists(self) -> bool:
         """Whether a complete edition is stored."""
@@ -44,7 +46,8 @@ class Table:
         if edition == 0:
             raise FileNotFoundError(f"Table {self.name} has no complete edition in {self.location}")
         if edition != self._registered_edition:
-            self._register(edition, self.spark.read.parquet(self._folder(edition)).schema)
+            stored = self.spark.read.load(self._folder(edition), self.file_format)
+            self._register(edition, stored.schema)
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -70,10 +73,9 @@ class Table:
         if edition == self._registered_edition:
             self.spark.catalog.refreshTable(self.name)
 
-    @staticmethod
-    def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], scope: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str], scope: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*partition_by).parquet(folder)
+        writer.partitionBy(*partition_by).save(folder, self.file_format)
 
     def _edition(self) -> int:
         markers = files.matching(self.spark, f"{self.location}/*/{_MARKER}*")
@@ -83,17 +85,17 @@ class Table:
         return f"{self.location}/{'odd' if edition % 2 else 'even'}"
 
     def _register(self, edition: int, schema: StructType) -> None:
-        folder = self._folder(edition)
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.name):
-            if self.spark.table(self.name).schema.simpleString() == schema.simpleString():
-                statement = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
-                self.spark.sql(statement, args={"name": self.name, "folder": folder})
-                catalog.refreshTable(self.name)
-            else:
+        """Point the catalog to an edition: in one step, unless the columns have changed."""
+        catalog, folder = self.spark.catalog, self._folder(edition)
+        is_known = catalog.tableExists(self.name)
+        if is_known and self.spark.table(self.name).schema.simpleString() == schema.simpleString():
+            statement = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
+            self.spark.sql(statement, args={"name": self.name, "folder": folder})
+            catalog.refreshTable(self.name)
+        else:
+            if is_known:
                 self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": self.name})
-        if not catalog.tableExists(self.name):
-            catalog.createTable(self.name, path=folder, source="parquet", schema=schema)
+            catalog.createTable(self.name, path=folder, source=self.file_format, schema=schema)
         self._registered_edition = edition
 
 
@@ -114,9 +116,9 @@ class Warehouse:
         """A new, empty warehouse in the shared folder."""
         return cls(spark, f"quotemill_{uuid.uuid4().hex}", scratch_folder(spark))
 
-    def table(self, name: str) -> Table:
-        """The table of that name, whether it exists yet or not."""
-        return Table(self.spark, f"{self.database}.{name}", f"{self.folder}/{name}")
+    def table(self, name: str, file_format: str = "parquet") -> Table:
+        """The table of that name, whether it exists yet or not, as ``parquet`` or ``orc``."""
+        return Table(self.spark, f"{self.database}.{name}", f"{self.folder}/{name}", file_format)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace the session's view ``<database>_<name>`` and return its rows."""

@@ -7,10 +7,10 @@ from quotemill.functions.series import last_bars
 from quotemill.functions.values import number
 from quotemill.operators.bars import BAR_KEY, daily_bars, with_date_and_close
 from quotemill.operators.indicators import INDICATOR_REACH, with_indicators
+from quotemill.operators.intraday import newest_version_first
 from quotemill.operators.ranking import first_per_group, top_per_group
 from quotemill.schemas import INDICATOR_COLUMNS
 from quotemill.sources.tables import Table
-from quotemill.streaming.intraday import newest_version_first
 from quotemill.streaming.sinks import StreamRun
 
 _PRICE_COLUMNS = ("ticker", "bar_id", "source", "bar_time", "close", "received_at")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.days import to_day
+from quotemill.operators import intraday
 from quotemill.sources.tables import Table
-from quotemill.streaming import intraday
 from quotemill.streaming.sinks import DatedFolder, StreamRun, days_in, on_days
 
 
@@ -32,7 +32,7 @@ def maintain_by_day(
         earliest_day = to_day(F.col("bar_time") - F.lit(reach_back))
         touched = days_in(rows, F.explode(F.array("date", earliest_day)))
         needed = touched | {day + timedelta(1) for day in touched if reach_back}
-        derived = derive(versions.read().where(on_days(needed)))
+        derived = derive(versions.read_days(needed))
         table.replace_partitions(derived.where(on_days(touched)), ["date"])
 
     run.process(intraday.dated_feed(feed).where(F.col("bar_time").isNotNull()), refresh)

@@ -1,18 +1,17 @@
 """Streams that write each bar of the live feed once at most: its landing, and price alerts."""
 
 from collections.abc import Callable, Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import following, relative_change
+from quotemill.operators.intraday import DATED_FEED, LATE_AFTER, dated_feed
 from quotemill.plans.quarantine import outcome
 from quotemill.sources.tables import Table
-from quotemill.streaming.intraday import DATED_FEED, dated_feed
 from quotemill.streaming.sinks import DatedFolder, StreamRun, days_in, on_days
 
-LATE_AFTER = timedelta(hours=1)
 ALERT_MOVE = 0.05
 
 _ALERTED_BAR = ("bar_id", "ticker", "bar_time", "close")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from quotemill.session import local_table
 from quotemill.sources import files
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -34,10 +36,9 @@ def days_in(rows: DataFrame, day: Column | str = "date") -> set[date | None]:
     return {value for (value,) in rows.select(day).distinct().collect()}
 
 
-def on_days(days: Collection[date | None]) -> Column:
+def on_days(days: Collection[date]) -> Column:
     """A filter on ``date`` that prunes partitions."""
-    dated = F.col("date").isin([day for day in days if day is not None])
-    return dated | F.col("date").isNull() if None in days else dated
+    return F.col("date").isin(list(days))
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,13 @@ class DatedFolder:
 
     def read(self) -> DataFrame:
         """Everything written so far."""
-        return self._scan().drop("micro_batch")
+        return self._scan(files.matching(self.spark, self.path)).drop("micro_batch")
+
+    def read_days(self, days: Collection[date | None]) -> DataFrame:
+        """The rows of some days with their ``micro_batch``. No other day's files are listed."""
+        parents = "*/" * self.partition_by.index("date")
+        patterns = (f"{self.path}/{parents}date={day or _NULL_PARTITION}" for day in days)
+        return self._scan([path for glob in patterns for path in files.matching(self.spark, glob)])
 
     def add(self, rows: DataFrame, micro_batch: int) -> None:
         """Store the rows of one micro-batch."""
@@ -68,13 +75,13 @@ class DatedFolder:
 
     def add_unseen(self, rows: DataFrame, micro_batch: int) -> None:
         """Store each ``bar_id`` once. Copies share their date, so only those days are searched."""
-        if files.exists(self.spark, self.path):
-            earlier = self._scan().where(F.col("micro_batch") < micro_batch)
-            rows = rows.join(earlier.where(on_days(days_in(rows))), "bar_id", "left_anti")
+        if micro_batch > 0:
+            earlier = self.read_days(days_in(rows)).where(F.col("micro_batch") < micro_batch)
+            rows = rows.join(earlier, "bar_id", "left_anti")
         self.add(rows.dropDuplicates(["bar_id"]), micro_batch)
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, micro_batch bigint"
-        if not files.exists(self.spark, self.path):
+        if not folders:
             return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.sources.tables import Table
 from tests.builders import rows_of
 
 
@@ -25,12 +24,13 @@ def test_a_failed_write_keeps_the_table(spark, warehouse):
     assert spark.table(table.name).count() == table.read().count() == 2
 
 
-def test_a_new_session_finds_the_table_without_the_catalog(spark, warehouse):
-    table = warehouse.table("numbers")
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_new_session_finds_the_table_without_the_catalog(spark, warehouse, file_format):
+    table = warehouse.table("numbers", file_format)
     for count in (1, 2):
         table.replace(spark.range(count).withColumn("part", F.lit(5)), ["part"])
     spark.sql(f"DROP TABLE {table.name}")
-    assert rows_of(Table(spark, table.name, table.location).read()) == [(0, 5), (1, 5)]
+    assert rows_of(warehouse.table("numbers", file_format).read()) == [(0, 5), (1, 5)]
 
 
 def test_the_columns_may_change(spark, warehouse):
