@@ -24,6 +24,7 @@ from quotemill.operators.ranking import (
     with_middle_values,
     with_position,
 )
+from quotemill.session import checkpointed
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
@@ -146,7 +147,7 @@ def yearly_trend(bars: DataFrame, min_bars: int = 20) -> DataFrame:
 
 def momentum_deciles(bars: DataFrame, months: int = 6) -> DataFrame:
     """Sort tickers each month by past performance and give each tenth's median next month."""
-    contenders = (
+    contenders = checkpointed(
         _month_closes(bars)
         .select(
             "ticker",
@@ -192,7 +193,7 @@ def event_returns(
         .withColumn("date", F.explode(F.sequence("ex_date", F.date_add("ex_date", max_wait_days))))
     )
     nearby = [F.lead("daily_return", offset).over(by_date()) for offset in range(-reach, reach + 1)]
-    returns = (
+    returns = checkpointed(
         with_returns(bars.join(events, "ticker", "left_semi"))
         .withColumns({"previous_date": previous("date"), "nearby": F.array(*nearby)})
         .join(events, ["ticker", "date"])

@@ -1,4 +1,4 @@
-"""The market reports as queries on a data folder."""
+"""The market reports as named queries."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.analytics import (
     activity,
     comovement,
+    indices,
     market,
     neighbours,
     performance,
@@ -17,245 +18,250 @@ from quotemill.analytics import (
 )
 from quotemill.analytics.vectors import Period
 from quotemill.defaults import BENCHMARK, REPORT_DATE
-from quotemill.operators.bars import daily_bars, priced_bars
-from quotemill.sources.datasets import read_table
+from quotemill.operators.intraday import dated_feed
+from quotemill.sources.datasets import Data, read_daily_bars, read_priced_bars, read_table
 from quotemill.sources.tables import Warehouse
 
 PAST_YEAR = Period.year_through(REPORT_DATE)
 
 
-def _daily(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return daily_bars(read_table(spark, data_dir, "raw_prices"), *columns)
+def _dimension(spark: SparkSession, data: Data) -> DataFrame:
+    return read_table(spark, data, "ref_assets")
 
 
-def _priced(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return priced_bars(read_table(spark, data_dir, "raw_prices"), *columns)
+def _sector_returns(spark: SparkSession, data: Data) -> DataFrame:
+    return sectors.sector_returns(read_priced_bars(spark, data), _dimension(spark, data))
 
 
-def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ref_assets")
-
-
-def _sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sectors.sector_returns(_priced(spark, data_dir), _dimension(spark, data_dir))
-
-
-def calendar_window_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_window_indicators(spark: SparkSession, data: Data) -> DataFrame:
     """Moving averages and volatility over calendar days rather than bars."""
-    return technical.calendar_indicators(_daily(spark, data_dir))
+    return technical.calendar_indicators(read_daily_bars(spark, data))
 
 
-def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ma_crossovers(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which the 7-bar average crosses the 30-bar average."""
-    return technical.crossovers(_priced(spark, data_dir))
+    return technical.crossovers(read_priced_bars(spark, data))
 
 
-def crossover_strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossover_strategy_returns(spark: SparkSession, data: Data) -> DataFrame:
     """Trading on those crossings, against simply holding the asset."""
-    return technical.crossover_strategy(_priced(spark, data_dir))
+    return technical.crossover_strategy(read_priced_bars(spark, data))
 
 
-def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def bollinger_bands(spark: SparkSession, data: Data) -> DataFrame:
     """Volatility bands around the 20-bar average, and whether the close lies inside them."""
-    return technical.bollinger_bands(_priced(spark, data_dir))
+    return technical.bollinger_bands(read_priced_bars(spark, data))
 
 
-def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
+def ema_macd(spark: SparkSession, data: Data) -> DataFrame:
     """Exponential moving averages and the MACD over each asset's whole history."""
-    return technical.macd(_priced(spark, data_dir))
+    return technical.macd(read_priced_bars(spark, data))
 
 
-def rsi_and_atr(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_and_atr(spark: SparkSession, data: Data) -> DataFrame:
     """The 14-bar relative strength index and average true range."""
-    return technical.rsi_and_atr(_priced(spark, data_dir, "high", "low"))
+    return technical.rsi_and_atr(read_priced_bars(spark, data, "high", "low"))
 
 
-def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_indicators(spark: SparkSession, data: Data) -> DataFrame:
     """Volume-weighted price, relative volume and on-balance volume for every bar."""
-    return technical.volume_indicators(_priced(spark, data_dir, "volume"))
+    return technical.volume_indicators(read_priced_bars(spark, data, "volume"))
 
 
-def new_highs_lows(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_highs_lows(spark: SparkSession, data: Data) -> DataFrame:
     """The days on which an asset closed at a new one-year high or low."""
-    return technical.new_records(_priced(spark, data_dir))
+    return technical.new_records(read_priced_bars(spark, data))
 
 
-def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_bars(spark: SparkSession, data: Data) -> DataFrame:
     """Weekly and monthly open, high, low, close and volume."""
-    return performance.resample(_daily(spark, data_dir, "open", "high", "low", "volume"))
+    return performance.resample(read_daily_bars(spark, data, "open", "high", "low", "volume"))
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """Each asset's latest price and move, with its name and its range over the past year."""
-    bars = _daily(spark, data_dir, "volume", "asset_class")
-    return performance.latest_snapshot(bars, _dimension(spark, data_dir))
+    bars = read_daily_bars(spark, data, "volume", "asset_class")
+    return performance.latest_snapshot(bars, _dimension(spark, data))
 
 
-def trailing_returns(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
-) -> DataFrame:
+def trailing_returns(spark: SparkSession, data: Data, report_date: date = REPORT_DATE) -> DataFrame:
     """All assets ranked by their return over the past week, month, quarter and year."""
-    return performance.trailing_returns(_priced(spark, data_dir), report_date)
+    return performance.trailing_returns(read_priced_bars(spark, data), report_date)
 
 
-def monthly_return_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_return_grid(spark: SparkSession, data: Data) -> DataFrame:
     """Each asset's returns as a grid of years and months."""
-    return performance.monthly_return_grid(_priced(spark, data_dir))
+    return performance.monthly_return_grid(read_priced_bars(spark, data))
 
 
-def price_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_trend_fit(spark: SparkSession, data: Data) -> DataFrame:
     """A growth trend per asset and year, and how well it fits."""
-    return performance.yearly_trend(_priced(spark, data_dir))
+    return performance.yearly_trend(read_priced_bars(spark, data))
 
 
-def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def momentum_deciles(spark: SparkSession, data: Data) -> DataFrame:
     """What each tenth of the assets, sorted by six-month performance, earned in the next month."""
-    return performance.momentum_deciles(_priced(spark, data_dir))
+    return performance.momentum_deciles(read_priced_bars(spark, data))
 
 
-def action_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_event_returns(spark: SparkSession, data: Data) -> DataFrame:
     """Returns on the bars around splits and dividends, which expose faulty adjustments."""
-    actions = read_table(spark, data_dir, "corporate_actions")
-    return performance.event_returns(_priced(spark, data_dir), actions)
+    actions = read_table(spark, data, "corporate_actions")
+    return performance.event_returns(read_priced_bars(spark, data), actions)
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, data: Data) -> DataFrame:
     """Each asset's worst fall from a peak, and whether and when it recovered."""
-    return risk.max_drawdown(_priced(spark, data_dir))
+    return risk.max_drawdown(read_priced_bars(spark, data))
+
 
+def drawdown_episodes(spark: SparkSession, data: Data) -> DataFrame:
+    """Every fall of a fifth or more from a peak, and how long it took to make up."""
+    return risk.drawdown_episodes(read_priced_bars(spark, data))
 
-def risk_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def risk_return_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Return and risk per asset and year."""
-    return risk.yearly_risk_and_return(_priced(spark, data_dir))
+    return risk.yearly_risk_and_return(read_priced_bars(spark, data))
 
 
-def rolling_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_value_at_risk(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's 95% value at risk and expected shortfall, and whether the day breached it."""
-    return risk.value_at_risk(_priced(spark, data_dir))
+    return risk.value_at_risk(read_priced_bars(spark, data))
 
 
-def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_at_risk_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each asset's value at risk was breached about as often as it should have been."""
-    return risk.value_at_risk_backtest(rolling_value_at_risk(spark, data_dir))
+    return risk.value_at_risk_backtest(rolling_value_at_risk(spark, data))
 
 
-def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_volatility(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly volatility from each bar's high and low, beside that from the closes."""
-    return trading.range_volatility(_priced(spark, data_dir, "open", "high", "low"))
+    return trading.range_volatility(read_priced_bars(spark, data, "open", "high", "low"))
+
 
+def realized_volatility(spark: SparkSession, data: Data) -> DataFrame:
+    """Each day's volatility as measured within that day, from the live feed."""
+    return trading.realized_volatility(dated_feed(read_table(spark, data, "intraday_bars")))
 
-def liquidity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def liquidity_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Each asset's monthly turnover, price impact and share of days without trading."""
-    return trading.liquidity(_priced(spark, data_dir, "volume"))
+    return trading.liquidity(read_priced_bars(spark, data, "volume"))
 
 
-def dividend_yields(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
-) -> DataFrame:
+def dividend_yields(spark: SparkSession, data: Data, report_date: date = REPORT_DATE) -> DataFrame:
     """The past year's dividends over the latest close, both adjusted for splits."""
-    actions = read_table(spark, data_dir, "corporate_actions")
-    return trading.dividend_yields(_priced(spark, data_dir, "ingestion_date"), actions, report_date)
+    actions = read_table(spark, data, "corporate_actions")
+    bars = read_priced_bars(spark, data, "ingestion_date")
+    return trading.dividend_yields(bars, actions, report_date)
 
 
-def benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+def benchmark_beta(spark: SparkSession, data: Data, benchmark: str = BENCHMARK) -> DataFrame:
     """How strongly each asset follows the benchmark."""
-    return risk.benchmark_beta(_priced(spark, data_dir), benchmark)
+    return risk.benchmark_beta(read_priced_bars(spark, data), benchmark)
 
 
 def rolling_benchmark_correlation(
-    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK
+    spark: SparkSession, data: Data, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """How each asset's correlation with the benchmark changes over time."""
-    return risk.rolling_correlation(_priced(spark, data_dir), benchmark)
+    return risk.rolling_correlation(read_priced_bars(spark, data), benchmark)
 
 
-def risk_level_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_level_check(spark: SparkSession, data: Data) -> DataFrame:
     """Each asset's measured volatility against that of others with the same listed risk level."""
-    return risk.risk_level_check(_priced(spark, data_dir), _dimension(spark, data_dir))
+    return risk.risk_level_check(read_priced_bars(spark, data), _dimension(spark, data))
 
 
-def crypto_dashboard_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def crypto_dashboard_daily(spark: SparkSession, data: Data) -> DataFrame:
     """A daily series per crypto sub-class: assets traded, volume, turnover and typical return."""
-    bars = _priced(spark, data_dir, "volume", "asset_class")
-    return market.dashboard_daily(bars, _dimension(spark, data_dir), "crypto")
+    bars = read_priced_bars(spark, data, "volume", "asset_class")
+    return market.dashboard_daily(bars, _dimension(spark, data), "crypto")
 
 
-def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Returns and volume by weekday for each crypto sub-class."""
-    bars = _priced(spark, data_dir, "volume", "asset_class")
-    return market.weekday_profile(bars, _dimension(spark, data_dir), "crypto")
+    bars = read_priced_bars(spark, data, "volume", "asset_class")
+    return market.weekday_profile(bars, _dimension(spark, data), "crypto")
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's five biggest gainers and losers in every asset class."""
-    return market.top_movers(_priced(spark, data_dir, "asset_class"))
+    return market.top_movers(read_priced_bars(spark, data, "asset_class"))
 
 
-def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_breadth(spark: SparkSession, data: Data) -> DataFrame:
     """How many assets of a class rose, fell or stood above their 30-bar average each day."""
-    return market.breadth(_priced(spark, data_dir, "asset_class"))
+    return market.breadth(read_priced_bars(spark, data, "asset_class"))
 
 
-def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Traded value by asset class, sector and month, with subtotals."""
-    bars = _priced(spark, data_dir, "volume", "asset_class")
-    return market.turnover_rollup(bars, _dimension(spark, data_dir))
+    bars = read_priced_bars(spark, data, "volume", "asset_class")
+    return market.turnover_rollup(bars, _dimension(spark, data))
 
 
-def turnover_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_concentration(spark: SparkSession, data: Data) -> DataFrame:
     """How much of each class's monthly trading sits in its largest assets."""
-    return market.turnover_concentration(_priced(spark, data_dir, "volume", "asset_class"))
+    return market.turnover_concentration(read_priced_bars(spark, data, "volume", "asset_class"))
 
 
-def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated tails and middle of daily returns per asset class and year."""
-    return market.return_percentiles(_priced(spark, data_dir, "asset_class"))
+    return market.return_percentiles(read_priced_bars(spark, data, "asset_class"))
 
 
-def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_tickers(spark: SparkSession, data: Data) -> DataFrame:
     """Store monthly summaries, and estimate from them how many assets traded per month and year."""
     summaries = Warehouse.scratch(spark).table("ticker_summaries")
-    activity.extend_summaries(read_table(spark, data_dir, "raw_prices"), summaries)
+    activity.extend_summaries(read_table(spark, data, "raw_prices"), summaries)
     return activity.active_tickers(summaries.read())
 
 
-def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_changes(spark: SparkSession, data: Data, report_date: date = REPORT_DATE) -> DataFrame:
+    """How many assets of each class began and ended trading, month by month."""
+    return indices.listing_changes(read_priced_bars(spark, data, "asset_class"), report_date)
+
+
+def leader_index(spark: SparkSession, data: Data) -> DataFrame:
+    """An index per class of the 20 most traded assets, chosen anew each month."""
+    return indices.leader_index(read_priced_bars(spark, data, "volume", "asset_class"))
+
+
+def sector_index(spark: SparkSession, data: Data) -> DataFrame:
     """An equally weighted, chain-linked price index for each sector."""
-    return sectors.sector_index(_sector_returns(spark, data_dir))
+    return sectors.sector_index(_sector_returns(spark, data))
 
 
-def sector_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_correlations(spark: SparkSession, data: Data) -> DataFrame:
     """How closely the sectors move together."""
-    return sectors.sector_correlations(_sector_returns(spark, data_dir))
+    return sectors.sector_correlations(_sector_returns(spark, data))
 
 
-def sector_risk_parity(spark: SparkSession, data_dir: str, period: Period = PAST_YEAR) -> DataFrame:
+def sector_risk_parity(spark: SparkSession, data: Data, period: Period = PAST_YEAR) -> DataFrame:
     """The weights at which every sector adds the same share of risk to a basket."""
-    return sectors.risk_parity(_sector_returns(spark, data_dir), period.start, period.end)
+    return sectors.risk_parity(read_priced_bars(spark, data), _dimension(spark, data), period)
 
 
-def leader_correlations(
-    spark: SparkSession, data_dir: str, period: Period = PAST_YEAR
-) -> DataFrame:
+def leader_correlations(spark: SparkSession, data: Data, period: Period = PAST_YEAR) -> DataFrame:
     """The correlation matrix of the 200 most traded assets."""
-    return comovement.leader_correlations(_priced(spark, data_dir, "volume"), period)
+    return comovement.leader_correlations(read_priced_bars(spark, data, "volume"), period)
 
 
-def correlation_clusters(
-    spark: SparkSession, data_dir: str, period: Period = PAST_YEAR
-) -> DataFrame:
+def correlation_clusters(spark: SparkSession, data: Data, period: Period = PAST_YEAR) -> DataFrame:
     """Groups of assets within a sector that move almost as one, a hidden concentration."""
-    bars = _priced(spark, data_dir)
-    return comovement.correlation_clusters(bars, _dimension(spark, data_dir), period)
+    bars = read_priced_bars(spark, data)
+    return comovement.correlation_clusters(bars, _dimension(spark, data), period)
 
 
 def market_factor_loadings(
-    spark: SparkSession, data_dir: str, period: Period = PAST_YEAR
+    spark: SparkSession, data: Data, period: Period = PAST_YEAR
 ) -> DataFrame:
     """The strongest common movement of all assets, and how much each one follows it."""
-    return comovement.market_factor_loadings(_priced(spark, data_dir), period)
+    return comovement.market_factor_loadings(read_priced_bars(spark, data), period)
 
 
-def similar_assets(spark: SparkSession, data_dir: str, period: Period = PAST_YEAR) -> DataFrame:
+def similar_assets(spark: SparkSession, data: Data, period: Period = PAST_YEAR) -> DataFrame:
     """For every asset, the five others that moved most like it."""
-    return neighbours.similar_assets(_priced(spark, data_dir), period)
+    return neighbours.similar_assets(read_priced_bars(spark, data), period)

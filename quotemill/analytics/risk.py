@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.series import (
     correlation,
+    following,
     log_change,
     previous,
     so_far,
@@ -28,15 +29,19 @@ BREACH_SHARE = 0.05
 _CHI_SQUARED_95 = 3.841
 
 
+def _with_drawdown(bars: DataFrame) -> DataFrame:
+    """Add how far each close is below the greatest one so far, as a share of that."""
+    peak = F.max("close").over(so_far())
+    return bars.withColumn("drawdown", (peak - F.col("close")) / peak)
+
+
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each ticker's worst fall from a peak, with the dates of peak, trough and recovery."""
     day, drawdown, trough = F.col("date"), F.col("drawdown"), F.col("trough_date")
-    peak = F.max("close").over(so_far())
     is_worst = (drawdown > 0) & (drawdown == F.max(drawdown).over(whole_series()))
     at_peak = drawdown == 0
     return (
-        bars.withColumn("peak", peak)
-        .withColumn("drawdown", (F.col("peak") - F.col("close")) / F.col("peak"))
+        _with_drawdown(bars)
         .withColumn("is_worst", is_worst)
         .withColumn("trough_date", F.min(F.when(F.col("is_worst"), day)).over(whole_series()))
         .groupBy("ticker")
@@ -50,6 +55,25 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     )
 
 
+def drawdown_episodes(bars: DataFrame, min_depth: float = 0.2) -> DataFrame:
+    """Each stretch below a peak that went ``min_depth`` deep; an open one has no recovery."""
+    drawdown = F.col("drawdown")
+    peak_date = F.max(F.when(drawdown == 0, F.col("date"))).over(so_far())
+    return (
+        _with_drawdown(bars)
+        .withColumns({"peak_date": peak_date, "next_date": following("date")})
+        .where(drawdown > 0)
+        .groupBy("ticker", "peak_date")
+        .agg(
+            F.max(drawdown).alias("depth"),
+            F.min(F.struct(-drawdown, "date")).date.alias("trough_date"),
+            F.max_by("next_date", "date").alias("recovery_date"),
+            F.count("*").cast("int").alias("bars_below_peak"),
+        )
+        .where(F.col("depth") >= min_depth)
+    )
+
+
 def yearly_risk_and_return(bars: DataFrame, min_returns: int = 20) -> DataFrame:
     """Mean, spread and extremes of each ticker's daily returns per year, not annualised."""
     change = F.col("daily_return")
@@ -162,9 +186,10 @@ def rolling_correlation(bars: DataFrame, benchmark: str, frame: int = 60) -> Dat
     def correlations(own: np.ndarray, market: np.ndarray) -> dict[str, np.ndarray]:
         # Measured from its first value, a frame of equal returns is exactly zero.
         x, y = (frames - frames[:, :1] for frames in (_frames(own, frame), _frames(market, frame)))
-        x, y = x - x.mean(axis=1, keepdims=True), y - y.mean(axis=1, keepdims=True)
-        spread = np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
-        return {name: np.clip(np.vecdot(x, y) / np.where(spread > 0, spread, np.nan), -1, 1)}
+        sum_x, sum_y = x.sum(axis=1), y.sum(axis=1)
+        variances = (np.vecdot(x, x) - sum_x**2 / frame) * (np.vecdot(y, y) - sum_y**2 / frame)
+        spread = np.sqrt(np.where(variances > 0, variances, np.nan))
+        return {name: np.clip((np.vecdot(x, y) - sum_x * sum_y / frame) / spread, -1, 1)}
 
     pairs = _paired_returns(bars, benchmark)
     return along_series(pairs, correlations, ["own", "market"], f"{name} double")

@@ -1,15 +1,16 @@
 """Sectors as series of their own. Every step after the first sees one row per sector and day."""
 
-from datetime import date
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.analytics.vectors import Period
 from quotemill.functions.series import correlation, so_far
-from quotemill.operators.bars import log_returns
+from quotemill.operators.bars import around_period, log_returns
 from quotemill.operators.dimension import with_sector
-from quotemill.session import local_table
+from quotemill.session import checkpointed, local_table
+
+MAX_SECTORS = 2_000
 
 _MAX_NEWTON_STEPS = 200
 
@@ -70,13 +71,16 @@ def equal_risk_weights(covariance: np.ndarray) -> np.ndarray:
     return weights / spread / (weights / spread).sum()
 
 
-def risk_parity(returns: DataFrame, start: date, end: date) -> DataFrame:
+def risk_parity(bars: DataFrame, dimension: DataFrame, period: Period) -> DataFrame:
     """The sector weights at which each adds the same risk; a day without a return counts as 0.
 
-    Only the table of sectors by days is brought together; it does not grow with the tickers.
+    The solver needs the table of sectors by days in one piece. That does not grow with the
+    tickers, and a dimension with more than :data:`MAX_SECTORS` sectors is refused as faulty.
     """
-    period = returns.where(F.col("date").between(start, end))
-    table = period.select("sector", "date", "mean_log_return").toArrow().to_pandas()
+    returns = checkpointed(sector_returns(around_period(bars, period.start, period.end), dimension))
+    if returns.count() > MAX_SECTORS * period.days:
+        raise ValueError(f"The dimension has more than {MAX_SECTORS} sectors.")
+    table = returns.toArrow().to_pandas()
     series = table.pivot(index="date", columns="sector", values="mean_log_return").fillna(0.0)
     series = series.loc[:, series.nunique() > 1]
     weights = equal_risk_weights(series.cov().to_numpy()) if series.shape[1] else []

@@ -3,12 +3,14 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.days import floor_minutes
 from quotemill.functions.series import log_change
 from quotemill.functions.values import or_zero
 from quotemill.operators.bars import turnover, with_log_returns
+from quotemill.operators.intraday import current_bars
 from quotemill.operators.symbols import unknown_to_load, valid_notices, with_split_factor
 
 # Price impact is stated per this much traded value, to give readable numbers.
@@ -39,6 +41,31 @@ def range_volatility(bars: DataFrame, min_bars: int = 10) -> DataFrame:
     )
 
 
+def realized_volatility(feed: DataFrame, slot_minutes: int = 15) -> DataFrame:
+    """Per ticker, source and day: the root of the summed squares of the returns within the day.
+
+    Returns run between the last closes of successive slots, so a day has a bounded number of them
+    however often a source sends. ``largest_move`` shows when a single jump makes the figure.
+    """
+    day = ["ticker", "source", "date"]
+    in_order = Window.partitionBy(*day).orderBy("slot")
+    change = F.col("log_return")
+    return (
+        current_bars(feed)
+        .where(F.col("close") > 0)
+        .groupBy(*day, floor_minutes("bar_time", slot_minutes).alias("slot"))
+        .agg(F.max_by("close", "bar_time").alias("close"))
+        .withColumn("log_return", log_change("close", F.lag("close").over(in_order)))
+        .where(change.isNotNull())
+        .groupBy(*day)
+        .agg(
+            F.count("*").cast("int").alias("returns"),
+            F.sqrt(F.sum(change * change)).alias("volatility"),
+            F.max(F.abs(change)).alias("largest_move"),
+        )
+    )
+
+
 def liquidity(bars: DataFrame) -> DataFrame:
     """How easily each ticker trades, per month.
 

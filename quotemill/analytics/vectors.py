@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.bars import with_log_returns
+from quotemill.operators.bars import around_period, with_log_returns
 
 MIN_RETURNS = 60
 
@@ -38,7 +38,7 @@ def return_vectors(bars: DataFrame, period: Period, *aggregates: Column) -> Data
     """
     offset = F.when(F.col("log_return").isNotNull(), F.datediff("date", F.lit(period.start)))
     return (
-        with_log_returns(bars.where(F.col("date") <= period.end))
+        with_log_returns(around_period(bars, period.start, period.end))
         .where(F.col("date") >= period.start)
         .groupBy("ticker")
         .agg(

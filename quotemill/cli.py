@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill import schemas
 from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS
 from quotemill.operators.bars import priced_bars
-from quotemill.plans import daily, dimension, facts, feeds, loads, marts, upkeep
+from quotemill.plans import daily, dimension, facts, feeds, loads, marts, reports, upkeep
 from quotemill.plans.merge import MergedFacts
-from quotemill.registry import named_queries
+from quotemill.registry import named_queries, named_reports
 from quotemill.session import build_session
-from quotemill.sources.datasets import read_files, stream_files
+from quotemill.sources.datasets import read_files, read_folder, stream_files
 from quotemill.sources.feeds import LINE_PARSERS
 from quotemill.sources.landing import Landing
 from quotemill.sources.provider import Provider
@@ -62,6 +62,8 @@ _OPTIONS = {
     "interval": {"help": "keep running, such as '1 minute'; by default stop when all is handled"},
     "data": {"required": True, "help": "folder with the input tables as NAME.parquet"},
     "name": {"required": True, "help": "as shown by list-queries"},
+    "reports": {"required": True, "nargs": "+", "metavar": "NAME", "help": "see list-queries"},
+    "more-data": {"help": "folder with further input tables as NAME.parquet"},
     "save-to": {"help": "new folder for the result as Parquet; by default show its first rows"},
 }
 
@@ -115,7 +117,7 @@ class Job:
     def read_input(self, schema: str) -> DataFrame:
         return read_files(self.spark, self.args.input, schema)
 
-    def report(self, load: loads.LoadReport) -> None:
+    def report_load(self, load: loads.LoadReport) -> None:
         if self.args.skipped_report:
             load.skipped.write.csv(self.args.skipped_report, header=True)
         print(*load.locations.values(), sep="\n")
@@ -139,7 +141,7 @@ def command(*options: str) -> Callable[[Command], Command]:
 def daily_run(job: Job) -> None:
     """Land the newest bars, rebuild the facts, load the dimension and publish the crypto mart."""
     args = job.args
-    job.report(
+    job.report_load(
         daily.run_daily(
             job.provider,
             args.dimension_csv,
@@ -154,14 +156,15 @@ def daily_run(job: Job) -> None:
 @command(*_LOAD, "start-date", "skipped-report")
 def backfill(job: Job) -> None:
     """Land all bars from the start date up to the run date."""
-    job.report(loads.backfill(job.provider, job.landing, job.args.run_date, job.args.start_date))
+    args = job.args
+    job.report_load(loads.backfill(job.provider, job.landing, args.run_date, args.start_date))
 
 
 @command(*_LOAD, "lookback-days", "skipped-report")
 def load(job: Job) -> None:
     """Land the bars of the days just before the run date."""
     args = job.args
-    job.report(loads.daily_load(job.provider, job.landing, args.run_date, args.lookback_days))
+    job.report_load(loads.daily_load(job.provider, job.landing, args.run_date, args.lookback_days))
 
 
 @command(*_LOAD, "first-day", "lookback-days")
@@ -175,7 +178,7 @@ def catch_up(job: Job) -> None:
 @command("input", "universe", *_LANDING, "skipped-report")
 def load_panels(job: Job) -> None:
     """Land wide downloads as one batch per delivery day."""
-    job.report(loads.load_panels(job.args.input, job.args.universe, job.landing))
+    job.report_load(loads.load_panels(job.args.input, job.args.universe, job.landing))
 
 
 @command("input", "line-format", *_WAREHOUSE, "table")
@@ -220,6 +223,23 @@ def publish(job: Job) -> None:
     marts.publish_mart(*job.tables, job.args.asset_class)
 
 
+@command(*_TABLES, "asset-class")
+def check(job: Job) -> None:
+    """Test the facts, the dimension and the mart, and fail if a job has left them wrong."""
+    reports.verify_tables(job.tables, job.args.asset_class)
+
+
+@command("reports", *_LANDING, *_TABLES, "more-data")
+def report(job: Job) -> None:
+    """Publish named reports as tables, from the stored facts and dimension where they exist."""
+    args = job.args
+    if unknown := sorted(set(args.reports) - set(named_reports())):
+        raise SystemExit(f"There is no report {', '.join(unknown)}; see list-queries.")
+    inputs = read_folder(job.spark, args.more_data) if args.more_data else {}
+    inputs |= {"raw_prices": job.landing.read()} | reports.stored_inputs(job.tables)
+    reports.publish_reports(args.reports, inputs, job.warehouse)
+
+
 @command(*_LANDING, *_WAREHOUSE, "table")
 def compact(job: Job) -> None:
     """Compact the landing folder, and print the folder to give as --archive from then on."""
@@ -285,8 +305,10 @@ def query(job: Job) -> None:
 @command()
 def list_queries(job: Job) -> None:
     """Show the named queries and what they return."""
+    publishable = named_reports()
     for name, function in sorted(named_queries().items()):
-        print(f"{name:32}{inspect.getdoc(function)}")
+        kind = "report" if name in publishable else "job"
+        print(f"{name:32}{kind:8}{inspect.getdoc(function)}")
 
 
 def _parser() -> argparse.ArgumentParser:

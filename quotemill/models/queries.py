@@ -1,70 +1,67 @@
-"""The learned models as queries on a data folder. Held-out errors go to the log."""
+"""The learned models as named queries. Held-out errors go to the log."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models import anomalies, direction, forecasts, garch, imputation, regimes, segments
-from quotemill.operators.bars import daily_bars, priced_bars
-from quotemill.sources.datasets import read_table
+from quotemill.sources.datasets import Data, read_daily_bars, read_priced_bars, read_table
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_prices")
+def _raw(spark: SparkSession, data: Data) -> DataFrame:
+    return read_table(spark, data, "raw_prices")
 
 
-def asset_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_behaviour_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Five groups of assets with similar volatility and traded value."""
-    return segments.behaviour_clusters(priced_bars(_raw(spark, data_dir), "volume"))
+    return segments.behaviour_clusters(read_priced_bars(spark, data, "volume"))
 
 
-def predict_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_risk_level(spark: SparkSession, data: Data) -> DataFrame:
     """A risk level for every asset, learned from the price behaviour of those that have one."""
-    dimension = read_table(spark, data_dir, "ref_assets")
-    return segments.predict_risk_level(priced_bars(_raw(spark, data_dir)), dimension).rows
+    dimension = read_table(spark, data, "ref_assets")
+    return segments.predict_risk_level(read_priced_bars(spark, data), dimension).rows
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2026, 1, 1)
+    spark: SparkSession, data: Data, start: date = date(2026, 1, 1)
 ) -> DataFrame:
     """Each asset's volatility over its next 30 bars, forecast at every month's end."""
-    return forecasts.forecast_volatility(priced_bars(_raw(spark, data_dir)), start).rows
+    return forecasts.forecast_volatility(read_priced_bars(spark, data), start).rows
 
 
-def volume_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2026, 5, 1)
-) -> DataFrame:
+def volume_forecast(spark: SparkSession, data: Data, start: date = date(2026, 5, 1)) -> DataFrame:
     """Each bar's volume as forecast the day before, a baseline for spotting unusual trading."""
-    return forecasts.forecast_volume(daily_bars(_raw(spark, data_dir), "volume"), start).rows
+    return forecasts.forecast_volume(read_daily_bars(spark, data, "volume"), start).rows
 
 
-def impute_missing_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_closes(spark: SparkSession, data: Data) -> DataFrame:
     """Estimates for the days missing from crypto series, and for bars held out to test them."""
-    crypto = imputation.bars_always_of_class(_raw(spark, data_dir), "crypto")
+    crypto = imputation.bars_always_of_class(_raw(spark, data), "crypto")
     return imputation.impute_closes(crypto).rows
 
 
-def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def garch_volatility(spark: SparkSession, data: Data) -> DataFrame:
     """Each asset's GARCH(1,1) parameters and daily conditional volatility."""
-    return garch.garch_volatility(priced_bars(_raw(spark, data_dir)))
+    return garch.garch_volatility(read_priced_bars(spark, data))
 
 
-def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_regimes(spark: SparkSession, data: Data) -> DataFrame:
     """Each day of each asset class, labelled calm or turbulent."""
-    return regimes.market_regimes(priced_bars(_raw(spark, data_dir), "asset_class"))
+    return regimes.market_regimes(read_priced_bars(spark, data, "asset_class"))
 
 
-def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
     """A score for every bar that says how urgently it should be reviewed."""
-    bars = daily_bars(_raw(spark, data_dir), "high", "low", "volume", "asset_class")
-    return anomalies.anomaly_scores(bars, read_table(spark, data_dir, "ref_assets"))
+    bars = read_daily_bars(spark, data, "high", "low", "volume", "asset_class")
+    return anomalies.anomaly_scores(bars, read_table(spark, data, "ref_assets"))
 
 
-def next_bar_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_bar_direction(spark: SparkSession, data: Data) -> DataFrame:
     """The chance that each bar's next close is higher, from a model of the months before."""
-    return direction.next_bar_direction(priced_bars(_raw(spark, data_dir)))
+    return direction.next_bar_direction(read_priced_bars(spark, data))
 
 
-def next_bar_direction_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_bar_direction_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """How good those chances were month by month, against the plain share of rises."""
-    return direction.monthly_scorecard(next_bar_direction(spark, data_dir))
+    return direction.monthly_scorecard(next_bar_direction(spark, data))

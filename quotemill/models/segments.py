@@ -132,7 +132,7 @@ def predict_risk_level(bars: DataFrame, dimension: DataFrame) -> Evaluation:
         "volatility": F.log(robust_volatility(F.avg(root_size("log_return")))),
         "weekend_share": F.avg(is_weekend("date").cast("double")),
     }
-    behaviour = (
+    behaviour = checkpointed(
         log_returns(bars)
         .groupBy("ticker")
         .agg(F.count("*").alias("returns"), *(features[name].alias(name) for name in features))

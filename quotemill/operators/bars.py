@@ -1,6 +1,7 @@
 """From landed rows, where a bar arrives many times, to one typed bar per ticker and day."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +64,28 @@ def daily_bars(raw: DataFrame, *columns: str) -> DataFrame:
     return winning_copies(copies, precedence).select(*BAR_KEY, *wanted)
 
 
+def with_positive_close(bars: DataFrame) -> DataFrame:
+    """Drop bars that close at or below zero. Unlike a missing close, such a copy may have won."""
+    return bars.where(F.col("close") > 0)
+
+
 def priced_bars(raw: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`daily_bars`, without the bars whose winning close is zero or negative."""
-    return daily_bars(raw, *columns).where(F.col("close") > 0)
+    return with_positive_close(daily_bars(raw, *columns))
+
+
+def around_period(bars: DataFrame, start: date, end: date) -> DataFrame:
+    """The bars from ``start`` through ``end``, and the close that each ticker had before them.
+
+    That is all that the period's returns need, and older history is summed up instead of sorted.
+    """
+    last_before = (
+        bars.where(F.col("date") < start)
+        .groupBy("ticker")
+        .agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
+    )
+    within = bars.where(F.col("date").between(start, end))
+    return within.unionByName(last_before, allowMissingColumns=True)
 
 
 def with_returns(bars: DataFrame) -> DataFrame:

@@ -22,3 +22,9 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """
     rows = checkpointed(rows)
     return broadcast_if_few(rows, rows.count())
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on all columns of ``keys``, null matching null."""
+    same_key = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    return rows.alias("rows").join(keys.alias("keys"), same_key, how)

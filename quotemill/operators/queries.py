@@ -1,4 +1,4 @@
-"""Price histories put right by other tables, as queries on a data folder."""
+"""Price histories put right by other tables, as named queries."""
 
 from datetime import date
 
@@ -6,35 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.defaults import RUN_DATE
 from quotemill.operators import symbols
-from quotemill.operators.bars import daily_bars
 from quotemill.operators.dimension import with_dated_attributes
-from quotemill.sources.datasets import read_table
+from quotemill.sources.datasets import Data, read_daily_bars, read_table
 
 
-def prices_with_dated_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_with_dated_dimension(spark: SparkSession, data: Data) -> DataFrame:
     """Each bar with the sub-class and risk level that held on its own day."""
     return with_dated_attributes(
-        daily_bars(read_table(spark, data_dir, "raw_prices")),
-        read_table(spark, data_dir, "ref_assets"),
-        read_table(spark, data_dir, "ref_asset_edits"),
+        read_daily_bars(spark, data),
+        read_table(spark, data, "ref_assets"),
+        read_table(spark, data, "ref_asset_edits"),
         "sub_asset_class",
         "risk_level",
     )
 
 
-def repair_split_scale(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def repair_split_scale(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Closes rescaled for later splits, which the short lookback leaves as a false jump."""
-    bars = daily_bars(read_table(spark, data_dir, "raw_prices"), "ingestion_date")
-    actions = read_table(spark, data_dir, "corporate_actions")
+    bars = read_daily_bars(spark, data, "ingestion_date")
+    actions = read_table(spark, data, "corporate_actions")
     return symbols.rescaled_closes(bars, symbols.valid_notices(actions, "split", run_date))
 
 
-def resolve_symbol_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_symbol_chains(spark: SparkSession, data: Data) -> DataFrame:
     """Every former symbol with the one that it trades under today."""
-    return symbols.symbol_chains(read_table(spark, data_dir, "corporate_actions"))
+    return symbols.symbol_chains(read_table(spark, data, "corporate_actions"))
 
 
-def stitch_renamed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stitch_renamed_history(spark: SparkSession, data: Data) -> DataFrame:
     """The histories of an asset's successive symbols as one series under its current one."""
-    raw = read_table(spark, data_dir, "raw_prices")
-    return symbols.stitched_history(raw, resolve_symbol_chains(spark, data_dir))
+    raw = read_table(spark, data, "raw_prices")
+    return symbols.stitched_history(raw, resolve_symbol_chains(spark, data))

@@ -36,7 +36,8 @@ def with_position(
     A range sort cuts large groups into slices, one per partition. A row's position is its place in
     its slice plus the sizes of the slices before, so only slice sizes meet in one task. The sorted
     rows are checkpointed because a recomputed range sort could cut elsewhere. ``order`` should be
-    unique within a group, as equal rows stay in one slice.
+    unique within a group, as equal rows stay in one slice. The sort samples ``rows`` before it
+    reads them, so checkpoint those that are few and costly to compute.
     """
     ordered = checkpointed(
         rows.repartitionByRange(*groups, *order)

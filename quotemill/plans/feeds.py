@@ -8,12 +8,19 @@ from quotemill.sources.feeds import LINE_PARSERS
 from quotemill.sources.tables import Table
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than a shuffle, so a delivery of few splits is spread out first."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores else lines
+
+
 def ingest_feed(lines: DataFrame, file_format: str, bars: Table) -> None:
     """Replace ``bars`` with the parsed lines of one format, ``json`` or ``csv``.
 
     Quarantined lines keep their text and ``reject_reason``, so they can be mended and sent again.
     """
-    parsed = LINE_PARSERS[file_format](lines.where(F.col("file_format") == file_format))
+    of_format = lines.where(F.col("file_format") == file_format)
+    parsed = LINE_PARSERS[file_format](_on_all_cores(of_format))
     rejected = F.col("reject_reason").isNotNull()
     rows = parsed.withColumn("line", F.when(rejected, F.col("line")))
     store_with_quarantine(rows.withColumnRenamed("delivered_on", "ingestion_date"), rejected, bars)

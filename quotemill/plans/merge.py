@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.values import or_zero
 from quotemill.operators.bars import BAR_KEY, PRECEDENCE, landed_bars
 from quotemill.operators.indicators import INDICATOR_REACH, with_indicators, within_reach_of
-from quotemill.operators.joins import broadcast_if_few
+from quotemill.operators.joins import broadcast_if_few, filter_by_keys
 from quotemill.operators.ranking import first_per_group
 from quotemill.plans.facts import landed_by
 from quotemill.schemas import BAR_COLUMNS, FACT_COLUMNS
@@ -33,6 +33,11 @@ def _period() -> Column:
     return or_zero(F.year("date") * 10 + F.quarter("date"))
 
 
+def _in_large_files(facts: DataFrame) -> DataFrame:
+    """Gather each period's rows; otherwise every task would write a small file to every period."""
+    return facts.hint("rebalance", "period")
+
+
 def _load_times(stamped: DataFrame) -> LoadTimes:
     return dict(stamped.groupBy("ingestion_date").agg(F.max("landed_at")).collect())
 
@@ -43,10 +48,8 @@ def _periods_of(rows: DataFrame) -> dict[int, int]:
 
 def _filtered(stored: DataFrame, keys: DataFrame, periods: dict[int, int], how: str) -> DataFrame:
     """A semi or anti join within some periods, which shuffles nothing while the keys are few."""
-    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
-    in_periods = stored.where(F.col("period").isin(list(periods))).alias("stored")
-    keys = broadcast_if_few(keys.alias("keys"), sum(periods.values()))
-    return in_periods.join(keys, same_key, how)
+    in_periods = stored.where(F.col("period").isin(list(periods)))
+    return filter_by_keys(in_periods, broadcast_if_few(keys, sum(periods.values())), how)
 
 
 def _context(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ class MergedFacts:
         raw = self.landing.read_stamped().where(F.col("ingestion_date").isin(list(loads)))
         times = _load_times(raw) if _UNFINISHED in loads.values() else loads
         facts = with_indicators(landed_bars(raw)).withColumn("period", _period())
-        self.table.replace(facts.select(*_STORED_COLUMNS), ["period"])
+        self.table.replace(_in_large_files(facts.select(*_STORED_COLUMNS)), ["period"])
         self._record(times)
 
     def _merge(self, raw: DataFrame, recorded: LoadTimes, arrived: LoadTimes) -> LoadTimes:
@@ -155,7 +158,7 @@ class MergedFacts:
         if periods:
             self._record(recorded | dict.fromkeys(arrived, _UNFINISHED))
             unchanged = _filtered(stored, changed.select(*BAR_KEY), periods, "left_anti")
-            rewritten = unchanged.unionByName(changed.hint("rebalance", "period"))
+            rewritten = unchanged.unionByName(_in_large_files(changed))
             self.table.replace_partitions(rewritten, ["period"])
         self._record(recorded | arrived)
         return recorded | arrived

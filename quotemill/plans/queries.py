@@ -16,6 +16,7 @@ from quotemill.operators.indicators import with_indicators
 from quotemill.plans import daily, dimension, facts, feeds, loads, marts, upkeep
 from quotemill.plans.merge import MergedFacts
 from quotemill.plans.quarantine import QUARANTINED, read_outcome
+from quotemill.quality.published import check_tables
 from quotemill.schemas import FACT_COLUMNS, INDICATOR_COLUMNS, VALUE_COLUMNS
 from quotemill.sources.datasets import read_table, table_path
 from quotemill.sources.landing import Landing
@@ -91,6 +92,13 @@ def crypto_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.mart.read()
 
 
+def published_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish facts, dimension and crypto mart, and count the failures of each test on them."""
+    tables = _facts_and_dimension(Warehouse.scratch(spark), data_dir)
+    marts.publish_mart(*tables)
+    return check_tables(*(table.read() for table in tables))
+
+
 def materialize_class_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a model per asset class, as a table, a view and unstored, and return all three."""
     warehouse = Warehouse.scratch(spark)

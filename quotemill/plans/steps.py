@@ -9,8 +9,10 @@ from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS, RUN_DATE
 from quotemill.functions import days, tickers, values
 from quotemill.operators import bars, indicators, ingest, marts
 from quotemill.operators.joins import lookup_table
+from quotemill.plans import loads
 from quotemill.sources.datasets import read_table, table_path
 from quotemill.sources.landing import INCREMENTAL, Landing
+from quotemill.sources.panels import header_columns
 from quotemill.sources.provider import Provider
 from quotemill.sources.tables import Warehouse
 
@@ -25,6 +27,11 @@ def listed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.listed_classes(Provider.of_data_folder(spark, data_dir).universe())
 
 
+def panel_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the wide downloads, with the ticker and normalised field of each."""
+    return header_columns(read_table(spark, data_dir, "panel_files"))
+
+
 def bars_in_backfill_range(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -62,6 +69,14 @@ def delivery_of_tickers_with_data(spark: SparkSession, data_dir: str) -> DataFra
     return adjusted.join(empty, "ticker", "left_anti")
 
 
+def tickers_skipped_by_backfill(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The symbols that not even a backfill lands, and why."""
+    history = ingest.adjusted_bars(delivered_bars(spark, data_dir), HISTORY_START, run_date)
+    return ingest.skipped(ingest.screen_tickers(history, listed_symbols(spark, data_dir)))
+
+
 def daily_batch(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The rows that the daily load would land, without landing them."""
     start = run_date - timedelta(LOOKBACK_DAYS)
@@ -75,6 +90,15 @@ def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, table_path(data_dir, "raw_prices")).read()
 
 
+def landed_rows_after_daily_load(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """All earlier loads together with that of the run date, which fails if it is empty."""
+    landing = Landing.scratch(spark, archive=table_path(data_dir, "raw_prices"))
+    loads.daily_load(Provider.of_data_folder(spark, data_dir), landing, run_date)
+    return landing.read()
+
+
 def rows_landed_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows, written to a new landing folder batch by batch and read back."""
     landing = Landing.scratch(spark)
@@ -119,39 +143,47 @@ def stored_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table.name)
 
 
+def stored_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension, stored as a table and then found by its name alone, as a later job would."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table("ref_assets").replace(read_table(spark, data_dir, "ref_assets"))
+    return warehouse.table("ref_assets").read()
+
+
 def previous_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close that each fact's return is measured from."""
     returns = bars.with_returns(clean_prices(spark, data_dir))
     return returns.select(*bars.BAR_KEY, "close", "previous_close")
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table as it would be stored, without load details and helper columns."""
     return indicators.build_facts(landed_rows(spark, data_dir))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's return."""
-    return _facts(spark, data_dir).select(*bars.BAR_KEY, "daily_return")
+    return facts_preview(spark, data_dir).select(*bars.BAR_KEY, "daily_return")
 
 
 def short_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's 7-bar average."""
-    return _facts(spark, data_dir).select(*bars.BAR_KEY, "ma_7")
+    return facts_preview(spark, data_dir).select(*bars.BAR_KEY, "ma_7")
 
 
 def long_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's 30-bar average."""
-    return _facts(spark, data_dir).select(*bars.BAR_KEY, "ma_30")
+    return facts_preview(spark, data_dir).select(*bars.BAR_KEY, "ma_30")
 
 
 def volatilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's 30-bar volatility."""
-    return _facts(spark, data_dir).select(*bars.BAR_KEY, "volatility_30d")
+    return facts_preview(spark, data_dir).select(*bars.BAR_KEY, "volatility_30d")
 
 
 def crypto_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that go into the crypto mart."""
-    return marts.of_class(_facts(spark, data_dir), "crypto")
+    return marts.of_class(facts_preview(spark, data_dir), "crypto")
 
 
 def labelled_crypto_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +205,9 @@ def delivered_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first day that each daily load asked for."""
-    loads = landed_rows(spark, data_dir).where(F.col("load_kind") == INCREMENTAL)
+    daily = landed_rows(spark, data_dir).where(F.col("load_kind") == INCREMENTAL)
     first_day = days.lookback_start("ingestion_date", LOOKBACK_DAYS).alias("first_day")
-    return loads.select("ingestion_date", first_day).distinct()
+    return daily.select("ingestion_date", first_day).distinct()
 
 
 def batch_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,22 +5,37 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.bars import BAR_KEY, with_close
 from quotemill.operators.ingest import coerce_landing_types
+from quotemill.operators.joins import filter_by_keys, lookup_table
 from quotemill.plans.quarantine import store_with_quarantine
 from quotemill.quality.rules import with_broken_rules
 from quotemill.sources.landing import Landing
 from quotemill.sources.tables import Table
 
+CROWDED_ROWS = 100_000
 
-def compacted(raw: DataFrame) -> DataFrame:
-    """The rows that can still win: per bar, the distinct ones of its newest load with a close."""
+
+def compacted(raw: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """The rows that can still win: per bar, the distinct ones of its newest load with a close.
+
+    All differing rows of that load stay, so a bar may have any number of them. Bars with more than
+    ``crowded_rows`` are found first and only filtered, which spares them the sort in one task.
+    """
+    rows = coerce_landing_types(with_close(raw))
+    crowded = lookup_table(
+        rows.groupBy(*BAR_KEY)
+        .agg(F.count("*").alias("rows"), F.max("ingestion_date").alias("ingestion_date"))
+        .where(F.col("rows") > crowded_rows)
+        .drop("rows")
+    )
     newest_first = Window.partitionBy(*BAR_KEY).orderBy(F.desc("ingestion_date"))
-    return (
-        coerce_landing_types(with_close(raw))
-        .distinct()
-        .withColumn("load_rank", F.rank().over(newest_first))
-        .where(F.col("load_rank") == 1)
-        .drop("load_rank")
+    of_other_bars = (
+        filter_by_keys(rows, crowded.select(*BAR_KEY), "left_anti")
+        .repartition(*BAR_KEY)
+        .withColumn("newest_load", F.first("ingestion_date").over(newest_first))
+        .where(F.col("ingestion_date") == F.col("newest_load"))
+        .drop("newest_load")
     )
+    return of_other_bars.distinct().union(filter_by_keys(rows, crowded, "left_semi").distinct())
 
 
 def compact_landing(landing: Landing, archive: Table) -> str:

@@ -1,4 +1,4 @@
-"""The data quality reports as queries on a data folder."""
+"""The data quality reports as named queries."""
 
 from datetime import date, timedelta
 
@@ -6,100 +6,106 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.defaults import FIRST_DAILY_LOAD, HISTORY_START, LOOKBACK_DAYS, RUN_DATE
 from quotemill.operators import ingest
-from quotemill.operators.bars import daily_bars, priced_bars
 from quotemill.operators.intraday import dated_feed
 from quotemill.operators.symbols import valid_notices
-from quotemill.quality import live, loads, series, symbols
-from quotemill.sources.datasets import read_table
+from quotemill.quality import adjustments, live, loads, series, symbols
+from quotemill.sources.datasets import Data, read_daily_bars, read_priced_bars, read_table
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_prices")
+def _raw(spark: SparkSession, data: Data) -> DataFrame:
+    return read_table(spark, data, "raw_prices")
 
 
-def skipped_tickers(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def skipped_tickers(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """The symbols that the daily load leaves out, and why."""
-    delivered = read_table(spark, data_dir, "provider_bars")
+    delivered = read_table(spark, data, "provider_bars")
     bars = ingest.adjusted_bars(delivered, run_date - timedelta(LOOKBACK_DAYS), run_date)
-    universe = read_table(spark, data_dir, "asset_universe")
+    universe = read_table(spark, data, "asset_universe")
     return ingest.skipped(ingest.screen_tickers(bars, universe))
 
 
-def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_audit(spark: SparkSession, data: Data) -> DataFrame:
     """What each landed batch holds, per asset class and in total."""
-    return loads.batch_audit(_raw(spark, data_dir))
+    return loads.batch_audit(_raw(spark, data))
 
 
-def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """Every change of a close from one load to the next."""
-    return loads.price_revisions(_raw(spark, data_dir))
+    return loads.price_revisions(_raw(spark, data))
 
 
-def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delays(spark: SparkSession, data: Data) -> DataFrame:
     """How long bars have taken to land, which tells whether the lookback is long enough."""
-    return loads.arrival_delays(_raw(spark, data_dir), FIRST_DAILY_LOAD)
+    return loads.arrival_delays(_raw(spark, data), FIRST_DAILY_LOAD)
 
 
-def ticker_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def ticker_freshness(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """How old each listed symbol's newest bar is, to spot dead feeds and delistings."""
-    universe = read_table(spark, data_dir, "asset_universe")
-    return loads.ticker_freshness(_raw(spark, data_dir), universe, run_date, LOOKBACK_DAYS)
+    universe = read_table(spark, data, "asset_universe")
+    return loads.ticker_freshness(_raw(spark, data), universe, run_date, LOOKBACK_DAYS)
 
 
-def reconcile_provider(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def reconcile_provider(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Stored closes that are missing, no longer served or different from the provider's."""
-    delivered = read_table(spark, data_dir, "provider_bars")
+    delivered = read_table(spark, data, "provider_bars")
     served = ingest.adjusted_bars(delivered, HISTORY_START, run_date)
-    return loads.reconcile(daily_bars(_raw(spark, data_dir)), served)
+    return loads.reconcile(read_daily_bars(spark, data), served)
 
 
-def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Stretches of trading days without a bar, weekends and market holidays aside."""
-    holidays = read_table(spark, data_dir, "market_holidays")
-    return series.calendar_gaps(daily_bars(_raw(spark, data_dir), "asset_class"), holidays)
+    holidays = read_table(spark, data, "market_holidays")
+    return series.calendar_gaps(read_daily_bars(spark, data, "asset_class"), holidays)
 
 
-def fill_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_calendar_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """All assets on one daily calendar, with the last close carried forward."""
-    return series.fill_calendar(daily_bars(_raw(spark, data_dir)))
+    return series.fill_calendar(read_daily_bars(spark, data))
 
 
-def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_price_runs(spark: SparkSession, data: Data) -> DataFrame:
     """Stretches in which a close never moved, the sign of a halt or a frozen feed."""
-    return series.stale_runs(daily_bars(_raw(spark, data_dir)))
+    return series.stale_runs(read_daily_bars(spark, data))
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """Returns far outside a ticker's usual range, such as bad ticks and unadjusted splits."""
-    return series.price_outliers(priced_bars(_raw(spark, data_dir)))
+    return series.price_outliers(read_priced_bars(spark, data))
 
 
-def price_scale_breaks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def price_scale_breaks(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
     """Lasting jumps of a price's scale, and whether a known split explains them."""
-    splits = valid_notices(read_table(spark, data_dir, "corporate_actions"), "split", run_date)
-    return series.scale_breaks(priced_bars(_raw(spark, data_dir), "ingestion_date"), splits)
+    splits = valid_notices(read_table(spark, data, "corporate_actions"), "split", run_date)
+    return series.scale_breaks(read_priced_bars(spark, data, "ingestion_date"), splits)
 
 
-def live_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjustment_check(spark: SparkSession, data: Data, run_date: date = RUN_DATE) -> DataFrame:
+    """Whether the provider's adjusted closes follow its notices of splits and dividends."""
+    delivered = read_table(spark, data, "provider_bars")
+    actions = read_table(spark, data, "corporate_actions")
+    return adjustments.check_adjustments(delivered, actions, run_date)
+
+
+def live_feed_health(spark: SparkSession, data: Data) -> DataFrame:
     """How completely, how soon and how finally each live source delivers, day by day."""
-    return live.feed_health(dated_feed(read_table(spark, data_dir, "intraday_bars")))
+    return live.feed_health(dated_feed(read_table(spark, data, "intraday_bars")))
 
 
-def live_close_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_close_check(spark: SparkSession, data: Data) -> DataFrame:
     """Each live source's last price of a day against the daily close that landed later."""
-    feed = dated_feed(read_table(spark, data_dir, "intraday_bars"))
-    return live.live_against_landed(feed, priced_bars(_raw(spark, data_dir)))
+    feed = dated_feed(read_table(spark, data, "intraday_bars"))
+    return live.live_against_landed(feed, read_priced_bars(spark, data))
 
 
-def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Missing, repeated and conflicting tickers across the lists, the dimension and the prices."""
     return symbols.dimension_coverage(
-        read_table(spark, data_dir, "asset_universe"),
-        read_table(spark, data_dir, "ref_assets"),
-        _raw(spark, data_dir),
+        read_table(spark, data, "asset_universe"),
+        read_table(spark, data, "ref_assets"),
+        _raw(spark, data),
     )
 
 
-def ticker_short_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_short_collisions(spark: SparkSession, data: Data) -> DataFrame:
     """Short tickers in the crypto mart that mix the prices of several assets."""
-    return symbols.short_ticker_collisions(daily_bars(_raw(spark, data_dir), "asset_class"))
+    return symbols.short_ticker_collisions(read_daily_bars(spark, data, "asset_class"))

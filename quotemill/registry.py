@@ -4,28 +4,29 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
-_QUERY_MODULES = (
-    "sources.queries",
-    "operators.queries",
-    "plans.queries",
-    "plans.steps",
-    "quality.queries",
-    "analytics.queries",
-    "models.queries",
-    "streaming.queries",
-)
+_REPORT_MODULES = ("operators.queries", "quality.queries", "analytics.queries", "models.queries")
+_JOB_MODULES = ("sources.queries", "plans.queries", "plans.steps", "streaming.queries")
 
 
-def named_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
-    modules = (import_module(f"quotemill.{name}") for name in _QUERY_MODULES)
+def _public_functions(*module_names: str) -> dict[str, Query]:
+    modules = (import_module(f"quotemill.{name}") for name in module_names)
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_reports() -> dict[str, Query]:
+    """The queries that only read, and that also take tables by name in place of a folder."""
+    return _public_functions(*_REPORT_MODULES)
+
+
+def named_queries() -> dict[str, Query]:
+    """The reports, and the jobs that run in a scratch warehouse."""
+    return _public_functions(*_REPORT_MODULES, *_JOB_MODULES)

@@ -1,13 +1,25 @@
 """Input tables, always read with a declared schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.operators.bars import BAR_KEY, daily_bars, with_positive_close
+from quotemill.sources.files import matching
+
+# What a report reads: a data folder with the input tables as NAME.parquet, or the tables by name.
+Data = str | Mapping[str, DataFrame]
 
 # Spark's file streams skip files that are a week older than the newest. Here none is too late.
 _NO_FILE_IS_TOO_OLD = "36500d"
 
 
+class MissingTableError(LookupError):
+    """A report needs a table that is not among those given."""
+
+
 def read_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -29,9 +41,35 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of :data:`quotemill.schemas.INPUT_TABLES` from a data folder."""
-    return read_files(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
+def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """One of :data:`quotemill.schemas.INPUT_TABLES`, from a data folder or from given tables."""
+    if isinstance(data, Mapping):
+        if name not in data:
+            raise MissingTableError(f"The input table {name} was not given.")
+        return data[name]
+    return read_files(spark, table_path(data, name), schemas.INPUT_TABLES[name])
+
+
+def read_folder(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The input tables that a data folder holds, by name."""
+    present = (name for name in schemas.INPUT_TABLES if matching(spark, table_path(data_dir, name)))
+    return {name: read_table(spark, data_dir, name) for name in present}
+
+
+def read_daily_bars(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
+    """One dated bar per ticker and day, as ``ticker``, ``date``, ``close`` and more ``columns``.
+
+    A fact table that is given as ``asset_prices`` spares the deduplication of the landed rows.
+    """
+    facts = data.get("asset_prices") if isinstance(data, Mapping) else None
+    if facts is not None and set(columns) <= set(facts.columns):
+        return facts.where(F.col("date").isNotNull()).select(*BAR_KEY, "close", *columns)
+    return daily_bars(read_table(spark, data, "raw_prices"), *columns)
+
+
+def read_priced_bars(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
+    """Like :func:`read_daily_bars`, without the bars whose close is zero or negative."""
+    return with_positive_close(read_daily_bars(spark, data, *columns))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

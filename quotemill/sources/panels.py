@@ -18,16 +18,25 @@ def _lines(panels: DataFrame) -> DataFrame:
     return panels.withColumn("lines", F.array_remove(F.split("content", r"\r?\n"), ""))
 
 
-def _layouts(panels: DataFrame) -> DataFrame:
-    """Per file and ticker, the position of each known field; of repeated columns the first."""
+def header_columns(panels: DataFrame) -> DataFrame:
+    """Each file's header cells after the date, as ``position``, ``ticker`` and ``field``.
+
+    The ticker keeps its case. The field is lower-cased with ``_`` for spaces, and may be unknown.
+    """
     header = F.split(F.get("lines", 0), ",")
     cells = _lines(panels).select("file_id", F.posexplode(header).alias("position", "cell"))
     field = F.translate(
         F.regexp_extract("cell", _HEADER_CELL, 2), f"{ascii_uppercase} ", f"{ascii_lowercase}_"
     )
+    ticker = F.regexp_extract("cell", _HEADER_CELL, 1)
+    return cells.where(F.col("position") > 0).withColumns({"ticker": ticker, "field": field})
+
+
+def _layouts(panels: DataFrame) -> DataFrame:
+    """Per file and ticker, the position of each known field; of repeated columns the first."""
     return (
-        cells.withColumns({"ticker": F.regexp_extract("cell", _HEADER_CELL, 1), "field": field})
-        .where((F.col("position") > 0) & F.col("field").isin(*PANEL_FIELDS))
+        header_columns(panels)
+        .where(F.col("field").isin(*PANEL_FIELDS))
         .groupBy("file_id", "ticker")
         .agg(
             *(

@@ -75,10 +75,11 @@ class DatedFolder:
 
     def add_unseen(self, rows: DataFrame, micro_batch: int) -> None:
         """Store each ``bar_id`` once. Copies share their date, so only those days are searched."""
+        unseen = rows.dropDuplicates(["bar_id"])
         if micro_batch > 0:
             earlier = self.read_days(days_in(rows)).where(F.col("micro_batch") < micro_batch)
-            rows = rows.join(earlier, "bar_id", "left_anti")
-        self.add(rows.dropDuplicates(["bar_id"]), micro_batch)
+            unseen = unseen.join(earlier, "bar_id", "left_anti")
+        self.add(unseen, micro_batch)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, micro_batch bigint"

@@ -5,7 +5,8 @@ import uuid
 import pytest
 
 from quotemill.cli import main
-from quotemill.sources.datasets import read_table
+from quotemill.registry import named_reports
+from quotemill.sources.datasets import MissingTableError, read_table
 from quotemill.sources.dimension_csv import write_dimension_csv
 from tests.builders import rows_of
 
@@ -62,6 +63,23 @@ def test_upkeep_commands(run, odd_dir):
         assert not table(name).isEmpty()
 
 
+def test_reports_are_published_from_the_stored_tables(spark, run, odd_dir):
+    stored = f"LANDING --archive {odd_dir}/raw_prices.parquet TABLES"
+    run(f"rebuild {stored}")
+    run("seed TABLES CSV")
+    run("publish TABLES")
+    run("check TABLES")
+    names = ("latest_snapshot", "batch_audit", "calendar_gaps")
+    table = run(f"report --reports {' '.join(names)} {stored} --more-data {odd_dir}")
+    for name in names:
+        assert rows_of(table(name)) == rows_of(named_reports()[name](spark, odd_dir))
+
+    with pytest.raises(MissingTableError, match="market_holidays"):
+        run(f"report --reports calendar_gaps {stored}")
+    with pytest.raises(SystemExit, match="no report asset_prices"):
+        run(f"report --reports asset_prices {stored}")
+
+
 def test_stream_commands(spark, run, odd_dir, tmp_path):
     read_table(spark, odd_dir, "intraday_bars").write.parquet(f"{tmp_path}/feed")
     feed, progress = f"--input {tmp_path}/feed", f"--checkpoint {tmp_path}/progress"

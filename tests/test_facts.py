@@ -10,7 +10,7 @@ from quotemill.operators.indicators import build_facts
 from quotemill.operators.marts import class_mart
 from quotemill.plans.facts import rebuild_facts, refresh_facts
 from quotemill.plans.marts import publish_class_models
-from quotemill.plans.upkeep import compact_landing
+from quotemill.plans.upkeep import compact_landing, compacted
 from quotemill.schemas import INDICATOR_COLUMNS, REF_ASSETS
 from quotemill.sources.landing import Landing
 from tests.builders import NAN, frame, january, landed, raw_frame, rows_of
@@ -143,3 +143,8 @@ def test_compaction_is_stable_and_keeps_the_facts(spark, odd_dir, warehouse):
     assert once.read().count() < original.read().count()
     assert rows_of(twice.read()) == rows_of(once.read())
     assert rows_of(build_facts(once.read())) == rows_of(build_facts(original.read()))
+
+
+def test_crowded_bars_are_compacted_like_all_others(spark, odd_dir):
+    raw = Landing(spark, f"{odd_dir}/raw_prices.parquet").read()
+    assert rows_of(compacted(raw, crowded_rows=2)) == rows_of(compacted(raw))

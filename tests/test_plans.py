@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import joins
 from quotemill.operators.bars import daily_bars
+from quotemill.plans.upkeep import compacted
 from quotemill.registry import named_queries
 
 
@@ -57,6 +58,20 @@ def test_copies_of_a_hot_ticker_are_dropped_before_the_shuffle(spark):
     assert shuffled.rowCount().get() == 3 * 10
 
 
+def test_the_rows_of_a_crowded_bar_are_spread_over_all_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    raw = spark.range(8_000).select(
+        F.lit("HOT").alias("ticker"),
+        F.lit(None).cast("date").alias("date"),
+        F.col("id").cast("double").alias("close"),
+        F.date_from_unix_date((F.col("id") % 2).cast("int")).alias("ingestion_date"),
+    )
+    per_task = compacted(raw, crowded_rows=100).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 4_000
+    assert max(sizes) < 1_000
+
+
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, set_conf, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 10)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -3,8 +3,11 @@
 import pytest
 
 from quotemill.equivalent_sql import equivalent_sql
+from quotemill.operators.indicators import build_facts
 from quotemill.registry import named_queries
-from tests.comparison import assert_matches_sql
+from quotemill.session import checkpointed
+from quotemill.sources.datasets import read_folder
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 STATED = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
@@ -25,3 +28,13 @@ def test_on_odd_rows(spark, odd_dir, name):
 def test_without_ansi_mode(spark, odd_dir, set_conf, name):
     set_conf("spark.sql.ansi.enabled", "false")
     assert_matches_sql(spark, odd_dir, STATED[name])
+
+
+@pytest.mark.parametrize(
+    "name", ["resample_bars", "rsi_and_atr", "top_movers", "stale_price_runs", "sector_index"]
+)
+def test_from_stored_facts_without_the_landed_rows(spark, odd_dir, name):
+    tables = read_folder(spark, odd_dir)
+    tables["asset_prices"] = checkpointed(build_facts(tables.pop("raw_prices")))
+    expected = run_sql(odd_dir, equivalent_sql(STATED[name]))
+    assert_same_rows(STATED[name](spark, tables).toArrow(), expected)
