@@ -22,8 +22,6 @@ from quotemill.operators.intraday import dated_feed
 from quotemill.sources.datasets import Data, read_daily_bars, read_priced_bars, read_table
 from quotemill.sources.tables import Warehouse
 
-PAST_YEAR = Period.year_through(REPORT_DATE)
-
 
 def _dimension(spark: SparkSession, data: Data) -> DataFrame:
     return read_table(spark, data, "ref_assets")
@@ -239,29 +237,39 @@ def sector_correlations(spark: SparkSession, data: Data) -> DataFrame:
     return sectors.sector_correlations(_sector_returns(spark, data))
 
 
-def sector_risk_parity(spark: SparkSession, data: Data, period: Period = PAST_YEAR) -> DataFrame:
+def sector_risk_parity(
+    spark: SparkSession, data: Data, report_date: date = REPORT_DATE
+) -> DataFrame:
     """The weights at which every sector adds the same share of risk to a basket."""
-    return sectors.risk_parity(read_priced_bars(spark, data), _dimension(spark, data), period)
+    bars, year = read_priced_bars(spark, data), Period.year_through(report_date)
+    return sectors.risk_parity(bars, _dimension(spark, data), year)
 
 
-def leader_correlations(spark: SparkSession, data: Data, period: Period = PAST_YEAR) -> DataFrame:
+def leader_correlations(
+    spark: SparkSession, data: Data, report_date: date = REPORT_DATE
+) -> DataFrame:
     """The correlation matrix of the 200 most traded assets."""
-    return comovement.leader_correlations(read_priced_bars(spark, data, "volume"), period)
+    bars, year = read_priced_bars(spark, data, "volume"), Period.year_through(report_date)
+    return comovement.leader_correlations(bars, year)
 
 
-def correlation_clusters(spark: SparkSession, data: Data, period: Period = PAST_YEAR) -> DataFrame:
+def correlation_clusters(
+    spark: SparkSession, data: Data, report_date: date = REPORT_DATE
+) -> DataFrame:
     """Groups of assets within a sector that move almost as one, a hidden concentration."""
-    bars = read_priced_bars(spark, data)
-    return comovement.correlation_clusters(bars, _dimension(spark, data), period)
+    bars, year = read_priced_bars(spark, data), Period.year_through(report_date)
+    return comovement.correlation_clusters(bars, _dimension(spark, data), year)
 
 
 def market_factor_loadings(
-    spark: SparkSession, data: Data, period: Period = PAST_YEAR
+    spark: SparkSession, data: Data, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """The strongest common movement of all assets, and how much each one follows it."""
-    return comovement.market_factor_loadings(read_priced_bars(spark, data), period)
+    bars, year = read_priced_bars(spark, data), Period.year_through(report_date)
+    return comovement.market_factor_loadings(bars, year)
 
 
-def similar_assets(spark: SparkSession, data: Data, period: Period = PAST_YEAR) -> DataFrame:
+def similar_assets(spark: SparkSession, data: Data, report_date: date = REPORT_DATE) -> DataFrame:
     """For every asset, the five others that moved most like it."""
-    return neighbours.similar_assets(read_priced_bars(spark, data), period)
+    bars, year = read_priced_bars(spark, data), Period.year_through(report_date)
+    return neighbours.similar_assets(bars, year)

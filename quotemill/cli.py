@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,12 @@ from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS
 from quotemill.operators.bars import priced_bars
 from quotemill.plans import daily, dimension, facts, feeds, loads, marts, reports, upkeep
 from quotemill.plans.merge import MergedFacts
-from quotemill.registry import named_queries, named_reports
+from quotemill.registry import Query, named_queries, named_reports, with_settings
 from quotemill.session import build_session
 from quotemill.sources.datasets import read_files, read_folder, stream_files
-from quotemill.sources.feeds import LINE_PARSERS
+from quotemill.sources.feeds import LINE_PARSERS, read_feed_files
 from quotemill.sources.landing import Landing
+from quotemill.sources.panels import read_panel_files
 from quotemill.sources.provider import Provider
 from quotemill.sources.tables import Table, Warehouse
 from quotemill.streaming import boards, by_day, records
@@ -34,15 +35,18 @@ FEED_TABLES = {
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
-    "provider": {"required": True, "help": "delivered bars in long form"},
+    "provider": {"required": True, "help": "the delivered bars"},
     "universe": {"required": True, "help": "the symbol lists"},
     "format": {"default": "parquet", "choices": ("parquet", "csv", "json"), "help": "of those two"},
+    "wide": {"action": "store_true", "help": "the bars have columns TICKER__Field"},
     "tickers": {"nargs": "+", "help": "load only these"},
     "skipped-report": {"help": "new folder for a CSV report of the skipped tickers"},
     "run-date": {"required": True, **_DAY},
     "start-date": {"default": HISTORY_START, **_DAY},
     "first-day": {"required": True, "help": "first day on which a load was due", **_DAY},
     "as-of": {"help": "ignore loads after this day", **_DAY},
+    "report-date": {"help": "the last day that counts; by default that before --run-date", **_DAY},
+    "benchmark": {"help": "the ticker that others are compared with"},
     "lookback-days": {"default": LOOKBACK_DAYS, "type": int},
     "landing": {"required": True, "help": "the landing folder"},
     "archive": {"help": "earlier loads to read with it, such as a compacted folder"},
@@ -56,6 +60,7 @@ _OPTIONS = {
     "dimension-csv": {"required": True, "help": "the dimension as CSV with a header"},
     "input": {"required": True, "help": "Parquet files to read"},
     "output": {"required": True, "help": "the folder to write to"},
+    "delivered-on": {"help": "read --input as text files that came on this day", **_DAY},
     "line-format": {"required": True, "choices": tuple(LINE_PARSERS)},
     "kind": {"required": True, "choices": tuple(FEED_TABLES)},
     "checkpoint": {"required": True, "help": "where the stream keeps its progress"},
@@ -68,10 +73,11 @@ _OPTIONS = {
 }
 
 _LANDING = ("landing", "archive")
-_LOAD = ("provider", "universe", "format", "tickers", "run-date", *_LANDING)
+_LOAD = ("provider", "universe", "format", "wide", "tickers", "run-date", *_LANDING)
 _WAREHOUSE = ("warehouse", "database")
 _TABLES = (*_WAREHOUSE, "facts", "dimension", "mart")
 _STREAM = ("checkpoint", "interval")
+_QUERY_SETTINGS = ("run-date?", "report-date", "benchmark")
 
 
 class Job:
@@ -87,7 +93,9 @@ class Job:
     @property
     def provider(self) -> Provider:
         args = self.args
-        return Provider(self.spark, args.provider, args.universe, args.format, args.tickers)
+        return Provider(
+            self.spark, args.provider, args.universe, args.format, args.tickers, args.wide
+        )
 
     @property
     def landing(self) -> Landing:
@@ -117,6 +125,16 @@ class Job:
     def read_input(self, schema: str) -> DataFrame:
         return read_files(self.spark, self.args.input, schema)
 
+    def find(self, name: str, queries: Mapping[str, Query]) -> Query:
+        """One of the queries, with the dates and the benchmark that were given."""
+        if name not in queries:
+            raise SystemExit(f"{name} is none of the choices; see list-queries.")
+        run_date, benchmark = self.args.run_date, self.args.benchmark
+        report_date = self.args.report_date or (run_date and run_date - timedelta(1))
+        settings = {"run_date": run_date, "report_date": report_date, "benchmark": benchmark}
+        given = {key: value for key, value in settings.items() if value is not None}
+        return with_settings(queries[name], given)
+
     def report_load(self, load: loads.LoadReport) -> None:
         if self.args.skipped_report:
             load.skipped.write.csv(self.args.skipped_report, header=True)
@@ -128,7 +146,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def command(*options: str) -> Callable[[Command], Command]:
-    """Make a function a command with these options; its docstring is the help text."""
+    """Make a function a command, with its docstring as help. An option with ``?`` is optional."""
 
     def register(function: Command) -> Command:
         _COMMANDS[function] = options
@@ -175,16 +193,27 @@ def catch_up(job: Job) -> None:
     loads.catch_up(job.provider, job.landing, args.first_day, last_day, args.lookback_days)
 
 
-@command("input", "universe", *_LANDING, "skipped-report")
+@command("input", "delivered-on", "universe", *_LANDING, "skipped-report")
 def load_panels(job: Job) -> None:
     """Land wide downloads as one batch per delivery day."""
-    job.report_load(loads.load_panels(job.args.input, job.args.universe, job.landing))
+    args = job.args
+    if args.delivered_on:
+        panels = read_panel_files(job.spark, args.input, args.delivered_on)
+    else:
+        panels = job.read_input(schemas.PANEL_FILES)
+    universe = read_files(job.spark, args.universe, schemas.ASSET_UNIVERSE)
+    job.report_load(loads.load_panels(panels, universe, job.landing))
 
 
-@command("input", "line-format", *_WAREHOUSE, "table")
+@command("input", "delivered-on", "line-format", *_WAREHOUSE, "table")
 def ingest_feed(job: Job) -> None:
     """Parse delivered JSON or CSV lines, and quarantine those that cannot be used."""
-    feeds.ingest_feed(job.read_input(schemas.FEED_LINES), job.args.line_format, job.table)
+    args = job.args
+    if args.delivered_on:
+        lines = read_feed_files(job.spark, args.input, args.line_format, args.delivered_on)
+    else:
+        lines = job.read_input(schemas.FEED_LINES)
+    feeds.ingest_feed(lines, args.line_format, job.table)
 
 
 @command(*_LANDING, *_TABLES, "as-of")
@@ -229,21 +258,20 @@ def check(job: Job) -> None:
     reports.verify_tables(job.tables, job.args.asset_class)
 
 
-@command("reports", *_LANDING, *_TABLES, "more-data")
+@command("reports", *_QUERY_SETTINGS, *_LANDING, *_TABLES, "more-data")
 def report(job: Job) -> None:
     """Publish named reports as tables, from the stored facts and dimension where they exist."""
     args = job.args
-    if unknown := sorted(set(args.reports) - set(named_reports())):
-        raise SystemExit(f"There is no report {', '.join(unknown)}; see list-queries.")
+    chosen = {name: job.find(name, named_reports()) for name in args.reports}
     inputs = read_folder(job.spark, args.more_data) if args.more_data else {}
     inputs |= {"raw_prices": job.landing.read()} | reports.stored_inputs(job.tables)
-    reports.publish_reports(args.reports, inputs, job.warehouse)
+    reports.publish_reports(chosen, inputs, job.warehouse)
 
 
-@command(*_LANDING, *_WAREHOUSE, "table")
+@command(*_LANDING, "output")
 def compact(job: Job) -> None:
     """Compact the landing folder, and print the folder to give as --archive from then on."""
-    print(upkeep.compact_landing(job.landing, job.table))
+    print(upkeep.compact_landing(job.landing, job.args.output))
 
 
 @command(*_LANDING, *_WAREHOUSE, "table")
@@ -289,13 +317,10 @@ def alert(job: Job) -> None:
     )
 
 
-@command("name", "data", "save-to")
+@command("name", "data", *_QUERY_SETTINGS, "save-to")
 def query(job: Job) -> None:
     """Run a named query on a data folder."""
-    queries = named_queries()
-    if job.args.name not in queries:
-        raise SystemExit(f"There is no query {job.args.name}; see list-queries.")
-    rows = queries[job.args.name](job.spark, job.args.data)
+    rows = job.find(job.args.name, named_queries())(job.spark, job.args.data)
     if job.args.save_to:
         rows.write.parquet(job.args.save_to)
     else:
@@ -320,7 +345,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(run=function)
         for option in options:
-            subparser.add_argument(f"--{option}", **_OPTIONS[option])
+            flag = option.removesuffix("?")
+            optional = {} if flag == option else {"required": False}
+            subparser.add_argument(f"--{flag}", **_OPTIONS[flag] | optional)
     return parser
 
 

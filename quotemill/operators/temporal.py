@@ -32,17 +32,18 @@ def with_neighbour(
 ) -> DataFrame:
     """Add ``name``: the non-null ``value`` of the ticker's event just before, or just after.
 
-    This is ``lag`` or ``lead`` for tickers with any number of events at distinct times. Each hour
-    is windowed on its own, and only one row per hour is needed to bridge to the next.
+    This is ``lag`` or ``lead`` for tickers with any number of events at distinct times. Each minute
+    is windowed on its own, and only one row per minute is needed to bridge to the next.
     """
     shift, outermost = (F.lead, F.min_by) if later else (F.lag, F.max_by)
-    hourly = events.withColumn("hour", floor_minutes(time, 60))
+    slot = ["ticker", "minute"]
+    slotted = events.withColumn("minute", floor_minutes(time, 1))
     bridges = (
-        hourly.groupBy("ticker", "hour")
+        slotted.groupBy(*slot)
         .agg(outermost(value, time).alias("bridge"))
-        .withColumn("bridge", shift("bridge").over(Window.partitionBy("ticker").orderBy("hour")))
+        .withColumn("bridge", shift("bridge").over(Window.partitionBy("ticker").orderBy("minute")))
     )
-    within_hour = shift(value).over(Window.partitionBy("ticker", "hour").orderBy(time))
-    return hourly.join(bridges, ["ticker", "hour"]).select(
-        *events.columns, F.coalesce(within_hour, "bridge").alias(name)
+    within_slot = shift(value).over(Window.partitionBy(*slot).orderBy(time))
+    return slotted.join(bridges, slot).select(
+        *events.columns, F.coalesce(within_slot, "bridge").alias(name)
     )

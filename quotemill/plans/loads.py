@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS
 from quotemill.operators import ingest
 from quotemill.operators.joins import broadcast_if_few
-from quotemill.schemas import ASSET_UNIVERSE, PANEL_FILES
 from quotemill.session import checkpointed
-from quotemill.sources.datasets import read_files
 from quotemill.sources.landing import HISTORICAL, INCREMENTAL, Batch, Landing
 from quotemill.sources.panels import unpivot_panels
 from quotemill.sources.provider import Provider
@@ -127,12 +125,10 @@ def daily_load(
     return _load_range(provider, landing, start_date, run_date, INCREMENTAL)
 
 
-def load_panels(panels_path: str, universe_path: str, landing: Landing) -> LoadReport:
+def load_panels(panels: DataFrame, universe: DataFrame, landing: Landing) -> LoadReport:
     """Land wide downloads as one batch per delivery day, screening the tickers of each file."""
-    bars = unpivot_panels(read_files(landing.spark, panels_path, PANEL_FILES))
-    adjusted = ingest.adjust_prices(bars, applies=F.col("has_adj_close"))
+    adjusted = ingest.adjust_prices(unpivot_panels(panels), applies=F.col("has_adj_close"))
     dated = checkpointed(adjusted.withColumnRenamed("delivered_on", "ingestion_date"))
-    universe = read_files(landing.spark, universe_path, ASSET_UNIVERSE)
     return _require_rows(_land(dated, universe, landing, INCREMENTAL, per=["file_id"]))
 
 

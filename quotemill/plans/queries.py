@@ -18,6 +18,7 @@ from quotemill.plans.merge import MergedFacts
 from quotemill.plans.quarantine import QUARANTINED, read_outcome
 from quotemill.quality.published import check_tables
 from quotemill.schemas import FACT_COLUMNS, INDICATOR_COLUMNS, VALUE_COLUMNS
+from quotemill.session import scratch_folder
 from quotemill.sources.datasets import read_table, table_path
 from quotemill.sources.landing import Landing
 from quotemill.sources.provider import Provider
@@ -56,7 +57,8 @@ def load_incremental(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 def load_wide_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the wide downloads as long bars and return the landed batches."""
     landing = Landing.scratch(spark)
-    panels, universe = table_path(data_dir, "panel_files"), table_path(data_dir, "asset_universe")
+    panels = read_table(spark, data_dir, "panel_files")
+    universe = read_table(spark, data_dir, "asset_universe")
     return landing.read_batches(loads.load_panels(panels, universe, landing).batches)
 
 
@@ -129,8 +131,8 @@ def upsert_asset_prices(
 
 def compact_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landed batches and return the compacted folder."""
-    archive = Warehouse.scratch(spark).table("raw_archive")
-    return Landing(spark, upkeep.compact_landing(_landed(spark, data_dir), archive)).read()
+    archive = upkeep.compact_landing(_landed(spark, data_dir), scratch_folder(spark))
+    return Landing(spark, archive).read()
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Publish named reports as tables of the warehouse."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from quotemill.plans.daily import MarketTables
 from quotemill.quality.published import ERROR, check_tables
-from quotemill.registry import named_reports
+from quotemill.registry import Query
 from quotemill.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,11 +24,10 @@ def stored_inputs(tables: MarketTables) -> dict[str, DataFrame]:
 
 
 def publish_reports(
-    names: Iterable[str], inputs: Mapping[str, DataFrame], warehouse: Warehouse
+    reports: Mapping[str, Query], inputs: Mapping[str, DataFrame], warehouse: Warehouse
 ) -> None:
-    """Replace the table of each named report. All read the same edition of the ``inputs``."""
-    reports = named_reports()
-    for name, report in [(name, reports[name]) for name in names]:
+    """Replace the table of each report's name. All read the same edition of the ``inputs``."""
+    for name, report in reports.items():
         table = warehouse.table(name)
         table.replace(report(warehouse.spark, inputs))
         log.info("Published %s", table.name)

@@ -1,5 +1,7 @@
 """Upkeep of the landing folder: compaction and validation. Neither changes what has landed."""
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +40,15 @@ def compacted(raw: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     return of_other_bars.distinct().union(filter_by_keys(rows, crowded, "left_semi").distinct())
 
 
-def compact_landing(landing: Landing, archive: Table) -> str:
-    """Write the landing folder's content as a few files and return their folder.
+def compact_landing(landing: Landing, archives: str) -> str:
+    """Write the landing folder's content as a few files, to a new folder under ``archives``.
 
-    Give that folder as the ``archive`` of a new, empty landing folder. The old one is not touched,
-    so a stop loses nothing, and it can be retired once the switch is made.
+    Give the returned folder as the ``archive`` of a new, empty landing folder. Nothing is replaced,
+    so neither a stop nor a second run loses a row. The old folders can be retired after the switch.
     """
-    archive.replace(compacted(landing.read()))
-    return archive.current_folder()
+    folder = f"{archives}/compacted-{uuid.uuid4().hex}"
+    compacted(landing.read()).write.parquet(folder)
+    return folder
 
 
 def validate_landing(landing: Landing, checked: Table) -> None:

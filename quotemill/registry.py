@@ -1,7 +1,8 @@
 """The library's queries by name. Each takes a session and a data folder."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -30,3 +31,9 @@ def named_reports() -> dict[str, Query]:
 def named_queries() -> dict[str, Query]:
     """The reports, and the jobs that run in a scratch warehouse."""
     return _public_functions(*_REPORT_MODULES, *_JOB_MODULES)
+
+
+def with_settings(query: Query, settings: Mapping[str, object]) -> Query:
+    """The query with those of the ``settings``, such as ``run_date``, that it is able to take."""
+    parameters = inspect.signature(query).parameters
+    return partial(query, **{name: settings[name] for name in settings if name in parameters})

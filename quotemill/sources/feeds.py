@@ -1,8 +1,9 @@
 """Daily bars delivered as JSON or CSV lines. A bad line gets a reason and never fails the job."""
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.days import parse_iso_day
@@ -25,6 +26,18 @@ _STRICT_JSON = {
 _QUOTED_SPAN = '"[^"]*"'
 
 
+def read_feed_files(
+    spark: SparkSession, path: str, file_format: str, delivered_on: date
+) -> DataFrame:
+    """Delivered text files as one row per line, with a ``line_id`` that is unique among them."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(file_format).alias("file_format"),
+        F.lit(delivered_on).alias("delivered_on"),
+        F.col("value").alias("line"),
+    )
+
+
 def _typed_bars(lines: DataFrame, texts: Mapping[str, Column], unreadable: Column) -> DataFrame:
     """Type the fields of each line. ``unreadable`` is the reason why a line has none, or null."""
     parsers = {"ticker": parse_ticker, "date": parse_iso_day}

@@ -1,12 +1,14 @@
 """Wide provider downloads, with a line per day and a group of columns per ticker."""
 
+from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.days import parse_iso_day
-from quotemill.functions.values import parse_decimal
+from quotemill.functions.values import number, parse_decimal
+from quotemill.schemas import VALUE_COLUMNS
 
 PANEL_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
 
@@ -14,6 +16,15 @@ PANEL_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
 _HEADER_CELL = r"(?s)\A(.*)__(.*)\z"
 
 
+def read_panel_files(spark: SparkSession, path: str, delivered_on: date) -> DataFrame:
+    """Downloaded text files as one row each. A file's ``file_id`` is a hash of its path."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(delivered_on).alias("delivered_on"),
+        F.col("value").alias("content"),
+    )
+
+
 def _lines(panels: DataFrame) -> DataFrame:
     return panels.withColumn("lines", F.array_remove(F.split("content", r"\r?\n"), ""))
 
@@ -75,24 +86,27 @@ def unpivot_panels(panels: DataFrame) -> DataFrame:
 
 
 def unpivot_columns(panel: DataFrame) -> DataFrame:
-    """Long bars from a typed panel, whose first column is the date and others ``TICKER__Field``.
+    """Long bars from one panel with a ``Date`` column and others named ``TICKER__Field``.
 
-    The plan grows with the panel's width; very wide downloads belong in :func:`unpivot_panels`.
+    Without any ``Adj Close`` the result has no ``adj_close``; where only some tickers lack one,
+    their close stands in. The plan grows with the panel's width, so many or very wide downloads
+    belong in :func:`unpivot_panels`.
     """
-    day, *names = panel.columns
-    groups: dict[str, dict[str, str]] = {}
-    for name in names:
+    groups: dict[str, dict[str, Column]] = {}
+    for name in panel.columns:
         ticker, separator, field = name.rpartition("__")
         field = field.lower().replace(" ", "_")
         if separator and field in PANEL_FIELDS:
-            groups.setdefault(ticker, {}).setdefault(field, name)
-    fields = [field for field in PANEL_FIELDS if any(field in group for group in groups.values())]
-
-    def value(name: str | None) -> Column:
-        return (panel[f"`{name}`"] if name else F.lit(None)).try_cast("double")
-
-    bars = [
-        F.struct(F.lit(ticker).alias("ticker"), *(value(group.get(f)).alias(f) for f in fields))
-        for ticker, group in groups.items()
-    ]
-    return panel.select(panel[f"`{day}`"].alias("date"), F.inline(F.array(*bars)))
+            groups.setdefault(ticker, {}).setdefault(field, number(f"`{name}`"))
+    if not groups:
+        raise ValueError("The panel has no column that is named like TICKER__Close.")
+    is_adjusted = any("adj_close" in group for group in groups.values())
+    fields = PANEL_FIELDS if is_adjusted else VALUE_COLUMNS
+
+    def bar(ticker: str, group: dict[str, Column]) -> Column:
+        values = dict.fromkeys(VALUE_COLUMNS, F.lit(None).cast("double")) | group
+        values.setdefault("adj_close", values["close"])
+        return F.struct(F.lit(ticker).alias("ticker"), *(values[f].alias(f) for f in fields))
+
+    bars = F.array(*(bar(ticker, group) for ticker, group in groups.items()))
+    return panel.select(F.col("Date").alias("date"), F.inline(bars))

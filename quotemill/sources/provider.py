@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 from quotemill.schemas import ASSET_UNIVERSE, PROVIDER_BARS
 from quotemill.session import local_table
 from quotemill.sources.datasets import read_files, table_path
+from quotemill.sources.panels import unpivot_columns
 
 
 @dataclass(frozen=True)
 class Provider:
-    """Delivered bars in long form and the symbol lists, optionally narrowed to some ``tickers``."""
+    """Delivered bars and the symbol lists, optionally narrowed to some ``tickers``.
+
+    The bars have a row per ticker and day or, if ``is_wide``, a group of columns per ticker.
+    """
 
     spark: SparkSession
     bars_path: str
     universe_path: str
     file_format: str = "parquet"
     tickers: Sequence[str] | None = None
+    is_wide: bool = False
 
     @classmethod
     def of_data_folder(cls, spark: SparkSession, data_dir: str) -> "Provider":
@@ -29,7 +34,11 @@ class Provider:
         )
 
     def bars(self) -> DataFrame:
-        """The bars as traded, with ``adj_close``."""
+        """The bars in long form: as traded and with ``adj_close``, or adjusted already."""
+        if self.is_wide:
+            # A panel's columns name its tickers, so no schema can be declared for it.
+            reader = self.spark.read.options(header=True, enforceSchema=False, mergeSchema=True)
+            return self._requested(unpivot_columns(reader.load(self.bars_path, self.file_format)))
         return self._read(self.bars_path, PROVIDER_BARS)
 
     def universe(self) -> DataFrame:
@@ -41,7 +50,7 @@ class Provider:
         return listed.union(local_table(self.spark, requested, ASSET_UNIVERSE))
 
     def _read(self, path: str, schema: str) -> DataFrame:
-        rows = read_files(self.spark, path, schema, self.file_format)
-        if self.tickers is None:
-            return rows
-        return rows.where(F.col("ticker").isin(*self.tickers))
+        return self._requested(read_files(self.spark, path, schema, self.file_format))
+
+    def _requested(self, rows: DataFrame) -> DataFrame:
+        return rows if self.tickers is None else rows.where(F.col("ticker").isin(*self.tickers))

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from quotemill.session import scratch_folder
 from quotemill.sources import files
 
-_MARKER = "_edition-"
+# In a folder of its own, the marker is found without listing the data files.
+_MARKER = "_edition/"
 
 
 class Table:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import following, relative_change
+from quotemill.operators.bars import around_period
 from quotemill.operators.intraday import DATED_FEED, LATE_AFTER, dated_feed
 from quotemill.plans.quarantine import outcome
 from quotemill.sources.tables import Table
@@ -52,9 +53,8 @@ def closes_before(bars: DataFrame, days: Collection[date]) -> DataFrame:
         F.lit(sorted(days)), lambda day: (day > F.col("date")) & (day <= in_force_through)
     )
     return (
-        bars.where(F.col("date") < max(days))
+        around_period(bars, min(days), max(days))
         .withColumn("next_date", following("date"))
-        .where(in_force_through >= min(days))
         .select(
             "ticker",
             F.col("date").alias("reference_date"),

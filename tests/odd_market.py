@@ -184,7 +184,7 @@ def _attributes(dice):
 def _edits(dice):
     versions = [_attributes(dice) for _ in range(2)]
     for edit_id in dice.sample(range(1000), 150):
-        hours = dice.choice([0, 0.5, 1, 23.999]) + 24 * dice.randrange(0, 50, 7)
+        hours = dice.choice([0, 0.001, 0.002, 0.5, 1, 23.999]) + 24 * dice.randrange(0, 50, 7)
         edit = {
             "edit_id": edit_id,
             "edited_at": datetime(2026, 4, 8) + timedelta(hours=hours),

@@ -1,6 +1,7 @@
 """The commands, run the way a scheduler would."""
 
 import uuid
+from datetime import date
 
 import pytest
 
@@ -49,20 +50,42 @@ def test_the_daily_run_equals_its_stages(spark, run, tmp_path, capsys):
     assert rows_of(table("staged")) == rows_of(table("crypto_prices")) != []
 
 
-def test_upkeep_commands(run, odd_dir):
+def test_upkeep_commands(run, odd_dir, tmp_path, capsys):
     run(f"load-panels --input {odd_dir}/panel_files.parquet UNIVERSE LANDING")
     run("validate LANDING TABLES --table checked")
-    run("compact LANDING TABLES --table archive")
-    run("rebuild LANDING TABLES")
+    run(f"compact LANDING --output {tmp_path}/archives")
+    archive = capsys.readouterr().out.splitlines()[-1]
+    run(f"rebuild --landing {tmp_path}/new_landing --archive {archive} TABLES")
     run("seed TABLES CSV")
     run(f"merge-edits --input {odd_dir}/ref_asset_edits.parquet TABLES")
     run(f"write-history --input {odd_dir}/ref_asset_edits.parquet TABLES --table history")
     lines = f"--input {odd_dir}/feed_lines.parquet --line-format csv"
     table = run(f"ingest-feed {lines} TABLES --table fed")
-    for name in ("checked", "archive", "asset_prices", "ref_assets", "history", "fed"):
+    for name in ("checked", "asset_prices", "ref_assets", "history", "fed"):
         assert not table(name).isEmpty()
 
 
+def test_deliveries_as_text_files(spark, run, tmp_path):
+    # The prices and the broken line are made up for the test.
+    panel = "Date,TWIN__Close,TWIN__Adj Close,BBB.DE__Close,ONE__Close\n2026-05-01,10,5,7,\n"
+    (tmp_path / "panel.csv").write_text(panel)
+    (tmp_path / "lists.csv").write_text("ticker,asset_class\nTWIN,etf\nBBB.DE,etf\nONE,etf\n")
+    (tmp_path / "feed.csv").write_text("a,2026-05-01,1,1,1,2,9\ncut,off\n")
+
+    run(f"load-panels --input {tmp_path}/panel.csv --delivered-on 2026-05-02 UNIVERSE LANDING")
+    wide = f"--provider {tmp_path}/panel.csv --universe {tmp_path}/lists.csv --format csv --wide"
+    run(f"load {wide} --run-date 2026-05-03 LANDING")
+    landed = spark.read.parquet(f"{tmp_path}/landing")
+    assert rows_of(landed, "ticker", "close") == [("BBB.DE", 7)] * 2 + [("TWIN", 5)] * 2
+
+    lines = f"--input {tmp_path}/feed.csv --delivered-on 2026-05-02 --line-format csv"
+    fed = run(f"ingest-feed {lines} TABLES --table fed")("fed")
+    assert rows_of(fed, "outcome", "close", "line") == [
+        ("accepted", 2, None),
+        ("quarantined", None, "cut,off"),
+    ]
+
+
 def test_reports_are_published_from_the_stored_tables(spark, run, odd_dir):
     stored = f"LANDING --archive {odd_dir}/raw_prices.parquet TABLES"
     run(f"rebuild {stored}")
@@ -76,7 +99,7 @@ def test_reports_are_published_from_the_stored_tables(spark, run, odd_dir):
 
     with pytest.raises(MissingTableError, match="market_holidays"):
         run(f"report --reports calendar_gaps {stored}")
-    with pytest.raises(SystemExit, match="no report asset_prices"):
+    with pytest.raises(SystemExit, match="asset_prices is none of the choices"):
         run(f"report --reports asset_prices {stored}")
 
 
@@ -100,5 +123,8 @@ def test_named_queries(spark, run, odd_dir, tmp_path, capsys):
     assert "max_drawdown" in capsys.readouterr().out
     run(f"query --name listed_symbols --data {odd_dir} --save-to {tmp_path}/result")
     assert ("TWIN", "etf") in rows_of(spark.read.parquet(f"{tmp_path}/result"))
-    with pytest.raises(SystemExit, match="no query"):
+    early = f"--run-date 2026-01-21 --benchmark TWIN --save-to {tmp_path}/early"
+    run(f"query --name trailing_returns --data {odd_dir} {early}")
+    assert max(rows_of(spark.read.parquet(f"{tmp_path}/early"), "end_date")) == (date(2026, 1, 20),)
+    with pytest.raises(SystemExit, match="nothing is none of the choices"):
         run(f"query --name nothing --data {odd_dir}")

@@ -8,6 +8,7 @@ import pytest
 
 from quotemill.analytics import activity, comovement, market, neighbours, queries, sectors
 from quotemill.analytics.vectors import Period
+from quotemill.defaults import REPORT_DATE
 from quotemill.operators.bars import priced_bars
 from quotemill.session import local_table
 from quotemill.sources.datasets import read_table
@@ -102,7 +103,8 @@ def test_with_few_tickers_all_others_are_peers(spark, closes):
 def test_every_sector_adds_the_same_risk(spark, odd_dir):
     weights = queries.sector_risk_parity(spark, odd_dir).toPandas().set_index("sector")
     index = queries.sector_index(spark, odd_dir).toPandas()
-    in_year = index[index.date.between(queries.PAST_YEAR.start, queries.PAST_YEAR.end)]
+    year = Period.year_through(REPORT_DATE)
+    in_year = index[index.date.between(year.start, year.end)]
     daily = in_year.pivot(index="date", columns="sector", values="mean_log_return").fillna(0)
     shares = weights.weight * (daily.cov() @ weights.weight)
     assert len(weights) > 1 and (weights.weight > 0).all()

@@ -135,11 +135,12 @@ def test_class_models_are_a_table_a_view_and_nothing(spark, warehouse):
     assert not warehouse.table("etf_model").exists()
 
 
-def test_compaction_is_stable_and_keeps_the_facts(spark, odd_dir, warehouse):
+def test_compaction_is_stable_and_keeps_the_facts(spark, odd_dir, tmp_path):
     original = Landing(spark, f"{odd_dir}/raw_prices.parquet")
-    archive = warehouse.table("archive")
-    once = Landing.scratch(spark, archive=compact_landing(original, archive))
-    twice = Landing.scratch(spark, archive=compact_landing(once, archive))
+    once = Landing.scratch(spark, archive=compact_landing(original, str(tmp_path)))
+    # A run that is repeated before the switch must not harm the archive that it reads.
+    for _ in range(2):
+        twice = Landing.scratch(spark, archive=compact_landing(once, str(tmp_path)))
     assert once.read().count() < original.read().count()
     assert rows_of(twice.read()) == rows_of(once.read())
     assert rows_of(build_facts(once.read())) == rows_of(build_facts(original.read()))

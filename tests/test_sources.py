@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from quotemill.plans.feeds import ingest_feed
 from quotemill.plans.quarantine import ACCEPTED, QUARANTINED, read_outcome
@@ -11,7 +12,7 @@ from quotemill.plans.upkeep import validate_landing
 from quotemill.sources.datasets import read_table
 from quotemill.sources.foreign_parquet import daily_figures, read_dated_parquet, read_file_sets
 from quotemill.sources.landing import Landing
-from quotemill.sources.panels import unpivot_columns
+from quotemill.sources.panels import PANEL_FIELDS, unpivot_columns
 from tests.builders import NAN, frame, january, rows_of
 
 
@@ -19,15 +20,22 @@ def test_a_typed_panel_keeps_its_tickers_and_empty_days(spark):
     schema = "Date date, `D.DE__Close` double, `D.DE__Adj Close` double, a__CLOSE int, note string"
     day = {"Date": january(5), "D.DE__Close": 2.0, "D.DE__Adj Close": 1.0, "a__CLOSE": 3}
     bars = unpivot_columns(frame(spark, schema, [day, {"Date": january(6)}]))
-    assert bars.columns == ["date", "ticker", "close", "adj_close"]
-    assert rows_of(bars) == [
-        (january(5), "D.DE", 2, 1),
-        (january(5), "a", 3, None),
-        (january(6), "D.DE", None, None),
-        (january(6), "a", None, None),
+    assert bars.columns == ["date", "ticker", *PANEL_FIELDS]
+    assert rows_of(bars, "date", "ticker", "close", "adj_close", "volume") == [
+        (january(5), "D.DE", 2, 1, None),
+        (january(5), "a", 3, 3, None),
+        (january(6), "D.DE", None, None, None),
+        (january(6), "a", None, None, None),
     ]
 
 
+def test_a_panel_that_is_adjusted_already_gets_no_adjusted_close(spark):
+    panel = frame(spark, "Date date, A__Close double", [{"A__Close": NAN}])
+    assert rows_of(unpivot_columns(panel)) == [(None, "A", None, None, None, None, None)]
+    with pytest.raises(ValueError, match="TICKER__Close"):
+        unpivot_columns(panel.select("Date"))
+
+
 def test_rejected_lines_keep_their_text_and_a_rerun_doubles_nothing(spark, odd_dir, warehouse):
     lines, table = read_table(spark, odd_dir, "feed_lines"), warehouse.table("bars")
     for _ in range(2):
