@@ -14,6 +14,7 @@ from quotemill.operators.dimension import labelled
 from quotemill.operators.indicators import LONG_FRAME, moving_average
 from quotemill.operators.marts import of_class
 from quotemill.operators.ranking import top_per_group, with_middle_values
+from quotemill.operators.totals import with_totals
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -102,14 +103,13 @@ def turnover_rollup(bars: DataFrame, dimension: DataFrame) -> DataFrame:
     monthly = bars.groupBy("ticker", "asset_class", _month()).agg(
         F.count("*").alias("bars"), F.sum(turnover()).alias("turnover")
     )
-    return (
-        labelled(monthly, dimension, "sector")
-        .rollup("asset_class", "sector", "month")
-        .agg(
-            F.sum("bars").alias("bars"),
-            F.count_distinct("ticker").alias("tickers"),
-            or_zero(F.sum("turnover")).alias("turnover"),
-        )
+    levels = ["asset_class", "sector", "month"]
+    return with_totals(
+        labelled(monthly, dimension, "sector"),
+        [levels, levels[:2], levels[:1]],
+        or_zero(F.sum("bars")).alias("bars"),
+        F.count_distinct("ticker").alias("tickers"),
+        or_zero(F.sum("turnover")).alias("turnover"),
     )
 
 

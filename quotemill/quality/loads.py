@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import relative_change, whole_series
-from quotemill.functions.values import has_number
+from quotemill.functions.values import has_number, or_zero
 from quotemill.operators.bars import BAR_KEY, with_close, with_date_and_close
 from quotemill.operators.ingest import listed_classes
+from quotemill.operators.totals import with_totals
 from quotemill.sources.landing import INCREMENTAL
 
 # A stored close may differ from the provider's by this share before it counts as drifted.
@@ -28,11 +29,13 @@ def batch_audit(raw: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    return per_ticker.groupingSets([levels, levels[:2], []], *levels).agg(
-        F.sum("row_count").alias("row_count"),
+    return with_totals(
+        per_ticker,
+        [levels, levels[:2]],
+        or_zero(F.sum("row_count")).alias("row_count"),
         F.count_distinct("ticker").alias("tickers"),
-        F.sum("rows_without_close").alias("rows_without_close"),
-        F.sum("rows_without_date").alias("rows_without_date"),
+        or_zero(F.sum("rows_without_close")).alias("rows_without_close"),
+        or_zero(F.sum("rows_without_date")).alias("rows_without_date"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )

@@ -39,7 +39,9 @@ def test_closes_read_four_columns_and_push_their_filters_down(plan_of):
     assert "PushedFilters: [IsNotNull(close), IsNotNull(date)]" in plan
 
 
-@pytest.mark.parametrize("name", ["sector_correlations", "turnover_concentration"])
+@pytest.mark.parametrize(
+    "name", ["sector_correlations", "turnover_concentration", "turnover_rollup", "batch_audit"]
+)
 def test_branches_share_one_scan(plan_of, name):
     assert len(re.findall(r"FileScan.*raw_prices", plan_of(name))) == 1
 

@@ -46,6 +46,11 @@ def test_a_load_without_a_close_is_no_revision(spark):
     ]
 
 
+def test_the_audit_of_an_empty_folder_has_a_total_of_zero(spark):
+    audit = loads.batch_audit(raw_frame(spark, []))
+    assert rows_of(audit, "load_kind", "row_count", "tickers") == [(None, 0, 0)]
+
+
 def test_adjustments_against_their_notices(spark):
     ratios = {"SPLIT": 0.5, "PAID": 0.9, "SILENT": 0.5, "IGNORED": 1.0, "WRONG": 0.25, "CALM": 1.0}
     friday, monday = datetime(2024, 1, 5), datetime(2024, 1, 8)
