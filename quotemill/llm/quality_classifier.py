@@ -2,7 +2,8 @@
 
 A text is the set of its hashed n-grams, of words and of word shapes. Shapes let the model carry
 what it learned about shouting, markup and stutter over to words that it never saw. Each indicator
-is scaled by its log-count ratio between the classes, and the vector to unit length.
+is scaled by its log-count ratio between the classes. Words and shapes are each brought to unit
+length, so that the many words of a long text do not drown its shapes.
 """
 
 import string
@@ -26,7 +27,9 @@ from quotemill.llm.arrays import (
 )
 from quotemill.llm.columns import bounded_sample, packed, unpacked, whole_text
 
-FEATURE_BITS = 20
+# The highest bit of a feature's number tells a shape from a word.
+FEATURE_BITS = 21
+_HASH_BITS = FEATURE_BITS - 1
 WORD_ORDER, SHAPE_ORDER = 2, 3
 _CALIBRATION_FOLDS = 3
 _MAX_EPOCHS, _TOLERANCE = 30, 0.05
@@ -45,10 +48,8 @@ class QualityModel:
 
     def margins(self, features: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
         """The signed distance of each text from the separating plane."""
-        scaled = self.ratios[features]
-        norms = np.sqrt(np.bincount(owners, scaled * scaled, n_texts))
-        sums = np.bincount(owners, scaled * self.weights[features], n_texts)
-        return sums / np.where(norms > 0, norms, 1) + self.bias
+        scaled = _scaled(self.ratios, features, owners)
+        return np.bincount(owners, scaled * self.weights[features], n_texts) + self.bias
 
     def score(self) -> Column:
         """The chance that the column ``text`` is of good quality."""
@@ -117,8 +118,8 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owners = words.owners.astype(np.uint64) << np.uint64(FEATURE_BITS)
     keys = np.concatenate(
         [
-            owners | (scrambled(hashes) >> np.uint64(64 - FEATURE_BITS))
-            for tokens, order in ((lowered, WORD_ORDER), (shapes, SHAPE_ORDER))
+            owners | family << _HASH_BITS | scrambled(hashes) >> np.uint64(64 - _HASH_BITS)
+            for family, (tokens, order) in enumerate([(lowered, WORD_ORDER), (shapes, SHAPE_ORDER)])
             for hashes in _ngram_hashes(tokens, places, order)
         ]
     ).view(np.int64)
@@ -151,6 +152,13 @@ def _feature_lists(texts: pa.Array) -> dict:
     return {"ids": list_array(features.astype(np.int32), np.bincount(owners, minlength=len(texts)))}
 
 
+def _scaled(ratios: np.ndarray, features: np.ndarray, owners: np.ndarray | int = 0) -> np.ndarray:
+    """The ratios of the features, with unit length per text and family."""
+    values, parts = ratios[features], 2 * owners + (features >> _HASH_BITS)
+    norms = np.sqrt(np.bincount(parts, values * values)).astype(np.float32)
+    return values / np.where(norms > 0, norms, 1)[parts]
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
@@ -177,7 +185,7 @@ def fit_support_vectors(rows: list[np.ndarray], signs: np.ndarray, cost: float)
     in place. The bias is the weight of a constant feature.
     """
     ratios = log_count_ratios(rows, signs)
-    vectors = [ratios[features] / (np.linalg.norm(ratios[features]) or 1) for features in rows]
+    vectors = [_scaled(ratios, features) for features in rows]
     weights, bias, multipliers = np.zeros_like(ratios), 0.0, np.zeros(len(rows))
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
