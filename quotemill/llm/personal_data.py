@@ -35,9 +35,7 @@ _PATTERNS = {
 }
 # What any match of a kind holds, to skip the other texts in one fast sweep.
 _CLUES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
-# A tagged span must hold at least this much to be of its kind.
-_LEAST_DIGITS = {"email": 0, "ip": 4, "card": 13, "phone": 7}
-_NEEDED_MARKS = {"email": "@", "ip": ".", "card": "", "phone": ""}
+_LEAST_CARD_DIGITS = 13
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
@@ -63,7 +61,7 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
         for index, span, valid in _pattern_matches(texts):
             if valid:
                 sure[index].append(span)
-            elif span.end - span.start >= _LEAST_DIGITS["card"]:
+            elif span.end - span.start >= _LEAST_CARD_DIGITS:
                 unsure[index].append(span._replace(kind=UNSURE))
         return {"spans": [own + clear_of(others, own) for own, others in zip(sure, unsure)]}
 
@@ -106,6 +104,18 @@ def _is_valid(kind: str, value: str) -> bool:
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def _possible_kinds(value: str) -> list[str]:
+    """What a tagged span can be at all. The tagger sees shapes well but cannot count digits."""
+    n_digits, is_number = len(_digits(value)), not re.search(r"[^\W\d]", value)
+    possible = {
+        "email": "@" in value.strip("@"),
+        "ip": is_number and value.count(".") == 3 and 4 <= n_digits <= 12,
+        "card": is_number and n_digits >= _LEAST_CARD_DIGITS,
+        "phone": is_number and 7 <= n_digits <= 15,
+    }
+    return [kind for kind in KINDS if possible[kind]]
+
+
 def _pattern_matches(texts: pa.Array) -> Iterator[tuple[int, Span, bool]]:
     """The text, span and validity of each leftmost, non-overlapping match of each kind."""
     for kind, pattern in _PATTERNS.items():
@@ -123,8 +133,9 @@ def _find(texts: pa.Array, tagger: Tagger | None) -> dict:
     if tagger:
         strings = python_strings(texts)
         for index, number, start, end in tagger.spans([symbols_of(text) for text in strings]):
-            kind, value = KINDS[number], strings[index][start:end]
-            if len(_digits(value)) >= _LEAST_DIGITS[kind] and _NEEDED_MARKS[kind] in value:
+            possible = _possible_kinds(strings[index][start:end])
+            if possible:
+                kind = KINDS[number] if KINDS[number] in possible else possible[0]
                 tagged[index].append(Span(kind, start, end, base=False))
     merged = (own + clear_of(added, own) if added else own for own, added in zip(base, tagged))
     return {"spans": [sorted(own, key=lambda s: (KINDS.index(s.kind), s.start)) for own in merged]}
