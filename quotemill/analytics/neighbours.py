@@ -23,35 +23,60 @@ from quotemill.session import checkpointed
 
 log = logging.getLogger(__name__)
 
-# Together these bound the sample that the centres are learned from to about 40,000 tickers.
-MAX_LISTS = 1_024
-SAMPLE_PER_LIST = 40
-
+# The exact search that measures the index is run for this many tickers, against all others.
 CALIBRATION_TICKERS = 400
-_TRAINING_PASSES = 10
+_TRAINING_PASSES = 3
+# Sums differ in their last digits from run to run. Rounded centres do not.
+_DECIMALS = 8
 _MATCHES = "ticker string, peer string, similarity double"
 
 
 @dataclass(frozen=True)
 class _Index:
-    """The lists' centres, a lower bound of their sizes and how many of them a ticker searches."""
+    """The lists' centres, their sizes and how many of them a ticker searches."""
 
     centres: np.ndarray
-    least_sizes: np.ndarray
+    sizes: np.ndarray
     probes: int = 1
 
     def nearest_first(self, profiles: np.ndarray) -> np.ndarray:
         return np.argsort(-(profiles @ self.centres.T), axis=1, kind="stable")
 
 
-def _train(profiles: np.ndarray, lists: int) -> _Index:
-    """Spherical k-means on a sample whose order is already random."""
-    centres = profiles[:lists].copy()
-    for _ in range(_TRAINING_PASSES):
-        np.add.at(centres, (profiles @ centres.T).argmax(axis=1), profiles)
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    homes = (profiles @ centres.T).argmax(axis=1)
-    return _Index(centres, np.bincount(homes, minlength=lists))
+def _list_sums(
+    index: _Index, seeding: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of each list's summed profiles, with its members counted in one more cell."""
+    lists, days = index.centres.shape
+    sums = np.zeros((lists, days + 1))
+    for batch in batches:
+        profiles = profile_matrix(batch, days)
+        homes = batch["seed"].to_numpy() if seeding else (profiles @ index.centres.T).argmax(axis=1)
+        np.add.at(sums, homes, np.column_stack([profiles, np.ones(len(profiles))]))
+    cells = np.flatnonzero(sums)
+    yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
+
+
+def _train(vectors: DataFrame, lists: int, days: int) -> _Index:
+    """Spherical k-means on all profiles, starting from lists dealt by hash.
+
+    The last pass only counts the members of the final lists.
+    """
+    seeded = vectors.withColumn("seed", F.pmod(F.xxhash64("ticker"), F.lit(lists)))
+    centres = np.zeros((lists, days))
+    for step in range(_TRAINING_PASSES + 1):
+        index = _Index(centres, np.zeros(lists))
+        totals = (
+            seeded.mapInArrow(partial(_list_sums, index, step == 0), "cell bigint, total double")
+            .groupBy("cell")
+            .agg(F.round(F.sum("total"), _DECIMALS).alias("total"))
+            .toArrow()
+        )
+        sums = np.zeros((lists, days + 1))
+        sums.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
+        lengths = np.linalg.norm(sums[:, :-1], axis=1, keepdims=True)
+        centres = sums[:, :-1] / np.where(lengths > 0, lengths, 1)
+    return replace(index, sizes=sums[:, -1])
 
 
 def _best_matches(days: int, peers: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
@@ -90,7 +115,8 @@ def _calibrated(
 
     true_peers = _ranked(vectors.mapInArrow(exact_search, f"{_MATCHES}, probe bigint"), peers)
     needed = true_peers.select("probe").toArrow()["probe"].to_numpy()
-    return replace(index, probes=int(np.quantile(needed, recall, method="higher")))
+    probes = np.quantile(needed, recall, method="higher") if len(needed) else 1
+    return replace(index, probes=int(probes))
 
 
 def _with_lists(
@@ -99,33 +125,31 @@ def _with_lists(
     """Add the lists to search, the ticker's own first, and enough to hold ``peers`` others."""
     for batch in batches:
         order = index.nearest_first(profile_matrix(batch, index.centres.shape[1]))
-        too_few = np.cumsum(index.least_sizes[order], axis=1) <= peers
+        too_few = np.cumsum(index.sizes[order], axis=1) <= peers
         counts = np.maximum(too_few.sum(axis=1) + 1, index.probes)
         lists = [nearest[:count] for nearest, count in zip(order, counts)]
         yield batch.append_column("lists", pa.array(lists, pa.list_(pa.int64())))
 
 
 def similar_assets(
-    bars: DataFrame, period: Period, peers: int = 5, recall: float = 0.97, list_size: int = 1_000
+    bars: DataFrame,
+    period: Period,
+    peers: int = 5,
+    recall: float = 0.97,
+    lists_per_root: float = 0.5,
 ) -> DataFrame:
     """Each ticker's ``peers`` most similar others, by the dot product of their return profiles.
 
-    About ``recall`` of the peers are the true ones, and every similarity is exact. Up to
-    ``list_size`` tickers there is one list and the search is exact.
+    About ``recall`` of the peers are the true ones, and every similarity is exact. There are
+    ``lists_per_root`` times as many lists as the square root of the number of tickers.
     """
     vectors = checkpointed(moving_vectors(bars, period))
-    lists = min(math.ceil(vectors.count() / list_size), MAX_LISTS)
-    if lists <= 1:
-        filed = vectors.withColumn("lists", F.array(F.lit(0)))
-    else:
-        sample_size = max(lists * SAMPLE_PER_LIST, CALIBRATION_TICKERS)
-        sample = vectors.orderBy(F.xxhash64("ticker")).limit(sample_size).toArrow()
-        index = _train(profile_matrix(sample, period.days), lists)
-        seekers = sample.take(np.arange(sample.num_rows)[-CALIBRATION_TICKERS:])
-        index = _calibrated(index, vectors, seekers, peers, recall)
-        log.info("Searching %d of %d lists per ticker", index.probes, lists)
-        schema = f"{vectors.schema.toDDL()}, lists array<bigint>"
-        filed = checkpointed(vectors.mapInArrow(partial(_with_lists, index, peers), schema))
+    lists = max(math.ceil(lists_per_root * math.sqrt(vectors.count())), 1)
+    seekers = vectors.orderBy(F.xxhash64("ticker", F.lit(1))).limit(CALIBRATION_TICKERS).toArrow()
+    index = _calibrated(_train(vectors, lists, period.days), vectors, seekers, peers, recall)
+    log.info("Searching %d of %d lists per ticker", index.probes, lists)
+    schema = f"{vectors.schema.toDDL()}, lists array<bigint>"
+    filed = checkpointed(vectors.mapInArrow(partial(_with_lists, index, peers), schema))
     matches = compare_in_tiles(
         filed.withColumn("list", F.explode("lists")).drop("lists"),
         filed.withColumn("list", F.get("lists", 0)).drop("lists"),

@@ -130,7 +130,8 @@ def rolling_value_at_risk(spark: SparkSession, data: Data) -> DataFrame:
 
 def value_at_risk_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each asset's value at risk was breached about as often as it should have been."""
-    return risk.value_at_risk_backtest(rolling_value_at_risk(spark, data))
+    bars = read_priced_bars(spark, data)
+    return risk.value_at_risk_backtest(rolling_value_at_risk(spark, data), bars.select("ticker"))
 
 
 def range_volatility(spark: SparkSession, data: Data) -> DataFrame:

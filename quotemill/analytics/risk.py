@@ -121,27 +121,31 @@ def value_at_risk(bars: DataFrame, frame: int = 250) -> DataFrame:
     return along_series(bars, estimates, ["close"], outputs)
 
 
-def value_at_risk_backtest(estimates: DataFrame, min_days: int = 100) -> DataFrame:
+def value_at_risk_backtest(
+    estimates: DataFrame, tickers: DataFrame, min_days: int = 100
+) -> DataFrame:
     """Kupiec's test (1995) of whether a ticker's 95% value at risk is breached on 5% of its days.
 
-    ``verdict`` is ``too_low`` or ``too_high`` where the likelihood ratio is significant at 5%.
+    ``verdict`` is ``too_low`` or ``too_high`` where the likelihood ratio is significant at 5%. Any
+    of the ``tickers`` with fewer than ``min_days`` estimates is ``too_short`` and has no ratio.
     """
     days, breaches = F.col("days"), F.col("breaches")
 
     def evidence(count: Column, expected_share: float) -> Column:
-        return or_zero(count * F.log(count / (days * expected_share)))
+        return or_zero(count * F.log(F.try_divide(count, days * expected_share)))
 
     ratio = 2 * (evidence(breaches, BREACH_SHARE) + evidence(days - breaches, 1 - BREACH_SHARE))
     verdict = (
-        F.when(ratio <= _CHI_SQUARED_95, "fits")
+        F.when(days < min_days, "too_short")
+        .when(ratio <= _CHI_SQUARED_95, "fits")
         .when(breaches / days > BREACH_SHARE, "too_low")
         .otherwise("too_high")
     )
     return (
-        estimates.groupBy("ticker")
-        .agg(F.count("*").alias("days"), F.count_if("breach").alias("breaches"))
-        .where(days >= min_days)
-        .withColumns({"likelihood_ratio": ratio, "verdict": verdict})
+        estimates.unionByName(tickers, allowMissingColumns=True)
+        .groupBy("ticker")
+        .agg(F.count("breach").alias("days"), F.count_if("breach").alias("breaches"))
+        .withColumns({"likelihood_ratio": F.when(days >= min_days, ratio), "verdict": verdict})
     )
 
 

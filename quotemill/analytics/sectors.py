@@ -10,8 +10,6 @@ from quotemill.operators.bars import around_period, log_returns
 from quotemill.operators.dimension import with_sector
 from quotemill.session import checkpointed, local_table
 
-MAX_SECTORS = 2_000
-
 _MAX_NEWTON_STEPS = 200
 
 
@@ -74,16 +72,30 @@ def equal_risk_weights(covariance: np.ndarray) -> np.ndarray:
 def risk_parity(bars: DataFrame, dimension: DataFrame, period: Period) -> DataFrame:
     """The sector weights at which each adds the same risk; a day without a return counts as 0.
 
-    The solver needs the table of sectors by days in one piece. That does not grow with the
-    tickers, and a dimension with more than :data:`MAX_SECTORS` sectors is refused as faulty.
+    Spark sums the products of every two sectors' returns. Only these sums reach the solver, and
+    their number depends on neither the tickers nor the days.
     """
     returns = checkpointed(sector_returns(around_period(bars, period.start, period.end), dimension))
-    if returns.count() > MAX_SECTORS * period.days:
-        raise ValueError(f"The dimension has more than {MAX_SECTORS} sectors.")
-    table = returns.toArrow().to_pandas()
-    series = table.pivot(index="date", columns="sector", values="mean_log_return").fillna(0.0)
-    series = series.loc[:, series.nunique() > 1]
-    weights = equal_risk_weights(series.cov().to_numpy()) if series.shape[1] else []
-    rows = zip(series.columns, series.std(), weights)
+    n_days, value = returns.select("date").distinct().count(), F.col("mean_log_return")
+    padding = F.when(F.count("*") < n_days, 0.0)
+    varies = F.least(F.min(value), padding) < F.greatest(F.max(value), padding)
+    totals = returns.groupBy("sector").agg(F.sum(value), varies.alias("varies")).where("varies")
+    sums = {sector: total for sector, total, _ in sorted(totals.collect())}
     schema = "sector string, volatility double, weight double"
+    if not sums:
+        return local_table(returns.sparkSession, [], schema)
+    series = returns.where(F.col("sector").isin(list(sums))).select("date", "sector", value)
+    products = (
+        series.toDF("date", "first", "a")
+        .join(series.toDF("date", "second", "b"), "date")
+        .groupBy("first", "second")
+        .agg(F.sum(F.col("a") * F.col("b")).alias("product"))
+        .toArrow()
+    )
+    centres = np.array(list(sums.values()))
+    covariance = -np.outer(centres, centres) / n_days
+    cells = (np.searchsorted(list(sums), products[side].to_pylist()) for side in (0, 1))
+    covariance[tuple(cells)] += products["product"].to_numpy()
+    covariance /= n_days - 1
+    rows = zip(sums, np.sqrt(np.diag(covariance)), equal_risk_weights(covariance))
     return local_table(returns.sparkSession, rows, schema)

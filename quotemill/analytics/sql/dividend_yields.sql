@@ -1,5 +1,6 @@
 WITH splits AS (
-    SELECT * FROM notices WHERE action_type = 'split' AND ex_date <= '2026-06-01'
+    SELECT * FROM notices WHERE action_type = 'split'
+      AND ex_date < (SELECT greatest(max(ingestion_date), DATE '2026-06-02') FROM priced_bars)
 ), dividends AS (
     SELECT paid.ticker, paid.amount / coalesce(product(splits.amount), 1) AS amount
     FROM notices paid LEFT JOIN splits ON splits.ticker = paid.ticker AND splits.ex_date > paid.ex_date

@@ -1,9 +1,9 @@
 SELECT ticker, date_trunc('month', date)::DATE AS month, count(span)::INT AS bars,
-       stddev_samp(log_return) AS close_to_close, sqrt(avg(span) / (4 * ln(2))) AS parkinson,
-       sqrt(avg(0.5 * span - (2 * ln(2) - 1) * body)) AS garman_klass
+       if(bars >= 10, stddev_samp(log_return), NULL) AS close_to_close,
+       if(bars >= 10, sqrt(avg(span) / (4 * ln(2))), NULL) AS parkinson,
+       if(bars >= 10, sqrt(avg(0.5 * span - (2 * ln(2) - 1) * body)), NULL) AS garman_klass
 FROM (SELECT *, low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high AS is_sound,
              CASE WHEN is_sound THEN pow(ln(high / low), 2) END AS span,
              CASE WHEN is_sound THEN pow(ln(close / open), 2) END AS body
       FROM priced_bars)
-GROUP BY ALL
-HAVING count(span) >= 10
+GROUP BY ticker, month

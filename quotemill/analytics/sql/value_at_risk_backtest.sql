@@ -4,12 +4,15 @@ WITH tested AS (
     FROM priced_bars
     QUALIFY number >= 252
 ), counts AS (
-    SELECT ticker, count(*) AS days, count(*) FILTER (breach) AS breaches FROM tested GROUP BY ticker
+    SELECT ticker, count(breach) AS days, count(*) FILTER (breach) AS breaches
+    FROM (SELECT DISTINCT ticker FROM priced_bars) LEFT JOIN tested USING (ticker)
+    GROUP BY ticker
 )
 SELECT *,
-       2 * (if(breaches = 0, 0, breaches * ln(breaches / days / 0.05))
-            + if(breaches = days, 0, (days - breaches) * ln((1 - breaches / days) / 0.95))) AS likelihood_ratio,
-       CASE WHEN likelihood_ratio <= 3.841 THEN 'fits'
+       CASE WHEN days >= 100 THEN
+           2 * (if(breaches = 0, 0, breaches * ln(breaches / days / 0.05))
+                + if(breaches = days, 0, (days - breaches) * ln((1 - breaches / days) / 0.95)))
+       END AS likelihood_ratio,
+       CASE WHEN days < 100 THEN 'too_short' WHEN likelihood_ratio <= 3.841 THEN 'fits'
             WHEN breaches > 0.05 * days THEN 'too_low' ELSE 'too_high' END AS verdict
 FROM counts
-WHERE days >= 100

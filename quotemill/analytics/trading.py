@@ -22,22 +22,26 @@ def range_volatility(bars: DataFrame, min_bars: int = 10) -> DataFrame:
 
     The estimators of Parkinson (1980) and of Garman and Klass (1980) need far fewer bars for the
     same precision, and a split or a bad close does not disturb them. They leave out the move
-    between one close and the next open, and use only bars whose range holds open and close.
+    between one close and the next open, and use only bars whose range holds open and close. A
+    month with fewer than ``min_bars`` of those keeps its row and has no estimates.
     """
     low, high = F.col("low"), F.col("high")
     is_sound = (low > 0) & F.col("open").between(low, high) & F.col("close").between(low, high)
     span = F.when(is_sound, log_change(high, low) ** 2)
     body = log_change("close", "open") ** 2
+    estimates = {
+        "close_to_close": F.stddev_samp("log_return"),
+        "parkinson": F.sqrt(F.avg(span) / (4 * math.log(2))),
+        "garman_klass": F.sqrt(F.avg(span / 2 - (2 * math.log(2) - 1) * body)),
+    }
+    is_enough = F.count(span) >= min_bars
     return (
         with_log_returns(bars)
         .groupBy("ticker", F.trunc("date", "month").alias("month"))
         .agg(
             F.count(span).cast("int").alias("bars"),
-            F.stddev_samp("log_return").alias("close_to_close"),
-            F.sqrt(F.avg(span) / (4 * math.log(2))).alias("parkinson"),
-            F.sqrt(F.avg(span / 2 - (2 * math.log(2) - 1) * body)).alias("garman_klass"),
+            *(F.when(is_enough, estimate).alias(name) for name, estimate in estimates.items()),
         )
-        .where(F.col("bars") >= min_bars)
     )
 
 
@@ -89,11 +93,13 @@ def liquidity(bars: DataFrame) -> DataFrame:
 def dividend_yields(bars: DataFrame, actions: DataFrame, report_date: date) -> DataFrame:
     """The dividends of the 365 days through the report date, over the last close until then.
 
-    Both are put on today's share count: a dividend by the splits since its ex-date, the close by
-    those that its load did not know. Only tickers that paid and have a close get a row.
+    Both are put on today's share count, that of the newest load, also for a past report date: a
+    dividend by the splits since its ex-date, the close by those that its load did not know. Only
+    tickers that paid and have a close get a row.
     """
     before = report_date + timedelta(1)
-    splits = valid_notices(actions, "split", before)
+    newest_load = bars.agg(F.max("ingestion_date")).first()[0] or before
+    splits = valid_notices(actions, "split", max(before, newest_load))
     paid = valid_notices(actions, "dividend", before).where(
         F.col("ex_date") >= before - timedelta(365)
     )

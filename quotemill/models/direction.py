@@ -12,13 +12,15 @@ from quotemill.operators.indicators import LONG_FRAME, with_indicators
 from quotemill.session import checkpointed, local_table
 
 FEATURES = ("last_move", "short_trend", "long_trend", "is_frozen")
-MIN_TRAINING_BARS = 1_000
 _MAX_MOVE = 4.0
 
+# Signals are faint, so a model starts as if this many bars had shown even odds.
+_RIDGE = 100.0
+
 # The slope of the logistic curve at even odds is a quarter.
 _LOG_ODDS_PER_CHANCE = 4
 
-_MODELS = "month date, coefficients array<double>, base_rate double"
+_MODELS = "month date, coefficients array<double>, base_rate double, training_bars bigint"
 
 
 def _examples(bars: DataFrame) -> DataFrame:
@@ -65,17 +67,17 @@ def _monthly_models(examples: DataFrame) -> DataFrame:
     models = []
     for start in sorted({row.month for row in sums}):
         known = [row.sums for row in sums if row.known_in and row.known_in < start]
-        products = linear.product_matrix(np.sum(known, axis=0)) if known else np.zeros((1, 1))
-        if products[0, 0] >= MIN_TRAINING_BARS:
-            base_rate = 0.5 + products[0, -1] / products[0, 0]
-            models.append((start, linear.solve(products), base_rate))
+        products = linear.product_matrix(sum(known, np.zeros(len(sums[0].sums))))
+        base_rate = 0.5 + products[0, -1] / max(products[0, 0], 1)
+        models.append((start, linear.solve(products, _RIDGE), base_rate, int(products[0, 0])))
     return local_table(examples.sparkSession, models, _MODELS)
 
 
 def next_bar_direction(bars: DataFrame) -> DataFrame:
     """Per bar: ``up_probability``, the earlier share of rises and, once known, ``went_up``.
 
-    Every probability is out of sample. The first months, which only serve to learn, have no rows.
+    Every bar after a ticker's first 30 has a row, and every probability is out of sample. It comes
+    from ``training_bars`` earlier outcomes; the fewer they are, the nearer it stays to even odds.
     """
     examples = checkpointed(_examples(bars))
     log_odds = _LOG_ODDS_PER_CHANCE * linear.predict(FEATURES, F.col("coefficients"))
@@ -83,7 +85,7 @@ def next_bar_direction(bars: DataFrame) -> DataFrame:
         examples.withColumn("month", F.trunc("date", "month"))
         .join(F.broadcast(_monthly_models(examples)), "month")
         .withColumn("up_probability", 1 / (1 + F.exp(-log_odds)))
-        .select(*BAR_KEY, "month", "up_probability", "base_rate", "went_up")
+        .select(*BAR_KEY, "month", "up_probability", "base_rate", "went_up", "training_bars")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.recursions import along_series, decayed_sums
 
+# Fewer returns cannot tell clustering from chance.
 MIN_RETURNS = 100
 MAX_PERSISTENCE = 0.999
 
@@ -45,13 +46,14 @@ def _most_likely(squares: np.ndarray) -> tuple[float, float]:
 
 def _fit_series(close: np.ndarray) -> dict[str, np.ndarray]:
     returns = np.diff(np.log(close))
-    if len(returns) < MIN_RETURNS:
-        return dict.fromkeys(_OUTPUTS, returns[:0])
+    if not len(returns):
+        return dict.fromkeys([*_OUTPUTS, "is_fitted"], returns)
+    is_fitted = len(returns) >= MIN_RETURNS
     sizes = np.abs(returns - np.median(returns))
     squares = np.minimum(sizes, _OUTLIER_MULTIPLE * np.quantile(sizes, 0.9)) ** 2
     level = squares.mean()
     squares = squares / level if level else np.ones_like(squares)
-    alpha, beta = _most_likely(squares)
+    alpha, beta = _most_likely(squares) if is_fitted else (0.0, 0.0)
     variances = level * _relative_variances(squares, np.array([alpha]), np.array([beta]))[0, 0]
     return {
         "log_return": returns,
@@ -60,16 +62,18 @@ def _fit_series(close: np.ndarray) -> dict[str, np.ndarray]:
         "omega": np.full_like(returns, level * (1 - alpha - beta)),
         "alpha": np.full_like(returns, alpha),
         "beta": np.full_like(returns, beta),
+        "is_fitted": np.full(len(returns), is_fitted),
     }
 
 
 def garch_volatility(bars: DataFrame) -> DataFrame:
-    """Per bar of each ticker with 100 returns or more: the volatility expected for it and the next.
+    """Per bar with a return: the volatility expected for it and for the next.
 
     The variance of the next bar is ``omega + alpha * return**2 + beta * variance``. The parameters
-    are fitted on the ticker's whole history and repeated on all its rows.
+    are fitted on the ticker's whole history and repeated on all its rows. With under 100 returns
+    ``is_fitted`` is false, ``alpha`` and ``beta`` are 0, and the volatility is constant.
     """
     outputs = ", ".join(f"{name} double" for name in _OUTPUTS)
-    fitted = along_series(bars, _fit_series, ["close"], outputs)
+    fitted = along_series(bars, _fit_series, ["close"], f"{outputs}, is_fitted boolean")
     long_run_variance = F.col("omega") / (1 - F.col("alpha") - F.col("beta"))
     return fitted.withColumn("long_run_volatility", F.sqrt(long_run_variance))

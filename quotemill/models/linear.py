@@ -34,9 +34,9 @@ def product_matrix(sums: Sequence[float]) -> np.ndarray:
     return matrix + np.triu(matrix, 1).T
 
 
-def solve(products: np.ndarray) -> list[float]:
+def solve(products: np.ndarray, ridge: float = RIDGE) -> list[float]:
     """The intercept and slopes that explain the last column by the others; all 0 without rows."""
-    normal = products[:-1, :-1] + RIDGE * np.eye(len(products) - 1)
+    normal = products[:-1, :-1] + ridge * np.eye(len(products) - 1)
     return np.linalg.solve(normal, products[:-1, -1]).round(_DECIMALS).tolist()
 
 

@@ -80,9 +80,9 @@ def test_factor_loadings_equal_a_singular_value_decomposition(bars, profiles):
     np.testing.assert_allclose(loadings.explained_share, (expected**2).mean())
 
 
-@pytest.mark.parametrize("list_size, least_recall", [(1_000, 1), (20, 0.95), (2, 0.95)])
-def test_peers_are_nearly_all_the_true_ones(bars, profiles, list_size, least_recall):
-    found = neighbours.similar_assets(bars, PERIOD, list_size=list_size).toPandas()
+@pytest.mark.parametrize("lists_per_root, least_recall", [(0.01, 1), (0.5, 0.95), (5, 0.95)])
+def test_peers_are_nearly_all_the_true_ones(bars, profiles, lists_per_root, least_recall):
+    found = neighbours.similar_assets(bars, PERIOD, lists_per_root=lists_per_root).toPandas()
     similarity = (profiles.T @ profiles).mask(np.eye(profiles.shape[1], dtype=bool))
     fifth_best = similarity.apply(lambda column: column.nlargest(5).iloc[-1])
     true = np.array([similarity.at[pair] for pair in zip(found.ticker, found.peer)])

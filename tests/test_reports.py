@@ -3,8 +3,6 @@
 import math
 from datetime import date, datetime
 
-import pytest
-
 from quotemill.analytics import indices, market, performance, risk, sectors, technical, trading
 from quotemill.analytics.vectors import Period
 from quotemill.operators.bars import around_period
@@ -139,9 +137,12 @@ def test_a_period_keeps_one_earlier_close_however_old(spark):
     ]
 
 
-def test_risk_parity_refuses_more_sectors_than_it_can_hold(spark, monkeypatch):
-    monkeypatch.setattr(sectors, "MAX_SECTORS", 1)
-    bars = bars_frame(spark, {"A": [1, 2, 3], "B": [3, 1, 2]})
-    dimension = frame(spark, REF_ASSETS, [{"ticker": name, "sector": name} for name in "AB"])
-    with pytest.raises(ValueError, match="sectors"):
-        sectors.risk_parity(bars, dimension, Period(january(2), january(3)))
+def test_risk_parity_has_a_row_for_every_sector_that_moves(spark):
+    """Each sector moves on a day of its own, by 1, 2, 3 and so on; the flat one has no risk."""
+    closes = {f"S{n:02}": [NAN] * n + [1, math.exp(n + 1)] for n in range(40)} | {"FLAT": [1, 1]}
+    dimension = frame(spark, REF_ASSETS, [{"ticker": name, "sector": name} for name in closes])
+    period = Period(january(2), date(2024, 3, 1))
+    weights = sectors.risk_parity(bars_frame(spark, closes), dimension, period)
+    assert rows_of(weights, "sector", "volatility") == [
+        (f"S{n:02}", round((n + 1) / math.sqrt(40), 6)) for n in range(40)
+    ]
