@@ -10,26 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS
-from quotemill.operators.bars import priced_bars
 from quotemill.plans import daily, dimension, facts, feeds, loads, marts, reports, upkeep
 from quotemill.plans.merge import MergedFacts
 from quotemill.registry import Query, named_queries, named_reports, with_settings
 from quotemill.session import build_session
 from quotemill.sources.datasets import read_files, read_folder, stream_files
 from quotemill.sources.feeds import LINE_PARSERS, read_feed_files
-from quotemill.sources.landing import Landing
+from quotemill.sources.landing import HISTORICAL, INCREMENTAL, Batch, Landing
 from quotemill.sources.panels import read_panel_files
 from quotemill.sources.provider import Provider
 from quotemill.sources.tables import Table, Warehouse
-from quotemill.streaming import boards, by_day, records
+from quotemill.streaming import boards, by_hour, records
 from quotemill.streaming.refresh import refresh_on_arrival
 from quotemill.streaming.sinks import StreamRun
 
 FEED_TABLES = {
-    "daily-bars": by_day.maintain_daily_bars,
-    "sliding-volume": by_day.maintain_sliding_volume,
-    "sessions": by_day.maintain_sessions,
-    "source-comparison": by_day.maintain_comparison,
+    "daily-bars": by_hour.maintain_daily_bars,
+    "sliding-volume": by_hour.maintain_sliding_volume,
+    "sessions": by_hour.maintain_sessions,
+    "source-comparison": by_hour.maintain_comparison,
     "latest-prices": boards.maintain_latest_prices,
 }
 
@@ -63,6 +62,14 @@ _OPTIONS = {
     "delivered-on": {"help": "read --input as text files that came on this day", **_DAY},
     "line-format": {"required": True, "choices": tuple(LINE_PARSERS)},
     "kind": {"required": True, "choices": tuple(FEED_TABLES)},
+    "ingestion-date": {"required": True, "help": "the run date of the load", **_DAY},
+    "load-kind": {"required": True, "choices": (HISTORICAL, INCREMENTAL)},
+    "model": {"required": True, "help": "name of the reporting model"},
+    "asset-classes": {"default": ["crypto"], "nargs": "+", "choices": schemas.ASSET_CLASSES},
+    "stored-as": {"default": "table", "choices": tuple(map(str, marts.Materialization))},
+    "target": {"help": "a fixed folder for the table, which any reader can open"},
+    "target-format": {"default": "parquet", "help": "any of Spark's formats"},
+    "target-options": {"default": [], "nargs": "+", "metavar": "KEY=VALUE"},
     "checkpoint": {"required": True, "help": "where the stream keeps its progress"},
     "interval": {"help": "keep running, such as '1 minute'; by default stop when all is handled"},
     "data": {"required": True, "help": "folder with the input tables as NAME.parquet"},
@@ -76,6 +83,7 @@ _LANDING = ("landing", "archive")
 _LOAD = ("provider", "universe", "format", "wide", "tickers", "run-date", *_LANDING)
 _WAREHOUSE = ("warehouse", "database")
 _TABLES = (*_WAREHOUSE, "facts", "dimension", "mart")
+_TARGET = ("target", "target-format", "target-options")
 _STREAM = ("checkpoint", "interval")
 _QUERY_SETTINGS = ("run-date?", "report-date", "benchmark")
 
@@ -122,6 +130,16 @@ class Job:
     def live_feed(self) -> DataFrame:
         return stream_files(self.spark, self.args.input, schemas.INTRADAY_BARS)
 
+    @property
+    def feed_lines(self) -> DataFrame:
+        args = self.args
+        if args.delivered_on:
+            if not args.line_format:
+                raise SystemExit("Text files need a --line-format.")
+            return read_feed_files(self.spark, args.input, args.line_format, args.delivered_on)
+        lines = self.read_input(schemas.FEED_LINES)
+        return lines.where(lines.file_format == args.line_format) if args.line_format else lines
+
     def read_input(self, schema: str) -> DataFrame:
         return read_files(self.spark, self.args.input, schema)
 
@@ -135,6 +153,12 @@ class Job:
         given = {key: value for key, value in settings.items() if value is not None}
         return with_settings(queries[name], given)
 
+    def hand_over(self, rows: DataFrame) -> None:
+        if self.args.save_to:
+            rows.write.parquet(self.args.save_to)
+        else:
+            rows.show(truncate=False)
+
     def report_load(self, load: loads.LoadReport) -> None:
         if self.args.skipped_report:
             load.skipped.write.csv(self.args.skipped_report, header=True)
@@ -208,12 +232,21 @@ def load_panels(job: Job) -> None:
 @command("input", "delivered-on", "line-format", *_WAREHOUSE, "table")
 def ingest_feed(job: Job) -> None:
     """Parse delivered JSON or CSV lines, and quarantine those that cannot be used."""
-    args = job.args
-    if args.delivered_on:
-        lines = read_feed_files(job.spark, args.input, args.line_format, args.delivered_on)
-    else:
-        lines = job.read_input(schemas.FEED_LINES)
-    feeds.ingest_feed(lines, args.line_format, job.table)
+    feeds.ingest_feeds(job.feed_lines, job.table)
+
+
+@command("input", "delivered-on", "line-format?", "universe", *_LANDING, *_TABLES, "table")
+def land_feeds(job: Job) -> None:
+    """Land delivered lines in --table, and rebuild the facts with their bars filling the gaps."""
+    universe = read_files(job.spark, job.args.universe, schemas.ASSET_UNIVERSE)
+    unlisted = feeds.land_feeds(job.feed_lines, universe, job.landing, job.table, job.tables.facts)
+    job.warehouse.table(f"{job.args.table}_unlisted").replace(unlisted)
+
+
+@command(*_LANDING, "save-to")
+def journal(job: Job) -> None:
+    """Show what each load did with each ticker."""
+    job.hand_over(job.landing.read_journal())
 
 
 @command(*_LANDING, *_TABLES, "as-of")
@@ -228,6 +261,13 @@ def merge(job: Job) -> None:
     MergedFacts(job.landing, job.tables.facts).merge_new_loads(job.args.as_of)
 
 
+@command("ingestion-date", "load-kind", *_LANDING, *_TABLES)
+def withdraw(job: Job) -> None:
+    """Take a bad load out of the landing folder and roll the facts back to the other loads."""
+    batch = Batch(job.args.ingestion_date, job.args.load_kind)
+    MergedFacts(job.landing, job.tables.facts).withdraw(batch)
+
+
 @command("dimension-csv", *_TABLES)
 def seed(job: Job) -> None:
     """Replace the dimension table from CSV."""
@@ -252,6 +292,18 @@ def publish(job: Job) -> None:
     marts.publish_mart(*job.tables, job.args.asset_class)
 
 
+@command("model", "asset-classes", "stored-as", *_TARGET, *_TABLES)
+def publish_model(job: Job) -> None:
+    """Publish a reporting model as a table, also at a fixed --target, or as a view."""
+    args, (stored, labels, _) = job.args, job.tables
+    options = dict(option.split("=", 1) for option in args.target_options)
+    target = args.target and marts.Target(args.target, args.target_format, options)
+    model = marts.Model(args.model, args.asset_classes, args.stored_as, target)
+    rows = marts.publish_model(stored, labels, job.warehouse, model)
+    if args.stored_as == marts.Materialization.EPHEMERAL:
+        rows.show(truncate=False)
+
+
 @command(*_TABLES, "asset-class")
 def check(job: Job) -> None:
     """Test the facts, the dimension and the mart, and fail if a job has left them wrong."""
@@ -289,7 +341,7 @@ def watch(job: Job) -> None:
 @command(*_LANDING, *_WAREHOUSE, "table", *_STREAM)
 def watch_indicators(job: Job) -> None:
     """Keep each ticker's current indicators as batches land."""
-    boards.maintain_latest_indicators(job.landing.stream(), job.table, job.stream_run)
+    boards.maintain_latest_indicators(job.landing, job.table, job.stream_run)
 
 
 @command("input", "output", *_STREAM)
@@ -310,7 +362,7 @@ def alert(job: Job) -> None:
     """Write an alert for each live price far from the last daily close, which --table keeps."""
     records.raise_price_alerts(
         job.live_feed,
-        lambda: priced_bars(job.landing.read()),
+        job.landing,
         job.table,
         records.alert_folder(job.spark, job.args.output),
         job.stream_run,
@@ -320,11 +372,7 @@ def alert(job: Job) -> None:
 @command("name", "data", *_QUERY_SETTINGS, "save-to")
 def query(job: Job) -> None:
     """Run a named query on a data folder."""
-    rows = job.find(job.args.name, named_queries())(job.spark, job.args.data)
-    if job.args.save_to:
-        rows.write.parquet(job.args.save_to)
-    else:
-        rows.show(truncate=False)
+    job.hand_over(job.find(job.args.name, named_queries())(job.spark, job.args.data))
 
 
 @command()

@@ -1,10 +1,12 @@
 """DuckDB statements of what the queries return, which the tests compare them with.
 
 A query's statement is ``sql/<function name>.sql`` beside its module. It runs on views named after
-the input tables and may use the relations of ``shared_relations.sql``.
+the input tables and may use the relations of ``shared_relations.sql``. ``{{name}}`` stands for
+another statement of the same folder.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -16,4 +18,9 @@ def equivalent_sql(query: Callable) -> str | None:
     statement = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
     if not statement.exists():
         return None
-    return f"{_SHARED_RELATIONS.read_text()}SELECT * FROM (\n{statement.read_text()})"
+    body = re.sub(
+        r"\{\{(\w+)\}\}",
+        lambda other: f"({statement.with_stem(other[1]).read_text()})",
+        statement.read_text(),
+    )
+    return f"{_SHARED_RELATIONS.read_text()}SELECT * FROM (\n{body})"

@@ -81,13 +81,16 @@ def correlation(x: Column | str, y: Column | str) -> Column:
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
 
 
-def candle(time: str) -> list[Column]:
-    """Aggregates: bars rolled up into one, each value ignoring the nulls of its own column."""
+def candle(time: str, parts: str | None = None) -> list[Column]:
+    """Aggregates: bars rolled up into one, each value ignoring the nulls of its own column.
+
+    For bars that are roll-ups themselves, ``parts`` names the count of the bars in each.
+    """
     return [
         F.min_by("open", F.when(F.col("open").isNotNull(), F.col(time))).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", time).alias("close"),
         F.sum(F.col("volume").cast("double")).alias("volume"),
-        F.count("*").cast("int").alias("bars"),
+        (F.sum(parts) if parts else F.count("*")).cast("int").alias("bars"),
     ]

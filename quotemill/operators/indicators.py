@@ -44,6 +44,20 @@ def within_reach_of(changed: Column) -> Column:
     return F.bool_or(changed).over(last_bars(INDICATOR_REACH + 1))
 
 
+def rolled_back_facts(old: DataFrame, current: DataFrame) -> DataFrame:
+    """Each old fact as ``removed``, ``reverted`` to another close or ``kept``, as it is now."""
+    before = old.select(F.struct(*BAR_KEY).alias("bar"), F.col("close").alias("old_close"))
+    after = current.select(F.struct(*BAR_KEY).alias("bar"), "close", *INDICATOR_COLUMNS)
+    change_type = (
+        F.when(F.col("close").isNull(), "removed")
+        .when(F.col("close") != F.col("old_close"), "reverted")
+        .otherwise("kept")
+    )
+    return before.join(after, "bar", "left").select(
+        "bar.*", change_type.alias("change_type"), "old_close", "close", *INDICATOR_COLUMNS
+    )
+
+
 def changed_facts(old: DataFrame, current: DataFrame) -> DataFrame:
     """The current facts that a refresh ``added``, ``revised`` or ``affected`` by an earlier bar.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.days import lookback_start, to_day
 from quotemill.functions.values import number, or_zero
-from quotemill.schemas import ASSET_CLASSES, RAW_COLUMNS, VALUE_COLUMNS
+from quotemill.schemas import ASSET_CLASSES, PRICE_COLUMNS, RAW_COLUMNS, VALUE_COLUMNS
+from quotemill.session import checkpointed
 
 _DAY_COLUMNS = ("date", "ingestion_date")
 _NUMBER_COLUMNS = (*VALUE_COLUMNS, "adj_close")
@@ -70,6 +71,36 @@ def tag_daily_loads(bars: DataFrame, run_dates: Sequence[date], lookback_days: i
     return bars.withColumn("ingestion_date", F.explode(covering))
 
 
+def undo_later_adjustments(
+    loads: DataFrame, delivered: DataFrame, run_dates: Sequence[date]
+) -> DataFrame:
+    """Put the adjusted bars of past ``run_dates`` on the scale that prices had on those days.
+
+    The ratio of adjusted to traded close in a ticker's last row before a day holds exactly the
+    adjustments that came later. Each row is summed up for the first run date after it only.
+    """
+    delivered = normalize_column_names(delivered)
+    if "adj_close" not in delivered.columns:
+        return loads
+    close, adj_close = number("close"), number("adj_close")
+    next_run = F.get(F.filter(F.lit(sorted(run_dates)), lambda run: to_day("date") < run), 0)
+    latest = F.max(F.struct("date", (adj_close / close).alias("ratio")))
+    ratios = (
+        delivered.where((close > 0) & (adj_close > 0) & (to_day("date") < max(run_dates)))
+        .groupBy("ticker", next_run.alias("run"))
+        .agg(latest["ratio"].alias("ratio"))
+        .groupBy("ticker")
+        .agg(F.collect_list(F.struct("run", "ratio")).alias("ratios"))
+    )
+    earlier = F.filter("ratios", lambda known: known["run"] <= F.col("ingestion_date"))
+    ratio = F.coalesce(F.array_max(earlier)["ratio"], F.lit(1.0))
+    return (
+        loads.join(checkpointed(ratios), "ticker", "left")
+        .withColumns({name: F.col(name) / ratio for name in PRICE_COLUMNS})
+        .drop("ratios")
+    )
+
+
 def listed_class(asset_class: Column) -> Column:
     """Aggregate: the class that counts for a symbol which stands in several lists."""
     classes = F.lit(list(ASSET_CLASSES))
@@ -92,6 +123,28 @@ def screen_tickers(bars: DataFrame, universe: DataFrame, per: Sequence[str] = ()
     ``reason`` is null for a ticker that does, else ``absent``, ``empty`` or ``unclassified``.
     ``per`` names columns, such as a file or a load, within which a ticker is screened on its own.
     """
+    return _screened(bars, listed_classes(universe), per)
+
+
+def screen_loads(
+    bars: DataFrame, universe: DataFrame, run_dates: Sequence[date], per: Sequence[str]
+) -> DataFrame:
+    """Like :func:`screen_tickers`, but a listed ticker can be absent from each of several loads."""
+    due = F.explode(F.lit(list(run_dates)).cast("array<date>"))
+    return _screened(bars, listed_classes(universe).withColumn("ingestion_date", due), per)
+
+
+def journal_entries(screened: DataFrame, load_kind: str) -> DataFrame:
+    """One ``outcome`` per load and ticker. A ticker has landed if it did so from any file."""
+    outcome = F.when(F.bool_or(F.col("reason").isNull()), "landed").otherwise(F.max("reason"))
+    return screened.groupBy(F.lit(load_kind).alias("load_kind"), "ingestion_date", "ticker").agg(
+        outcome.alias("outcome"),
+        F.max("asset_class").alias("asset_class"),
+        F.sum("provider_rows").alias("provider_rows"),
+    )
+
+
+def _screened(bars: DataFrame, listed: DataFrame, per: Sequence[str]) -> DataFrame:
     delivered = bars.groupBy(*per, "ticker").agg(
         F.count("*").alias("provider_rows"), F.bool_or(has_value()).alias("has_value")
     )
@@ -100,7 +153,8 @@ def screen_tickers(bars: DataFrame, universe: DataFrame, per: Sequence[str] = ()
         .when(~F.col("has_value"), "empty")
         .when(F.col("asset_class").isNull(), "unclassified")
     )
-    return delivered.join(listed_classes(universe), "ticker", "full").select(
+    keys = [name for name in listed.columns if name != "asset_class"]
+    return delivered.join(listed, keys, "full").select(
         *per,
         "ticker",
         reason.alias("reason"),

@@ -1,6 +1,6 @@
-"""What can be derived from short bars, as batch transformations that streams apply by day."""
+"""What can be derived from short bars, as batch transformations that streams apply by hour."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ SESSION_GAP_MINUTES = 30
 DIVERGENCE_TOLERANCE = 0.01
 AGREED = "agreed"
 
+_FIRST_DAY = date(1970, 1, 1)
+
 
 def dated_feed(feed: DataFrame) -> DataFrame:
     """The feed with NaN as null and with ``date``, the UTC day of each bar."""
@@ -27,6 +29,21 @@ def dated_feed(feed: DataFrame) -> DataFrame:
     return feed.withColumns(numbers).withColumn("date", to_day("bar_time"))
 
 
+def hour_number(time: str) -> Column:
+    """The hours since 1970 of a time in UTC."""
+    return F.unix_date(to_day(time)) * 24 + F.hour(time)
+
+
+def day_of_hour(hour: int) -> date:
+    """The day of an :func:`hour_number`."""
+    return _FIRST_DAY + timedelta(hour // 24)
+
+
+def hours_of_day(day: date) -> range:
+    """The :func:`hour_number` of each hour of a day."""
+    return range((day - _FIRST_DAY).days * 24, ((day - _FIRST_DAY).days + 1) * 24)
+
+
 def newest_version_first() -> list[Column]:
     """The order in which the revisions of a bar count."""
     return [F.desc("received_at"), F.desc("bar_id")]
@@ -43,6 +60,16 @@ def daily_bars(feed: DataFrame) -> DataFrame:
     return current_bars(feed).groupBy("ticker", "source", "date").agg(*candle("bar_time"))
 
 
+def hourly_bars(feed: DataFrame) -> DataFrame:
+    """Open, high, low, close and volume per ticker, source and ``hour``."""
+    return current_bars(feed).groupBy("ticker", "source", "date", "hour").agg(*candle("bar_time"))
+
+
+def daily_from_hourly(hourly: DataFrame) -> DataFrame:
+    """The :func:`daily_bars` from the :func:`hourly_bars`."""
+    return hourly.groupBy("ticker", "source", "date").agg(*candle("hour", parts="bars"))
+
+
 def sliding_volume(feed: DataFrame) -> DataFrame:
     """Volume and volume-weighted price per ticker over an hour that slides by quarter hours."""
     window = F.window("bar_time", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
@@ -55,7 +82,7 @@ def sliding_volume(feed: DataFrame) -> DataFrame:
             or_zero(F.sum(volume)).alias("volume"),
             (F.sum(F.col("close") * volume) / F.sum(volume)).alias("vwap"),
         )
-        .withColumn("date", to_day("window_start"))
+        .withColumn("hour", hour_number("window_start"))
     )
 
 
@@ -79,26 +106,26 @@ def _joined_spans(spans: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def daily_sessions(feed: DataFrame) -> DataFrame:
-    """Unbroken stretches of each feed, cut at midnight.
+def hourly_sessions(feed: DataFrame) -> DataFrame:
+    """Unbroken stretches of each feed, cut at each full ``hour``.
 
     No pause fits into a slot as long as the gap, so bars are summed up per slot before any window.
     """
     slots = (
         feed.where(F.col("bar_time").isNotNull())
-        .groupBy("ticker", "source", "date", floor_minutes("bar_time", SESSION_GAP_MINUTES))
+        .groupBy("ticker", "source", "hour", floor_minutes("bar_time", SESSION_GAP_MINUTES))
         .agg(
             F.min("bar_time").alias("first_bar_time"),
             F.max("bar_time").alias("last_bar_time"),
             F.count_distinct("bar_time").alias("bars"),
         )
     )
-    return _joined_spans(slots, "date").drop("pause_seconds")
+    return _joined_spans(slots, "hour").drop("pause_seconds")
 
 
-def whole_sessions(daily: DataFrame) -> DataFrame:
-    """Join the sessions of successive days, and add the pause before each."""
-    return _joined_spans(daily)
+def whole_sessions(hourly: DataFrame) -> DataFrame:
+    """Join the sessions of successive hours, and add the pause before each."""
+    return _joined_spans(hourly)
 
 
 def compared_sources(feed: DataFrame, first: str = "feed_a", second: str = "feed_b") -> DataFrame:
@@ -118,7 +145,7 @@ def compared_sources(feed: DataFrame, first: str = "feed_a", second: str = "feed
     return (
         feed.dropna(subset=["bar_time", "close"])
         .where(F.col("source").isin(first, second))
-        .groupBy("ticker", "bar_time", "date")
+        .groupBy("ticker", "bar_time", "hour")
         .agg(current_close(first).alias("close_a"), current_close(second).alias("close_b"))
-        .select("ticker", "bar_time", status.alias("status"), a, b, "date")
+        .select("ticker", "bar_time", status.alias("status"), a, b, "hour")
     )

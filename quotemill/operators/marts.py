@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.days import weekday_name
 from quotemill.functions.tickers import ticker_short
 from quotemill.functions.values import non_empty, round_price
+from quotemill.schemas import ASSET_CLASSES
 
 
 def of_class(facts: DataFrame, asset_class: str) -> DataFrame:
@@ -44,3 +45,23 @@ def class_mart(
 ) -> DataFrame:
     """Close, volume, moving averages, sub-class and weekday for each fact of one class."""
     return mart_columns(join_sub_class(of_class(facts, asset_class), dimension), leading)
+
+
+def class_mart_sql(
+    facts: str, dimension: str, asset_classes: Sequence[str], leading: Sequence[str] = ()
+) -> str:
+    """:func:`class_mart` for several classes as a query on table names, which a view can keep."""
+    if not set(asset_classes) <= set(ASSET_CLASSES):
+        raise ValueError(f"The asset classes are {ASSET_CLASSES}.")
+    return f"""
+        WITH labelled AS (
+            SELECT facts.*, nullif(labels.sub_asset_class, '') AS sub_asset_class
+            FROM {facts} facts LEFT JOIN {dimension} labels ON facts.ticker = labels.ticker
+        )
+        SELECT {"".join(f"{name}, " for name in leading)}date, round(close, 4) AS close_price,
+               volume, ma_30 AS moving_average_30d, ma_7 AS moving_average_7d,
+               substring_index(ticker, '-', 1) AS ticker_short, sub_asset_class,
+               date_format(date, 'EEEE') AS day_of_week_name
+        FROM labelled
+        WHERE asset_class IN ({", ".join(map(repr, asset_classes))})
+    """

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS
 from quotemill.plans.dimension import seed_dimension
+from quotemill.plans.fact_table import FactTable
 from quotemill.plans.facts import rebuild_facts
 from quotemill.plans.loads import LoadReport, backfill, daily_load
 from quotemill.plans.marts import publish_mart
@@ -20,7 +21,7 @@ from quotemill.sources.tables import Table, Warehouse
 class MarketTables(NamedTuple):
     """The three tables that a daily run keeps."""
 
-    facts: Table
+    facts: FactTable
     dimension: Table
     mart: Table
 
@@ -33,7 +34,7 @@ class MarketTables(NamedTuple):
         mart: str = "crypto_prices",
     ) -> "MarketTables":
         """The tables of these names in a warehouse."""
-        return cls(*(warehouse.table(name) for name in (facts, dimension, mart)))
+        return cls(FactTable(warehouse, facts), warehouse.table(dimension), warehouse.table(mart))
 
 
 def run_daily(
@@ -55,7 +56,7 @@ def run_daily(
 def run_backfill(
     provider: Provider,
     landing: Landing,
-    facts: Table,
+    facts: Table | FactTable,
     run_date: date,
     start_date: date = HISTORY_START,
 ) -> LoadReport:

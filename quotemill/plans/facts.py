@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.indicators import build_facts, changed_facts
+from quotemill.plans.fact_table import FactTable
 from quotemill.sources.landing import Landing
 from quotemill.sources.tables import Table
 
@@ -18,7 +19,7 @@ def landed_by(raw: DataFrame, day: date | None) -> DataFrame:
     return raw if day is None else raw.where(F.col("ingestion_date") <= day)
 
 
-def rebuild_facts(landing: Landing, facts: Table, as_of: date | None = None) -> int:
+def rebuild_facts(landing: Landing, facts: Table | FactTable, as_of: date | None = None) -> int:
     """Replace the fact table from all batches, or from those up to ``as_of``.
 
     Returns the number of landed rows that went in, which Parquet's footers give without a scan.
@@ -30,7 +31,7 @@ def rebuild_facts(landing: Landing, facts: Table, as_of: date | None = None) ->
     return raw_rows
 
 
-def refresh_facts(landing: Landing, facts: Table) -> DataFrame:
+def refresh_facts(landing: Landing, facts: Table | FactTable) -> DataFrame:
     """Rebuild an existing fact table and return the facts that differ from its last edition."""
     old = facts.read()
     rebuild_facts(landing, facts)

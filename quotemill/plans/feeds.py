@@ -1,12 +1,26 @@
-"""Ingest daily bars that other providers deliver line by line."""
+"""Ingest daily bars that other providers deliver line by line, and let them fill gaps."""
+
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.plans.quarantine import store_with_quarantine
+from quotemill.operators.bars import PRECEDENCE, cast_bars, winning_copies, with_close
+from quotemill.operators.indicators import with_indicators
+from quotemill.operators.ingest import listed_classes
+from quotemill.operators.joins import lookup_table
+from quotemill.plans.fact_table import FactTable
+from quotemill.plans.quarantine import ACCEPTED, outcome, read_outcome
+from quotemill.schemas import BAR_COLUMNS, BATCH_COLUMNS, FACT_COLUMNS
 from quotemill.sources.feeds import LINE_PARSERS
+from quotemill.sources.landing import Landing
 from quotemill.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
+MAIN_SOURCE = "main"
+
 
 def _on_all_cores(lines: DataFrame) -> DataFrame:
     """Parsing costs far more than a shuffle, so a delivery of few splits is spread out first."""
@@ -14,13 +28,61 @@ def _on_all_cores(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores else lines
 
 
-def ingest_feed(lines: DataFrame, file_format: str, bars: Table) -> None:
-    """Replace ``bars`` with the parsed lines of one format, ``json`` or ``csv``.
+def ingest_feeds(lines: DataFrame, deliveries: Table, universe: DataFrame | None = None) -> None:
+    """Land parsed lines as one batch per delivery day and format, which is their ``load_kind``.
 
-    Quarantined lines keep their text and ``reject_reason``, so they can be mended and sent again.
+    A batch holds its accepted and its quarantined lines, so landing a delivery again replaces both
+    and nothing else. Quarantined lines keep their text and ``reject_reason``, to be mended and sent
+    again. ``asset_class`` is that of the ``universe``, and null for a ticker that is not listed.
     """
-    of_format = lines.where(F.col("file_format") == file_format)
-    parsed = LINE_PARSERS[file_format](_on_all_cores(of_format))
+    spread = _on_all_cores(lines)
+    of_formats = (
+        parse(spread.where(F.col("file_format") == name)).withColumn("load_kind", F.lit(name))
+        for name, parse in LINE_PARSERS.items()
+    )
     rejected = F.col("reject_reason").isNotNull()
-    rows = parsed.withColumn("line", F.when(rejected, F.col("line")))
-    store_with_quarantine(rows.withColumnRenamed("delivered_on", "ingestion_date"), rejected, bars)
+    rows = reduce(DataFrame.union, of_formats).withColumns(
+        {"line": F.when(rejected, F.col("line")), "outcome": outcome(rejected)}
+    )
+    if universe is None:
+        rows = rows.withColumn("asset_class", F.lit(None).cast("string"))
+    else:
+        classes = lookup_table(listed_classes(universe))
+        rows = rows.join(classes, "ticker", "left").select(*rows.columns, "asset_class")
+    batches = rows.withColumnRenamed("delivered_on", "ingestion_date")
+    deliveries.replace_partitions(batches.hint("rebalance", *BATCH_COLUMNS), BATCH_COLUMNS)
+
+
+def unlisted_tickers(deliveries: Table) -> DataFrame:
+    """Per batch, the tickers whose accepted ``bars`` reach no fact table, as no list has them."""
+    unlisted = read_outcome(deliveries, ACCEPTED).where(F.col("asset_class").isNull())
+    return unlisted.groupBy(*BATCH_COLUMNS, "ticker").agg(F.count("*").alias("bars"))
+
+
+def facts_with_feeds(raw: DataFrame, feed_bars: DataFrame) -> DataFrame:
+    """The facts, each with its ``source``. A feed's bar counts only where the loads have none.
+
+    Among feed bars the latest delivery wins, and then the last line.
+    """
+    columns = (*BAR_COLUMNS, "ingestion_date")
+    main = cast_bars(with_close(raw)).select(*columns, F.lit(MAIN_SOURCE).alias("source"))
+    others = cast_bars(feed_bars).select(*columns, F.col("load_kind").alias("source"), "line_id")
+    copies = main.unionByName(others, allowMissingColumns=True)
+    ranked = copies.withColumn("is_main", F.col("source") == MAIN_SOURCE)
+    winners = winning_copies(ranked, ["is_main", "ingestion_date", "line_id", *PRECEDENCE[1:]])
+    return with_indicators(winners).select(*FACT_COLUMNS, "source")
+
+
+def land_feeds(
+    lines: DataFrame, universe: DataFrame, landing: Landing, deliveries: Table, facts: FactTable
+) -> DataFrame:
+    """Land deliveries, and replace the facts from the main loads and all deliveries so far.
+
+    Returns the :func:`unlisted_tickers`.
+    """
+    ingest_feeds(lines, deliveries, universe)
+    listed = read_outcome(deliveries, ACCEPTED).where(F.col("asset_class").isNotNull())
+    facts.replace(facts_with_feeds(landing.read(), listed))
+    unlisted = unlisted_tickers(deliveries)
+    log.info("%d delivered tickers are not listed", unlisted.select("ticker").distinct().count())
+    return unlisted

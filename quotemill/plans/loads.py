@@ -19,8 +19,6 @@ from quotemill.sources.provider import Provider
 
 log = logging.getLogger(__name__)
 
-LOGGED_TICKER_LIMIT = 20
-
 
 class EmptyBatchError(ValueError):
     """No ticker has any data, which points to an outage rather than to a quiet market."""
@@ -46,26 +44,28 @@ class LoadReport:
 
 def _log_report(report: LoadReport) -> None:
     if report.skipped_by_reason:
-        examples = report.skipped.drop("asset_class", "provider_rows").take(LOGGED_TICKER_LIMIT)
-        log.warning(
-            "Skipped tickers: %s, among them %s",
-            report.skipped_by_reason,
-            [" ".join(str(value) for value in row if value is not None) for row in examples],
-        )
+        log.warning("Skipped tickers, all named in the journal: %s", report.skipped_by_reason)
     log.info("Landed %d rows, by class %s", report.rows, report.rows_by_class)
     for location in report.locations.values():
         log.info("Wrote %s", location)
 
 
 def _land(
-    bars: DataFrame, universe: DataFrame, landing: Landing, load_kind: str, per: Sequence[str] = ()
+    bars: DataFrame,
+    universe: DataFrame,
+    landing: Landing,
+    load_kind: str,
+    run_dates: Sequence[date],
+    per: Sequence[str] = (),
 ) -> LoadReport:
-    """Screen the tickers of each batch, land those that pass and report on both.
+    """Screen the tickers of each load, journal them all, land those that pass and report on both.
 
-    The screening has one row per ticker and batch, and gives all counts before anything is written.
+    The screening has one row per ticker and load, and gives all counts before anything is written.
+    The journal comes first, so that no batch is ever without its entries.
     """
     per = [*per, "ingestion_date"]
-    screened = checkpointed(ingest.screen_tickers(bars, universe, per))
+    screened = checkpointed(ingest.screen_loads(bars, universe, run_dates, per))
+    landing.write_journal(ingest.journal_entries(screened, load_kind))
     tally = screened.groupBy("ingestion_date", "reason", "asset_class").agg(
         F.count("*").alias("tickers"), F.sum("provider_rows").alias("rows")
     )
@@ -107,7 +107,7 @@ def _load_range(
 ) -> LoadReport:
     bars = ingest.adjusted_bars(provider.bars(), start, run_date)
     batch = ingest.tag_ingestion_date(bars, run_date)
-    return _require_rows(_land(batch, provider.universe(), landing, load_kind))
+    return _require_rows(_land(batch, provider.universe(), landing, load_kind, [run_date]))
 
 
 def backfill(
@@ -129,7 +129,8 @@ def load_panels(panels: DataFrame, universe: DataFrame, landing: Landing) -> Loa
     """Land wide downloads as one batch per delivery day, screening the tickers of each file."""
     adjusted = ingest.adjust_prices(unpivot_panels(panels), applies=F.col("has_adj_close"))
     dated = checkpointed(adjusted.withColumnRenamed("delivered_on", "ingestion_date"))
-    return _require_rows(_land(dated, universe, landing, INCREMENTAL, per=["file_id"]))
+    days = [day for (day,) in panels.select("delivered_on").distinct().collect()]
+    return _require_rows(_land(dated, universe, landing, INCREMENTAL, days, per=["file_id"]))
 
 
 def missed_load_days(landing: Landing, first_day: date, last_day: date) -> list[date]:
@@ -151,16 +152,29 @@ def catch_up(
 ) -> list[Batch]:
     """Land the daily loads that never ran, all from one read of the delivery.
 
-    A missed day without data is reported and stays missing. Returns the new batches.
+    Prices are put back on the scale of the missed day, as if the load had run then. A missed day
+    without data is journalled, is reported and stays missing. Returns the new batches.
     """
     missed = missed_load_days(landing, first_day, last_day)
     log.info("Missed daily loads: %s", [str(day) for day in missed])
     if not missed:
         return []
-    bars = ingest.adjusted_bars(provider.bars(), missed[0] - timedelta(lookback_days), missed[-1])
+    delivered = provider.bars()
+    bars = ingest.adjusted_bars(delivered, missed[0] - timedelta(lookback_days), missed[-1])
     loads = ingest.tag_daily_loads(bars, missed, lookback_days)
-    report = _land(loads, provider.universe(), landing, INCREMENTAL)
+    as_then = ingest.undo_later_adjustments(loads, delivered, missed)
+    report = _land(as_then, provider.universe(), landing, INCREMENTAL, missed)
     for day in missed:
         if Batch(day, INCREMENTAL) not in report.locations:
             log.warning("The provider has no data for the missed load of %s", day)
     return report.batches
+
+
+def run_due_loads(provider: Provider, landing: Landing, first_day: date, run_date: date) -> None:
+    """Run the backfill, the daily load and the catch-up. One without data stops no other."""
+    for load in (backfill, daily_load):
+        try:
+            load(provider, landing, run_date)
+        except EmptyBatchError as outage:
+            log.warning("The %s of %s landed nothing. %s", load.__name__, run_date, outage)
+    catch_up(provider, landing, first_day, run_date - timedelta(1))

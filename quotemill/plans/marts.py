@@ -1,16 +1,20 @@
 """Publish reporting models from the stored fact and dimension tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.operators.marts import class_mart
+from quotemill.operators.marts import class_mart, class_mart_sql
+from quotemill.plans.fact_table import FactTable, overlaid
+from quotemill.session import local_table
 from quotemill.sources.tables import Table, Warehouse
 
 
 class Materialization(StrEnum):
-    """How a model is kept: stored, as a view of the session, or only as the DataFrame returned."""
+    """How a model is kept: stored, as a catalog view, or only as the DataFrame returned."""
 
     TABLE = "table"
     VIEW = "view"
@@ -24,37 +28,114 @@ CLASS_MODELS = {
 }
 
 
-def publish_mart(facts: Table, dimension: Table, mart: Table, asset_class: str = "crypto") -> None:
+@dataclass(frozen=True)
+class Target:
+    """A fixed place for readers who know only its ``location``, format and options.
+
+    Unlike a :class:`Table` it is replaced in place, so it is incomplete while a job writes it.
+    """
+
+    location: str
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace all that lies at the location."""
+        rows.write.mode("overwrite").options(**self.options).save(self.location, self.file_format)
+
+    def read(self, spark: SparkSession, like: DataFrame) -> DataFrame:
+        """What was written, with the columns of ``like``, as text formats keep no types."""
+        return spark.read.load(self.location, self.file_format, like.schema, **self.options)
+
+
+@dataclass(frozen=True)
+class Model:
+    """The mart columns of some asset classes, after any ``leading`` columns of the facts.
+
+    A table goes to its ``target`` if it has one, and else into the warehouse.
+    """
+
+    name: str
+    asset_classes: Sequence[str]
+    materialization: Materialization
+    target: Target | None = None
+    leading: Sequence[str] = ()
+
+
+def publish_mart(
+    facts: FactTable, dimension: Table, mart: Table, asset_class: str = "crypto"
+) -> None:
     """Replace the reporting table of one asset class."""
     mart.replace(class_mart(facts.read(), dimension.read(), asset_class))
 
 
-def materialize(
-    warehouse: Warehouse, name: str, model: DataFrame, materialization: Materialization
+def refresh_mart(
+    facts: FactTable, dimension: Table, mart: Table, asset_class: str = "crypto"
+) -> None:
+    """Bring a mart, partitioned by ``period``, up to merged facts; rewrite only changed quarters.
+
+    The mart notes a checksum of the pending changes of each quarter that it was made from. A new
+    edition of the stored facts or of the dimension renews all of it.
+    """
+    changes, checksums = facts.changes(), {}
+    if changes is not None:
+        checksum = F.bit_xor(F.xxhash64(*changes.columns))
+        checksums = dict(changes.groupBy("period").agg(checksum).collect())
+    # Negative keys stand for the two editions, the others for quarters.
+    editions = {-1: facts.stored.edition(), -2: dimension.edition()}
+    noted = mart.attachment("inputs") if mart.exists() else None
+    before = dict(noted.read().collect()) if noted and noted.exists() else {}
+    stale = [key for key, value in (editions | checksums).items() if before.get(key) != value]
+    if not stale:
+        return
+    current, key = overlaid(facts.stored.read(), changes), ["period"]
+    rows = class_mart(current, dimension.read(), asset_class, key).hint("rebalance", *key)
+    touched = rows.where(F.col("period").isin(stale))
+    # Replacing partitions cannot empty one.
+    if editions.keys() & stale or touched.select("period").distinct().count() < len(stale):
+        mart.replace(rows, key)
+    else:
+        mart.replace_partitions(touched, key)
+    inputs = local_table(mart.spark, (editions | checksums).items(), "input int, version bigint")
+    mart.attachment("inputs").replace(inputs.coalesce(1))
+
+
+def publish_model(
+    facts: FactTable, dimension: Table, warehouse: Warehouse, model: Model
 ) -> DataFrame:
-    """Keep a model in the given way, replacing an earlier one, and return it as readers get it."""
-    if materialization == Materialization.TABLE:
-        table = warehouse.table(name)
-        table.replace(model)
-        return table.read()
-    if materialization == Materialization.VIEW:
-        return warehouse.publish_view(name, model)
-    return model
+    """Keep a model in its way, replacing an earlier edition, and return it as readers get it.
+
+    A view is defined over the names of the two tables, so it follows every refresh of either.
+    """
+    for table in (facts, dimension):
+        table.read()
+    statement = class_mart_sql(facts.name, dimension.name, model.asset_classes, model.leading)
+    if model.materialization == Materialization.VIEW:
+        return warehouse.publish_view(model.name, statement)
+    rows = warehouse.spark.sql(statement)
+    if model.materialization == Materialization.EPHEMERAL:
+        return rows
+    if model.target:
+        model.target.write(rows)
+        return model.target.read(warehouse.spark, like=rows)
+    table = warehouse.table(model.name)
+    table.replace(rows)
+    return table.read()
 
 
 def publish_class_models(
-    facts: Table,
+    facts: FactTable,
     dimension: Table,
     warehouse: Warehouse,
     models: Mapping[str, Materialization] = CLASS_MODELS,
 ) -> dict[str, DataFrame]:
     """Publish ``<class>_model`` for each asset class: the mart columns after class and ticker."""
     return {
-        asset_class: materialize(
+        asset_class: publish_model(
+            facts,
+            dimension,
             warehouse,
-            f"{asset_class}_model",
-            class_mart(facts.read(), dimension.read(), asset_class, ["asset_class", "ticker"]),
-            materialization,
+            Model(f"{asset_class}_model", [asset_class], kept, leading=["asset_class", "ticker"]),
         )
-        for asset_class, materialization in models.items()
+        for asset_class, kept in models.items()
     }

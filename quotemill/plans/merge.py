@@ -3,79 +3,57 @@
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.values import or_zero
 from quotemill.operators.bars import BAR_KEY, PRECEDENCE, landed_bars
 from quotemill.operators.indicators import INDICATOR_REACH, with_indicators, within_reach_of
-from quotemill.operators.joins import broadcast_if_few, filter_by_keys
+from quotemill.operators.joins import broadcast_if_few, lookup_table
 from quotemill.operators.ranking import first_per_group
-from quotemill.plans.facts import landed_by
+from quotemill.plans.fact_table import FactTable, overlaid, period
+from quotemill.plans.ledger import Intake
 from quotemill.schemas import BAR_COLUMNS, FACT_COLUMNS
-from quotemill.session import checkpointed, local_table
-from quotemill.sources.landing import Landing
-from quotemill.sources.tables import Table
+from quotemill.session import checkpointed
+from quotemill.sources.landing import Batch, Landing
 
 log = logging.getLogger(__name__)
 
-# For each ingestion date, the time at which its newest file landed.
-LoadTimes = dict[date, int]
+# Changes are folded into the stored facts once they are this share of them.
+FOLD_SHARE = 0.2
 
+_CANDIDATE_COLUMNS = (*BAR_COLUMNS, "ingestion_date", "period")
 _STORED_COLUMNS = (*FACT_COLUMNS, "ingestion_date", "period")
 
-# The ledger's ``landed_at`` for a load whose merge has begun but not ended.
-_UNFINISHED = -1
 
+def _stored_facts(raw: DataFrame) -> DataFrame:
+    return with_indicators(landed_bars(raw)).withColumn("period", period()).select(*_STORED_COLUMNS)
 
-def _period() -> Column:
-    """The partition of a bar: its year and quarter, such as 20262. Undated bars sort first."""
-    return or_zero(F.year("date") * 10 + F.quarter("date"))
 
+def _needed_periods(sizes: DataFrame, incoming: DataFrame) -> DataFrame:
+    """For each incoming ticker, the stored ``periods`` that its new bars affect or depend on.
 
-def _in_large_files(facts: DataFrame) -> DataFrame:
-    """Gather each period's rows; otherwise every task would write a small file to every period."""
-    return facts.hint("rebalance", "period")
-
-
-def _load_times(stamped: DataFrame) -> LoadTimes:
-    return dict(stamped.groupBy("ingestion_date").agg(F.max("landed_at")).collect())
-
-
-def _periods_of(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("period").count().collect())
-
-
-def _filtered(stored: DataFrame, keys: DataFrame, periods: dict[int, int], how: str) -> DataFrame:
-    """A semi or anti join within some periods, which shuffles nothing while the keys are few."""
-    in_periods = stored.where(F.col("period").isin(list(periods)))
-    return filter_by_keys(in_periods, broadcast_if_few(keys, sum(periods.values())), how)
-
-
-def _context(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored bars that the incoming ones can affect, and enough before them to fill a frame.
-
-    They are picked in whole periods by row counts, so of older history only the tickers are read.
+    ``sizes`` counts the stored facts per ticker and period. Pending changes only add to them.
     """
-    first_periods = incoming.groupBy("ticker").agg(F.min("period").alias("first_period"))
-    sizes = stored.groupBy("ticker", "period").count().join(first_periods, "ticker")
+    firsts = incoming.groupBy("ticker").agg(F.min("period").alias("first_period"))
     earlier = F.when(F.col("period") < F.col("first_period"), F.col("count")).otherwise(0)
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("period"))
-    needed = checkpointed(
-        sizes.withColumn("gathered", F.sum(earlier).over(newest_first) - earlier)
-        .where(F.col("gathered") < INDICATOR_REACH)
-        .select("ticker", "period")
+    needed = F.when(F.col("gathered") < INDICATOR_REACH, F.col("period"))
+    return (
+        firsts.join(sizes, "ticker", "left")
+        .withColumn("gathered", F.sum(earlier).over(newest_first) - earlier)
+        .groupBy("ticker")
+        .agg(F.collect_list(needed).alias("periods"))
     )
-    return _filtered(stored, needed, _periods_of(needed), "left_semi")
 
 
-def changed_by(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The new and revised facts, and the later ones whose indicators they change."""
-    columns = (*BAR_COLUMNS, "ingestion_date", "period")
+def changed_by(context: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The new and revised facts, and the later ones whose indicators they change.
+
+    Of the copies of a bar in ``context``, the one that takes precedence is the current fact.
+    """
     candidates = (
-        _context(stored, incoming)
-        .select(*columns, F.lit(False).alias("is_new"))
-        .union(incoming.select(*columns, F.lit(True).alias("is_new")))
+        context.select(*_CANDIDATE_COLUMNS, F.lit(False).alias("is_new"))
+        .union(incoming.select(*_CANDIDATE_COLUMNS, F.lit(True).alias("is_new")))
         .repartition("ticker")
     )
     order = [*(F.desc(name) for name in PRECEDENCE), "is_new"]
@@ -88,81 +66,87 @@ def changed_by(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 class MergedFacts:
-    """A fact table, partitioned by quarter, with a ledger of the loads that it holds.
+    """Merges landed files into a fact table, with a ledger of the files that it holds.
 
-    Each fact remembers its ``ingestion_date``, so loads may be merged in any order. A merge
-    rewrites only the quarters in which a fact changes. Two cases cannot be merged and fall back to
-    a rebuild from the landing folder: an earlier merge that stopped midway, and a day that landed
-    again, whose withdrawn rows may have displaced others.
+    Each fact remembers its ``ingestion_date``, so files may come in any order, also further ones of
+    a known load. A merge reads only the quarters that its tickers need and writes only changed
+    facts. If a load was withdrawn or landed again, the tickers that had facts from it are derived
+    anew. Every write is a whole edition, and merging a file twice changes nothing, so a stopped
+    merge is simply run again.
     """
 
-    def __init__(self, landing: Landing, table: Table):
+    def __init__(self, landing: Landing, table: FactTable, fold_share: float = FOLD_SHARE):
         self.landing = landing
         self.table = table
-        self.ledger = table.sibling("loads")
+        self.fold_share = fold_share
 
     def read(self) -> DataFrame:
         """The facts."""
-        return self.table.read().select(*FACT_COLUMNS)
-
-    def recorded_loads(self) -> LoadTimes:
-        """The ledger: each merged ingestion date with the time at which its last file landed."""
-        return dict(self.ledger.read().collect()) if self.ledger.exists() else {}
+        return self.table.read()
 
     def merge_new_loads(self, through: date | None = None) -> list[date]:
-        """Merge each unrecorded ingestion date in turn, or build the table if there is none yet.
+        """Take in all files that the table lacks, or build it from all if it has no ledger.
 
-        Returns the dates that were taken in.
+        Loads after ``through`` are left for later. Returns the ingestion dates that were taken in.
         """
-        raw = landed_by(self.landing.read_stamped(), through)
-        recorded = self.recorded_loads()
-        pending = {day: at for day, at in _load_times(raw).items() if recorded.get(day) != at}
-        if self._needs_rebuild(recorded, pending):
-            self._rebuild(recorded | pending)
+        intake = Intake.of(self.table.stored, self.landing, through)
+        if intake.is_settled:
+            return []
+        if intake.holds is None:
+            log.info("Building %s from all loads", self.table.name)
+            self._store(_stored_facts(self._rows(intake)))
+        elif intake.withdrawn_days:
+            self._derive_again(intake)
         else:
-            for day in sorted(pending):
-                rows = raw.where(F.col("ingestion_date") == day)
-                recorded = self._merge(rows, recorded, {day: pending[day]})
-        return sorted(pending)
-
-    def merge_rows(self, stamped: DataFrame) -> None:
-        """Merge, at once, rows that have just arrived in the landing folder."""
-        recorded, arrived = self.recorded_loads(), _load_times(stamped)
-        if self._needs_rebuild(recorded, arrived):
-            self._rebuild(recorded | arrived)
-        elif arrived:
-            self._merge(stamped, recorded, arrived)
-
-    def _needs_rebuild(self, recorded: LoadTimes, arrived: LoadTimes) -> bool:
-        is_mergeable = self.table.exists() and "period" in self.table.read().columns
-        return (
-            not (recorded and is_mergeable)
-            or _UNFINISHED in recorded.values()
-            or not recorded.keys().isdisjoint(arrived)
+            self._merge(self.landing.read_parts(intake.added))
+        intake.record(self.table.stored)
+        return sorted({part.ingestion_date for part in intake.added})
+
+    def withdraw(self, batch: Batch) -> None:
+        """Take a bad load out of the landing folder and roll the facts back to the other loads."""
+        if not self.landing.withdraw(batch):
+            log.info("The landing folder has no %s load of %s", *reversed(batch))
+        self.merge_new_loads()
+
+    def _rows(self, intake: Intake) -> DataFrame:
+        if intake.wanted == intake.landed:
+            return self.landing.read()
+        return self.landing.read_parts(intake.wanted)
+
+    def _current(self) -> DataFrame:
+        return overlaid(self.table.stored.read(), self.table.changes())
+
+    def _store(self, facts: DataFrame) -> None:
+        """Gathering each period's rows keeps every task from writing a file to every period."""
+        self.table.replace(facts.select(*_STORED_COLUMNS).hint("rebalance", "period"), ["period"])
+        sizes = self.table.stored.read().groupBy("ticker", "period").count()
+        self.table.stored.attachment("sizes").replace(sizes)
+
+    def _merge(self, raw: DataFrame) -> None:
+        stored, pending = self.table.stored.read(), self.table.changes()
+        sizes = self.table.stored.attachment("sizes").read()
+        incoming = checkpointed(landed_bars(raw).withColumn("period", period()))
+        needs = checkpointed(_needed_periods(sizes, incoming))
+        needed = needs.select("ticker", F.explode("periods").alias("period"))
+        periods = dict(needed.groupBy("period").count().collect())
+        context = stored.where(F.col("period").isin(list(periods))).join(
+            broadcast_if_few(needed, sum(periods.values())), ["ticker", "period"], "left_semi"
         )
-
-    def _rebuild(self, loads: LoadTimes) -> None:
-        log.info("Building %s from %d loads", self.table.name, len(loads))
-        raw = self.landing.read_stamped().where(F.col("ingestion_date").isin(list(loads)))
-        times = _load_times(raw) if _UNFINISHED in loads.values() else loads
-        facts = with_indicators(landed_bars(raw)).withColumn("period", _period())
-        self.table.replace(_in_large_files(facts.select(*_STORED_COLUMNS)), ["period"])
-        self._record(times)
-
-    def _merge(self, raw: DataFrame, recorded: LoadTimes, arrived: LoadTimes) -> LoadTimes:
-        stored = self.table.read()
-        incoming = checkpointed(landed_bars(raw).withColumn("period", _period()))
-        changed = checkpointed(changed_by(stored, incoming))
-        periods = _periods_of(changed)
-        log.info("Changed facts per quarter of %s: %s", self.table.name, periods)
-        if periods:
-            self._record(recorded | dict.fromkeys(arrived, _UNFINISHED))
-            unchanged = _filtered(stored, changed.select(*BAR_KEY), periods, "left_anti")
-            rewritten = unchanged.unionByName(_in_large_files(changed))
-            self.table.replace_partitions(rewritten, ["period"])
-        self._record(recorded | arrived)
-        return recorded | arrived
-
-    def _record(self, loads: LoadTimes) -> None:
-        rows = local_table(self.table.spark, loads.items(), "ingestion_date date, landed_at bigint")
-        self.ledger.replace(rows.coalesce(1))
+        if pending is not None:
+            context = context.unionByName(pending.join(needs, "ticker", "left_semi"))
+        changed = changed_by(context, incoming)
+        self.table.replace_changes(changed if pending is None else overlaid(pending, changed))
+
+        n_changes, n_stored = self.table.changes().count(), sizes.agg(F.sum("count")).first()[0]
+        log.info("%s has %d pending changes, from quarters %s", self.table.name, n_changes, periods)
+        if n_changes > self.fold_share * (n_stored or 0):
+            self._store(self._current())
+
+    def _derive_again(self, intake: Intake) -> None:
+        current = self._current()
+        lost = current.where(F.col("ingestion_date").isin(intake.withdrawn_days)).select("ticker")
+        added = self.landing.read_parts(intake.added).select("ticker")
+        tickers = lookup_table(lost.union(added).distinct())
+        log.info("Deriving the tickers of %s again", [str(day) for day in intake.withdrawn_days])
+        derived = _stored_facts(self._rows(intake).join(tickers, "ticker", "left_semi"))
+        self._store(current.join(tickers, "ticker", "left_anti").unionByName(derived))

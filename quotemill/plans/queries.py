@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import FIRST_DAILY_LOAD, RUN_DATE
 from quotemill.operators.bars import BAR_KEY, landed_bars
-from quotemill.operators.indicators import with_indicators
+from quotemill.operators.indicators import rolled_back_facts, with_indicators
 from quotemill.plans import daily, dimension, facts, feeds, loads, marts, upkeep
+from quotemill.plans.fact_table import FactTable
+from quotemill.plans.marts import Materialization, Model, Target
 from quotemill.plans.merge import MergedFacts
 from quotemill.plans.quarantine import QUARANTINED, read_outcome
 from quotemill.quality.published import check_tables
 from quotemill.schemas import FACT_COLUMNS, INDICATOR_COLUMNS, VALUE_COLUMNS
 from quotemill.session import scratch_folder
 from quotemill.sources.datasets import read_table, table_path
-from quotemill.sources.landing import Landing
+from quotemill.sources.landing import HISTORICAL, Batch, Landing
 from quotemill.sources.provider import Provider
 from quotemill.sources.tables import Warehouse
 
@@ -33,6 +35,10 @@ def _writable_landing(spark: SparkSession, data_dir: str) -> Landing:
     return Landing.scratch(spark, archive=table_path(data_dir, "raw_prices"))
 
 
+def _fact_table(spark: SparkSession) -> FactTable:
+    return FactTable(Warehouse.scratch(spark), "asset_prices")
+
+
 def _facts_and_dimension(warehouse: Warehouse, data_dir: str) -> daily.MarketTables:
     tables = daily.MarketTables.within(warehouse)
     facts.rebuild_facts(_landed(warehouse.spark, data_dir), tables.facts)
@@ -123,7 +129,7 @@ def upsert_asset_prices(
     spark: SparkSession, data_dir: str, built_through: date = date(2026, 5, 31)
 ) -> DataFrame:
     """Build the facts from the loads up to a day, merge each later load and return the table."""
-    merged = MergedFacts(_landed(spark, data_dir), Warehouse.scratch(spark).table("asset_prices"))
+    merged = MergedFacts(_landed(spark, data_dir), _fact_table(spark))
     merged.merge_new_loads(through=built_through)
     merged.merge_new_loads()
     return merged.read()
@@ -144,7 +150,8 @@ def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested_lines(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     bars = Warehouse.scratch(spark).table(f"{file_format}_feed_bars")
-    feeds.ingest_feed(read_table(spark, data_dir, "feed_lines"), file_format, bars)
+    lines = read_table(spark, data_dir, "feed_lines").where(F.col("file_format") == file_format)
+    feeds.ingest_feeds(lines, bars)
     return bars.read().select("line_id", *BAR_KEY, *VALUE_COLUMNS, "reject_reason")
 
 
@@ -158,6 +165,51 @@ def ingest_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested_lines(spark, data_dir, "csv")
 
 
+def land_vendor_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land other providers' deliveries and return the facts, their bars filling the gaps."""
+    warehouse = Warehouse.scratch(spark)
+    table, deliveries = FactTable(warehouse, "asset_prices"), warehouse.table("feed_bars")
+    lines, universe = (read_table(spark, data_dir, n) for n in ("feed_lines", "asset_universe"))
+    feeds.land_feeds(lines, universe, _landed(spark, data_dir), deliveries, table)
+    return table.read().select(*BAR_KEY, "source", "close", *INDICATOR_COLUMNS)
+
+
+def load_journal(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run the backfill, the daily load and the catch-up, and return what each did per ticker."""
+    landing = _writable_landing(spark, data_dir)
+    provider = Provider.of_data_folder(spark, data_dir)
+    loads.run_due_loads(provider, landing, FIRST_DAILY_LOAD, run_date)
+    return landing.read_journal()
+
+
+def withdraw_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Withdraw the backfill of the day before the run date and return what became of each fact."""
+    merged = MergedFacts(_writable_landing(spark, data_dir), _fact_table(spark))
+    merged.merge_new_loads()
+    old = merged.read()
+    merged.withdraw(Batch(run_date - timedelta(1), HISTORICAL))
+    return rolled_back_facts(old, merged.read())
+
+
+def publish_reporting_layer(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Refresh the facts three times under a published table and a view, and return both."""
+    warehouse, landing = Warehouse.scratch(spark), _landed(spark, data_dir)
+    stored, labels, _ = daily.MarketTables.within(warehouse)
+    labels.replace(read_table(spark, data_dir, "ref_assets"))
+    table = Model("crypto_report", ["crypto"], Materialization.TABLE, Target(scratch_folder(spark)))
+    view, published = Model("other_report", ["stock", "etf"], Materialization.VIEW), {}
+    for as_of in (run_date - timedelta(3), run_date - timedelta(2), None):
+        facts.rebuild_facts(landing, stored, as_of)
+        published["table"] = marts.publish_model(stored, labels, warehouse, table)
+        if "view" not in published:
+            published["view"] = marts.publish_model(stored, labels, warehouse, view)
+    published["view"] = spark.table(f"{warehouse.database}.{view.name}")
+    labelled = (rows.select(F.lit(kind).alias("model"), "*") for kind, rows in published.items())
+    return reduce(DataFrame.union, labelled)
+
+
 def merge_ref_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimension, merge the pending edits into it and return it."""
     table = Warehouse.scratch(spark).table("ref_assets")

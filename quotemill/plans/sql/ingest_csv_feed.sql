@@ -1,6 +1,6 @@
 WITH split AS (
     SELECT line_id, len(regexp_extract_all(line, '"')) AS quotes,
-           list_transform(regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1),
+           list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
                           lambda field: regexp_replace(field, '^"(.*)"$', '\1')) AS fields
     FROM feed_lines
     WHERE file_format = 'csv'

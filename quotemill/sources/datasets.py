@@ -14,6 +14,8 @@ Data = str | Mapping[str, DataFrame]
 
 # Spark's file streams skip files that are a week older than the newest. Here none is too late.
 _NO_FILE_IS_TOO_OLD = "36500d"
+# A backlog is worked off in micro-batches of about this size.
+TRIGGER_BYTES = 16 << 30
 
 
 class MissingTableError(LookupError):
@@ -32,8 +34,8 @@ def read_files(
 
 def stream_files(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
     """Read the Parquet files in a folder as they arrive."""
-    reader = spark.readStream.schema(schema).options(maxFileAge=_NO_FILE_IS_TOO_OLD, **options)
-    return reader.parquet(folder)
+    defaults = {"maxFileAge": _NO_FILE_IS_TOO_OLD, "maxBytesPerTrigger": str(TRIGGER_BYTES)}
+    return spark.readStream.schema(schema).options(**defaults | options).parquet(folder)
 
 
 def table_path(data_dir: str, name: str) -> str:

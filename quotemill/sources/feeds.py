@@ -14,16 +14,13 @@ from quotemill.schemas import PRICE_COLUMNS, VALUE_COLUMNS
 CSV_FIELDS = ("symbol", "date", *VALUE_COLUMNS)
 
 # Variants take any JSON value, so a member of the wrong type spoils no other.
-_JSON_ENVELOPE = (
-    "bars array<struct<symbol variant, date variant, quote variant, volume variant>>, "
-    "complete boolean, corrupt string"
+_JSON_BAR = (
+    "symbol variant, date variant, volume variant, "
+    "quote struct<open variant, high variant, low variant, close variant>"
 )
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-_QUOTED_SPAN = '"[^"]*"'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# As Spark splits a line: only a quote at the start of a field can shield commas.
+_CSV_FIELD = '(?:"(?:[^"]++|"")*+"|"[^",]*+"[^",]++|[^",][^,]*+|)'
 
 
 def read_feed_files(
@@ -59,22 +56,20 @@ def _typed_bars(lines: DataFrame, texts: Mapping[str, Column], unreadable: Colum
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """Parse objects with ``symbol``, ``date``, ``volume`` and a ``quote`` of the four prices.
 
-    Spark's parser stops after the first value and would overlook what follows it. Inside an
-    envelope, a line parses only if it is exactly one complete object.
+    Spark's parser stops after the first value and would overlook what follows it. So the line is
+    first read in a list with its own digest, which it cannot contain. Only if it is exactly one
+    complete value does the digest come out second.
     """
-    envelope = F.concat(F.lit('{"bars":['), "line", F.lit('],"complete":true}'))
-    parsed = lines.withColumn("parsed", F.from_json(envelope, _JSON_ENVELOPE, _STRICT_JSON))
-    bar = F.get("parsed.bars", 0)
-    well_formed = (
-        F.col("parsed.complete")
-        & F.col("parsed.corrupt").isNull()
-        & (F.size("parsed.bars") == 1)
-        & bar.isNotNull()
-    )
+    digest = F.md5("line")
+    pair = F.concat(F.lit("["), "line", F.lit(',"'), digest, F.lit('"]'))
+    second = F.get(F.from_json(pair, "array<string>", _STRICT_JSON), 1)
+    well_formed = F.col("line").rlike(r"^\s*\{") & (second == digest)
+    parsed = lines.withColumn("bar", F.from_json("line", _JSON_BAR, _STRICT_JSON))
+    bar = F.col("bar")
     texts = {
         "ticker": F.when(F.schema_of_variant(bar.symbol) == "STRING", bar.symbol.cast("string")),
         "date": bar.date.cast("string"),
-        **{name: F.try_variant_get(bar.quote, f"$.{name}", "string") for name in PRICE_COLUMNS},
+        **{name: bar.quote[name].cast("string") for name in PRICE_COLUMNS},
         "volume": bar.volume.cast("string"),
     }
     return _typed_bars(parsed, texts, F.when(well_formed, None).otherwise("malformed"))
@@ -84,8 +79,8 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Parse lines of :data:`CSV_FIELDS`, any of which may stand in double quotes."""
     schema = ", ".join(f"{name} string" for name in CSV_FIELDS)
     parsed = lines.withColumn("fields", F.from_csv("line", schema, {"escape": '"'}))
-    unquoted = F.regexp_replace("line", _QUOTED_SPAN, "")
-    well_formed = ~unquoted.contains('"') & (F.size(F.split(unquoted, ",")) == len(CSV_FIELDS))
+    all_fields = rf"\A{','.join([_CSV_FIELD] * len(CSV_FIELDS))}\z"
+    well_formed = F.col("line").rlike(all_fields) & (F.regexp_count("line", F.lit('"')) % 2 == 0)
     unreadable = F.when(
         well_formed, F.when(F.upper("fields.symbol") == "SYMBOL", "header")
     ).otherwise("malformed")

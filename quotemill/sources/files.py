@@ -25,3 +25,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.create(hadoop_path).close()
+
+
+def parquet_type(spark: SparkSession, uri: str, column: str) -> str | None:
+    """How a Parquet file's footer declares a column, such as ``optional int96 date``."""
+    java = spark._jvm
+    file_system, path = _resolve(spark, java.java.net.URI(uri))
+    footer = java.org.apache.parquet.hadoop.ParquetFileReader.readFooter(
+        file_system.getConf(),
+        path,
+        java.org.apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS,
+    )
+    schema = footer.getFileMetaData().getSchema()
+    return schema.getType(column).toString() if schema.containsField(column) else None

@@ -1,19 +1,28 @@
 """Parquet files from other writers, which store a bar's date in different ways."""
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.functions.values import number
-from quotemill.sources.landing import NO_CALENDAR_REBASE
+from quotemill.sources import files
+
+# Other writers may have left old dates and INT96 timestamps. They are read as they were written.
+NO_CALENDAR_REBASE = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "CORRECTED"}
 
 # The type to declare for each encoding. Declared as bigint, nanosecond timestamps read as they
 # are stored, which spares the session-wide legacy setting that schema inference would need.
 DATE_ENCODINGS = {"date": "date", "int96": "timestamp", "nanos": "bigint"}
 
 _MICROS_PER_DAY = 86_400 * 10**6
+_SCHEME = "^[^/]*:/+"
+# The files of one Spark write have its id in their names, and one schema.
+_SPARK_WRITE = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
 def _utc_day(ticks: Column, ticks_per_day: int) -> Column:
@@ -34,6 +43,40 @@ def read_dated_parquet(spark: SparkSession, path: str, encoding: str, columns: s
     return rows
 
 
+def _date_encoding(spark: SparkSession, uri: str) -> str:
+    """Timestamps in milliseconds or microseconds read like INT96; bare longs are nanoseconds."""
+    declared = files.parquet_type(spark, uri, "date") or ""
+    if re.search("int96|MILLIS|MICROS", declared):
+        return "int96"
+    return "nanos" if "int64" in declared else "date"
+
+
+def read_any_dates(spark: SparkSession, path: str, schema: str, *metadata: Column) -> DataFrame:
+    """Read the files under a path, however each stores ``date``, and some ``_metadata`` columns.
+
+    One footer per write tells the encoding. Each encoding is then a scan of its own files.
+    """
+    fields = StructType.fromDDL(schema)
+    others = StructType([field for field in fields if field.name != "date"]).toDDL()
+    native = read_dated_parquet(spark, path, "date", others)
+    by_write, by_encoding = defaultdict(list), defaultdict(list)
+    for uri in native.inputFiles():
+        write = _SPARK_WRITE.search(uri)
+        by_write[write[1] if write else uri].append(uri)
+    for uris in by_write.values():
+        by_encoding[_date_encoding(spark, uris[0])] += (re.sub(_SCHEME, "", uri) for uri in uris)
+    if by_encoding.keys() <= {"date"}:
+        return native.select(*fields.names, *metadata)
+    file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    scans = (
+        read_dated_parquet(spark, path, encoding, others)
+        .where(file.isin(own))
+        .select(*fields.names, *metadata)
+        for encoding, own in by_encoding.items()
+    )
+    return reduce(DataFrame.union, scans)
+
+
 def read_file_sets(spark: SparkSession, paths: Mapping[str, str], columns: str) -> DataFrame:
     """Read a path per encoding into one relation, labelled in ``encoding``."""
     file_sets = (

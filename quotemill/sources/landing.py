@@ -1,6 +1,9 @@
 """The landing folder: every backfill and daily load as it arrived, one partition per batch."""
 
+import hashlib
 import re
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -8,17 +11,22 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.schemas import BATCH_COLUMNS, RAW_COLUMNS, RAW_PRICES
-from quotemill.session import scratch_folder
+from quotemill.session import local_table, scratch_folder
 from quotemill.sources import files
 from quotemill.sources.datasets import stream_files
+from quotemill.sources.foreign_parquet import read_any_dates
 
 HISTORICAL = "historical"
 INCREMENTAL = "incremental"
 
-# Other writers may have left old dates and INT96 timestamps. They are read as they were written.
-NO_CALENDAR_REBASE = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "CORRECTED"}
+PARTS = "ingestion_date date, load_kind string, file string"
+JOURNAL = (
+    "load_kind string, ingestion_date date, ticker string, outcome string, asset_class string, "
+    "provider_rows bigint"
+)
 
 _BATCH_FOLDER = re.compile(r"ingestion_date=([\d-]+)/load_kind=(\w+)$")
 
@@ -30,7 +38,19 @@ class Batch(NamedTuple):
     load_kind: str
 
 
-def _in_batches(batches: list[Batch]) -> Column:
+class Part(NamedTuple):
+    """The rows that one file holds of one load. ``file`` is its path, size and time of change."""
+
+    ingestion_date: date
+    load_kind: str
+    file: str
+
+    @property
+    def batch(self) -> Batch:
+        return Batch(self.ingestion_date, self.load_kind)
+
+
+def _in_batches(batches: Collection[Batch]) -> Column:
     of_kind = (
         (F.col("load_kind") == kind)
         & F.col("ingestion_date").isin([day for day, its_kind in batches if its_kind == kind])
@@ -39,9 +59,24 @@ def _in_batches(batches: list[Batch]) -> Column:
     return reduce(Column.__or__, of_kind, F.lit(False))
 
 
-def _with_landed_at(rows: DataFrame) -> DataFrame:
-    landed_at = F.unix_micros("_metadata.file_modification_time")
-    return rows.select(*RAW_COLUMNS, landed_at.alias("landed_at"))
+def _in_parts(parts: Collection[Part]) -> Column:
+    """The first condition lets Spark skip all other files unopened."""
+    names = F.concat_ws(" ", *BATCH_COLUMNS, "file")
+    return (
+        F.col("file").isin(list({part.file for part in parts}))
+        & _in_batches({part.batch for part in parts})
+        & names.isin([" ".join(map(str, part)) for part in parts])
+    )
+
+
+def _file_version() -> Column:
+    changed = F.unix_micros("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed).alias("file")
+
+
+def _write_batches(rows: DataFrame, folder: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*BATCH_COLUMNS).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -49,7 +84,8 @@ class Landing:
     """Batches under ``folder``, optionally on top of an ``archive`` that is only ever read.
 
     The archive holds earlier loads in any Parquet layout, such as the output of a compaction.
-    A batch in the folder hides the same batch in the archive.
+    A batch in the folder hides the same batch in the archive. Files of other writers may store
+    ``date`` as a timestamp, also as INT96 or in nanoseconds; it is read as its UTC day.
     """
 
     spark: SparkSession
@@ -67,46 +103,102 @@ class Landing:
 
     def write(self, rows: DataFrame) -> None:
         """Land rows. The batches among them are replaced and all others left alone."""
-        (
-            rows.select(*RAW_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*BATCH_COLUMNS)
-            .parquet(self.folder)
-        )
+        _write_batches(rows.select(*RAW_COLUMNS), self.folder)
 
     def read(self) -> DataFrame:
         """All landed rows."""
-        return self.read_stamped().drop("landed_at")
+        return self._visible().select(*RAW_COLUMNS)
 
-    def read_stamped(self) -> DataFrame:
-        """All landed rows with ``landed_at``, the time of their file in microseconds."""
-        if self.archive is None:
-            return self._scan(self.folder)
-        batches = self._batches()
+    def read_batches(self, batches: Collection[Batch]) -> DataFrame:
+        """The rows of some batches in the folder."""
         if not batches:
-            return self._scan(self.archive)
-        return self._scan(self.archive).where(~_in_batches(batches)).union(self._scan(self.folder))
+            return local_table(self.spark, [], RAW_PRICES)
+        rows = self._without_withdrawn(self._scan(self.folder))
+        return rows.where(_in_batches(batches)).select(*RAW_COLUMNS)
+
+    def read_parts(self, parts: Collection[Part]) -> DataFrame:
+        """The rows of some of the :meth:`parts`."""
+        return self._visible().where(_in_parts(parts)).select(*RAW_COLUMNS)
+
+    def parts(self, known: Iterable[Part] = ()) -> set[Part]:
+        """What has landed, file by file. Only files that are not among the ``known`` are opened."""
+        by_file = defaultdict(set)
+        for part in known:
+            by_file[part.file].add(part)
+        withdrawn, hidden, found = self._withdrawn(), set(self._batches()), set()
+        for path in self._paths():
+            listed = self._files(path)
+            own = {part for file in listed for part in by_file.get(file, ())}
+            if new := listed - by_file.keys():
+                rows = self._scan(path).where(F.col("file").isin(list(new)))
+                own |= {Part(*row) for row in rows.select(*Part._fields).distinct().collect()}
+            found |= {part for part in own if path == self.folder or part.batch not in hidden}
+        return found - withdrawn
+
+    def fingerprint(self) -> str:
+        """A name for the present content, which changes whenever a batch lands or is withdrawn."""
+        listed = sorted(file for path in self._paths() for file in self._files(path))
+        return hashlib.sha256(repr((listed, sorted(self._withdrawn()))).encode()).hexdigest()[:16]
+
+    def withdraw(self, batch: Batch) -> bool:
+        """Take a batch out of every later read, and tell whether there was one.
+
+        Its files are put on a list of withdrawn parts and not deleted, so this works for an archive
+        too, and a mistake loses nothing. The batch may be landed again.
+        """
+        rows = self._visible().where(_in_batches([batch])).select(*Part._fields)
+        parts = rows.distinct().collect()
+        if parts:
+            listed = local_table(self.spark, parts, PARTS).coalesce(1)
+            listed.write.mode("append").parquet(self._records("withdrawn"))
+        return bool(parts)
+
+    def write_journal(self, entries: DataFrame) -> None:
+        """Store what some loads did with each ticker, replacing the entries of just those loads."""
+        _write_batches(entries.hint("rebalance", *BATCH_COLUMNS), self._records("journal"))
+
+    def read_journal(self) -> DataFrame:
+        """For each load and ticker: ``landed``, or why it was skipped."""
+        entries = self.spark.read.schema(JOURNAL).parquet(self._records("journal"))
+        return entries.select(*StructType.fromDDL(JOURNAL).names)
+
+    def arrivals(self) -> DataFrame:
+        """A stream that has a micro-batch whenever files have appeared in the folder."""
+        parent, _, name = self.folder.rstrip("/").rpartition("/")
+        # As a glob, the path may be a single file or may not exist yet.
+        return stream_files(self.spark, f"{parent or '.'}/{{{name}}}", "ticker string")
+
+    def _records(self, name: str) -> str:
+        """Spark's readers pass over a folder whose name begins with an underscore."""
+        return f"{self.folder}/_records/{name}"
+
+    def _paths(self) -> list[str]:
+        if self.archive is None:
+            return [self.folder]
+        is_in_use = files.matching(self.spark, self.folder)
+        return [self.archive, self.folder] if is_in_use else [self.archive]
 
-    def read_batches(self, batches: list[Batch]) -> DataFrame:
-        """The rows of some batches."""
-        if not batches:
-            return self.read().limit(0)
-        return self._scan(self.folder).where(_in_batches(batches)).drop("landed_at")
+    def _files(self, path: str) -> set[str]:
+        listing = self.spark.read.format("binaryFile").load(path).select(_file_version())
+        return {file for (file,) in listing.collect()}
 
-    def stream(self) -> DataFrame:
-        """The folder's rows as they arrive, like :meth:`read_stamped`.
+    def _visible(self) -> DataFrame:
+        rows, *newer = map(self._scan, self._paths())
+        if newer:
+            rows = rows.where(~_in_batches(self._batches())).union(*newer)
+        return self._without_withdrawn(rows)
 
-        A file may vanish when its batch is landed again; the new files then follow.
-        """
-        arriving = stream_files(
-            self.spark, self.folder, RAW_PRICES, ignoreMissingFiles="true", **NO_CALENDAR_REBASE
-        )
-        return _with_landed_at(arriving)
+    def _without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        withdrawn = self._withdrawn()
+        return rows.where(~_in_parts(withdrawn)) if withdrawn else rows
+
+    def _withdrawn(self) -> set[Part]:
+        listed = files.matching(self.spark, self._records("withdrawn"))
+        rows = self.spark.read.schema(PARTS).parquet(*listed).collect() if listed else []
+        return {Part(*row) for row in rows}
 
     def _scan(self, path: str) -> DataFrame:
-        reader = self.spark.read.schema(RAW_PRICES).options(**NO_CALENDAR_REBASE)
-        return _with_landed_at(reader.parquet(path))
+        return read_any_dates(self.spark, path, RAW_PRICES, _file_version())
 
     def _batches(self) -> list[Batch]:
         folders = files.matching(self.spark, f"{self.folder}/ingestion_date=*/load_kind=*")

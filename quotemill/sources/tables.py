@@ -1,7 +1,7 @@
 """Catalog tables that stay readable while they are replaced, and whole if the job stops."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +13,19 @@ from quotemill.sources import files
 _MARKER = "_edition/"
 
 
+def _drop(spark: SparkSession, name: str) -> None:
+    """Take a view or an external table out of the catalog. No file is touched."""
+    kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+    spark.sql(f"DROP {kind} IDENTIFIER(:name)", args={"name": name})
+
+
+def define_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Create or replace a catalog view, also where an external table had the name."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        _drop(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+
+
 class Table:
     """An external table that alternates between two folders under ``location``.
 
@@ -21,29 +34,51 @@ class Table:
     nothing, and a session with an empty catalog finds the table again by its markers.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.name = name
         self.file_format = file_format
         self.location = files.qualified(spark, location)
+        self.options = dict(options or {})
         self._registered_edition = 0
+        self._attachments: dict[str, tuple[int, Table]] = {}
 
     def sibling(self, suffix: str) -> "Table":
         """A table next to this one, for a job's own records."""
         name, location = f"{self.name}_{suffix}", f"{self.location}_{suffix}"
-        return Table(self.spark, name, location, self.file_format)
+        return Table(self.spark, name, location, self.file_format, self.options)
+
+    def attachment(self, suffix: str) -> "Table":
+        """A table for records about the current edition, which the next edition starts without."""
+        edition = self.edition()
+        if self._attachments.get(suffix, (None,))[0] != edition:
+            name, location = f"{self.name}_{suffix}", f"{self._folder(edition)}/_{suffix}"
+            self._attachments[suffix] = edition, Table(self.spark, name, location)
+        return self._attachments[suffix][1]
+
+    def edition(self) -> int:
+        """How many times the table has been written as a whole."""
+        markers = files.matching(self.spark, f"{self.location}/*/{_MARKER}*")
+        return max((int(marker.rpartition(_MARKER)[2]) for marker in markers), default=0)
 
     def exists(self) -> bool:
         """Whether a complete edition is stored."""
-        return self._edition() > 0
+        return self.edition() > 0
 
     def current_folder(self) -> str:
         """Where the files of the current edition lie."""
-        return self._folder(self._edition())
+        return self._folder(self.edition())
 
     def read(self) -> DataFrame:
         """The current edition, by name. The result stays valid through one more replacement."""
-        edition = self._edition()
+        edition = self.edition()
         if edition == 0:
             raise FileNotFoundError(f"Table {self.name} has no complete edition in {self.location}")
         if edition != self._registered_edition:
@@ -53,7 +88,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create the table, or replace all its rows. Partition columns come last."""
-        edition = self._edition() + 1
+        edition = self.edition() + 1
         folder = self._folder(edition)
         self._write(rows, folder, partition_by, "static")
         files.touch(self.spark, f"{folder}/{_MARKER}{edition}")
@@ -66,7 +101,7 @@ class Table:
         Spark swaps the partitions one by one when the write commits. After a stop at that moment
         the caller must write them again from their source, not from this table.
         """
-        edition = self._edition()
+        edition = self.edition()
         if edition == 0:
             self.replace(rows, partition_by)
             return
@@ -76,11 +111,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str], scope: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*partition_by).save(folder, self.file_format)
-
-    def _edition(self) -> int:
-        markers = files.matching(self.spark, f"{self.location}/*/{_MARKER}*")
-        return max((int(marker.rpartition(_MARKER)[2]) for marker in markers), default=0)
+        writer.partitionBy(*partition_by).save(folder, self.file_format, **self.options)
 
     def _folder(self, edition: int) -> str:
         return f"{self.location}/{'odd' if edition % 2 else 'even'}"
@@ -89,13 +120,14 @@ class Table:
         """Point the catalog to an edition: in one step, unless the columns have changed."""
         catalog, folder = self.spark.catalog, self._folder(edition)
         is_known = catalog.tableExists(self.name)
-        if is_known and self.spark.table(self.name).schema.simpleString() == schema.simpleString():
+        is_table = is_known and catalog.getTable(self.name).tableType != "VIEW"
+        if is_table and self.spark.table(self.name).schema.simpleString() == schema.simpleString():
             statement = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
             self.spark.sql(statement, args={"name": self.name, "folder": folder})
             catalog.refreshTable(self.name)
         else:
             if is_known:
-                self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": self.name})
+                _drop(self.spark, self.name)
             catalog.createTable(self.name, path=folder, source=self.file_format, schema=schema)
         self._registered_edition = edition
 
@@ -117,12 +149,12 @@ class Warehouse:
         """A new, empty warehouse in the shared folder."""
         return cls(spark, f"quotemill_{uuid.uuid4().hex}", scratch_folder(spark))
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
-        """The table of that name, whether it exists yet or not, as ``parquet`` or ``orc``."""
-        return Table(self.spark, f"{self.database}.{name}", f"{self.folder}/{name}", file_format)
+    def table(self, name: str, file_format: str = "parquet", **options: str) -> Table:
+        """The table of that name, existing or not, in ``parquet`` or ``orc``, with options."""
+        location = f"{self.folder}/{name}"
+        return Table(self.spark, f"{self.database}.{name}", location, file_format, options)
 
-    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace the session's view ``<database>_<name>`` and return its rows."""
-        view = f"{self.database}_{name}"
-        rows.createOrReplaceTempView(view)
-        return self.spark.table(view)
+    def publish_view(self, name: str, statement: str) -> DataFrame:
+        """Define a view of the database by a query on named tables, and return its rows."""
+        define_view(self.spark, f"{self.database}.{name}", statement)
+        return self.spark.table(f"{self.database}.{name}")

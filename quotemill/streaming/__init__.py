@@ -1,7 +1,7 @@
 """Structured Streaming jobs on the landing folder and on the live feed of short bars.
 
 No row is ever too late for these jobs, so a watermark could never expire Spark's own state. They
-keep their state in tables instead, either one row per ticker or partitioned by day, and a
+keep their state in tables instead, either one row per ticker or partitioned by time, and a
 micro-batch reads only the part that it touches. Handling a micro-batch again changes nothing,
 which together with the stream's checkpoint makes every job safe to stop and resume.
 """

@@ -8,8 +8,11 @@ from quotemill.functions.values import number
 from quotemill.operators.bars import BAR_KEY, daily_bars, with_date_and_close
 from quotemill.operators.indicators import INDICATOR_REACH, with_indicators
 from quotemill.operators.intraday import newest_version_first
+from quotemill.operators.joins import lookup_table
 from quotemill.operators.ranking import first_per_group, top_per_group
+from quotemill.plans.ledger import Intake
 from quotemill.schemas import INDICATOR_COLUMNS
+from quotemill.sources.landing import Landing
 from quotemill.sources.tables import Table
 from quotemill.streaming.sinks import StreamRun
 
@@ -42,16 +45,32 @@ def _latest_indicators(copies: DataFrame) -> DataFrame:
     )
 
 
-def maintain_latest_indicators(loads: DataFrame, board: Table, run: StreamRun) -> None:
-    """Keep each ticker's current indicators as landed rows arrive, in any order.
+def maintain_latest_indicators(landing: Landing, board: Table, run: StreamRun) -> None:
+    """Keep each ticker's current indicators as loads land, in any order, or are withdrawn.
 
-    A ticker's row carries its last 31 bars. Bars are never withdrawn, so one that has dropped out
-    of these cannot matter again, and a late or revised one among them has its full effect.
+    A ticker's row carries its last 31 bars, so a late or revised one among them has its full
+    effect. Where one of them came from a load that is gone, the ticker is derived again from all
+    its bars.
     """
 
-    def upsert(rows: DataFrame, _: int) -> None:
-        if board.exists():
-            rows = board.read().select("ticker", F.inline("recent_bars")).unionByName(rows)
-        board.replace(_latest_indicators(rows))
+    def usable(raw: DataFrame) -> DataFrame:
+        return with_date_and_close(raw).select("ticker", *_BAR_STATE)
+
+    def catch_up() -> None:
+        intake = Intake.of(board, landing)
+        if intake.is_settled:
+            return
+        if intake.holds is None:
+            copies = usable(landing.read())
+        else:
+            copies = board.read().select("ticker", F.inline("recent_bars"))
+            if intake.withdrawn_days:
+                is_gone = F.col("ingestion_date").isin(intake.withdrawn_days)
+                tickers = lookup_table(copies.where(is_gone).select("ticker").distinct())
+                again = usable(landing.read()).join(tickers, "ticker", "left_semi")
+                copies = copies.join(tickers, "ticker", "left_anti").union(again)
+            copies = copies.union(usable(landing.read_parts(intake.added)))
+        board.replace(_latest_indicators(copies))
+        intake.record(board)
 
-    run.process(with_date_and_close(loads).select("ticker", *_BAR_STATE), upsert)
+    run.follow(landing, catch_up)

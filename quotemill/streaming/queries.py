@@ -8,23 +8,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators.bars import priced_bars
 from quotemill.schemas import VALUE_COLUMNS
 from quotemill.session import scratch_folder
-from quotemill.sources.datasets import read_table, stream_table
+from quotemill.sources.datasets import stream_table, table_path
+from quotemill.sources.landing import Landing
 from quotemill.sources.tables import Table, Warehouse
-from quotemill.streaming import boards, by_day, records
+from quotemill.streaming import boards, by_hour, records
 from quotemill.streaming.sinks import StreamRun
 
 
 def _maintained(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[DataFrame, Table, StreamRun], None],
-    source: str = "intraday_bars",
+    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Table, StreamRun], None]
 ) -> Table:
     table = Warehouse.scratch(spark).table("result")
-    job(stream_table(spark, data_dir, source), table, StreamRun(scratch_folder(spark)))
+    job(stream_table(spark, data_dir, "intraday_bars"), table, StreamRun(scratch_folder(spark)))
     return table
 
 
@@ -43,7 +40,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = records.alert_folder(spark, scratch_folder(spark))
     records.raise_price_alerts(
         stream_table(spark, data_dir, "intraday_bars"),
-        lambda: priced_bars(read_table(spark, data_dir, "raw_prices")),
+        Landing(spark, table_path(data_dir, "raw_prices")),
         Warehouse.scratch(spark).table("alert_baselines"),
         alerts,
         StreamRun(scratch_folder(spark)),
@@ -53,23 +50,23 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars built from the live feed, after all revisions and late arrivals."""
-    table = _maintained(spark, data_dir, by_day.maintain_daily_bars)
+    table = _maintained(spark, data_dir, by_hour.maintain_daily_bars)
     return table.read().select("ticker", "source", "date", *VALUE_COLUMNS, "bars")
 
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's volume and volume-weighted price over a sliding hour."""
-    return _maintained(spark, data_dir, by_day.maintain_sliding_volume).read().drop("date")
+    return _maintained(spark, data_dir, by_hour.maintain_sliding_volume).read().drop("hour")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken sessions of each live feed, which reveal trading hours and outages."""
-    return by_day.read_sessions(_maintained(spark, data_dir, by_day.maintain_sessions))
+    return by_hour.read_sessions(_maintained(spark, data_dir, by_hour.maintain_sessions))
 
 
 def stream_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars on which the two live providers disagree or one is silent."""
-    return by_day.read_divergences(_maintained(spark, data_dir, by_day.maintain_comparison))
+    return by_hour.read_divergences(_maintained(spark, data_dir, by_hour.maintain_comparison))
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +76,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of every asset's current return, moving averages and volatility."""
-    board = _maintained(spark, data_dir, boards.maintain_latest_indicators, "raw_prices")
+    landing = Landing(spark, table_path(data_dir, "raw_prices"))
+    board = Warehouse.scratch(spark).table("latest_indicators")
+    boards.maintain_latest_indicators(landing, board, StreamRun(scratch_folder(spark)))
     return board.read().drop("recent_bars")

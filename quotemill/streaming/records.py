@@ -1,15 +1,17 @@
 """Streams that write each bar of the live feed once at most: its landing, and price alerts."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import following, relative_change
-from quotemill.operators.bars import around_period
+from quotemill.operators.bars import around_period, priced_bars
 from quotemill.operators.intraday import DATED_FEED, LATE_AFTER, dated_feed
 from quotemill.plans.quarantine import outcome
+from quotemill.sources import files
+from quotemill.sources.landing import Landing
 from quotemill.sources.tables import Table
 from quotemill.streaming.sinks import DatedFolder, StreamRun, days_in, on_days
 
@@ -66,27 +68,31 @@ def closes_before(bars: DataFrame, days: Collection[date]) -> DataFrame:
 
 
 def raise_price_alerts(
-    feed: DataFrame,
-    read_bars: Callable[[], DataFrame],
-    baselines: Table,
-    alerts: DatedFolder,
-    run: StreamRun,
+    feed: DataFrame, landing: Landing, baselines: Table, alerts: DatedFolder, run: StreamRun
 ) -> None:
     """Write an alert for each version of a live bar that is 5% or more from the last daily close.
 
-    The daily bars are read afresh for each day, when its first live bar arrives. That day's closes
-    are kept in ``baselines``, so later micro-batches and replays use the same ones.
+    A day's reference closes are derived again whenever the landing folder has changed, and are kept
+    in ``baselines``. A micro-batch notes which ones it uses, so its replay raises the same alerts.
     """
 
     def alert(rows: DataFrame, micro_batch: int) -> None:
         days = days_in(rows)
         if not days:
             return
-        known = days_in(baselines.read().where(on_days(days))) if baselines.exists() else set()
-        if days - known:
-            baselines.replace_partitions(closes_before(read_bars(), days - known), ["date"])
+        pin = f"{alerts.path}/_baselines/{micro_batch}-"
+        pinned = files.matching(alerts.spark, f"{pin}*")
+        loads = pinned[0].rpartition("-")[2] if pinned else f"as{landing.fingerprint()}"
+        in_force = on_days(days) & (F.col("loads") == loads)
+        if not pinned:
+            known = days_in(baselines.read().where(in_force)) if baselines.exists() else set()
+            if days - known:
+                closes = closes_before(priced_bars(landing.read()), days - known)
+                stamped = closes.withColumn("loads", F.lit(loads))
+                baselines.replace_partitions(stamped, ["date", "loads"])
+            files.touch(alerts.spark, pin + loads)
         moved = (
-            rows.join(baselines.read().where(on_days(days)), ["ticker", "date"])
+            rows.join(baselines.read().where(in_force), ["ticker", "date"])
             .withColumn("move", relative_change("close", "reference_close"))
             .where(F.abs("move") >= ALERT_MOVE)
         )

@@ -1,24 +1,22 @@
 """Refresh the fact table and the crypto mart whenever batches land."""
 
-from pyspark.sql import DataFrame
-
 from quotemill.plans.daily import MarketTables
-from quotemill.plans.marts import publish_mart
+from quotemill.plans.marts import refresh_mart
 from quotemill.plans.merge import MergedFacts
 from quotemill.sources.landing import Landing
 from quotemill.streaming.sinks import StreamRun
 
 
 def refresh_on_arrival(landing: Landing, tables: MarketTables, run: StreamRun) -> MergedFacts:
-    """Merge new files into the facts, however old their bars, and publish the mart again.
+    """Merge new files into the facts, however old their bars, and refresh the mart's quarters.
 
     The dimension table must exist. Returns the facts for reading.
     """
     facts = MergedFacts(landing, tables.facts)
 
-    def refresh(rows: DataFrame, _: int) -> None:
-        facts.merge_rows(rows)
-        publish_mart(tables.facts, tables.dimension, tables.mart)
+    def refresh() -> None:
+        facts.merge_new_loads()
+        refresh_mart(*tables)
 
-    run.process(landing.stream(), refresh)
+    run.follow(landing, refresh)
     return facts

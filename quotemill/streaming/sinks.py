@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.session import local_table
 from quotemill.sources import files
+from quotemill.sources.landing import Landing
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -30,6 +31,15 @@ class StreamRun:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         writer.foreachBatch(handle).start().awaitTermination()
 
+    def follow(self, landing: Landing, catch_up: Callable[[], None]) -> None:
+        """Call ``catch_up`` now, and then whenever files land.
+
+        The stream only tells when. What is new is for a job's ledger to say, which also knows of
+        the archive and of files that have gone.
+        """
+        catch_up()
+        self.process(landing.arrivals(), lambda *_: catch_up())
+
 
 def days_in(rows: DataFrame, day: Column | str = "date") -> set[date | None]:
     """The distinct days among some rows; the calendar bounds their number."""

@@ -62,7 +62,8 @@ def test_a_partial_batch_lands_and_reports_the_rest(deliver, landing):
 def test_an_empty_batch_fails_before_any_write(deliver, landing):
     with pytest.raises(loads.EmptyBatchError):
         loads.backfill(deliver(PARTIAL_DELIVERY, ["EEE", "FFF", "GGG"]), landing, january(7))
-    assert not os.path.exists(landing.folder)
+    assert landing.read().isEmpty()
+    assert "landed" not in {entry.outcome for entry in landing.read_journal().collect()}
 
 
 def test_a_requested_ticker_that_nobody_knows_is_reported(deliver, landing):

@@ -1,14 +1,18 @@
 """However loads are merged, the table ends like a rebuild."""
 
+import logging
+import os
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from quotemill.operators.indicators import build_facts
+from quotemill.plans.fact_table import FactTable
 from quotemill.plans.facts import rebuild_facts
+from quotemill.plans.ledger import Intake
 from quotemill.plans.merge import MergedFacts
-from quotemill.sources.files import matching
+from quotemill.sources.landing import Batch, Landing
 from tests.builders import landed, raw_frame, rows_of
 
 FIRST_LOAD = date(2025, 1, 1)
@@ -27,7 +31,7 @@ def history(ticker, every_days):
 def merged(spark, landing, warehouse):
     """A table of two years. The 30 bars before one of THIN's reach back over several quarters."""
     landing.write(raw_frame(spark, history("DENSE", 1) + history("THIN", 11)))
-    facts = MergedFacts(landing, warehouse.table("facts"))
+    facts = MergedFacts(landing, FactTable(warehouse, "facts"))
     assert facts.merge_new_loads() == [FIRST_LOAD]
     return facts
 
@@ -53,7 +57,6 @@ def test_new_late_revised_and_undated_bars(merged):
     assert merged.merge_new_loads() == [load_day(1), load_day(2), load_day(3)]
     assert_equals_rebuild(merged)
     assert merged.merge_new_loads() == []
-    assert sorted(merged.recorded_loads()) == [load_day(number) for number in range(4)]
 
 
 def test_an_older_load_does_not_displace_a_newer_one(merged):
@@ -64,17 +67,70 @@ def test_an_older_load_does_not_displace_a_newer_one(merged):
     assert_equals_rebuild(merged)
 
 
-def test_untouched_quarters_are_not_rewritten(merged):
-    def files_of_2024():
-        return set(matching(merged.table.spark, f"{merged.table.current_folder()}/period=2024*/*"))
+def stored_files(merged):
+    folder = Path(merged.table.stored.current_folder().removeprefix("file:"))
+    return set(folder.glob("period=*/*.parquet"))
 
-    before = files_of_2024()
-    land(merged, landed("DENSE", FIRST_LOAD, 2))
+
+def test_a_backfill_of_one_ticker_rewrites_no_stored_file(merged):
+    before = stored_files(merged)
+    revised = [row | {"close": 1.0, "ingestion_date": load_day(1)} for row in history("THIN", 11)]
+    land(merged, *revised)
+    merged.merge_new_loads()
+    assert before and stored_files(merged) == before
+    assert merged.table.changes().count() == len(revised)
+    assert_equals_rebuild(merged)
+
+
+def test_a_daily_load_opens_only_the_last_quarter(merged):
+    older = [path for path in stored_files(merged) if "period=20244" not in str(path)]
+    contents = {path: path.read_bytes() for path in older}
+    for path, content in contents.items():
+        # Deliberately corrupted, so that any read of it fails.
+        path.write_bytes(bytes(len(content)))
+    land(merged, landed("DENSE", FIRST_LOAD, 2), landed("FRESH", FIRST_LOAD, 2))
+    merged.merge_new_loads()
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert len(older) >= 7
+    assert_equals_rebuild(merged)
+
+
+def test_many_changes_are_folded_in(merged):
+    land(merged, *(row | {"ingestion_date": load_day(1)} for row in history("FRESH", 2)))
+    merged.merge_new_loads()
+    assert merged.table.changes() is None
+    land(merged, landed("FRESH", FIRST_LOAD, 2, load_day(2)))
     merged.merge_new_loads()
-    assert before and files_of_2024() == before
     assert_equals_rebuild(merged)
 
 
+def test_a_second_batch_of_a_day_is_merged_whatever_its_file_time(merged, caplog):
+    before = stored_files(merged)
+    land(merged, landed("THIN", date(2024, 12, 30), 999, FIRST_LOAD, load_kind="historical"))
+    for path in Path(merged.landing.location(Batch(FIRST_LOAD, "historical"))).iterdir():
+        os.utime(path, (0, 1e9))
+    with caplog.at_level(logging.INFO, "quotemill"):
+        assert merged.merge_new_loads() == [FIRST_LOAD]
+    assert stored_files(merged) == before and "Building" not in caplog.text
+    assert_equals_rebuild(merged)
+
+
+def test_a_withdrawn_load_stays_out_until_it_is_landed_again(spark, merged):
+    bad = [landed("DENSE", date(2024, 12, 31), 999, load_day(1)), landed("BAD", FIRST_LOAD, 1)]
+    clean = rows_of(merged.read())
+    land(merged, *bad)
+    merged.merge_new_loads()
+    for batch in [Batch(load_day(1), "incremental")] * 2 + [Batch(FIRST_LOAD, "historical")]:
+        merged.withdraw(batch)
+        assert rows_of(merged.read()) == clean
+    rebuild_facts(Landing(spark, merged.landing.folder), merged.table)
+    assert rows_of(merged.read()) == clean
+    land(merged, *bad)
+    merged.merge_new_loads()
+    assert merged.read().count() == len(clean) + 1
+
+
 def test_a_batch_landed_again_withdraws_its_first_rows(merged):
     land(merged, landed("DENSE", date(2024, 12, 31), 999, load_day(1)))
     merged.merge_new_loads()
@@ -83,15 +139,13 @@ def test_a_batch_landed_again_withdraws_its_first_rows(merged):
     assert_equals_rebuild(merged)
 
 
-def test_a_merge_that_stopped_while_swapping_partitions_is_repaired(merged, monkeypatch):
-    def lose_rows_and_stop(rows, partition_by):
-        replace_partitions(rows.where(F.col("ticker") == "THIN"), partition_by)
+def test_a_merge_that_stopped_before_its_ledger_is_run_again(merged, monkeypatch):
+    def stop(*_):
         raise InterruptedError
 
-    replace_partitions = merged.table.replace_partitions
     land(merged, landed("THIN", date(2024, 12, 30), 1, load_day(1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merged.table, "replace_partitions", lose_rows_and_stop)
+        patch.setattr(Intake, "record", stop)
         merged.merge_new_loads()
     assert merged.merge_new_loads() == [load_day(1)]
     assert_equals_rebuild(merged)

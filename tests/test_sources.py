@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill.plans.feeds import ingest_feed
+from quotemill.plans.feeds import ingest_feeds
 from quotemill.plans.quarantine import ACCEPTED, QUARANTINED, read_outcome
 from quotemill.plans.upkeep import validate_landing
 from quotemill.sources.datasets import read_table
@@ -39,7 +39,7 @@ def test_a_panel_that_is_adjusted_already_gets_no_adjusted_close(spark):
 def test_rejected_lines_keep_their_text_and_a_rerun_doubles_nothing(spark, odd_dir, warehouse):
     lines, table = read_table(spark, odd_dir, "feed_lines"), warehouse.table("bars")
     for _ in range(2):
-        ingest_feed(lines, "csv", table)
+        ingest_feeds(lines.where("file_format = 'csv'"), table)
     accepted, quarantined = read_outcome(table, ACCEPTED), read_outcome(table, QUARANTINED)
     assert rows_of(accepted, "ticker", "close") == [("#A", 1)] * 2 + [("A.DE", 1.5)] * 2
     assert accepted.count() + quarantined.count() == lines.where("file_format = 'csv'").count()

@@ -2,6 +2,8 @@
 
 import os
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,14 +12,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotemill.equivalent_sql import equivalent_sql
-from quotemill.operators.bars import priced_bars
+from quotemill.operators import intraday
+from quotemill.operators.indicators import build_facts
+from quotemill.operators.marts import class_mart
 from quotemill.plans.daily import MarketTables
+from quotemill.plans.facts import rebuild_facts
 from quotemill.plans.queries import asset_prices, crypto_prices
-from quotemill.schemas import INPUT_TABLES
+from quotemill.plans.upkeep import compact_landing
+from quotemill.schemas import INPUT_TABLES, INTRADAY_BARS, RAW_PRICES, REF_ASSETS
 from quotemill.sources.datasets import read_table, stream_files
-from quotemill.streaming import boards, by_day, queries, records
+from quotemill.sources.landing import Landing
+from quotemill.streaming import boards, by_hour, queries, records
 from quotemill.streaming.refresh import refresh_on_arrival
 from quotemill.streaming.sinks import StreamRun
+from tests.builders import frame, january, landed, raw_frame, rows_of, write_parquet
 from tests.comparison import assert_same_rows, run_sql
 
 DELIVERIES = 3
@@ -81,10 +89,10 @@ def read_whole(table):
 @pytest.mark.parametrize(
     "maintain, read, query",
     [
-        (by_day.maintain_daily_bars, read_whole, queries.stream_daily_bars),
-        (by_day.maintain_sliding_volume, read_whole, queries.stream_sliding_volume),
-        (by_day.maintain_sessions, by_day.read_sessions, queries.stream_feed_sessions),
-        (by_day.maintain_comparison, by_day.read_divergences, queries.stream_source_divergence),
+        (by_hour.maintain_daily_bars, read_whole, queries.stream_daily_bars),
+        (by_hour.maintain_sliding_volume, read_whole, queries.stream_sliding_volume),
+        (by_hour.maintain_sessions, by_hour.read_sessions, queries.stream_feed_sessions),
+        (by_hour.maintain_comparison, by_hour.read_divergences, queries.stream_source_divergence),
         (boards.maintain_latest_prices, read_whole, queries.stream_latest_prices),
     ],
 )
@@ -94,13 +102,24 @@ def test_tables_of_the_live_feed(deliver_shuffled, odd_dir, warehouse, maintain,
     assert_like_query(read(table), odd_dir, query)
 
 
-def test_latest_indicators(deliver_shuffled, odd_dir, warehouse):
+def test_latest_indicators(spark, deliver_shuffled, odd_dir, warehouse, tmp_path):
     board, maintain = warehouse.table("board"), boards.maintain_latest_indicators
-    deliver_shuffled("raw_prices", lambda rows, run: maintain(rows, board, run))
+    landing = Landing(spark, str(tmp_path / "arrivals"))
+    deliver_shuffled("raw_prices", lambda _, run: maintain(landing, board, run))
     assert_like_query(board.read(), odd_dir, queries.stream_latest_indicators)
     assert board.read().agg(F.max(F.size("recent_bars"))).first()[0] == 31
 
 
+def test_the_board_reads_the_archive_and_forgets_a_replaced_close(spark, warehouse, tmp_path):
+    history = [landed("A", january(day), 30.0) for day in range(1, 30)]
+    archive = write_parquet(tmp_path / "archive.parquet", RAW_PRICES, history)
+    landing, board = Landing(spark, str(tmp_path / "landing"), archive), warehouse.table("board")
+    for close, mean in ((1_020.0, 63), (15.0, 29.5)):
+        landing.write(raw_frame(spark, [landed("A", january(30), close)]))
+        boards.maintain_latest_indicators(landing, board, StreamRun(str(tmp_path / "checkpoint")))
+        assert rows_of(board.read(), "close", "ma_30") == [(close, mean)]
+
+
 def test_each_bar_lands_once(spark, deliver_shuffled, odd_dir, tmp_path):
     folder = records.intraday_folder(spark, str(tmp_path / "landed"))
     deliver_shuffled("intraday_bars", lambda feed, run: records.land_intraday(feed, folder, run))
@@ -110,18 +129,94 @@ def test_each_bar_lands_once(spark, deliver_shuffled, odd_dir, tmp_path):
 
 
 def test_each_alert_is_raised_once(spark, deliver_shuffled, odd_dir, warehouse, tmp_path):
-    alerts, reads = records.alert_folder(spark, str(tmp_path / "alerts")), []
-
-    def read_bars():
-        reads.append(1)
-        return priced_bars(read_table(spark, odd_dir, "raw_prices"))
+    alerts = records.alert_folder(spark, str(tmp_path / "alerts"))
+    landing, baselines = Landing(spark, f"{odd_dir}/raw_prices.parquet"), warehouse.table("closes")
 
     def job(feed, run):
-        records.raise_price_alerts(feed, read_bars, warehouse.table("baselines"), alerts, run)
+        records.raise_price_alerts(feed, landing, baselines, alerts, run)
 
     deliver_shuffled("intraday_bars", job)
     assert_like_query(alerts.read(), odd_dir, queries.stream_price_alerts)
-    assert len(reads) == 1
+    assert baselines.read().select("loads").distinct().count() == 1
+
+
+def live_bar(bar_id, minutes, close, ticker="A"):
+    time = datetime(2024, 1, 3) + timedelta(minutes=minutes)
+    bar = {"bar_id": bar_id, "ticker": ticker, "source": "feed_a", "close": close, "volume": 1.0}
+    return bar | {"bar_time": time, "received_at": time}
+
+
+@pytest.fixture
+def send(spark, tmp_path):
+    """Add a file of live bars to a folder, and give the folder's stream."""
+    folder = tmp_path / "feed"
+    folder.mkdir()
+
+    def send_bars(*bars):
+        write_parquet(folder / f"{len(list(folder.iterdir()))}.parquet", INTRADAY_BARS, bars)
+        return stream_files(spark, str(folder), INTRADAY_BARS)
+
+    return send_bars
+
+
+def test_a_close_that_lands_between_two_live_bars_counts(spark, send, landing, warehouse, tmp_path):
+    alerts, checkpoint = records.alert_folder(spark, str(tmp_path / "alerts")), str(tmp_path / "c")
+
+    def job(feed, run):
+        records.raise_price_alerts(feed, landing, warehouse.table("closes"), alerts, run)
+
+    landing.write(raw_frame(spark, [landed("A", january(1), 100.0)]))
+    with pytest.raises(StreamingQueryException, match="made to stop"):
+        job(send(live_bar(1, 0, 101.0)), StoppingRun(checkpoint))
+    landing.write(raw_frame(spark, [landed("A", january(2), 120.0)]))
+    job(send(live_bar(2, 180, 120.0), live_bar(3, 195, 100.0)), StreamRun(checkpoint))
+    assert rows_of(alerts.read(), "bar_id", "reference_close") == [(3, 120)]
+
+
+def data_files(table):
+    return set(Path(table.current_folder().removeprefix("file:")).rglob("*.parquet"))
+
+
+def test_a_trigger_reads_one_hour_and_a_late_bar_rewrites_one_bucket(send, warehouse, tmp_path):
+    table, run, rows_read = warehouse.table("daily"), StreamRun(str(tmp_path / "checkpoint")), []
+
+    def counted(versions):
+        rows_read.append(versions.count())
+        return intraday.hourly_bars(versions)
+
+    for n in range(20):
+        feed = send(*(live_bar(10 * n + k, 15 * n, 1.0, f"T{k}") for k in range(10)))
+    singly = stream_files(table.spark, f"{tmp_path}/feed", INTRADAY_BARS, maxBytesPerTrigger="1")
+    by_hour.maintain_by_hour(singly, warehouse.table("hourly"), StreamRun(f"{tmp_path}/c"), counted)
+    assert len(rows_read) == 20 and max(rows_read) == 40
+
+    by_hour.maintain_daily_bars(feed, table, run)
+    before = data_files(table) | data_files(table.sibling("hours"))
+    by_hour.maintain_daily_bars(send(live_bar(999, 20, 7.0, "T3")), table, run)
+    rewritten = before - data_files(table) - data_files(table.sibling("hours"))
+    assert len(rewritten) == 2 and len(before) > 6
+    assert rows_of(table.read().where("bars > 20"), "ticker", "volume") == [("T3", 21)]
+
+
+def test_the_watcher_keeps_the_history_of_an_archive(spark, landing, warehouse, tmp_path):
+    days = [january(1) - timedelta(3 * n) for n in range(100)]
+    landing.write(raw_frame(spark, [landed("A", day, 5.0, january(2)) for day in days]))
+    tables, run = MarketTables.within(warehouse), StreamRun(str(tmp_path / "checkpoint"))
+    tables.dimension.replace(frame(spark, REF_ASSETS, []))
+    rebuild_facts(landing, tables.facts)
+    fresh = Landing(spark, str(tmp_path / "fresh"), compact_landing(landing, str(tmp_path)))
+    fresh.write(raw_frame(spark, [landed("A", january(2), 6.0)]))
+    refresh_on_arrival(fresh, tables, run)
+    assert tables.facts.read().count() == 101
+
+    before = data_files(tables.mart)
+    fresh.write(raw_frame(spark, [landed("A", january(3), 7.0)]))
+    refresh_on_arrival(fresh, tables, run)
+    assert {path.parent.name for path in before - data_files(tables.mart)} == {"period=20241"}
+    rebuilt = build_facts(fresh.read())
+    assert rows_of(tables.facts.read()) == rows_of(rebuilt)
+    mart = class_mart(rebuilt, tables.dimension.read(), "crypto")
+    assert rows_of(tables.mart.read(), *mart.columns) == rows_of(mart)
 
 
 def test_facts_and_mart_follow_the_landing_folder(spark, odd_dir, landing, warehouse, tmp_path):
