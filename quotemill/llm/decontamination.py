@@ -1,8 +1,9 @@
 """Benchmark passages in documents, by SimHash windows, a Hamming index and exact verification.
 
-A window is a run of as many words as some benchmark item has, at any offset. It matches an item of
-its size if their SimHash fingerprints are within a radius and their weighted shingles are similar
-enough. Case, punctuation and spacing are ignored. Everything runs as DataFrame operations.
+A window is a run of as many words as some benchmark item has, at any offset, or all of a shorter
+text. It matches an item of its size if their SimHash fingerprints are within a radius and their
+weighted shingles are similar enough. Case, punctuation and spacing are ignored. Everything runs as
+DataFrame operations.
 
 A corpus has one window per word and item size, far too many to fingerprint. A window is therefore
 passed over when it holds too few benchmark shingles to verify against any item of its size. That
@@ -206,7 +207,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     )
 
     def with_words(rows: DataFrame) -> DataFrame:
-        inside = F.col("start") + F.col("size") <= F.size("words")
+        inside = F.col("start") <= F.greatest(F.size("words") - F.col("size"), F.lit(0))
         cut = F.slice("words", F.col("start") + 1, F.col("size"))
         return rows.join(suspects, "digest").where(inside).withColumn("words", cut)
 

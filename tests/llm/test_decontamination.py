@@ -41,7 +41,7 @@ def brute_force(spark, texts, items, matching):
 
     def best_window(words, item):
         wanted, windows = set(zip(item, item[1:], item[2:])), []
-        for start in range(len(words) - len(item) + 1):
+        for start in range(max(len(words) - len(item), 0) + 1):
             window = words[start : start + len(item)]
             own = set(zip(window, window[1:], window[2:]))
             similarity = weight(own & wanted) / weight(own | wanted)
@@ -78,7 +78,7 @@ def test_against_brute_force(spark, matching):
     expected = brute_force(spark, texts, items, matching)
     assert [list(map(tuple, flagged[n].matches)) for n in range(len(texts))] == expected
     assert [flagged[n].contaminated for n in range(len(texts))] == list(map(bool, expected))
-    assert 15 < sum(map(bool, expected)) < 38
+    assert 15 < sum(map(bool, expected)) < 38 and expected[35]
 
 
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=7, blocks=4)])
