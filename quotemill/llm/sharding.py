@@ -60,9 +60,14 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column | None = None) -
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, group: Column | None = None) -> None:
-    """Write ``docs`` to a new folder as Parquet, under ``shard=N``, each file in slot order."""
-    rows = assign_shards(docs, n_shards, group).repartitionByRange("shard", "slot")
-    rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Assign ``docs`` to shards and write them with :func:`write_placed`."""
+    write_placed(assign_shards(docs, n_shards, group), path)
+
+
+def write_placed(placed: DataFrame, path: str) -> None:
+    """Write assigned rows to a new Parquet folder, under ``shard=N``, each file in slot order."""
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
 
 
 def deal_equal_groups(heap: list[tuple[int, int]], size: int, count: int) -> dict[int, int]:
