@@ -6,6 +6,8 @@ whatever their names. Null ids, null texts, repeated rows and empty tables are t
 stage's operator in :mod:`quotemill.llm` says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from quotemill.llm.mixing import mix_sources
 from quotemill.llm.near_duplicates import drop_near_duplicates
 from quotemill.llm.quality_classifier import drop_low_quality, fit_quality_model
 from quotemill.llm.queries import N_SHARDS
-from quotemill.llm.sharding import assign_shards
+from quotemill.llm.sharding import assign_shards, write_placed
 from quotemill.llm.tables import read_corpus_table
-from quotemill.session import scratch_folder
+from quotemill.session import build_session, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_placed(run(build_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
