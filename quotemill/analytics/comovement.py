@@ -29,23 +29,26 @@ from quotemill.session import checkpointed
 _CONSTANT = 1e-12
 
 
-def _centred(vectors: pa.Table, days: int) -> tuple[np.ndarray, np.ndarray]:
-    """Returns minus their median with 0 where missing, and a matrix of 1 where not missing."""
+def _centred(vectors: pa.Table, days: int) -> tuple[np.ndarray, ...]:
+    """Returns minus their median with 0 where missing, the distinct calendars, and each row's."""
     returns = return_matrix(vectors, days)
     centred = returns - np.nanmedian(returns, axis=1, keepdims=True)
-    return np.nan_to_num(centred), np.isfinite(returns).astype(float)
+    present = np.isfinite(returns)
+    _, first, calendar = np.unique(np.packbits(present, axis=1), True, True, axis=0)
+    return np.nan_to_num(centred), present[first].astype(float), calendar
 
 
 def _correlations(days: int, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each left and right row: the days both have, and Pearson's correlation over just those.
 
     The correlation is NaN where either side is constant on these days. Rows are centred on their
-    median first, which keeps the sums small and makes a frozen stretch exactly zero.
+    median first, which keeps the sums small and makes a frozen stretch exactly zero. Only one
+    product is taken row by row; the sums over shared days are taken per distinct calendar.
     """
-    (x, has_x), (y, has_y) = _centred(left, days), _centred(right, days)
-    shared = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = shared * (x**2 @ has_y.T), shared * (has_x @ (y**2).T)
+    (x, has_x, of_x), (y, has_y, of_y) = _centred(left, days), _centred(right, days)
+    shared = (has_x @ has_y.T)[np.ix_(of_x, of_y)]
+    sum_x, sum_y = (x @ has_y.T)[:, of_y], (has_x @ y.T)[of_x]
+    squares_x, squares_y = shared * (x**2 @ has_y.T)[:, of_y], shared * (has_x @ (y**2).T)[of_x]
     spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
     both_vary = (spread_x > _CONSTANT * squares_x) & (spread_y > _CONSTANT * squares_y)
     scale = np.sqrt(np.where(both_vary, spread_x * spread_y, np.nan))
