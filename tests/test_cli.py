@@ -50,6 +50,29 @@ def test_the_daily_run_equals_its_stages(spark, run, tmp_path, capsys):
     assert rows_of(table("staged")) == rows_of(table("crypto_prices")) != []
 
 
+def test_journal_withdrawal_feeds_and_models(spark, run, odd_dir, tmp_path):
+    run("backfill PROVIDER LANDING --run-date 2026-05-28")
+    run("catch-up PROVIDER LANDING --first-day 2026-06-01 --run-date 2026-06-02")
+    run(f"journal LANDING --save-to {tmp_path}/journal")
+    unlisted = spark.read.parquet(f"{tmp_path}/journal").where("ticker = 'UNLISTED'")
+    assert ("historical", "unclassified") in rows_of(unlisted, "load_kind", "outcome")
+
+    run("merge LANDING TABLES")
+    run("seed TABLES CSV")
+    table = run("publish-model TABLES --model shown --stored-as view --asset-classes crypto etf")
+    before = table("shown").count()
+    run("withdraw LANDING TABLES --ingestion-date 2026-05-28 --load-kind historical")
+    assert table("shown").count() < before
+
+    run(f"land-feeds --input {odd_dir}/feed_lines.parquet UNIVERSE LANDING TABLES --table fed")
+    assert not table("fed_unlisted").isEmpty() and "source" in table("asset_prices").columns
+    target = f"--target {tmp_path}/out --target-format csv --target-options header=true sep=;"
+    run(f"publish-model TABLES --model outside --asset-classes crypto etf {target}")
+    published = spark.read.csv(f"{tmp_path}/out", header=True, sep=";")
+    assert published.columns == table("shown").columns
+    assert published.count() == table("shown").count()
+
+
 def test_upkeep_commands(run, odd_dir, tmp_path, capsys):
     run(f"load-panels --input {odd_dir}/panel_files.parquet UNIVERSE LANDING")
     run("validate LANDING TABLES --table checked")
