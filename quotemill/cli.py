@@ -122,6 +122,12 @@ class Job:
         args = self.args
         return daily.MarketTables.within(self.warehouse, args.facts, args.dimension, args.mart)
 
+    @property
+    def target(self) -> marts.Target | None:
+        args = self.args
+        options = dict(option.split("=", 1) for option in args.target_options)
+        return marts.Target(args.target, args.target_format, options) if args.target else None
+
     @property
     def stream_run(self) -> StreamRun:
         return StreamRun(self.args.checkpoint, self.args.interval)
@@ -286,19 +292,20 @@ def write_history(job: Job) -> None:
     dimension.write_history(job.read_input(schemas.REF_ASSET_EDITS), job.table)
 
 
-@command(*_TABLES, "asset-class")
+@command(*_TABLES, "asset-class", *_TARGET)
 def publish(job: Job) -> None:
-    """Replace the mart of one asset class from the stored facts and dimension."""
-    marts.publish_mart(*job.tables, job.args.asset_class)
+    """Replace the mart of one asset class from the stored tables, and any copy at --target."""
+    tables = job.tables
+    marts.publish_mart(*tables, job.args.asset_class)
+    if job.target:
+        job.target.write(tables.mart.read())
 
 
 @command("model", "asset-classes", "stored-as", *_TARGET, *_TABLES)
 def publish_model(job: Job) -> None:
     """Publish a reporting model as a table, also at a fixed --target, or as a view."""
     args, (stored, labels, _) = job.args, job.tables
-    options = dict(option.split("=", 1) for option in args.target_options)
-    target = args.target and marts.Target(args.target, args.target_format, options)
-    model = marts.Model(args.model, args.asset_classes, args.stored_as, target)
+    model = marts.Model(args.model, args.asset_classes, args.stored_as, job.target)
     rows = marts.publish_model(stored, labels, job.warehouse, model)
     if args.stored_as == marts.Materialization.EPHEMERAL:
         rows.show(truncate=False)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.marts import class_mart, class_mart_sql
 from quotemill.plans.fact_table import FactTable, overlaid
 from quotemill.session import local_table
+from quotemill.sources import files
 from quotemill.sources.tables import Table, Warehouse
 
 
@@ -40,7 +41,9 @@ class Target:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace all that lies at the location."""
+        """Replace the files at the location. A folder that holds other folders is refused."""
+        if files.matching(rows.sparkSession, f"{self.location}/[^_.]*/*"):
+            raise ValueError(f"{self.location} holds more than a published table.")
         rows.write.mode("overwrite").options(**self.options).save(self.location, self.file_format)
 
     def read(self, spark: SparkSession, like: DataFrame) -> DataFrame:

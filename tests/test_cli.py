@@ -46,7 +46,8 @@ def test_the_daily_run_equals_its_stages(spark, run, tmp_path, capsys):
     run("load PROVIDER LANDING --run-date 2026-06-01")
     run("merge LANDING TABLES --facts merged")
     run("seed TABLES CSV")
-    table = run("publish TABLES --facts merged --mart staged")
+    table = run(f"publish TABLES --facts merged --mart staged --target {tmp_path}/mart")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/mart")) == rows_of(table("staged"))
     assert rows_of(table("staged")) == rows_of(table("crypto_prices")) != []
 
 

@@ -115,6 +115,8 @@ def test_a_target_and_a_view_follow_the_facts(spark, landing, warehouse, tmp_pat
         assert view == rows_of(mart) and len(view) == day
         publish_model(facts, dimension, warehouse, Model("t", ["crypto"], "table", target))
     assert rows_of(spark.read.load(target.location, kind, mart.schema, **options)) == view
+    with pytest.raises(ValueError, match="more than a published table"):
+        Target(str(tmp_path)).write(mart)
 
 
 def test_missed_loads_get_the_scale_of_their_own_day(spark):
