@@ -89,5 +89,5 @@ def test_no_other_cut_is_cheaper(parts):
 
 def test_frequent_words(spark):
     docs = documents(spark, ["Tea, tea tea. été été été r2d2 r2d2 r2d2 rare", "TEA of of of", None])
-    assert frequent_words(docs) == ["tea", "été"]
+    assert frequent_words(docs) == ["tea", "été"] and frequent_words(docs, size=1) == ["tea"]
     assert frequent_words(documents(spark, [])) == []
