@@ -67,7 +67,7 @@ def fit_quality_model(
     """Learn from the texts of ``docs`` that ``labels`` marks with a ``quality`` of 0 or 1.
 
     At most ``max_examples`` documents, picked by a hash of their id, are featurised in Spark and
-    fitted on the driver. ``cost`` weighs the hinge loss against the size of the weights. Labels
+    fitted locally. ``cost`` weighs the hinge loss against the size of the weights. Labels
     that are null, name no document or have a null id are ignored. A repeated id counts once, with
     its lowest label and its first text in sort order. With one class only, every text scores near
     that class; without labels, every text scores one half.
@@ -86,10 +86,10 @@ def fit_quality_model(
         .agg(F.min("text").alias("text"))
         .select("doc_id", "quality", per_text(_feature_lists, "ids array<int>")["ids"].alias("ids"))
         .toArrow()
-        .sort_by("doc_id")
     )
-    rows = [ids.values.to_numpy() for ids in examples["ids"]]
-    return _calibrated_fit(rows, np.where(examples["quality"].to_numpy() == 1, 1.0, -1.0), cost)
+    order = pc.sort_indices(examples["doc_id"]).to_numpy()
+    rows = [examples["ids"][row].values.to_numpy() for row in order]
+    return _calibrated_fit(rows, np.where(examples["quality"].to_numpy()[order], 1.0, -1.0), cost)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
@@ -168,14 +168,16 @@ def log_count_ratios(rows: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
 
     Both shares are smoothed towards the common one, so a feature without evidence has ratio 0.
     """
-    counts = np.zeros((2, 1 << FEATURE_BITS))
+    counts = np.zeros((2, 1 << FEATURE_BITS), np.float32)
     for features, sign in zip(rows, signs):
         counts[int(sign > 0), features] += 1
     totals = counts.sum(axis=1, keepdims=True)
     if not totals.all():
         return np.zeros(1 << FEATURE_BITS, np.float32)
-    shares = counts / totals + 1 / totals.min()
-    return np.log(shares[1] / shares[0]).astype(np.float32)
+    counts /= totals
+    counts += 1 / totals.min()
+    np.log(counts, out=counts)
+    return counts[1] - counts[0]
 
 
 def fit_support_vectors(rows: list[np.ndarray], signs: np.ndarray, cost: float) -> QualityModel:
@@ -185,7 +187,11 @@ def fit_support_vectors(rows: list[np.ndarray], signs: np.ndarray, cost: float)
     in place. The bias is the weight of a constant feature.
     """
     ratios = log_count_ratios(rows, signs)
-    vectors = [_scaled(ratios, features) for features in rows]
+    # In one block, the vectors go back to the system as soon as the fit ends.
+    ends = np.cumsum([len(features) for features in rows], dtype=int)
+    vectors = np.split(np.empty(ends[-1] if rows else 0, np.float32), ends[:-1])
+    for vector, features in zip(vectors, rows):
+        vector[:] = _scaled(ratios, features)
     weights, bias, multipliers = np.zeros_like(ratios), 0.0, np.zeros(len(rows))
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
