@@ -72,7 +72,7 @@ def train_tagger(labelled: DataFrame, max_texts: int = 4_000, steps: int = 250)
     """Learn from rows of ``text`` and labelled ``spans``; None if there is no span to learn from.
 
     At most ``max_texts`` distinct texts are picked by hash. Tasks cut up to
-    ``MAX_WINDOWS_PER_TEXT`` windows from each, and only those reach the driver. Null texts and null
+    ``MAX_WINDOWS_PER_TEXT`` windows from each, and only those are collected. Null texts and null
     spans count as empty.
     """
 
