@@ -131,7 +131,7 @@ def test_class_models_are_a_table_a_view_and_nothing(spark, warehouse):
         facts.replace(build_facts(raw_frame(spark, records)))
         publish_class_models(facts, dimension, warehouse)
     assert spark.table(f"{warehouse.database}.crypto_model").count() == 6
-    assert spark.table(f"{warehouse.database}_stock_model").count() == 1
+    assert spark.table(f"{warehouse.database}.stock_model").count() == 1
     assert not warehouse.table("etf_model").exists()
 
 
