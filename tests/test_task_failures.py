@@ -1,7 +1,5 @@
 """Tasks that fail midway and are tried again, as when an executor is lost, change no result."""
 
-import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quotemill.operators.ranking import with_position
@@ -12,19 +10,6 @@ from quotemill.sources.datasets import read_table
 from tests.builders import rows_of
 
 
-@pytest.fixture
-def flaky(set_conf):
-    """Let every task hand on all its rows and then fail, on its first attempt only."""
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
-
-    def fail_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("This failure is part of the test.")
-
-    return lambda rows: rows.repartition(3).mapInArrow(fail_once, rows.schema)
-
-
 def test_a_batch_lands_once(spark, flaky, odd_dir, landing):
     raw = read_table(spark, odd_dir, "raw_prices").where("ingestion_date >= '2026-06-01'").dropna()
     landing.write(flaky(raw))
