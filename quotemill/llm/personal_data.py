@@ -7,6 +7,8 @@ card number or a phone number without its country code.
 
 import random
 import re
+import string
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import per_text, python_strings
 from quotemill.llm.columns import bounded_sample, packed, unpacked, whole_text
-from quotemill.llm.spans import SPANS, Span, clear_of, texts_with
+from quotemill.llm.spans import SPANS, Span, texts_with
 from quotemill.llm.tagger import PADDING, WIDTH, Tagger, symbols_of, train
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,6 +38,9 @@ _PATTERNS = {
 # What any match of a kind holds, to skip the other texts in one fast sweep.
 _CLUES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 _LEAST_CARD_DIGITS = 13
+# A tagged span that stops this few digits short of the end of its number is given them.
+_SLIP = 3
+_WITHOUT_MARGINS = re.compile(r"[+(]?\w(?:.*\w)?", re.DOTALL)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
@@ -63,7 +68,7 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
                 sure[index].append(span)
             elif span.end - span.start >= _LEAST_CARD_DIGITS:
                 unsure[index].append(span._replace(kind=UNSURE))
-        return {"spans": [own + clear_of(others, own) for own, others in zip(sure, unsure)]}
+        return {"spans": [others + own for own, others in zip(sure, unsure)]}
 
     return docs.select("text", per_text(label, SPANS)["spans"].alias("spans"))
 
@@ -73,7 +78,7 @@ def train_tagger(labelled: DataFrame, max_texts: int = 4_000, steps: int = 250)
 
     At most ``max_texts`` distinct texts are picked by hash. Tasks cut up to
     ``MAX_WINDOWS_PER_TEXT`` windows from each, and only those are collected. Null texts and null
-    spans count as empty.
+    spans count as empty, and of overlapping spans the later one counts.
     """
 
     def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,20 +130,42 @@ def _pattern_matches(texts: pa.Array) -> Iterator[tuple[int, Span, bool]]:
                     yield index, Span(kind, *match.span()), _is_valid(kind, match[0])
 
 
+def _added_spans(text: str, tagged: list[Span], base: list[Span]) -> Iterator[Span]:
+    """What is left of the ``tagged`` spans beside the ``base`` ones, if it stands alone and fits.
+
+    A card number next to an IP address is one run to the tagger, and too long for the card pattern.
+    """
+    kinds = np.zeros(len(text), np.uint8)
+    for span in tagged:
+        before = text[max(span.start - _SLIP, 0) : span.start]
+        after = text[span.end : span.end + _SLIP]
+        start = span.start - len(before) + len(before.rstrip(string.digits))
+        end = span.end + len(after) - len(after.lstrip(string.digits))
+        kinds[start:end] = KINDS.index(span.kind) + 1
+    for span in base:
+        kinds[span.start : span.end] = 0
+    for run in re.finditer(rb"[^\0]+", kinds.tobytes()):
+        core = _WITHOUT_MARGINS.search(text, *run.span())
+        if core is None:
+            continue
+        start, end = core.span()
+        possible, kind = _possible_kinds(core[0]), KINDS[kinds[start] - 1]
+        if possible and not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()):
+            yield Span(kind if kind in possible else possible[0], start, end, base=False)
+
+
 def _find(texts: pa.Array, tagger: Tagger | None) -> dict:
-    base, tagged = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
+    spans, tagged = [[] for _ in range(len(texts))], defaultdict(list)
     for index, span, valid in _pattern_matches(texts):
         if valid:
-            base[index].append(span)
+            spans[index].append(span)
     if tagger:
         strings = python_strings(texts)
         for index, number, start, end in tagger.spans([symbols_of(text) for text in strings]):
-            possible = _possible_kinds(strings[index][start:end])
-            if possible:
-                kind = KINDS[number] if KINDS[number] in possible else possible[0]
-                tagged[index].append(Span(kind, start, end, base=False))
-    merged = (own + clear_of(added, own) if added else own for own, added in zip(base, tagged))
-    return {"spans": [sorted(own, key=lambda s: (KINDS.index(s.kind), s.start)) for own in merged]}
+            tagged[index].append(Span(KINDS[number], start, end))
+        for index, own in tagged.items():
+            spans[index] += list(_added_spans(strings[index], own, spans[index]))
+    return {"spans": [sorted(own, key=lambda s: (KINDS.index(s.kind), s.start)) for own in spans]}
 
 
 def _respelled(kind: str, value: str, chance: random.Random) -> str:

@@ -110,6 +110,13 @@ def test_the_tagger_adds_what_the_patterns_miss(spark, tagger):
     assert found_values(spark, texts + clean, tagger) == [[one] for one in data] + [[]] * 30
 
 
+def test_a_card_beside_an_address_is_found_and_digits_inside_a_word_are_not(spark, tagger):
+    lead, address = prose("lead", 12), ("ip", "192.0.2.17")
+    middles = [f"{address[1]} {VALID_CARD}", f"{VALID_CARD} {address[1]}", f"f{MISTYPED_CARD}c"]
+    texts = [f"{lead} {middle} {lead}" for middle in middles]
+    assert found_values(spark, texts, tagger) == [[address, ("card", VALID_CARD)]] * 2 + [[]]
+
+
 def test_a_span_survives_at_every_offset_from_a_window_seam(spark, tagger):
     lead = prose("lead", 60)
     texts = [f"{lead[:n]} {MISTYPED_CARD} {lead}" for n in range(2 * CORE - 20, 2 * CORE + 3)]
