@@ -54,7 +54,8 @@ def flag_contamination(
     the first counts. Null, blank and unmatched texts have no entries; so has every text if the
     benchmark is empty. Items that are null or shorter than a shingle match nothing, and items that
     share an id, null too, count as one. Equal texts are searched once, and all their rows get the
-    result.
+    result. Texts of any length are searched whole, ids play no part, and columns named like the
+    results are replaced. An empty table gives no rows.
     """
     matches = _matches(docs, benchmark, matching)
     entry = F.struct("item_id", "similarity", "distance", "start")

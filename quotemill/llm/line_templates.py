@@ -44,7 +44,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     Lines end at ``\\n``. The others keep their order and spacing, and blank ones always stay. A
     null text stays null, and a text of boilerplate only becomes empty. Lines of any length count,
     and a line that only repeats within one text stays. Every row is returned, repeated rows alike
-    and whatever its id. A column ``n_dropped_lines`` is replaced.
+    and whatever its id. A column ``n_dropped_lines`` is replaced. An empty table gives no rows.
     """
     key = F.xxhash64("template").alias("key")
     lines = checkpointed(_templated_lines(docs, tree).select("digest", "numbers", key))

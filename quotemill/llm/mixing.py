@@ -57,7 +57,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     A null source is a source. Null and blank texts cost nothing and go with their block, but a
     source without any word is left out. Rows equal in id and text, null ids too, are drawn
     together. The draw depends only on the rows and the seed. Columns named like the results are
-    replaced.
+    replaced. An empty table gives no rows.
     """
     sized = _sized(docs, mixture)
     sources = lookup_table(_weighted_sources(sized, mixture))

@@ -68,7 +68,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the least id that a chain of links reaches, and ``kept`` marks the rows with
     that id, repeats too. A null or blank text has no shingles and links with nothing. Rows link by
     their texts alone, so a repeated id joins no groups. A null id names its group only if the group
-    has no other. Other columns are ignored, and an empty table gives no rows.
+    has no other. Other columns are ignored, and an empty table gives no rows. Texts of any length
+    are compared whole, and a pair at exactly the threshold links.
     """
     sketched = _sketched(docs, similarity)
     groups = _groups(docs, sketched, similarity)

@@ -49,7 +49,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     Base spans come from the patterns and always stay. The ``tagger`` adds spans that overlap none
     of them. Texts of any length are read whole, each on its own, so ids and repeated rows play no
     part. A null or empty text has no spans. A column ``spans`` is replaced. To mask the spans, use
-    :func:`quotemill.llm.spans.redacted`.
+    :func:`quotemill.llm.spans.redacted`. An empty table gives no rows.
     """
     found = per_text(partial(_find, tagger=tagger), SPANS)["spans"]
     return unpacked(packed(docs, spans=found), spans=F.col("spans"))

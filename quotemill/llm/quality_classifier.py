@@ -96,7 +96,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from the ``threshold`` up.
 
     Only the whole text counts, so equal texts tie. A null or blank text has no features and gets
-    the score of the model's bias. Columns named like the two results are replaced.
+    the score of the model's bias. Columns named like the two results are replaced. Texts of any
+    length are read whole, and every row is scored, whatever its id. An empty table gives no rows.
     """
     score = F.col("score")
     rows = packed(docs, score=model.score())

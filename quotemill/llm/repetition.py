@@ -48,7 +48,8 @@ def apply_repetition_rules(
     n-grams that occurred earlier in the text. A text is ``kept`` unless one exceeds its limit.
 
     A null or blank text has zeros and fails. Texts of any length are measured whole, and each row
-    on its own, so ids and repeated rows play no part. Columns named like these are replaced.
+    on its own, so ids and repeated rows play no part. Columns named like these are replaced. A
+    share equal to its limit passes. An empty table gives no rows.
     """
     lengths = sorted(limits.ngram_shares)
     ceilings = {"dup_line_share": limits.line_share}

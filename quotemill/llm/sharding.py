@@ -34,7 +34,7 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column | None = None) -
     nearly to itself. Among equally loaded shards the lowest number goes first. Slots follow a hash
     of id and text, which shuffles each shard; repeated rows get adjacent slots. A null text is
     empty, ids may be null, and with few groups some shards stay empty. Columns named like the
-    results are replaced.
+    results are replaced. An empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
