@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder, which
 holds the quality labels and the benchmark. All but the last return the columns they were given,
-whatever their names. Null ids, null texts, repeated rows and empty tables are treated as the
-stage's operator in :mod:`quotemill.llm` says.
+whatever their names. Texts of any length are read whole, and an empty table stays empty. The
+operators in :mod:`quotemill.llm` give the full rules for odd rows.
 """
 
 import argparse
@@ -25,30 +25,45 @@ from quotemill.session import build_session, scratch_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects. It learns from the labelled ones among these documents.
 
-    If none of them is labelled there is nothing to reject by, and all stay.
+    If none of them is labelled there is nothing to reject by, and all stay. Null and blank texts
+    are scored like any other, and equal texts stay or go together.
     """
     model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model) if model.n_examples else docs
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of documents that share 80% of their five-word shingles."""
+    """Keep one row of each group of documents that share 80% of their five-word shingles.
+
+    The least id stays, once even if its row is repeated. Null and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. An empty benchmark drops none."""
+    """Drop the documents that hold a benchmark item. An empty benchmark drops none.
+
+    All rows of such a text go, whatever their ids. Null and blank texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat rows of the small ones, keeping the total of tokens."""
+    """Thin out the large sources and repeat rows of the small ones, keeping the total of tokens.
+
+    A null source is a source, repeated rows are drawn together, and null or blank texts go with
+    their block. A source without any word is left out.
+    """
     keys = {name: F.col(name) for name in ("doc_id", "text", "source")}
     return unpacked(mix_sources(packed(docs, **keys)))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``shard`` and ``slot``. The repeats of a text share a shard."""
+    """Add each row's ``size``, ``shard`` and ``slot``. The repeats of a text share a shard.
+
+    Every row gets a slot of its own, null texts and null ids too. Columns of these three names are
+    replaced.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
