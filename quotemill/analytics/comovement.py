@@ -8,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.analytics.pearson import Series, correlations, linked_pairs
 from quotemill.analytics.vectors import (
     MIN_RETURNS,
     Period,
     has_enough_returns,
     moving_vectors,
     profile_matrix,
-    return_matrix,
     return_vectors,
     tickers_of,
 )
@@ -25,38 +25,9 @@ from quotemill.operators.joins import lookup_table
 from quotemill.operators.tiles import BLOCK_SIZE, compare_in_tiles, meets_itself
 from quotemill.session import checkpointed
 
-# A variance this far below the sum of squares that it came from is what rounding leaves of zero.
-_CONSTANT = 1e-12
-
-
-def _centred(vectors: pa.Table, days: int) -> tuple[np.ndarray, ...]:
-    """Returns minus their median with 0 where missing, the distinct calendars, and each row's."""
-    returns = return_matrix(vectors, days)
-    centred = returns - np.nanmedian(returns, axis=1, keepdims=True)
-    present = np.isfinite(returns)
-    _, first, calendar = np.unique(np.packbits(present, axis=1), True, True, axis=0)
-    return np.nan_to_num(centred), present[first].astype(float), calendar
-
-
-def _correlations(days: int, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each left and right row: the days both have, and Pearson's correlation over just those.
-
-    The correlation is NaN where either side is constant on these days. Rows are centred on their
-    median first, which keeps the sums small and makes a frozen stretch exactly zero. Only one
-    product is taken row by row; the sums over shared days are taken per distinct calendar.
-    """
-    (x, has_x, of_x), (y, has_y, of_y) = _centred(left, days), _centred(right, days)
-    shared = (has_x @ has_y.T)[np.ix_(of_x, of_y)]
-    sum_x, sum_y = (x @ has_y.T)[:, of_y], (has_x @ y.T)[of_x]
-    squares_x, squares_y = shared * (x**2 @ has_y.T)[:, of_y], shared * (has_x @ (y**2).T)[of_x]
-    spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
-    both_vary = (spread_x > _CONSTANT * squares_x) & (spread_y > _CONSTANT * squares_y)
-    scale = np.sqrt(np.where(both_vary, spread_x * spread_y, np.nan))
-    return shared, np.clip((shared * (x @ y.T) - sum_x * sum_y) / scale, -1, 1)
-
 
 def _correlation_rows(days: int, left: pa.Table, right: pa.Table) -> pa.Table:
-    shared, correlations = _correlations(days, left, right)
+    shared, exact = correlations(Series.of(left, days), Series.of(right, days))
     rows, columns = np.nonzero(shared >= MIN_RETURNS)
     a, b = tickers_of(left)[rows], tickers_of(right)[columns]
     once = a < b if meets_itself(left) else np.full(len(a), True)
@@ -65,7 +36,7 @@ def _correlation_rows(days: int, left: pa.Table, right: pa.Table) -> pa.Table:
             "ticker_a": pa.array(np.minimum(a, b)[once], pa.string()),
             "ticker_b": pa.array(np.maximum(a, b)[once], pa.string()),
             "shared_days": shared[rows, columns][once].astype("int32"),
-            "correlation": pa.array(correlations[rows, columns][once], from_pandas=True),
+            "correlation": pa.array(exact[rows, columns][once], from_pandas=True),
         }
     )
 
@@ -100,8 +71,7 @@ def _least_linked(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
 
 def _spanning_links(days: int, threshold: float, left: pa.Table, right: pa.Table) -> pa.Table:
     """One link per ticker at most, to the least ticker that it reaches within the tile."""
-    shared, correlations = _correlations(days, left, right)
-    linked = (shared >= MIN_RETURNS) & (correlations >= threshold)
+    linked = linked_pairs(Series.of(left, days), Series.of(right, days), threshold)
     tickers, own = np.unique(np.append(tickers_of(left), tickers_of(right)), return_inverse=True)
     least = _least_linked(linked, *np.split(own.astype("int32"), [left.num_rows]))
     moved = least != own
@@ -122,8 +92,9 @@ def correlation_clusters(
 ) -> DataFrame:
     """Group the tickers of each sector that correlate by ``threshold``, directly or through others.
 
-    The result is exact. Each tile hands on only enough links to keep its groups together, so even
-    a sector in which everything is linked yields no more links than tickers per tile.
+    The result is exact. A cheap upper bound rules out most pairs before their correlation is taken.
+    Each tile hands on only enough links to keep its groups together, so even a sector in which
+    everything is linked yields no more links than tickers per tile.
     """
     vectors = checkpointed(
         with_sector(return_vectors(bars, period).where(has_enough_returns()), dimension)
