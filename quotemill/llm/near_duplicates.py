@@ -3,9 +3,9 @@
 Equal texts are searched as one. Texts that agree on a band of their sketches share a bucket, and
 the best-connected text of a bucket is its *hub*. Every other member is compared with the hub on the
 full shingle sets, so a group of close copies costs one comparison per copy. Members that the hub
-does not link may still link to other members. These are settled exactly too, in tiles of bounded
-size, from the few shingles in which each differs from the hub. No bucket is capped and no pair is
-listed.
+does not link may still link to other members, but only to those that differ from the hub in much
+the same way. A count of the differences rules out the others, and the rest is settled exactly in
+tiles of bounded size. No bucket is capped and no pair is listed.
 """
 
 import math
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.values import or_zero
 from quotemill.llm.arrays import list_array, per_text
 from quotemill.llm.columns import packed, text_digest, unpacked
 from quotemill.llm.sketches import band_keys, fast_sketches, shingle_sets
@@ -29,6 +30,7 @@ from quotemill.session import checkpointed
 BLOCK_SHINGLES = 1 << 18
 _MEMBER_SHINGLES = 256
 _COLUMNS_AT_ONCE = 4096
+_SEEKER, _HELPER = 0, 1
 
 
 @dataclass(frozen=True)
@@ -53,13 +55,17 @@ class Similarity:
         """The fewest bands that keep to the miss rate."""
         return math.ceil(math.log(self.miss_rate) / math.log1p(-self.threshold**self.band_size))
 
-    def links(self, sizes, differing):
-        """Whether two sets link, from their summed sizes and the shingles in only one of them.
+    def margin(self, sizes, differing):
+        """How far two sets clear the threshold, from their summed sizes and unshared shingles.
 
-        It is exact integer arithmetic, on columns or on arrays.
+        It is linear in both, and exact integer arithmetic on columns or on arrays.
         """
         least = Fraction(str(self.threshold))
-        return (sizes - differing) * least.denominator >= (sizes + differing) * least.numerator
+        return (sizes - differing) * least.denominator - (sizes + differing) * least.numerator
+
+    def links(self, sizes, differing):
+        """Whether two sets reach the threshold; see :meth:`margin`."""
+        return self.margin(sizes, differing) >= 0
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """``docs`` with exactly one row of each group of :func:`near_duplicate_groups`.
 
     The least id stays; of rows that tie on it, one does. Null and blank texts all stay. The columns
-    are those of ``docs``, whatever their names, and only the texts that head a group are shuffled.
+    are those of ``docs``, whatever their names.
     """
     groups = _groups(docs, _sketched(docs, similarity), similarity)
     rows = packed(docs, doc_id=F.col("doc_id"), digest=text_digest())
@@ -183,49 +189,93 @@ def _compared_with_hubs(
     )
 
 
+def _unique_changes(members: DataFrame) -> DataFrame:
+    """Per ``hub`` and ``node``, how many of its changes are ``unique`` among the hub's members.
+
+    They are counted only where that can save tiles: at hubs that fill more than one block.
+    """
+    crowded = (
+        members.groupBy("hub")
+        .agg(((F.sum("weight") > BLOCK_SHINGLES) & ~F.bool_and("linked")).alias("crowded"))
+        .where("crowded")
+    )
+    return (
+        members.join(lookup_table(crowded), "hub")
+        .select("hub", "node", F.explode("changes").alias("shingle"))
+        .groupBy("hub", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("hub", "node")
+        .agg(F.count("*").alias("unique"))
+    )
+
+
+def _contenders(compared: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may form a link which their hub does not imply, once per ``side``.
+
+    Such a link has a *seeker*, a member that lacks some margin to the hub. Its margin to another
+    member is greater by no more than that member's *gain*, which is what it would be if the seeker
+    had all the changes that the member shares with anyone. So only a *helper*, whose gain makes up
+    for some seeker's lack, can be the other end. Copies that were edited independently have no
+    gain, and however many there are, they need no comparison with each other.
+    """
+    n_changes, size, hub_size = F.col("n_changes"), F.col("size"), F.col("hub_size")
+    members = compared.withColumn("n_changes", F.size("changes").cast("bigint"))
+    members = members.withColumn("weight", n_changes + _MEMBER_SHINGLES)
+    members = members.join(lookup_table(_unique_changes(members)), ["hub", "node"], "left")
+    lack = F.when(~F.col("linked"), -similarity.margin(size + hub_size, n_changes))
+    gain = similarity.margin(size - hub_size, 2 * or_zero("unique") - n_changes)
+    bounds = (
+        members.groupBy("hub")
+        .agg(F.min(lack).alias("least_lack"), F.max(gain).alias("most_gain"), F.count("*"))
+        .toDF("hub", "least_lack", "most_gain", "members")
+        .where((F.col("members") > 1) & (F.col("most_gain") >= F.col("least_lack")))
+    )
+    sides = F.array(
+        F.when(lack <= F.col("most_gain"), _SEEKER), F.when(gain >= F.col("least_lack"), _HELPER)
+    )
+    return members.join(lookup_table(bounds), "hub").select(
+        "hub", "node", "size", "changes", "weight", F.explode(F.array_compact(sides)).alias("side")
+    )
+
+
 def _links_among_members(compared: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a`` to ``b`` that connect all linked members of a hub, beyond those to the hub.
 
-    A hub's members are dealt into blocks, the unlinked ones first. Two blocks of linked members
-    need no tile, as the hub already connects them.
+    Seekers and helpers are each dealt into blocks, and a tile holds one block of either side.
     """
-    weight, linked = F.size("changes") + _MEMBER_SHINGLES, F.col("linked")
+    contenders = _contenders(compared, similarity)
 
-    def blocks_of(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, weight).otherwise(0)) / BLOCK_SHINGLES)
+    def blocks_of(side: int) -> Column:
+        return F.ceil(F.sum(F.when(F.col("side") == side, F.col("weight"))) / BLOCK_SHINGLES)
 
-    layout = (
-        compared.groupBy("hub")
-        .agg(blocks_of(~linked).alias("open"), blocks_of(linked).alias("closed"), F.count("*"))
-        .toDF("hub", "open", "closed", "members")
-        .where((F.col("members") > 1) & (F.col("open") > 0))
-    )
-    draw, n_open, n_closed = F.xxhash64("node"), F.col("open"), F.col("closed")
-    block = F.when(linked, n_open + F.pmod(draw, n_closed)).otherwise(F.pmod(draw, n_open))
-    partners = F.sequence(F.lit(0), F.when(linked, n_open).otherwise(n_open + n_closed) - 1)
+    layout = contenders.groupBy("hub").agg(F.array(*map(blocks_of, (_SEEKER, _HELPER))).alias("n"))
+    side, partner = F.col("side"), F.col("partner")
+    own, other = F.col("n")[side], F.col("n")[1 - side]
+    block = F.pmod(F.xxhash64("node"), own)
+    tile = F.when(side == _SEEKER, block * other + partner).otherwise(partner * own + block)
 
-    def link_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, key[1].as_py(), key[2].as_py(), similarity)
+    def link_tile(rows: pa.Table) -> pa.Table:
+        return _tile_links(rows, similarity)
 
     return (
-        compared.join(lookup_table(layout), "hub")
-        .withColumns({"block": block, "partner": F.explode(partners)})
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("hub", "low", "high", "block", "node", "size", "changes")
-        .groupBy("hub", "low", "high")
+        contenders.join(lookup_table(layout), "hub")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), other - 1)))
+        .select("hub", tile.alias("tile"), "side", "node", "size", "changes")
+        .groupBy("hub", "tile")
         .applyInArrow(link_tile, "a bigint, b bigint")
     )
 
 
-def _tile_links(tile: pa.Table, low: int, high: int, similarity: Similarity) -> pa.Table:
-    """A spanning forest of the links between two blocks.
+def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """A spanning forest of the links between a block of seekers and a block of helpers.
 
     Two members differ in the shingles that exactly one of them has among its changes.
     """
-    nodes, sizes, blocks = (tile[name].to_numpy() for name in ("node", "size", "block"))
-    changes = tile["changes"].combine_chunks()
+    nodes, first, member = np.unique(tile["node"].to_numpy(), True, True)
+    sizes, changes = tile["size"].to_numpy()[first], tile["changes"].combine_chunks().take(first)
     lengths = pc.list_value_length(changes).to_numpy()
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    left, right = (member[tile["side"].to_numpy() == side] for side in (_SEEKER, _HELPER))
     differing = lengths[left, None] + lengths[right] - 2 * _shared_counts(changes, left, right)
     rows, columns = np.nonzero(similarity.links(sizes[left, None] + sizes[right], differing))
     roots = _least_reachable(len(nodes), left[rows], right[columns])

@@ -1,13 +1,16 @@
 """Near-duplicate groups equal those of comparing every two documents."""
 
+import random
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.llm import near_duplicates
 from quotemill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from quotemill.llm.sketches import fast_sketches
+from quotemill.session import local_table
 from tests.builders import rows_of
 from tests.llm.corpus import documents, edited, lowered, prose, words
 
@@ -49,6 +52,47 @@ def test_against_brute_force(spark, monkeypatch, similarity, percent):
     assert rows_of(near_duplicate_groups(documents(spark, texts), similarity)) == expected
 
 
+@pytest.mark.parametrize("block_shingles", [2_000, 1 << 18])
+def test_copies_of_copies_that_grow_and_shrink(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
+    chance, original = random.Random(0), prose("original", 150)
+    texts = [original, *(edited(original, seed, seed % 7) for seed in range(30))]
+    for step in range(120):
+        parent, amount = chance.choice(texts), chance.randrange(1, 22)
+        longer, shorter = f"{parent} {prose(step, amount)}", parent.split(" ", amount)[-1]
+        texts.append(chance.choice([longer, shorter, edited(parent, -step, amount // 4)]))
+    expected = brute_force(texts, 3, 85)
+    assert rows_of(near_duplicate_groups(documents(spark, texts), STRICT)) == expected
+    assert 10 < sum(kept for *_, kept in expected) < 100
+
+
+def test_independent_edits_need_no_tiles(spark, monkeypatch):
+    """Of 300 copies on both sides of the threshold, only the two with common edits can help."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3_000)
+
+    def marked(text, seed, n_edits):
+        places = random.Random(seed).sample(range(200), n_edits)
+        return " ".join(f"<{seed}>" if at in places else w for at, w in enumerate(text.split()))
+
+    hub = prose("original", 200)
+    texts = [marked(hub, seed, 1 + seed % 9) for seed in range(300)]
+    texts += [marked(hub, "far", 8), marked(marked(hub, "far", 8), "farther", 1)]
+    whole, sets = shingles(hub, 3), [shingles(text, 3) for text in texts]
+    spokes = [
+        (0, node, len(own), len(whole), [hash(shingle) for shingle in own ^ whole])
+        for node, own in enumerate(sets)
+    ]
+    columns = "hub bigint, node bigint, size bigint, hub_size int, changes array<bigint>"
+    linked = STRICT.links(F.col("size") + F.col("hub_size"), F.size("changes"))
+    compared = local_table(spark, spokes, columns).withColumn("linked", linked)
+
+    contenders = near_duplicates._contenders(compared, STRICT)
+
+    assert 100 < compared.where("linked").count() < 200
+    assert rows_of(contenders.where("side = 1"), "node") == [(300,), (301,)]
+    assert set(rows_of(near_duplicates._links_among_members(compared, STRICT))) == {(301, 300)}
+
+
 def test_the_threshold_itself_links(spark):
     def numbered(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count))
