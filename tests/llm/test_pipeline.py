@@ -1,9 +1,10 @@
 """Each stage's decisions reach the shards."""
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
-from quotemill.llm.tables import SCHEMAS
+from quotemill.llm.tables import SCHEMAS, read_corpus_table
 from tests.builders import write_parquet
 from tests.llm.corpus import edited, prose
 
@@ -30,3 +31,17 @@ def test_from_documents_to_shards(spark, tmp_path):
     assert Counter(row.source for row in shards) == {"web": 76, "books": 44}
     assert len({(row.shard, row.slot) for row in shards}) == len(shards)
     assert len({(row.text, row.shard) for row in shards}) == len({row.text for row in shards})
+
+
+def test_a_corpus_of_a_few_hundred_documents(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.001"))
+    given = dict(read_corpus_table(spark, folder, "documents").select("doc_id", "text").collect())
+
+    shards = corpus_pipeline.run(spark, folder).collect()
+
+    kept = {row.doc_id: row.text for row in shards}
+    assert kept.items() < given.items()
+    assert len(set(kept.values())) == len(kept) > len(given) / 2
+    sizes = Counter(row.shard for row in shards)
+    slots = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in shards) == slots
