@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators import intraday
+from quotemill.session import local_table
 from quotemill.sources.tables import Table
-from quotemill.streaming.sinks import DatedFolder, StreamRun, on_days
+from quotemill.streaming.sinks import DatedFolder, HourlyFolder, StreamRun, on_days
 
 TICKER_BUCKETS = 4
+_VERSIONS = f"{intraday.DATED_FEED}, hour int"
 
 # Called with the days and ticker buckets whose hours have just been stored.
 AfterHours = Callable[[set[tuple]], None]
@@ -21,7 +23,7 @@ def _bucket() -> Column:
 
 def maintain_by_hour(
     feed: DataFrame,
-    table: Table,
+    table: Table | HourlyFolder,
     run: StreamRun,
     derive: Callable[[DataFrame], DataFrame],
     hours_back: int = 0,
@@ -34,8 +36,7 @@ def maintain_by_hour(
     the evening as in the morning, and a late bar rewrites only its own hour. A bar may also affect
     results up to ``hours_back`` before its own.
     """
-    schema = f"{intraday.DATED_FEED}, hour int"
-    versions = DatedFolder(table.spark, f"{table.location}_versions", schema)
+    versions = DatedFolder(table.spark, f"{table.location}_versions", _VERSIONS)
 
     def refresh(rows: DataFrame, micro_batch: int) -> None:
         versions.add(rows.sortWithinPartitions("date", "hour"), micro_batch)
@@ -56,15 +57,16 @@ def maintain_by_hour(
 def maintain_daily_bars(feed: DataFrame, table: Table, run: StreamRun) -> None:
     """Keep a table of daily bars per ticker and source, by ``date`` and ``bucket`` of tickers.
 
-    They are rolled up from a table of hourly bars beside it, for the touched buckets only.
+    They are rolled up from a folder of hourly bars beside it, for the touched buckets only.
     """
-    hourly = table.sibling("hours")
+    schema = intraday.hourly_bars(local_table(table.spark, [], _VERSIONS)).schema
+    hourly = HourlyFolder(table.spark, f"{table.location}_hours", schema)
 
     def roll_up(touched: set[tuple]) -> None:
         days = {day for day, _ in touched}
         hours = [hour for day in days for hour in intraday.hours_of_day(day)]
         names = [f"{day} {bucket}" for day, bucket in touched]
-        pieces = hourly.read().where(F.col("hour").isin(hours) & on_days(days))
+        pieces = hourly.read_hours(hours).where(on_days(days))
         wanted = pieces.where(F.concat_ws(" ", "date", _bucket()).isin(names))
         bars = intraday.daily_from_hourly(wanted).withColumn("bucket", _bucket())
         table.replace_partitions(bars.hint("rebalance", "date", "bucket"), ["date", "bucket"])

@@ -1,11 +1,12 @@
-"""Running a stream, and the folder that micro-batches add their rows to exactly once."""
+"""Running a stream, and the folders that its micro-batches write to exactly once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.session import local_table
 from quotemill.sources import files
@@ -51,6 +52,33 @@ def on_days(days: Collection[date]) -> Column:
     return F.col("date").isin(list(days))
 
 
+@dataclass(frozen=True)
+class HourlyFolder:
+    """A job's own results as Parquet files by ``hour``.
+
+    A catalog table would list the files of all its hours after every write. This folder opens only
+    the hours that are asked for.
+    """
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+
+    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace the hours in which ``rows`` has any row."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.location)
+
+    def read_hours(self, hours: Collection[int]) -> DataFrame:
+        """The rows of those of the ``hours`` that were written."""
+        pattern = f"{self.location}/hour={{{','.join(map(str, hours))}}}"
+        folders = files.matching(self.spark, pattern) if hours else []
+        if not folders:
+            return local_table(self.spark, [], self.schema.toDDL())
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        return reader.parquet(*folders)
+
+
 @dataclass(frozen=True)
 class DatedFolder:
     """Parquet files by ``date`` and micro-batch. A replayed micro-batch replaces its own files.

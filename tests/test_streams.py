@@ -173,8 +173,12 @@ def test_a_close_that_lands_between_two_live_bars_counts(spark, send, landing, w
     assert rows_of(alerts.read(), "bar_id", "reference_close") == [(3, 120)]
 
 
+def files_under(folder):
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
 def data_files(table):
-    return set(Path(table.current_folder().removeprefix("file:")).rglob("*.parquet"))
+    return files_under(table.current_folder())
 
 
 def test_a_trigger_reads_one_hour_and_a_late_bar_rewrites_one_bucket(send, warehouse, tmp_path):
@@ -191,13 +195,21 @@ def test_a_trigger_reads_one_hour_and_a_late_bar_rewrites_one_bucket(send, wareh
     assert len(rows_read) == 20 and max(rows_read) == 40
 
     by_hour.maintain_daily_bars(feed, table, run)
-    before = data_files(table) | data_files(table.sibling("hours"))
+    before = data_files(table) | files_under(f"{table.location}_hours")
     by_hour.maintain_daily_bars(send(live_bar(999, 20, 7.0, "T3")), table, run)
-    rewritten = before - data_files(table) - data_files(table.sibling("hours"))
+    rewritten = before - data_files(table) - files_under(f"{table.location}_hours")
     assert len(rewritten) == 2 and len(before) > 6
     assert rows_of(table.read().where("bars > 20"), "ticker", "volume") == [("T3", 21)]
 
 
+def test_daily_bars_of_a_feed_without_usable_bars(send, warehouse, tmp_path):
+    table, run = warehouse.table("daily"), StreamRun(str(tmp_path / "checkpoint"))
+    by_hour.maintain_daily_bars(send(live_bar(1, 0, 1.0) | {"bar_time": None}), table, run)
+    assert table.read().isEmpty()
+    by_hour.maintain_daily_bars(send(live_bar(2, 0, 5.0)), table, run)
+    assert rows_of(table.read(), "close", "bars") == [(5, 1)]
+
+
 def test_the_watcher_keeps_the_history_of_an_archive(spark, landing, warehouse, tmp_path):
     days = [january(1) - timedelta(3 * n) for n in range(100)]
     landing.write(raw_frame(spark, [landed("A", day, 5.0, january(2)) for day in days]))
