@@ -13,6 +13,7 @@ from quotemill.operators.ranking import first_per_group
 from quotemill.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
 BAR_KEY = ("ticker", "date")
+MAIN_SOURCE = "main"
 
 # Of a bar's copies the newest load wins, then the greatest of each further column, nulls last.
 PRECEDENCE = ("ingestion_date", "close", "volume", "open", "high", "low", "asset_class")
@@ -48,6 +49,29 @@ def landed_bars(raw: DataFrame) -> DataFrame:
     return winning_copies(cast_bars(with_close(raw)).select(*BAR_COLUMNS, "ingestion_date"))
 
 
+def bars_with_feeds(raw: DataFrame, feed_bars: DataFrame | None) -> DataFrame:
+    """:func:`landed_bars`, with a ``source`` and their gaps filled if there are ``feed_bars``.
+
+    Among feed bars the latest delivery wins, and then the last line. They are left without an
+    ``ingestion_date``, so that any landed copy outranks them, also one that is merged in later.
+    """
+    if feed_bars is None:
+        return landed_bars(raw)
+    main = cast_bars(with_close(raw)).select(
+        *BAR_COLUMNS, "ingestion_date", F.lit(MAIN_SOURCE).alias("source")
+    )
+    renamed = {"load_kind": "source", "ingestion_date": "delivered_on"}
+    others = cast_bars(feed_bars).select(*BAR_COLUMNS, *renamed, "line_id")
+    copies = main.unionByName(others.withColumnsRenamed(renamed), allowMissingColumns=True)
+    precedence = ["ingestion_date", "delivered_on", "line_id", *PRECEDENCE[1:]]
+    return winning_copies(copies, precedence).drop("delivered_on", "line_id")
+
+
+def and_source(columns: Sequence[str], bars: DataFrame) -> list[str]:
+    """``columns``, followed by ``source`` if the ``bars`` have one."""
+    return [*columns, "source"] if "source" in bars.columns else list(columns)
+
+
 def clean_prices(raw: DataFrame) -> DataFrame:
     """Typed bars with a close, unique on ticker and date, without load details."""
     return landed_bars(raw).select(*BAR_COLUMNS)

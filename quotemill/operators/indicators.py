@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import last_bars, previous, relative_change
-from quotemill.operators.bars import BAR_KEY, clean_prices
+from quotemill.operators.bars import BAR_KEY, and_source, bars_with_feeds
 from quotemill.schemas import FACT_COLUMNS, INDICATOR_COLUMNS
 
 SHORT_FRAME = 7
@@ -34,9 +34,10 @@ def with_indicators(bars: DataFrame) -> DataFrame:
     ).withColumn("volatility_30d", F.stddev_samp("daily_return").over(last_bars(LONG_FRAME)))
 
 
-def build_facts(raw: DataFrame) -> DataFrame:
-    """The rows of the fact table, from any set of landed rows."""
-    return with_indicators(clean_prices(raw)).select(*FACT_COLUMNS)
+def build_facts(raw: DataFrame, feed_bars: DataFrame | None = None) -> DataFrame:
+    """The rows of the fact table, from any set of landed rows and other providers' bars."""
+    bars = bars_with_feeds(raw, feed_bars).drop("ingestion_date")
+    return with_indicators(bars).select(*and_source(FACT_COLUMNS, bars))
 
 
 def within_reach_of(changed: Column) -> Column:

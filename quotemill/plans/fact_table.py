@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quotemill.functions.values import or_zero
 from quotemill.operators.bars import BAR_KEY
 from quotemill.operators.joins import filter_by_keys
+from quotemill.plans.quarantine import ACCEPTED
 from quotemill.schemas import FACT_COLUMNS
+from quotemill.session import local_table
 from quotemill.sources.tables import Table, Warehouse, define_view
 
 
@@ -36,6 +38,7 @@ class FactTable:
         self.spark = warehouse.spark
         self.name = f"{warehouse.database}.{name}"
         self.stored = Table(self.spark, f"{self.name}_stored", f"{warehouse.folder}/{name}")
+        self._feed_link = self.stored.sibling("feed_link")
         self._definition = None
 
     def exists(self) -> bool:
@@ -62,6 +65,21 @@ class FactTable:
         self.stored.attachment("changes").replace(rows)
         self._define_view()
 
+    def fill_gaps_from(self, deliveries: Table) -> None:
+        """Note where other providers' deliveries lie, for every later rebuild and merge."""
+        entry = deliveries.location, deliveries.file_format, deliveries.read().schema.toDDL()
+        link = local_table(self.spark, [entry], "location string, format string, columns string")
+        self._feed_link.replace(link.coalesce(1))
+
+    def feed_bars(self) -> DataFrame | None:
+        """The accepted bars of listed tickers among those deliveries, if the table takes any."""
+        if not self._feed_link.exists():
+            return None
+        location, file_format, schema = self._feed_link.read().first()
+        folder = Table(self.spark, f"{self.name}_feeds", location).current_folder()
+        lines = self.spark.read.load(folder, file_format, schema)
+        return lines.where((F.col("outcome") == ACCEPTED) & F.col("asset_class").isNotNull())
+
     def _define_view(self) -> None:
         names = [name for name in self.stored.read().columns if name in (*FACT_COLUMNS, "source")]
         definition = f"SELECT {', '.join(names)} FROM {self.stored.name} stored"

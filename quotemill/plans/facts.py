@@ -22,12 +22,14 @@ def landed_by(raw: DataFrame, day: date | None) -> DataFrame:
 def rebuild_facts(landing: Landing, facts: Table | FactTable, as_of: date | None = None) -> int:
     """Replace the fact table from all batches, or from those up to ``as_of``.
 
-    Returns the number of landed rows that went in, which Parquet's footers give without a scan.
+    A table that takes other providers' deliveries keeps their bars in its gaps. Returns the number
+    of landed rows that went in, which Parquet's footers give without a scan.
     """
     raw = landed_by(landing.read(), as_of)
     raw_rows = raw.count()
     log.info("Rebuilding %s from %d landed rows", facts.name, raw_rows)
-    facts.replace(build_facts(raw))
+    feed_bars = facts.feed_bars() if isinstance(facts, FactTable) else None
+    facts.replace(build_facts(raw, None if feed_bars is None else landed_by(feed_bars, as_of)))
     return raw_rows
 
 

@@ -6,21 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.bars import PRECEDENCE, cast_bars, winning_copies, with_close
-from quotemill.operators.indicators import with_indicators
 from quotemill.operators.ingest import listed_classes
 from quotemill.operators.joins import lookup_table
 from quotemill.plans.fact_table import FactTable
+from quotemill.plans.facts import rebuild_facts
 from quotemill.plans.quarantine import ACCEPTED, outcome, read_outcome
-from quotemill.schemas import BAR_COLUMNS, BATCH_COLUMNS, FACT_COLUMNS
+from quotemill.schemas import BATCH_COLUMNS
 from quotemill.sources.feeds import LINE_PARSERS
 from quotemill.sources.landing import Landing
 from quotemill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-MAIN_SOURCE = "main"
-
 
 def _on_all_cores(lines: DataFrame) -> DataFrame:
     """Parsing costs far more than a shuffle, so a delivery of few splits is spread out first."""
@@ -59,30 +56,17 @@ def unlisted_tickers(deliveries: Table) -> DataFrame:
     return unlisted.groupBy(*BATCH_COLUMNS, "ticker").agg(F.count("*").alias("bars"))
 
 
-def facts_with_feeds(raw: DataFrame, feed_bars: DataFrame) -> DataFrame:
-    """The facts, each with its ``source``. A feed's bar counts only where the loads have none.
-
-    Among feed bars the latest delivery wins, and then the last line.
-    """
-    columns = (*BAR_COLUMNS, "ingestion_date")
-    main = cast_bars(with_close(raw)).select(*columns, F.lit(MAIN_SOURCE).alias("source"))
-    others = cast_bars(feed_bars).select(*columns, F.col("load_kind").alias("source"), "line_id")
-    copies = main.unionByName(others, allowMissingColumns=True)
-    ranked = copies.withColumn("is_main", F.col("source") == MAIN_SOURCE)
-    winners = winning_copies(ranked, ["is_main", "ingestion_date", "line_id", *PRECEDENCE[1:]])
-    return with_indicators(winners).select(*FACT_COLUMNS, "source")
-
-
 def land_feeds(
     lines: DataFrame, universe: DataFrame, landing: Landing, deliveries: Table, facts: FactTable
 ) -> DataFrame:
     """Land deliveries, and replace the facts from the main loads and all deliveries so far.
 
-    Returns the :func:`unlisted_tickers`.
+    Later rebuilds and merges of the facts keep the feeds' bars. Returns the
+    :func:`unlisted_tickers`.
     """
     ingest_feeds(lines, deliveries, universe)
-    listed = read_outcome(deliveries, ACCEPTED).where(F.col("asset_class").isNotNull())
-    facts.replace(facts_with_feeds(landing.read(), listed))
+    facts.fill_gaps_from(deliveries)
+    rebuild_facts(landing, facts)
     unlisted = unlisted_tickers(deliveries)
     log.info("%d delivered tickers are not listed", unlisted.select("ticker").distinct().count())
     return unlisted

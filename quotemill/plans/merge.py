@@ -6,7 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.bars import BAR_KEY, PRECEDENCE, landed_bars
+from quotemill.operators.bars import (
+    BAR_KEY,
+    MAIN_SOURCE,
+    PRECEDENCE,
+    and_source,
+    bars_with_feeds,
+    landed_bars,
+)
 from quotemill.operators.indicators import INDICATOR_REACH, with_indicators, within_reach_of
 from quotemill.operators.joins import broadcast_if_few, lookup_table
 from quotemill.operators.ranking import first_per_group
@@ -25,8 +32,9 @@ _CANDIDATE_COLUMNS = (*BAR_COLUMNS, "ingestion_date", "period")
 _STORED_COLUMNS = (*FACT_COLUMNS, "ingestion_date", "period")
 
 
-def _stored_facts(raw: DataFrame) -> DataFrame:
-    return with_indicators(landed_bars(raw)).withColumn("period", period()).select(*_STORED_COLUMNS)
+def _stored_facts(raw: DataFrame, feed_bars: DataFrame | None) -> DataFrame:
+    facts = with_indicators(bars_with_feeds(raw, feed_bars)).withColumn("period", period())
+    return facts.select(*and_source(_STORED_COLUMNS, facts))
 
 
 def _needed_periods(sizes: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -51,9 +59,11 @@ def changed_by(context: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Of the copies of a bar in ``context``, the one that takes precedence is the current fact.
     """
+    columns = and_source(_CANDIDATE_COLUMNS, context)
+    landed = incoming.withColumn("source", F.lit(MAIN_SOURCE))
     candidates = (
-        context.select(*_CANDIDATE_COLUMNS, F.lit(False).alias("is_new"))
-        .union(incoming.select(*_CANDIDATE_COLUMNS, F.lit(True).alias("is_new")))
+        context.select(*columns, F.lit(False).alias("is_new"))
+        .union(landed.select(*columns, F.lit(True).alias("is_new")))
         .repartition("ticker")
     )
     order = [*(F.desc(name) for name in PRECEDENCE), "is_new"]
@@ -61,7 +71,7 @@ def changed_by(context: DataFrame, incoming: DataFrame) -> DataFrame:
         with_indicators(first_per_group(candidates, BAR_KEY, order))
         .withColumn("is_changed", within_reach_of(F.col("is_new")))
         .where("is_changed")
-        .select(*_STORED_COLUMNS)
+        .select(*and_source(_STORED_COLUMNS, context))
     )
 
 
@@ -72,7 +82,8 @@ class MergedFacts:
     a known load. A merge reads only the quarters that its tickers need and writes only changed
     facts. If a load was withdrawn or landed again, the tickers that had facts from it are derived
     anew. Every write is a whole edition, and merging a file twice changes nothing, so a stopped
-    merge is simply run again.
+    merge is simply run again. Other providers' bars stay until a load brings their day, and come
+    back if that load is withdrawn.
     """
 
     def __init__(self, landing: Landing, table: FactTable, fold_share: float = FOLD_SHARE):
@@ -94,7 +105,7 @@ class MergedFacts:
             return []
         if intake.holds is None:
             log.info("Building %s from all loads", self.table.name)
-            self._store(_stored_facts(self._rows(intake)))
+            self._store(_stored_facts(self._rows(intake), self.table.feed_bars()))
         elif intake.withdrawn_days:
             self._derive_again(intake)
         else:
@@ -118,7 +129,8 @@ class MergedFacts:
 
     def _store(self, facts: DataFrame) -> None:
         """Gathering each period's rows keeps every task from writing a file to every period."""
-        self.table.replace(facts.select(*_STORED_COLUMNS).hint("rebalance", "period"), ["period"])
+        rows = facts.select(*and_source(_STORED_COLUMNS, facts))
+        self.table.replace(rows.hint("rebalance", "period"), ["period"])
         sizes = self.table.stored.read().groupBy("ticker", "period").count()
         self.table.stored.attachment("sizes").replace(sizes)
 
@@ -148,5 +160,9 @@ class MergedFacts:
         added = self.landing.read_parts(intake.added).select("ticker")
         tickers = lookup_table(lost.union(added).distinct())
         log.info("Deriving the tickers of %s again", [str(day) for day in intake.withdrawn_days])
-        derived = _stored_facts(self._rows(intake).join(tickers, "ticker", "left_semi"))
+        feed_bars = self.table.feed_bars() if "source" in current.columns else None
+        derived = _stored_facts(
+            self._rows(intake).join(tickers, "ticker", "left_semi"),
+            None if feed_bars is None else feed_bars.join(tickers, "ticker", "left_semi"),
+        )
         self._store(current.join(tickers, "ticker", "left_anti").unionByName(derived))

@@ -15,7 +15,7 @@ from quotemill.plans.marts import Materialization, Model, Target, publish_model
 from quotemill.plans.merge import MergedFacts
 from quotemill.plans.quarantine import QUARANTINED, read_outcome
 from quotemill.schemas import ASSET_UNIVERSE, FEED_LINES, RAW_PRICES, REF_ASSETS
-from quotemill.sources.landing import Landing
+from quotemill.sources.landing import INCREMENTAL, Batch, Landing
 from tests.builders import arrow_table, frame, january, landed, raw_frame, rows_of
 
 JSON_BAR = '{"symbol":"A","date":"2024-01-01","quote":{"close":1%s}}'
@@ -72,6 +72,42 @@ def test_deliveries_add_up_and_fill_only_the_gaps(spark, landing, warehouse):
     assert rows_of(unlisted) == [(january(8), "csv", "B", 1)]
 
 
+def test_later_rebuilds_and_merges_keep_the_bars_of_feeds(spark, landing, warehouse):
+    universe = frame(spark, ASSET_UNIVERSE, [{"ticker": "A", "asset_class": "stock"}])
+    landing.write(raw_frame(spark, [landed("A", january(1), 10.0)]))
+    lines = feed_lines(spark, (9, "csv", "A,2024-01-02,,,,20,"), (9, "csv", "A,2024-01-03,,,,30,"))
+    land_feeds(lines, universe, landing, warehouse.table("bars"), MarketTables.within(warehouse)[0])
+    # A later job is told only the name of the facts.
+    facts = MarketTables.within(warehouse).facts
+    merged = MergedFacts(landing, facts, fold_share=1)
+
+    def stored():
+        return [row[1:] for row in rows_of(facts.read(), "date", "source", "close", "ma_7")]
+
+    filled = [("main", 10, 10), ("csv", 20, 15), ("csv", 30, 20)]
+    rebuild_facts(landing, facts, as_of=january(8))
+    assert stored() == filled[:1]
+    rebuild_facts(landing, facts)
+    assert stored() == filled
+    merged.merge_new_loads()
+    assert stored() == filled
+
+    # The load wins although it is older than the delivery and has the lower close.
+    landing.write(raw_frame(spark, [landed("A", january(2), 2.0)]))
+    merged.merge_new_loads()
+    assert facts.changes().count() == 2
+    assert stored() == [("main", 10, 10), ("main", 2, 6), ("csv", 30, 14)]
+    merged.withdraw(Batch(january(3), INCREMENTAL))
+    assert stored() == filled
+
+
+def test_an_empty_delivery_leaves_the_main_facts(spark, landing, warehouse):
+    facts, universe = MarketTables.within(warehouse).facts, frame(spark, ASSET_UNIVERSE, [])
+    landing.write(raw_frame(spark, [landed("A", january(1), 10.0)]))
+    land_feeds(feed_lines(spark), universe, landing, warehouse.table("bars"), facts)
+    assert rows_of(facts.read(), "date", "source", "close") == [(january(1), "main", 10)]
+
+
 def test_a_rebuild_and_a_merge_read_dates_of_any_encoding(spark, warehouse, tmp_path):
     folder = tmp_path / "landing with space"
     folder.mkdir()
