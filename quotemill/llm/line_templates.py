@@ -1,20 +1,22 @@
 """Boilerplate lines, found by a log-template tree of fixed depth (Drain; He and others, 2017).
 
 The tree sends a line to a leaf by its number of tokens and its first tokens. Tokens with a digit
-are variable from the start. Within a leaf, so is every token that too few texts have at its
-position. What remains is the line's template, such as ``Last updated by <*> on <*>``. Drain learns
-this line by line; counting gives the same kind of template without depending on any order.
+are variable from the start. The others are ranked by how many of the leaf's lines have them at
+their position, and a line's core is just enough of its commonest tokens to reach the similarity.
+Lines with the same core share a template, such as ``Last updated by <*> on <*>``, however often
+the values of its fields recur. Drain learns this line by line; ranking depends on no order.
 Everything runs as DataFrame operations.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.columns import packed, text_digest, unpacked, words_of
-from quotemill.operators.joins import lookup_table
-from quotemill.session import checkpointed
+from quotemill.operators.joins import broadcast_if_few, lookup_table
+from quotemill.session import checkpointed, scratch_folder
 
 WILDCARD = "<*>"
 
@@ -35,7 +37,20 @@ class TemplateTree:
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each ``template`` that :func:`drop_template_lines` removes, with its number of ``texts``."""
-    return _recurring(_templated_lines(docs, tree), tree, "template")
+    occurrences = _occurrences(docs, tree)
+    members = occurrences.join(_members(occurrences, tree), "wording_key")
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    slots = F.sort_array(F.collect_list(F.struct("at", "token")))
+    templates = (
+        members.select("core", "wording")
+        .distinct()
+        .select("core", F.posexplode(F.split("wording", " ")).alias("at", "token"))
+        .groupBy("core", "at")
+        .agg(agreed.alias("token"))
+        .groupBy("core")
+        .agg(F.array_join(slots["token"], " ").alias("template"))
+    )
+    return _recurring(members.join(checkpointed(templates), "core"), tree, "template")
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -46,11 +61,10 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     and a line that only repeats within one text stays. Every row is returned, repeated rows alike
     and whatever its id. A column ``n_dropped_lines`` is replaced. An empty table gives no rows.
     """
-    key = F.xxhash64("template").alias("key")
-    lines = checkpointed(_templated_lines(docs, tree).select("digest", "numbers", key))
-    recurring = lookup_table(_recurring(lines, tree, "key").select("key"))
+    occurrences = _occurrences(docs, tree)
+    recurring = lookup_table(_members(occurrences, tree).select("wording_key").distinct())
     dropped = checkpointed(
-        lines.join(recurring, "key")
+        occurrences.join(recurring, "wording_key")
         .groupBy("digest")
         .agg(F.flatten(F.collect_list("numbers")).alias("dropped"))
     )
@@ -83,42 +97,97 @@ def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per text ``digest`` and wording: the line ``numbers`` and their ``template``.
+def _occurrences(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per text ``digest`` and ``wording``: the ``leaf`` and the line ``numbers``.
 
     A leaf with fewer lines than ``min_texts`` can hold no recurring template. Most are such, so
     most lines are shuffled only as the eight bytes of their leaf.
     """
     lines = _lines(docs, tree)
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_texts).select("leaf")
-    occurrences = checkpointed(
+    return checkpointed(
         lines.join(lookup_table(busy), "leaf")
         .groupBy("digest", "leaf", F.array_join(_masked(F.col("tokens")), " ").alias("wording"))
         .agg(F.collect_set("number").alias("numbers"))
         .withColumn("wording_key", F.xxhash64("wording"))
     )
-    wordings = checkpointed(occurrences.groupBy("leaf", "wording_key", "wording").count())
-    fields = wordings.select(
-        "leaf", "wording_key", "count", F.posexplode(F.split("wording", " ")).alias("at", "token")
-    ).withColumn("field", F.xxhash64("leaf", "at", "token"))
-    constants = (
-        fields.groupBy("field")
-        .agg((F.sum("count") >= tree.min_texts).alias("constant"))
-        .where("constant")
+
+
+def _fields(wordings: DataFrame) -> DataFrame:
+    """One ``field`` for each word of a wording. No wording is ``placed`` in a template yet."""
+    tokens = F.split("wording", " ")
+    sizes = {"size": F.size(tokens), "n_words": F.size(F.array_remove(tokens, WILDCARD))}
+    return (
+        wordings.withColumns(sizes)
+        .select("leaf", "wording_key", "count", *sizes, F.posexplode(tokens).alias("at", "token"))
+        .where(F.col("token") != WILDCARD)
+        .withColumns({"field": F.xxhash64("leaf", "at", "token"), "placed": F.lit(False)})
+        .drop("token")
     )
-    token, constant = F.col("token"), F.col("constant")
-    is_word = token != WILDCARD
-    slot = F.struct("at", F.when(constant, token).otherwise(WILDCARD).alias("token"))
-    templates = checkpointed(
-        fields.join(lookup_table(constants), "field", "left")
-        .groupBy("wording_key")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(slot))["token"], " ").alias("template"),
-            F.try_divide(F.count_if(is_word & constant), F.count_if(is_word)).alias("share"),
+
+
+def _members(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``wording_key`` with every ``core`` that it shares with enough texts.
+
+    The values of a common template can outrank the constants of a rare one in the same leaf. So
+    the wordings that are placed keep only their core, and the leaf is ranked again for as long as
+    that places more.
+    """
+    wordings = checkpointed(occurrences.groupBy("leaf", "wording_key", "wording").count())
+    fields, passes = _fields(wordings), []
+    rank = F.struct((-F.col("support")).alias("rarity"), "at")
+    while True:
+        support = fields.groupBy("field").agg(F.sum("count").alias("support"))
+        shared = lookup_table(support.where(F.col("support") >= tree.min_texts))
+        ranked = fields.join(shared, "field").withColumn("rank", rank)
+        cores = checkpointed(_cores(ranked, tree))
+        holders = occurrences.join(cores, "wording_key")
+        recurring = lookup_table(_recurring(holders, tree, "core"))
+        judged = checkpointed(cores.join(recurring, "core", "left"))
+        recurs = F.col("texts").isNotNull()
+        passes.append(judged.where(recurs).select("wording_key", "core"))
+
+        cuts = judged.groupBy("leaf", "wording_key").agg(
+            F.min(F.when(recurs, F.col("rank"))).alias("cut"), F.max("placed").alias("placed")
         )
-        .where(F.col("share") >= tree.min_similarity)
+        has_cut = F.col("cut").isNotNull()
+        unplaced = cuts.where(~F.col("placed")).groupBy("leaf")
+        unsettled = unplaced.agg((F.max(has_cut) & ~F.min(has_cut)).alias("open")).where("open")
+        leaves = checkpointed(unsettled.select("leaf"))
+        if not (n_leaves := leaves.count()):
+            return reduce(lambda a, b: a.union(b), passes)
+        fields = _stored(
+            ranked.join(broadcast_if_few(leaves, n_leaves), "leaf")
+            .join(cuts.select("wording_key", "cut"), "wording_key")
+            .where(~has_cut | (F.col("rank") <= F.col("cut")))
+            .withColumn("placed", F.col("placed") | has_cut)
+            .select(*fields.columns)
+        )
+
+
+def _cores(ranked: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``core`` of a wording, and the ``rank`` of the last field in it.
+
+    A wording with digits also offers the longer cores that wordings with words in their place need.
+    """
+    by_rank = Window.partitionBy("wording_key").orderBy("rank")
+    so_far = by_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    length = F.col("length")
+    return (
+        ranked.withColumns(
+            {"length": F.row_number().over(by_rank), "core": F.bit_xor("field").over(so_far)}
+        )
+        .where(length / F.col("n_words") >= tree.min_similarity)
+        .where((length == 1) | ((length - 1) / F.col("size") < tree.min_similarity))
+        .select("leaf", "wording_key", "placed", "core", "rank")
     )
-    return occurrences.join(templates, "wording_key").select("digest", "numbers", "template")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write and read ``rows``. A checkpoint keeps a size estimate that each pass multiplies."""
+    spark = rows.sparkSession
+    rows.write.parquet(folder := scratch_folder(spark))
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree, key: str) -> DataFrame:

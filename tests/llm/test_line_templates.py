@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from quotemill.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 from tests.builders import rows_of
 from tests.llm.corpus import by_id, documents, prose, words
@@ -40,27 +42,72 @@ def test_copies_numbers_long_lines_and_null_ids(spark):
     ]
 
 
+def credits(layout, count, n_values):
+    """Made-up credit lines, whose two fields take ``n_values`` names and places."""
+    chance = random.Random(layout)
+    values = [prose(n, 1) for n in range(n_values)]
+    return [layout.format(*chance.choices(values, k=2)) for _ in range(count)]
+
+
+POSTED = "This article was posted by {} in {} and may not be reused"
+
+
+@pytest.mark.parametrize("count", [200, 20_000])
+def test_fields_stay_variable_however_often_their_values_recur(spark, count):
+    bodies = [prose(f"body {n}", 5) for n in range(count)]
+    docs = documents(spark, list(map("\n".join, zip(bodies, credits(POSTED, count, 1_000)))))
+    cleaned = by_id(drop_template_lines(docs))
+    assert sum(cleaned[n].text == body for n, body in enumerate(bodies)) == count
+    assert rows_of(recurring_templates(docs)) == [(POSTED.format("<*>", "<*>"), count)]
+
+
+def test_a_rare_template_shares_its_leaf_and_values_with_a_common_one(spark):
+    rare = credits("This article was written by {} in {} for our dear local readers", 8, 40)
+    other = f"This article was {prose('other', 10)}"
+    lines = [*credits(POSTED, 1_000, 40), POSTED.format("user7", "nowhere"), *rare, other]
+    cleaned = drop_template_lines(documents(spark, [f"{n}\n{x}" for n, x in enumerate(lines)]))
+    assert rows_of(cleaned.where("n_dropped_lines = 0"), "text") == [(f"1009\n{other}",)]
+
+
 def plain_version(texts, tree):
     def masked(line):
         tokens = words(line)
         hidden = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
         return tuple(hidden if set(hidden) != {"<*>"} else tokens)
 
-    def fields(tokens):
-        return [(len(tokens), tokens[: tree.depth], *field) for field in enumerate(tokens)]
-
-    wordings = {(text, masked(line)) for text in texts for line in text.split("\n") if words(line)}
-    support = Counter(field for _, tokens in wordings for field in fields(tokens))
-    templates, holders = {}, defaultdict(set)
-    for text, tokens in wordings:
-        kept = tuple(f[-1] if support[f] >= tree.min_texts else "<*>" for f in fields(tokens))
-        share = (len(kept) - kept.count("<*>")) / (len(tokens) - tokens.count("<*>"))
-        if share >= tree.min_similarity:
-            templates[tokens] = kept
-            holders[kept].add(text)
+    def cores(tokens, fields, support):
+        shared = [field for field in fields if support[field] >= tree.min_texts]
+        ranked = sorted(shared, key=lambda field: (-support[field], field))
+        return [
+            frozenset(ranked[:n])
+            for n in range(1, len(ranked) + 1)
+            if n / (len(tokens) - tokens.count("<*>")) >= tree.min_similarity
+            and (n - 1) / len(tokens) < tree.min_similarity
+        ], shared
+
+    leaves, placed = defaultdict(lambda: defaultdict(set)), set()
+    for text in texts:
+        for tokens in map(masked, filter(words, text.split("\n"))):
+            leaves[len(tokens), tokens[: tree.depth]][tokens].add(text)
+    for leaf in leaves.values():
+        fields = {tokens: [f for f in enumerate(tokens) if f[1] != "<*>"] for tokens in leaf}
+        while True:
+            support = Counter(f for tokens in fields for f in fields[tokens] for _ in leaf[tokens])
+            offers = {tokens: cores(tokens, own, support) for tokens, own in fields.items()}
+            holders, before = defaultdict(set), len(placed)
+            for tokens, (own, _) in offers.items():
+                for core in own:
+                    holders[core] |= leaf[tokens]
+            fields = {tokens: shared for tokens, (own, shared) in offers.items() if own}
+            for tokens, (own, _) in offers.items():
+                if recurring := [core for core in own if len(holders[core]) >= tree.min_texts]:
+                    fields[tokens] = recurring[0]
+                    placed.add(tokens)
+            if len(placed) == before:
+                break
 
     def stays(line):
-        return len(holders[templates.get(masked(line))]) < tree.min_texts
+        return masked(line) not in placed
 
     return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
 
