@@ -30,13 +30,14 @@ class Matching:
     """When a window counts as a copy of an item.
 
     Similarity is the Jaccard share of distinct shingles, each weighed by its characters, so that
-    runs of short function words count for little. ``blocks`` only trades index size for
-    selectivity.
+    runs of short function words count for little. ``radius`` must suit ``min_similarity``: a
+    window at 0.5 shares about two thirds of an item's words, and so lies about 17 bits from it.
+    ``blocks`` only trades index size for selectivity.
     """
 
     shingle_words: int = 3
     min_similarity: float = 0.5
-    radius: int = 15
+    radius: int = 23
     blocks: int = 8
 
     def __post_init__(self) -> None:

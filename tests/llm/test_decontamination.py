@@ -84,7 +84,7 @@ def test_against_brute_force(spark, matching):
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=7, blocks=4)])
 def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, matching):
     chance = random.Random(0)
-    flipped = [sum(1 << bit for bit in chance.sample(range(64), n % 20)) for n in range(400)]
+    flipped = [sum(1 << bit for bit in chance.sample(range(64), n % 28)) for n in range(400)]
     flipped.append(sum(1 << (n * 64 // matching.radius) for n in range(matching.radius)))
     signed = [(n, 9, (bits ^ 12345) - ((bits >> 63) << 64)) for n, bits in enumerate(flipped)]
     probes = spark.createDataFrame(signed, "probe int, size int, fingerprint bigint")
@@ -95,6 +95,14 @@ def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, matching
     ]
 
 
+def test_items_cut_off_at_the_end_of_a_text_are_found(spark):
+    items = [prose(f"item {n}", 40) for n in range(40)]
+    texts = [f"{prose(n, 30)} {' '.join(item.split()[:30])}" for n, item in enumerate(items)]
+    flagged = by_id(flag_contamination(documents(spark, texts), benchmark(spark, enumerate(items))))
+    found = [[match.item_id for match in flagged[n].matches] for n in range(40)]
+    assert found == [[n] for n in range(40)]
+
+
 def test_repeated_rows_null_ids_and_odd_benchmarks(spark):
     item = prose("item", 20)
     docs = documents(spark, [item, item, item, "clean", "clean", None], [1, 1, None, 1, None, 2])
