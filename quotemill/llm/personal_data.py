@@ -11,16 +11,18 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import per_text, python_strings
-from quotemill.llm.columns import bounded_sample, packed, unpacked, whole_text
+from quotemill.llm.columns import packed, unpacked, whole_text
 from quotemill.llm.spans import SPANS, Span, texts_with
 from quotemill.llm.tagger import PADDING, WIDTH, Tagger, symbols_of, train
+from quotemill.session import checkpointed, local_table
 
 KINDS = ("email", "ip", "card", "phone")
 # In training labels, this kind marks text that must not be learned as either class.
@@ -76,7 +78,8 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
 def train_tagger(labelled: DataFrame, max_texts: int = 4_000, steps: int = 250) -> Tagger | None:
     """Learn from rows of ``text`` and labelled ``spans``; None if there is no span to learn from.
 
-    At most ``max_texts`` distinct texts are picked by hash. Tasks cut up to
+    At most ``max_texts`` distinct texts are picked by hash, in turn from those with a span of each
+    kind and from those without any, so that a rare kind is learned too. Tasks cut up to
     ``MAX_WINDOWS_PER_TEXT`` windows from each, and only those are collected. Null texts and null
     spans count as empty, and of overlapping spans the later one counts.
     """
@@ -88,12 +91,33 @@ def train_tagger(labelled: DataFrame, max_texts: int = 4_000, steps: int = 250)
             yield pa.record_batch({"window": pa.array(windows, pa.binary())})
 
     rows = labelled.select(whole_text().alias("text"), "spans")
-    sample = bounded_sample(rows, F.xxhash64("text"), max_texts)
+    sample = _sample_by_kind(rows, max_texts)
     windows = sorted(sample.mapInArrow(cut_windows, "window binary").toArrow()[0].to_pylist())
     symbols, tags = np.frombuffer(b"".join(windows), np.uint8).reshape(-1, 2, WIDTH).swapaxes(0, 1)
     return train(symbols, tags, len(KINDS), steps) if tags.any() else None
 
 
+def _sample_by_kind(rows: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` texts. Each turn takes one for every kind, and as many without a span.
+
+    The places that a kind cannot fill go to the others. Only hashes are ranked and collected.
+    """
+    draw, kind = F.xxhash64("text"), F.col("kind")
+    kinds = F.explode_outer(F.array_intersect("spans.kind", F.lit(list(KINDS))))
+    draws = checkpointed(rows.select(draw.alias("draw"), kinds.alias("kind")))
+
+    def least(holds: Column) -> list[int]:
+        own = draws.where(holds).select("draw").distinct().orderBy("draw").limit(size)
+        return own.toArrow()[0].to_pylist()
+
+    queues, plain = [least(kind == name) for name in KINDS], least(kind.isNull())
+    queues += [plain[first :: len(KINDS)] for first in range(len(KINDS))]
+    in_turn = dict.fromkeys(one for turn in zip_longest(*queues) for one in turn if one is not None)
+    picked = local_table(rows.sparkSession, zip(islice(in_turn, size)), "draw bigint")
+    sample = rows.join(F.broadcast(picked), draw == F.col("draw"), "left_semi")
+    return sample.groupBy("text").agg(F.max("spans").alias("spans"))
+
+
 def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.llm import personal_data
 from quotemill.llm.personal_data import find_personal_data, label_by_patterns, train_tagger
 from quotemill.llm.spans import redacted
 from quotemill.llm.tagger import CORE, Tagger, viterbi
@@ -128,3 +129,17 @@ def test_a_span_survives_at_every_offset_from_a_window_seam(spark, tagger):
 def test_without_any_label_there_is_no_tagger(spark):
     assert train_tagger(label_by_patterns(documents(spark, ["plain words", None]))) is None
     assert train_tagger(label_by_patterns(documents(spark, []))) is None
+
+
+@pytest.mark.parametrize("n_addresses", [0, 500])
+def test_rare_kinds_reach_a_small_sample(spark, monkeypatch, n_addresses):
+    data = ["192.0.2.17", VALID_CARD, "+1 (201) 555-0187"]
+    data += [f"user{n}@example.org" for n in range(n_addresses)]
+    texts = [f"{prose(n, 20)} {datum} {prose(datum, 20)}" for n, datum in enumerate(data)]
+    texts += [prose(f"plain {n}", 20) for n in range(3_000)]
+    monkeypatch.setattr(personal_data, "train", lambda symbols, tags, *_: tags)
+    tags = train_tagger(label_by_patterns(documents(spark, texts)), max_texts=16)
+    assert tags is not None and len(tags) <= 16 * 3
+    learned = {personal_data.KINDS[(tag - 1) // 2] for tag in np.unique(tags) if tag}
+    assert learned == {"ip", "card", "phone"} | ({"email"} if n_addresses else set())
+    assert np.count_nonzero(~tags.any(axis=1)) >= 8
