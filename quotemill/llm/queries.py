@@ -13,6 +13,7 @@ from quotemill.llm.line_templates import drop_template_lines
 from quotemill.llm.mixing import mix_sources
 from quotemill.llm.near_duplicates import Similarity, near_duplicate_groups
 from quotemill.llm.quality_classifier import fit_quality_model, score_quality
+from quotemill.llm.repeated_passages import remove_repeated_passages
 from quotemill.llm.repetition import apply_repetition_rules
 from quotemill.llm.sharding import assign_shards
 from quotemill.llm.spans import base_spans, listed
@@ -104,3 +105,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the log probability of every document under a model of six sevenths of them."""
     return score_texts(_documents(spark, data_dir), training=~in_fold(7, 2))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the strings of 50 bytes that an earlier one has, and sum that up."""
+    docs = _documents(spark, data_dir).select(
+        "doc_id", "text", F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
+    )
+    return remove_repeated_passages(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
