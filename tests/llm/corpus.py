@@ -10,7 +10,7 @@ _SYLLABLES = "ka lo mi ne su ta ri po ve du fa gi".split()
 # Names that the operators use for their results or along the way, and one that needs quoting.
 CLASHING = (
     "row digest found spans Score predicted kept size count draw block origin weight epoch shard "
-    "slot matches keeper lines dropped group stripe before n_words a.b"
+    "slot matches keeper lines dropped group stripe before n_words removed left proof node tree a.b"
 ).split()
 
 

@@ -8,10 +8,12 @@ from quotemill.llm.credentials import find_secrets
 from quotemill.llm.decontamination import flag_contamination
 from quotemill.llm.language_model import score_texts
 from quotemill.llm.line_templates import drop_template_lines
+from quotemill.llm.manifest import build_manifest
 from quotemill.llm.mixing import mix_sources
 from quotemill.llm.near_duplicates import near_duplicate_groups
 from quotemill.llm.personal_data import find_personal_data
 from quotemill.llm.quality_classifier import fit_quality_model, score_quality
+from quotemill.llm.repeated_passages import remove_repeated_passages
 from quotemill.llm.repetition import apply_repetition_rules
 from quotemill.llm.sharding import assign_shards
 from quotemill.llm.tables import SCHEMAS, read_corpus_table
@@ -41,6 +43,8 @@ OPERATORS = {
     "repetition": (lambda docs, _: apply_repetition_rules(docs), {"kept", "n_words"}),
     "mixing": (lambda docs, _: mix_sources(docs), {"weight", "epoch"}),
     "sharding": (lambda docs, _: assign_shards(docs, 3), {"size", "shard", "slot"}),
+    "repeated_passages": (lambda docs, _: remove_repeated_passages(docs), {"removed"}),
+    "manifest": (lambda docs, _: build_manifest(docs, ["doc_id", "text"]), {"proof"}),
 }
 
 
