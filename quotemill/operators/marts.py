@@ -5,11 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.days import weekday_name
-from quotemill.functions.tickers import ticker_short
-from quotemill.functions.values import non_empty, round_price
 from quotemill.schemas import ASSET_CLASSES
 
+# The mart's columns in their order. They are SQL, so that a catalog view can keep them too.
+_SUB_CLASS = "nullif(sub_asset_class, '') AS sub_asset_class"
+_PUBLISHED = (
+    "date",
+    "round(close, 4) AS close_price",
+    "volume",
+    "ma_30 AS moving_average_30d",
+    "ma_7 AS moving_average_7d",
+    "substring_index(ticker, '-', 1) AS ticker_short",
+    "sub_asset_class",
+    "date_format(date, 'EEEE') AS day_of_week_name",
+)
+
 
 def of_class(facts: DataFrame, asset_class: str) -> DataFrame:
     """The facts whose own class is ``asset_class``; the dimension's class plays no part."""
@@ -21,23 +31,12 @@ def join_sub_class(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
     The dimension grows with the tickers, so Spark broadcasts it only while its size allows.
     """
-    labels = dimension.select("ticker", non_empty("sub_asset_class").alias("sub_asset_class"))
-    return facts.join(labels, "ticker", "left")
+    return facts.join(dimension.selectExpr("ticker", _SUB_CLASS), "ticker", "left")
 
 
 def mart_columns(labelled: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
     """The published columns in their order, after any ``leading`` ones."""
-    return labelled.select(
-        *leading,
-        "date",
-        round_price("close").alias("close_price"),
-        "volume",
-        F.col("ma_30").alias("moving_average_30d"),
-        F.col("ma_7").alias("moving_average_7d"),
-        ticker_short("ticker").alias("ticker_short"),
-        "sub_asset_class",
-        weekday_name("date").alias("day_of_week_name"),
-    )
+    return labelled.selectExpr(*leading, *_PUBLISHED)
 
 
 def class_mart(
@@ -54,14 +53,7 @@ def class_mart_sql(
     if not set(asset_classes) <= set(ASSET_CLASSES):
         raise ValueError(f"The asset classes are {ASSET_CLASSES}.")
     return f"""
-        WITH labelled AS (
-            SELECT facts.*, nullif(labels.sub_asset_class, '') AS sub_asset_class
-            FROM {facts} facts LEFT JOIN {dimension} labels ON facts.ticker = labels.ticker
-        )
-        SELECT {"".join(f"{name}, " for name in leading)}date, round(close, 4) AS close_price,
-               volume, ma_30 AS moving_average_30d, ma_7 AS moving_average_7d,
-               substring_index(ticker, '-', 1) AS ticker_short, sub_asset_class,
-               date_format(date, 'EEEE') AS day_of_week_name
-        FROM labelled
+        SELECT {", ".join([*leading, *_PUBLISHED])}
+        FROM {facts} LEFT JOIN (SELECT ticker, {_SUB_CLASS} FROM {dimension}) USING (ticker)
         WHERE asset_class IN ({", ".join(map(repr, asset_classes))})
     """
