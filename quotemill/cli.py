@@ -12,12 +12,13 @@ from quotemill import schemas
 from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS
 from quotemill.plans import daily, dimension, facts, feeds, loads, marts, reports, upkeep
 from quotemill.plans.merge import MergedFacts
+from quotemill.plans.sync import sync_flat_folder
 from quotemill.registry import Query, named_queries, named_reports, with_settings
 from quotemill.session import build_session
 from quotemill.sources.datasets import read_files, read_folder, stream_files
 from quotemill.sources.feeds import LINE_PARSERS, read_feed_files
 from quotemill.sources.landing import HISTORICAL, INCREMENTAL, Batch, Landing
-from quotemill.sources.panels import read_panel_files
+from quotemill.sources.panels import panel_lines, read_panel_lines
 from quotemill.sources.provider import Provider
 from quotemill.sources.tables import Table, Warehouse
 from quotemill.streaming import boards, by_hour, records
@@ -49,6 +50,8 @@ _OPTIONS = {
     "lookback-days": {"default": LOOKBACK_DAYS, "type": int},
     "landing": {"required": True, "help": "the landing folder"},
     "archive": {"help": "earlier loads to read with it, such as a compacted folder"},
+    "flat-folder": {"required": True, "help": "another loader's folder with a file per load"},
+    "buckets": {"type": int, "help": "of a newly stored fact table; by default to suit its size"},
     "warehouse": {"required": True, "help": "the folder of the tables"},
     "database": {"default": "market"},
     "facts": {"default": "asset_prices", "help": "name of the fact table"},
@@ -228,11 +231,11 @@ def load_panels(job: Job) -> None:
     """Land wide downloads as one batch per delivery day."""
     args = job.args
     if args.delivered_on:
-        panels = read_panel_files(job.spark, args.input, args.delivered_on)
+        lines = read_panel_lines(job.spark, args.input, args.delivered_on)
     else:
-        panels = job.read_input(schemas.PANEL_FILES)
+        lines = panel_lines(job.read_input(schemas.PANEL_FILES))
     universe = read_files(job.spark, args.universe, schemas.ASSET_UNIVERSE)
-    job.report_load(loads.load_panels(panels, universe, job.landing))
+    job.report_load(loads.load_panels(lines, universe, job.landing))
 
 
 @command("input", "delivered-on", "line-format", *_WAREHOUSE, "table")
@@ -261,10 +264,20 @@ def rebuild(job: Job) -> None:
     facts.rebuild_facts(job.landing, job.tables.facts, job.args.as_of)
 
 
-@command(*_LANDING, *_TABLES, "as-of")
+@command(*_LANDING, *_TABLES, "as-of", "buckets")
 def merge(job: Job) -> None:
     """Merge the loads that the fact table does not hold yet."""
-    MergedFacts(job.landing, job.tables.facts).merge_new_loads(job.args.as_of)
+    merged = MergedFacts(job.landing, job.tables.facts, buckets=job.args.buckets)
+    merged.merge_new_loads(job.args.as_of)
+
+
+@command("flat-folder", "landing", *_TABLES)
+def sync(job: Job) -> None:
+    """Follow the files that another loader added, overwrote or deleted, and merge the facts."""
+    changes = sync_flat_folder(job.args.flat_folder, job.args.landing, job.tables.facts)
+    for change, batches in changes._asdict().items():
+        for day, kind in batches:
+            print(change, kind, day)
 
 
 @command("ingestion-date", "load-kind", *_LANDING, *_TABLES)

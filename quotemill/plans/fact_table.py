@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.values import or_zero
-from quotemill.operators.bars import BAR_KEY
-from quotemill.operators.joins import filter_by_keys
+from quotemill.plans.ledger import ledger_of
 from quotemill.plans.quarantine import ACCEPTED
 from quotemill.schemas import FACT_COLUMNS
 from quotemill.session import local_table
-from quotemill.sources.tables import Table, Warehouse, define_view
+from quotemill.sources.tables import Layout, Table, Warehouse, define_table, define_view
+
+# The key of a fact without nulls, so that a join on it can use buckets.
+BUCKET_COLUMNS = ("ticker", "day")
 
 
 def period() -> Column:
@@ -19,19 +21,19 @@ def period() -> Column:
     return or_zero(F.year("date") * 10 + F.quarter("date"))
 
 
-def overlaid(rows: DataFrame, changes: DataFrame | None) -> DataFrame:
-    """``rows``, in which ``changes`` replace those of the same ticker and date or are added."""
-    if changes is None:
-        return rows
-    return filter_by_keys(rows, changes.select(*BAR_KEY), "left_anti").unionByName(changes)
+def day_number() -> Column:
+    """The ``day`` of a bar: its date as a number, the least of all if it has none."""
+    return F.coalesce(F.unix_date("date"), F.lit(-(2**31)))
 
 
 class FactTable:
-    """A catalog view named ``name`` over the table ``<name>_stored`` and its pending changes.
+    """A catalog view named ``name`` over the tables ``<name>_stored`` and ``<name>_changes``.
 
     A backfill of a few tickers changes a few rows in every file of the table. A merge therefore
-    puts changed facts beside the stored ones, and only now and then folds them in. Replacing the
-    stored facts voids the changes in the same step.
+    rewrites no file: it adds the changed facts as a partition of the changes, where a fact without
+    a close is a removed one. They count once the ledger has recorded the merge. Both tables have
+    the same buckets, so the view joins them without a shuffle. Replacing the stored facts voids the
+    changes in the same step.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -39,31 +41,54 @@ class FactTable:
         self.name = f"{warehouse.database}.{name}"
         self.stored = Table(self.spark, f"{self.name}_stored", f"{warehouse.folder}/{name}")
         self._feed_link = self.stored.sibling("feed_link")
-        self._definition = None
+        self._published_version = None
 
     def exists(self) -> bool:
         """Whether a complete edition is stored."""
         return self.stored.exists()
 
-    def changes(self) -> DataFrame | None:
-        """The facts that differ from the stored ones, if any do."""
-        changes = self.stored.attachment("changes")
-        return changes.read() if changes.exists() else None
+    def version(self) -> tuple[int, int]:
+        """The edition of the stored facts, and the number of merges on top of it."""
+        return self.stored.edition(), max(ledger_of(self.stored).edition() - 1, 0)
 
     def read(self) -> DataFrame:
         """The current facts, by name."""
-        self._define_view()
+        self.publish()
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table, or replace all its rows."""
-        self.stored.replace(rows, partition_by)
-        self._define_view()
+    def read_in_full(self) -> DataFrame:
+        """The current facts with all stored columns, such as ``period``."""
+        self.publish()
+        return self.spark.sql(self._statement(self.stored.read().columns))
 
-    def replace_changes(self, rows: DataFrame) -> None:
-        """Set all facts that differ from the stored ones."""
-        self.stored.attachment("changes").replace(rows)
-        self._define_view()
+    def changes(self) -> DataFrame | None:
+        """What each ``merge`` since the stored edition has changed, if there was any."""
+        self.publish()
+        _, merges = self._published_version
+        if not merges:
+            return None
+        return self.spark.table(f"{self.name}_changes").where(F.col("merge") <= merges)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), buckets: int = 0) -> None:
+        """Create the table, or replace all its rows."""
+        self.stored.replace(rows, partition_by, BUCKET_COLUMNS if buckets else (), buckets)
+        self.publish()
+
+    def stage_changes(self, rows: DataFrame) -> None:
+        """Write the changes of the next merge, in place of those of any stopped attempt at it."""
+        folder = f"{self._changes_folder()}/merge={self.version()[1] + 1}"
+        self._changes_layout().write(rows, f"{self.name}_changes", folder)
+
+    def publish(self) -> None:
+        """Let readers by name see all recorded merges."""
+        if (version := self.version()) == self._published_version:
+            return
+        columns = [name for name in (*FACT_COLUMNS, "source") if name in self.stored.read().columns]
+        if version[1]:
+            layout, folder = self._changes_layout(), self._changes_folder()
+            define_table(self.spark, f"{self.name}_changes", layout, folder)
+        define_view(self.spark, self.name, self._statement(columns))
+        self._published_version = version
 
     def fill_gaps_from(self, deliveries: Table) -> None:
         """Note where other providers' deliveries lie, for every later rebuild and merge."""
@@ -80,16 +105,23 @@ class FactTable:
         lines = self.spark.read.load(folder, file_format, schema)
         return lines.where((F.col("outcome") == ACCEPTED) & F.col("asset_class").isNotNull())
 
-    def _define_view(self) -> None:
-        names = [name for name in self.stored.read().columns if name in (*FACT_COLUMNS, "source")]
-        definition = f"SELECT {', '.join(names)} FROM {self.stored.name} stored"
-        if self.changes() is not None:
-            changes = self.stored.attachment("changes").name
-            definition += (
-                f" ANTI JOIN {changes} changed"
-                " ON stored.ticker = changed.ticker AND stored.date <=> changed.date"
-                f" UNION ALL SELECT {', '.join(names)} FROM {changes}"
-            )
-        if definition != self._definition:
-            define_view(self.spark, self.name, definition)
-            self._definition = definition
+    def _changes_folder(self) -> str:
+        return f"{self.stored.current_folder()}/_changes"
+
+    def _changes_layout(self) -> Layout:
+        stored = self.stored.layout()
+        return stored._replace(columns=f"{stored.columns}, merge int", partition_by=())
+
+    def _statement(self, columns: Sequence[str]) -> str:
+        names, (_, merges) = ", ".join(columns), self.version()
+        if not merges:
+            return f"SELECT {names} FROM {self.stored.name}"
+        changes = f"(SELECT * FROM {self.name}_changes WHERE merge <= {merges})"
+        key = ", ".join(BUCKET_COLUMNS)
+        return f"""
+            SELECT {names} FROM {self.stored.name} ANTI JOIN {changes} changed USING ({key})
+            UNION ALL
+            SELECT {names}
+            FROM (SELECT *, max(merge) OVER (PARTITION BY {key}) AS last_merge FROM {changes})
+            WHERE merge = last_merge AND close IS NOT NULL
+        """

@@ -3,7 +3,8 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemill.operators.indicators import build_facts, changed_facts
@@ -22,14 +23,23 @@ def landed_by(raw: DataFrame, day: date | None) -> DataFrame:
 def rebuild_facts(landing: Landing, facts: Table | FactTable, as_of: date | None = None) -> int:
     """Replace the fact table from all batches, or from those up to ``as_of``.
 
-    A table that takes other providers' deliveries keeps their bars in its gaps. Returns the number
-    of landed rows that went in, which Parquet's footers give without a scan.
+    The facts are stored by asset class, so that a mart opens only the files of its own. A table
+    that takes other providers' deliveries keeps their bars in its gaps. Returns the number of
+    landed rows that went in, counted as they pass.
     """
-    raw = landed_by(landing.read(), as_of)
-    raw_rows = raw.count()
-    log.info("Rebuilding %s from %d landed rows", facts.name, raw_rows)
+    raw, passed = landed_by(landing.read(), as_of), Observation()
     feed_bars = facts.feed_bars() if isinstance(facts, FactTable) else None
-    facts.replace(build_facts(raw, None if feed_bars is None else landed_by(feed_bars, as_of)))
+    rows = build_facts(
+        raw.observe(passed, F.count("*").alias("rows")),
+        None if feed_bars is None else landed_by(feed_bars, as_of),
+    )
+    facts.replace(rows, ["asset_class"])
+    try:
+        raw_rows = passed.get["rows"]
+    except (KeyError, Py4JJavaError):
+        # If no row had a close, Spark has dropped the empty stage and its count from the plan.
+        raw_rows = raw.count()
+    log.info("Rebuilt %s from %d landed rows", facts.name, raw_rows)
     return raw_rows
 
 

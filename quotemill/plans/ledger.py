@@ -1,50 +1,110 @@
-"""Which landed files a derived table holds, so that a job takes in only what has changed."""
+"""Which landed loads a derived table holds, so that a job takes in only what has changed."""
 
 from dataclasses import dataclass
 from datetime import date
 
-from quotemill.session import local_table
-from quotemill.sources.landing import PARTS, Landing, Part
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.schemas import BATCH_COLUMNS
+from quotemill.session import checkpointed, checkpointed_with
+from quotemill.sources.landing import Batch, Landing, in_batches
 from quotemill.sources.tables import Table
 
-_ENTRIES = f"{PARTS}, is_held boolean"
+
+def ledger_of(table: Table) -> Table:
+    """The :meth:`Landing.parts` that a table has seen, each with whether it ``is_held``."""
+    return table.attachment("loads")
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The parts that have ``landed``, those that a table ``holds``, and those that it should.
+    """The batches of which a table must take rows in, give rows up, or leave rows for later.
 
-    ``holds`` is None for a table that is missing or was written by another job.
+    Spark compares the ledger with the landing folder, and only the batches that differ reach the
+    driver. A batch that was landed again is both ``added`` and ``lost``. ``is_first`` is true for a
+    table that is missing or was written by another job.
     """
 
-    landed: set[Part]
-    holds: set[Part] | None
-    wanted: set[Part]
+    landing: Landing
+    table: Table
+    parts: DataFrame
+    is_first: bool
+    added: list[Batch]
+    lost: list[Batch]
+    waiting: list[Batch]
+    files_differ: bool
 
     @classmethod
-    def of(cls, table: Table, landing: Landing, through: date | None = None) -> "Intake":
-        """Compare a table's ledger with the landing folder. Loads after ``through`` wait."""
-        ledger = table.attachment("loads") if table.exists() else None
-        entries = ledger.read().collect() if ledger and ledger.exists() else None
-        landed = landing.parts(known=(Part(*entry[:-1]) for entry in entries or ()))
-        holds = None if entries is None else {Part(*e[:-1]) for e in entries if e.is_held}
-        due = {part for part in landed if through is None or part.ingestion_date <= through}
-        return cls(landed, holds, due | (landed & (holds or set())))
+    def of(
+        cls,
+        table: Table,
+        landing: Landing,
+        through: date | None = None,
+        arrived: DataFrame | None = None,
+    ) -> "Intake":
+        """Compare a table with the files that have ``arrived``, or else with all that are there.
 
-    @property
-    def added(self) -> set[Part]:
-        return self.wanted - (self.holds or set())
+        Loads after ``through`` wait.
+        """
+        ledger = ledger_of(table)
+        known = ledger.read() if table.exists() and ledger.exists() else None
+        part = F.struct(*BATCH_COLUMNS, "content_id").alias("part")
+        landed = _landed(landing, known, arrived).select("*", part)
+        if known is None:
+            no_versions = F.array().cast("array<string>")
+            compared = landed.withColumns({"was_held": F.lit(False), "versions": no_versions})
+        else:
+            seen = known.groupBy(part).agg(
+                F.bool_or("is_held").alias("was_held"), F.collect_set("version").alias("versions")
+            )
+            compared = landed.join(seen, "part", "full")
+        was_held, is_held, is_visible = F.col("was_held"), F.col("is_held"), F.col("is_visible")
+        is_due = F.lit(True) if through is None else F.col("ingestion_date") <= through
+        is_known = F.coalesce(F.array_contains("versions", F.col("version")), F.lit(False))
+        parts, (*batches, files_differ) = checkpointed_with(
+            compared.fillna(False).withColumn("is_held", is_visible & (was_held | is_due)),
+            _batches_where(is_held & ~was_held),
+            _batches_where(was_held & ~is_held),
+            _batches_where(is_visible & ~is_held),
+            F.bool_or(~is_known),
+        )
+        lists = (sorted(Batch(*batch) for batch in own) for own in batches)
+        return cls(landing, table, parts, known is None, *lists, bool(files_differ))
 
     @property
-    def withdrawn_days(self) -> list[date]:
-        """The ingestion dates of held parts that are gone: withdrawn, or landed again."""
-        return sorted({part.ingestion_date for part in (self.holds or set()) - self.wanted})
+    def lost_days(self) -> list[date]:
+        return sorted({batch.ingestion_date for batch in self.lost})
 
-    @property
-    def is_settled(self) -> bool:
-        return self.holds == self.wanted
+    def landed_bytes(self) -> int:
+        """The size of all landed files."""
+        return self.parts.select("version", "size").distinct().agg(F.sum("size")).first()[0] or 0
+
+    def added_rows(self) -> DataFrame:
+        """The landed rows that the table lacks."""
+        parts = self.parts.where(F.col("is_held") & ~F.col("was_held"))
+        return self.landing.read_parts(parts, self.added)
 
-    def record(self, table: Table) -> None:
+    def all_rows(self) -> DataFrame:
+        """All landed rows that the table is to hold."""
+        return self.landing.read().where(~in_batches(self.waiting))
+
+    def record(self) -> None:
         """Note that the table now holds what it should. Until then, a stopped job starts over."""
-        entries = [(*part, part in self.wanted) for part in self.landed]
-        table.attachment("loads").replace(local_table(table.spark, entries, _ENTRIES).coalesce(1))
+        present = self.parts.where(F.col("version").isNotNull())
+        ledger_of(self.table).replace(present.drop("part", "was_held", "versions").coalesce(1))
+
+
+def _batches_where(condition: Column) -> Column:
+    return F.collect_set(F.when(condition, F.col("part").dropFields("content_id")))
+
+
+def _landed(landing: Landing, known: DataFrame | None, arrived: DataFrame | None) -> DataFrame:
+    """Files of new batches just join the known ones. Any other may have replaced some of those."""
+    if arrived is None or known is None:
+        return landing.parts(known)
+    new = checkpointed(landing.parts(known, among=arrived.join(known, "version", "left_anti")))
+    both = known.drop("is_held").unionByName(new)
+    if new.join(known, list(BATCH_COLUMNS), "left_semi").isEmpty():
+        return both
+    return landing.parts(both)

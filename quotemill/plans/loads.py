@@ -125,11 +125,11 @@ def daily_load(
     return _load_range(provider, landing, start_date, run_date, INCREMENTAL)
 
 
-def load_panels(panels: DataFrame, universe: DataFrame, landing: Landing) -> LoadReport:
-    """Land wide downloads as one batch per delivery day, screening the tickers of each file."""
-    adjusted = ingest.adjust_prices(unpivot_panels(panels), applies=F.col("has_adj_close"))
+def load_panels(lines: DataFrame, universe: DataFrame, landing: Landing) -> LoadReport:
+    """Land the lines of wide downloads, a batch per delivery day, screening each file's tickers."""
+    adjusted = ingest.adjust_prices(unpivot_panels(lines), applies=F.col("has_adj_close"))
     dated = checkpointed(adjusted.withColumnRenamed("delivered_on", "ingestion_date"))
-    days = [day for (day,) in panels.select("delivered_on").distinct().collect()]
+    days = [day for (day,) in lines.select("delivered_on").distinct().collect()]
     return _require_rows(_land(dated, universe, landing, INCREMENTAL, days, per=["file_id"]))
 
 

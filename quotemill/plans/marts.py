@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.marts import class_mart, class_mart_sql
-from quotemill.plans.fact_table import FactTable, overlaid
-from quotemill.session import local_table
+from quotemill.plans.fact_table import FactTable
+from quotemill.session import checkpointed_with, local_table
 from quotemill.sources import files
 from quotemill.sources.tables import Table, Warehouse
 
@@ -77,30 +77,32 @@ def refresh_mart(
 ) -> None:
     """Bring a mart, partitioned by ``period``, up to merged facts; rewrite only changed quarters.
 
-    The mart notes a checksum of the pending changes of each quarter that it was made from. A new
-    edition of the stored facts or of the dimension renews all of it.
+    The mart notes the last merge that it has seen. A new edition of the stored facts or of the
+    dimension renews all of it.
     """
-    changes, checksums = facts.changes(), {}
-    if changes is not None:
-        checksum = F.bit_xor(F.xxhash64(*changes.columns))
-        checksums = dict(changes.groupBy("period").agg(checksum).collect())
-    # Negative keys stand for the two editions, the others for quarters.
-    editions = {-1: facts.stored.edition(), -2: dimension.edition()}
+    edition, merges = facts.version()
+    inputs = (edition, dimension.edition(), asset_class, merges)
     noted = mart.attachment("inputs") if mart.exists() else None
-    before = dict(noted.read().collect()) if noted and noted.exists() else {}
-    stale = [key for key, value in (editions | checksums).items() if before.get(key) != value]
-    if not stale:
+    before = tuple(noted.read().first()) if noted and noted.exists() else ()
+    if before == inputs:
         return
-    current, key = overlaid(facts.stored.read(), changes), ["period"]
-    rows = class_mart(current, dimension.read(), asset_class, key).hint("rebalance", *key)
-    touched = rows.where(F.col("period").isin(stale))
-    # Replacing partitions cannot empty one.
-    if editions.keys() & stale or touched.select("period").distinct().count() < len(stale):
-        mart.replace(rows, key)
+    key = ["period"]
+    rows = class_mart(facts.read_in_full(), dimension.read(), asset_class, key)
+    if before[:-1] != inputs[:-1]:
+        mart.replace(rows.hint("rebalance", *key), key)
     else:
-        mart.replace_partitions(touched, key)
-    inputs = local_table(mart.spark, (editions | checksums).items(), "input int, version bigint")
-    mart.attachment("inputs").replace(inputs.coalesce(1))
+        changes = facts.changes().where(F.col("merge") > before[-1])
+        stale = [period for (period,) in changes.select(*key).distinct().collect()]
+        touched, (filled,) = checkpointed_with(
+            rows.where(F.col("period").isin(stale)).hint("rebalance", *key), F.collect_set("period")
+        )
+        # Replacing partitions cannot empty one.
+        if mart.read().where(F.col("period").isin(list({*stale} - {*filled}))).isEmpty():
+            mart.replace_partitions(touched, key)
+        else:
+            mart.replace(rows.hint("rebalance", *key), key)
+    schema = "facts int, dimension int, asset_class string, merges int"
+    mart.attachment("inputs").replace(local_table(mart.spark, [inputs], schema).coalesce(1))
 
 
 def publish_model(

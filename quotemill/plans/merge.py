@@ -1,6 +1,7 @@
 """Keep a fact table current by merging new loads into it instead of rebuilding all history."""
 
 import logging
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -13,105 +14,130 @@ from quotemill.operators.bars import (
     and_source,
     bars_with_feeds,
     landed_bars,
+    winning_copies,
 )
 from quotemill.operators.indicators import INDICATOR_REACH, with_indicators, within_reach_of
-from quotemill.operators.joins import broadcast_if_few, lookup_table
+from quotemill.operators.joins import broadcast_if_few, filter_by_keys
 from quotemill.operators.ranking import first_per_group
-from quotemill.plans.fact_table import FactTable, overlaid, period
-from quotemill.plans.ledger import Intake
+from quotemill.plans.fact_table import FactTable, day_number, period
+from quotemill.plans.ledger import Intake, ledger_of
 from quotemill.schemas import BAR_COLUMNS, FACT_COLUMNS
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, checkpointed_with
 from quotemill.sources.landing import Batch, Landing
 
 log = logging.getLogger(__name__)
 
 # Changes are folded into the stored facts once they are this share of them.
 FOLD_SHARE = 0.2
+# Unless it is told how many, a new table gets a bucket for this much of the landing folder.
+BYTES_PER_BUCKET = 2 << 30
+MAX_BUCKETS = 50_000
 
-_CANDIDATE_COLUMNS = (*BAR_COLUMNS, "ingestion_date", "period")
-_STORED_COLUMNS = (*FACT_COLUMNS, "ingestion_date", "period")
+_CANDIDATE_COLUMNS = (*BAR_COLUMNS, "ingestion_date")
 
 
-def _stored_facts(raw: DataFrame, feed_bars: DataFrame | None) -> DataFrame:
-    facts = with_indicators(bars_with_feeds(raw, feed_bars)).withColumn("period", period())
-    return facts.select(*and_source(_STORED_COLUMNS, facts))
+def _as_stored(facts: DataFrame) -> DataFrame:
+    columns = and_source([*FACT_COLUMNS, "ingestion_date"], facts)
+    return facts.select(*columns, day_number().alias("day"), period().alias("period"))
 
 
 def _needed_periods(sizes: DataFrame, incoming: DataFrame) -> DataFrame:
-    """For each incoming ticker, the stored ``periods`` that its new bars affect or depend on.
+    """Each ``ticker`` and ``period`` that the incoming bars affect or depend on.
 
-    ``sizes`` counts the stored facts per ticker and period. Pending changes only add to them.
+    ``sizes`` has the least ``count`` of facts that each ticker and period can have.
     """
-    firsts = incoming.groupBy("ticker").agg(F.min("period").alias("first_period"))
+    firsts = incoming.groupBy("ticker").agg(F.min(period()).alias("first_period"))
     earlier = F.when(F.col("period") < F.col("first_period"), F.col("count")).otherwise(0)
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("period"))
-    needed = F.when(F.col("gathered") < INDICATOR_REACH, F.col("period"))
+    later_periods = Window.partitionBy("ticker").orderBy(F.desc("period"))
+    gathered = F.sum(earlier).over(later_periods.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        firsts.join(sizes, "ticker", "left")
-        .withColumn("gathered", F.sum(earlier).over(newest_first) - earlier)
-        .groupBy("ticker")
-        .agg(F.collect_list(needed).alias("periods"))
+        firsts.join(sizes, "ticker")
+        .withColumn("gathered", F.coalesce(gathered, F.lit(0)))
+        .where(F.col("gathered") < INDICATOR_REACH)
+        .select("ticker", "period")
+        .distinct()
     )
 
 
 def changed_by(context: DataFrame, incoming: DataFrame) -> DataFrame:
     """The new and revised facts, and the later ones whose indicators they change.
 
-    Of the copies of a bar in ``context``, the one that takes precedence is the current fact.
+    ``context`` has the facts around the ``incoming`` bars. One of those without a close stands for
+    a fact that is gone.
     """
     columns = and_source(_CANDIDATE_COLUMNS, context)
-    landed = incoming.withColumn("source", F.lit(MAIN_SOURCE))
+    if "source" not in incoming.columns:
+        incoming = incoming.withColumn("source", F.lit(MAIN_SOURCE))
     candidates = (
         context.select(*columns, F.lit(False).alias("is_new"))
-        .union(landed.select(*columns, F.lit(True).alias("is_new")))
+        .union(incoming.select(*columns, F.lit(True).alias("is_new")))
         .repartition("ticker")
     )
-    order = [*(F.desc(name) for name in PRECEDENCE), "is_new"]
+    is_gone = F.col("close").isNull()
+    follows_gap = F.lag(is_gone, 1, False).over(Window.partitionBy("ticker").orderBy("date"))
+    bars = (
+        first_per_group(candidates, BAR_KEY, [*(F.desc(name) for name in PRECEDENCE), "is_new"])
+        .withColumn("is_new", F.col("is_new") | follows_gap)
+        .where(~is_gone)
+    )
     return (
-        with_indicators(first_per_group(candidates, BAR_KEY, order))
+        with_indicators(bars)
         .withColumn("is_changed", within_reach_of(F.col("is_new")))
         .where("is_changed")
-        .select(*and_source(_STORED_COLUMNS, context))
+        .drop("is_new", "is_changed")
     )
 
 
 class MergedFacts:
-    """Merges landed files into a fact table, with a ledger of the files that it holds.
+    """Merges landed loads into a fact table, with a ledger of those that it holds.
 
     Each fact remembers its ``ingestion_date``, so files may come in any order, also further ones of
     a known load. A merge reads only the quarters that its tickers need and writes only changed
-    facts. If a load was withdrawn or landed again, the tickers that had facts from it are derived
-    anew. Every write is a whole edition, and merging a file twice changes nothing, so a stopped
-    merge is simply run again. Other providers' bars stay until a load brings their day, and come
-    back if that load is withdrawn.
+    facts. If a load was withdrawn or landed again, each fact that came from it goes back to the
+    best remaining copy or is removed. A merge counts only once it is recorded, so a stopped one is
+    simply run again. Other providers' bars stay until a load brings their day, and come back if
+    that load is withdrawn.
     """
 
-    def __init__(self, landing: Landing, table: FactTable, fold_share: float = FOLD_SHARE):
+    def __init__(
+        self,
+        landing: Landing,
+        table: FactTable,
+        fold_share: float = FOLD_SHARE,
+        buckets: int | None = None,
+    ):
         self.landing = landing
         self.table = table
         self.fold_share = fold_share
+        self.buckets = buckets
 
     def read(self) -> DataFrame:
         """The facts."""
         return self.table.read()
 
-    def merge_new_loads(self, through: date | None = None) -> list[date]:
-        """Take in all files that the table lacks, or build it from all if it has no ledger.
+    def merge_new_loads(
+        self, through: date | None = None, arrived: DataFrame | None = None
+    ) -> list[date]:
+        """Take in all loads that the table lacks, or build it from all if it has no ledger.
 
-        Loads after ``through`` are left for later. Returns the ingestion dates that were taken in.
+        Loads after ``through`` are left for later. A stream passes the files that have ``arrived``,
+        which spares listing the folder. Returns the ingestion dates that were taken in.
         """
-        intake = Intake.of(self.table.stored, self.landing, through)
-        if intake.is_settled:
-            return []
-        if intake.holds is None:
-            log.info("Building %s from all loads", self.table.name)
-            self._store(_stored_facts(self._rows(intake), self.table.feed_bars()))
-        elif intake.withdrawn_days:
-            self._derive_again(intake)
-        else:
-            self._merge(self.landing.read_parts(intake.added))
-        intake.record(self.table.stored)
-        return sorted({part.ingestion_date for part in intake.added})
+        intake = Intake.of(self.table.stored, self.landing, through, arrived)
+        if intake.is_first:
+            self._build(intake)
+        elif intake.lost:
+            self._take_back(intake)
+        elif intake.added:
+            self._merge(landed_bars(intake.added_rows()), intake)
+        elif intake.files_differ:
+            self._commit(self.table.read_in_full().limit(0), intake)
+        return sorted({batch.ingestion_date for batch in intake.added})
+
+    def waiting_days(self) -> list[date]:
+        """The ingestion dates that the last merge left for later, in order."""
+        waiting = ledger_of(self.table.stored).read().where("is_visible AND NOT is_held")
+        return sorted(day for (day,) in waiting.select("ingestion_date").distinct().collect())
 
     def withdraw(self, batch: Batch) -> None:
         """Take a bad load out of the landing folder and roll the facts back to the other loads."""
@@ -119,50 +145,72 @@ class MergedFacts:
             log.info("The landing folder has no %s load of %s", *reversed(batch))
         self.merge_new_loads()
 
-    def _rows(self, intake: Intake) -> DataFrame:
-        if intake.wanted == intake.landed:
-            return self.landing.read()
-        return self.landing.read_parts(intake.wanted)
-
-    def _current(self) -> DataFrame:
-        return overlaid(self.table.stored.read(), self.table.changes())
+    def _build(self, intake: Intake) -> None:
+        log.info("Building %s from all loads", self.table.name)
+        bars = bars_with_feeds(intake.all_rows(), self.table.feed_bars())
+        self._store(with_indicators(bars), intake)
 
-    def _store(self, facts: DataFrame) -> None:
-        """Gathering each period's rows keeps every task from writing a file to every period."""
-        rows = facts.select(*and_source(_STORED_COLUMNS, facts))
-        self.table.replace(rows.hint("rebalance", "period"), ["period"])
+    def _store(self, facts: DataFrame, intake: Intake) -> None:
+        fitting = min(max(math.ceil(intake.landed_bytes() / BYTES_PER_BUCKET), 1), MAX_BUCKETS)
+        self.table.replace(_as_stored(facts), ["period", "asset_class"], self.buckets or fitting)
         sizes = self.table.stored.read().groupBy("ticker", "period").count()
         self.table.stored.attachment("sizes").replace(sizes)
+        intake.record()
 
-    def _merge(self, raw: DataFrame) -> None:
-        stored, pending = self.table.stored.read(), self.table.changes()
-        sizes = self.table.stored.attachment("sizes").read()
-        incoming = checkpointed(landed_bars(raw).withColumn("period", period()))
-        needs = checkpointed(_needed_periods(sizes, incoming))
-        needed = needs.select("ticker", F.explode("periods").alias("period"))
-        periods = dict(needed.groupBy("period").count().collect())
-        context = stored.where(F.col("period").isin(list(periods))).join(
-            broadcast_if_few(needed, sum(periods.values())), ["ticker", "period"], "left_semi"
+    def _take_back(self, intake: Intake) -> None:
+        """Look for other copies of just the facts that came from lost loads."""
+        from_lost = self.table.read_in_full().where(F.col("ingestion_date").isin(intake.lost_days))
+        lost, (n_lost, first_day, last_day) = checkpointed_with(
+            from_lost.select(*BAR_KEY), F.count("*"), F.min("date"), F.max("date")
         )
-        if pending is not None:
-            context = context.unionByName(pending.join(needs, "ticker", "left_semi"))
-        changed = changed_by(context, incoming)
-        self.table.replace_changes(changed if pending is None else overlaid(pending, changed))
-
-        n_changes, n_stored = self.table.changes().count(), sizes.agg(F.sum("count")).first()[0]
-        log.info("%s has %d pending changes, from quarters %s", self.table.name, n_changes, periods)
-        if n_changes > self.fold_share * (n_stored or 0):
-            self._store(self._current())
-
-    def _derive_again(self, intake: Intake) -> None:
-        current = self._current()
-        lost = current.where(F.col("ingestion_date").isin(intake.withdrawn_days)).select("ticker")
-        added = self.landing.read_parts(intake.added).select("ticker")
-        tickers = lookup_table(lost.union(added).distinct())
-        log.info("Deriving the tickers of %s again", [str(day) for day in intake.withdrawn_days])
-        feed_bars = self.table.feed_bars() if "source" in current.columns else None
-        derived = _stored_facts(
-            self._rows(intake).join(tickers, "ticker", "left_semi"),
-            None if feed_bars is None else feed_bars.join(tickers, "ticker", "left_semi"),
+        log.info("%d facts came from the loads of %s", n_lost, list(map(str, intake.lost_days)))
+        if n_lost > self._fold_limit():
+            self._build(intake)
+            return
+
+        def copies_in(rows: DataFrame) -> DataFrame:
+            near = rows.where(F.col("date").between(first_day, last_day) | F.col("date").isNull())
+            return filter_by_keys(near, broadcast_if_few(lost, n_lost), "left_semi")
+
+        raw = intake.added_rows().union(copies_in(intake.all_rows()))
+        feed_bars = copies_in(self.table.feed_bars()) if "source" in from_lost.columns else None
+        bars = bars_with_feeds(raw, feed_bars).unionByName(lost, allowMissingColumns=True)
+        self._merge(winning_copies(bars), intake)
+
+    def _merge(self, incoming: DataFrame, intake: Intake) -> None:
+        incoming = checkpointed(incoming)
+        needed, (n_needed, periods) = checkpointed_with(
+            _needed_periods(self._sizes(), incoming), F.count("*"), F.collect_set("period")
         )
-        self._store(current.join(tickers, "ticker", "left_anti").unionByName(derived))
+        is_lost = F.coalesce(F.col("ingestion_date").isin(intake.lost_days), F.lit(False))
+        context = (
+            self.table.read_in_full()
+            .where(F.col("period").isin(periods) & ~is_lost)
+            .join(broadcast_if_few(needed, n_needed), ["ticker", "period"], "left_semi")
+        )
+        changes = changed_by(context, incoming)
+        if intake.lost:
+            removed = incoming.where(F.col("close").isNull())
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        self._commit(changes, intake)
+
+        n_changes = self.table.changes().count()
+        log.info("%s has %d changes; read quarters %s", self.table.name, n_changes, sorted(periods))
+        if n_changes > self._fold_limit():
+            self._store(self.table.read_in_full(), intake)
+
+    def _commit(self, changes: DataFrame, intake: Intake) -> None:
+        self.table.stage_changes(_as_stored(changes))
+        intake.record()
+        self.table.publish()
+
+    def _sizes(self) -> DataFrame:
+        """The stored counts. A change may have added no fact, and a removal takes one away."""
+        sizes, changes = self.table.stored.attachment("sizes").read(), self.table.changes()
+        if changes is None:
+            return sizes
+        return sizes.union(changes.select("ticker", "period", -F.isnull("close").cast("bigint")))
+
+    def _fold_limit(self) -> float:
+        sizes = self.table.stored.attachment("sizes").read()
+        return self.fold_share * (sizes.agg(F.sum("count")).first()[0] or 0)

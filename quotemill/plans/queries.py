@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import FIRST_DAILY_LOAD, RUN_DATE
 from quotemill.operators.bars import BAR_KEY, landed_bars
-from quotemill.operators.indicators import rolled_back_facts, with_indicators
+from quotemill.operators.indicators import with_indicators
 from quotemill.plans import daily, dimension, facts, feeds, loads, marts, upkeep
 from quotemill.plans.fact_table import FactTable
 from quotemill.plans.marts import Materialization, Model, Target
@@ -22,7 +22,8 @@ from quotemill.quality.published import check_tables
 from quotemill.schemas import FACT_COLUMNS, INDICATOR_COLUMNS, VALUE_COLUMNS
 from quotemill.session import scratch_folder
 from quotemill.sources.datasets import read_table, table_path
-from quotemill.sources.landing import HISTORICAL, Batch, Landing
+from quotemill.sources.landing import Landing
+from quotemill.sources.panels import panel_lines
 from quotemill.sources.provider import Provider
 from quotemill.sources.tables import Warehouse
 
@@ -63,9 +64,9 @@ def load_incremental(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 def load_wide_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the wide downloads as long bars and return the landed batches."""
     landing = Landing.scratch(spark)
-    panels = read_table(spark, data_dir, "panel_files")
+    lines = panel_lines(read_table(spark, data_dir, "panel_files"))
     universe = read_table(spark, data_dir, "asset_universe")
-    return landing.read_batches(loads.load_panels(panels, universe, landing).batches)
+    return landing.read_batches(loads.load_panels(lines, universe, landing).batches)
 
 
 def catch_up_missed_loads(
@@ -80,7 +81,7 @@ def catch_up_missed_loads(
 
 def asset_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from all landed loads and return it."""
-    table = Warehouse.scratch(spark).table("asset_prices")
+    table = _fact_table(spark)
     facts.rebuild_facts(_landed(spark, data_dir), table)
     return table.read()
 
@@ -119,7 +120,7 @@ def backfill_and_rebuild(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Land a backfill beside the existing loads and return the rebuilt closes and indicators."""
-    table = Warehouse.scratch(spark).table("asset_prices")
+    table = _fact_table(spark)
     provider = Provider.of_data_folder(spark, data_dir)
     daily.run_backfill(provider, _writable_landing(spark, data_dir), table, run_date)
     return table.read().select(*BAR_KEY, "close", *INDICATOR_COLUMNS)
@@ -131,7 +132,8 @@ def upsert_asset_prices(
     """Build the facts from the loads up to a day, merge each later load and return the table."""
     merged = MergedFacts(_landed(spark, data_dir), _fact_table(spark))
     merged.merge_new_loads(through=built_through)
-    merged.merge_new_loads()
+    for day in merged.waiting_days():
+        merged.merge_new_loads(through=day)
     return merged.read()
 
 
@@ -182,15 +184,6 @@ def load_journal(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return landing.read_journal()
 
 
-def withdraw_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Withdraw the backfill of the day before the run date and return what became of each fact."""
-    merged = MergedFacts(_writable_landing(spark, data_dir), _fact_table(spark))
-    merged.merge_new_loads()
-    old = merged.read()
-    merged.withdraw(Batch(run_date - timedelta(1), HISTORICAL))
-    return rolled_back_facts(old, merged.read())
-
-
 def publish_reporting_layer(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -230,7 +223,7 @@ def refresh_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _landed(spark, data_dir).read()
     last_day = raw.agg(F.max("ingestion_date")).first()[0] or RUN_DATE
     landing = _writable_landing(spark, data_dir)
-    table = Warehouse.scratch(spark).table("asset_prices")
+    table = _fact_table(spark)
     facts.rebuild_facts(landing, table, as_of=last_day - timedelta(1))
     landing.write(raw.where(F.col("ingestion_date") == last_day))
     return facts.refresh_facts(landing, table)

@@ -12,7 +12,7 @@ from quotemill.operators.joins import lookup_table
 from quotemill.plans import loads
 from quotemill.sources.datasets import read_table, table_path
 from quotemill.sources.landing import INCREMENTAL, Landing
-from quotemill.sources.panels import header_columns
+from quotemill.sources.panels import header_columns, panel_lines
 from quotemill.sources.provider import Provider
 from quotemill.sources.tables import Warehouse
 
@@ -29,7 +29,7 @@ def listed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the wide downloads, with the ticker and normalised field of each."""
-    return header_columns(read_table(spark, data_dir, "panel_files"))
+    return header_columns(panel_lines(read_table(spark, data_dir, "panel_files"))).drop("file_size")
 
 
 def bars_in_backfill_range(

@@ -10,7 +10,8 @@ from quotemill.operators.ingest import coerce_landing_types
 from quotemill.operators.joins import filter_by_keys, lookup_table
 from quotemill.plans.quarantine import store_with_quarantine
 from quotemill.quality.rules import with_broken_rules
-from quotemill.sources.landing import Landing
+from quotemill.sources import files
+from quotemill.sources.landing import COMPACTED_MARK, Landing
 from quotemill.sources.tables import Table
 
 CROWDED_ROWS = 100_000
@@ -44,10 +45,12 @@ def compact_landing(landing: Landing, archives: str) -> str:
     """Write the landing folder's content as a few files, to a new folder under ``archives``.
 
     Give the returned folder as the ``archive`` of a new, empty landing folder. Nothing is replaced,
-    so neither a stop nor a second run loses a row. The old folders can be retired after the switch.
+    so neither a stop nor a second run loses a row. Withdrawing a compacted load takes the old
+    folders, which have the copies that it displaced.
     """
     folder = f"{archives}/compacted-{uuid.uuid4().hex}"
     compacted(landing.read()).write.parquet(folder)
+    files.touch(landing.spark, f"{folder}/{COMPACTED_MARK}")
     return folder
 
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,6 +57,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """The :func:`checkpointed` rows and some ``aggregates`` of them, which take no further job."""
+    seen, names = Observation(), [f"figure_{number}" for number in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    rows, figures = checkpointed(rows.observe(seen, *named)), seen.get
+    return rows, [figures[name] for name in names]
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Sent through Arrow, they need no Python worker to be read."""
     fields = StructType.fromDDL(schema)

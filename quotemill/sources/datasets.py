@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quotemill import schemas
 from quotemill.operators.bars import BAR_KEY, daily_bars, with_positive_close
@@ -32,10 +33,15 @@ def read_files(
     return reader.load(path)
 
 
+def file_stream(spark: SparkSession, schema: str, **options: str) -> DataStreamReader:
+    """A reader of files as they arrive, however old they are."""
+    defaults = {"maxFileAge": _NO_FILE_IS_TOO_OLD, "maxBytesPerTrigger": str(TRIGGER_BYTES)}
+    return spark.readStream.schema(schema).options(**defaults | options)
+
+
 def stream_files(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
     """Read the Parquet files in a folder as they arrive."""
-    defaults = {"maxFileAge": _NO_FILE_IS_TOO_OLD, "maxBytesPerTrigger": str(TRIGGER_BYTES)}
-    return spark.readStream.schema(schema).options(**defaults | options).parquet(folder)
+    return file_stream(spark, schema, **options).parquet(folder)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,4 +1,7 @@
-"""The few file system look-ups that Spark's readers and writers do not offer."""
+"""The few file system operations that Spark's readers and writers do not offer."""
+
+import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,20 +24,39 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
+    write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
     file_system, hadoop_path = _resolve(spark, path)
-    file_system.create(hadoop_path).close()
-
-
-def parquet_type(spark: SparkSession, uri: str, column: str) -> str | None:
-    """How a Parquet file's footer declares a column, such as ``optional int96 date``."""
-    java = spark._jvm
-    file_system, path = _resolve(spark, java.java.net.URI(uri))
-    footer = java.org.apache.parquet.hadoop.ParquetFileReader.readFooter(
-        file_system.getConf(),
-        path,
-        java.org.apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS,
-    )
-    schema = footer.getFileMetaData().getSchema()
-    return schema.getType(column).toString() if schema.containsField(column) else None
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new, unused path in its file system."""
+    file_system, target = _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, path)[1], target):
+        raise OSError(f"Cannot move {path} to {new_path}")

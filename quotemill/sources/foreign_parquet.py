@@ -1,13 +1,15 @@
 """Parquet files from other writers, which store a bar's date in different ways."""
 
 import re
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quotemill.functions.values import number
 from quotemill.sources import files
@@ -20,9 +22,6 @@ NO_CALENDAR_REBASE = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "COR
 DATE_ENCODINGS = {"date": "date", "int96": "timestamp", "nanos": "bigint"}
 
 _MICROS_PER_DAY = 86_400 * 10**6
-_SCHEME = "^[^/]*:/+"
-# The files of one Spark write have its id in their names, and one schema.
-_SPARK_WRITE = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
 def _utc_day(ticks: Column, ticks_per_day: int) -> Column:
@@ -32,10 +31,12 @@ def _utc_day(ticks: Column, ticks_per_day: int) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def read_dated_parquet(spark: SparkSession, path: str, encoding: str, columns: str) -> DataFrame:
+def read_dated_parquet(
+    spark: SparkSession, paths: str | Sequence[str], encoding: str, columns: str, **options: str
+) -> DataFrame:
     """Read ``date`` as its UTC day, with no shift between calendars, and some more ``columns``."""
     reader = spark.read.schema(f"date {DATE_ENCODINGS[encoding]}, {columns}")
-    rows = reader.options(**NO_CALENDAR_REBASE).parquet(path)
+    rows = reader.load(paths, "parquet", **NO_CALENDAR_REBASE, **options)
     if encoding == "int96":
         return rows.withColumn("date", _utc_day(F.unix_micros("date"), _MICROS_PER_DAY))
     if encoding == "nanos":
@@ -43,38 +44,61 @@ def read_dated_parquet(spark: SparkSession, path: str, encoding: str, columns: s
     return rows
 
 
-def _date_encoding(spark: SparkSession, uri: str) -> str:
-    """Timestamps in milliseconds or microseconds read like INT96; bare longs are nanoseconds."""
-    declared = files.parquet_type(spark, uri, "date") or ""
-    if re.search("int96|MILLIS|MICROS", declared):
-        return "int96"
-    return "nanos" if "int64" in declared else "date"
+def with_date_encoding(listed: DataFrame, root: str) -> DataFrame:
+    """Fill in the ``encoding`` of each listed ``path`` under ``root`` where it is null.
 
+    Tasks read the footers of those files. In a store that only Spark can open, Spark has to read
+    each such file whole to hand its footer over, and the file must be under 2 GB.
+    """
+    is_unread = F.col("encoding").isNull()
+    if opener := _arrow_opener(root):
+        found = _encodings_by(opener)(F.when(is_unread, F.col("path")))
+        return listed.withColumn("encoding", F.coalesce("encoding", found))
+    paths = [files.literal(path) for (path,) in listed.where(is_unread).select("path").collect()]
+    if not paths:
+        return listed
+    contents = listed.sparkSession.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    found = contents.select("path", _encodings_by(pa.BufferReader)(_footer()).alias("found"))
+    filled = listed.join(found, "path", "left")
+    return filled.withColumn("encoding", F.coalesce("encoding", "found")).drop("found")
 
-def read_any_dates(spark: SparkSession, path: str, schema: str, *metadata: Column) -> DataFrame:
-    """Read the files under a path, however each stores ``date``, and some ``_metadata`` columns.
 
-    One footer per write tells the encoding. Each encoding is then a scan of its own files.
-    """
-    fields = StructType.fromDDL(schema)
-    others = StructType([field for field in fields if field.name != "date"]).toDDL()
-    native = read_dated_parquet(spark, path, "date", others)
-    by_write, by_encoding = defaultdict(list), defaultdict(list)
-    for uri in native.inputFiles():
-        write = _SPARK_WRITE.search(uri)
-        by_write[write[1] if write else uri].append(uri)
-    for uris in by_write.values():
-        by_encoding[_date_encoding(spark, uris[0])] += (re.sub(_SCHEME, "", uri) for uri in uris)
-    if by_encoding.keys() <= {"date"}:
-        return native.select(*fields.names, *metadata)
-    file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
-    scans = (
-        read_dated_parquet(spark, path, encoding, others)
-        .where(file.isin(own))
-        .select(*fields.names, *metadata)
-        for encoding, own in by_encoding.items()
-    )
-    return reduce(DataFrame.union, scans)
+def _arrow_opener(root: str) -> Callable[[str], pa.NativeFile] | None:
+    """A way to open the files under ``root`` with Arrow, if that can reach them."""
+    try:
+        store, inside = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe=":/@"))
+        if store.get_file_info(inside).type == FileType.NotFound:
+            return None
+    except (pa.ArrowException, OSError):
+        return None
+    return lambda path: store.open_input_file(inside + path.removeprefix(root))
+
+
+def _footer() -> Column:
+    """The end of a Parquet file's ``content``: the footer, its length and the closing mark."""
+    digits = (F.hex(F.substring("content", -back, 1)) for back in (5, 6, 7, 8))
+    size = F.conv(F.concat(*digits), 16, 10).cast("int") + 8
+    return F.substring("content", -size, size)
+
+
+def _encodings_by(opener: Callable[..., pa.NativeFile]) -> Callable[[Column], Column]:
+    def encoding(source: str | bytes) -> str:
+        with opener(source) as file:
+            return _date_encoding(pq.read_metadata(file).schema)
+
+    def encodings(sources: pa.Array) -> pa.Array:
+        return pa.array([one and encoding(one) for one in sources.to_pylist()], pa.string())
+
+    return F.arrow_udf(encodings, "string")
+
+
+def _date_encoding(schema: pq.ParquetSchema) -> str:
+    """Timestamps in milliseconds or microseconds read like INT96; bare longs are nanoseconds."""
+    dates = (column for column in schema if column.path.lower() == "date")
+    declared = " ".join(f"{column.physical_type} {column.logical_type}" for column in dates)
+    if re.search("INT96|milliseconds|microseconds", declared):
+        return "int96"
+    return "nanos" if "INT64" in declared else "date"
 
 
 def read_file_sets(spark: SparkSession, paths: Mapping[str, str], columns: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import hashlib
 import re
-from collections import defaultdict
-from collections.abc import Collection, Iterable
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,41 +17,38 @@ from pyspark.sql.types import StructType
 from quotemill.schemas import BATCH_COLUMNS, RAW_COLUMNS, RAW_PRICES
 from quotemill.session import local_table, scratch_folder
 from quotemill.sources import files
-from quotemill.sources.datasets import stream_files
-from quotemill.sources.foreign_parquet import read_any_dates
+from quotemill.sources.raw_folder import LOAD_PREFIX, RawFolder, is_own
 
 HISTORICAL = "historical"
 INCREMENTAL = "incremental"
 
-PARTS = "ingestion_date date, load_kind string, file string"
 JOURNAL = (
     "load_kind string, ingestion_date date, ticker string, outcome string, asset_class string, "
     "provider_rows bigint"
 )
+# A folder with this file holds only the copies that won when it was written.
+COMPACTED_MARK = "_COMPACTED"
 
-_BATCH_FOLDER = re.compile(r"ingestion_date=([\d-]+)/load_kind=(\w+)$")
+_BATCH_FOLDER = r"/ingestion_date=([\d-]+)/load_kind=(\w+)"
 
 
-class Batch(NamedTuple):
-    """One load."""
-
-    ingestion_date: date
-    load_kind: str
+class CompactedBatchError(ValueError):
+    """A batch cannot be withdrawn, because the copies that it displaced were compacted away."""
 
 
-class Part(NamedTuple):
-    """The rows that one file holds of one load. ``file`` is its path, size and time of change."""
+class Batch(NamedTuple):
+    """One load."""
 
     ingestion_date: date
     load_kind: str
-    file: str
 
-    @property
-    def batch(self) -> Batch:
-        return Batch(self.ingestion_date, self.load_kind)
+    def under(self, folder: str) -> str:
+        """The batch's partition of a folder."""
+        return f"{folder}/ingestion_date={self.ingestion_date}/load_kind={self.load_kind}"
 
 
-def _in_batches(batches: Collection[Batch]) -> Column:
+def in_batches(batches: Collection[Batch]) -> Column:
+    """A filter for some batches, which prunes partitions and row groups."""
     of_kind = (
         (F.col("load_kind") == kind)
         & F.col("ingestion_date").isin([day for day, its_kind in batches if its_kind == kind])
@@ -59,33 +57,21 @@ def _in_batches(batches: Collection[Batch]) -> Column:
     return reduce(Column.__or__, of_kind, F.lit(False))
 
 
-def _in_parts(parts: Collection[Part]) -> Column:
-    """The first condition lets Spark skip all other files unopened."""
-    names = F.concat_ws(" ", *BATCH_COLUMNS, "file")
-    return (
-        F.col("file").isin(list({part.file for part in parts}))
-        & _in_batches({part.batch for part in parts})
-        & names.isin([" ".join(map(str, part)) for part in parts])
-    )
-
-
-def _file_version() -> Column:
-    changed = F.unix_micros("_metadata.file_modification_time")
-    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed).alias("file")
-
-
 def _write_batches(rows: DataFrame, folder: str) -> None:
+    """The load id is in the name of every file, so it lands, and is copied, with the rows."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*BATCH_COLUMNS).parquet(folder)
+    named = writer.option("mapreduce.output.basename", f"{LOAD_PREFIX}{uuid.uuid4().hex}")
+    named.partitionBy(*BATCH_COLUMNS).parquet(folder)
 
 
 @dataclass(frozen=True)
 class Landing:
     """Batches under ``folder``, optionally on top of an ``archive`` that is only ever read.
 
-    The archive holds earlier loads in any Parquet layout, such as the output of a compaction.
-    A batch in the folder hides the same batch in the archive. Files of other writers may store
-    ``date`` as a timestamp, also as INT96 or in nanoseconds; it is read as its UTC day.
+    The archive holds earlier loads in any Parquet layout, such as the output of a compaction. A
+    batch in the folder hides the same batch in the archive. Other writers may put files into
+    either, and may store ``date`` as a timestamp, also as INT96 or in nanoseconds; it is read as
+    its UTC day.
     """
 
     spark: SparkSession
@@ -99,59 +85,88 @@ class Landing:
 
     def location(self, batch: Batch) -> str:
         """The folder of one batch."""
-        return f"{self.folder}/ingestion_date={batch.ingestion_date}/load_kind={batch.load_kind}"
+        return batch.under(self.folder)
 
     def write(self, rows: DataFrame) -> None:
-        """Land rows. The batches among them are replaced and all others left alone."""
+        """Land rows under a new load id. Their batches are replaced and all others left alone."""
         _write_batches(rows.select(*RAW_COLUMNS), self.folder)
 
     def read(self) -> DataFrame:
         """All landed rows."""
-        return self._visible().select(*RAW_COLUMNS)
+        scans = (source.read().where(self._is_visible(source)) for source in self._sources())
+        return reduce(DataFrame.union, scans).select(*RAW_COLUMNS)
 
     def read_batches(self, batches: Collection[Batch]) -> DataFrame:
         """The rows of some batches in the folder."""
         if not batches:
             return local_table(self.spark, [], RAW_PRICES)
-        rows = self._without_withdrawn(self._scan(self.folder))
-        return rows.where(_in_batches(batches)).select(*RAW_COLUMNS)
-
-    def read_parts(self, parts: Collection[Part]) -> DataFrame:
-        """The rows of some of the :meth:`parts`."""
-        return self._visible().where(_in_parts(parts)).select(*RAW_COLUMNS)
-
-    def parts(self, known: Iterable[Part] = ()) -> set[Part]:
-        """What has landed, file by file. Only files that are not among the ``known`` are opened."""
-        by_file = defaultdict(set)
-        for part in known:
-            by_file[part.file].add(part)
-        withdrawn, hidden, found = self._withdrawn(), set(self._batches()), set()
-        for path in self._paths():
-            listed = self._files(path)
-            own = {part for file in listed for part in by_file.get(file, ())}
-            if new := listed - by_file.keys():
-                rows = self._scan(path).where(F.col("file").isin(list(new)))
-                own |= {Part(*row) for row in rows.select(*Part._fields).distinct().collect()}
-            found |= {part for part in own if path == self.folder or part.batch not in hidden}
-        return found - withdrawn
+        wanted = in_batches(batches) & self._is_visible(self._current)
+        return self._current.read().where(wanted).select(*RAW_COLUMNS)
+
+    def parts(self, known: DataFrame | None, among: DataFrame | None = None) -> DataFrame:
+        """What each file holds of each batch, as :meth:`RawFolder.parts`, and if it ``is_visible``.
+
+        ``among`` narrows this to some of the :meth:`arrivals`, and then nothing is listed.
+        """
+
+        def parts_of(source: RawFolder, listed: DataFrame) -> DataFrame:
+            is_visible = F.col("ingestion_date").isNotNull() & self._is_visible(source)
+            marks = {"is_visible": is_visible, "is_archived": F.lit(source is self._archive)}
+            return source.parts(listed, known).withColumns(marks)
+
+        if among is not None:
+            return parts_of(self._current, among)
+        return reduce(DataFrame.union, (parts_of(one, one.listing()) for one in self._sources()))
+
+    def read_parts(self, parts: DataFrame, batches: Collection[Batch]) -> DataFrame:
+        """The rows of some ``batches`` in the files of some :meth:`parts`. No other is listed."""
+        scans = (
+            source.read_files(parts.where(F.col("is_archived") == (source is self._archive))).where(
+                in_batches(batches) & self._is_visible(source)
+            )
+            for source in self._sources()
+        )
+        return reduce(DataFrame.union, scans).select(*RAW_COLUMNS)
+
+    def arrivals(self) -> DataFrame:
+        """A stream with a row for each file that appears in the folder."""
+        return self._current.arrivals()
 
     def fingerprint(self) -> str:
         """A name for the present content, which changes whenever a batch lands or is withdrawn."""
-        listed = sorted(file for path in self._paths() for file in self._files(path))
-        return hashlib.sha256(repr((listed, sorted(self._withdrawn()))).encode()).hexdigest()[:16]
+        listed = reduce(DataFrame.union, (source.listing() for source in self._sources()))
+        versions = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("version"))).first()
+        content = (*versions, sorted(self._batches_under(self._records("withdrawn"))))
+        return hashlib.sha256(repr(content).encode()).hexdigest()[:16]
 
-    def withdraw(self, batch: Batch) -> bool:
-        """Take a batch out of every later read, and tell whether there was one.
+    def withdraw(self, *batches: Batch) -> bool:
+        """Take batches out of the landing folder, and tell whether there was any.
 
-        Its files are put on a list of withdrawn parts and not deleted, so this works for an archive
-        too, and a mistake loses nothing. The batch may be landed again.
+        Files that hold nothing else move to ``<folder>_withdrawn``, so every reader loses them and
+        a mistake loses nothing. In the archive, and in files that other batches share, the rows
+        stay; a mark by batch hides them, also in a copy of the folder. A batch may be landed again.
         """
-        rows = self._visible().where(_in_batches([batch])).select(*Part._fields)
-        parts = rows.distinct().collect()
-        if parts:
-            listed = local_table(self.spark, parts, PARTS).coalesce(1)
-            listed.write.mode("append").parquet(self._records("withdrawn"))
-        return bool(parts)
+        is_wanted = in_batches(batches)
+        holders = [one for one in self._sources() if not one.read().where(is_wanted).isEmpty()]
+        if any(files.matching(self.spark, f"{one.path}/{COMPACTED_MARK}") for one in holders):
+            raise CompactedBatchError(
+                "The copies that would take this load's place were compacted away. Withdraw it "
+                "with the folders from before the compaction, and compact those again."
+            )
+        whole, is_shared = self._holdings(batches) if self._current in holders else ([], False)
+        if is_shared or self._archive in holders:
+            for batch in batches:
+                files.touch(self.spark, batch.under(self._records("withdrawn")))
+        root = self._current.path
+        shelf = f"{root}_withdrawn/{uuid.uuid4().hex}"
+        for path in whole:
+            files.move(self.spark, path, shelf + path.removeprefix(root))
+        return bool(holders)
+
+    def withdrawals(self) -> int:
+        """A number that grows with every withdrawal, found without listing the landed files."""
+        shelves = files.matching(self.spark, f"{self._current.path}_withdrawn/*")
+        return len(shelves) + len(self._batches_under(self._records("withdrawn")))
 
     def write_journal(self, entries: DataFrame) -> None:
         """Store what some loads did with each ticker, replacing the entries of just those loads."""
@@ -162,45 +177,45 @@ class Landing:
         entries = self.spark.read.schema(JOURNAL).parquet(self._records("journal"))
         return entries.select(*StructType.fromDDL(JOURNAL).names)
 
-    def arrivals(self) -> DataFrame:
-        """A stream that has a micro-batch whenever files have appeared in the folder."""
-        parent, _, name = self.folder.rstrip("/").rpartition("/")
-        # As a glob, the path may be a single file or may not exist yet.
-        return stream_files(self.spark, f"{parent or '.'}/{{{name}}}", "ticker string")
+    @cached_property
+    def _current(self) -> RawFolder:
+        return RawFolder(self.spark, self.folder)
+
+    @cached_property
+    def _archive(self) -> RawFolder | None:
+        return None if self.archive is None else RawFolder(self.spark, self.archive)
+
+    def _sources(self) -> list[RawFolder]:
+        if self._archive is None:
+            return [self._current]
+        return [self._archive, self._current] if self._current.exists() else [self._archive]
 
     def _records(self, name: str) -> str:
         """Spark's readers pass over a folder whose name begins with an underscore."""
         return f"{self.folder}/_records/{name}"
 
-    def _paths(self) -> list[str]:
-        if self.archive is None:
-            return [self.folder]
-        is_in_use = files.matching(self.spark, self.folder)
-        return [self.archive, self.folder] if is_in_use else [self.archive]
-
-    def _files(self, path: str) -> set[str]:
-        listing = self.spark.read.format("binaryFile").load(path).select(_file_version())
-        return {file for (file,) in listing.collect()}
-
-    def _visible(self) -> DataFrame:
-        rows, *newer = map(self._scan, self._paths())
-        if newer:
-            rows = rows.where(~_in_batches(self._batches())).union(*newer)
-        return self._without_withdrawn(rows)
-
-    def _without_withdrawn(self, rows: DataFrame) -> DataFrame:
-        withdrawn = self._withdrawn()
-        return rows.where(~_in_parts(withdrawn)) if withdrawn else rows
-
-    def _withdrawn(self) -> set[Part]:
-        listed = files.matching(self.spark, self._records("withdrawn"))
-        rows = self.spark.read.schema(PARTS).parquet(*listed).collect() if listed else []
-        return {Part(*row) for row in rows}
-
-    def _scan(self, path: str) -> DataFrame:
-        return read_any_dates(self.spark, path, RAW_PRICES, _file_version())
-
-    def _batches(self) -> list[Batch]:
-        folders = files.matching(self.spark, f"{self.folder}/ingestion_date=*/load_kind=*")
-        names = (_BATCH_FOLDER.search(folder).groups() for folder in folders)
-        return [Batch(date.fromisoformat(day), kind) for day, kind in names]
+    def _is_visible(self, source: RawFolder) -> Column:
+        withdrawn = self._batches_under(self._records("withdrawn"))
+        if source is self._archive:
+            return ~in_batches(withdrawn | self._batches_under(self.folder))
+        return ~in_batches(withdrawn) | is_own()
+
+    def _batches_under(self, folder: str) -> set[Batch]:
+        paths = files.matching(self.spark, f"{folder}/ingestion_date=*/load_kind=*")
+        names = (re.search(f"{_BATCH_FOLDER}$", path).groups() for path in paths)
+        return {Batch(date.fromisoformat(day), kind) for day, kind in names}
+
+    def _holdings(self, batches: Collection[Batch]) -> tuple[list[str], bool]:
+        """The folders and loose files with only these batches, and whether others have them too."""
+        root, is_wanted = self._current.path, in_batches(batches)
+        loose = (
+            self._current.read()
+            .where(~F.col("file").rlike(f"{_BATCH_FOLDER}/"))
+            .groupBy("file")
+            .agg(F.bool_or(is_wanted).alias("has_any"), F.bool_and(is_wanted).alias("has_only"))
+            .where("has_any")
+            .collect()
+        )
+        whole = [batch.under(root) for batch in self._batches_under(root) if batch in batches]
+        whole += [unquote(holder.file) for holder in loose if holder.has_only]
+        return whole, not all(holder.has_only for holder in loose)

@@ -3,39 +3,72 @@
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.days import parse_iso_day
 from quotemill.functions.values import number, parse_decimal
+from quotemill.operators.joins import lookup_table
 from quotemill.schemas import VALUE_COLUMNS
+from quotemill.session import checkpointed
 
 PANEL_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
+STRIPE_BYTES = 1 << 20
 
 # A header cell is TICKER__Field, cut at its last double underscore.
 _HEADER_CELL = r"(?s)\A(.*)__(.*)\z"
 
 
-def read_panel_files(spark: SparkSession, path: str, delivered_on: date) -> DataFrame:
-    """Downloaded text files as one row each. A file's ``file_id`` is a hash of its path."""
-    return spark.read.text(path, wholetext=True).select(
+def read_panel_lines(spark: SparkSession, path: str, delivered_on: date) -> DataFrame:
+    """The :func:`panel_lines` of downloaded text files. ``file_id`` is a hash of the path.
+
+    Spark splits a large file among tasks, so it is never one row. A line's number is its place in
+    its split plus the lines of the splits before.
+    """
+    text = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    filled = text.where(F.col("line") != "")
+    lines = checkpointed(filled.withColumn("serial", F.monotonically_increasing_id()))
+    through_split = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = (
+        lines.groupBy("file_id", "split")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select("file_id", "split", (through_split - 1 - F.col("last_serial")).alias("shift"))
+    )
+    return lines.join(lookup_table(shifts), ["file_id", "split"]).select(
+        "file_id",
         F.lit(delivered_on).alias("delivered_on"),
-        F.col("value").alias("content"),
+        "file_size",
+        (F.col("serial") + F.col("shift")).cast("int").alias("line_no"),
+        "line",
     )
 
 
-def _lines(panels: DataFrame) -> DataFrame:
-    return panels.withColumn("lines", F.array_remove(F.split("content", r"\r?\n"), ""))
+def panel_lines(panels: DataFrame) -> DataFrame:
+    """The lines of files that are rows of ``file_id``, ``delivered_on`` and ``content``.
 
+    Empty lines are left out, and ``line_no`` is 0 for the header. A file without lines has one row
+    with neither.
+    """
+    lines = F.array_remove(F.split("content", r"\r?\n"), "")
+    sized = panels.withColumn("file_size", F.octet_length("content"))
+    return sized.select(
+        "file_id", "delivered_on", "file_size", F.posexplode_outer(lines).alias("line_no", "line")
+    )
 
-def header_columns(panels: DataFrame) -> DataFrame:
-    """Each file's header cells after the date, as ``position``, ``ticker`` and ``field``.
+
+def header_columns(lines: DataFrame) -> DataFrame:
+    """Each file's header cells after the date, as ``position``, ``cell``, ``ticker`` and ``field``.
 
     The ticker keeps its case. The field is lower-cased with ``_`` for spaces, and may be unknown.
     """
-    header = F.split(F.get("lines", 0), ",")
-    cells = _lines(panels).select("file_id", F.posexplode(header).alias("position", "cell"))
+    cells = lines.where(F.col("line_no") == 0).select(
+        "file_id", "file_size", F.posexplode(F.split("line", ",")).alias("position", "cell")
+    )
     field = F.translate(
         F.regexp_extract("cell", _HEADER_CELL, 2), f"{ascii_uppercase} ", f"{ascii_lowercase}_"
     )
@@ -43,12 +76,12 @@ def header_columns(panels: DataFrame) -> DataFrame:
     return cells.where(F.col("position") > 0).withColumns({"ticker": ticker, "field": field})
 
 
-def _layouts(panels: DataFrame) -> DataFrame:
+def _layouts(lines: DataFrame) -> DataFrame:
     """Per file and ticker, the position of each known field; of repeated columns the first."""
     return (
-        header_columns(panels)
+        header_columns(lines)
         .where(F.col("field").isin(*PANEL_FIELDS))
-        .groupBy("file_id", "ticker")
+        .groupBy("file_id", "file_size", "ticker")
         .agg(
             *(
                 F.min(F.when(F.col("field") == name, F.col("position"))).alias(f"{name}_at")
@@ -58,23 +91,24 @@ def _layouts(panels: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_panels(panels: DataFrame) -> DataFrame:
+def unpivot_panels(lines: DataFrame, stripe_bytes: int = STRIPE_BYTES) -> DataFrame:
     """One typed, unadjusted bar per file, data line and ticker, even if all its values are null.
 
-    ``panels`` has ``file_id``, ``delivered_on`` and the ``content`` of each file. Headers are data
-    rather than a schema, so the plan is the same for any number of tickers and any column order.
-    The lines of a large file are spread over tasks before they are cut into cells.
-    ``has_adj_close`` tells a missing column from an empty cell.
+    Headers are data rather than a schema, so the plan is the same for any number of tickers and any
+    column order. The :func:`panel_lines` of a file are dealt into stripes, each with a copy of the
+    header's layout, so several tasks cut a large file into cells. ``has_adj_close`` tells a missing
+    column from an empty cell.
     """
+    n_stripes, key = F.ceil(F.col("file_size") / stripe_bytes), ["file_id", "stripe"]
+    layouts = _layouts(lines).withColumn("stripe", F.explode(F.sequence(F.lit(0), n_stripes - 1)))
     data_lines = (
-        _lines(panels)
-        .select("file_id", "delivered_on", F.posexplode("lines").alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
-        .repartition("file_id", "line_no")
+        lines.where(F.col("line_no") > 0)
+        .withColumn("stripe", F.col("line_no") % n_stripes)
+        .repartition(*key)
         .withColumn("cells", F.split("line", ","))
         .withColumn("date", parse_iso_day(F.get("cells", 0)))
     )
-    return data_lines.join(_layouts(panels), "file_id").select(
+    return data_lines.join(layouts, key).select(
         "file_id",
         "line_no",
         "ticker",

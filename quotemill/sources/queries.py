@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators.ingest import stack_feeds
 from quotemill.schemas import PRICE_COLUMNS
 from quotemill.sources.datasets import read_table
-from quotemill.sources.panels import PANEL_FIELDS, unpivot_panels
+from quotemill.sources.panels import PANEL_FIELDS, panel_lines, unpivot_panels
 
 
 def unpivot_wide_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide downloads as typed long bars, neither adjusted nor screened."""
-    bars = unpivot_panels(read_table(spark, data_dir, "panel_files"))
+    bars = unpivot_panels(panel_lines(read_table(spark, data_dir, "panel_files")))
     return bars.select("file_id", "line_no", "ticker", "date", *PANEL_FIELDS)
 
 

@@ -1,10 +1,12 @@
 """Catalog tables that stay readable while they are replaced, and whole if the job stops."""
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from quotemill.session import scratch_folder
 from quotemill.sources import files
@@ -13,6 +15,32 @@ from quotemill.sources import files
 _MARKER = "_edition/"
 
 
+class Layout(NamedTuple):
+    """How a table's files are written. Its ``columns`` end with the partition columns."""
+
+    columns: str
+    file_format: str
+    partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+
+    def write(self, rows: DataFrame, name: str, folder: str, **options: str) -> None:
+        """Replace the files in a folder of the table ``name``."""
+        if self.buckets:
+            # Otherwise every task would write a file for each bucket of each partition.
+            placed = rows.withColumn("_bucket", F.pmod(F.hash(*self.bucket_by), self.buckets))
+            rows = placed.hint("rebalance", *self.partition_by, "_bucket").drop("_bucket")
+        writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
+        writer = writer.mode("overwrite").options(**{"partitionOverwriteMode": "static"} | options)
+        if not self.buckets:
+            writer.save(folder)
+            return
+        # Spark writes buckets only to a table, so the files get a second name while it does.
+        bucketed = writer.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
+        bucketed.saveAsTable(f"{name}_staging", path=folder)
+        _drop(rows.sparkSession, f"{name}_staging")
+
+
 def _drop(spark: SparkSession, name: str) -> None:
     """Take a view or an external table out of the catalog. No file is touched."""
     kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
@@ -26,6 +54,22 @@ def define_view(spark: SparkSession, name: str, statement: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
 
+def define_table(spark: SparkSession, name: str, layout: Layout, folder: str) -> None:
+    """Point the catalog to a folder: in one step, unless the table had another layout."""
+    catalog, args = spark.catalog, {"name": name, "folder": folder, "layout": json.dumps(layout)}
+    is_known = catalog.tableExists(name)
+    if is_known and catalog.getTable(name).description == args["layout"]:
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", args)
+        catalog.refreshTable(name)
+        return
+    if is_known:
+        _drop(spark, name)
+    definition = f"({layout.columns}) USING {layout.file_format}"
+    if layout.buckets:
+        definition += f" CLUSTERED BY ({', '.join(layout.bucket_by)}) INTO {layout.buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE IDENTIFIER(:name) {definition} COMMENT :layout LOCATION :folder", args)
+
+
 class Table:
     """An external table that alternates between two folders under ``location``.
 
@@ -82,18 +126,30 @@ class Table:
         if edition == 0:
             raise FileNotFoundError(f"Table {self.name} has no complete edition in {self.location}")
         if edition != self._registered_edition:
-            stored = self.spark.read.load(self._folder(edition), self.file_format)
-            self._register(edition, stored.schema)
+            self._register(edition, self.layout())
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def layout(self) -> Layout:
+        """How the current edition was written."""
+        return Layout(*json.loads(files.read_text(self.spark, f"{self.current_folder()}/_layout")))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        buckets: int = 0,
+    ) -> None:
         """Create the table, or replace all its rows. Partition columns come last."""
+        data_columns = [name for name in rows.columns if name not in partition_by]
+        columns = rows.select(*data_columns, *partition_by).schema.toNullable().toDDL()
+        layout = Layout(columns, self.file_format, partition_by, bucket_by, buckets)
         edition = self.edition() + 1
         folder = self._folder(edition)
-        self._write(rows, folder, partition_by, "static")
+        layout.write(rows, self.name, folder, **self.options)
+        files.write_text(self.spark, f"{folder}/_layout", json.dumps(layout))
         files.touch(self.spark, f"{folder}/{_MARKER}{edition}")
-        data_columns = [name for name in rows.columns if name not in partition_by]
-        self._register(edition, rows.select(*data_columns, *partition_by).schema)
+        self._register(edition, layout)
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace, in place, the partitions in which ``rows`` has any row.
@@ -105,30 +161,18 @@ class Table:
         if edition == 0:
             self.replace(rows, partition_by)
             return
-        self._write(rows, self._folder(edition), partition_by, "dynamic")
+        layout, options = self.layout(), self.options | {"partitionOverwriteMode": "dynamic"}
+        if list(layout.partition_by) != list(partition_by):
+            raise ValueError(f"Table {self.name} is partitioned by {layout.partition_by}.")
+        layout.write(rows, self.name, self._folder(edition), **options)
         if edition == self._registered_edition:
             self.spark.catalog.refreshTable(self.name)
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str], scope: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*partition_by).save(folder, self.file_format, **self.options)
-
     def _folder(self, edition: int) -> str:
         return f"{self.location}/{'odd' if edition % 2 else 'even'}"
 
-    def _register(self, edition: int, schema: StructType) -> None:
-        """Point the catalog to an edition: in one step, unless the columns have changed."""
-        catalog, folder = self.spark.catalog, self._folder(edition)
-        is_known = catalog.tableExists(self.name)
-        is_table = is_known and catalog.getTable(self.name).tableType != "VIEW"
-        if is_table and self.spark.table(self.name).schema.simpleString() == schema.simpleString():
-            statement = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
-            self.spark.sql(statement, args={"name": self.name, "folder": folder})
-            catalog.refreshTable(self.name)
-        else:
-            if is_known:
-                _drop(self.spark, self.name)
-            catalog.createTable(self.name, path=folder, source=self.file_format, schema=schema)
+    def _register(self, edition: int, layout: Layout) -> None:
+        define_table(self.spark, self.name, layout, self._folder(edition))
         self._registered_edition = edition
 
 

@@ -56,21 +56,20 @@ def maintain_latest_indicators(landing: Landing, board: Table, run: StreamRun) -
     def usable(raw: DataFrame) -> DataFrame:
         return with_date_and_close(raw).select("ticker", *_BAR_STATE)
 
-    def catch_up() -> None:
-        intake = Intake.of(board, landing)
-        if intake.is_settled:
-            return
-        if intake.holds is None:
-            copies = usable(landing.read())
-        else:
+    def take_in(arrived: DataFrame | None) -> None:
+        intake = Intake.of(board, landing, arrived=arrived)
+        if intake.is_first:
+            board.replace(_latest_indicators(usable(intake.all_rows())))
+        elif intake.added or intake.lost:
             copies = board.read().select("ticker", F.inline("recent_bars"))
-            if intake.withdrawn_days:
-                is_gone = F.col("ingestion_date").isin(intake.withdrawn_days)
+            if intake.lost:
+                is_gone = F.col("ingestion_date").isin(intake.lost_days)
                 tickers = lookup_table(copies.where(is_gone).select("ticker").distinct())
-                again = usable(landing.read()).join(tickers, "ticker", "left_semi")
+                again = usable(intake.all_rows()).join(tickers, "ticker", "left_semi")
                 copies = copies.join(tickers, "ticker", "left_anti").union(again)
-            copies = copies.union(usable(landing.read_parts(intake.added)))
-        board.replace(_latest_indicators(copies))
-        intake.record(board)
+            board.replace(_latest_indicators(copies.union(usable(intake.added_rows()))))
+        elif not intake.files_differ:
+            return
+        intake.record()
 
-    run.follow(landing, catch_up)
+    run.follow(landing, take_in)

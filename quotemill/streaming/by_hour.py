@@ -2,32 +2,38 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators import intraday
-from quotemill.session import local_table
+from quotemill.session import checkpointed, checkpointed_with, local_table
 from quotemill.sources.tables import Table
-from quotemill.streaming.sinks import DatedFolder, HourlyFolder, StreamRun, on_days
+from quotemill.streaming.sinks import DatedFolder, HourlyFolder, StreamRun
 
+# A late bar rewrites one bucket of its day, so a feed of many tickers should be given more.
 TICKER_BUCKETS = 4
 _VERSIONS = f"{intraday.DATED_FEED}, hour int"
 
-# Called with the days and ticker buckets whose hours have just been stored.
-AfterHours = Callable[[set[tuple]], None]
+
+def _timed(feed: DataFrame) -> DataFrame:
+    timed = intraday.dated_feed(feed).where(F.col("bar_time").isNotNull())
+    return timed.withColumn("hour", intraday.hour_number("bar_time"))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("ticker"), F.lit(TICKER_BUCKETS)).cast("int")
+def _logged_with(table: Table, rows: DataFrame, micro_batch: int, hours: set[int]) -> DataFrame:
+    """Add a micro-batch to a table's log of bar versions, and return all those of some hours."""
+    versions = DatedFolder(table.spark, f"{table.location}_versions", _VERSIONS)
+    versions.add(rows.sortWithinPartitions("date", "hour"), micro_batch)
+    logged = versions.read_days({intraday.day_of_hour(hour) for hour in hours})
+    return logged.where(F.col("hour").isin(list(hours)))
 
 
 def maintain_by_hour(
     feed: DataFrame,
-    table: Table | HourlyFolder,
+    table: Table,
     run: StreamRun,
     derive: Callable[[DataFrame], DataFrame],
     hours_back: int = 0,
-    then: AfterHours | None = None,
 ) -> None:
     """Keep ``table``, partitioned by ``hour``, equal to ``derive`` of all that the feed has sent.
 
@@ -36,42 +42,45 @@ def maintain_by_hour(
     the evening as in the morning, and a late bar rewrites only its own hour. A bar may also affect
     results up to ``hours_back`` before its own.
     """
-    versions = DatedFolder(table.spark, f"{table.location}_versions", _VERSIONS)
 
     def refresh(rows: DataFrame, micro_batch: int) -> None:
-        versions.add(rows.sortWithinPartitions("date", "hour"), micro_batch)
-        arrived = rows.select("hour", "date", _bucket()).distinct().collect()
-        touched = {hour - back for hour, *_ in arrived for back in range(hours_back + 1)}
+        rows, (arrived,) = checkpointed_with(rows, F.collect_set("hour"))
+        touched = {hour - back for hour in arrived for back in range(hours_back + 1)}
         needed = {hour + ahead for hour in touched for ahead in range(hours_back + 1)}
-        logged = versions.read_days({intraday.day_of_hour(hour) for hour in needed})
-        derived = derive(logged.where(F.col("hour").isin(list(needed))))
+        derived = derive(_logged_with(table, rows, micro_batch, needed))
         renewed = derived.where(F.col("hour").isin(list(touched))).hint("rebalance", "hour")
         table.replace_partitions(renewed, ["hour"])
-        if then:
-            then({(day, bucket) for _, day, bucket in arrived})
 
-    timed = intraday.dated_feed(feed).where(F.col("bar_time").isNotNull())
-    run.process(timed.withColumn("hour", intraday.hour_number("bar_time")), refresh)
+    run.process(_timed(feed), refresh)
 
 
-def maintain_daily_bars(feed: DataFrame, table: Table, run: StreamRun) -> None:
+def maintain_daily_bars(
+    feed: DataFrame, table: Table, run: StreamRun, buckets: int = TICKER_BUCKETS
+) -> None:
     """Keep a table of daily bars per ticker and source, by ``date`` and ``bucket`` of tickers.
 
-    They are rolled up from a folder of hourly bars beside it, for the touched buckets only.
+    The touched buckets are rolled up from the hourly bars just derived, and from those of the day's
+    other hours, which a folder beside the table keeps. A table must keep its number of ``buckets``.
     """
     schema = intraday.hourly_bars(local_table(table.spark, [], _VERSIONS)).schema
     hourly = HourlyFolder(table.spark, f"{table.location}_hours", schema)
+    bucket, key = F.pmod(F.xxhash64("ticker"), buckets).cast("int"), ["date", "bucket"]
+    partition = F.unix_date("date").cast("bigint") * buckets + bucket
 
-    def roll_up(touched: set[tuple]) -> None:
-        days = {day for day, _ in touched}
-        hours = [hour for day in days for hour in intraday.hours_of_day(day)]
-        names = [f"{day} {bucket}" for day, bucket in touched]
-        pieces = hourly.read_hours(hours).where(on_days(days))
-        wanted = pieces.where(F.concat_ws(" ", "date", _bucket()).isin(names))
-        bars = intraday.daily_from_hourly(wanted).withColumn("bucket", _bucket())
-        table.replace_partitions(bars.hint("rebalance", "date", "bucket"), ["date", "bucket"])
-
-    maintain_by_hour(feed, hourly, run, intraday.hourly_bars, then=roll_up)
+    def refresh(rows: DataFrame, micro_batch: int) -> None:
+        rows, (hours, partitions) = checkpointed_with(
+            rows, F.collect_set("hour"), F.collect_set(partition)
+        )
+        derived = intraday.hourly_bars(_logged_with(table, rows, micro_batch, {*hours}))
+        renewed = checkpointed(derived.hint("rebalance", "hour"))
+        hourly.replace_hours(renewed)
+        days = {intraday.day_of_hour(hour) for hour in hours}
+        others = {hour for day in days for hour in intraday.hours_of_day(day)} - {*hours}
+        pieces = renewed.unionByName(hourly.read_hours(others)).where(partition.isin(partitions))
+        bars = intraday.daily_from_hourly(pieces).withColumn("bucket", bucket)
+        table.replace_partitions(bars.hint("rebalance", *key), key)
+
+    run.process(_timed(feed), refresh)
 
 
 def maintain_sliding_volume(feed: DataFrame, table: Table, run: StreamRun) -> None:

@@ -1,5 +1,7 @@
 """Refresh the fact table and the crypto mart whenever batches land."""
 
+from pyspark.sql import DataFrame
+
 from quotemill.plans.daily import MarketTables
 from quotemill.plans.marts import refresh_mart
 from quotemill.plans.merge import MergedFacts
@@ -14,8 +16,8 @@ def refresh_on_arrival(landing: Landing, tables: MarketTables, run: StreamRun) -
     """
     facts = MergedFacts(landing, tables.facts)
 
-    def refresh() -> None:
-        facts.merge_new_loads()
+    def refresh(arrived: DataFrame | None) -> None:
+        facts.merge_new_loads(arrived=arrived)
         refresh_mart(*tables)
 
     run.follow(landing, refresh)

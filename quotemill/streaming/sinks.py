@@ -1,6 +1,6 @@
 """Running a stream, and the folders that its micro-batches write to exactly once."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -32,14 +32,23 @@ class StreamRun:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         writer.foreachBatch(handle).start().awaitTermination()
 
-    def follow(self, landing: Landing, catch_up: Callable[[], None]) -> None:
-        """Call ``catch_up`` now, and then whenever files land.
+    def follow(self, landing: Landing, take_in: Callable[[DataFrame | None], None]) -> None:
+        """Give ``take_in`` the files of each micro-batch, or None when it must look at all of them.
 
-        The stream only tells when. What is new is for a job's ledger to say, which also knows of
-        the archive and of files that have gone.
+        A stream knows nothing of the archive or of files that have gone. So all are looked at once
+        in a run, and again after a withdrawal.
         """
-        catch_up()
-        self.process(landing.arrivals(), lambda *_: catch_up())
+        withdrawals = landing.withdrawals()
+
+        def handle(arrived: DataFrame, _: int) -> None:
+            nonlocal withdrawals
+            before, withdrawals = withdrawals, landing.withdrawals()
+            take_in(arrived if withdrawals == before else None)
+
+        if self.interval:
+            take_in(None)
+        self.process(landing.arrivals(), handle)
+        take_in(None)
 
 
 def days_in(rows: DataFrame, day: Column | str = "date") -> set[date | None]:
@@ -64,10 +73,10 @@ class HourlyFolder:
     location: str
     schema: StructType
 
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_hours(self, rows: DataFrame) -> None:
         """Replace the hours in which ``rows`` has any row."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(self.location)
+        writer.partitionBy("hour").parquet(self.location)
 
     def read_hours(self, hours: Collection[int]) -> DataFrame:
         """The rows of those of the ``hours`` that were written."""

@@ -7,9 +7,10 @@ import pytest
 
 from quotemill.cli import main
 from quotemill.registry import named_reports
+from quotemill.schemas import RAW_PRICES
 from quotemill.sources.datasets import MissingTableError, read_table
 from quotemill.sources.dimension_csv import write_dimension_csv
-from tests.builders import rows_of
+from tests.builders import january, landed, rows_of, write_parquet
 
 
 @pytest.fixture
@@ -152,3 +153,11 @@ def test_named_queries(spark, run, odd_dir, tmp_path, capsys):
     assert max(rows_of(spark.read.parquet(f"{tmp_path}/early"), "end_date")) == (date(2026, 1, 20),)
     with pytest.raises(SystemExit, match="nothing is none of the choices"):
         run(f"query --name nothing --data {odd_dir}")
+
+
+def test_a_sync_prints_what_has_changed(run, tmp_path, capsys):
+    (tmp_path / "flat").mkdir()
+    write_parquet(tmp_path / "flat/2024-01-02.parquet", RAW_PRICES, [landed("A", january(1), 5.0)])
+    table = run(f"sync --flat-folder {tmp_path}/flat LANDING TABLES --facts synced")
+    assert capsys.readouterr().out == "added incremental 2024-01-02\n"
+    assert rows_of(table("synced"), "ticker", "close") == [("A", 5)]

@@ -8,12 +8,14 @@ from hypothesis import strategies as st
 
 from quotemill.operators.indicators import build_facts
 from quotemill.operators.marts import class_mart
+from quotemill.plans.daily import MarketTables
 from quotemill.plans.facts import rebuild_facts, refresh_facts
-from quotemill.plans.marts import publish_class_models
+from quotemill.plans.marts import publish_class_models, publish_mart
 from quotemill.plans.upkeep import compact_landing, compacted
 from quotemill.schemas import INDICATOR_COLUMNS, REF_ASSETS
 from quotemill.sources.landing import Landing
 from tests.builders import NAN, frame, january, landed, raw_frame, rows_of
+from tests.probes import files_under, unreadable
 
 WORKED_EXAMPLE = [
     landed("AAA-USD", january(1), 100, volume=10.9),
@@ -149,3 +151,22 @@ def test_compaction_is_stable_and_keeps_the_facts(spark, odd_dir, tmp_path):
 def test_crowded_bars_are_compacted_like_all_others(spark, odd_dir):
     raw = Landing(spark, f"{odd_dir}/raw_prices.parquet").read()
     assert rows_of(compacted(raw, crowded_rows=2)) == rows_of(compacted(raw))
+
+
+def test_the_crypto_mart_opens_no_file_of_another_class(spark, landing, warehouse):
+    tables = MarketTables.within(warehouse)
+    tables.dimension.replace(frame(spark, REF_ASSETS, DIMENSION))
+    landing.write(raw_frame(spark, WORKED_EXAMPLE))
+    rebuild_facts(landing, tables.facts)
+    with unreadable(files_under(f"{tables.facts.stored.current_folder()}/asset_class=stock")):
+        publish_mart(*tables)
+    assert tables.mart.read().count() == 6
+
+
+def test_landed_rows_are_counted_as_they_pass(spark, landing, warehouse, monkeypatch):
+    landing.write(raw_frame(spark, [landed("A", january(20), None)] * 2))
+    assert rebuild_facts(landing, MarketTables.within(warehouse).facts) == 2
+    assert MarketTables.within(warehouse).facts.read().isEmpty()
+    landing.write(raw_frame(spark, WORKED_EXAMPLE))
+    monkeypatch.setattr(type(landing.read()), "count", None)
+    assert rebuild_facts(landing, MarketTables.within(warehouse).facts) == 12

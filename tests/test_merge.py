@@ -2,6 +2,8 @@
 
 import logging
 import os
+import random
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -12,8 +14,12 @@ from quotemill.plans.fact_table import FactTable
 from quotemill.plans.facts import rebuild_facts
 from quotemill.plans.ledger import Intake
 from quotemill.plans.merge import MergedFacts
+from quotemill.plans.queries import upsert_asset_prices
+from quotemill.schemas import RAW_PRICES
 from quotemill.sources.landing import Batch, Landing
-from tests.builders import landed, raw_frame, rows_of
+from quotemill.sources.raw_folder import RawFolder
+from tests.builders import landed, raw_frame, rows_of, write_parquet
+from tests.probes import files_under, final_plan, touch_all, unreadable
 
 FIRST_LOAD = date(2025, 1, 1)
 
@@ -31,7 +37,7 @@ def history(ticker, every_days):
 def merged(spark, landing, warehouse):
     """A table of two years. The 30 bars before one of THIN's reach back over several quarters."""
     landing.write(raw_frame(spark, history("DENSE", 1) + history("THIN", 11)))
-    facts = MergedFacts(landing, FactTable(warehouse, "facts"))
+    facts = MergedFacts(landing, FactTable(warehouse, "facts"), buckets=2)
     assert facts.merge_new_loads() == [FIRST_LOAD]
     return facts
 
@@ -69,7 +75,7 @@ def test_an_older_load_does_not_displace_a_newer_one(merged):
 
 def stored_files(merged):
     folder = Path(merged.table.stored.current_folder().removeprefix("file:"))
-    return set(folder.glob("period=*/*.parquet"))
+    return set(folder.glob("period=*/*/*.parquet"))
 
 
 def test_a_backfill_of_one_ticker_rewrites_no_stored_file(merged):
@@ -84,14 +90,9 @@ def test_a_backfill_of_one_ticker_rewrites_no_stored_file(merged):
 
 def test_a_daily_load_opens_only_the_last_quarter(merged):
     older = [path for path in stored_files(merged) if "period=20244" not in str(path)]
-    contents = {path: path.read_bytes() for path in older}
-    for path, content in contents.items():
-        # Deliberately corrupted, so that any read of it fails.
-        path.write_bytes(bytes(len(content)))
-    land(merged, landed("DENSE", FIRST_LOAD, 2), landed("FRESH", FIRST_LOAD, 2))
-    merged.merge_new_loads()
-    for path, content in contents.items():
-        path.write_bytes(content)
+    with unreadable([*older, *files_under(merged.landing.folder)]):
+        land(merged, landed("DENSE", FIRST_LOAD, 2), landed("FRESH", FIRST_LOAD, 2))
+        merged.merge_new_loads()
     assert len(older) >= 7
     assert_equals_rebuild(merged)
 
@@ -157,3 +158,110 @@ def test_merging_goes_on_after_a_plain_rebuild(merged):
     land(merged, landed("DENSE", FIRST_LOAD, 2))
     merged.merge_new_loads()
     assert_equals_rebuild(merged)
+
+
+def test_a_stopped_merge_of_a_load_that_is_then_withdrawn_leaves_no_trace(merged, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    clean = rows_of(merged.read())
+    land(merged, landed("BAD", FIRST_LOAD, 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Intake, "record", stop)
+        merged.merge_new_loads()
+    assert rows_of(merged.read()) == clean
+    land(merged, landed("DENSE", load_day(1), None))
+    merged.withdraw(Batch(load_day(1), "incremental"))
+    assert rows_of(merged.read()) == clean
+
+
+def test_a_withdrawal_removes_and_reverts_stored_facts_and_rewrites_no_file(merged):
+    inside = [landed("THIN", date(2024, 1, day), 7, load_day(1)) for day in range(1, 25)]
+    land(merged, *inside, landed("THIN", None, 1, load_day(1)))
+    MergedFacts(merged.landing, merged.table, fold_share=0).merge_new_loads()
+    before = stored_files(merged)
+    merged.withdraw(Batch(load_day(1), "incremental"))
+    assert stored_files(merged) == before
+    assert merged.table.changes().where("close IS NULL").count() == 23
+    assert_equals_rebuild(merged)
+    # The 30 bars before this one now reach further back than the stored ones suggest.
+    land(merged, landed("THIN", date(2024, 4, 1), 9, load_day(2)))
+    merged.merge_new_loads()
+    assert_equals_rebuild(merged)
+
+
+def test_loads_landed_again_and_withdrawn_at_random(merged):
+    chance, merged.fold_share = random.Random(3), 5
+
+    def bar(number):
+        day = chance.choice([None, *(FIRST_LOAD - timedelta(n) for n in range(-3, 200, 29))])
+        close = chance.choice([None, 0, 1, 80, 90])
+        return landed(chance.choice(["THIN", "FRESH"]), day, close, load_day(number))
+
+    for numbers, withdrawn in [((1, 3), 9), ((2, 3), 1), ((1, 2), 3)]:
+        land(merged, *(bar(number) for number in numbers for _ in range(8)))
+        merged.withdraw(Batch(load_day(withdrawn), "incremental"))
+        assert_equals_rebuild(merged)
+
+
+def test_reading_by_name_after_merges_takes_no_shuffle(spark, merged, warehouse, set_conf):
+    for number in (1, 2):
+        land(merged, landed("DENSE", FIRST_LOAD, number, load_day(number)))
+        merged.merge_new_loads()
+    for suffix in ("stored", "changes"):
+        spark.sql(f"DROP TABLE {merged.table.name}_{suffix}")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(FactTable(warehouse, "facts").read())
+    assert "LeftAnti" in plan and "Exchange" not in plan
+    assert_equals_rebuild(merged)
+
+
+def test_a_copied_and_touched_landing_folder_merges_nothing(spark, merged, tmp_path):
+    def merge_copy():
+        return MergedFacts(Landing(spark, str(tmp_path / "copy")), merged.table).merge_new_loads()
+
+    for name, rows in {"other": [landed("A", FIRST_LOAD, 1)], "empty": []}.items():
+        write_parquet(f"{merged.landing.folder}/{name}.parquet", RAW_PRICES, rows)
+    assert merged.merge_new_loads() == [load_day(1)]
+    touch_all(shutil.copytree(merged.landing.folder, tmp_path / "copy"))
+    assert merge_copy() == [] and merged.table.changes().count() == 1
+    version = merged.table.version()
+    with unreadable(files_under(tmp_path / "copy")):
+        assert merge_copy() == []
+    assert merged.table.version() == version
+
+
+def test_what_an_arrival_collects_depends_on_the_new_files_alone(spark, merged, monkeypatch):
+    def rows_collected_for(number):
+        land(merged, landed("DENSE", FIRST_LOAD, number, load_day(number)))
+        listed = RawFolder(spark, merged.landing.folder).listing()
+        frame, counts = type(listed), []
+        collect = frame.collect
+
+        def counted(rows):
+            counts.append(len(found := collect(rows)))
+            return found
+
+        with monkeypatch.context() as patch:
+            patch.setattr(frame, "collect", counted)
+            patch.delattr(RawFolder, "listing")
+            arrived = listed.where(listed.file.contains(str(load_day(number))))
+            assert merged.merge_new_loads(arrived=arrived) == [load_day(number)]
+        return sum(counts)
+
+    few = rows_collected_for(1)
+    land(merged, *(landed("DENSE", FIRST_LOAD, 1, load_day(number)) for number in range(2, 30)))
+    merged.merge_new_loads()
+    assert rows_collected_for(30) == few
+    assert_equals_rebuild(merged)
+
+
+def test_the_named_query_merges_each_later_day_in_turn(spark, data_dir, monkeypatch):
+    merge, taken = MergedFacts.merge_new_loads, []
+
+    def recorded(merged, through):
+        taken.append(merge(merged, through))
+
+    monkeypatch.setattr(MergedFacts, "merge_new_loads", recorded)
+    upsert_asset_prices(spark, data_dir)
+    assert taken[1:] == [[date(2026, 6, 1)], [date(2026, 6, 2)]]

@@ -9,13 +9,7 @@ from quotemill.operators import joins
 from quotemill.operators.bars import daily_bars
 from quotemill.plans.upkeep import compacted
 from quotemill.registry import named_queries
-
-
-def final_plan(rows):
-    """The plan as it ran, after adaptive execution."""
-    rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.partition("== Initial Plan ==")[0]
+from tests.probes import final_plan
 
 
 @pytest.fixture

@@ -5,14 +5,22 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.plans.feeds import ingest_feeds
 from quotemill.plans.quarantine import ACCEPTED, QUARANTINED, read_outcome
 from quotemill.plans.upkeep import validate_landing
+from quotemill.schemas import PANEL_FILES
 from quotemill.sources.datasets import read_table
 from quotemill.sources.foreign_parquet import daily_figures, read_dated_parquet, read_file_sets
 from quotemill.sources.landing import Landing
-from quotemill.sources.panels import PANEL_FIELDS, unpivot_columns
+from quotemill.sources.panels import (
+    PANEL_FIELDS,
+    panel_lines,
+    read_panel_lines,
+    unpivot_columns,
+    unpivot_panels,
+)
 from tests.builders import NAN, frame, january, rows_of
 
 
@@ -80,3 +88,22 @@ def test_old_dates_are_not_shifted_between_calendars(spark, tmp_path):
     pq.write_table(pa.table({"date": [date(1500, 3, 1)], "close": [1.0]}), path)
     bars = read_dated_parquet(spark, path, "date", "close double")
     assert rows_of(bars) == [(date(1500, 3, 1), 1)]
+
+
+def test_one_large_panel_is_read_and_parsed_by_several_tasks(spark, tmp_path, set_conf):
+    days = (f"2024-01-05,{n},{-n}" + ("\r\n", "\n\n", "\r1\n")[n % 3] for n in range(1, 3_001))
+    content = "\r\nDate,A__Close,b__Adj Close\n" + "".join(days)
+    (tmp_path / "large.csv").write_bytes(content.encode())
+    (tmp_path / "header.csv").write_text("Date,C__Close")
+    set_conf("spark.sql.files.maxPartitionBytes", "10000")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = read_panel_lines(spark, str(tmp_path), january(6))
+    bars = unpivot_panels(lines, stripe_bytes=2_000).withColumn("task", F.spark_partition_id())
+    assert lines.select(F.spark_partition_id()).distinct().count() > 5
+    assert bars.select("task").distinct().count() > 5
+
+    whole = frame(spark, PANEL_FILES, [{"file_id": 1, "content": content}])
+    columns = ("line_no", "ticker", "date", *PANEL_FIELDS)
+    assert rows_of(bars, *columns) == rows_of(unpivot_panels(panel_lines(whole)), *columns)
+    assert bars.where("close = line_no").count() == 3_000

@@ -3,7 +3,6 @@
 import os
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -21,12 +20,13 @@ from quotemill.plans.queries import asset_prices, crypto_prices
 from quotemill.plans.upkeep import compact_landing
 from quotemill.schemas import INPUT_TABLES, INTRADAY_BARS, RAW_PRICES, REF_ASSETS
 from quotemill.sources.datasets import read_table, stream_files
-from quotemill.sources.landing import Landing
+from quotemill.sources.landing import INCREMENTAL, Batch, Landing
 from quotemill.streaming import boards, by_hour, queries, records
 from quotemill.streaming.refresh import refresh_on_arrival
 from quotemill.streaming.sinks import StreamRun
 from tests.builders import frame, january, landed, raw_frame, rows_of, write_parquet
 from tests.comparison import assert_same_rows, run_sql
+from tests.probes import files_under
 
 DELIVERIES = 3
 
@@ -173,10 +173,6 @@ def test_a_close_that_lands_between_two_live_bars_counts(spark, send, landing, w
     assert rows_of(alerts.read(), "bar_id", "reference_close") == [(3, 120)]
 
 
-def files_under(folder):
-    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
-
-
 def data_files(table):
     return files_under(table.current_folder())
 
@@ -245,3 +241,21 @@ def test_facts_and_mart_follow_the_landing_folder(spark, odd_dir, landing, wareh
 
     assert_like_query(facts.read(), odd_dir, asset_prices)
     assert_like_query(tables.mart.read(), odd_dir, crypto_prices)
+
+
+def test_a_follower_gets_each_new_file_once_and_is_told_of_withdrawals(spark, landing, tmp_path):
+    run, seen = StreamRun(str(tmp_path / "checkpoint")), []
+
+    def take_in(arrived):
+        seen.append(arrived and arrived.count())
+
+    @dataclass(frozen=True)
+    class WithdrawingRun(StreamRun):
+        def process(self, stream, handle):
+            landing.withdraw(Batch(january(2), INCREMENTAL))
+            super().process(stream, handle)
+
+    for days, own_run in [((1, 2), run), ((3,), run), ((4,), WithdrawingRun(run.checkpoint))]:
+        landing.write(raw_frame(spark, [landed("A", january(day), 1.0) for day in days]))
+        own_run.follow(landing, take_in)
+    assert seen == [2, None, 1, None, None, None]
