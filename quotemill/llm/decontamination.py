@@ -23,6 +23,11 @@ from quotemill.session import checkpointed
 
 _BITS = 64
 _WINDOW_KEY = ["digest", "size", "start"]
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF"
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+)
 
 
 @dataclass(frozen=True)
@@ -53,10 +58,11 @@ def flag_contamination(
     ``matches`` has one entry per item found, in id order: the ``item_id``, the ``similarity`` and
     Hamming ``distance`` of its best window, and that window's ``start`` in words. Of tied windows
     the first counts. Null, blank and unmatched texts have no entries; so has every text if the
-    benchmark is empty. Items that are null or shorter than a shingle match nothing, and items that
-    share an id, null too, count as one. Equal texts are searched once, and all their rows get the
-    result. Texts of any length are searched whole, ids play no part, and columns named like the
-    results are replaced. An empty table gives no rows.
+    benchmark is empty. An item shorter than a shingle matches wherever its words occur in a row,
+    one without words matches nothing, and items that share an id, null too, count as one. Equal
+    texts are searched once, and all their rows get the result. Texts of any length are searched
+    whole, ids play no part, and columns named like the results are replaced. An empty table gives
+    no rows.
     """
     matches = _matches(docs, benchmark, matching)
     entry = F.struct("item_id", "similarity", "distance", "start")
@@ -78,8 +84,13 @@ def drop_contaminated(
 
 
 def plain_words() -> Column:
-    """The runs of letters and digits in ``text``, in upper case, where ``ß`` equals ``SS``."""
-    return F.array_remove(F.split(F.upper(whole_text()), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """The runs of letters and digits in ``text``, in upper case, where ``ß`` equals ``SS``.
+
+    In a script without spaces, each character is a word.
+    """
+    spaced = F.regexp_replace(whole_text(), _UNSPACED, " $0 ")
+    text = F.when(whole_text().rlike(r"[^\x00-\u0DFF]"), spaced).otherwise(whole_text())
+    return F.array_remove(F.split(F.upper(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def simhash(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -148,12 +159,13 @@ def _shingle_starts(width: int) -> Column:
 
 
 def _shingles(width: int) -> Column:
-    """The distinct shingles of ``words``, each with a space in front of every word."""
+    """The distinct shingles of ``words``, with a space before each word. Fewer words are one."""
 
     def spelled(start: Column) -> Column:
-        return reduce(lambda a, b: F.concat(a, F.lit(" "), b), _shingle_at(start, width), F.lit(""))
+        return F.concat_ws(" ", F.lit(""), F.slice("words", start + 1, width))
 
-    return F.array_distinct(F.transform(_shingle_starts(width), spelled))
+    starts = F.coalesce(_shingle_starts(width), F.array(F.lit(0)))
+    return F.array_distinct(F.transform(starts, spelled))
 
 
 def _weight(shingles: Column) -> Column:
@@ -166,21 +178,27 @@ def _promising_windows(texts: DataFrame, items: DataFrame, matching: Matching) -
     To verify, a window needs ``min_similarity`` of the lightest such item's weight. Each window is
     listed once, by the first known shingle in it.
     """
-    width, at = matching.shingle_words, F.col("at")
+    at, own_width = F.col("at"), F.least("size", F.lit(matching.shingle_words))
+    lightest = items.groupBy("size").agg(F.min(_weight(F.col("shingles"))).alias("lightest"))
 
-    def hashed(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        placed = rows.withColumn("at", F.explode(_shingle_starts(width)))
-        return placed.select(F.xxhash64(*_shingle_at(at, width)).alias("shingle"), "at", *columns)
+    def hits_of(width: int) -> DataFrame:
+        words = _shingle_at(at, width)
 
-    weight = sum(F.length(word) + 1 for word in _shingle_at(at, width)).alias("weight")
-    lightest = items.groupBy("size").agg(F.min(_weight(F.col("shingles"))).alias("lightest"))
-    known = hashed(items, "size", weight).drop("at").distinct().join(lightest, "size")
-    hits = hashed(texts, "digest").join(lookup_table(known), "shingle").distinct()
+        def hashed(rows: DataFrame, *columns: Column | str) -> DataFrame:
+            placed = rows.withColumn("at", F.explode(_shingle_starts(width)))
+            return placed.select(F.xxhash64(*words).alias("shingle"), "at", *columns)
+
+        weight = sum(F.length(word) + 1 for word in words).alias("weight")
+        known = hashed(items.where(own_width == width), "size", weight).drop("at").distinct()
+        return hashed(texts, "digest").join(lookup_table(known.join(lightest, "size")), "shingle")
+
+    widths = items.agg(F.collect_set(own_width)).first()[0] or [matching.shingle_words]
+    hits = reduce(lambda a, b: a.union(b), map(hits_of, widths)).distinct()
 
     same_size = Window.partitionBy("digest", "size")
     ahead = F.sum("weight").over(same_size.orderBy(at / F.col("size")).rangeBetween(0, 1))
     after_last_hit = F.lag(at + 1, 1, 0).over(same_size.orderBy(at / F.col("size")))
-    earliest = F.greatest(after_last_hit, at + width - F.col("size"))
+    earliest = F.greatest(after_last_hit, at + own_width - F.col("size"))
     return (
         hits.withColumns({"ahead": ahead, "earliest": earliest})
         .where(F.col("ahead") / F.col("lightest") >= matching.min_similarity)
@@ -196,7 +214,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         benchmark.select("item_id", plain_words().alias("words"))
         .distinct()
         .withColumns({"size": F.size("words"), "shingles": _shingles(width)})
-        .where(F.col("size") >= width)
+        .where(F.col("size") > 0)
         .withColumn("item", F.monotonically_increasing_id())
     )
     texts = docs.select(text_digest().alias("digest"), "text")

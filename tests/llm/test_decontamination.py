@@ -15,6 +15,8 @@ from quotemill.llm.decontamination import (
 from tests.builders import frame, rows_of
 from tests.llm.corpus import by_id, documents, edited, prose
 
+CHINESE = "世界上最高的山峰是哪一座？"
+
 
 def benchmark(spark, items):
     records = ({"item_id": number, "text": text} for number, text in items)
@@ -22,7 +24,7 @@ def benchmark(spark, items):
 
 
 def plain(text):
-    return re.findall(r"[^\W_]+", (text or "").upper())
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").upper())
 
 
 def brute_force(spark, texts, items, matching):
@@ -39,11 +41,14 @@ def brute_force(spark, texts, items, matching):
     def weight(shingles):
         return sum(len(word) + 1 for shingle in shingles for word in shingle)
 
+    def shingles(words):
+        return set(zip(words, words[1:], words[2:])) or {tuple(words)}
+
     def best_window(words, item):
-        wanted, windows = set(zip(item, item[1:], item[2:])), []
+        wanted, windows = shingles(item), []
         for start in range(max(len(words) - len(item), 0) + 1):
             window = words[start : start + len(item)]
-            own = set(zip(window, window[1:], window[2:]))
+            own = shingles(window)
             similarity = weight(own & wanted) / weight(own | wanted)
             if similarity >= matching.min_similarity:
                 distance = (fingerprint(window) ^ fingerprint(item)).bit_count()
@@ -55,7 +60,7 @@ def brute_force(spark, texts, items, matching):
         [
             (number, best[0], best[2], -best[1])
             for number, item in enumerate(items)
-            if len(plain(item)) >= 3 and (best := best_window(plain(text), plain(item)))
+            if plain(item) and (best := best_window(plain(text), plain(item)))
         ]
         for text in texts
     ]
@@ -64,7 +69,7 @@ def brute_force(spark, texts, items, matching):
 @pytest.mark.parametrize("matching", [Matching(), Matching(3, 0.3, 9, 4)])
 def test_against_brute_force(spark, matching):
     items = [prose(n, size) for n, size in enumerate([3, 12, 30, 30, 55])]
-    items += ["Große Straße, kleine Gasse", "too short", None]
+    items += ["Große Straße, kleine Gasse", "too short", None, "Quux!", CHINESE, "?!"]
     texts = [
         f"{prose(-seed, seed % 7)} {edited(items[1 + seed % 4], seed, seed // 4)} {prose(99, seed)}"
         for seed in range(32)
@@ -72,13 +77,16 @@ def test_against_brute_force(spark, matching):
     texts += [items[0], f"{items[2]}\n{items[3]}. {items[2]}", items[4][:330], items[2][:-9]]
     texts += ["GROSSE STRASSE!! KLEINE!! GASSE", "too short", "", None, prose("clean", 80)]
     texts += [f"{prose('long', 20_000)} {items[1]}"]
+    texts += ["far too short, quux", "short too", f"请问{CHINESE}谢谢", CHINESE[::-1]]
     flagged = by_id(
         flag_contamination(documents(spark, texts), benchmark(spark, enumerate(items)), matching)
     )
     expected = brute_force(spark, texts, items, matching)
     assert [list(map(tuple, flagged[n].matches)) for n in range(len(texts))] == expected
     assert [flagged[n].contaminated for n in range(len(texts))] == list(map(bool, expected))
-    assert 15 < sum(map(bool, expected)) < 38 and expected[35]
+    assert 15 < sum(map(bool, expected[:37])) < 38 and expected[35]
+    found = [[match[0] for match in own] for own in (expected[37], *expected[-4:])]
+    assert found == [[6], [6, 8], [], [9], []]
 
 
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=7, blocks=4)])

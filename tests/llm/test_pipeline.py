@@ -15,12 +15,15 @@ def test_from_documents_to_shards(spark, tmp_path):
     # Deliberately corrupted texts, copies, and a text that holds the benchmark's item.
     junk = [" | ".join(prose(-n, 60).split()) for n in range(1, 31)]
     unwanted = [*junk, clean[100], edited(clean[101], 0, 1), f"{prose('host', 70)} {item}"]
+    items = [item, "Quux corge", "世界上最高的山峰是哪一座？"]
+    unwanted += [f"{prose(short, 70)} {short}" for short in items[1:]]
     records = [
         {"doc_id": n, "text": text, "source": "books" if 100 <= n < 120 else "web"}
         for n, text in enumerate(clean + unwanted)
     ]
     labels = [{"doc_id": n, "quality": int(n < 120)} for n in range(0, 150, 2)]
-    tables = {"documents": records, "labels": labels, "benchmark": [{"item_id": 0, "text": item}]}
+    benchmark = [{"item_id": n, "text": text} for n, text in enumerate(items)]
+    tables = {"documents": records, "labels": labels, "benchmark": benchmark}
     for name, rows in tables.items():
         write_parquet(tmp_path / f"{name}.parquet", SCHEMAS[name], rows)
 
