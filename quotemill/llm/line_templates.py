@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.columns import packed, text_digest, unpacked, words_of
 from quotemill.operators.joins import broadcast_if_few, lookup_table
-from quotemill.session import checkpointed, scratch_folder
+from quotemill.session import checkpointed, checkpointed_with, scratch_folder
 
 WILDCARD = "<*>"
 
@@ -56,19 +56,35 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Take every line of a recurring template out of ``text``, and add ``n_dropped_lines``.
 
+    A text that is mostly such lines is a near copy. A template that it holds, and that would not
+    recur without the near copies, is their body rather than boilerplate, and stays in the text with
+    the least id that has it. A text that has only null ids comes first.
+
     Lines end at ``\\n``. The others keep their order and spacing, and blank ones always stay. A
     null text stays null, and a text of boilerplate only becomes empty. Lines of any length count,
-    and a line that only repeats within one text stays. Every row is returned, repeated rows alike
-    and whatever its id. A column ``n_dropped_lines`` is replaced. An empty table gives no rows.
+    and a line that only repeats within one text stays. Every row is returned, equal texts alike. A
+    column ``n_dropped_lines`` is replaced. An empty table gives no rows.
     """
     occurrences = _occurrences(docs, tree)
-    recurring = lookup_table(_members(occurrences, tree).select("wording_key").distinct())
-    dropped = checkpointed(
-        occurrences.join(recurring, "wording_key")
+    members = _members(occurrences, tree)
+    cores = members.groupBy("wording_key").agg(F.collect_set("core").alias("cores"))
+    is_copy = 2 * F.sum("bytes").over(Window.partitionBy("digest")) > F.col("text_bytes")
+    recurring = checkpointed(
+        occurrences.join(lookup_table(cores), "wording_key").select(
+            "digest", "first_id", "cores", "numbers", is_copy.alias("is_copy")
+        )
+    )
+    stays = F.forall("cores", lambda core: F.array_contains("body", core))
+    dropped, (n_dropped,) = checkpointed_with(
+        recurring.join(_bodies(recurring, tree), "digest", "left")
+        .where(~F.coalesce(stays, F.lit(False)))
         .groupBy("digest")
-        .agg(F.flatten(F.collect_list("numbers")).alias("dropped"))
+        .agg(F.flatten(F.collect_list("numbers")).alias("dropped")),
+        F.sum(F.size("dropped")),
+    )
+    rows = packed(docs, digest=text_digest()).join(
+        broadcast_if_few(dropped, n_dropped or 0), "digest", "left"
     )
-    rows = packed(docs, digest=text_digest()).join(dropped, "digest", "left")
     text, touched = F.col("row.text"), F.col("dropped").isNotNull()
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     cleaned = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
@@ -79,6 +95,20 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     )
 
 
+def _bodies(recurring: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per text ``digest``, the cores of the ``body`` that it keeps for its near copies."""
+    holders = recurring.select(F.explode("cores").alias("core"), "first_id", "digest", "is_copy")
+    is_body = F.bool_or("is_copy") & (F.count_if(~F.col("is_copy")) < tree.min_texts)
+    return (
+        holders.distinct()
+        .groupBy("core")
+        .agg(F.min(F.struct("first_id", "digest")).alias("first"), is_body.alias("is_body"))
+        .where("is_body")
+        .groupBy("first.digest")
+        .agg(F.collect_list("core").alias("body"))
+    )
+
+
 def _masked(tokens: Column) -> Column:
     """``tokens`` with wildcards for those with a digit, unless the whole line is of such tokens."""
     has_word = F.exists("tokens", lambda token: ~token.rlike("[0-9]"))
@@ -88,17 +118,20 @@ def _masked(tokens: Column) -> Column:
 
 def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     leading = _masked(F.slice("tokens", 1, tree.depth))
+    whole = ("digest", "doc_id", "text_bytes")
     return (
-        docs.select(text_digest().alias("digest"), "text")
-        .select("digest", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        docs.select(text_digest(), "doc_id", F.octet_length("text"), "text")
+        .toDF(*whole, "text")
+        .select(*whole, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.col("line").rlike(r"\S"))
-        .select("digest", "number", words_of(F.col("line")).alias("tokens"))
+        .withColumns({"tokens": words_of(F.col("line")), "bytes": F.octet_length("line")})
+        .drop("line")
         .withColumn("leaf", F.xxhash64(F.size("tokens"), leading))
     )
 
 
 def _occurrences(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per text ``digest`` and ``wording``: the ``leaf`` and the line ``numbers``.
+    """Per text ``digest`` and ``wording``: the ``leaf``, the line ``numbers`` and their ``bytes``.
 
     A leaf with fewer lines than ``min_texts`` can hold no recurring template. Most are such, so
     most lines are shuffled only as the eight bytes of their leaf.
@@ -108,7 +141,12 @@ def _occurrences(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return checkpointed(
         lines.join(lookup_table(busy), "leaf")
         .groupBy("digest", "leaf", F.array_join(_masked(F.col("tokens")), " ").alias("wording"))
-        .agg(F.collect_set("number").alias("numbers"))
+        .agg(
+            F.collect_set("number").alias("numbers"),
+            (F.max("bytes").cast("bigint") * F.size(F.collect_set("number"))).alias("bytes"),
+            F.max("text_bytes").alias("text_bytes"),
+            F.min("doc_id").alias("first_id"),
+        )
         .withColumn("wording_key", F.xxhash64("wording"))
     )
 

@@ -37,11 +37,21 @@ def test_copies_numbers_long_lines_and_null_ids(spark):
         (None, 0),
         ("", 0),
         ("", 1),
-        *[(f"{n} {n}", 1) for n in range(3)],
+        *[(f"{n} {n}", 1) for n in range(2)],
+        (f"2 2\n{long}", 0),
         *[("again\nagain\nagain", 0)] * 3,
     ]
 
 
+def test_the_body_of_near_copies_survives_once_and_their_footer_nowhere(spark):
+    body, footer = "\n".join(prose(n, 20) for n in range(4)), "All rights reserved."
+    copies = [f"{body}  ", body, f"{body} ", body.replace(body.split()[9], "edited")]
+    others = [prose(f"other {n}", 30) for n in range(3)]
+    texts = [f"{text}\n{footer}" for text in copies + others] + [footer]
+    cleaned = drop_template_lines(documents(spark, texts, [4, 1, 2, 3, 5, 6, 7, 0]))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(["", body, "", "", "", *others]))
+
+
 def credits(layout, count, n_values):
     """Made-up credit lines, whose two fields take ``n_values`` names and places."""
     chance = random.Random(layout)
@@ -54,7 +64,7 @@ POSTED = "This article was posted by {} in {} and may not be reused"
 
 @pytest.mark.parametrize("count", [200, 20_000])
 def test_fields_stay_variable_however_often_their_values_recur(spark, count):
-    bodies = [prose(f"body {n}", 5) for n in range(count)]
+    bodies = [prose(f"body {n}", 10) for n in range(count)]
     docs = documents(spark, list(map("\n".join, zip(bodies, credits(POSTED, count, 1_000)))))
     cleaned = by_id(drop_template_lines(docs))
     assert sum(cleaned[n].text == body for n, body in enumerate(bodies)) == count
@@ -65,8 +75,9 @@ def test_a_rare_template_shares_its_leaf_and_values_with_a_common_one(spark):
     rare = credits("This article was written by {} in {} for our dear local readers", 8, 40)
     other = f"This article was {prose('other', 10)}"
     lines = [*credits(POSTED, 1_000, 40), POSTED.format("user7", "nowhere"), *rare, other]
-    cleaned = drop_template_lines(documents(spark, [f"{n}\n{x}" for n, x in enumerate(lines)]))
-    assert rows_of(cleaned.where("n_dropped_lines = 0"), "text") == [(f"1009\n{other}",)]
+    texts = [f"{prose(f'body {n}', 10)}\n{line}" for n, line in enumerate(lines)]
+    cleaned = drop_template_lines(documents(spark, texts))
+    assert rows_of(cleaned.where("n_dropped_lines = 0"), "text") == [(texts[-1],)]
 
 
 def plain_version(texts, tree):
@@ -85,11 +96,11 @@ def plain_version(texts, tree):
             and (n - 1) / len(tokens) < tree.min_similarity
         ], shared
 
-    leaves, placed = defaultdict(lambda: defaultdict(set)), set()
+    leaves, placed = defaultdict(lambda: defaultdict(set)), {}
     for text in texts:
         for tokens in map(masked, filter(words, text.split("\n"))):
             leaves[len(tokens), tokens[: tree.depth]][tokens].add(text)
-    for leaf in leaves.values():
+    for name, leaf in leaves.items():
         fields = {tokens: [f for f in enumerate(tokens) if f[1] != "<*>"] for tokens in leaf}
         while True:
             support = Counter(f for tokens in fields for f in fields[tokens] for _ in leaf[tokens])
@@ -102,14 +113,28 @@ def plain_version(texts, tree):
             for tokens, (own, _) in offers.items():
                 if recurring := [core for core in own if len(holders[core]) >= tree.min_texts]:
                     fields[tokens] = recurring[0]
-                    placed.add(tokens)
+                    placed.setdefault(tokens, set()).update((name, core) for core in recurring)
             if len(placed) == before:
                 break
 
-    def stays(line):
-        return masked(line) not in placed
+    holders, is_copy = defaultdict(list), {}
+    for text in dict.fromkeys(texts):
+        sizes = defaultdict(list)
+        for line in text.split("\n"):
+            if masked(line) in placed:
+                sizes[masked(line)].append(len(line))
+        is_copy[text] = 2 * sum(max(own) * len(own) for own in sizes.values()) > len(text)
+        for core in set().union(*map(placed.get, sizes)):
+            holders[core].append(text)
+
+    def keeper(core):
+        copies = sum(map(is_copy.get, holders[core]))
+        return holders[core][0] if copies and len(holders[core]) - copies < tree.min_texts else None
+
+    def stays(line, text):
+        return all(keeper(core) == text for core in placed.get(masked(line), ()))
 
-    return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
+    return ["\n".join(line for line in text.split("\n") if stays(line, text)) for text in texts]
 
 
 def test_against_a_plain_version(spark):
