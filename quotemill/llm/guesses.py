@@ -6,9 +6,13 @@ logarithms of guesses, so the cheapest cut is a shortest path over the value's c
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import NamedTuple
 
+import ahocorasick
+
 # Passwords and placeholders that are tried first, the likeliest first.
 COMMON_PASSWORDS = (
     "password admin qwerty letmein welcome secret changeme example test login default root user "
@@ -40,7 +44,8 @@ _DATES = [
         (_GAP.join([_MONTH, _DAY, _ANY_YEAR]), 200 * 366),
     )
 ]
-LONGEST_WORD = LONGEST_REPEATED_UNIT = 32
+# The repeats of a longer unit are priced one by one. That is dearer, so it never hides a secret.
+LONGEST_REPEATED_UNIT = 32
 _REPEAT = re.compile(rf"(.{{1,{LONGEST_REPEATED_UNIT}}}?)\1+", re.DOTALL)
 # Every piece after the first also has its kind guessed, out of five.
 JOINT_COST = math.log10(5)
@@ -55,14 +60,30 @@ class Piece(NamedTuple):
     cost: float
 
 
-def cheapest_guess(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Piece]]:
-    """The least cost of ``value`` and the pieces that reach it, given the ranks of known words.
+class Dictionary:
+    """Known words of any length in lower case, each with its rank among the guesses."""
+
+    def __init__(self, ranks: Mapping[str, int]):
+        self._words = ahocorasick.Automaton()
+        for word, rank in ranks.items():
+            if len(word) >= 3:
+                self._words.add_word(word, (len(word), rank))
+        self._words.make_automaton()
+
+    def find(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The start, end and rank of every word in a text, in one sweep."""
+        for last, (length, rank) in self._words.iter(text) if len(self._words) else ():
+            yield last + 1 - length, last + 1, rank
+
+
+def cheapest_guess(value: str, known: Dictionary) -> tuple[float, list[Piece]]:
+    """The least cost of ``value`` and the pieces that reach it.
 
     Two states are kept per position: the cheapest cut that ends there, and the cheapest that ends
     in a brute-force span which may still grow. So the time is linear in the pieces found.
     """
-    ending = [[] for _ in range(len(value) + 1)]
-    for piece in guessable_pieces(value, ranks):
+    ending = defaultdict(list)
+    for piece in guessable_pieces(value, known):
         ending[piece.end].append(piece)
     per_character = brute_force_cost(value)
     best, last, open_cost, open_start = [-JOINT_COST], [None], math.inf, 0
@@ -70,14 +91,15 @@ def cheapest_guess(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Pi
         if best[end - 1] + JOINT_COST < open_cost:
             open_cost, open_start = best[end - 1] + JOINT_COST, end - 1
         open_cost += per_character
-        forced = Piece("brute_force", open_start, end, (end - open_start) * per_character)
-        cost, piece = min((best[p.start] + JOINT_COST + p.cost, p) for p in [forced, *ending[end]])
-        best.append(cost)
-        last.append(piece)
+        cheapest = open_cost, ("brute_force", open_start, end, (end - open_start) * per_character)
+        for piece in ending.get(end, ()):
+            cheapest = min(cheapest, (best[piece.start] + JOINT_COST + piece.cost, piece))
+        best.append(cheapest[0])
+        last.append(cheapest[1])
     pieces, end = [], len(value)
     while end:
-        pieces.append(last[end])
-        end = last[end].start
+        pieces.append(Piece(*last[end]))
+        end = pieces[-1].start
     return max(best[-1], 0.0), pieces[::-1]
 
 
@@ -89,27 +111,28 @@ def brute_force_cost(value: str) -> float:
     return math.log10(sum(n for found, n in classes.items() if re.search(found, value)) or 1)
 
 
-def guessable_pieces(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
+def guessable_pieces(value: str, known: Dictionary) -> Iterator[Piece]:
     """All stretches that are a word, a date, a repeat or a keyboard walk."""
-    yield from _words(value, ranks)
+    yield from _words(value, known)
     for pattern, count in _DATES:
         for match in pattern.finditer(value):
             yield Piece("date", *match.span(1), math.log10(count))
+    unit_cost = cache(lambda unit: cheapest_guess(unit, known)[0])
     for match in _REPEAT.finditer(value):
-        unit, _ = cheapest_guess(match[1], ranks)
-        yield Piece("repeat", *match.span(), unit + math.log10(len(match[0]) / len(match[1])))
+        repeats = len(match[0]) / len(match[1])
+        yield Piece("repeat", *match.span(), unit_cost(match[1]) + math.log10(repeats))
     yield from _walks(value)
 
 
-def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
-    for start in range(len(value)):
-        for end in range(start + 3, min(start + LONGEST_WORD, len(value)) + 1):
-            written = value[start:end]
-            word = written.lower()
-            for spelling, variants in ((word, 1), (word[::-1], 2), (word.translate(_LEET), 4)):
-                if spelling in ranks:
-                    guesses = ranks[spelling] * variants * _capitalisations(written)
-                    yield Piece("word", start, end, math.log10(guesses))
+def _words(value: str, known: Dictionary) -> Iterator[Piece]:
+    # The dotted capital I is the one letter whose lower case is longer.
+    lower, size = value.replace("İ", "I").lower(), len(value)
+    backwards = ((size - end, size - start, rank) for start, end, rank in known.find(lower[::-1]))
+    spellings = {1: known.find(lower), 2: backwards, 4: known.find(lower.translate(_LEET))}
+    for variants, found in spellings.items():
+        for start, end, rank in found:
+            guesses = rank * variants * _capitalisations(value[start:end])
+            yield Piece("word", start, end, math.log10(guesses))
 
 
 def _capitalisations(written: str) -> int:

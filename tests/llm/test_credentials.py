@@ -10,10 +10,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from quotemill.llm.credentials import find_secrets, frequent_words
-from quotemill.llm.guesses import JOINT_COST, brute_force_cost, cheapest_guess, guessable_pieces
+from quotemill.llm.guesses import (
+    JOINT_COST,
+    Dictionary,
+    brute_force_cost,
+    cheapest_guess,
+    guessable_pieces,
+)
 from tests.llm.corpus import by_id, documents
 
-RANKS = {"password": 1, "summer": 20, "dragon": 100}
+RANKS = Dictionary({"password": 1, "summer": 20, "dragon": 100})
 HEX = "9f3c71d0b2a84e65c1f7093ad8b6e254"
 ACCESS = "AKIA" + "MADEUP234567"
 
@@ -91,3 +97,23 @@ def test_frequent_words(spark):
     docs = documents(spark, ["Tea, tea tea. été été été r2d2 r2d2 r2d2 rare", "TEA of of of", None])
     assert frequent_words(docs) == ["tea", "été"] and frequent_words(docs, size=1) == ["tea"]
     assert frequent_words(documents(spark, [])) == []
+
+
+@pytest.mark.parametrize("copies", [1, 3, 1_000])
+def test_a_password_is_found_however_often_it_has_leaked(spark, copies):
+    leak, prose = "pwd: xKqZvBnRtWpLmHgD (yes, xKqZvBnRtWpLmHgD)", "marmalade " * 10
+    docs = documents(spark, [f"{prose} pwd: marmalade", *[leak] * copies])
+    rows = by_id(find_secrets(docs, frequent_words(docs)))
+    assert rows.pop(0).spans == []
+    assert [row.spans for row in rows.values()] == [[("strong", 5, 21, False)]] * copies
+
+
+@given(st.lists(st.sampled_from(["summer", "Dragon", "1987", "aa", "İ", "#"]), max_size=6))
+def test_fewer_known_words_never_lower_a_price(parts):
+    value = "".join(parts)
+    assert cheapest_guess(value, Dictionary({}))[0] >= cheapest_guess(value, RANKS)[0] - 1e-9
+
+
+def test_words_may_have_any_length():
+    word = "donaudampfschifffahrtsgesellschaftskapitaen"
+    assert cheapest_guess(word, Dictionary({word: 100}))[0] == pytest.approx(2)
