@@ -27,7 +27,6 @@ from quotemill.session import checkpointed, local_table
 KINDS = ("email", "ip", "card", "phone")
 # In training labels, this kind marks text that must not be learned as either class.
 UNSURE = "unsure"
-MAX_WINDOWS_PER_TEXT = 16
 
 # The first two patterns take a run that leads nowhere in one piece, without their group. Trying
 # again from each of its characters would find nothing more, in quadratic time.
@@ -75,21 +74,27 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
     return docs.select("text", per_text(label, SPANS)["spans"].alias("spans"))
 
 
-def train_tagger(labelled: DataFrame, max_texts: int = 4_000, steps: int = 250) -> Tagger | None:
+def train_tagger(
+    labelled: DataFrame, max_texts: int = 4_000, steps: int = 250, windows_per_text: int = 16
+) -> Tagger | None:
     """Learn from rows of ``text`` and labelled ``spans``; None if there is no span to learn from.
 
     At most ``max_texts`` distinct texts are picked by hash, in turn from those with a span of each
     kind and from those without any, so that a rare kind is learned too. Tasks cut up to
-    ``MAX_WINDOWS_PER_TEXT`` windows from each, and only those are collected. Null texts and null
-    spans count as empty, and of overlapping spans the later one counts.
+    ``windows_per_text`` windows from each, around up to a quarter as many of its spans, and only
+    those are collected. Null texts and null spans count as empty, and of overlapping spans the
+    later one counts.
     """
 
     def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = zip(python_strings(batch["text"]), batch["spans"].to_pylist())
-            windows = [window for text, spans in texts for window in _windows(text, spans or [])]
+            cut = (_windows(text, spans or [], windows_per_text) for text, spans in texts)
+            windows = [window for own in cut for window in own]
             yield pa.record_batch({"window": pa.array(windows, pa.binary())})
 
+    if windows_per_text < 4:
+        raise ValueError("A text needs four windows for one span and its counter-examples.")
     rows = labelled.select(whole_text().alias("text"), "spans")
     sample = _sample_by_kind(rows, max_texts)
     windows = sorted(sample.mapInArrow(cut_windows, "window binary").toArrow()[0].to_pylist())
@@ -203,8 +208,8 @@ def _respelled(kind: str, value: str, chance: random.Random) -> str:
     return value.upper()
 
 
-def _windows(text: str, labels: list[dict]) -> Iterator[bytes]:
-    """Training windows of a text, each as its symbols followed by its tags.
+def _windows(text: str, labels: list[dict], count: int) -> Iterator[bytes]:
+    """Up to ``count`` training windows of a text, each as its symbols followed by its tags.
 
     They lie around labelled spans, around digits and at signs that are not labelled, and anywhere.
     """
@@ -224,7 +229,7 @@ def _windows(text: str, labels: list[dict]) -> Iterator[bytes]:
             yield own_symbols.tobytes() + own_tags.astype(np.uint8).tobytes()
 
     sure = [label for label in labels if label["kind"] in KINDS]
-    for label in chance.sample(sure, min(len(sure), MAX_WINDOWS_PER_TEXT // 4)):
+    for label in chance.sample(sure, min(len(sure), count // 4)):
         kind, start, end = label["kind"], label["start"], label["end"]
         yield from window(symbols, tags, start)
         other = symbols_of(_respelled(kind, text[start:end], chance))
@@ -236,6 +241,6 @@ def _windows(text: str, labels: list[dict]) -> Iterator[bytes]:
             start,
         )
     lures = np.flatnonzero(np.isin(symbols, list(b"0123456789@")) & (tags == 0)).tolist()
-    for centre in chance.sample(lures, min(len(lures), MAX_WINDOWS_PER_TEXT // 2 - 1)):
+    for centre in chance.sample(lures, min(len(lures), count // 2 - 1)):
         yield from window(symbols, tags, centre)
     yield from window(symbols, tags, chance.randrange(len(text) + 1))
