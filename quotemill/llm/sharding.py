@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.columns import packed, text_digest, unpacked, whole_text
 from quotemill.operators.joins import broadcast_if_few, lookup_table
 from quotemill.operators.ranking import with_position
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, local_table
 
 # What a record takes beside its text.
 RECORD_OVERHEAD = 8
@@ -26,15 +26,18 @@ _PLAN = pa.schema(
 )
 
 
-def assign_shards(docs: DataFrame, n_shards: int, group: Column | None = None) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, n_shards: int, group: Column | None = None, spread_repeats: bool = False
+) -> DataFrame:
     """Add each row's ``size`` in bytes, its ``shard``, and its ``slot`` there, gapless from 0.
 
     Rows with the same ``group``, by default equal texts, share a shard; null is a group too. The
     loads differ by at most one group, so a group or text larger than a fair share has a shard
     nearly to itself. Among equally loaded shards the lowest number goes first. Slots follow a hash
-    of id and text, which shuffles each shard; repeated rows get adjacent slots. A null text is
-    empty, ids may be null, and with few groups some shards stay empty. Columns named like the
-    results are replaced. An empty table gives no rows.
+    of id and text, which shuffles each shard; repeated rows get adjacent slots, or with
+    ``spread_repeats`` slots all over their shard. A null text is empty, ids may be null, and with
+    few groups some shards stay empty. Columns named like the results are replaced. An empty table
+    gives no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -51,12 +54,16 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column | None = None) -
     stripe = F.pmod("draw", F.lit(math.isqrt(sizes.count()) + 1)).alias("stripe")
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
     stripes = sizes.join(shards, "group").groupBy("shard", stripe).count()
+    if spread_repeats:
+        stripes = checkpointed(stripes)
     offsets = lookup_table(stripes.select("shard", "stripe", before.alias("before")))
     place = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("draw"))
     placed = rows.join(shards, "group").select("*", stripe).join(offsets, ["shard", "stripe"])
-    return unpacked(
-        placed, size=F.col("size"), shard=F.col("shard"), slot=F.col("before") + place - 1
-    )
+    slot = F.col("before") + place - 1
+    if spread_repeats:
+        placed = placed.join(broadcast_if_few(_strides(stripes), n_shards), "shard")
+        slot = (slot.cast("decimal(18)") * F.col("stride") % F.col("slots")).cast("bigint")
+    return unpacked(placed, size=F.col("size"), shard=F.col("shard"), slot=slot)
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, group: Column | None = None) -> None:
@@ -88,6 +95,15 @@ def deal_equal_groups(heap: list[tuple[int, int]], size: int, count: int) -> dic
     return dealt
 
 
+def _strides(stripes: DataFrame) -> DataFrame:
+    """Per shard, a ``stride`` that visits all its ``slots``. The golden ratio spreads runs best."""
+    sizes, strides = stripes.groupBy("shard").agg(F.sum("count")).collect(), []
+    for shard, slots in sizes:
+        steps = range(round(slots * (3 - math.sqrt(5)) / 2), slots + 1)
+        strides.append((shard, slots, next(step for step in steps if math.gcd(step, slots) == 1)))
+    return local_table(stripes.sparkSession, strides, "shard int, slots bigint, stride bigint")
+
+
 def _scheduled_groups(sizes: DataFrame, n_shards: int) -> DataFrame:
     """The ``shard`` of each ``group``, by its position among the groups of its load."""
     groups = checkpointed(sizes.groupBy("group").agg(F.sum("size").alias("load")))

@@ -53,3 +53,12 @@ def test_written_shards_hold_every_row_in_groups_of_any_column(spark, tmp_path):
     assert rows_of(stored, "text", "shard") == [("aaaa", 1), ("b", 0), ("c", 0), ("dd", 2)]
     with pytest.raises(ValueError, match="one shard"):
         assign_shards(docs, 0)
+
+
+def test_spread_repeats_are_never_neighbours(spark):
+    ids = [n for n in range(200) for _ in range(1 + n % 4)]
+    docs = documents(spark, [prose(n, 5) for n in ids], ids)
+    placed = rows_of(assign_shards(docs, 3, spread_repeats=True), "shard", "slot", "doc_id")
+    sizes = Counter(shard for shard, *_ in placed)
+    assert [row[:2] for row in placed] == [(n, slot) for n in range(3) for slot in range(sizes[n])]
+    assert all(row[2] != following[2] for row, following in zip(placed, placed[1:]))
