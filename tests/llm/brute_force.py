@@ -14,6 +14,47 @@ def null_first(value):
     return value is not None, value
 
 
+def personal_data_in(text):
+    """``(kind, start, end)`` of every valid match, by kind and then start."""
+
+    def digits(value):
+        return [int(digit) for digit in reversed(re.findall("[0-9]", value))]
+
+    def is_card(value):
+        doubled = "".join(str(digit * (1 + at % 2)) for at, digit in enumerate(digits(value)))
+        return 16 <= len(digits(value)) <= 19 and sum(map(int, doubled)) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
+
+
+def secrets_in(text):
+    """``(kind, start, end)`` of every long enough match, by start and then kind."""
+    keyword = "(?ai:password|passwd|secret|token|api_?key)"
+    kinds = {
+        "assign": (rf"""{keyword}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        "access": ("(AKIA[A-Z0-9]+)", 16),
+        "hex": ("([0-9a-f]+)", 32),
+    }
+    found = [
+        (kind, *match.span(1))
+        for kind, (pattern, least) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if len(match[1]) >= least
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
 def without_repeats(docs, min_bytes=50):
     """For each ``(doc_id, text)``: its removed runs and the bytes that are left."""
     docs = [(float("inf") if n is None else n, (text or "").encode()) for n, text in docs]

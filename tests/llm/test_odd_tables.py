@@ -4,14 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quotemill.llm.credentials import find_secrets
+from quotemill.llm.credentials import find_secrets, frequent_words
 from quotemill.llm.decontamination import flag_contamination
 from quotemill.llm.language_model import score_texts
 from quotemill.llm.line_templates import drop_template_lines
 from quotemill.llm.manifest import build_manifest
 from quotemill.llm.mixing import mix_sources
 from quotemill.llm.near_duplicates import near_duplicate_groups
-from quotemill.llm.personal_data import find_personal_data
+from quotemill.llm.personal_data import find_personal_data, label_by_patterns, train_tagger
 from quotemill.llm.quality_classifier import fit_quality_model, score_quality
 from quotemill.llm.repeated_passages import remove_repeated_passages
 from quotemill.llm.repetition import apply_repetition_rules
@@ -31,12 +31,18 @@ def scored(docs, labels):
     return score_quality(docs, fit_quality_model(docs, labels))
 
 
+def tagged(docs):
+    # The address is made up for the test.
+    examples = docs.withColumn("text", F.concat(F.left("text", F.lit(99)), F.lit(" a@b.example")))
+    return find_personal_data(docs, train_tagger(label_by_patterns(examples), steps=5))
+
+
 # Each operator with the clashing columns that it replaces, or None if it keeps no other column.
 OPERATORS = {
     "near_duplicates": (lambda docs, _: near_duplicate_groups(docs), None),
     "language_model": (lambda docs, _: score_texts(docs, F.lit(True)), None),
-    "personal_data": (lambda docs, _: find_personal_data(docs), {"spans"}),
-    "credentials": (lambda docs, _: find_secrets(docs), {"spans"}),
+    "personal_data": (lambda docs, _: tagged(docs), {"spans"}),
+    "credentials": (lambda docs, _: find_secrets(docs, frequent_words(docs)), {"spans"}),
     "decontamination": (with_table("benchmark", flag_contamination), {"matches"}),
     "quality": (with_table("labels", scored), {"Score", "predicted"}),
     "line_templates": (lambda docs, _: drop_template_lines(docs), set()),

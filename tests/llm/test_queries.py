@@ -1,8 +1,8 @@
 """The queries on the generated corpus: against DuckDB statements, and by what they promise."""
 
-import hashlib
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -12,6 +12,7 @@ import pytest
 from quotemill.llm import queries
 from quotemill.llm.tables import SCHEMAS, read_corpus_table
 from tests.comparison import assert_same_rows
+from tests.llm.brute_force import personal_data_in, secrets_in, sha256
 
 SQL = Path(queries.__file__).with_name("sql")
 
@@ -27,6 +28,11 @@ def database(data_dir):
         yield database
 
 
+@pytest.fixture
+def texts(database):
+    return dict(database.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall())
+
+
 @pytest.mark.parametrize(
     "query, statement",
     [
@@ -55,12 +61,37 @@ def test_no_verbatim_item_survives_decontamination(spark, data_dir, database):
     assert len(flagged) <= 1.1 * len(verbatim)
 
 
-def test_spans_are_listed_with_their_digest(spark, data_dir):
-    rows = queries.secret_spans(spark, data_dir).collect()
-    assert any(row.n_assign and "strong" in row.spans for row in rows)
+@pytest.mark.parametrize(
+    "query, plain_version, kinds",
+    [
+        (queries.personal_data_spans, personal_data_in, ("email", "ip", "card", "phone")),
+        (queries.secret_spans, secrets_in, ("assign", "access", "hex")),
+    ],
+)
+def test_base_spans_equal_plain_patterns(spark, data_dir, texts, query, plain_version, kinds):
+    rows, n_base, n_added = query(spark, data_dir).collect(), 0, 0
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
-        base = ",".join(span for span in row.spans.split(",") if not span.startswith("strong"))
-        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        spans = plain_version(texts[row.doc_id])
+        listed = [":".join(map(str, span)) for span in spans]
+        counts = [sum(span[0] == kind for span in spans) for kind in kinds]
+        assert list(row[1:-1]) == [*counts, sha256(",".join(listed))]
+        found = set(row.spans.split(",")) - {""}
+        assert set(listed) <= found
+        n_base, n_added = n_base + len(listed), n_added + len(found) - len(listed)
+    assert n_base and n_added
+
+
+def test_shards_have_the_sizes_checksums_and_slots_that_they_promise(spark, data_dir, texts):
+    rows, loads, slots = queries.balanced_shards(spark, data_dir).collect(), Counter(), Counter()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in sorted(rows, key=lambda row: row.slot):
+        data, slot = texts[row.doc_id].encode(), slots[row.shard]
+        assert row[1:] == (len(data) + 8, zlib.crc32(data), "bytes", row.shard, slot, None)
+        loads[row.shard] += row.size
+        slots[row.shard] += 1
+    assert sorted(loads) == list(range(24)) and max(loads.values()) < 1.01 * min(loads.values())
+    assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
 
 
 @pytest.mark.parametrize(
