@@ -61,10 +61,10 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's ``size``, ``shard`` and ``slot``. The repeats of a text share a shard.
 
-    Every row gets a slot of its own, null texts and null ids too. Columns of these three names are
-    replaced.
+    They lie far apart in it, so that a trainer does not read them back to back. Every row gets a
+    slot of its own, null texts and null ids too. Columns of these three names are replaced.
     """
-    return assign_shards(docs, N_SHARDS)
+    return assign_shards(docs, N_SHARDS, spread_repeats=True)
 
 
 STAGES = [
