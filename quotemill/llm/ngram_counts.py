@@ -2,9 +2,9 @@
 
 One row per n-gram would be far too much to shuffle. So texts are packed into chunks of about a
 million tokens. A chunk sends its distinct n-gram hashes, with its own training counts, to buckets
-by hash range, as one compressed array per bucket. A bucket sums the counts and answers each chunk
-with an array in the order that it was asked. However frequent an n-gram is, it travels once per
-chunk, and none is pruned.
+by hash range, through :mod:`quotemill.llm.exchange`. A bucket sums the counts and answers each
+chunk in the order that it was asked. However frequent an n-gram is, it travels once per chunk, and
+none is pruned.
 """
 
 import math
@@ -13,8 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import (
@@ -27,29 +26,15 @@ from quotemill.llm.arrays import (
     string_hashes,
 )
 from quotemill.llm.columns import whole_text
+from quotemill.llm.exchange import FAN_OUT, PACKETS, Exchange, pack, received, unpack
+from quotemill.operators.joins import broadcast_if_few
 from quotemill.session import checkpointed
 
 CHUNK_BYTES = 8 << 20
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 600_000
 _TEXTS = ["doc_ids", "training", "lengths"]
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Integers as compressed byte planes, in which small values take little room."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + zstandard.compress(planes[:width].tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The integers of :func:`pack`, as signed 64-bit values."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for byte, plane in enumerate(planes):
-        values[:, byte] = plane
-    return values.view("<i8").ravel()
-
-
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The chunks of a task, one at a time."""
     return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
@@ -72,31 +57,47 @@ def counted_chunks(docs: DataFrame, training: Column, order: int) -> DataFrame:
     chunks = checkpointed(
         docs.select("doc_id", whole_text().alias("text"), training.alias("training"))
         .mapInArrow(_chunks, f"{texts}, n_tokens bigint, vocabulary binary, tokens binary")
-        .withColumn("chunk", F.monotonically_increasing_id())
+        .withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    n_tokens, n_chunks = chunks.agg(F.sum("n_tokens"), F.count("*")).first()
-    n_buckets = max(1, math.ceil((n_tokens or 0) / BUCKET_TOKENS))
+    tasks = checkpointed(
+        chunks.groupBy("task").agg(F.sum("n_tokens"), F.count("*"), F.max("serial"))
+    ).toDF("task", "n_tokens", "n_chunks", "last_serial")
+    n_tokens, n_chunks = (n or 1 for n in tasks.agg(F.sum("n_tokens"), F.sum("n_chunks")).first())
+    shift = F.sum("n_chunks").over(Window.orderBy("task")) - 1 - F.col("last_serial")
+    shifts = broadcast_if_few(tasks.select("task", shift.alias("shift")), n_chunks)
+    chunks = chunks.join(shifts, "task").withColumn("chunk", F.col("serial") + F.col("shift"))
+    n_buckets = math.ceil(n_tokens / BUCKET_TOKENS)
+    to_buckets, to_chunks = Exchange(order * n_buckets, FAN_OUT), Exchange(n_chunks, FAN_OUT)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in each_row(batches):
-            yield from _questions(chunk, order, n_buckets)
+            number = chunk["chunk"][0].as_py()
+            for buckets, *columns in _questions(chunk, order, n_buckets):
+                yield to_buckets.packets(number, buckets, np.full(len(buckets), number), *columns)
+
+    def answer(questions: pa.Table) -> pa.Table:
+        buckets, askers, keys, counts = received(questions)
+        _, index = np.unique(keys, return_inverse=True)
+        totals, new_types = np.bincount(index, counts).astype(np.int64), np.zeros_like(keys)
+        new_types[0] = np.count_nonzero(totals) if buckets[0] < n_buckets else 0
+        return pa.table(to_chunks.packets(buckets[0], askers, buckets, totals[index], new_types))
 
     def attach(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         return _with_counts(chunk, answers, order)
 
-    address = "chunk bigint, n int, bucket int"
-    answers = (
-        chunks.mapInArrow(ask, f"{address}, keys binary, counts binary")
-        .groupBy("n", "bucket")
-        .applyInArrow(_answers, f"{address}, totals binary, new_types bigint")
+    questions = to_buckets.delivered(chunks.mapInArrow(ask, PACKETS))
+    answers = to_chunks.delivered(
+        questions.repartition(math.ceil(n_buckets / 3), "lane")
+        .groupBy("lane")
+        .applyInArrow(answer, PACKETS)
     )
     # A chunk takes far more work than its bytes suggest, so its tasks must not be merged by size.
-    tasks = max(1, math.ceil(n_chunks / 2))
+    n_tasks = math.ceil(n_chunks / 2)
     counts = "new_types bigint, totals array<binary>, owns array<binary>"
     return (
-        chunks.repartition(tasks, "chunk")
+        chunks.repartition(n_tasks, "chunk")
         .groupBy("chunk")
-        .cogroup(answers.repartition(tasks, "chunk").groupBy("chunk"))
+        .cogroup(answers.repartition(n_tasks, "lane").groupBy("lane"))
         .applyInArrow(attach, f"{texts}, {counts}")
     )
 
@@ -134,44 +135,29 @@ def _ngrams(chunk: pa.RecordBatch | pa.Table, order: int) -> Iterator[tuple[np.n
         yield np.unique(hashes, return_inverse=True)
 
 
-def _questions(chunk: pa.RecordBatch, order: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _questions(chunk: pa.RecordBatch, order: int, n_buckets: int) -> Iterator[tuple]:
+    """Per length: the bucket, hash and training count of each distinct n-gram, in hash order."""
     training = np.repeat(text_column(chunk, "training"), text_column(chunk, "lengths"))
     for n, (keys, index) in enumerate(_ngrams(chunk, order)):
-        counts = np.bincount(index[training], minlength=len(keys))
         buckets = ((keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
-        buckets, firsts = np.unique(buckets, return_index=True)
-        parts = [slice(*ends) for ends in zip(firsts, [*firsts[1:], len(keys)])]
-        yield pa.record_batch(
-            {
-                "chunk": np.full(len(parts), chunk["chunk"][0].as_py()),
-                "n": np.full(len(parts), n, np.int32),
-                "bucket": buckets.astype(np.int32),
-                "keys": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-                "counts": [pack(counts[part]) for part in parts],
-            }
-        )
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    asked = [np.cumsum(unpack(keys.as_py())) for keys in questions["keys"]]
-    _, index = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([unpack(counts.as_py()) for counts in questions["counts"]])
-    totals = np.bincount(index, counts).astype(np.int64)
-    answers = np.split(totals[index], np.cumsum([len(keys) for keys in asked])[:-1])
-    new_types = np.zeros(len(asked), np.int64)
-    new_types[0] = np.count_nonzero(totals) if questions["n"][0].as_py() == 0 else 0
-    address = {name: questions[name] for name in ("chunk", "n", "bucket")}
-    return pa.table(address | {"totals": [pack(own) for own in answers], "new_types": new_types})
+        counts = np.bincount(index[training], minlength=len(keys))
+        yield buckets.view(np.int64) + n * n_buckets, keys, counts
+
+
+def _in_order_asked(answers: pa.Table) -> tuple[np.ndarray, int]:
+    _, buckets, totals, new_types = received(answers)
+    return totals[np.argsort(buckets, kind="stable")], new_types.sum()
 
 
 def _with_counts(chunk: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+    replies, new_types = _in_order_asked(answers)
     lengths = text_column(chunk, "lengths")
     owners = np.repeat(np.arange(len(lengths)), lengths)
     totals, owns = [], []
-    for n, (keys, index) in enumerate(_ngrams(chunk, order)):
-        replies = answers.filter(pc.field("n") == n).sort_by("bucket")["totals"]
-        totals.append(pack(np.concatenate([unpack(reply.as_py()) for reply in replies])[index]))
+    for keys, index in _ngrams(chunk, order):
+        totals.append(pack(replies[index]))
+        replies = replies[len(keys) :]
         _, inside, counts = np.unique(owners * len(keys) + index, False, True, True)
         owns.append(pack(counts[inside]))
-    counted = {"new_types": [pc.sum(answers["new_types"])], "totals": [totals], "owns": [owns]}
+    counted = {"new_types": [new_types], "totals": [totals], "owns": [owns]}
     return pa.table({name: chunk[name] for name in _TEXTS} | counted)

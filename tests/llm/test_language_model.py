@@ -74,8 +74,9 @@ def phrased(seed):
     return " ".join(chance.choices(phrases, k=chance.randrange(8)))
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_against_a_plain_model(spark, monkeypatch, order):
+@pytest.mark.parametrize("order, fan_out", [(2, 512), (3, 3)])
+def test_against_a_plain_model(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", fan_out)
     monkeypatch.setattr(ngram_counts, "CHUNK_BYTES", 4_000)
     monkeypatch.setattr(ngram_counts, "BUCKET_TOKENS", 200)
     texts = [None, "the cat sat down", "down sat cat the", *map(phrased, range(100))]
