@@ -2,10 +2,14 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotemill.llm import queries
 from quotemill.llm.mixing import Mixture, mix_sources, source_weights
+from quotemill.session import local_table
 from tests.builders import rows_of
 from tests.llm.corpus import documents, words
 
@@ -59,3 +63,45 @@ def test_an_even_corpus_stays_as_it_is_but_for_sources_without_words(spark):
     assert rows_of(mix_sources(docs), *docs.columns) == rows_of(with_words)
     one_text = documents(spark, ["word " * 200_000])
     assert rows_of(mix_sources(one_text), "doc_id", "epoch", "weight") == [(0, 0, 1.0)]
+
+
+def plain_weights(tokens, mixture):
+    """Lower the exponent in ever smaller steps until the entropy or the repetition is reached."""
+
+    def weights(exponent):
+        total = sum(count**exponent for count in tokens.values())
+        return {source: count**exponent / total for source, count in tokens.items()}
+
+    def may_go_on(own):
+        entropy = -sum(weight * math.log(weight, len(own)) for weight in own.values())
+        epochs = max(own[source] * tokens.total() / tokens[source] for source in own)
+        return entropy < mixture.target_entropy and epochs <= mixture.max_epochs
+
+    exponent = 1.0
+    for digit in range(1, 13):
+        while may_go_on(weights(exponent - 0.1**digit)):
+            exponent -= 0.1**digit
+    return weights(exponent)
+
+
+def test_the_query_equals_drawing_one_document_after_another(spark, docs, tmp_path):
+    mixture, tokens, expected = Mixture(), Counter(), []
+    draws = dict(docs.select("doc_id", F.xxhash64(F.lit(mixture.seed), "doc_id", "text")).collect())
+    blocks = list(product(set(SOURCES), range(math.ceil(mixture.max_epochs)), range(30)))
+    named = local_table(spark, blocks, "source string, epoch int, block bigint")
+    turns = {r[:3]: r[3] for r in named.select("*", F.xxhash64(F.lit(mixture.seed), "*")).collect()}
+    for source, text in zip(SOURCES, TEXTS):
+        tokens[source] += len(words(text))
+    for source, weight in plain_weights(tokens, mixture).items():
+        own = [doc_id for doc_id in draws if SOURCES[doc_id] == source]
+        left, n_blocks = round(weight * tokens.total()), math.ceil(math.sqrt(len(own)))
+        for epoch, _, _, doc_id in sorted(
+            (epoch, turns[source, epoch, draws[doc_id] % n_blocks], draws[doc_id], doc_id)
+            for epoch, doc_id in product(range(math.ceil(mixture.max_epochs)), own)
+        ):
+            size = len(words(TEXTS[doc_id]))
+            expected += [(doc_id, epoch, round(weight, 6))] * (size / 2 <= left)
+            left -= size
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = queries.temperature_mix(spark, str(tmp_path))
+    assert rows_of(mixed, "doc_id", "epoch", "weight") == sorted(expected)

@@ -6,13 +6,17 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from quotemill.llm import queries
+from quotemill.llm.quality_classifier import FEATURE_BITS, ngram_features
 from quotemill.llm.tables import SCHEMAS, read_corpus_table
+from tests.builders import write_parquet
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import personal_data_in, secrets_in, sha256
+from tests.llm.corpus import prose
 
 SQL = Path(queries.__file__).with_name("sql")
 
@@ -53,6 +57,37 @@ def test_quality_on_held_out_labels(spark, data_dir):
     assert sum(row.predicted == row.quality for row in rows) >= 0.95 * len(rows) > 50
 
 
+def test_quality_scores_follow_a_dense_support_vector_machine(spark, tmp_path):
+    # Some texts are deliberately corrupted, and every held-out label is wrong on purpose.
+    texts = [prose(n, 20).replace(" ", " | ", n % 3 * n // 9) for n in range(90)]
+    held_out = np.array([zlib.crc32(str(n).encode()) % 4 == 2 for n in range(90)])
+    good = np.array([text.count("|") < 3 for text in texts]) ^ held_out
+    rows = [{"doc_id": n, "text": texts[n], "quality": int(good[n])} for n in range(90)]
+    for name in ("documents", "labels"):
+        write_parquet(tmp_path / f"{name}.parquet", SCHEMAS[name], rows)
+
+    features, owners = ngram_features(pa.array(texts))
+    names, columns = np.unique(features, return_inverse=True)
+    dense = np.zeros((90, len(names)))
+    dense[owners, columns] = 1
+    counts = np.array([dense[~held_out & (good == label)].sum(axis=0) for label in (False, True)])
+    totals = counts.sum(axis=1, keepdims=True)
+    dense *= np.diff(np.log(counts / totals + 1 / totals.min()), axis=0)
+    for family in (names >> (FEATURE_BITS - 1) == number for number in (0, 1)):
+        dense[:, family] /= np.linalg.norm(dense[:, family], axis=1, keepdims=True).clip(1e-9)
+    products = (dense @ dense[~held_out].T + 1) * (signs := np.where(good, 1, -1)[~held_out])
+    dual, multipliers = products[~held_out] * signs[:, None], np.zeros(len(signs))
+    step = 1 / np.linalg.norm(dual, 2)
+    for _ in range(20_000):
+        multipliers = (multipliers + step * (1 - dual @ multipliers)).clip(0, 1)
+
+    scored = queries.quality_scores(spark, str(tmp_path)).orderBy("doc_id").toPandas()
+    assert list(scored.held_out) == list(held_out)
+    assert list(scored.predicted) == list(scored.score >= 0.7)
+    log_odds = np.log(scored.score / (1 - scored.score))
+    assert np.corrcoef(log_odds, products @ multipliers)[0, 1] > 0.999
+
+
 def test_no_verbatim_item_survives_decontamination(spark, data_dir, database):
     holders = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     verbatim = {doc_id for (doc_id,) in database.sql(holders).fetchall()}

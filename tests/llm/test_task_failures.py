@@ -1,13 +1,16 @@
-"""Tasks that fail after their work and are tried again, as on a lost executor, change no result."""
+"""No result changes if tasks are tried again, as on a lost executor, or nothing is broadcast."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm.language_model import score_texts
 from quotemill.llm.line_templates import drop_template_lines
+from quotemill.llm.manifest import build_manifest
 from quotemill.llm.mixing import mix_sources
 from quotemill.llm.near_duplicates import near_duplicate_groups
+from quotemill.llm.repeated_passages import remove_repeated_passages
 from quotemill.llm.sharding import assign_shards
+from quotemill.operators import joins
 from tests.builders import rows_of
 from tests.llm.corpus import documents, edited, prose
 
@@ -17,6 +20,8 @@ OPERATORS = {
     "mixing": mix_sources,
     "sharding": lambda docs: assign_shards(docs, 4),
     "language_model": lambda docs: score_texts(docs, F.col("doc_id") % 5 > 0),
+    "repeated_passages": lambda docs: remove_repeated_passages(docs).drop("removed"),
+    "manifest": lambda docs: build_manifest(docs, ["doc_id", "text"]),
 }
 
 
@@ -25,3 +30,15 @@ def test_retried_tasks_change_nothing(spark, flaky, name):
     texts = [f"{edited(prose(n % 20, 80), n, n % 3)}\nPage {n}" for n in range(150)]
     docs = documents(spark, texts, sources=["web"] * 140 + ["books"] * 10)
     assert rows_of(OPERATORS[name](flaky(docs))) == rows_of(OPERATORS[name](docs))
+
+
+@pytest.mark.parametrize(
+    "name", ["near_duplicates", "line_templates", "sharding", "repeated_passages"]
+)
+def test_joins_that_shuffle_give_the_same_for_one_large_group(spark, set_conf, monkeypatch, name):
+    texts = [f"{edited(prose(n * (n % 3 == 0), 80), n, n % 2)}\nPage 1" for n in range(600)]
+    docs = documents(spark, texts)
+    expected = rows_of(OPERATORS[name](docs))
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert rows_of(OPERATORS[name](docs)) == expected
