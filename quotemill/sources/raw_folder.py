@@ -61,7 +61,9 @@ class RawFolder:
 
     def listing(self) -> DataFrame:
         """A row per ``file``, with a ``version`` that changes whenever its content may have."""
-        return self._described(self.spark.read.load(self.path, "binaryFile", **_LISTING_OPTIONS))
+        listed = self._described(self.spark.read.load(self.path, "binaryFile", **_LISTING_OPTIONS))
+        # Spark sizes the tasks as if the files were to be read.
+        return listed.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def arrivals(self) -> DataFrame:
         """The :meth:`listing` as a stream, in which each file appears once. None is opened."""
