@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A merge has more generated classes than the default cache holds, and streams repeat it.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of every column takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
