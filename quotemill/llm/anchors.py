@@ -28,7 +28,7 @@ from quotemill.llm.arrays import (
     slice_bounds,
     starts_of,
 )
-from quotemill.llm.exchange import FAN_OUT, PACKETS, Exchange, received
+from quotemill.llm.exchange import FAN_OUT, PACKETS, Exchange, received, spread
 from quotemill.session import checkpointed
 
 # A piece of a document: the id that orders it, a hash of its text, and its offset in that.
@@ -120,16 +120,13 @@ def shared_stretches(pieces: DataFrame, anchoring: Anchoring, sizes: Sizes) -> D
 
     homed = chunks.withColumn("home", F.pmod(F.xxhash64("piece"), F.lit(to_homes.n_targets)))
     questions = to_buckets.delivered(homed.mapInArrow(ask, PACKETS))
-    answers = to_homes.delivered(
-        questions.repartition(to_buckets.n_targets, "lane")
-        .groupBy("lane")
-        .applyInArrow(answer, PACKETS)
-    )
-    tasks = math.ceil(to_homes.n_targets / 4)
+    buckets = spread(questions, "lane", to_buckets.n_targets).groupBy("lane")
+    answers = to_homes.delivered(buckets.applyInArrow(answer, PACKETS))
+    n_tasks = to_homes.n_targets / 4
     return (
-        homed.repartition(tasks, "home")
+        spread(homed, "home", n_tasks)
         .groupBy("home")
-        .cogroup(answers.repartition(tasks, "lane").groupBy("lane"))
+        .cogroup(spread(answers, "lane", n_tasks).groupBy("lane"))
         .applyInArrow(cut, _STRETCHES)
     )
 

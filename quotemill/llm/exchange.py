@@ -5,6 +5,7 @@ lane of its own. Beyond that, relays gather the packets of a lane and split them
 So no sender ever makes more than ``fan_out`` rows, and packets stay large at any size of input.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.arrays import first_of_runs
 
 FAN_OUT = 512
+MAX_TASKS_PER_CORE = 64
 PACKETS = "sender bigint, lane bigint, columns array<binary>"
 
 
@@ -44,6 +46,18 @@ def received(packets: pa.Table) -> list[np.ndarray]:
     return [np.concatenate([unpack(part) for part in parts]) for parts in columns]
 
 
+def spread(rows: DataFrame, key: str, n_tasks: float) -> DataFrame:
+    """Shuffle groups that take far more work than their bytes suggest, and must not be merged.
+
+    A task handles its groups one after another, so more tasks than keep all cores busy gain
+    nothing.
+    """
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(usual, MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartition(min(math.ceil(n_tasks), limit), key)
+
+
 @dataclass(frozen=True)
 class Exchange:
     """A way to the targets 0 to ``n_targets - 1``."""

@@ -26,7 +26,7 @@ from quotemill.llm.arrays import (
     string_hashes,
 )
 from quotemill.llm.columns import whole_text
-from quotemill.llm.exchange import FAN_OUT, PACKETS, Exchange, pack, received, unpack
+from quotemill.llm.exchange import FAN_OUT, PACKETS, Exchange, pack, received, spread, unpack
 from quotemill.operators.joins import broadcast_if_few
 from quotemill.session import checkpointed
 
@@ -86,18 +86,13 @@ def counted_chunks(docs: DataFrame, training: Column, order: int) -> DataFrame:
         return _with_counts(chunk, answers, order)
 
     questions = to_buckets.delivered(chunks.mapInArrow(ask, PACKETS))
-    answers = to_chunks.delivered(
-        questions.repartition(math.ceil(n_buckets / 3), "lane")
-        .groupBy("lane")
-        .applyInArrow(answer, PACKETS)
-    )
-    # A chunk takes far more work than its bytes suggest, so its tasks must not be merged by size.
-    n_tasks = math.ceil(n_chunks / 2)
+    buckets = spread(questions, "lane", n_buckets / 3).groupBy("lane")
+    answers = to_chunks.delivered(buckets.applyInArrow(answer, PACKETS))
     counts = "new_types bigint, totals array<binary>, owns array<binary>"
     return (
-        chunks.repartition(n_tasks, "chunk")
+        spread(chunks, "chunk", n_chunks / 2)
         .groupBy("chunk")
-        .cogroup(answers.repartition(n_tasks, "lane").groupBy("lane"))
+        .cogroup(spread(answers, "lane", n_chunks / 2).groupBy("lane"))
         .applyInArrow(attach, f"{texts}, {counts}")
     )
 

@@ -23,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from quotemill.llm.anchors import PLACE, Anchoring, Sizes, shared_stretches
 from quotemill.llm.columns import packed, unpacked, whole_text
+from quotemill.llm.exchange import spread
 from quotemill.llm.suffix_arrays import SuffixIndex
 from quotemill.operators.joins import broadcast_if_few, lookup_table
 from quotemill.session import checkpointed, local_table
@@ -183,14 +184,13 @@ def _in_parts(stretches: DataFrame, size: int) -> DataFrame | None:
     is_dealt = (shares > 1) & (F.col("piece") != F.col("origin"))
     own_share = F.array(F.pmod(F.xxhash64("piece", "start"), shares))
     share = F.explode(F.when(is_dealt, own_share).otherwise(F.sequence(F.lit(0), shares - 1)))
-    return (
+    parts = (
         stretches.join(broadcast_if_few(crowded, n_crowded), "origin", "left")
         .select(*PLACE, "bytes", "origin", is_dealt.alias("is_dealt"), share.alias("share"))
         .withColumn("part", F.pmod(F.xxhash64("origin", "share"), F.lit(n_parts)))
         .drop("origin", "share")
-        # A part takes far more work than its bytes suggest, so tasks must not be merged by size.
-        .repartition(math.ceil(n_parts / 4), "part")
     )
+    return spread(parts, "part", n_parts / 4)
 
 
 def _search(
