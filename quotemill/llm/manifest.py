@@ -93,9 +93,12 @@ def audit(
     """The ids for which a dataset differs from the one with the trusted ``root``, and how.
 
     The ``finding`` is ``missing``, ``unlisted`` or ``changed``, or ``forged`` where the manifest's
-    own proof fails. Null is an id too, and a row must occur as often as it is listed.
+    own proof fails. Null is an id too, and a row must occur as often as it is listed. A row that is
+    gone from both shows only in the root of a new manifest.
     """
-    is_proven = folded_root(F.col("leaf"), F.col("proof")).eqNullSafe(root).alias("ok")
+    is_sound = F.forall("proof", lambda step: step["place"].between(0, F.size(step["siblings"])))
+    reached = F.when(is_sound, folded_root(F.col("leaf"), F.col("proof")))
+    is_proven = reached.eqNullSafe(root).alias("ok")
     listed = manifest.select("doc_id", "leaf", F.lit(True).alias("is_listed"), is_proven)
     present = docs.select("doc_id", leaf_hash(fields), F.lit(False), F.lit(True))
     n_listed, n_present = F.col("n_listed"), F.col("n_present")
