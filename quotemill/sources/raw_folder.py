@@ -108,6 +108,8 @@ class RawFolder:
         if new.isEmpty():
             return old
         new = checkpointed(self._with_encoding(new))
+        if self._encodings is None:
+            self._encodings = new.select("version", "encoding")
         sums = self.read_files(new).groupBy("file", *BATCH_COLUMNS).agg(_checksum())
         return old.unionByName(new.join(sums, "file", "left"))
 
