@@ -68,13 +68,14 @@ def test_a_repair_by_hand(spark):
         (1, 6, "assistant", " \t"),
     ]
     turns = turns_frame(spark, rows)
-    assert repair_report(turns).first()[:-1] == (1, 2, 1, 1, 1, 3, 11, "KKDRKDI")
+    # KKDRKDI costs 11 too, but sorts later.
+    assert repair_report(turns).first()[:-1] == (1, 2, 1, 1, 1, 3, 11, "KKDIKRD")
     assert rows_of(repair_conversations(turns)) == [
         (1, 0, "system", "Be brief", "K", 0),
         (1, 1, "user", "Hello?", "K", 1),
-        (1, 2, "assistant", "Good day.", "R", 2),
-        (1, 3, "user", "Bye!\n", "K", 5),
-        (1, 4, "assistant", "", "I", None),
+        (1, 2, "assistant", "", "I", None),
+        (1, 3, "user", "Good day.", "K", 2),
+        (1, 4, "assistant", "Bye!\n", "R", 5),
     ]
 
 
