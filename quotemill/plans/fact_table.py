@@ -10,7 +10,7 @@ from quotemill.plans.ledger import ledger_of
 from quotemill.plans.quarantine import ACCEPTED
 from quotemill.schemas import FACT_COLUMNS
 from quotemill.session import local_table
-from quotemill.sources.tables import Layout, Table, Warehouse, define_table, define_view
+from quotemill.sources.tables import Buckets, Layout, Table, Warehouse, define_table, define_view
 
 # The key of a fact without nulls, so that a join on it can use buckets.
 BUCKET_COLUMNS = ("ticker", "day")
@@ -59,7 +59,8 @@ class FactTable:
     def read_in_full(self) -> DataFrame:
         """The current facts with all stored columns, such as ``period``."""
         self.publish()
-        return self.spark.sql(self._statement(self.stored.read().columns))
+        _, merges = self._published_version
+        return self.spark.sql(self._statement(self.spark.table(self.stored.name).columns, merges))
 
     def changes(self) -> DataFrame | None:
         """What each ``merge`` since the stored edition has changed, if there was any."""
@@ -70,8 +71,9 @@ class FactTable:
         return self.spark.table(f"{self.name}_changes").where(F.col("merge") <= merges)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), buckets: int = 0) -> None:
-        """Create the table, or replace all its rows."""
-        self.stored.replace(rows, partition_by, BUCKET_COLUMNS if buckets else (), buckets)
+        """Create the table, or replace all its rows. Within a bucket they are sorted by class."""
+        bucketing = Buckets(buckets, BUCKET_COLUMNS, ("asset_class", *BUCKET_COLUMNS))
+        self.stored.replace(rows, partition_by, bucketing if buckets else None)
         self.publish()
 
     def stage_changes(self, rows: DataFrame) -> None:
@@ -83,11 +85,12 @@ class FactTable:
         """Let readers by name see all recorded merges."""
         if (version := self.version()) == self._published_version:
             return
-        columns = [name for name in (*FACT_COLUMNS, "source") if name in self.stored.read().columns]
+        stored = self.stored.read().columns
+        columns = [name for name in (*FACT_COLUMNS, "source") if name in stored]
         if version[1]:
             layout, folder = self._changes_layout(), self._changes_folder()
             define_table(self.spark, f"{self.name}_changes", layout, folder)
-        define_view(self.spark, self.name, self._statement(columns))
+        define_view(self.spark, self.name, self._statement(columns, version[1]))
         self._published_version = version
 
     def fill_gaps_from(self, deliveries: Table) -> None:
@@ -112,8 +115,8 @@ class FactTable:
         stored = self.stored.layout()
         return stored._replace(columns=f"{stored.columns}, merge int", partition_by=())
 
-    def _statement(self, columns: Sequence[str]) -> str:
-        names, (_, merges) = ", ".join(columns), self.version()
+    def _statement(self, columns: Sequence[str], merges: int) -> str:
+        names = ", ".join(columns)
         if not merges:
             return f"SELECT {names} FROM {self.stored.name}"
         changes = f"(SELECT * FROM {self.name}_changes WHERE merge <= {merges})"

@@ -153,7 +153,7 @@ class MergedFacts:
 
     def _store(self, facts: DataFrame, intake: Intake) -> None:
         fitting = min(max(math.ceil(intake.landed_bytes() / BYTES_PER_BUCKET), 1), MAX_BUCKETS)
-        self.table.replace(_as_stored(facts), ["period", "asset_class"], self.buckets or fitting)
+        self.table.replace(_as_stored(facts), ["period"], self.buckets or fitting)
         sizes = self.table.stored.read().groupBy("ticker", "period").count()
         self.table.stored.attachment("sizes").replace(sizes)
         intake.record()
@@ -189,7 +189,8 @@ class MergedFacts:
             .where(F.col("period").isin(periods) & ~is_lost)
             .join(broadcast_if_few(needed, n_needed), ["ticker", "period"], "left_semi")
         )
-        changes = changed_by(context, incoming)
+        # On its own, this is read by file. Below a window it would take only a task per bucket.
+        changes = changed_by(checkpointed(context), incoming)
         if intake.lost:
             removed = incoming.where(F.col("close").isNull())
             changes = changes.unionByName(removed, allowMissingColumns=True)

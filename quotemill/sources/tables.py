@@ -15,28 +15,35 @@ from quotemill.sources import files
 _MARKER = "_edition/"
 
 
+class Buckets(NamedTuple):
+    """How many buckets a table has, by which columns, and how each file is sorted."""
+
+    count: int
+    columns: Sequence[str]
+    sort_by: Sequence[str]
+
+
 class Layout(NamedTuple):
     """How a table's files are written. Its ``columns`` end with the partition columns."""
 
     columns: str
     file_format: str
     partition_by: Sequence[str] = ()
-    bucket_by: Sequence[str] = ()
-    buckets: int = 0
+    buckets: Buckets | None = None
 
     def write(self, rows: DataFrame, name: str, folder: str, **options: str) -> None:
         """Replace the files in a folder of the table ``name``."""
-        if self.buckets:
+        if buckets := self.buckets:
             # Otherwise every task would write a file for each bucket of each partition.
-            placed = rows.withColumn("_bucket", F.pmod(F.hash(*self.bucket_by), self.buckets))
+            placed = rows.withColumn("_bucket", F.pmod(F.hash(*buckets.columns), buckets.count))
             rows = placed.hint("rebalance", *self.partition_by, "_bucket").drop("_bucket")
         writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
         writer = writer.mode("overwrite").options(**{"partitionOverwriteMode": "static"} | options)
-        if not self.buckets:
+        if not buckets:
             writer.save(folder)
             return
         # Spark writes buckets only to a table, so the files get a second name while it does.
-        bucketed = writer.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
+        bucketed = writer.bucketBy(buckets.count, *buckets.columns).sortBy(*buckets.sort_by)
         bucketed.saveAsTable(f"{name}_staging", path=folder)
         _drop(rows.sparkSession, f"{name}_staging")
 
@@ -65,8 +72,8 @@ def define_table(spark: SparkSession, name: str, layout: Layout, folder: str) ->
     if is_known:
         _drop(spark, name)
     definition = f"({layout.columns}) USING {layout.file_format}"
-    if layout.buckets:
-        definition += f" CLUSTERED BY ({', '.join(layout.bucket_by)}) INTO {layout.buckets} BUCKETS"
+    if buckets := layout.buckets:
+        definition += f" CLUSTERED BY ({', '.join(buckets.columns)}) INTO {buckets.count} BUCKETS"
     spark.sql(f"CREATE TABLE IDENTIFIER(:name) {definition} COMMENT :layout LOCATION :folder", args)
 
 
@@ -131,19 +138,17 @@ class Table:
 
     def layout(self) -> Layout:
         """How the current edition was written."""
-        return Layout(*json.loads(files.read_text(self.spark, f"{self.current_folder()}/_layout")))
+        stored = files.read_text(self.spark, f"{self.current_folder()}/_layout")
+        *fields, buckets = json.loads(stored)
+        return Layout(*fields, buckets and Buckets(*buckets))
 
     def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        bucket_by: Sequence[str] = (),
-        buckets: int = 0,
+        self, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None
     ) -> None:
         """Create the table, or replace all its rows. Partition columns come last."""
         data_columns = [name for name in rows.columns if name not in partition_by]
         columns = rows.select(*data_columns, *partition_by).schema.toNullable().toDDL()
-        layout = Layout(columns, self.file_format, partition_by, bucket_by, buckets)
+        layout = Layout(columns, self.file_format, partition_by, buckets)
         edition = self.edition() + 1
         folder = self._folder(edition)
         layout.write(rows, self.name, folder, **self.options)
