@@ -1,15 +1,21 @@
 """Benchmark passages in documents, by SimHash windows, a Hamming index and exact verification.
 
-A window is a run of as many words as some benchmark item has, at any offset, or all of a shorter
-text. It matches an item of its size if their SimHash fingerprints are within a radius and their
-weighted shingles are similar enough. Case, punctuation and spacing are ignored. Everything runs as
-DataFrame operations.
+A window is a run of as many words as some benchmark item has, at any offset; it may hang over the
+ends of its text. It matches an item of its size if their SimHash fingerprints are within a radius
+and their weighted shingles are similar enough. Case, punctuation and spacing are ignored.
+Everything runs as DataFrame operations.
+
+Windows and items have a fingerprint for each third, and one near third makes a candidate. A single
+fingerprint of a cut item lies so far from the item's that no index could tell it from a stranger's.
+But any two thirds of an item in a row hold one third whole, and scattered edits leave one nearly
+so. The radius can therefore be small and the blocks of the index wide.
 
 A corpus has one window per word and item size, far too many to fingerprint. A window is therefore
 passed over when it holds too few benchmark shingles to verify against any item of its size. That
 bound is exact, so the matches are those of the search over all windows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -21,7 +27,7 @@ from quotemill.llm.columns import packed, text_digest, unpacked, whole_text
 from quotemill.operators.joins import broadcast_if_few, lookup_table
 from quotemill.session import checkpointed
 
-_BITS = 64
+_PARTS = 3
 _WINDOW_KEY = ["digest", "size", "start"]
 # Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
 _UNSPACED = (
@@ -35,19 +41,28 @@ class Matching:
     """When a window counts as a copy of an item.
 
     Similarity is the Jaccard share of distinct shingles, each weighed by its characters, so that
-    runs of short function words count for little. ``radius`` must suit ``min_similarity``: a
-    window at 0.5 shares about two thirds of an item's words, and so lies about 17 bits from it.
-    ``blocks`` only trades index size for selectivity.
+    runs of short function words count for little. A fingerprint has ``blocks`` of ``block_bits``.
+    ``radius`` must suit ``min_similarity``: at 0.5, scattered edits have replaced a ninth of the
+    words, which turns about 8 of 54 bits. With the defaults an item takes 1,548 rows of the index,
+    and meets 0.6% of the unrelated windows of its size there.
     """
 
     shingle_words: int = 3
     min_similarity: float = 0.5
-    radius: int = 23
-    blocks: int = 8
+    radius: int = 8
+    blocks: int = 3
+    block_bits: int = 18
 
     def __post_init__(self) -> None:
-        if self.blocks < 2 or _BITS % self.blocks or not 0 < self.min_similarity <= 1:
-            raise ValueError("Blocks must divide 64, and the similarity lie above 0 and up to 1.")
+        if self.blocks < 2 or not 0 < self.bits <= 64:
+            raise ValueError("A fingerprint has two blocks or more, and at most 64 bits.")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("The similarity must lie above 0 and up to 1.")
+
+    @property
+    def bits(self) -> int:
+        """The length of a fingerprint."""
+        return self.blocks * self.block_bits
 
 
 def flag_contamination(
@@ -55,9 +70,11 @@ def flag_contamination(
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``, against a ``benchmark`` of ``item_id`` and ``text``.
 
-    ``matches`` has one entry per item found, in id order: the ``item_id``, the ``similarity`` and
-    Hamming ``distance`` of its best window, and that window's ``start`` in words. Of tied windows
-    the first counts. Null, blank and unmatched texts have no entries; so has every text if the
+    ``matches`` has one entry per item found, in id order: the ``item_id``, the ``similarity`` of
+    its best window, the Hamming ``distance`` of their nearest third, and the ``start`` of the
+    window's words in the text. Of tied windows the first counts, and then the nearest.
+
+    Null, blank and unmatched texts have no entries, and neither has any other text if the
     benchmark is empty. An item shorter than a shingle matches wherever its words occur in a row,
     one without words matches nothing, and items that share an id, null too, count as one. Equal
     texts are searched once, and all their rows get the result. Texts of any length are searched
@@ -93,14 +110,14 @@ def plain_words() -> Column:
     return F.array_remove(F.split(F.upper(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def simhash(rows: DataFrame, keys: list[str]) -> DataFrame:
+def simhash(rows: DataFrame, keys: list[str], n_bits: int) -> DataFrame:
     """The ``fingerprint`` of ``words`` per key: each distinct word votes with its length."""
     word = F.explode(F.array_distinct("words")).alias("word")
     votes = rows.select(*keys, word).select(
         *keys, F.xxhash64("word").alias("hash"), F.length("word").alias("weight")
     )
-    ayes = (f"sum(weight * getbit(hash, {bit})) AS ayes_{bit}" for bit in range(_BITS))
-    bits = (f"shiftleft(bigint(2 * ayes_{bit} > total), {bit})" for bit in range(_BITS))
+    ayes = (f"sum(weight * getbit(hash, {bit})) AS ayes_{bit}" for bit in range(n_bits))
+    bits = (f"shiftleft(bigint(2 * ayes_{bit} > total), {bit})" for bit in range(n_bits))
     return (
         votes.groupBy(*keys)
         .agg(F.sum("weight").alias("total"), *map(F.expr, ayes))
@@ -108,26 +125,23 @@ def simhash(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def within_radius(probes: DataFrame, indexed: DataFrame, matching: Matching) -> DataFrame:
-    """Pair rows of equal ``size`` and near ``fingerprint``, and give their ``distance``.
+def index_meetings(
+    probes: DataFrame, indexed: DataFrame, matching: Matching, keys: Sequence[str] = ("size",)
+) -> DataFrame:
+    """Pair rows of equal ``keys`` at every ``block`` in which their ``fingerprint`` is near.
 
     This is multi-index hashing (Norouzi, Punjani and Fleet, 2012). Fingerprints within the radius
     differ by at most ``radius // blocks`` bits in some block, so the index lists every block of
-    ``indexed`` with all such variants. A pair is kept only at the first block that finds it.
+    ``indexed`` with all such variants. ``differing`` has the bits in which a pair differs.
     """
-    width, flips = _BITS // matching.blocks, matching.radius // matching.blocks
     masks = [
         sum(1 << bit for bit in bits)
-        for count in range(flips + 1)
-        for bits in combinations(range(width), count)
+        for count in range(matching.radius // matching.blocks + 1)
+        for bits in combinations(range(matching.block_bits), count)
     ]
 
-    def blocks_of(value: Column) -> list[Column]:
-        shifted = (F.shiftrightunsigned(value, at) for at in range(0, _BITS, width))
-        return [block.bitwiseAND((1 << width) - 1) for block in shifted]
-
     def by_block(rows: DataFrame) -> DataFrame:
-        blocks = F.posexplode(F.array(*blocks_of(F.col("fingerprint"))))
+        blocks = F.posexplode(F.array(*_blocks_of(F.col("fingerprint"), matching)))
         return rows.select("*", blocks.alias("block", "value"))
 
     index = (
@@ -135,20 +149,52 @@ def within_radius(probes: DataFrame, indexed: DataFrame, matching: Matching) ->
         .withColumn("mask", F.explode(F.lit(masks)))
         .withColumn("value", F.col("value").bitwiseXOR(F.col("mask")))
         .withColumnRenamed("fingerprint", "indexed")
-    )
-    differing = F.col("fingerprint").bitwiseXOR(F.col("indexed"))
-    first_block = F.coalesce(
-        *(F.when(F.bit_count(part) <= flips, n) for n, part in enumerate(blocks_of(differing)))
+        .drop("mask")
     )
     return (
         by_block(probes)
-        .join(lookup_table(index), ["size", "block", "value"])
-        .withColumn("distance", F.bit_count(differing))
-        .where((F.col("distance") <= matching.radius) & (F.col("block") == first_block))
-        .drop("block", "value", "mask", "fingerprint", "indexed")
+        .join(lookup_table(index), [*keys, "block", "value"])
+        .withColumn("differing", F.col("fingerprint").bitwiseXOR(F.col("indexed")))
+        .drop("value", "fingerprint", "indexed")
+    )
+
+
+def within_radius(
+    probes: DataFrame, indexed: DataFrame, matching: Matching, keys: Sequence[str] = ("size",)
+) -> DataFrame:
+    """Pair rows of equal ``keys`` and near ``fingerprint``, and give their ``distance``.
+
+    Every pair within the radius is found once, at the first of its :func:`index_meetings`.
+    """
+    flips, blocks = matching.radius // matching.blocks, _blocks_of(F.col("differing"), matching)
+    first = F.coalesce(*(F.when(F.bit_count(own) <= flips, n) for n, own in enumerate(blocks)))
+    return (
+        index_meetings(probes, indexed, matching, keys)
+        .withColumn("distance", F.bit_count("differing"))
+        .where((F.col("distance") <= matching.radius) & (F.col("block") == first))
+        .drop("block", "differing")
     )
 
 
+def _blocks_of(value: Column, matching: Matching) -> list[Column]:
+    shifts = range(0, matching.bits, matching.block_bits)
+    return [F.shiftrightunsigned(value, at).bitwiseAND(2**matching.block_bits - 1) for at in shifts]
+
+
+def _words_between(first: Column, stop: Column) -> Column:
+    """Those of the ``words`` from ``first`` up to ``stop`` that exist."""
+    first, stop = (F.greatest(place, F.lit(0)).cast("int") for place in (first, stop))
+    return F.slice("words", first + 1, stop - first)
+
+
+def _fingerprints(windows: DataFrame, keys: list[str], matching: Matching) -> DataFrame:
+    """The ``fingerprint`` of each ``part`` of the ``size`` words from ``start`` that has any."""
+    first, stop = (F.expr(f"start + (part + {step}) * size div {_PARTS}") for step in (0, 1))
+    parts = windows.withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
+    parts = parts.withColumn("words", _words_between(first, stop))
+    return simhash(parts, [*keys, "part"], matching.bits)
+
+
 def _shingle_at(start: Column, width: int) -> list[Column]:
     return [F.col("words")[start + offset] for offset in range(width)]
 
@@ -197,7 +243,7 @@ def _promising_windows(texts: DataFrame, items: DataFrame, matching: Matching) -
 
     same_size = Window.partitionBy("digest", "size")
     ahead = F.sum("weight").over(same_size.orderBy(at / F.col("size")).rangeBetween(0, 1))
-    after_last_hit = F.lag(at + 1, 1, 0).over(same_size.orderBy(at / F.col("size")))
+    after_last_hit = F.lag(at + 1).over(same_size.orderBy(at / F.col("size")))
     earliest = F.greatest(after_last_hit, at + own_width - F.col("size"))
     return (
         hits.withColumns({"ahead": ahead, "earliest": earliest})
@@ -226,19 +272,19 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         .select("digest", plain_words().alias("words"))
     )
 
-    def with_words(rows: DataFrame) -> DataFrame:
-        inside = F.col("start") <= F.greatest(F.size("words") - F.col("size"), F.lit(0))
-        cut = F.slice("words", F.col("start") + 1, F.col("size"))
-        return rows.join(suspects, "digest").where(inside).withColumn("words", cut)
-
     candidates = within_radius(
-        simhash(with_words(windows), _WINDOW_KEY), simhash(items, ["item", "size"]), matching
+        _fingerprints(windows.join(suspects, "digest"), _WINDOW_KEY, matching),
+        _fingerprints(items.withColumn("start", F.lit(0)), ["item", "size"], matching),
+        matching,
+        ["size", "part"],
     )
-    own, wanted = F.col("own"), F.col("shingles")
+    own, wanted, start = F.col("own"), F.col("shingles"), F.col("start")
     shared = _weight(F.array_intersect(own, wanted))
     best = F.min(F.struct((-F.col("similarity")).alias("loss"), "start", "distance"))
     return checkpointed(
-        with_words(candidates)
+        candidates.join(suspects, "digest")
+        .withColumn("words", _words_between(start, start + F.col("size")))
+        .withColumn("start", F.greatest(start, F.lit(0)))
         .select("digest", "start", "item", "distance", _shingles(width).alias("own"))
         .join(items.select("item", "item_id", "shingles"), "item")
         .withColumn("similarity", shared / _weight(F.array_union(own, wanted)))

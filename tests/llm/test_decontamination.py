@@ -10,6 +10,7 @@ from quotemill.llm.decontamination import (
     Matching,
     drop_contaminated,
     flag_contamination,
+    index_meetings,
     within_radius,
 )
 from tests.builders import frame, rows_of
@@ -27,6 +28,25 @@ def plain(text):
     return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").upper())
 
 
+def weight(shingles):
+    return sum(len(word) + 1 for shingle in shingles for word in shingle)
+
+
+def shingles(words):
+    return set(zip(words, words[1:], words[2:])) or {tuple(words)}
+
+
+def similarities(words, item):
+    wanted = shingles(item)
+    for start in range(1 - len(item), len(words)):
+        own = shingles(words[max(start, 0) : start + len(item)])
+        yield start, weight(own & wanted) / weight(own | wanted)
+
+
+def verifies(text, item):
+    return any(share >= 0.5 for _, share in similarities(plain(text), plain(item)))
+
+
 def brute_force(spark, texts, items, matching):
     vocabulary = [(word,) for word in {w for text in texts + items for w in plain(text)}]
     hashed = spark.createDataFrame(vocabulary, "word string").select("word", F.xxhash64("word"))
@@ -36,29 +56,25 @@ def brute_force(spark, texts, items, matching):
         def vote(bit):
             return sum(len(word) * (1 if hashes[word] >> bit & 1 else -1) for word in set(words))
 
-        return sum((vote(bit) > 0) << bit for bit in range(64))
-
-    def weight(shingles):
-        return sum(len(word) + 1 for shingle in shingles for word in shingle)
+        return sum((vote(bit) > 0) << bit for bit in range(matching.bits))
 
-    def shingles(words):
-        return set(zip(words, words[1:], words[2:])) or {tuple(words)}
+    def thirds(words, start, size):
+        cuts = [max(start + part * size // 3, 0) for part in range(4)]
+        return [words[first:stop] for first, stop in zip(cuts, cuts[1:])]
 
     def best_window(words, item):
-        wanted, windows = shingles(item), []
-        for start in range(max(len(words) - len(item), 0) + 1):
-            window = words[start : start + len(item)]
-            own = shingles(window)
-            similarity = weight(own & wanted) / weight(own | wanted)
+        windows = []
+        for start, similarity in similarities(words, item):
             if similarity >= matching.min_similarity:
-                distance = (fingerprint(window) ^ fingerprint(item)).bit_count()
+                pairs = zip(thirds(words, start, len(item)), thirds(item, 0, len(item)))
+                distance = min((fingerprint(a) ^ fingerprint(b)).bit_count() for a, b in pairs if a)
                 if distance <= matching.radius:
-                    windows.append((similarity, -start, distance))
+                    windows.append((similarity, -max(start, 0), -distance))
         return max(windows, default=None)
 
     return [
         [
-            (number, best[0], best[2], -best[1])
+            (number, best[0], -best[2], -best[1])
             for number, item in enumerate(items)
             if plain(item) and (best := best_window(plain(text), plain(item)))
         ]
@@ -66,7 +82,7 @@ def brute_force(spark, texts, items, matching):
     ]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(3, 0.3, 9, 4)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(3, 0.3, 9, 4, 16)])
 def test_against_brute_force(spark, matching):
     items = [prose(n, size) for n, size in enumerate([3, 12, 30, 30, 55])]
     items += ["Große Straße, kleine Gasse", "too short", None, "Quux!", CHINESE, "?!"]
@@ -89,11 +105,11 @@ def test_against_brute_force(spark, matching):
     assert found == [[6], [6, 8], [], [9], []]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(radius=7, blocks=4)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=7, blocks=4, block_bits=16)])
 def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, matching):
-    chance = random.Random(0)
-    flipped = [sum(1 << bit for bit in chance.sample(range(64), n % 28)) for n in range(400)]
-    flipped.append(sum(1 << (n * 64 // matching.radius) for n in range(matching.radius)))
+    chance, n_bits = random.Random(0), matching.bits
+    flipped = [sum(1 << bit for bit in chance.sample(range(n_bits), n % 28)) for n in range(400)]
+    flipped.append(sum(1 << (n * n_bits // matching.radius) for n in range(matching.radius)))
     signed = [(n, 9, (bits ^ 12345) - ((bits >> 63) << 64)) for n, bits in enumerate(flipped)]
     probes = spark.createDataFrame(signed, "probe int, size int, fingerprint bigint")
     indexed = spark.createDataFrame([(9, 12345), (8, 12345)], "size int, fingerprint bigint")
@@ -103,6 +119,42 @@ def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, matching
     ]
 
 
+def test_under_a_hundredth_of_unrelated_pairs_meet_in_the_index(spark):
+    def thirds_of(name, count):
+        rows = spark.range(count).select(F.col("id").alias(name), F.explode(F.lit([0, 1, 2])))
+        return rows.toDF(name, "part").withColumn("fingerprint", F.xxhash64(F.lit(name), "*"))
+
+    met = index_meetings(thirds_of("window", 2_000), thirds_of("item", 50), Matching(), ["part"])
+    assert 0 < met.select("window", "item").distinct().count() < 0.01 * 2_000 * 50
+
+
+def test_the_radius_loses_no_cut_item_and_few_edited_ones(spark):
+    """Recall is measured against the shingle check alone, over every window."""
+    items = [prose(f"item {n}", 20 + n) for n in range(60)]
+
+    def cut(item, first, stop):
+        words = item.split()
+        return " ".join(words[int(first * len(words)) : int(stop * len(words))])
+
+    def within(n, passage):
+        return f"{prose(n, 40)} {passage} {prose(-n, 40)}"
+
+    kinds = {
+        "head": lambda n, item: within(n, cut(item, 0, 0.75)),
+        "middle": lambda n, item: within(n, cut(item, 0.12, 0.87)),
+        "tail that opens a text": lambda n, item: f"{cut(item, 0.3, 1)} {prose(n, 40)}",
+        "text inside the item": lambda n, item: cut(item, 0.2, 0.85),
+        "edited": lambda n, item: within(n, edited(item, n, (20 + n) // 10)),
+    }
+    texts = [make(n, item) for make in kinds.values() for n, item in enumerate(items)]
+    flagged = by_id(flag_contamination(documents(spark, texts), benchmark(spark, enumerate(items))))
+    for number, kind in enumerate(kinds):
+        own = range(number * len(items), (number + 1) * len(items))
+        found = [flagged[n].contaminated for n, item in zip(own, items) if verifies(texts[n], item)]
+        assert len(found) > 40
+        assert sum(found) >= (0.9 if kind == "edited" else 1) * len(found), kind
+
+
 def test_items_cut_off_at_the_end_of_a_text_are_found(spark):
     items = [prose(f"item {n}", 40) for n in range(40)]
     texts = [f"{prose(n, 30)} {' '.join(item.split()[:30])}" for n, item in enumerate(items)]
