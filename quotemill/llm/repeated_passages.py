@@ -52,15 +52,12 @@ def remove_repeated_passages(
     runs = checkpointed(_joined_runs(_search(docs, min_bytes, sizes, _Part.later_copies)))
     n_runs = runs.agg(F.sum(F.size("removed"))).first()[0] or 0
     rows = packed(docs, **_document_key()).join(broadcast_if_few(runs, n_runs), _DOCUMENT, "left")
-    text, touched = F.col("row.text"), F.col("removed").isNotNull()
-    whole_characters = F.transform(
-        "left", lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}"))
-    )
+    text, removed = F.col("row.text"), F.col("removed")
     return unpacked(
-        rows.withColumn("left", F.when(touched, _between(text, F.col("removed")))),
-        text=F.when(touched, F.array_join(whole_characters, "")).otherwise(text),
-        removed=F.coalesce("removed", F.array()),
-        kept_bytes=F.coalesce(F.array_join("left", ""), text, F.lit("")).cast("binary"),
+        rows,
+        text=_without(text, removed, whole_characters=True),
+        removed=F.coalesce(removed, F.array()),
+        kept_bytes=F.coalesce(_without(text, removed), F.lit("")).cast("binary"),
     )
 
 
@@ -237,13 +234,29 @@ def _joined_runs(spans: DataFrame) -> DataFrame:
     )
 
 
-def _between(text: Column, runs: Column) -> Column:
-    """The parts of a text around ``runs`` of its bytes. They may split a character."""
+def _character_edge(data: Column, offset: Column, direction: int) -> Column:
+    """The nearest offset in a direction that does not lie inside a character of UTF-8 bytes."""
+
+    def is_inside(at: Column) -> Column:
+        return F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+    nearby = (offset + direction * step for step in range(4))
+    return F.coalesce(*(F.when(~is_inside(at), at) for at in nearby), offset)
+
+
+def _without(text: Column, runs: Column, whole_characters: bool = False) -> Column:
+    """A text without any ``runs`` of its bytes, and if asked without the characters they split."""
     starts = F.array_prepend(runs["end"], F.lit(0).cast("bigint"))
     ends = F.array_append(runs["start"], F.octet_length(text).cast("bigint"))
 
     def parts_of(data: Column) -> Column:
-        return F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        def part(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _character_edge(data, start, 1), _character_edge(data, end, -1)
+            return F.substring(data, start + 1, end - start).cast("string")
+
+        return F.zip_with(starts, ends, part)
 
     # Bound to a variable, the text is turned into bytes once rather than for every part.
-    return F.transform(F.array(text.cast("binary")), parts_of)[0]
+    parts = F.transform(F.array(text.cast("binary")), parts_of)[0]
+    return F.when(runs.isNull(), text).otherwise(F.array_join(parts, ""))

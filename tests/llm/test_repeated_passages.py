@@ -3,7 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from os.path import commonprefix
 
 import pytest
@@ -89,6 +89,18 @@ def test_edges_and_odd_rows(spark):
         remove_repeated_passages(documents(spark, []), 0)
 
 
+def test_only_the_characters_that_a_cut_splits_leave_the_text(spark):
+    """The replacement characters are made up: they stand for text that was garbled earlier."""
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aéèĩ€₭😀😁\ufffd", k=12)) for _ in range(60)]
+    rows = assert_like_brute_force(spark, texts, range(len(texts)), 7)
+    for text, row in zip(texts, rows):
+        gone = {at for start, end in row.removed for at in range(start, end)}
+        edges = pairwise(accumulate((len(letter.encode()) for letter in text), initial=0))
+        assert row.text == "".join(c for c, own in zip(text, edges) if gone.isdisjoint(range(*own)))
+    assert sum(len(row.text.encode()) < len(row.kept_bytes) for row in rows) > 10
+
+
 def test_crowded_origins_are_dealt_over_small_parts_and_lose_nothing(spark, monkeypatch):
     chance, original, largest = random.Random(0), prose("original", 40), []
     texts = [edited(original, n % 50, n % 3) for n in range(120)] + ["ab" * 2_000] * 2
