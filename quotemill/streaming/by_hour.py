@@ -20,6 +20,12 @@ def _timed(feed: DataFrame) -> DataFrame:
     return timed.withColumn("hour", intraday.hour_number("bar_time"))
 
 
+def _by_hour(rows: DataFrame, n_hours: int) -> DataFrame:
+    """Gather each hour for writing. A backlog is dealt over all cores, however small its hours."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "hour") if n_hours > cores else rows.hint("rebalance", "hour")
+
+
 def _logged_with(table: Table, rows: DataFrame, micro_batch: int, hours: set[int]) -> DataFrame:
     """Add a micro-batch to a table's log of bar versions, and return all those of some hours."""
     versions = DatedFolder(table.spark, f"{table.location}_versions", _VERSIONS)
@@ -48,8 +54,8 @@ def maintain_by_hour(
         touched = {hour - back for hour in arrived for back in range(hours_back + 1)}
         needed = {hour + ahead for hour in touched for ahead in range(hours_back + 1)}
         derived = derive(_logged_with(table, rows, micro_batch, needed))
-        renewed = derived.where(F.col("hour").isin(list(touched))).hint("rebalance", "hour")
-        table.replace_partitions(renewed, ["hour"])
+        renewed = derived.where(F.col("hour").isin(list(touched)))
+        table.replace_partitions(_by_hour(renewed, len(touched)), ["hour"])
 
     run.process(_timed(feed), refresh)
 
@@ -72,7 +78,7 @@ def maintain_daily_bars(
             rows, F.collect_set("hour"), F.collect_set(partition)
         )
         derived = intraday.hourly_bars(_logged_with(table, rows, micro_batch, {*hours}))
-        renewed = checkpointed(derived.hint("rebalance", "hour"))
+        renewed = checkpointed(_by_hour(derived, len(hours)))
         hourly.replace_hours(renewed)
         days = {intraday.day_of_hour(hour) for hour in hours}
         others = {hour for day in days for hour in intraday.hours_of_day(day)} - {*hours}
