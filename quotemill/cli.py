@@ -14,16 +14,17 @@ from quotemill.plans import daily, dimension, facts, feeds, loads, marts, report
 from quotemill.plans.merge import MergedFacts
 from quotemill.plans.sync import sync_flat_folder
 from quotemill.registry import Query, named_queries, named_reports, with_settings
+from quotemill.schemas import HISTORICAL, INCREMENTAL
 from quotemill.session import build_session
 from quotemill.sources.datasets import read_files, read_folder, stream_files
 from quotemill.sources.feeds import LINE_PARSERS, read_feed_files
-from quotemill.sources.landing import HISTORICAL, INCREMENTAL, Batch, Landing
+from quotemill.sources.landing import Batch, Landing
 from quotemill.sources.panels import panel_lines, read_panel_lines
 from quotemill.sources.provider import Provider
 from quotemill.sources.tables import Table, Warehouse
 from quotemill.streaming import boards, by_hour, records
 from quotemill.streaming.refresh import refresh_on_arrival
-from quotemill.streaming.sinks import StreamRun
+from quotemill.streaming.sinks import SWEEP_SECONDS, StreamRun
 
 FEED_TABLES = {
     "daily-bars": by_hour.maintain_daily_bars,
@@ -75,6 +76,11 @@ _OPTIONS = {
     "target-options": {"default": [], "nargs": "+", "metavar": "KEY=VALUE"},
     "checkpoint": {"required": True, "help": "where the stream keeps its progress"},
     "interval": {"help": "keep running, such as '1 minute'; by default stop when all is handled"},
+    "sweep-seconds": {
+        "type": int,
+        "default": SWEEP_SECONDS,
+        "help": "with --interval, how often a watcher looks for deleted and overwritten files",
+    },
     "data": {"required": True, "help": "folder with the input tables as NAME.parquet"},
     "name": {"required": True, "help": "as shown by list-queries"},
     "reports": {"required": True, "nargs": "+", "metavar": "NAME", "help": "see list-queries"},
@@ -87,7 +93,7 @@ _LOAD = ("provider", "universe", "format", "wide", "tickers", "run-date", *_LAND
 _WAREHOUSE = ("warehouse", "database")
 _TABLES = (*_WAREHOUSE, "facts", "dimension", "mart")
 _TARGET = ("target", "target-format", "target-options")
-_STREAM = ("checkpoint", "interval")
+_STREAM = ("checkpoint", "interval", "sweep-seconds")
 _QUERY_SETTINGS = ("run-date?", "report-date", "benchmark")
 
 
@@ -133,7 +139,7 @@ class Job:
 
     @property
     def stream_run(self) -> StreamRun:
-        return StreamRun(self.args.checkpoint, self.args.interval)
+        return StreamRun(self.args.checkpoint, self.args.interval, self.args.sweep_seconds)
 
     @property
     def live_feed(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Which landed loads a derived table holds, so that a job takes in only what has changed."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +12,8 @@ from quotemill.session import checkpointed, checkpointed_with
 from quotemill.sources.landing import Batch, Landing, in_batches
 from quotemill.sources.tables import Table
 
+PARTS_PER_TASK = 1_000_000
+
 
 def ledger_of(table: Table) -> Table:
     """The :meth:`Landing.parts` that a table has seen, each with whether it ``is_held``."""
@@ -29,6 +32,7 @@ class Intake:
     landing: Landing
     table: Table
     parts: DataFrame
+    n_parts: int
     is_first: bool
     added: list[Batch]
     lost: list[Batch]
@@ -62,15 +66,17 @@ class Intake:
         was_held, is_held, is_visible = F.col("was_held"), F.col("is_held"), F.col("is_visible")
         is_due = F.lit(True) if through is None else F.col("ingestion_date") <= through
         is_known = F.coalesce(F.array_contains("versions", F.col("version")), F.lit(False))
-        parts, (*batches, files_differ) = checkpointed_with(
+        parts, (n_parts, *batches, files_differ) = checkpointed_with(
             compared.fillna(False).withColumn("is_held", is_visible & (was_held | is_due)),
+            F.count("version"),
             _batches_where(is_held & ~was_held),
             _batches_where(was_held & ~is_held),
             _batches_where(is_visible & ~is_held),
             F.bool_or(~is_known),
         )
         lists = (sorted(Batch(*batch) for batch in own) for own in batches)
-        return cls(landing, table, parts, known is None, *lists, bool(files_differ))
+        present = parts.where(F.col("version").isNotNull())
+        return cls(landing, table, present, n_parts, known is None, *lists, bool(files_differ))
 
     @property
     def lost_days(self) -> list[date]:
@@ -87,12 +93,13 @@ class Intake:
 
     def all_rows(self) -> DataFrame:
         """All landed rows that the table is to hold."""
-        return self.landing.read().where(~in_batches(self.waiting))
+        return self.landing.read(self.parts).where(~in_batches(self.waiting))
 
     def record(self) -> None:
         """Note that the table now holds what it should. Until then, a stopped job starts over."""
-        present = self.parts.where(F.col("version").isNotNull())
-        ledger_of(self.table).replace(present.drop("part", "was_held", "versions").coalesce(1))
+        entries = self.parts.drop("part", "was_held", "versions")
+        n_tasks = max(math.ceil(self.n_parts / PARTS_PER_TASK), 1)
+        ledger_of(self.table).replace(entries.coalesce(n_tasks))
 
 
 def _batches_where(condition: Column) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS
 from quotemill.operators import ingest
 from quotemill.operators.joins import broadcast_if_few
+from quotemill.schemas import HISTORICAL, INCREMENTAL
 from quotemill.session import checkpointed
-from quotemill.sources.landing import HISTORICAL, INCREMENTAL, Batch, Landing
+from quotemill.sources.landing import Batch, Landing
 from quotemill.sources.panels import unpivot_panels
 from quotemill.sources.provider import Provider
 

@@ -10,8 +10,9 @@ from quotemill.functions import days, tickers, values
 from quotemill.operators import bars, indicators, ingest, marts
 from quotemill.operators.joins import lookup_table
 from quotemill.plans import loads
+from quotemill.schemas import INCREMENTAL
 from quotemill.sources.datasets import read_table, table_path
-from quotemill.sources.landing import INCREMENTAL, Landing
+from quotemill.sources.landing import Landing
 from quotemill.sources.panels import header_columns, panel_lines
 from quotemill.sources.provider import Provider
 from quotemill.sources.tables import Warehouse

@@ -10,7 +10,7 @@ from quotemill.functions.values import has_number, or_zero
 from quotemill.operators.bars import BAR_KEY, with_close, with_date_and_close
 from quotemill.operators.ingest import listed_classes
 from quotemill.operators.totals import with_totals
-from quotemill.sources.landing import INCREMENTAL
+from quotemill.schemas import INCREMENTAL
 
 # A stored close may differ from the provider's by this share before it counts as drifted.
 DRIFT_TOLERANCE = 0.001

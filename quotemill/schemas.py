@@ -4,6 +4,8 @@ PRICE_COLUMNS = ("open", "high", "low", "close")
 VALUE_COLUMNS = (*PRICE_COLUMNS, "volume")
 BAR_COLUMNS = ("date", *VALUE_COLUMNS, "ticker", "asset_class")
 BATCH_COLUMNS = ("ingestion_date", "load_kind")
+# The two values of ``load_kind``: a backfill and a daily load.
+HISTORICAL, INCREMENTAL = "historical", "incremental"
 RAW_COLUMNS = (*BAR_COLUMNS, *BATCH_COLUMNS)
 INDICATOR_COLUMNS = ("daily_return", "ma_7", "ma_30", "volatility_30d")
 FACT_COLUMNS = (*BAR_COLUMNS, *INDICATOR_COLUMNS)

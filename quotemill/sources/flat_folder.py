@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.days import to_day
 from quotemill.operators.ingest import coerce_landing_types
-from quotemill.sources.landing import HISTORICAL, INCREMENTAL
-from quotemill.sources.raw_folder import RawFolder
+from quotemill.sources.raw_folder import RawFolder, kind_by_name
 
-_LOAD_FILE = r"/(historical_)?(\d{4}-\d\d-\d\d)[^/]*\.parquet(?:[._-]?\d+|/[^/]+)?$"
+_LOAD_FILE = r"/(?:historical_)?(\d{4}-\d\d-\d\d)[^/]*\.parquet(?:[._-]?\d+|/[^/]+)?$"
 
 
 class FlatFolder(RawFolder):
@@ -25,11 +24,8 @@ class FlatFolder(RawFolder):
         return super()._described(listing).where(F.col("file").rlike(_LOAD_FILE))
 
     def _scan(self, layout: str, encoding: str, paths: Sequence[str]) -> DataFrame:
-        prefix, day = (F.regexp_extract("file", _LOAD_FILE, group) for group in (1, 2))
+        day = to_day(F.regexp_extract("file", _LOAD_FILE, 1))
         rows = super()._scan(layout, encoding, paths).where(F.col("file").rlike(_LOAD_FILE))
         return coerce_landing_types(rows).withColumns(
-            {
-                "ingestion_date": F.coalesce("ingestion_date", to_day(day)),
-                "load_kind": F.when(prefix == "", INCREMENTAL).otherwise(HISTORICAL),
-            }
+            {"ingestion_date": F.coalesce("ingestion_date", day), "load_kind": kind_by_name()}
         )

@@ -44,20 +44,26 @@ def read_dated_parquet(
     return rows
 
 
-def with_date_encoding(listed: DataFrame, root: str) -> DataFrame:
+def with_date_encoding(listed: DataFrame, root: str, max_named: int) -> DataFrame:
     """Fill in the ``encoding`` of each listed ``path`` under ``root`` where it is null.
 
     Tasks read the footers of those files. In a store that only Spark can open, Spark has to read
-    each such file whole to hand its footer over, and the file must be under 2 GB.
+    each such file whole to hand its footer over, and the file must be under 2 GB. Up to
+    ``max_named`` files are named for that; more are picked from the folder by their sizes.
     """
     is_unread = F.col("encoding").isNull()
     if opener := _arrow_opener(root):
         found = _encodings_by(opener)(F.when(is_unread, F.col("path")))
         return listed.withColumn("encoding", F.coalesce("encoding", found))
-    paths = [files.literal(path) for (path,) in listed.where(is_unread).select("path").collect()]
+    unread, reader = listed.where(is_unread), listed.sparkSession.read.format("binaryFile")
+    paths = [files.literal(path) for (path,) in unread.select("path").take(max_named + 1)]
     if not paths:
         return listed
-    contents = listed.sparkSession.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    if len(paths) <= max_named:
+        contents = reader.load(paths, recursiveFileLookup=True)
+    else:
+        may_be_unread = F.col("length").between(*unread.agg(F.min("size"), F.max("size")).first())
+        contents = reader.load(root, recursiveFileLookup=True).where(may_be_unread)
     found = contents.select("path", _encodings_by(pa.BufferReader)(_footer()).alias("found"))
     filled = listed.join(found, "path", "left")
     return filled.withColumn("encoding", F.coalesce("encoding", "found")).drop("found")

@@ -19,9 +19,6 @@ from quotemill.session import local_table, scratch_folder
 from quotemill.sources import files
 from quotemill.sources.raw_folder import LOAD_PREFIX, RawFolder, is_own
 
-HISTORICAL = "historical"
-INCREMENTAL = "incremental"
-
 JOURNAL = (
     "load_kind string, ingestion_date date, ticker string, outcome string, asset_class string, "
     "provider_rows bigint"
@@ -91,9 +88,14 @@ class Landing:
         """Land rows under a new load id. Their batches are replaced and all others left alone."""
         _write_batches(rows.select(*RAW_COLUMNS), self.folder)
 
-    def read(self) -> DataFrame:
-        """All landed rows."""
-        scans = (source.read().where(self._is_visible(source)) for source in self._sources())
+    def read(self, parts: DataFrame | None = None) -> DataFrame:
+        """All landed rows. Given all the :meth:`parts`, no file is opened to plan the read."""
+        scans = (
+            source.read(None if parts is None else self._share_of(source, parts)).where(
+                self._is_visible(source)
+            )
+            for source in self._sources()
+        )
         return reduce(DataFrame.union, scans).select(*RAW_COLUMNS)
 
     def read_batches(self, batches: Collection[Batch]) -> DataFrame:
@@ -121,7 +123,7 @@ class Landing:
     def read_parts(self, parts: DataFrame, batches: Collection[Batch]) -> DataFrame:
         """The rows of some ``batches`` in the files of some :meth:`parts`. No other is listed."""
         scans = (
-            source.read_files(parts.where(F.col("is_archived") == (source is self._archive))).where(
+            source.read_files(self._share_of(source, parts)).where(
                 in_batches(batches) & self._is_visible(source)
             )
             for source in self._sources()
@@ -190,6 +192,9 @@ class Landing:
             return [self._current]
         return [self._archive, self._current] if self._current.exists() else [self._archive]
 
+    def _share_of(self, source: RawFolder, parts: DataFrame) -> DataFrame:
+        return parts.where(F.col("is_archived") == (source is self._archive))
+
     def _records(self, name: str) -> str:
         """Spark's readers pass over a folder whose name begins with an underscore."""
         return f"{self.folder}/_records/{name}"

@@ -3,7 +3,8 @@
 Spark lists the files as a DataFrame, and all that is asked about them is answered in tasks. A file
 that a load of this library wrote is *own*: its path tells its batch and its load id, so it is never
 opened for that, and it stays the same file when its folder is copied. A file of another writer is
-opened once to see how it stores ``date``, and is known by a checksum of its rows.
+opened once to see how it stores ``date``, and is known by a checksum of its rows. If it has no
+``load_kind``, it is a backfill when it is named ``historical_DAY.parquet`` and else a daily load.
 """
 
 from collections import defaultdict
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.schemas import BATCH_COLUMNS, RAW_COLUMNS, RAW_PRICES
+from quotemill.schemas import BATCH_COLUMNS, HISTORICAL, INCREMENTAL, RAW_COLUMNS, RAW_PRICES
 from quotemill.session import checkpointed, checkpointed_with, local_table
 from quotemill.sources import files
 from quotemill.sources.datasets import file_stream
@@ -27,6 +28,7 @@ MAX_NAMED_PATHS = 1_000
 
 _OWN_FILE = rf"ingestion_date=([\d-]+)/load_kind=(\w+)/{LOAD_PREFIX}[0-9a-f]{{32}}-[^/]+$"
 _OWN_ENCODING = "own"
+_BACKFILL_FILE = r"/historical_\d{4}-\d\d-\d\d[^/]*\.parquet"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
 _CHECKSUMS = (
@@ -39,6 +41,20 @@ def is_own() -> Column:
     return F.col("file").rlike(_OWN_FILE)
 
 
+def kind_by_name() -> Column:
+    """The kind of load that the name of another writer's ``file`` stands for."""
+    return F.when(F.col("file").rlike(_BACKFILL_FILE), HISTORICAL).otherwise(INCREMENTAL)
+
+
+def _shape() -> Column:
+    """Files of one shape can be read by one scan."""
+    return F.array("layout", "encoding")
+
+
+def _parent_folder() -> Column:
+    return F.regexp_replace("path", "/[^/]*$", "")
+
+
 def _checksum() -> Column:
     """Aggregate: the sum of the rows' hashes, whatever their order and their files."""
     # A hash passes over nulls, so their places are hashed too.
@@ -72,21 +88,23 @@ class RawFolder:
         # As a glob, the path may be a single file or may not exist yet.
         return self._described(reader.load(f"{parent}/{{{name}}}", "binaryFile"))
 
-    def read(self) -> DataFrame:
-        """All rows. Files that are all alike are one scan of the folder, which names none of them.
+    def read(self, listed: DataFrame | None = None) -> DataFrame:
+        """All rows. A folder whose files are all alike is scanned without naming any of them.
 
-        Encodings are remembered, so a later read opens only the footers of new files.
+        Encodings are remembered, so a later read opens only the footers of new files. Given all
+        files already ``listed`` with their ``encoding``, it opens none.
         """
-        listed = self.listing()
-        if listed.where(~is_own()).isEmpty():
-            return self._scan("/".join(BATCH_COLUMNS), _OWN_ENCODING, [self.path])
-        listed, (shapes,) = checkpointed_with(
-            self._with_encoding(listed), F.collect_set(F.array("layout", "encoding"))
-        )
-        self._encodings = listed.select("version", "encoding")
+        all_shapes = F.collect_set(_shape())
+        if listed is not None:
+            (shapes,) = listed.agg(all_shapes).first()
+        elif (listed := self.listing()).where(~is_own()).isEmpty():
+            shapes = [("/".join(BATCH_COLUMNS), _OWN_ENCODING)]
+        else:
+            listed, (shapes,) = checkpointed_with(self._with_encoding(listed), all_shapes)
+            self._encodings = listed.select("version", "encoding")
         if len(shapes) == 1:
             return self._scan(*shapes[0], [self.path])
-        return self._scan_each(self._paths_of(listed).collect())
+        return self._scan_each(self._highest_paths(listed).collect())
 
     def read_files(self, listed: DataFrame) -> DataFrame:
         """The rows of some listed files whose ``encoding`` is known. The folder is not listed."""
@@ -150,13 +168,30 @@ class RawFolder:
         if self._encodings is not None:
             listed = listed.join(self._encodings, "version", "left")
             encoding = encoding.otherwise(F.col("encoding"))
-        return with_date_encoding(listed.withColumn("encoding", encoding), self.path)
+        listed = listed.withColumn("encoding", encoding)
+        return with_date_encoding(listed, self.path, MAX_NAMED_PATHS)
 
     def _paths_of(self, listed: DataFrame) -> DataFrame:
         """What to give the scans: for own files, just the folder of their batch."""
-        path = F.when(is_own(), F.regexp_replace("path", "/[^/]*$", "")).otherwise(F.col("path"))
+        path = F.when(is_own(), _parent_folder()).otherwise(F.col("path"))
         return listed.select("layout", "encoding", path).distinct()
 
+    def _highest_paths(self, listed: DataFrame) -> DataFrame:
+        """The fewest paths that cover a whole listing, each with only files of one shape below."""
+        names = F.split(F.replace("path", F.lit(f"{self.path}/")), "/")
+        upwards = F.transform(
+            names, lambda _, depth: F.concat_ws("/", F.lit(self.path), F.slice(names, 1, depth + 1))
+        )
+        uniform = (
+            listed.select(F.explode(upwards).alias("path"), _shape().alias("shape"))
+            .groupBy("path")
+            .agg(F.collect_set("shape").alias("shapes"))
+            .where(F.size("shapes") == 1)
+        )
+        parents, shape = uniform.select(F.col("path").alias("parent")), F.col("shapes")[0]
+        highest = uniform.withColumn("parent", _parent_folder()).join(parents, "parent", "anti")
+        return highest.select(shape[0], shape[1], "path")
+
     def _scan_each(self, paths: Iterable[Row]) -> DataFrame:
         """One scan for each layout and encoding, of its own paths only."""
         by_shape = defaultdict(list)
@@ -169,8 +204,11 @@ class RawFolder:
 
     def _scan(self, layout: str, encoding: str, paths: Sequence[str]) -> DataFrame:
         options = {"basePath": self.path} if layout else {"recursiveFileLookup": "true"}
-        if encoding == _OWN_ENCODING:
+        if are_own := encoding == _OWN_ENCODING:
             encoding, options = "date", options | {"pathGlobFilter": f"{LOAD_PREFIX}*"}
         others = RAW_PRICES.removeprefix("date date, ")
         rows = read_dated_parquet(self.spark, paths, encoding, others, **options)
-        return rows.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("file"))
+        rows = rows.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("file"))
+        if are_own:
+            return rows
+        return rows.withColumn("load_kind", F.coalesce("load_kind", kind_by_name()))

@@ -1,17 +1,21 @@
 """Running a stream, and the folders that its micro-batches write to exactly once."""
 
+import threading
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotemill.session import local_table
 from quotemill.sources import files
 from quotemill.sources.landing import Landing
 
+SWEEP_SECONDS = 900
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -20,35 +24,49 @@ class StreamRun:
     """Where a job keeps its progress, and how it is triggered.
 
     Without an ``interval`` the job handles all waiting files and stops. With one, such as
-    ``"1 minute"``, it keeps running.
+    ``"1 minute"``, it keeps running, and every ``sweep_seconds`` looks for what no stream reports.
     """
 
     checkpoint: str
     interval: str | None = None
+    sweep_seconds: int = SWEEP_SECONDS
 
     def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Give each micro-batch and its number to ``handle``, and wait for the stream's end."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        writer.foreachBatch(handle).start().awaitTermination()
+        self._start(stream, handle).awaitTermination()
 
     def follow(self, landing: Landing, take_in: Callable[[DataFrame | None], None]) -> None:
         """Give ``take_in`` the files of each micro-batch, or None when it must look at all of them.
 
-        A stream knows nothing of the archive or of files that have gone. So all are looked at once
-        in a run, and again after a withdrawal.
+        A stream knows nothing of the archive, or of files that were deleted or overwritten in
+        place. So all are looked at once in a run, after a withdrawal and at every sweep. Calls
+        never overlap, and one that fails ends the stream.
         """
-        withdrawals = landing.withdrawals()
+        withdrawals, in_turn = landing.withdrawals(), threading.Lock()
 
         def handle(arrived: DataFrame, _: int) -> None:
             nonlocal withdrawals
             before, withdrawals = withdrawals, landing.withdrawals()
-            take_in(arrived if withdrawals == before else None)
+            with in_turn:
+                take_in(arrived if withdrawals == before else None)
 
-        if self.interval:
+        if not self.interval:
+            self.process(landing.arrivals(), handle)
             take_in(None)
-        self.process(landing.arrivals(), handle)
+            return
         take_in(None)
+        query = self._start(landing.arrivals(), handle)
+        try:
+            while not query.awaitTermination(self.sweep_seconds):
+                with in_turn:
+                    take_in(None)
+        finally:
+            query.stop()
+
+    def _start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        return writer.foreachBatch(handle).start()
 
 
 def days_in(rows: DataFrame, day: Column | str = "date") -> set[date | None]:

@@ -14,8 +14,8 @@ from quotemill.plans.feeds import ingest_feeds, land_feeds
 from quotemill.plans.marts import Materialization, Model, Target, publish_model
 from quotemill.plans.merge import MergedFacts
 from quotemill.plans.quarantine import QUARANTINED, read_outcome
-from quotemill.schemas import ASSET_UNIVERSE, FEED_LINES, RAW_PRICES, REF_ASSETS
-from quotemill.sources.landing import INCREMENTAL, Batch, Landing
+from quotemill.schemas import ASSET_UNIVERSE, FEED_LINES, INCREMENTAL, RAW_PRICES, REF_ASSETS
+from quotemill.sources.landing import Batch, Landing
 from tests.builders import arrow_table, frame, january, landed, raw_frame, rows_of
 
 JSON_BAR = '{"symbol":"A","date":"2024-01-01","quote":{"close":1%s}}'

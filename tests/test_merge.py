@@ -231,6 +231,25 @@ def test_a_copied_and_touched_landing_folder_merges_nothing(spark, merged, tmp_p
     assert merged.table.version() == version
 
 
+def test_files_without_a_load_kind_are_merged_overwritten_and_withdrawn(landing, warehouse):
+    def deliver(name, *records):
+        columns = RAW_PRICES.replace(", load_kind string", "")
+        write_parquet(f"{landing.folder}/{name}.parquet", columns, records)
+        return merged.merge_new_loads()
+
+    os.mkdir(landing.folder)
+    merged, day = MergedFacts(landing, FactTable(warehouse, "facts"), fold_share=9), load_day(2)
+    deliver(load_day(1), landed("A", FIRST_LOAD, 1))
+    assert deliver(day, landed("B", FIRST_LOAD, 2, day)) == [day]
+    assert rows_of(merged.read(), "ticker", "close") == [("A", 1), ("B", 2)]
+    deliver(f"historical_{day}", landed("A", FIRST_LOAD, 3, day))
+    deliver(day, landed("C", FIRST_LOAD, 4, day))
+    assert rows_of(merged.read(), "ticker", "close") == [("A", 3), ("C", 4)]
+    merged.withdraw(Batch(day, "historical"))
+    assert rows_of(merged.read(), "ticker", "close") == [("A", 1), ("C", 4)]
+    assert {path.stem for path in files_under(landing.folder)} == {str(load_day(1)), str(day)}
+
+
 def test_what_an_arrival_collects_depends_on_the_new_files_alone(spark, merged, monkeypatch):
     def rows_collected_for(number):
         land(merged, landed("DENSE", FIRST_LOAD, number, load_day(number)))

@@ -16,11 +16,12 @@ from quotemill.operators.indicators import build_facts
 from quotemill.operators.marts import class_mart
 from quotemill.plans.daily import MarketTables
 from quotemill.plans.facts import rebuild_facts
+from quotemill.plans.merge import MergedFacts
 from quotemill.plans.queries import asset_prices, crypto_prices
 from quotemill.plans.upkeep import compact_landing
-from quotemill.schemas import INPUT_TABLES, INTRADAY_BARS, RAW_PRICES, REF_ASSETS
+from quotemill.schemas import INCREMENTAL, INPUT_TABLES, INTRADAY_BARS, RAW_PRICES, REF_ASSETS
 from quotemill.sources.datasets import read_table, stream_files
-from quotemill.sources.landing import INCREMENTAL, Batch, Landing
+from quotemill.sources.landing import Batch, Landing
 from quotemill.streaming import boards, by_hour, queries, records
 from quotemill.streaming.refresh import refresh_on_arrival
 from quotemill.streaming.sinks import StreamRun
@@ -259,3 +260,27 @@ def test_a_follower_gets_each_new_file_once_and_is_told_of_withdrawals(spark, la
         landing.write(raw_frame(spark, [landed("A", january(day), 1.0) for day in days]))
         own_run.follow(landing, take_in)
     assert seen == [2, None, 1, None, None, None]
+
+
+def test_a_running_watcher_notices_overwritten_and_deleted_files(landing, warehouse, tmp_path):
+    def deliver(ticker, close):
+        rows = [landed(ticker, january(1), close)]
+        return write_parquet(f"{landing.folder}/{ticker}.parquet", RAW_PRICES, rows)
+
+    def take_in(arrived):
+        facts.merge_new_loads(arrived=arrived)
+        if arrived is not None:
+            seen.append(rows_of(facts.read(), "ticker", "close"))
+            deliver("A", 3.0)
+            os.remove(deleted)
+        elif seen:
+            raise InterruptedError("made to stop")
+
+    os.mkdir(landing.folder)
+    facts, seen = MergedFacts(landing, MarketTables.within(warehouse).facts), []
+    deliver("A", 1.0)
+    deleted = deliver("B", 2.0)
+    with pytest.raises(InterruptedError):
+        StreamRun(str(tmp_path / "checkpoint"), "1 second", 1).follow(landing, take_in)
+    assert seen == [[("A", 1), ("B", 2)]] and not landing.spark.streams.active
+    assert rows_of(facts.read(), "ticker", "close") == [("A", 3)]

@@ -11,8 +11,8 @@ from quotemill.operators.indicators import build_facts
 from quotemill.plans.fact_table import FactTable
 from quotemill.plans.ledger import Intake
 from quotemill.plans.sync import sync_flat_folder
-from quotemill.schemas import RAW_COLUMNS, RAW_PRICES
-from quotemill.sources.landing import HISTORICAL, INCREMENTAL, Batch, Landing
+from quotemill.schemas import HISTORICAL, INCREMENTAL, RAW_COLUMNS, RAW_PRICES
+from quotemill.sources.landing import Batch, Landing
 from tests.builders import NAN, arrow_table, january, landed, rows_of
 from tests.probes import files_under, touch_all, unreadable
 
