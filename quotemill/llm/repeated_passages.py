@@ -53,11 +53,12 @@ def remove_repeated_passages(
     n_runs = runs.agg(F.sum(F.size("removed"))).first()[0] or 0
     rows = packed(docs, **_document_key()).join(broadcast_if_few(runs, n_runs), _DOCUMENT, "left")
     text, removed = F.col("row.text"), F.col("removed")
+    left = {"cut": _without(text, removed), "whole": _without(text, removed, whole_characters=True)}
     return unpacked(
-        rows,
-        text=_without(text, removed, whole_characters=True),
+        rows.withColumns(left),
+        text=F.col("whole"),
         removed=F.coalesce(removed, F.array()),
-        kept_bytes=F.coalesce(_without(text, removed), F.lit("")).cast("binary"),
+        kept_bytes=F.coalesce("cut", F.lit("")).cast("binary"),
     )
 
 
