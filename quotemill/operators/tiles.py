@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 1_500
@@ -11,6 +11,15 @@ BLOCK_SIZE = 1_500
 TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
+def tile_tasks(spark: SparkSession) -> int:
+    """How many tasks to deal tiles over.
+
+    Tiles are small in bytes and large in work, so adaptive execution must not merge them.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions)
+
+
 def _block_counts(rows: DataFrame, key: str, side: str, block_size: int) -> DataFrame:
     return rows.groupBy(key).agg(F.ceil(F.count("*") / block_size).alias(f"{side}_blocks"))
 
@@ -57,11 +66,7 @@ def compare_in_tiles(
     ]
     if mirrored:
         sides = [side.where(F.col("left_block") <= F.col("right_block")) for side in sides]
-    # Tiles are small in bytes and large in work, so adaptive execution must not merge them.
-    spark = left.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    tasks = tile_tasks(left.sparkSession)
     # Renaming gives each side columns of its own, which a cogroup of the same rows needs.
     left_tiles, right_tiles = (
         side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in sides
