@@ -23,11 +23,13 @@ from quotemill.llm.arrays import list_array, per_text
 from quotemill.llm.columns import packed, text_digest, unpacked
 from quotemill.llm.sketches import band_keys, fast_sketches, shingle_sets
 from quotemill.operators.graph import connected_components
-from quotemill.operators.joins import lookup_table
-from quotemill.session import checkpointed
+from quotemill.operators.joins import broadcast_if_few, lookup_table
+from quotemill.operators.tiles import tile_tasks
+from quotemill.session import checkpointed, checkpointed_with
 
-# A tile holds two blocks. A block holds about this many shingles, a member counting as some more.
+# A tile holds two blocks, each of up to about this many shingles, a member counting as some more.
 BLOCK_SHINGLES = 1 << 18
+_LEAST_BLOCK_SHINGLES = 1 << 14
 _MEMBER_SHINGLES = 256
 _COLUMNS_AT_ONCE = 4096
 _SEEKER, _HELPER = 0, 1
@@ -239,34 +241,48 @@ def _contenders(compared: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _links_among_members(compared: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a`` to ``b`` that connect all linked members of a hub, beyond those to the hub.
+def _tiles(contenders: DataFrame) -> DataFrame:
+    """The ``contenders`` once for each ``tile`` that they are in, dealt over the tasks.
 
-    Seekers and helpers are each dealt into blocks, and a tile holds one block of either side.
+    Seekers and helpers are each cut into blocks, and a tile holds one block of either side. A hub
+    that outweighs a task's even share is cut finer than memory demands, up to four tiles a task.
     """
-    contenders = _contenders(compared, similarity)
+    by_side = (F.sum(F.when(F.col("side") == side, F.col("weight"))) for side in (_SEEKER, _HELPER))
+    hubs, (n_hubs, total) = checkpointed_with(
+        contenders.groupBy("hub").agg(F.array(*by_side).alias("weights")),
+        F.count("*"),
+        F.sum(F.col("weights")[_SEEKER] + F.col("weights")[_HELPER]),
+    )
+    tasks = tile_tasks(contenders.sparkSession)
+    even_block = max((total or 0) / (2 * tasks), _LEAST_BLOCK_SHINGLES)
 
-    def blocks_of(side: int) -> Column:
-        return F.ceil(F.sum(F.when(F.col("side") == side, F.col("weight"))) / BLOCK_SHINGLES)
+    def blocks_for(weight: Column) -> Column:
+        for_balance = F.least(F.ceil(weight / even_block), F.lit(math.isqrt(4 * tasks)))
+        return F.greatest(F.ceil(weight / BLOCK_SHINGLES), for_balance)
 
-    layout = contenders.groupBy("hub").agg(F.array(*map(blocks_of, (_SEEKER, _HELPER))).alias("n"))
+    layout = hubs.select("hub", F.transform("weights", blocks_for).alias("n"))
     side, partner = F.col("side"), F.col("partner")
     own, other = F.col("n")[side], F.col("n")[1 - side]
     block = F.pmod(F.xxhash64("node"), own)
     tile = F.when(side == _SEEKER, block * other + partner).otherwise(partner * own + block)
-
-    def link_tile(rows: pa.Table) -> pa.Table:
-        return _tile_links(rows, similarity)
-
     return (
-        contenders.join(lookup_table(layout), "hub")
+        contenders.join(broadcast_if_few(layout, n_hubs), "hub")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), other - 1)))
         .select("hub", tile.alias("tile"), "side", "node", "size", "changes")
-        .groupBy("hub", "tile")
-        .applyInArrow(link_tile, "a bigint, b bigint")
+        .repartition(tasks, "hub", "tile")
     )
 
 
+def _links_among_members(compared: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a`` to ``b`` that connect all linked members of a hub, beyond those to the hub."""
+
+    def link_tile(rows: pa.Table) -> pa.Table:
+        return _tile_links(rows, similarity)
+
+    tiles = _tiles(_contenders(compared, similarity))
+    return tiles.groupBy("hub", "tile").applyInArrow(link_tile, "a bigint, b bigint")
+
+
 def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """A spanning forest of the links between a block of seekers and a block of helpers.
 

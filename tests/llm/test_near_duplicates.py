@@ -93,6 +93,29 @@ def test_independent_edits_need_no_tiles(spark, monkeypatch):
     assert set(rows_of(near_duplicates._links_among_members(compared, STRICT))) == {(301, 300)}
 
 
+def test_a_crowded_hub_is_spread_over_the_tasks_and_each_pair_meets_once(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "32")
+    node = F.col("id")
+    contenders = spark.range(2_700).select(
+        F.when(node < 900, 0).otherwise(F.floor(node / 3)).alias("hub"),
+        node.alias("node"),
+        F.lit(200).alias("size"),
+        F.array(node).alias("changes"),
+        F.lit(257).alias("weight"),
+        F.explode(F.lit([0, 1])).alias("side"),
+    )
+    tiles = near_duplicates._tiles(contenders)
+    loads = [rows for _, rows in rows_of(tiles.groupBy(F.spark_partition_id()).count())]
+    assert len(loads) == 32 and max(loads) < 3 * np.median(loads)
+
+    seekers, helpers = (
+        tiles.where(f"hub = 0 AND side = {side}").select("tile", F.col("node").alias(name))
+        for side, name in enumerate("ab")
+    )
+    meetings = seekers.join(helpers, "tile").agg(F.count("*"), F.count_distinct("a", "b"))
+    assert rows_of(meetings) == [(900**2, 900**2)]
+
+
 def test_the_threshold_itself_links(spark):
     def numbered(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count))
