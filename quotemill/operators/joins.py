@@ -1,27 +1,55 @@
 """The smaller side of a join whose larger side may have a hot key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from quotemill.session import checkpointed
 
-# Rows of a few short columns, so some tens of megabytes at most.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast narrow ``rows`` if their known ``count`` allows it."""
-    return F.broadcast(rows) if count <= BROADCAST_ROW_LIMIT else rows
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory: a slot of eight bytes, and whatever that points to."""
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        size = slot + F.octet_length(value)
+    elif isinstance(kind, StructType):
+        size = sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    elif isinstance(kind, ArrayType):
+        size = F.aggregate(value, slot, lambda total, one: total + _bytes_of(one, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        size = _bytes_of(F.map_entries(value), ArrayType(entry))
+    else:
+        return slot
+    return F.coalesce(size, slot)
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the size of ``rows``, with their strings and nested values measured."""
+    sizes = (_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
+    return F.coalesce(F.sum(sum(sizes)), F.lit(0))
+
+
+def broadcast_if_few(rows: DataFrame, count: int, n_bytes: int = 0) -> DataFrame:
+    """Broadcast ``rows`` if their known ``count`` and :func:`total_bytes` allow it.
+
+    For a few columns of fixed width, the count alone bounds the size.
+    """
+    fits = count <= BROADCAST_ROW_LIMIT and n_bytes <= BROADCAST_BYTE_LIMIT
+    return F.broadcast(rows) if fits else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Checkpoint and count narrow ``rows``, and broadcast them if they are few.
+    """Checkpoint and measure ``rows``, and broadcast them if they are both few and small.
 
     Otherwise the join shuffles. Adaptive execution can then split a hot key of the other side,
     which it cannot do while an aggregation feeds the join directly.
     """
     rows = checkpointed(rows)
-    return broadcast_if_few(rows, rows.count())
+    return broadcast_if_few(rows, *rows.agg(F.count("*"), total_bytes(rows)).first())
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

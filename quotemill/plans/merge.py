@@ -17,7 +17,7 @@ from quotemill.operators.bars import (
     winning_copies,
 )
 from quotemill.operators.indicators import INDICATOR_REACH, with_indicators, within_reach_of
-from quotemill.operators.joins import broadcast_if_few, filter_by_keys
+from quotemill.operators.joins import broadcast_if_few, filter_by_keys, total_bytes
 from quotemill.operators.ranking import first_per_group
 from quotemill.plans.fact_table import FactTable, day_number, period
 from quotemill.plans.ledger import Intake, ledger_of
@@ -161,8 +161,9 @@ class MergedFacts:
     def _take_back(self, intake: Intake) -> None:
         """Look for other copies of just the facts that came from lost loads."""
         from_lost = self.table.read_in_full().where(F.col("ingestion_date").isin(intake.lost_days))
-        lost, (n_lost, first_day, last_day) = checkpointed_with(
-            from_lost.select(*BAR_KEY), F.count("*"), F.min("date"), F.max("date")
+        lost = from_lost.select(*BAR_KEY)
+        lost, (n_lost, n_bytes, first_day, last_day) = checkpointed_with(
+            lost, F.count("*"), total_bytes(lost), F.min("date"), F.max("date")
         )
         log.info("%d facts came from the loads of %s", n_lost, list(map(str, intake.lost_days)))
         if n_lost > self._fold_limit():
@@ -171,7 +172,7 @@ class MergedFacts:
 
         def copies_in(rows: DataFrame) -> DataFrame:
             near = rows.where(F.col("date").between(first_day, last_day) | F.col("date").isNull())
-            return filter_by_keys(near, broadcast_if_few(lost, n_lost), "left_semi")
+            return filter_by_keys(near, broadcast_if_few(lost, n_lost, n_bytes), "left_semi")
 
         raw = intake.added_rows().union(copies_in(intake.all_rows()))
         feed_bars = copies_in(self.table.feed_bars()) if "source" in from_lost.columns else None
@@ -180,14 +181,15 @@ class MergedFacts:
 
     def _merge(self, incoming: DataFrame, intake: Intake) -> None:
         incoming = checkpointed(incoming)
-        needed, (n_needed, periods) = checkpointed_with(
-            _needed_periods(self._sizes(), incoming), F.count("*"), F.collect_set("period")
+        needed = _needed_periods(self._sizes(), incoming)
+        needed, (n_needed, n_bytes, periods) = checkpointed_with(
+            needed, F.count("*"), total_bytes(needed), F.collect_set("period")
         )
         is_lost = F.coalesce(F.col("ingestion_date").isin(intake.lost_days), F.lit(False))
         context = (
             self.table.read_in_full()
             .where(F.col("period").isin(periods) & ~is_lost)
-            .join(broadcast_if_few(needed, n_needed), ["ticker", "period"], "left_semi")
+            .join(broadcast_if_few(needed, n_needed, n_bytes), ["ticker", "period"], "left_semi")
         )
         # On its own, this is read by file. Below a window it would take only a task per bucket.
         changes = changed_by(checkpointed(context), incoming)
