@@ -5,11 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.days import to_day
 from quotemill.operators.ingest import coerce_landing_types
-from quotemill.sources.raw_folder import RawFolder, kind_by_name
-
-_LOAD_FILE = r"/(?:historical_)?(\d{4}-\d\d-\d\d)[^/]*\.parquet(?:[._-]?\d+|/[^/]+)?$"
+from quotemill.sources.raw_folder import LOAD_FILE, RawFolder, day_by_name, kind_by_name
 
 
 class FlatFolder(RawFolder):
@@ -21,11 +18,11 @@ class FlatFolder(RawFolder):
     """
 
     def _described(self, listing: DataFrame) -> DataFrame:
-        return super()._described(listing).where(F.col("file").rlike(_LOAD_FILE))
+        return super()._described(listing).where(F.col("file").rlike(LOAD_FILE))
 
     def _scan(self, layout: str, encoding: str, paths: Sequence[str]) -> DataFrame:
-        day = to_day(F.regexp_extract("file", _LOAD_FILE, 1))
-        rows = super()._scan(layout, encoding, paths).where(F.col("file").rlike(_LOAD_FILE))
+        day = F.coalesce("ingestion_date", day_by_name())
+        rows = super()._scan(layout, encoding, paths).where(F.col("file").rlike(LOAD_FILE))
         return coerce_landing_types(rows).withColumns(
-            {"ingestion_date": F.coalesce("ingestion_date", day), "load_kind": kind_by_name()}
+            {"ingestion_date": day, "load_kind": kind_by_name()}
         )

@@ -20,6 +20,8 @@ NO_CALENDAR_REBASE = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "COR
 # The type to declare for each encoding. Declared as bigint, nanosecond timestamps read as they
 # are stored, which spares the session-wide legacy setting that schema inference would need.
 DATE_ENCODINGS = {"date": "date", "int96": "timestamp", "nanos": "bigint"}
+# Follows the encoding of a file in which some rows may lack their ``ingestion_date``.
+UNSTAMPED = " unstamped"
 
 _MICROS_PER_DAY = 86_400 * 10**6
 
@@ -90,7 +92,8 @@ def _footer() -> Column:
 def _encodings_by(opener: Callable[..., pa.NativeFile]) -> Callable[[Column], Column]:
     def encoding(source: str | bytes) -> str:
         with opener(source) as file:
-            return _date_encoding(pq.read_metadata(file).schema)
+            footer = pq.read_metadata(file)
+        return _date_encoding(footer.schema) + ("" if _is_stamped(footer) else UNSTAMPED)
 
     def encodings(sources: pa.Array) -> pa.Array:
         return pa.array([one and encoding(one) for one in sources.to_pylist()], pa.string())
@@ -107,6 +110,14 @@ def _date_encoding(schema: pq.ParquetSchema) -> str:
     return "nanos" if "INT64" in declared else "date"
 
 
+def _is_stamped(footer: pq.FileMetaData) -> bool:
+    """Whether a file's statistics show an ``ingestion_date`` in every row."""
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    chunks = (group.column(number) for group in groups for number in range(footer.num_columns))
+    stamps = (one.statistics for one in chunks if one.path_in_schema.lower() == "ingestion_date")
+    return footer.num_rows == sum(one.num_values for one in stamps if one and one.has_null_count)
+
+
 def read_file_sets(spark: SparkSession, paths: Mapping[str, str], columns: str) -> DataFrame:
     """Read a path per encoding into one relation, labelled in ``encoding``."""
     file_sets = (

@@ -5,26 +5,33 @@ that a load of this library wrote is *own*: its path tells its batch and its loa
 opened for that, and it stays the same file when its folder is copied. A file of another writer is
 opened once to see how it stores ``date``, and is known by a checksum of its rows. If it has no
 ``load_kind``, it is a backfill when it is named ``historical_DAY.parquet`` and else a daily load.
+Rows without an ``ingestion_date`` take the day in their file's name, or else ``UNKNOWN_DAY``.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.functions.days import to_day
 from quotemill.schemas import BATCH_COLUMNS, HISTORICAL, INCREMENTAL, RAW_COLUMNS, RAW_PRICES
 from quotemill.session import checkpointed, checkpointed_with, local_table
 from quotemill.sources import files
 from quotemill.sources.datasets import file_stream
-from quotemill.sources.foreign_parquet import read_dated_parquet, with_date_encoding
+from quotemill.sources.foreign_parquet import UNSTAMPED, read_dated_parquet, with_date_encoding
 
 # An own file's name begins with this and its load id.
 LOAD_PREFIX = "load-"
 # More files than this are picked from a scan of their folder instead of being named one by one.
 MAX_NAMED_PATHS = 1_000
+# Another writer's load: a file, a numbered file or a folder that is named after its day.
+LOAD_FILE = r"/(?:historical_)?(\d{4}-\d\d-\d\d)[^/]*\.parquet(?:[._-]?\d+|/[^/]+)?$"
+# The ingestion date of rows that tell none, so that a copy from any dated load outranks them.
+UNKNOWN_DAY = date(1970, 1, 1)
 
 _OWN_FILE = rf"ingestion_date=([\d-]+)/load_kind=(\w+)/{LOAD_PREFIX}[0-9a-f]{{32}}-[^/]+$"
 _OWN_ENCODING = "own"
@@ -46,6 +53,11 @@ def kind_by_name() -> Column:
     return F.when(F.col("file").rlike(_BACKFILL_FILE), HISTORICAL).otherwise(INCREMENTAL)
 
 
+def day_by_name() -> Column:
+    """The day that another writer's ``file`` is named after, if any."""
+    return to_day(F.regexp_extract("file", LOAD_FILE, 1))
+
+
 def _shape() -> Column:
     """Files of one shape can be read by one scan."""
     return F.array("layout", "encoding")
@@ -206,9 +218,13 @@ class RawFolder:
         options = {"basePath": self.path} if layout else {"recursiveFileLookup": "true"}
         if are_own := encoding == _OWN_ENCODING:
             encoding, options = "date", options | {"pathGlobFilter": f"{LOAD_PREFIX}*"}
-        others = RAW_PRICES.removeprefix("date date, ")
-        rows = read_dated_parquet(self.spark, paths, encoding, others, **options)
+        dates, others = encoding.removesuffix(UNSTAMPED), RAW_PRICES.removeprefix("date date, ")
+        rows = read_dated_parquet(self.spark, paths, dates, others, **options)
         rows = rows.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("file"))
         if are_own:
             return rows
+        # Everywhere else the column stays as it is stored, so that filters on it reach the scan.
+        if encoding.endswith(UNSTAMPED) and "ingestion_date" not in layout.split("/"):
+            day = F.coalesce("ingestion_date", day_by_name(), F.lit(UNKNOWN_DAY))
+            rows = rows.withColumn("ingestion_date", day)
         return rows.withColumn("load_kind", F.coalesce("load_kind", kind_by_name()))

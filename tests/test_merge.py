@@ -17,7 +17,7 @@ from quotemill.plans.merge import MergedFacts
 from quotemill.plans.queries import upsert_asset_prices
 from quotemill.schemas import RAW_PRICES
 from quotemill.sources.landing import Batch, Landing
-from quotemill.sources.raw_folder import RawFolder
+from quotemill.sources.raw_folder import UNKNOWN_DAY, RawFolder
 from tests.builders import landed, raw_frame, rows_of, write_parquet
 from tests.probes import files_under, final_plan, touch_all, unreadable
 
@@ -250,6 +250,23 @@ def test_files_without_a_load_kind_are_merged_overwritten_and_withdrawn(landing,
     assert {path.stem for path in files_under(landing.folder)} == {str(load_day(1)), str(day)}
 
 
+def test_rows_without_an_ingestion_date_are_merged_and_withdrawn(landing, warehouse):
+    def deliver(name, columns, **closes):
+        unstamped = [landed(n, FIRST_LOAD, at, ingestion_date=None) for n, at in closes.items()]
+        write_parquet(f"{landing.folder}/{name}.parquet", columns, unstamped)
+
+    merged = MergedFacts(landing, FactTable(warehouse, "facts"), fold_share=9)
+    land(merged, landed("A", FIRST_LOAD, 1), landed("B", FIRST_LOAD, 1))
+    merged.merge_new_loads()
+    deliver(load_day(2), RAW_PRICES.replace(", ingestion_date date", ""), A=2)
+    deliver("export", RAW_PRICES, B=9, C=9)
+    assert merged.merge_new_loads() == [UNKNOWN_DAY, load_day(2)]
+    assert rows_of(merged.read(), "ticker", "close") == [("A", 2), ("B", 1), ("C", 9)]
+    assert_equals_rebuild(merged)
+    merged.withdraw(Batch(load_day(2), "incremental"))
+    assert rows_of(merged.read(), "ticker", "close") == [("A", 1), ("B", 1), ("C", 9)]
+
+
 def test_what_an_arrival_collects_depends_on_the_new_files_alone(spark, merged, monkeypatch):
     def rows_collected_for(number):
         land(merged, landed("DENSE", FIRST_LOAD, number, load_day(number)))
