@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.columns import packed, unpacked
 from quotemill.operators.joins import broadcast_if_few
 from quotemill.operators.ranking import with_position
-from quotemill.session import checkpointed
+from quotemill.session import checkpointed, local_table
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # From the leaf upwards: the node's place among its run, and the others of the run in order.
@@ -93,13 +93,14 @@ def audit(
     """The ids for which a dataset differs from the one with the trusted ``root``, and how.
 
     The ``finding`` is ``missing``, ``unlisted`` or ``changed``, or ``forged`` where the manifest's
-    own proof fails. Null is an id too, and a row must occur as often as it is listed. A row that is
-    gone from both shows only in the root of a new manifest.
+    own proof fails or is used twice. Null is an id too, and a row must occur as often as it is
+    listed. Rows that are gone from both have left no id; :func:`omitted_subtrees` finds those.
     """
-    is_sound = F.forall("proof", lambda step: step["place"].between(0, F.size(step["siblings"])))
-    reached = F.when(is_sound, folded_root(F.col("leaf"), F.col("proof")))
-    is_proven = reached.eqNullSafe(root).alias("ok")
-    listed = manifest.select("doc_id", "leaf", F.lit(True).alias("is_listed"), is_proven)
+    listed = (
+        manifest.groupBy("doc_id", "leaf", _path())
+        .agg((F.bool_and(_leads_to(root)) & (F.count("*") == 1)).alias("ok"))
+        .select("doc_id", "leaf", F.lit(True).alias("is_listed"), "ok")
+    )
     present = docs.select("doc_id", leaf_hash(fields), F.lit(False), F.lit(True))
     n_listed, n_present = F.col("n_listed"), F.col("n_present")
     finding = (
@@ -122,6 +123,45 @@ def audit(
     )
 
 
+def omitted_subtrees(manifest: DataFrame, root: str) -> DataFrame:
+    """The largest subtrees under the trusted ``root`` for which a manifest has no proven entry.
+
+    Each has its ``path``, the places from the root down, and its hash as ``node``; for a single row
+    that is its leaf. Their neighbours' proofs name them. If neither this nor :func:`audit` finds
+    anything, the dataset is exactly the one of the root. Without any proven entry, the one subtree
+    is the root itself. Every run is summed up in the map tasks, so no node gathers its rows.
+    """
+    proven = manifest.where(_leads_to(root))
+    if proven.isEmpty():
+        return local_table(manifest.sparkSession, [([], root)], "path array<int>, node string")
+    step = F.col("step")
+    run = F.array_insert(step["siblings"], step["place"] + 1, F.lit(""))
+    return (
+        proven.select(_path(), F.posexplode(F.reverse("proof")).alias("depth", "step"))
+        .groupBy(F.slice("path", 1, F.col("depth")).alias("parent"))
+        .agg(F.collect_set(step["place"]).alias("reached"), F.first(step).alias("step"))
+        .select("parent", "reached", F.posexplode(run).alias("place", "node"))
+        .where(~F.array_contains("reached", F.col("place")))
+        .select(F.array_append("parent", F.col("place")).alias("path"), "node")
+    )
+
+
+def _path() -> Column:
+    """The places from the root down to an entry's leaf, which no other leaf shares."""
+    return F.reverse("proof.place").alias("path")
+
+
+def _leads_to(root: str) -> Column:
+    """Whether an entry's proof holds. Siblings cut at other points would fake another place."""
+
+    def is_sound(step: Column) -> Column:
+        are_hashes = F.forall(step["siblings"], lambda node: F.octet_length(node) == len(root))
+        return are_hashes & step["place"].between(0, F.size(step["siblings"]))
+
+    reached = F.when(F.forall("proof", is_sound), folded_root(F.col("leaf"), F.col("proof")))
+    return reached.eqNullSafe(root)
+
+
 def _hash_of(nodes: Column) -> Column:
     return F.sha2(F.array_join(nodes, ""), 256)
 

@@ -3,10 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm.manifest import FIELDS, TreeShape, audit, build_manifest, folded_root
+from quotemill.llm.manifest import (
+    FIELDS,
+    TreeShape,
+    audit,
+    build_manifest,
+    folded_root,
+    omitted_subtrees,
+)
 from quotemill.session import checkpointed
 from tests.builders import frame, rows_of
-from tests.llm.brute_force import leaf_of, manifest_of
+from tests.llm.brute_force import leaf_of, manifest_of, sha256
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -62,3 +69,38 @@ def test_an_audit_names_what_differs(spark):
         (2, "forged"),
         (3, "changed"),
     ]
+
+
+@pytest.fixture(scope="module")
+def two_sources(spark):
+    """Rows 0 to 39 in runs of 16, 16 and 8, a second source of two, their manifest and its root."""
+    rows = [(n, "books" if n < 40 else "web", "en", 4, f"Text {n}") for n in (*range(41), 40)]
+    manifest = checkpointed(build_manifest(table(spark, rows)))
+    return rows, manifest, manifest.first().root
+
+
+def test_a_row_cannot_be_repeated_with_a_copy_of_its_proof(spark, two_sources):
+    def recut(step):
+        return step.withField("siblings", F.array_prepend(step["siblings"], "")).withField(
+            "place", step["place"] + 1
+        )
+
+    # Deliberately forged entries: a plain copy, and one whose hashes hold at other places.
+    rows, manifest, root = two_sources
+    moved = manifest.where("doc_id = 6").withColumn("proof", F.transform("proof", recut))
+    padded = manifest.union(manifest.where("doc_id = 5")).union(moved)
+    found = audit(table(spark, [*rows, rows[5], rows[6]]), padded, root)
+    assert rows_of(found) == [(5, "forged"), (6, "forged")]
+
+
+def test_rows_that_are_gone_from_the_manifest_too(two_sources):
+    rows, manifest, root = two_sources
+    leaves = [leaf_of(*row) for row in rows]
+    assert omitted_subtrees(manifest, root).isEmpty()
+    thinned = manifest.where("doc_id != 3 AND doc_id NOT BETWEEN 16 AND 31 AND source = 'books'")
+    assert rows_of(omitted_subtrees(thinned, root)) == [
+        ([0, 0, 3], leaves[3]),
+        ([0, 1], sha256(*leaves[16:32])),
+        ([1], sha256(*leaves[40:])),
+    ]
+    assert rows_of(omitted_subtrees(manifest.limit(0), root)) == [([], root)]
