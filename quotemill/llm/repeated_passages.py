@@ -49,9 +49,8 @@ def remove_repeated_passages(
     other, and null comes after all others. Every row is returned, repeated rows alike. Columns
     named like the results are replaced. An empty table gives no rows.
     """
-    runs = checkpointed(_joined_runs(_search(docs, min_bytes, sizes, _Part.later_copies)))
-    n_runs = runs.agg(F.sum(F.size("removed"))).first()[0] or 0
-    rows = packed(docs, **_document_key()).join(broadcast_if_few(runs, n_runs), _DOCUMENT, "left")
+    runs = lookup_table(_joined_runs(_search(docs, min_bytes, sizes, _Part.later_copies)))
+    rows = packed(docs, **_document_key()).join(runs, _DOCUMENT, "left")
     text, removed = F.col("row.text"), F.col("removed")
     left = {"cut": _without(text, removed), "whole": _without(text, removed, whole_characters=True)}
     return unpacked(
