@@ -25,9 +25,12 @@ def rebuild_facts(landing: Landing, facts: Table | FactTable, as_of: date | None
 
     The facts are stored by asset class, so that a mart opens only the files of its own. A table
     that takes other providers' deliveries keeps their bars in its gaps. Returns the number of
-    landed rows that went in, counted as they pass.
+    landed rows that went in, counted as they pass. How other writers' files store their dates is
+    noted beside the table, so that the next rebuild is planned from the new files' footers alone.
     """
-    raw, passed = landed_by(landing.read(), as_of), Observation()
+    stored = facts.stored if isinstance(facts, FactTable) else facts
+    landed = landing.read_remembering(stored.sibling("encodings"))
+    raw, passed = landed_by(landed, as_of), Observation()
     feed_bars = facts.feed_bars() if isinstance(facts, FactTable) else None
     rows = build_facts(
         raw.observe(passed, F.count("*").alias("rows")),

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.schemas import BATCH_COLUMNS, RAW_COLUMNS, RAW_PRICES
-from quotemill.session import local_table, scratch_folder
+from quotemill.session import checkpointed, local_table, scratch_folder
 from quotemill.sources import files
 from quotemill.sources.raw_folder import LOAD_PREFIX, RawFolder, is_own
+from quotemill.sources.tables import Table
 
 JOURNAL = (
     "load_kind string, ingestion_date date, ticker string, outcome string, asset_class string, "
@@ -98,6 +99,22 @@ class Landing:
         )
         return reduce(DataFrame.union, scans).select(*RAW_COLUMNS)
 
+    def read_remembering(self, memory: Table) -> DataFrame:
+        """All landed rows, planned from the footers of only those files that ``memory`` lacks.
+
+        The table outlasts the process and holds nothing that cannot be found again, so it may be
+        lost or stale. A file that was overwritten has a new version and is opened again.
+        """
+        sources = self._sources()
+        if memory.exists():
+            known = checkpointed(memory.read())
+            for source in sources:
+                source.recall(known)
+        rows = self.read()
+        if seen := [own for one in sources if (own := one.encodings_to_note()) is not None]:
+            memory.replace(reduce(DataFrame.union, seen).distinct())
+        return rows
+
     def read_batches(self, batches: Collection[Batch]) -> DataFrame:
         """The rows of some batches in the folder."""
         if not batches:

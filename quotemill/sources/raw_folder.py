@@ -28,6 +28,8 @@ from quotemill.sources.foreign_parquet import UNSTAMPED, read_dated_parquet, wit
 LOAD_PREFIX = "load-"
 # More files than this are picked from a scan of their folder instead of being named one by one.
 MAX_NAMED_PATHS = 1_000
+# The footers of fewer files than this are read faster than a table of their encodings.
+MIN_NOTED_FILES = 16
 # Another writer's load: a file, a numbered file or a folder that is named after its day.
 LOAD_FILE = r"/(?:historical_)?(\d{4}-\d\d-\d\d)[^/]*\.parquet(?:[._-]?\d+|/[^/]+)?$"
 # The ingestion date of rows that tell none, so that a copy from any dated load outranks them.
@@ -82,6 +84,7 @@ class RawFolder:
         self.spark = spark
         self.path = files.qualified(spark, path)
         self._encodings: DataFrame | None = None
+        self._n_encodings = 0
 
     def exists(self) -> bool:
         """Whether the path is there, with or without files."""
@@ -112,12 +115,22 @@ class RawFolder:
         elif (listed := self.listing()).where(~is_own()).isEmpty():
             shapes = [("/".join(BATCH_COLUMNS), _OWN_ENCODING)]
         else:
-            listed, (shapes,) = checkpointed_with(self._with_encoding(listed), all_shapes)
+            listed, (shapes, self._n_encodings) = checkpointed_with(
+                self._with_encoding(listed), all_shapes, F.count("*")
+            )
             self._encodings = listed.select("version", "encoding")
         if len(shapes) == 1:
             return self._scan(*shapes[0], [self.path])
         return self._scan_each(self._highest_paths(listed).collect())
 
+    def encodings_to_note(self) -> DataFrame | None:
+        """Each ``version`` and ``encoding`` that the last read saw, if they are worth storing."""
+        return self._encodings if self._n_encodings >= MIN_NOTED_FILES else None
+
+    def recall(self, encodings: DataFrame) -> None:
+        """Take over the :meth:`encodings_to_note` of another process."""
+        self._encodings = encodings
+
     def read_files(self, listed: DataFrame) -> DataFrame:
         """The rows of some listed files whose ``encoding`` is known. The folder is not listed."""
         paths = self._paths_of(listed).limit(MAX_NAMED_PATHS + 1).collect()
