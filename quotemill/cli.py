@@ -264,6 +264,12 @@ def journal(job: Job) -> None:
     job.hand_over(job.landing.read_journal())
 
 
+@command(*_LANDING, "save-to")
+def inventory(job: Job) -> None:
+    """Count the landed files by layout and column types, and show any that cannot be read."""
+    job.hand_over(job.landing.inventory())
+
+
 @command(*_LANDING, *_TABLES, "as-of")
 def rebuild(job: Job) -> None:
     """Replace the fact table from all landed batches."""

@@ -1,7 +1,12 @@
-"""Parquet files from other writers, which store a bar's date in different ways."""
+"""Parquet files from other writers, which store the columns of a bar in different ways.
+
+A file's *encoding* is a short text, such as ``int96 volume=bigint``: how it stores ``date``, and
+then the type of each other column that is not stored as the landing folder's. Files of one encoding
+are read by one scan, as they are stored, and converted after it.
+"""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from urllib.parse import quote
 
@@ -10,8 +15,10 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.functions.values import number
+from quotemill.schemas import RAW_PRICES
 from quotemill.sources import files
 
 # Other writers may have left old dates and INT96 timestamps. They are read as they were written.
@@ -22,7 +29,24 @@ NO_CALENDAR_REBASE = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "COR
 DATE_ENCODINGS = {"date": "date", "int96": "timestamp", "nanos": "bigint"}
 # Follows the encoding of a file in which some rows may lack their ``ingestion_date``.
 UNSTAMPED = " unstamped"
-
+# The encoding of a file that has no Parquet footer.
+UNREADABLE = "unreadable"
+
+_LANDED_TYPES = dict(column.split() for column in RAW_PRICES.split(", "))
+# The Spark type that reads a column, by the first pattern found in its physical and logical type.
+_SPARK_TYPES = {
+    "Null": "void",
+    "Date": "date",
+    "INT96|milliseconds|microseconds": "timestamp",
+    "Decimal": "decimal({0.precision},{0.scale})",
+    "bitWidth=64, isSigned=false": "decimal(20,0)",
+    "INT64|bitWidth=32, isSigned=false": "bigint",
+    "INT32": "int",
+    "FLOAT": "float",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "BYTE_ARRAY": "string",
+}
 _MICROS_PER_DAY = 86_400 * 10**6
 
 
@@ -33,20 +57,50 @@ def _utc_day(ticks: Column, ticks_per_day: int) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def _converted(name: str, stored: str, wanted: str) -> Column:
+    """As a day, a long is nanoseconds and an int is days. What does not parse becomes null."""
+    match stored, wanted:
+        case "void", _:
+            return F.lit(None).cast(wanted)
+        case "timestamp", "date":
+            return _utc_day(F.unix_micros(name), _MICROS_PER_DAY)
+        case "bigint", "date":
+            return _utc_day(F.col(name), _MICROS_PER_DAY * 1000)
+        case "int", "date":
+            return F.date_from_unix_date(name)
+        case _:
+            return F.col(name).try_cast(wanted)
+
+
 def read_dated_parquet(
-    spark: SparkSession, paths: str | Sequence[str], encoding: str, columns: str, **options: str
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    encoding: str,
+    columns: str,
+    partitions: Collection[str] = (),
+    **options: str,
 ) -> DataFrame:
-    """Read ``date`` as its UTC day, with no shift between calendars, and some more ``columns``."""
-    reader = spark.read.schema(f"date {DATE_ENCODINGS[encoding]}, {columns}")
+    """Read ``date`` as its UTC day, with no shift between calendars, and some more ``columns``.
+
+    Those among the ``partitions`` come from the folders' names, whatever the files hold.
+    """
+    fields = StructType.fromDDL(f"date date, {columns}")
+    wanted = {field.name: field.dataType.simpleString() for field in fields}
+    dates, *others = encoding.removesuffix(UNSTAMPED).split()
+    found = [("date", DATE_ENCODINGS.get(dates, dates)), *(other.split("=") for other in others)]
+    stored = {
+        name: kind
+        for name, kind in found
+        if name not in partitions and kind != wanted.get(name, kind)
+    }
+    declared = (f"`{name}` {kind}" for name, kind in (wanted | stored).items() if kind != "void")
+    reader = spark.read.schema(", ".join(declared))
     rows = reader.load(paths, "parquet", **NO_CALENDAR_REBASE, **options)
-    if encoding == "int96":
-        return rows.withColumn("date", _utc_day(F.unix_micros("date"), _MICROS_PER_DAY))
-    if encoding == "nanos":
-        return rows.withColumn("date", _utc_day(F.col("date"), _MICROS_PER_DAY * 1000))
-    return rows
+    converted = {name: _converted(name, kind, wanted[name]) for name, kind in stored.items()}
+    return rows.withColumns(converted).select(*wanted)
 
 
-def with_date_encoding(listed: DataFrame, root: str, max_named: int) -> DataFrame:
+def with_encoding(listed: DataFrame, root: str, max_named: int) -> DataFrame:
     """Fill in the ``encoding`` of each listed ``path`` under ``root`` where it is null.
 
     Tasks read the footers of those files. In a store that only Spark can open, Spark has to read
@@ -85,15 +139,19 @@ def _arrow_opener(root: str) -> Callable[[str], pa.NativeFile] | None:
 def _footer() -> Column:
     """The end of a Parquet file's ``content``: the footer, its length and the closing mark."""
     digits = (F.hex(F.substring("content", -back, 1)) for back in (5, 6, 7, 8))
-    size = F.conv(F.concat(*digits), 16, 10).cast("int") + 8
+    stated = F.conv(F.concat(*digits), 16, 10).cast("bigint") + 8
+    size = F.least(stated, F.length("content")).cast("int")
     return F.substring("content", -size, size)
 
 
 def _encodings_by(opener: Callable[..., pa.NativeFile]) -> Callable[[Column], Column]:
     def encoding(source: str | bytes) -> str:
         with opener(source) as file:
-            footer = pq.read_metadata(file)
-        return _date_encoding(footer.schema) + ("" if _is_stamped(footer) else UNSTAMPED)
+            try:
+                footer = pq.read_metadata(file)
+            except pa.ArrowInvalid:
+                return UNREADABLE
+        return _encoding_of(footer)
 
     def encodings(sources: pa.Array) -> pa.Array:
         return pa.array([one and encoding(one) for one in sources.to_pylist()], pa.string())
@@ -101,13 +159,20 @@ def _encodings_by(opener: Callable[..., pa.NativeFile]) -> Callable[[Column], Co
     return F.arrow_udf(encodings, "string")
 
 
-def _date_encoding(schema: pq.ParquetSchema) -> str:
-    """Timestamps in milliseconds or microseconds read like INT96; bare longs are nanoseconds."""
-    dates = (column for column in schema if column.path.lower() == "date")
-    declared = " ".join(f"{column.physical_type} {column.logical_type}" for column in dates)
-    if re.search("INT96|milliseconds|microseconds", declared):
-        return "int96"
-    return "nanos" if "INT64" in declared else "date"
+def _encoding_of(footer: pq.FileMetaData) -> str:
+    """A column that a file lacks reads as null in any type. A stamp in text may fail to parse."""
+    stored = _LANDED_TYPES | {column.path.lower(): _spark_type(column) for column in footer.schema}
+    names = {kind: name for name, kind in DATE_ENCODINGS.items()}
+    differing = (name for name, kind in _LANDED_TYPES.items() if stored[name] != kind)
+    others = "".join(f" {name}={stored[name]}" for name in differing if name != "date")
+    is_stamped = stored["ingestion_date"] != "string" and _is_stamped(footer)
+    return names.get(stored["date"], stored["date"]) + others + ("" if is_stamped else UNSTAMPED)
+
+
+def _spark_type(column: pq.ColumnSchema) -> str:
+    declared = f"{column.physical_type} {column.logical_type}"
+    fitting = (kind for pattern, kind in _SPARK_TYPES.items() if re.search(pattern, declared))
+    return next(fitting).format(column)
 
 
 def _is_stamped(footer: pq.FileMetaData) -> bool:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from quotemill.schemas import BATCH_COLUMNS, RAW_COLUMNS, RAW_PRICES
 from quotemill.session import checkpointed, local_table, scratch_folder
 from quotemill.sources import files
-from quotemill.sources.raw_folder import LOAD_PREFIX, RawFolder, is_own
+from quotemill.sources.raw_folder import BATCH_FOLDER, LOAD_PREFIX, RawFolder, is_own
 from quotemill.sources.tables import Table
 
 JOURNAL = (
@@ -27,8 +27,6 @@ JOURNAL = (
 # A folder with this file holds only the copies that won when it was written.
 COMPACTED_MARK = "_COMPACTED"
 
-_BATCH_FOLDER = r"/ingestion_date=([\d-]+)/load_kind=(\w+)"
-
 
 class CompactedBatchError(ValueError):
     """A batch cannot be withdrawn, because the copies that it displaced were compacted away."""
@@ -68,8 +66,8 @@ class Landing:
 
     The archive holds earlier loads in any Parquet layout, such as the output of a compaction. A
     batch in the folder hides the same batch in the archive. Other writers may put files into
-    either, and may store ``date`` as a timestamp, also as INT96 or in nanoseconds; it is read as
-    its UTC day.
+    either. They may store days as text or as timestamps, also as INT96 or in nanoseconds, which
+    are read as their UTC day, and prices and volumes as any kind of number or as text.
     """
 
     spark: SparkSession
@@ -147,6 +145,14 @@ class Landing:
         )
         return reduce(DataFrame.union, scans).select(*RAW_COLUMNS)
 
+    def inventory(self) -> DataFrame:
+        """The :meth:`RawFolder.inventory` of the archive and the folder. Each row takes a scan."""
+        shares = (
+            one.inventory().withColumn("is_archived", F.lit(one is self._archive))
+            for one in self._sources()
+        )
+        return reduce(DataFrame.union, shares)
+
     def arrivals(self) -> DataFrame:
         """A stream with a row for each file that appears in the folder."""
         return self._current.arrivals()
@@ -224,15 +230,17 @@ class Landing:
 
     def _batches_under(self, folder: str) -> set[Batch]:
         paths = files.matching(self.spark, f"{folder}/ingestion_date=*/load_kind=*")
-        names = (re.search(f"{_BATCH_FOLDER}$", path).groups() for path in paths)
+        names = (name.groups() for path in paths if (name := re.search(f"{BATCH_FOLDER}$", path)))
         return {Batch(date.fromisoformat(day), kind) for day, kind in names}
 
     def _holdings(self, batches: Collection[Batch]) -> tuple[list[str], bool]:
         """The folders and loose files with only these batches, and whether others have them too."""
         root, is_wanted = self._current.path, in_batches(batches)
+        # A file's URI may spell the root in another way, but has as many names for it.
+        depth = len(re.findall("[^/]+", root))
         loose = (
             self._current.read()
-            .where(~F.col("file").rlike(f"{_BATCH_FOLDER}/"))
+            .where(~F.col("file").rlike(f"^(?:[^/]+/+){{{depth}}}{BATCH_FOLDER}/"))
             .groupBy("file")
             .agg(F.bool_or(is_wanted).alias("has_any"), F.bool_and(is_wanted).alias("has_only"))
             .where("has_any")

@@ -3,9 +3,10 @@
 Spark lists the files as a DataFrame, and all that is asked about them is answered in tasks. A file
 that a load of this library wrote is *own*: its path tells its batch and its load id, so it is never
 opened for that, and it stays the same file when its folder is copied. A file of another writer is
-opened once to see how it stores ``date``, and is known by a checksum of its rows. If it has no
+opened once to see how it stores its columns, and is known by a checksum of its rows. If it has no
 ``load_kind``, it is a backfill when it is named ``historical_DAY.parquet`` and else a daily load.
-Rows without an ``ingestion_date`` take the day in their file's name, or else ``UNKNOWN_DAY``.
+Rows without an ``ingestion_date`` take the day in their file's name, or else ``UNKNOWN_DAY``, as do
+those in the null partition of a folder that is partitioned by it.
 """
 
 from collections import defaultdict
@@ -22,7 +23,12 @@ from quotemill.schemas import BATCH_COLUMNS, HISTORICAL, INCREMENTAL, RAW_COLUMN
 from quotemill.session import checkpointed, checkpointed_with, local_table
 from quotemill.sources import files
 from quotemill.sources.datasets import file_stream
-from quotemill.sources.foreign_parquet import UNSTAMPED, read_dated_parquet, with_date_encoding
+from quotemill.sources.foreign_parquet import (
+    UNREADABLE,
+    UNSTAMPED,
+    read_dated_parquet,
+    with_encoding,
+)
 
 # An own file's name begins with this and its load id.
 LOAD_PREFIX = "load-"
@@ -34,8 +40,10 @@ MIN_NOTED_FILES = 16
 LOAD_FILE = r"/(?:historical_)?(\d{4}-\d\d-\d\d)[^/]*\.parquet(?:[._-]?\d+|/[^/]+)?$"
 # The ingestion date of rows that tell none, so that a copy from any dated load outranks them.
 UNKNOWN_DAY = date(1970, 1, 1)
+# The partition of one batch. The name that stands for null begins with an underscore.
+BATCH_FOLDER = r"ingestion_date=(\d{4}-\d\d-\d\d)/load_kind=(?!_)(\w+)"
 
-_OWN_FILE = rf"ingestion_date=([\d-]+)/load_kind=(\w+)/{LOAD_PREFIX}[0-9a-f]{{32}}-[^/]+$"
+_OWN_FILE = rf"{BATCH_FOLDER}/{LOAD_PREFIX}[0-9a-f]{{32}}-[^/]+$"
 _OWN_ENCODING = "own"
 _BACKFILL_FILE = r"/historical_\d{4}-\d\d-\d\d[^/]*\.parquet"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -45,6 +53,10 @@ _CHECKSUMS = (
 )
 
 
+class UnreadableFileError(OSError):
+    """A landed file is cut off or is no Parquet file. Passing over it could lose its rows."""
+
+
 def is_own() -> Column:
     """Whether a load of this library wrote the ``file``. As a filter, this skips files unopened."""
     return F.col("file").rlike(_OWN_FILE)
@@ -77,6 +89,13 @@ def _checksum() -> Column:
     return (high.cast("decimal(19)") * 2**32 + low).cast("decimal(30)").alias("checksum")
 
 
+def _require_readable(listed: DataFrame, encodings: Iterable[str]) -> None:
+    if UNREADABLE in encodings:
+        paths = listed.where(F.col("encoding") == UNREADABLE).select("path")
+        first = "".join(f"\n  {path}" for (path,) in paths.orderBy("path").take(10))
+        raise UnreadableFileError(f"{paths.count()} landed files have no Parquet footer:{first}")
+
+
 class RawFolder:
     """A folder, or a single file. Its rows come with the URI of their ``file``."""
 
@@ -119,10 +138,20 @@ class RawFolder:
                 self._with_encoding(listed), all_shapes, F.count("*")
             )
             self._encodings = listed.select("version", "encoding")
+        _require_readable(listed, (encoding for _, encoding in shapes))
         if len(shapes) == 1:
             return self._scan(*shapes[0], [self.path])
         return self._scan_each(self._highest_paths(listed).collect())
 
+    def inventory(self) -> DataFrame:
+        """For each ``layout`` and ``encoding``: its ``files``, ``bytes`` and ``first_path``."""
+        by_shape = self._with_encoding(self.listing()).groupBy("layout", "encoding")
+        return by_shape.agg(
+            F.count("*").alias("files"),
+            F.sum("size").alias("bytes"),
+            F.min("path").alias("first_path"),
+        )
+
     def encodings_to_note(self) -> DataFrame | None:
         """Each ``version`` and ``encoding`` that the last read saw, if they are worth storing."""
         return self._encodings if self._n_encodings >= MIN_NOTED_FILES else None
@@ -136,6 +165,7 @@ class RawFolder:
         paths = self._paths_of(listed).limit(MAX_NAMED_PATHS + 1).collect()
         if len(paths) > MAX_NAMED_PATHS:
             return self.read().join(listed, "file", "left_semi").select(*RAW_COLUMNS, "file")
+        _require_readable(listed, (path.encoding for path in paths))
         return self._scan_each(paths)
 
     def checksums(self, listed: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -192,9 +222,9 @@ class RawFolder:
         encoding = F.when(is_own(), _OWN_ENCODING)
         if self._encodings is not None:
             listed = listed.join(self._encodings, "version", "left")
-            encoding = encoding.otherwise(F.col("encoding"))
+            encoding = encoding.otherwise(F.nullif("encoding", F.lit(UNREADABLE)))
         listed = listed.withColumn("encoding", encoding)
-        return with_date_encoding(listed, self.path, MAX_NAMED_PATHS)
+        return with_encoding(listed, self.path, MAX_NAMED_PATHS)
 
     def _paths_of(self, listed: DataFrame) -> DataFrame:
         """What to give the scans: for own files, just the folder of their batch."""
@@ -231,13 +261,16 @@ class RawFolder:
         options = {"basePath": self.path} if layout else {"recursiveFileLookup": "true"}
         if are_own := encoding == _OWN_ENCODING:
             encoding, options = "date", options | {"pathGlobFilter": f"{LOAD_PREFIX}*"}
-        dates, others = encoding.removesuffix(UNSTAMPED), RAW_PRICES.removeprefix("date date, ")
-        rows = read_dated_parquet(self.spark, paths, dates, others, **options)
+        others, partitions = RAW_PRICES.removeprefix("date date, "), layout.split("/")
+        rows = read_dated_parquet(self.spark, paths, encoding, others, partitions, **options)
         rows = rows.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("file"))
         if are_own:
             return rows
         # Everywhere else the column stays as it is stored, so that filters on it reach the scan.
-        if encoding.endswith(UNSTAMPED) and "ingestion_date" not in layout.split("/"):
-            day = F.coalesce("ingestion_date", day_by_name(), F.lit(UNKNOWN_DAY))
-            rows = rows.withColumn("ingestion_date", day)
-        return rows.withColumn("load_kind", F.coalesce("load_kind", kind_by_name()))
+        day = F.col("ingestion_date")
+        if "ingestion_date" in partitions:
+            day = F.coalesce(day, F.lit(UNKNOWN_DAY))
+        elif encoding.endswith(UNSTAMPED):
+            day = F.coalesce(day, day_by_name(), F.lit(UNKNOWN_DAY))
+        kind = F.coalesce("load_kind", kind_by_name())
+        return rows.withColumns({"ingestion_date": day, "load_kind": kind})
