@@ -16,15 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.columns import packed, unpacked
-from quotemill.operators.joins import broadcast_if_few
+from quotemill.operators.joins import lookup_table
 from quotemill.operators.ranking import with_position
 from quotemill.session import checkpointed, local_table
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # From the leaf upwards: the node's place among its run, and the others of the run in order.
 PROOF = "array<struct<place: int, siblings: array<string>>>"
-# A proof is about as large as this many of the narrow rows that may be broadcast.
-_PROOF_WEIGHT = 100
 
 
 @dataclass(frozen=True)
@@ -81,7 +79,7 @@ def build_manifest(
     crowns = _with_proofs(sources, _butterfly(sources, shape), shape).select(
         F.col("row").alias("tree"), F.col("node").alias("root"), F.col("proof").alias("crown")
     )
-    whole = uppers.join(broadcast_if_few(crowns, _PROOF_WEIGHT * subroots.count()), "tree")
+    whole = uppers.join(lookup_table(crowns), "tree")
     proven = _with_proofs(partitions, whole.withColumn("proof", F.concat("proof", "crown")), shape)
     results = {"leaf": "leaf", "subroot": "node", "root": "root", "proof": "proof"}
     return unpacked(proven, **{name: F.col(column) for name, column in results.items()})
