@@ -1,9 +1,10 @@
 """Repairing chat transcripts, so that user and assistant take turns after an optional system turn.
 
 Spark finds the faults and applies the edits. Only a character or two per turn goes to Python, where
-:mod:`quotemill.llm.turn_edits` picks the edits. Most conversations are one *segment*. A longer one
-is cut into several by a range sort; each is solved from every state to every other, and only those
-sixteen numbers meet, to settle the states at the cuts. The result is the same wherever it is cut.
+:mod:`quotemill.llm.turn_edits` picks the edits. Most conversations are one *segment*. One with many
+turns or much text is cut into several by a range sort; each is solved from every state to every
+other. Only those sixteen numbers meet, in a tree of bounded runs, to settle the states at the cuts.
+The result is the same wherever a conversation is cut.
 """
 
 import hashlib
@@ -19,11 +20,15 @@ from pyspark.sql.types import StructType
 
 from quotemill.llm import turn_edits
 from quotemill.llm.turn_edits import AFTER_USER, BLANK, DUPLICATE, FINISHED, SOUND, START, TRUNCATED
-from quotemill.operators.joins import broadcast_if_few, lookup_table
+from quotemill.operators.joins import broadcast_if_few, lookup_table, total_bytes
 from quotemill.operators.ranking import with_position
 from quotemill.session import checkpointed
 
 SEGMENT_TURNS = 512
+# A segment has at most this much text before its last turn.
+SEGMENT_BYTES = 4 << 20
+# Each level of the tree over the segments joins runs that are this many times as long.
+FAN_IN = 512
 FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 _WHITE_SPACE = " \t\n\v\f\r"
 _IN_ORDER = ["turn", "role", "text"]
@@ -89,15 +94,24 @@ def _repaired_segments(turns: DataFrame, size: int) -> DataFrame:
         F.col("turn").cast("bigint").alias("turn"),
         *(F.coalesce(name, F.lit(" ")).alias(name) for name in ("role", "text")),
     )
-    long = checkpointed(rows.groupBy("conversation").count().where(F.col("count") > size))
-    if not (n_long := long.count()):
+    long = checkpointed(
+        rows.groupBy("conversation")
+        .agg(F.count("*").alias("n_turns"), F.sum(_turn_bytes()).alias("n_bytes"))
+        .where((F.col("n_turns") > size) | (F.col("n_bytes") > SEGMENT_BYTES))
+    )
+    n_long, n_bytes, longest = long.agg(F.count("*"), total_bytes(long), F.max("n_turns")).first()
+    if not n_long:
         return _whole_conversations(rows)
-    long = broadcast_if_few(long, n_long)
+    long = broadcast_if_few(long, n_long, n_bytes)
     return _whole_conversations(rows.join(long, "conversation", "left_anti")).unionByName(
-        _cut_conversations(rows.join(long, "conversation", "left_semi"), size)
+        _cut_conversations(rows.join(long, "conversation", "left_semi"), size, longest)
     )
 
 
+def _turn_bytes() -> Column:
+    return F.octet_length("text").cast("bigint") + F.octet_length("role")
+
+
 def _whole_conversations(rows: DataFrame) -> DataFrame:
     def was_said(at: Column) -> Column:
         return F.array_position("said", F.col("said")[at]) <= at
@@ -116,7 +130,8 @@ def _whole_conversations(rows: DataFrame) -> DataFrame:
     return _edited(segments.drop("said"))
 
 
-def _cut_conversations(rows: DataFrame, size: int) -> DataFrame:
+def _cut_conversations(rows: DataFrame, size: int, longest: int) -> DataFrame:
+    """Blocks of ``size`` turns, cut again by bytes. A ``segment`` is its first turn's position."""
     wording = F.unhex(F.sha2(F.concat(F.sha2("role", 256), "text"), 256))
     copies = rows.withColumns({"wording": wording, "copy": F.monotonically_increasing_id()})
     placed = with_position(checkpointed(copies), ["conversation"], [*_IN_ORDER, "copy"])
@@ -130,27 +145,31 @@ def _cut_conversations(rows: DataFrame, size: int) -> DataFrame:
         F.struct(*_IN_ORDER).alias("turn"),
         (F.col("position") > F.col("first")).alias("was_said"),
     )
+    in_block = Window.partitionBy("conversation", "block").orderBy("position")
     gathered = (
         placed.join(lookup_table(repeated), ["conversation", "wording"], "left")
-        .groupBy("conversation", F.expr(f"position div {size}").alias("segment"))
+        .withColumn("block", F.expr(f"position div {size}"))
+        .withColumn("bytes_before", F.sum(_turn_bytes()).over(in_block) - _turn_bytes())
+        .groupBy("conversation", "block", F.expr(f"bytes_before div {SEGMENT_BYTES}").alias("part"))
         .agg(
+            F.min("position").alias("segment"),
             F.sort_array(F.collect_list(entry)).alias("entries"),
             F.bool_or(F.col("position") + 1 == F.col("group_size")).alias("is_last"),
         )
         .withColumn("turns", F.col("entries.turn"))
+        .drop("block", "part")
     )
     segments = checkpointed(
         _with_faults(gathered, lambda at: F.col("entries")[at]["was_said"]).drop("entries")
     )
-    key = ["conversation", "segment"]
-    edited = checkpointed(_edited(segments.drop("is_last").join(_cuts(segments), key)))
-    n_messages = F.size("messages").cast("bigint")
-    so_far = F.sum(n_messages).over(Window.partitionBy("conversation").orderBy("segment"))
-    offsets = edited.select(*key, (so_far - n_messages).alias("messages_before"))
+    key, cuts = ["conversation", "segment"], _cuts(segments, size, longest)
+    edited = checkpointed(_edited(segments.drop("is_last").join(cuts, key)))
+    counts = edited.select(*key, F.size("messages").cast("bigint").alias("n_messages"))
+    offsets = _offsets(counts, size * FAN_IN, longest)
     return edited.join(offsets, key).withColumn("is_whole", F.lit(False))
 
 
-def _cuts(segments: DataFrame) -> DataFrame:
+def _cuts(segments: DataFrame, size: int, longest: int) -> DataFrame:
     """Per segment, its states at the ``start`` and ``end``, and the role and turn before it."""
 
     @F.arrow_udf("array<bigint>")
@@ -158,30 +177,64 @@ def _cuts(segments: DataFrame) -> DataFrame:
         columns = (column.to_pylist() for column in (initials, faults, is_last))
         return pa.array(map(turn_edits.crossings, *columns), pa.list_(pa.int64()))
 
-    def settle(weighed: pa.Table) -> pa.Table:
-        weighed = weighed.sort_by("segment")
-        starts = turn_edits.states_between(weighed["weights"].to_pylist())
-        cuts = weighed.drop_columns("weights").append_column("start", pa.array(starts, pa.int32()))
-        return cuts.append_column("end", pa.array([*starts[1:], FINISHED], pa.int32()))
-
-    in_order = Window.partitionBy("conversation").orderBy("segment")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    key = ["conversation", "segment"]
     weighed = checkpointed(
         segments.select(
-            "conversation",
-            "segment",
+            *key,
             crossings("initials", "faults", "is_last").alias("weights"),
+            (F.col("segment") + F.size("turns")).alias("next"),
             F.right("initials", F.lit(1)).alias("initial_before"),
             F.array_max("turns.turn").alias("turn_before"),
         )
-    ).withColumns(
-        {
-            "initial_before": F.lag("initial_before", 1, "").over(in_order),
-            "turn_before": F.max("turn_before").over(earlier),
-        }
     )
-    schema = weighed.drop("weights").schema.toNullable().add("start", "integer")
-    return weighed.groupBy("conversation").applyInArrow(settle, schema.add("end", "integer"))
+    before = weighed.drop("segment", "weights").withColumnRenamed("next", "segment")
+    states = _states(weighed.select(*key, "weights"), size * FAN_IN, longest)
+    return states.join(before, key, "left").fillna({"initial_before": ""})
+
+
+def _in_runs(segments: DataFrame, reach: int) -> DataFrame:
+    """Add the first position of each segment's ``run`` of ``reach`` turns."""
+    return segments.withColumn("run", F.col("segment") - F.col("segment") % reach)
+
+
+def _states(weighed: DataFrame, reach: int, longest: int) -> DataFrame:
+    """Each segment's ``start`` and ``end``. A run learns its own as a segment of the next level."""
+
+    def join(run: pa.Table) -> pa.Table:
+        run = run.sort_by("segment")
+        weights = [turn_edits.joined_crossings(run["weights"].to_pylist())]
+        return run[:1].select(key).append_column("weights", pa.array(weights, pa.list_(pa.int64())))
+
+    def settle(run: pa.Table) -> pa.Table:
+        run, start, end = run.sort_by("segment"), run["start"][0].as_py(), run["end"][0].as_py()
+        starts = turn_edits.states_between(run["weights"].to_pylist(), start, end)
+        cuts = run.select(key).append_column("start", pa.array(starts, pa.int32()))
+        return cuts.append_column("end", pa.array([*starts[1:], end], pa.int32()))
+
+    key, by_run = ["conversation", "segment"], ["conversation", "run"]
+    runs = _in_runs(weighed, reach)
+    if reach >= longest:
+        runs = runs.withColumns({"start": F.lit(START), "end": F.lit(FINISHED)})
+    else:
+        joined = checkpointed(runs.groupBy(by_run).applyInArrow(join, weighed.schema.toNullable()))
+        above = _states(joined, reach * FAN_IN, longest)
+        runs = runs.join(above.withColumnRenamed("segment", "run"), by_run)
+    schema = weighed.select(key).schema.toNullable().add("start", "integer").add("end", "integer")
+    return runs.groupBy(by_run).applyInArrow(settle, schema)
+
+
+def _offsets(counts: DataFrame, reach: int, longest: int) -> DataFrame:
+    """Each segment's ``messages_before``: the ``n_messages`` before it in and before its run."""
+    by_run, runs = ["conversation", "run"], _in_runs(counts, reach)
+    if reach >= longest:
+        runs = runs.withColumn("messages_before", F.lit(0))
+    else:
+        totals = runs.groupBy(by_run).agg(F.sum("n_messages").alias("n_messages"))
+        above = _offsets(totals.withColumnRenamed("run", "segment"), reach * FAN_IN, longest)
+        runs = runs.join(above.withColumnRenamed("segment", "run"), by_run)
+    so_far = F.sum("n_messages").over(Window.partitionBy(by_run).orderBy("segment"))
+    before = F.col("messages_before") + so_far - F.col("n_messages")
+    return runs.select("conversation", "segment", before.alias("messages_before"))
 
 
 def _with_faults(segments: DataFrame, was_said: Callable[[Column], Column]) -> DataFrame:

@@ -6,6 +6,9 @@ audit from the left and are padded with zeros. The least integer is therefore th
 among equals, the first audit in ASCII order; the audit is read from it, with no way back to trace.
 """
 
+from collections.abc import Sequence
+from itertools import product
+
 SOUND, BLANK, DUPLICATE, TRUNCATED = "-bdt"
 # Where the pattern stands: at its start, or after a system, a user or an assistant turn.
 STATES = START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = range(4)
@@ -17,6 +20,8 @@ _DELETE, _INSERT, _KEEP, _REROLE = range(1, 5)
 _LETTERS = str.maketrans("1234", "DIKR", "0")
 _COSTS = {_DELETE: 3, _INSERT: 2, _KEEP: 0, _REROLE: 2}
 _DIGIT_BITS = 3
+# Across segments a digit is the rank of a segment's audit, and then the state that it leads to.
+_WAYS, _SEGMENT_BITS = len(STATES) ** 2, 6
 # Per state, the initial of the role that is due and the state after it.
 _DUE = (("u", AFTER_USER), ("u", AFTER_USER), ("a", AFTER_ASSISTANT), ("u", AFTER_USER))
 
@@ -64,32 +69,42 @@ def crossings(initials: str, faults: str, is_last: bool) -> list[int | None]:
     turn, so none begins another, and they are ordered alike whatever follows them.
     """
     ends = [FINISHED] * len(STATES) if is_last else STATES
-    ways = [cheapest_edits(initials, faults, end)[start] for start in STATES for end in ends]
-    audits = sorted({way[1] for way in ways if way})
-    return [way and way[0] * len(ways) + audits.index(way[1]) for way in ways]
+    return _ranked([cheapest_edits(initials, faults, end) for end in ends])
 
 
-def states_between(segments: list[list[int | None]]) -> list[int]:
-    """The state in which the best path enters each segment, given their :func:`crossings`.
+def joined_crossings(segments: list[list[int | None]]) -> list[int | None]:
+    """The :func:`crossings` of consecutive segments taken as one, given their own."""
+    return _ranked([_cheapest_ways(segments, end) for end in STATES])
 
-    This is the same search with a segment for a turn. A weight has the cost, then the rank of the
-    segment's audit, then the rank of all that follows, and last the state that it leads to.
-    """
-    size = len(STATES)
-    letters = size**2 * size * size
-    costs, ranks, choices = dict.fromkeys(STATES, 0), dict.fromkeys(STATES, 0), []
-    for weights in reversed(segments):
+
+def states_between(
+    segments: list[list[int | None]], start: int = START, end: int = FINISHED
+) -> list[int]:
+    """The state in which the best path enters each segment, given their :func:`crossings`."""
+    # The last segment of a conversation has the same ways to every state.
+    _, digits = _cheapest_ways(segments, START if end == FINISHED else end)[start]
+    later = range(len(segments) - 1, 0, -1)
+    return [start, *((digits >> _SEGMENT_BITS * place) % len(STATES) for place in later)]
+
+
+def _ranked(by_end: list[Sequence[tuple | None]]) -> list[int | None]:
+    """Ways by start and end, each as its cost with one more digit, the rank of its audit."""
+    ways = [by_start[start] for start in STATES for by_start in by_end]
+    audits = sorted({way[1] for way in ways if way})
+    return [way and way[0] * _WAYS + audits.index(way[1]) for way in ways]
+
+
+def _cheapest_ways(segments: list[list[int | None]], end: int) -> list[tuple[int, int] | None]:
+    """The search of :func:`cheapest_edits` with a segment for a turn, giving cost and digits."""
+    unit = 1 << _SEGMENT_BITS * len(segments)
+    weights = {end: 0}
+    for place, ways in enumerate(reversed(segments)):
         best = {}
-        for at, weight in enumerate(weights):
-            start, end = divmod(at, size)
-            if weight is not None:
-                whole = costs[end] * letters + (weight * size + ranks[end]) * size + end
-                best[start] = min(best.get(start, whole), whole)
-        audits = {start: weight % letters // size for start, weight in best.items()}
-        costs = {start: weight // letters for start, weight in best.items()}
-        ranks = {start: sorted(audits.values()).index(audit) for start, audit in audits.items()}
-        choices.append(bytes(best[start] % size for start in STATES))
-    states = [START]
-    for choice in reversed(choices[1:]):
-        states.append(choice[states[-1]])
-    return states
+        for (start, following), way in zip(product(STATES, STATES), ways):
+            if way is not None and following in weights:
+                cost, rank = divmod(way, _WAYS)
+                digit = rank * len(STATES) + following
+                weight = weights[following] + cost * unit + (digit << _SEGMENT_BITS * place)
+                best[start] = min(best.get(start, weight), weight)
+        weights = best
+    return [divmod(weights[start], unit) if start in weights else None for start in STATES]

@@ -13,9 +13,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quotemill.llm import conversations
 from quotemill.llm.conversations import repair_conversations, repair_report
 from quotemill.llm.tables import SCHEMAS
-from quotemill.llm.turn_edits import FINISHED, START, cheapest_edits, crossings, states_between
+from quotemill.llm.turn_edits import (
+    FINISHED,
+    START,
+    cheapest_edits,
+    crossings,
+    joined_crossings,
+    states_between,
+)
 from tests.builders import frame, rows_of
 from tests.llm.brute_force import best_repair, repair_of
 from tests.llm.corpus import CLASHING
@@ -58,6 +66,17 @@ def test_segments_give_the_repair_of_the_whole(turns, size):
     assert (sum(costs), "".join(audits)) == whole == best_repair(*spelled(turns))[:2]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(shapes, min_size=1, max_size=40), st.integers(1, 3), st.integers(1, 5))
+def test_runs_of_segments_give_the_states_of_the_whole(turns, size, fan_in):
+    segments = [spelled(turns[at : at + size]) for at in range(0, len(turns), size)]
+    weights = [crossings(*own, n == len(segments)) for n, own in enumerate(segments, 1)]
+    runs = [weights[at : at + fan_in] for at in range(0, len(weights), fan_in)]
+    outer = [*states_between([joined_crossings(run) for run in runs]), FINISHED]
+    inner = [states_between(run, outer[n], outer[n + 1]) for n, run in enumerate(runs)]
+    assert sum(inner, []) == states_between(weights)
+
+
 def test_a_repair_by_hand(spark):
     rows = [
         (1, 0, "system", "Be brief"),
@@ -108,6 +127,30 @@ def test_odd_rows_and_a_conversation_with_most_of_them(spark, flaky, segment_tur
     )
 
 
+def test_wordy_turns_are_cut_by_bytes_and_settled_over_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(conversations, "SEGMENT_BYTES", 200)
+    monkeypatch.setattr(conversations, "FAN_IN", 3)
+    chance, roles = random.Random(1), ["user", "assistant"] * 3 + ["system", "tool"]
+
+    def turn(number):
+        ending = chance.choice(["", f"{number}", f"{number}."])
+        text = "é" * chance.choice([0, 3, 3, 60, 400]) + ending
+        return chance.choice([None, *[2 * number] * 9]), chance.choice(roles), text
+
+    few_but_wordy = [(n, "user", f"{n}" * 200) for n in range(4)]
+    grouped = {1: [turn(n) for n in range(150)], 2: few_but_wordy, 3: [(0, "user", "Hi.")]}
+    turns = turns_frame(spark, [(n, *row) for n, own in grouped.items() for row in own])
+    expected = {conv_id: repair_of(own) for conv_id, own in grouped.items()}
+
+    segments = conversations._repaired_segments(turns, 8)
+    assert rows_of(segments.where("conversation.conv_id = 2"), F.size("turns")) == [(1,)] * 4
+    assert all(len("".join(own[:-1]).encode()) < 200 for (own,) in rows_of(segments, "turns.text"))
+    assert rows_of(repair_report(turns, 8)) == [(n, *e[0]) for n, e in expected.items()]
+    assert rows_of(repair_conversations(turns, 8), "conv_id", "turn", "role", "text") == [
+        (n, at, *turn) for n, (_, own) in expected.items() for at, turn in enumerate(own)
+    ]
+
+
 def test_an_empty_table_and_gaps_beyond_64_bits(spark):
     empty = turns_frame(spark, [])
     assert repair_report(empty).collect() == repair_conversations(empty).collect() == []
