@@ -26,6 +26,7 @@ from quotemill.llm.arrays import (
     string_hashes,
 )
 from quotemill.llm.columns import bounded_sample, packed, unpacked, whole_text
+from quotemill.session import checkpointed
 
 # The highest bit of a feature's number tells a shape from a word.
 FEATURE_BITS = 21
@@ -62,12 +63,17 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 8_000, cost: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 8_000,
+    cost: float = 1.0,
+    max_features: int = 40_000_000,
 ) -> QualityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks with a ``quality`` of 0 or 1.
 
     At most ``max_examples`` documents, picked by a hash of their id, are featurised in Spark and
-    fitted locally. ``cost`` weighs the hinge loss against the size of the weights. Labels
+    fitted locally. The sample ends sooner if its whole texts pass ``max_features`` in all, of
+    eight bytes each. ``cost`` weighs the hinge loss against the size of the weights. Labels
     that are null, name no document or have a null id are ignored. A repeated id counts once, with
     its lowest label and its first text in sort order. With one class only, every text scores near
     that class; without labels, every text scores one half.
@@ -78,15 +84,16 @@ def fit_quality_model(
         .agg(F.min("quality").alias("quality"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    sample = F.broadcast(bounded_sample(marked, F.xxhash64("doc_id"), max_examples))
-    examples = (
+    draw = F.xxhash64("doc_id")
+    sample = F.broadcast(bounded_sample(marked, draw, max_examples))
+    featurised = checkpointed(
         docs.select("doc_id", whole_text().alias("text"))
         .join(sample, "doc_id")
         .groupBy("doc_id", "quality")
         .agg(F.min("text").alias("text"))
         .select("doc_id", "quality", per_text(_feature_lists, "ids array<int>")["ids"].alias("ids"))
-        .toArrow()
     )
+    examples = _first_drawn(featurised, draw, max_features).toArrow()
     order = pc.sort_indices(examples["doc_id"]).to_numpy()
     rows = [examples["ids"][row].values.to_numpy() for row in order]
     return _calibrated_fit(rows, np.where(examples["quality"].to_numpy()[order], 1.0, -1.0), cost)
@@ -129,6 +136,15 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & ((1 << FEATURE_BITS) - 1), keys >> FEATURE_BITS
 
 
+def _first_drawn(examples: DataFrame, draw: Column, max_features: int) -> DataFrame:
+    """The examples before the one with which their features would become too many."""
+    n_features = 0
+    for own_draw, size in sorted(examples.select(draw, F.size("ids")).collect()):
+        if (n_features := n_features + size) > max_features:
+            return examples.where(draw < own_draw)
+    return examples
+
+
 def _ngram_hashes(tokens: np.ndarray, places: np.ndarray, order: int) -> Iterator[np.ndarray]:
     hashes = tokens
     yield hashes
