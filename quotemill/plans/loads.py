@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import HISTORY_START, LOOKBACK_DAYS
 from quotemill.operators import ingest
-from quotemill.operators.joins import broadcast_if_few
+from quotemill.operators.joins import broadcast_if_few, total_bytes
 from quotemill.schemas import HISTORICAL, INCREMENTAL
 from quotemill.session import checkpointed
 from quotemill.sources.landing import Batch, Landing
@@ -68,18 +68,19 @@ def _land(
     screened = checkpointed(ingest.screen_loads(bars, universe, run_dates, per))
     landing.write_journal(ingest.journal_entries(screened, load_kind))
     tally = screened.groupBy("ingestion_date", "reason", "asset_class").agg(
-        F.count("*").alias("tickers"), F.sum("provider_rows").alias("rows")
+        F.count("*"), F.sum("provider_rows"), total_bytes(screened)
     )
-    days, rows_by_class, tickers_by_reason = set(), Counter(), Counter()
-    for day, reason, asset_class, tickers, rows in tally.collect():
+    days, rows_by_class, tickers_by_reason, kept_bytes = set(), Counter(), Counter(), 0
+    for day, reason, asset_class, tickers, rows, n_bytes in tally.collect():
         tickers_by_reason[reason] += tickers
         if reason is None:
             days.add(day)
             rows_by_class[asset_class] += rows
+            kept_bytes += n_bytes
     kept_count = tickers_by_reason.pop(None, 0)
 
     if kept_count:
-        kept = broadcast_if_few(ingest.kept(screened), kept_count)
+        kept = broadcast_if_few(ingest.kept(screened), kept_count, kept_bytes)
         rows = ingest.landing_rows(bars, kept, load_kind, per)
         if load_kind == INCREMENTAL:
             # A daily batch is a thin slice of its input and would land as many tiny files.
