@@ -5,6 +5,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The value in the name of a partition folder that stands for null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -44,7 +44,9 @@ UNKNOWN_DAY = date(1970, 1, 1)
 BATCH_FOLDER = r"ingestion_date=(\d{4}-\d\d-\d\d)/load_kind=(?!_)(\w+)"
 
 _OWN_FILE = rf"{BATCH_FOLDER}/{LOAD_PREFIX}[0-9a-f]{{32}}-[^/]+$"
-_OWN_ENCODING = "own"
+_OWN_LAYOUT, _OWN_ENCODING = "/".join(BATCH_COLUMNS), "own"
+# Begins the layout of a file that has a plain folder above one of its partition folders.
+_NESTED = "*/"
 _BACKFILL_FILE = r"/historical_\d{4}-\d\d-\d\d[^/]*\.parquet"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
@@ -72,6 +74,21 @@ def day_by_name() -> Column:
     return to_day(F.regexp_extract("file", LOAD_FILE, 1))
 
 
+def _partition_values(names: Sequence[str]) -> dict[str, Column]:
+    """Columns as the folders above a ``file`` give them. As filters, they skip files unopened."""
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    def value(name: str) -> Column:
+        # A value is escaped once for its folder's name, and again for the URI.
+        text = unescaped(unescaped(F.regexp_extract("file", f".*/{name}=([^/]*)/", 1)))
+        return F.nullif(text, F.lit(files.NULL_PARTITION))
+
+    fields = (field for field in StructType.fromDDL(RAW_PRICES) if field.name in names)
+    return {field.name: value(field.name).try_cast(field.dataType) for field in fields}
+
+
 def _shape() -> Column:
     """Files of one shape can be read by one scan."""
     return F.array("layout", "encoding")
@@ -128,11 +145,11 @@ class RawFolder:
         Encodings are remembered, so a later read opens only the footers of new files. Given all
         files already ``listed`` with their ``encoding``, it opens none.
         """
-        all_shapes = F.collect_set(_shape())
+        all_shapes, is_usual = F.collect_set(_shape()), is_own() & (F.col("layout") == _OWN_LAYOUT)
         if listed is not None:
             (shapes,) = listed.agg(all_shapes).first()
-        elif (listed := self.listing()).where(~is_own()).isEmpty():
-            shapes = [("/".join(BATCH_COLUMNS), _OWN_ENCODING)]
+        elif (listed := self.listing()).where(~is_usual).isEmpty():
+            shapes = [(_OWN_LAYOUT, _OWN_ENCODING)]
         else:
             listed, (shapes, self._n_encodings) = checkpointed_with(
                 self._with_encoding(listed), all_shapes, F.count("*")
@@ -210,12 +227,13 @@ class RawFolder:
         stamp = F.concat_ws(" ", file, size, F.unix_millis("_metadata.file_modification_time"))
         inside = F.replace("path", F.lit(self.path))
         partition_names = F.regexp_extract_all(inside, F.lit("/([^/=]+)=[^/]*(?=/)"))
+        nesting = F.when(inside.rlike("/[^/=]+/[^/=]+=[^/]*/"), _NESTED).otherwise("")
         return listing.select(
             file.alias("file"),
             "path",
             size.alias("size"),
             F.coalesce(F.regexp_substr(file, F.lit(_OWN_FILE)), stamp).alias("version"),
-            F.array_join(partition_names, "/").alias("layout"),
+            F.concat(nesting, F.array_join(partition_names, "/")).alias("layout"),
         )
 
     def _with_encoding(self, listed: DataFrame) -> DataFrame:
@@ -258,12 +276,17 @@ class RawFolder:
         return reduce(DataFrame.union, scans)
 
     def _scan(self, layout: str, encoding: str, paths: Sequence[str]) -> DataFrame:
-        options = {"basePath": self.path} if layout else {"recursiveFileLookup": "true"}
+        # Spark finds partitions below one folder only, and refuses those below several.
+        is_nested, options = layout.startswith(_NESTED), {"basePath": self.path}
+        if is_nested or not layout:
+            options = {"recursiveFileLookup": "true"}
         if are_own := encoding == _OWN_ENCODING:
             encoding, options = "date", options | {"pathGlobFilter": f"{LOAD_PREFIX}*"}
         others, partitions = RAW_PRICES.removeprefix("date date, "), layout.split("/")
         rows = read_dated_parquet(self.spark, paths, encoding, others, partitions, **options)
         rows = rows.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("file"))
+        if is_nested:
+            rows = rows.withColumns(_partition_values(partitions))
         if are_own:
             return rows
         # Everywhere else the column stays as it is stored, so that filters on it reach the scan.

@@ -16,8 +16,6 @@ from quotemill.sources.landing import Landing
 
 SWEEP_SECONDS = 900
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -125,7 +123,7 @@ class DatedFolder:
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         """The rows of some days with their ``micro_batch``. No other day's files are listed."""
         parents = "*/" * self.partition_by.index("date")
-        patterns = (f"{self.path}/{parents}date={day or _NULL_PARTITION}" for day in days)
+        patterns = (f"{self.path}/{parents}date={day or files.NULL_PARTITION}" for day in days)
         return self._scan([path for glob in patterns for path in files.matching(self.spark, glob)])
 
     def add(self, rows: DataFrame, micro_batch: int) -> None:

@@ -11,15 +11,18 @@ import pytest
 
 from quotemill.cli import main
 from quotemill.operators.indicators import build_facts
+from quotemill.plans.daily import MarketTables
 from quotemill.plans.fact_table import FactTable
 from quotemill.plans.facts import rebuild_facts
 from quotemill.plans.merge import MergedFacts
-from quotemill.schemas import BATCH_COLUMNS, INCREMENTAL, RAW_PRICES
+from quotemill.schemas import BATCH_COLUMNS, INCREMENTAL, RAW_PRICES, REF_ASSETS
 from quotemill.sources import raw_folder
 from quotemill.sources.landing import Batch, Landing
 from quotemill.sources.raw_folder import UNKNOWN_DAY
-from tests.builders import arrow_table, january, landed, raw_frame, rows_of
-from tests.probes import final_plan, scanned_paths
+from quotemill.streaming.refresh import refresh_on_arrival
+from quotemill.streaming.sinks import StreamRun
+from tests.builders import arrow_table, frame, january, landed, raw_frame, rows_of
+from tests.probes import files_under, final_plan, scanned_paths, unreadable
 
 BAR = landed("A", january(1), 2.5, open=1.5, volume=7.0)
 
@@ -159,3 +162,46 @@ def test_a_batch_is_withdrawn_from_any_partition_layout(spark, landing, layout):
     assert landing.withdraw(Batch(january(2), INCREMENTAL))
     for reader in (landing.read(), spark.read.parquet(landing.folder)):
         assert rows_of(reader, "ingestion_date") == [(january(3),)]
+
+
+def test_partitioned_folders_side_by_side_are_one_scan_that_skips_files(spark, landing):
+    rows = [BAR | {"ticker": ticker} for ticker in ("A", "^B+C=D/E 100%é", None)]
+    for load in range(3):
+        raw_frame(spark, rows).write.partitionBy("ticker").parquet(f"{landing.folder}/{load}")
+    read = landing.read()
+    assert scanned_paths(read) == [[landing.folder]]
+    assert rows_of(read) == rows_of(raw_frame(spark, rows * 3))
+    with unreadable(path for path in files_under(landing.folder) if "ticker=A" not in str(path)):
+        assert rows_of(read.where("ticker = 'A'"), "close") == [(2.5,)] * 3
+
+
+def test_another_landing_folder_inside_is_merged_and_withdrawn_from(spark, landing, warehouse):
+    merged = MergedFacts(landing, FactTable(warehouse, "facts"), fold_share=9)
+    landing.write(raw_frame(spark, [BAR]))
+    revised = landed("A", january(1), 9.0, january(3))
+    Landing(spark, f"{landing.folder}/other").write(raw_frame(spark, [revised]))
+    assert merged.merge_new_loads() == [january(2), january(3)]
+    assert rows_of(merged.read(), "close") == [(9,)]
+    merged.withdraw(Batch(january(3), INCREMENTAL))
+    assert rows_of(merged.read(), "close") == rows_of(landing.read(), "close") == [(2.5,)]
+
+
+@pytest.mark.parametrize("is_delivered_again", [True, False])
+def test_a_watcher_goes_on_after_a_cut_off_file(spark, landing, warehouse, is_delivered_again):
+    def watch():
+        return refresh_on_arrival(Landing(spark, landing.folder), tables, run)
+
+    tables, run = MarketTables.within(warehouse), StreamRun(f"{landing.folder}_progress")
+    tables.dimension.replace(frame(spark, REF_ASSETS, []))
+    deliver(landing, "whole.parquet", volume=pa.array([7]))
+    watch()
+    cut_off(half := deliver(landing, "half.parquet"))
+    deliver(landing, "beside.parquet", ticker=pa.array(["B"]))
+    with pytest.raises(Exception, match="no Parquet footer"):
+        watch()
+    half.unlink()
+    if is_delivered_again:
+        deliver(landing, "half.parquet", ticker=pa.array(["C"]), close=pa.array(["3"]))
+    watch()
+    tickers = "ABC" if is_delivered_again else "AB"
+    assert rows_of(tables.mart.read(), "ticker_short") == [(ticker,) for ticker in tickers]
