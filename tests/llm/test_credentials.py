@@ -35,15 +35,24 @@ def found_values(spark, texts, base, known_words=()):
 def test_patterns_at_their_edges(spark):
     cases = {
         None: [],
-        f'é😀 {ACCESS} "Api_Key" : "{HEX}"': [("access", ACCESS), ("assign", HEX), ("hex", HEX)],
+        f'é😀 {ACCESS} "Api_Key" : "{HEX}"': [
+            ("access", ACCESS),
+            ("assign", f'Api_Key" : "{HEX}'),
+            ("hex", HEX),
+        ],
         f"{ACCESS[:-1]} {HEX[:-1]} {HEX.upper()} {ACCESS.lower()}": [],
-        "passwd=1234567 secret=12345678 token\t=12345678": [("assign", "12345678")],
-        "token=token=abcdefgh ſecret=abcdefgh": [("assign", "token=abcdefgh")],
+        "passwd=1234567 secret=12345678 token\t=12345678": [("assign", "secret=12345678")],
+        "token=token=abcdefgh ſecret=abcdefgh": [("assign", "token=token=abcdefgh")],
         "word " * 100_000 + HEX * 1_000: [("hex", HEX * 1_000)],
     }
     assert found_values(spark, list(cases), base=True) == list(cases.values())
 
 
+def test_an_assignment_spans_its_keyword_and_its_value_has_a_span_of_its_own(spark):
+    (row,) = find_secrets(documents(spark, [f"😀 my_token = '{HEX}'"])).collect()
+    assert row.spans == [("assign", 5, 46, True), ("hex", 14, 46, True), ("strong", 14, 46, False)]
+
+
 def test_values_in_context_are_judged_by_their_cost(spark):
     cases = {
         "pwd: x7#Qp!2zLr9": [("strong", "x7#Qp!2zLr9")],
