@@ -29,8 +29,9 @@ log = logging.getLogger(__name__)
 
 # Changes are folded into the stored facts once they are this share of them.
 FOLD_SHARE = 0.2
-# Unless it is told how many, a new table gets a bucket for this much of the landing folder.
-BYTES_PER_BUCKET = 2 << 30
+# Unless it is told how many, a new table gets a bucket for this much of the landing folder. After
+# a merge one task reads and sorts a whole bucket, which this keeps to about a million facts.
+BYTES_PER_BUCKET = 32 << 20
 MAX_BUCKETS = 50_000
 
 _CANDIDATE_COLUMNS = (*BAR_COLUMNS, "ingestion_date")

@@ -4,10 +4,12 @@ import logging
 import os
 import random
 import shutil
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.operators.indicators import build_facts
 from quotemill.plans.fact_table import FactTable
@@ -301,3 +303,27 @@ def test_the_named_query_merges_each_later_day_in_turn(spark, data_dir, monkeypa
     monkeypatch.setattr(MergedFacts, "merge_new_loads", recorded)
     upsert_asset_prices(spark, data_dir)
     assert taken[1:] == [[date(2026, 6, 1)], [date(2026, 6, 2)]]
+
+
+@pytest.fixture
+def large(spark, landing, warehouse, monkeypatch, set_conf):
+    """A table laid out as for 256 MB of landed files, with changes too many to broadcast."""
+    monkeypatch.setattr(Intake, "landed_bytes", lambda _: 256 << 20)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    days = [FIRST_LOAD - timedelta(offset) for offset in range(1, 81)]
+    records = [landed(ticker, day, 5, FIRST_LOAD) for ticker in "ABCDE" for day in days]
+    landing.write(raw_frame(spark, records))
+    return MergedFacts(landing, FactTable(warehouse, "facts"))
+
+
+def largest_share_of_a_task(facts):
+    tasks = Counter(task for (task,) in facts.select(F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def test_merged_facts_are_read_by_many_tasks(large):
+    large.merge_new_loads()
+    land(large, landed("A", FIRST_LOAD, 2))
+    large.merge_new_loads()
+    assert largest_share_of_a_task(large.read()) < 0.25
+    assert_equals_rebuild(large)
