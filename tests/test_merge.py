@@ -12,15 +12,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators.indicators import build_facts
+from quotemill.plans.daily import MarketTables
 from quotemill.plans.fact_table import FactTable
 from quotemill.plans.facts import rebuild_facts
 from quotemill.plans.ledger import Intake
 from quotemill.plans.merge import MergedFacts
 from quotemill.plans.queries import upsert_asset_prices
-from quotemill.schemas import RAW_PRICES
+from quotemill.schemas import RAW_PRICES, REF_ASSETS
 from quotemill.sources.landing import Batch, Landing
 from quotemill.sources.raw_folder import UNKNOWN_DAY, RawFolder
-from tests.builders import landed, raw_frame, rows_of, write_parquet
+from quotemill.streaming.refresh import refresh_on_arrival
+from quotemill.streaming.sinks import StreamRun
+from tests.builders import frame, landed, raw_frame, rows_of, write_parquet
 from tests.probes import files_under, final_plan, touch_all, unreadable
 
 FIRST_LOAD = date(2025, 1, 1)
@@ -327,3 +330,15 @@ def test_merged_facts_are_read_by_many_tasks(large):
     large.merge_new_loads()
     assert largest_share_of_a_task(large.read()) < 0.25
     assert_equals_rebuild(large)
+
+
+def test_a_watcher_follows_an_overwritten_file_in_many_tasks(spark, large, warehouse, tmp_path):
+    tables, run = MarketTables.within(warehouse), StreamRun(str(tmp_path / "progress"))
+    tables.dimension.replace(frame(spark, REF_ASSETS, [{"ticker": "A"}]))
+    for ticker in ("A", "FRESH"):
+        path = f"{large.landing.folder}/{load_day(1)}.parquet"
+        write_parquet(path, RAW_PRICES, [landed(ticker, FIRST_LOAD, 2)])
+        watched = refresh_on_arrival(large.landing, tables, run)
+    assert largest_share_of_a_task(watched.read()) < 0.25
+    assert tables.mart.read().count() == 401
+    assert_equals_rebuild(watched)
