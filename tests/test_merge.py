@@ -342,3 +342,11 @@ def test_a_watcher_follows_an_overwritten_file_in_many_tasks(spark, large, wareh
     assert largest_share_of_a_task(watched.read()) < 0.25
     assert tables.mart.read().count() == 401
     assert_equals_rebuild(watched)
+
+
+def test_facts_are_read_by_many_tasks_after_a_withdrawal(large):
+    land(large, landed("A", FIRST_LOAD - timedelta(1), 9, load_day(1)), landed("B", FIRST_LOAD, 9))
+    large.merge_new_loads()
+    large.withdraw(Batch(load_day(1), "incremental"))
+    assert largest_share_of_a_task(large.read()) < 0.25
+    assert_equals_rebuild(large)
