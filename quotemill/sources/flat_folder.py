@@ -17,12 +17,15 @@ class FlatFolder(RawFolder):
     row has none. NaN is read as null.
     """
 
+    def read(self, listed: DataFrame | None = None) -> DataFrame:
+        """All rows of the loads. Only here can a scan meet files that the listing left out."""
+        return super().read(listed).where(F.col("file").rlike(LOAD_FILE))
+
     def _described(self, listing: DataFrame) -> DataFrame:
         return super()._described(listing).where(F.col("file").rlike(LOAD_FILE))
 
     def _scan(self, layout: str, encoding: str, paths: Sequence[str]) -> DataFrame:
         day = F.coalesce("ingestion_date", day_by_name())
-        rows = super()._scan(layout, encoding, paths).where(F.col("file").rlike(LOAD_FILE))
-        return coerce_landing_types(rows).withColumns(
+        return coerce_landing_types(super()._scan(layout, encoding, paths)).withColumns(
             {"ingestion_date": day, "load_kind": kind_by_name()}
         )

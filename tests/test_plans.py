@@ -9,6 +9,9 @@ from quotemill.operators import joins
 from quotemill.operators.bars import daily_bars
 from quotemill.plans.upkeep import compacted
 from quotemill.registry import named_queries
+from quotemill.schemas import RAW_PRICES
+from quotemill.sources.flat_folder import FlatFolder
+from tests.builders import january, landed, rows_of, write_parquet
 from tests.probes import final_plan
 
 
@@ -77,3 +80,12 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, set
     rows = spark.range(0, 50_000, numPartitions=8).select("id", key)
     sizes = joins.lookup_table(rows.groupBy("key").count())
     assert "SortMergeJoin(skew=true)" in final_plan(rows.join(sizes, "key"))
+
+
+def test_listed_loads_are_read_without_matching_their_name_for_every_row(spark, tmp_path):
+    for name in ("2024-01-02", "notes"):
+        write_parquet(tmp_path / f"{name}.parquet", RAW_PRICES, [landed(name, january(1), 1)])
+    flat = FlatFolder(spark, str(tmp_path))
+    rows = flat.read_files(flat.listing().withColumn("encoding", F.lit("date"))).select("ticker")
+    assert "RLIKE" not in final_plan(rows)
+    assert rows_of(rows) == rows_of(flat.read(), "ticker") == [("2024-01-02",)]
