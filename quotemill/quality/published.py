@@ -41,16 +41,20 @@ def _checks() -> list[_Check]:
 
 
 def _per_ticker(facts: DataFrame, dimension: DataFrame, asset_class: str) -> DataFrame:
-    own_class = F.col("asset_class")
-    counted = facts.groupBy("ticker").agg(
+    """Days are told apart as the bits of a long, so that 64 of them shuffle as one row."""
+    own_class, day = F.col("asset_class"), F.unix_date("date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), or_zero(F.pmod(day, F.lit(64))))
+    stretches = facts.groupBy("ticker", F.shiftright(day, 6).alias("stretch")).agg(
         F.count("*").alias("bars"),
-        F.count_distinct(F.struct("date")).alias("days"),
+        F.bit_count(F.bit_or(bit)).alias("days"),
         F.count_if(~has_number("close")).alias("without_close"),
         F.count_if(own_class.isNull() | ~own_class.isin(*ASSET_CLASSES)).alias("of_unknown_class"),
         F.count_if(F.col("date").isNull()).alias("without_date"),
         F.count_if(F.col("close") <= 0).alias("not_positive"),
         F.count_if(own_class == asset_class).alias("mart_bars"),
     )
+    counts = stretches.drop("ticker", "stretch").columns
+    counted = stretches.groupBy("ticker").agg(*(F.sum(name).alias(name) for name in counts))
     described = dimension.groupBy("ticker").agg(F.count("*").alias("dimension_rows"))
     return counted.join(described, "ticker", "full")
 

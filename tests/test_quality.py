@@ -12,6 +12,7 @@ from quotemill.quality import adjustments, loads, series
 from quotemill.quality.published import check_tables
 from quotemill.schemas import CORPORATE_ACTIONS, MARKET_HOLIDAYS, PROVIDER_BARS, REF_ASSETS
 from tests.builders import NAN, bars_frame, frame, january, landed, raw_frame, rows_of
+from tests.probes import final_plan
 
 
 def test_weekends_and_holidays_are_gaps_only_where_the_market_is_open(spark):
@@ -118,3 +119,13 @@ def test_doubled_facts_and_a_mart_that_is_behind_are_errors(published, warehouse
     tables.facts.replace(published[0].union(published[0].where("date IS NULL")))
     with pytest.raises(FailedCheckError, match="unique_bar, row_count"):
         verify_tables(tables)
+
+
+def test_repeated_days_are_counted_exactly_without_a_row_per_day(spark, published):
+    facts, dimension, mart = published
+    days = [date(1970, 1, 1) + timedelta(offset) for offset in range(-130, 130)]
+    repeats = [days[0], days[129], days[130], days[193], None, None, None]
+    records = [{"ticker": name, "date": day} for name in ("A", None) for day in days + repeats]
+    checks = check_tables(frame(spark, facts.schema.toDDL(), records), dimension, mart)
+    assert "count(distinct" not in final_plan(checks)
+    assert rows_of(checks.where("check_name = 'unique_bar'"), "failures") == [(12,)]
