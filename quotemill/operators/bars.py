@@ -1,6 +1,6 @@
 """From landed rows, where a bar arrives many times, to one typed bar per ticker and day."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ MAIN_SOURCE = "main"
 
 # Of a bar's copies the newest load wins, then the greatest of each further column, nulls last.
 PRECEDENCE = ("ingestion_date", "close", "volume", "open", "high", "low", "asset_class")
+# A ticker with more landed rows than this has its copies dropped before they meet in one task.
+CROWDED_TICKER_ROWS = 100_000
 
 
 def cast_bars(raw: DataFrame) -> DataFrame:
@@ -35,28 +37,47 @@ def with_date_and_close(raw: DataFrame) -> DataFrame:
     return with_close(raw).where(F.col("date").isNotNull())
 
 
-def winning_copies(bars: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
+def crowded_tickers(raw: DataFrame) -> list[str]:
+    """The tickers with very many rows: at most one for every ``CROWDED_TICKER_ROWS``."""
+    sizes = raw.groupBy("ticker").count().where(F.col("count") > CROWDED_TICKER_ROWS)
+    return [ticker for ticker, _ in sizes.collect() if ticker is not None]
+
+
+def winning_copies(
+    bars: DataFrame, precedence: Sequence[str] = PRECEDENCE, crowded: Collection[str] | None = None
+) -> DataFrame:
     """Keep one row per ticker and date; a null date counts as one more date.
 
     Copies are thinned out inside each map task and shuffled by ticker and date together, so a
-    ticker that holds much of the input weighs no more than any other afterwards.
+    ticker that holds much of the input weighs no more than any other afterwards. Given the
+    :func:`crowded_tickers`, only those and rows without a ticker take that way. All others are
+    shuffled just once, by ticker, which also serves any window along the series.
     """
-    return first_per_group(bars, BAR_KEY, [F.desc(name) for name in precedence])
+    order = [F.desc(name) for name in precedence]
+    if crowded is not None:
+        is_crowded = F.col("ticker").isNull() | F.col("ticker").isin(list(crowded))
+        thinned = first_per_group(bars.where(is_crowded), BAR_KEY, order)
+        bars = bars.where(~is_crowded).union(thinned).repartition("ticker")
+    return first_per_group(bars, BAR_KEY, order)
 
 
-def landed_bars(raw: DataFrame) -> DataFrame:
+def landed_bars(raw: DataFrame, crowded: Collection[str] | None = None) -> DataFrame:
     """The winning copy of every bar with a close, typed, with its ``ingestion_date``."""
-    return winning_copies(cast_bars(with_close(raw)).select(*BAR_COLUMNS, "ingestion_date"))
+    copies = cast_bars(with_close(raw)).select(*BAR_COLUMNS, "ingestion_date")
+    return winning_copies(copies, crowded=crowded)
 
 
-def bars_with_feeds(raw: DataFrame, feed_bars: DataFrame | None) -> DataFrame:
+def bars_with_feeds(
+    raw: DataFrame, feed_bars: DataFrame | None, crowded: Collection[str] | None = None
+) -> DataFrame:
     """:func:`landed_bars`, with a ``source`` and their gaps filled if there are ``feed_bars``.
 
     Among feed bars the latest delivery wins, and then the last line. They are left without an
     ``ingestion_date``, so that any landed copy outranks them, also one that is merged in later.
+    ``crowded`` tells of the landed rows alone, so it is of use only without feed bars.
     """
     if feed_bars is None:
-        return landed_bars(raw)
+        return landed_bars(raw, crowded)
     main = cast_bars(with_close(raw)).select(
         *BAR_COLUMNS, "ingestion_date", F.lit(MAIN_SOURCE).alias("source")
     )

@@ -1,5 +1,7 @@
 """The fact table: clean bars with their return, moving averages and volatility."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +36,14 @@ def with_indicators(bars: DataFrame) -> DataFrame:
     ).withColumn("volatility_30d", F.stddev_samp("daily_return").over(last_bars(LONG_FRAME)))
 
 
-def build_facts(raw: DataFrame, feed_bars: DataFrame | None = None) -> DataFrame:
-    """The rows of the fact table, from any set of landed rows and other providers' bars."""
-    bars = bars_with_feeds(raw, feed_bars).drop("ingestion_date")
+def build_facts(
+    raw: DataFrame, feed_bars: DataFrame | None = None, crowded: Collection[str] | None = None
+) -> DataFrame:
+    """The rows of the fact table, from any set of landed rows and other providers' bars.
+
+    Knowing which tickers are ``crowded`` saves a shuffle and changes no row.
+    """
+    bars = bars_with_feeds(raw, feed_bars, crowded).drop("ingestion_date")
     return with_indicators(bars).select(*and_source(FACT_COLUMNS, bars))
 
 

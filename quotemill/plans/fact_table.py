@@ -39,7 +39,8 @@ class FactTable:
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
         self.name = f"{warehouse.database}.{name}"
-        self.stored = Table(self.spark, f"{self.name}_stored", f"{warehouse.folder}/{name}")
+        location, options = f"{warehouse.folder}/{name}", {"compression": "zstd"}
+        self.stored = Table(self.spark, f"{self.name}_stored", location, options=options)
         self._feed_link = self.stored.sibling("feed_link")
         self._published_version = None
 

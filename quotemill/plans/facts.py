@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quotemill.operators.bars import crowded_tickers
 from quotemill.operators.indicators import build_facts, changed_facts
 from quotemill.plans.fact_table import FactTable
 from quotemill.sources.landing import Landing
@@ -32,15 +33,13 @@ def rebuild_facts(landing: Landing, facts: Table | FactTable, as_of: date | None
     landed = landing.read_remembering(stored.sibling("encodings"))
     raw, passed = landed_by(landed, as_of), Observation()
     feed_bars = facts.feed_bars() if isinstance(facts, FactTable) else None
-    rows = build_facts(
-        raw.observe(passed, F.count("*").alias("rows")),
-        None if feed_bars is None else landed_by(feed_bars, as_of),
-    )
+    crowded = crowded_tickers(raw.select("ticker").observe(passed, F.count("*").alias("rows")))
+    rows = build_facts(raw, None if feed_bars is None else landed_by(feed_bars, as_of), crowded)
     facts.replace(rows, ["asset_class"])
     try:
         raw_rows = passed.get["rows"]
     except (KeyError, Py4JJavaError):
-        # If no row had a close, Spark has dropped the empty stage and its count from the plan.
+        # If there was no row, Spark has dropped the empty stage and its count from the plan.
         raw_rows = raw.count()
     log.info("Rebuilt %s from %d landed rows", facts.name, raw_rows)
     return raw_rows

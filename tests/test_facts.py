@@ -15,7 +15,7 @@ from quotemill.plans.upkeep import compact_landing, compacted
 from quotemill.schemas import INDICATOR_COLUMNS, REF_ASSETS
 from quotemill.sources.landing import Landing
 from tests.builders import NAN, frame, january, landed, raw_frame, rows_of
-from tests.probes import files_under, unreadable
+from tests.probes import files_under, final_plan, unreadable
 
 WORKED_EXAMPLE = [
     landed("AAA-USD", january(1), 100, volume=10.9),
@@ -170,3 +170,16 @@ def test_landed_rows_are_counted_as_they_pass(spark, landing, warehouse, monkeyp
     landing.write(raw_frame(spark, WORKED_EXAMPLE))
     monkeypatch.setattr(type(landing.read()), "count", None)
     assert rebuild_facts(landing, MarketTables.within(warehouse).facts) == 12
+
+
+def test_a_rebuild_shuffles_only_crowded_tickers_twice(spark, landing, warehouse, monkeypatch):
+    monkeypatch.setattr("quotemill.operators.bars.CROWDED_TICKER_ROWS", 5)
+    unnamed = [landed(None, january(1), close) for close in (1, 2)]
+    landing.write(raw_frame(spark, WORKED_EXAMPLE + unnamed))
+    facts, written = warehouse.table("facts"), []
+    monkeypatch.setattr(facts, "replace", lambda rows, _: written.append(rows))
+    assert rebuild_facts(landing, facts) == 12
+    plan = final_plan(*written)
+    assert "REPARTITION_BY_COL" in plan and "= AAA-USD" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert rows_of(*written) == rows_of(build_facts(landing.read()))
