@@ -13,6 +13,7 @@ from quotemill.operators.bars import (
     PRECEDENCE,
     and_source,
     bars_with_feeds,
+    crowded_tickers,
     landed_bars,
     winning_copies,
 )
@@ -149,7 +150,8 @@ class MergedFacts:
 
     def _build(self, intake: Intake) -> None:
         log.info("Building %s from all loads", self.table.name)
-        bars = bars_with_feeds(intake.all_rows(), self.table.feed_bars())
+        raw = intake.all_rows()
+        bars = bars_with_feeds(raw, self.table.feed_bars(), crowded_tickers(raw))
         self._store(with_indicators(bars), intake)
 
     def _store(self, facts: DataFrame, intake: Intake) -> None:

@@ -18,7 +18,7 @@ from quotemill.plans.facts import rebuild_facts
 from quotemill.plans.ledger import Intake
 from quotemill.plans.merge import MergedFacts
 from quotemill.plans.queries import upsert_asset_prices
-from quotemill.schemas import RAW_PRICES, REF_ASSETS
+from quotemill.schemas import FACT_COLUMNS, RAW_PRICES, REF_ASSETS
 from quotemill.sources.landing import Batch, Landing
 from quotemill.sources.raw_folder import UNKNOWN_DAY, RawFolder
 from quotemill.streaming.refresh import refresh_on_arrival
@@ -350,3 +350,12 @@ def test_facts_are_read_by_many_tasks_after_a_withdrawal(large):
     large.withdraw(Batch(load_day(1), "incremental"))
     assert largest_share_of_a_task(large.read()) < 0.25
     assert_equals_rebuild(large)
+
+
+def test_a_first_build_shuffles_ordinary_tickers_once_for_their_series(large, monkeypatch):
+    built = []
+    monkeypatch.setattr(large, "_store", lambda facts, _: built.append(facts))
+    monkeypatch.setattr(large.table, "publish", lambda: None)
+    large.merge_new_loads()
+    assert "REPARTITION_BY_COL" in final_plan(*built)
+    assert rows_of(*built, *FACT_COLUMNS) == rows_of(build_facts(large.landing.read()))
