@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+# How many partitions a task writes side by side before it sorts its remaining rows.
+OPEN_PARTITIONS = 64
 
 
 def build_session(
@@ -67,6 +70,18 @@ def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame,
     return rows, [figures[name] for name in names]
 
 
+@contextmanager
+def without_partition_sort(spark: SparkSession) -> Iterator[None]:
+    """Let a write to a few partitions keep a file open for each, instead of sorting all rows."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Sent through Arrow, they need no Python worker to be read."""
     fields = StructType.fromDDL(schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.schemas import BATCH_COLUMNS, RAW_COLUMNS, RAW_PRICES
-from quotemill.session import checkpointed, local_table, scratch_folder
+from quotemill.session import checkpointed, local_table, scratch_folder, without_partition_sort
 from quotemill.sources import files
 from quotemill.sources.raw_folder import BATCH_FOLDER, LOAD_PREFIX, RawFolder, is_own
 from quotemill.sources.tables import Table
@@ -26,6 +26,8 @@ JOURNAL = (
 )
 # A folder with this file holds only the copies that won when it was written.
 COMPACTED_MARK = "_COMPACTED"
+# Every open file buffers a row group, and a task may have one open for each of its batches.
+_ROW_GROUP_BYTES = 16 << 20
 
 
 class CompactedBatchError(ValueError):
@@ -57,7 +59,9 @@ def _write_batches(rows: DataFrame, folder: str) -> None:
     """The load id is in the name of every file, so it lands, and is copied, with the rows."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     named = writer.option("mapreduce.output.basename", f"{LOAD_PREFIX}{uuid.uuid4().hex}")
-    named.partitionBy(*BATCH_COLUMNS).parquet(folder)
+    with without_partition_sort(rows.sparkSession):
+        bounded = named.option("parquet.block.size", _ROW_GROUP_BYTES)
+        bounded.partitionBy(*BATCH_COLUMNS).parquet(folder)
 
 
 @dataclass(frozen=True)

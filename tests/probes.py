@@ -42,3 +42,11 @@ def scanned_paths(rows):
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     roots = (leaves.apply(n).relation().location().rootPaths() for n in range(leaves.size()))
     return sorted(own.mkString("\n").replace("file:", "").split("\n") for own in roots)
+
+
+def last_write_plan(spark):
+    """The plan of the latest job that wrote files."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(n).physicalPlanDescription() for n in reversed(range(runs.size())))
+    return next(plan for plan in plans if "WriteFiles" in plan)

@@ -1,6 +1,7 @@
 """The shape of the physical plans, which decides how the queries scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from quotemill.operators.bars import daily_bars
 from quotemill.plans.upkeep import compacted
 from quotemill.registry import named_queries
 from quotemill.schemas import RAW_PRICES
+from quotemill.session import OPEN_PARTITIONS
 from quotemill.sources.flat_folder import FlatFolder
-from tests.builders import january, landed, rows_of, write_parquet
-from tests.probes import final_plan
+from tests.builders import january, landed, raw_frame, rows_of, write_parquet
+from tests.probes import final_plan, last_write_plan
 
 
 @pytest.fixture
@@ -89,3 +91,13 @@ def test_listed_loads_are_read_without_matching_their_name_for_every_row(spark,
     rows = flat.read_files(flat.listing().withColumn("encoding", F.lit("date"))).select("ticker")
     assert "RLIKE" not in final_plan(rows)
     assert rows_of(rows) == rows_of(flat.read(), "ticker") == [("2024-01-02",)]
+
+
+@pytest.mark.parametrize("batches", [3, OPEN_PARTITIONS + 3])
+def test_batches_are_landed_without_a_planned_sort(spark, landing, batches):
+    loads = [january(2) + timedelta(n % batches) for n in range(2 * batches)]
+    raw = raw_frame(spark, [landed("A", january(1), n, day) for n, day in enumerate(loads)])
+    landing.write(raw.coalesce(1))
+    assert "Sort" not in last_write_plan(spark)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert rows_of(landing.read()) == rows_of(raw)
