@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.session import without_partition_sort
 from quotemill.sources.tables import Table
 
 ACCEPTED = "accepted"
@@ -16,7 +17,8 @@ def outcome(rejected: Column) -> Column:
 
 def store_with_quarantine(rows: DataFrame, rejected: Column, table: Table) -> None:
     """Replace both partitions in one pass, so that they always belong to the same run."""
-    table.replace(rows.withColumn("outcome", outcome(rejected)), ["outcome"])
+    with without_partition_sort(rows.sparkSession):
+        table.replace(rows.withColumn("outcome", outcome(rejected)), ["outcome"])
 
 
 def read_outcome(table: Table, wanted: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import joins
 from quotemill.operators.bars import daily_bars
-from quotemill.plans.upkeep import compacted
+from quotemill.plans.upkeep import compacted, validate_landing
 from quotemill.registry import named_queries
 from quotemill.schemas import RAW_PRICES
 from quotemill.session import OPEN_PARTITIONS
@@ -101,3 +101,12 @@ def test_batches_are_landed_without_a_planned_sort(spark, landing, batches):
     assert "Sort" not in last_write_plan(spark)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     assert rows_of(landing.read()) == rows_of(raw)
+
+
+def test_checked_rows_are_stored_without_a_sort(spark, landing, warehouse):
+    landing.write(raw_frame(spark, [landed("A", january(1), close) for close in (1, -1, 2)]))
+    checked = warehouse.table("checked")
+    validate_landing(landing, checked)
+    assert "Sort" not in last_write_plan(spark)
+    outcomes = rows_of(checked.read(), "close", "outcome")
+    assert outcomes == [(-1, "quarantined"), (1, "accepted"), (2, "accepted")]
