@@ -2,7 +2,8 @@
 
 Profiles are filed in lists around learned centres, and each ticker searches only the lists nearest
 to it. How many that takes is measured on the data: an exact search for a sample of tickers shows
-in which lists their true peers lie.
+in which lists their true peers lie. The lists stand on a few shelves, and a ticker is sent to each
+shelf once, however many of its lists it searches.
 """
 
 import logging
@@ -13,18 +14,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.analytics.vectors import Period, moving_vectors, profile_matrix, tickers_of
 from quotemill.operators.ranking import top_per_group
-from quotemill.operators.tiles import compare_in_tiles
+from quotemill.operators.tiles import BLOCK_SIZE, compare_in_tiles
 from quotemill.session import checkpointed
 
 log = logging.getLogger(__name__)
 
 # The exact search that measures the index is run for this many tickers, against all others.
 CALIBRATION_TICKERS = 400
+# The most tickers on either side of a tile: some 170 MB of a year's returns.
+MAX_BLOCK_SIZE = 50_000
+# Lists differ in size, so shelves are planned to fill only this share of a block.
+_SHELF_FILL = 0.75
 _TRAINING_PASSES = 3
 # Sums differ in their last digits from run to run. Rounded centres do not.
 _DECIMALS = 8
@@ -79,19 +85,73 @@ def _train(vectors: DataFrame, lists: int, days: int) -> _Index:
     return replace(index, sizes=sums[:, -1])
 
 
+def _greatest(similarity: np.ndarray, peers: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's greatest cells are: one more than wanted, as a seeker may meet itself."""
+    kept = min(peers + 1, similarity.shape[1])
+    columns = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
+    return np.repeat(np.arange(len(similarity)), kept), columns
+
+
 def _best_matches(days: int, peers: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
     """Each seeker's most similar other members."""
     own, others = tickers_of(seekers), tickers_of(members)
     similarity = profile_matrix(seekers, days) @ profile_matrix(members, days).T
-    # One more than wanted, as a seeker may meet itself.
-    kept = min(peers + 1, len(others))
-    columns = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
-    rows = np.repeat(np.arange(len(own)), kept)
+    rows, columns = _greatest(similarity, peers)
     tickers, matches = own[rows], others[columns]
     pairs = pa.table({"ticker": tickers, "peer": matches, "similarity": similarity[rows, columns]})
     return pairs.filter(tickers != matches)
 
 
+def _pieces(rows: pa.Table) -> Iterator[pa.Table]:
+    return (rows.slice(start, BLOCK_SIZE) for start in range(0, len(rows), BLOCK_SIZE))
+
+
+def _search_shelf(days: int, peers: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
+    """Each seeker's most similar other members in those of its ``lists`` that a shelf holds."""
+    shelf = [
+        (number, tickers_of(piece), profile_matrix(piece, days))
+        for number in pc.unique(members["list"]).to_pylist()
+        for piece in _pieces(members.filter(pc.equal(members["list"], number)))
+    ]
+    no_names = pa.array([], pa.string())
+    found = [pa.table({"ticker": no_names, "peer": no_names, "similarity": np.empty(0)})]
+    for piece in _pieces(seekers):
+        own, profiles = tickers_of(piece), profile_matrix(piece, days)
+        wanted = np.asarray(pc.list_flatten(piece["lists"]))
+        wanted_by = np.repeat(np.arange(len(own)), np.asarray(pc.list_value_length(piece["lists"])))
+        matches = []
+        for number, others, filed in shelf:
+            if len(searching := wanted_by[wanted == number]):
+                similarity = profiles[searching] @ filed.T
+                rows, columns = _greatest(similarity, peers)
+                matches.append((searching[rows], others[columns], similarity[rows, columns]))
+        if matches:
+            found.append(_leading(own, peers, *map(np.concatenate, zip(*matches))))
+    return pa.concat_tables(found)
+
+
+def _leading(
+    own: np.ndarray, peers: int, rows: np.ndarray, others: np.ndarray, similarity: np.ndarray
+) -> pa.Table:
+    """Of the matches of each of the ``own`` tickers, those that can be among its ``peers``."""
+    names = {"ticker": pa.array(own[rows], pa.string()), "peer": pa.array(others, pa.string())}
+    pairs = pa.table(names | {"similarity": similarity, "row": rows}).filter(own[rows] != others)
+    order = {"row": "ascending", "similarity": "descending", "peer": "ascending"}
+    pairs = pairs.sort_by(list(order.items()))
+    rows = pairs["row"].to_numpy()
+    return pairs.filter(np.arange(len(rows)) - np.searchsorted(rows, rows) < peers).drop("row")
+
+
+def _shelved(filed: DataFrame, shelves: int) -> tuple[DataFrame, DataFrame]:
+    """The tickers as seekers, on each ``shelf`` that they search, and as members of their own."""
+    searched = F.array_distinct(F.transform("lists", lambda number: number % shelves))
+    seekers = filed.withColumn("shelf", F.explode(searched)).withColumn(
+        "lists", F.filter("lists", lambda number: number % shelves == F.col("shelf"))
+    )
+    home = F.get("lists", 0)
+    return seekers, filed.withColumns({"list": home, "shelf": home % shelves}).drop("lists")
+
+
 def _ranked(matches: DataFrame, peers: int) -> DataFrame:
     return top_per_group(matches, ["ticker"], [F.desc("similarity"), "peer"], peers)
 
@@ -144,17 +204,17 @@ def similar_assets(
     ``lists_per_root`` times as many lists as the square root of the number of tickers.
     """
     vectors = checkpointed(moving_vectors(bars, period))
-    lists = max(math.ceil(lists_per_root * math.sqrt(vectors.count())), 1)
+    n_tickers = vectors.count()
+    lists = max(math.ceil(lists_per_root * math.sqrt(n_tickers)), 1)
     seekers = vectors.orderBy(F.xxhash64("ticker", F.lit(1))).limit(CALIBRATION_TICKERS).toArrow()
     index = _calibrated(_train(vectors, lists, period.days), vectors, seekers, peers, recall)
     log.info("Searching %d of %d lists per ticker", index.probes, lists)
     schema = f"{vectors.schema.toDDL()}, lists array<bigint>"
     filed = checkpointed(vectors.mapInArrow(partial(_with_lists, index, peers), schema))
-    matches = compare_in_tiles(
-        filed.withColumn("list", F.explode("lists")).drop("lists"),
-        filed.withColumn("list", F.get("lists", 0)).drop("lists"),
-        "list",
-        partial(_best_matches, period.days, peers),
-        _MATCHES,
-    )
+    # A ticker is copied once per block, so there are only as many as keep all cores busy.
+    blocks = math.ceil(math.sqrt(bars.sparkSession.sparkContext.defaultParallelism))
+    block_size = min(max(math.ceil(n_tickers / blocks), BLOCK_SIZE), MAX_BLOCK_SIZE)
+    shelves = max(math.ceil(n_tickers / (_SHELF_FILL * block_size)), 1)
+    search = partial(_search_shelf, period.days, peers)
+    matches = compare_in_tiles(*_shelved(filed, shelves), "shelf", search, _MATCHES, block_size)
     return _ranked(matches, peers).select("ticker", "place", "peer", "similarity")

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import lookup_table
+
 BLOCK_SIZE = 1_500
 
 TileKernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -56,9 +58,8 @@ def compare_in_tiles(
     """
     mirrored = right is None
     right = left if mirrored else right
-    counts = _block_counts(left, key, "left", block_size).join(
-        _block_counts(right, key, "right", block_size), key
-    )
+    left_counts = _block_counts(left, key, "left", block_size)
+    counts = lookup_table(left_counts.join(_block_counts(right, key, "right", block_size), key))
     tile = [key, "left_block", "right_block"]
     sides = [
         _spread(left, counts, key, "left", "right"),

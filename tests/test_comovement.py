@@ -92,6 +92,29 @@ def test_peers_are_nearly_all_the_true_ones(bars, profiles, lists_per_root, leas
     assert found.sort_values("place").groupby("ticker").similarity.is_monotonic_decreasing.all()
 
 
+def test_a_ticker_is_not_copied_for_every_list_that_it_searches(spark, monkeypatch):
+    compare, copies = neighbours.compare_in_tiles, []
+
+    def counted(seekers, *others):
+        copies.append(seekers.count())
+        return compare(seekers, *others)
+
+    monkeypatch.setattr(neighbours, "compare_in_tiles", counted)
+    noise = np.exp(np.random.default_rng(5).normal(size=(60, DAYS)).cumsum(axis=1) / 50)
+    bars = bars_frame(spark, {f"N{n:02}": series for n, series in enumerate(noise)}, START)
+    found = neighbours.similar_assets(bars, PERIOD, recall=1, lists_per_root=2)
+    assert copies == [60]
+    similarity = np.corrcoef(np.diff(np.log(noise))) - 2 * np.eye(60)
+    best = np.argsort(-similarity)[:, :5]
+    expected = [(f"N{n:02}", k + 1, f"N{best[n, k]:02}") for n in range(60) for k in range(5)]
+    assert rows_of(found, "ticker", "place", "peer") == expected
+
+    # Small blocks give several shelves, and tiles that lack one of their sides.
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_SIZE", 7)
+    found = neighbours.similar_assets(bars, PERIOD, recall=1, lists_per_root=2)
+    assert rows_of(found, "ticker", "place", "peer") == expected
+
+
 def test_with_few_tickers_all_others_are_peers(spark, closes):
     few = bars_frame(spark, {name: closes[name] for name in ("T000", "T001", "FLAT")}, START)
     assert rows_of(neighbours.similar_assets(few, PERIOD), "ticker", "place", "peer") == [
