@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from quotemill.functions.values import or_zero
 from quotemill.plans.ledger import ledger_of
 from quotemill.plans.quarantine import ACCEPTED
-from quotemill.schemas import FACT_COLUMNS
+from quotemill.schemas import FACT_COLUMNS, INDICATOR_COLUMNS, PRICE_COLUMNS
 from quotemill.session import local_table
 from quotemill.sources.tables import Buckets, Layout, Table, Warehouse, define_table, define_view
 
 # The key of a fact without nulls, so that a join on it can use buckets.
 BUCKET_COLUMNS = ("ticker", "day")
+# These values seldom repeat, so Parquet would build a dictionary in each file only to drop it.
+_NO_DICTIONARIES = {
+    f"parquet.enable.dictionary#{name}": "false" for name in (*PRICE_COLUMNS, *INDICATOR_COLUMNS)
+}
 
 
 def period() -> Column:
@@ -39,7 +43,7 @@ class FactTable:
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
         self.name = f"{warehouse.database}.{name}"
-        location, options = f"{warehouse.folder}/{name}", {"compression": "zstd"}
+        location, options = f"{warehouse.folder}/{name}", {"compression": "zstd"} | _NO_DICTIONARIES
         self.stored = Table(self.spark, f"{self.name}_stored", location, options=options)
         self._feed_link = self.stored.sibling("feed_link")
         self._published_version = None

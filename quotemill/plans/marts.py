@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.marts import class_mart, class_mart_sql
 from quotemill.plans.fact_table import FactTable
-from quotemill.session import checkpointed_with, local_table
+from quotemill.session import local_table, without_partition_sort
 from quotemill.sources import files
 from quotemill.sources.tables import Table, Warehouse
 
@@ -88,23 +88,39 @@ def refresh_mart(
         return
     key = ["period"]
     rows = class_mart(facts.read_in_full(), dimension.read(), asset_class, key)
-    if before[:-1] != inputs[:-1]:
-        mart.replace(rows.hint("rebalance", *key), key)
-    else:
-        changes = facts.changes().where(F.col("merge") > before[-1])
-        stale = [period for (period,) in changes.select(*key).distinct().collect()]
-        touched, (filled,) = checkpointed_with(
-            rows.where(F.col("period").isin(stale)).hint("rebalance", *key), F.collect_set("period")
-        )
-        # Replacing partitions cannot empty one.
-        if mart.read().where(F.col("period").isin(list({*stale} - {*filled}))).isEmpty():
-            mart.replace_partitions(touched, key)
-        else:
+    stale = None
+    if before[:-1] == inputs[:-1]:
+        stale = _replaceable_periods(facts, mart, asset_class, before[-1], merges)
+    with without_partition_sort(mart.spark):
+        if stale is None:
             mart.replace(rows.hint("rebalance", *key), key)
+        else:
+            touched = rows.where(F.col("period").isin(stale))
+            mart.replace_partitions(touched.hint("rebalance", *key), key)
     schema = "facts int, dimension int, asset_class string, merges int"
     mart.attachment("inputs").replace(local_table(mart.spark, [inputs], schema).coalesce(1))
 
 
+def _replaceable_periods(
+    facts: FactTable, mart: Table, asset_class: str, seen: int, merges: int
+) -> list[int] | None:
+    """The quarters changed since merge ``seen``, or None if one has lost all its rows in the mart.
+
+    Replacing partitions cannot empty one. The facts are searched only for those quarters to which
+    the last merge gave no row.
+    """
+    is_of_class = F.col("asset_class") == asset_class
+    is_current = (F.col("merge") == merges) & is_of_class & F.col("close").isNotNull()
+    changes = facts.changes().where(F.col("merge") > seen)
+    is_filled = dict(changes.groupBy("period").agg(F.bool_or(is_current)).collect())
+    if doubtful := {period for period, filled in is_filled.items() if not filled}:
+        left = facts.read_in_full().where(is_of_class & F.col("period").isin(list(doubtful)))
+        emptied = doubtful - {period for (period,) in left.select("period").distinct().collect()}
+        if not mart.read().where(F.col("period").isin(list(emptied))).isEmpty():
+            return None
+    return list(is_filled)
+
+
 def publish_model(
     facts: FactTable, dimension: Table, warehouse: Warehouse, model: Model
 ) -> DataFrame:

@@ -17,9 +17,10 @@ from quotemill.operators.bars import (
     landed_bars,
     winning_copies,
 )
-from quotemill.operators.indicators import INDICATOR_REACH, with_indicators, within_reach_of
+from quotemill.operators.indicators import INDICATOR_REACH, within_reach_of
 from quotemill.operators.joins import broadcast_if_few, filter_by_keys, total_bytes
 from quotemill.operators.ranking import first_per_group
+from quotemill.operators.rolling import with_indicators_in_bulk
 from quotemill.plans.fact_table import FactTable, day_number, period
 from quotemill.plans.ledger import Intake, ledger_of
 from quotemill.schemas import BAR_COLUMNS, FACT_COLUMNS
@@ -81,13 +82,9 @@ def changed_by(context: DataFrame, incoming: DataFrame) -> DataFrame:
         first_per_group(candidates, BAR_KEY, [*(F.desc(name) for name in PRECEDENCE), "is_new"])
         .withColumn("is_new", F.col("is_new") | follows_gap)
         .where(~is_gone)
-    )
-    return (
-        with_indicators(bars)
         .withColumn("is_changed", within_reach_of(F.col("is_new")))
-        .where("is_changed")
-        .drop("is_new", "is_changed")
     )
+    return with_indicators_in_bulk(bars.drop("is_new")).where("is_changed").drop("is_changed")
 
 
 class MergedFacts:
@@ -152,7 +149,7 @@ class MergedFacts:
         log.info("Building %s from all loads", self.table.name)
         raw = intake.all_rows()
         bars = bars_with_feeds(raw, self.table.feed_bars(), crowded_tickers(raw))
-        self._store(with_indicators(bars), intake)
+        self._store(with_indicators_in_bulk(bars), intake)
 
     def _store(self, facts: DataFrame, intake: Intake) -> None:
         fitting = min(max(math.ceil(intake.landed_bytes() / BYTES_PER_BUCKET), 1), MAX_BUCKETS)

@@ -37,10 +37,11 @@ class StreamRun:
         """Give ``take_in`` the files of each micro-batch, or None when it must look at all of them.
 
         A stream knows nothing of the archive, or of files that were deleted or overwritten in
-        place. So all are looked at once in a run, after a withdrawal and at every sweep. Calls
-        never overlap, and one that fails ends the stream.
+        place. So all are looked at once in a run, after a withdrawal and at every sweep. A run that
+        stops by itself also does so in its first micro-batch, so that new and lost files are taken
+        in together. Calls never overlap, and one that fails ends the stream.
         """
-        withdrawals, in_turn = landing.withdrawals(), threading.Lock()
+        withdrawals, in_turn = landing.withdrawals() if self.interval else None, threading.Lock()
 
         def handle(arrived: DataFrame, _: int) -> None:
             nonlocal withdrawals

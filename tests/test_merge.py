@@ -359,3 +359,17 @@ def test_a_first_build_shuffles_ordinary_tickers_once_for_their_series(large, mo
     large.merge_new_loads()
     assert "REPARTITION_BY_COL" in final_plan(*built)
     assert rows_of(*built, *FACT_COLUMNS) == rows_of(build_facts(large.landing.read()))
+
+
+def test_a_watcher_takes_in_new_and_deleted_files_in_one_merge(spark, large, warehouse, tmp_path):
+    tables, run = MarketTables.within(warehouse), StreamRun(str(tmp_path / "progress"))
+    tables.dimension.replace(frame(spark, REF_ASSETS, [{"ticker": "A"}]))
+    gone, new = (Path(large.landing.folder, f"{load_day(n)}.parquet") for n in (1, 2))
+    write_parquet(str(gone), RAW_PRICES, [landed("GONE", date(2020, 1, 1), 2, load_day(1))])
+    refresh_on_arrival(large.landing, tables, run)
+    gone.unlink()
+    write_parquet(str(new), RAW_PRICES, [landed("A", load_day(1), 3)])
+    watched = refresh_on_arrival(large.landing, tables, run)
+    assert tables.facts.version() == (1, 1)
+    assert rows_of(tables.mart.read(), "date") == rows_of(watched.read(), "date")
+    assert_equals_rebuild(watched)
