@@ -33,13 +33,17 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(sum(sizes)), F.lit(0))
 
 
+def is_few(count: int, n_bytes: int = 0) -> bool:
+    """Whether rows of this ``count`` and these :func:`total_bytes` may be broadcast."""
+    return count <= BROADCAST_ROW_LIMIT and n_bytes <= BROADCAST_BYTE_LIMIT
+
+
 def broadcast_if_few(rows: DataFrame, count: int, n_bytes: int = 0) -> DataFrame:
     """Broadcast ``rows`` if their known ``count`` and :func:`total_bytes` allow it.
 
     For a few columns of fixed width, the count alone bounds the size.
     """
-    fits = count <= BROADCAST_ROW_LIMIT and n_bytes <= BROADCAST_BYTE_LIMIT
-    return F.broadcast(rows) if fits else rows
+    return F.broadcast(rows) if is_few(count, n_bytes) else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

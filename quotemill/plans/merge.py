@@ -18,7 +18,13 @@ from quotemill.operators.bars import (
     winning_copies,
 )
 from quotemill.operators.indicators import INDICATOR_REACH, within_reach_of
-from quotemill.operators.joins import broadcast_if_few, filter_by_keys, total_bytes
+from quotemill.operators.joins import (
+    broadcast_if_few,
+    filter_by_keys,
+    is_few,
+    lookup_table,
+    total_bytes,
+)
 from quotemill.operators.ranking import first_per_group
 from quotemill.operators.rolling import with_indicators_in_bulk
 from quotemill.plans.fact_table import FactTable, day_number, period
@@ -62,6 +68,22 @@ def _needed_periods(sizes: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_keys(rows: DataFrame, keys: DataFrame, n_keys: int, n_bytes: int) -> DataFrame:
+    """The rows whose ticker and date are among the measured ``keys``, null matching null.
+
+    Keys that are too many to broadcast still have few tickers. Only the rows between a ticker's
+    first and last key are then shuffled, instead of the whole history.
+    """
+    if not is_few(n_keys, n_bytes):
+        spans = keys.groupBy(F.col("ticker").alias("spanned")).agg(
+            F.min("date").alias("first_day"), F.max("date").alias("last_day")
+        )
+        is_near = F.col("date").between(F.col("first_day"), F.col("last_day")) | F.isnull("date")
+        is_within = F.col("ticker").eqNullSafe(F.col("spanned")) & is_near
+        rows = rows.join(lookup_table(spans), is_within, "left_semi")
+    return filter_by_keys(rows, broadcast_if_few(keys, n_keys, n_bytes), "left_semi")
+
+
 def changed_by(context: DataFrame, incoming: DataFrame) -> DataFrame:
     """The new and revised facts, and the later ones whose indicators they change.
 
@@ -172,7 +194,7 @@ class MergedFacts:
 
         def copies_in(rows: DataFrame) -> DataFrame:
             near = rows.where(F.col("date").between(first_day, last_day) | F.col("date").isNull())
-            return filter_by_keys(near, broadcast_if_few(lost, n_lost, n_bytes), "left_semi")
+            return rows_of_keys(near, lost, n_lost, n_bytes)
 
         raw = intake.added_rows().union(copies_in(intake.all_rows()))
         feed_bars = copies_in(self.table.feed_bars()) if "source" in from_lost.columns else None

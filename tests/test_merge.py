@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators.indicators import build_facts
+from quotemill.operators.joins import filter_by_keys
 from quotemill.plans.daily import MarketTables
 from quotemill.plans.fact_table import FactTable
 from quotemill.plans.facts import rebuild_facts
@@ -373,3 +374,22 @@ def test_a_watcher_takes_in_new_and_deleted_files_in_one_merge(spark, large, war
     assert tables.facts.version() == (1, 1)
     assert rows_of(tables.mart.read(), "date") == rows_of(watched.read(), "date")
     assert_equals_rebuild(watched)
+
+
+def test_a_large_withdrawal_shuffles_only_rows_near_its_own(merged, monkeypatch):
+    early, late = date(2023, 6, 1), date(2024, 12, 1)
+    keys = [("DENSE", late), ("DENSE", None), ("THIN", early), (None, early), ("FRESH", late)]
+    land(merged, *(landed(ticker, day, 9, load_day(2)) for ticker, day in keys))
+    land(merged, landed("DENSE", None, 4, load_day(1)), landed(None, early, 4, load_day(1)))
+    merged.merge_new_loads()
+    searched = []
+
+    def counted(rows, keys, how):
+        searched.append(rows.count())
+        return filter_by_keys(rows, keys, how)
+
+    monkeypatch.setattr("quotemill.operators.joins.BROADCAST_ROW_LIMIT", 4)
+    monkeypatch.setattr("quotemill.plans.merge.filter_by_keys", counted)
+    merged.withdraw(Batch(load_day(2), "incremental"))
+    assert searched == [3]
+    assert_equals_rebuild(merged)
